@@ -1,0 +1,57 @@
+"""An employee's degrees, which arrive as a JSON array of objects."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DEGREE_KEYS = "titulo string, ano string, especialidad string"
+_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+
+
+def parse_degrees(column: str) -> Column:
+    """One entry per array element, or null if the text is not a strictly valid JSON array.
+
+    An entry has ``nombre_titulo``, ``ano`` and ``descripcion_especialidad``, null where missing
+    or unreadable, and the flags ``is_object`` and ``bad_date``.
+    """
+    objects = F.transform(json_objects(column), lambda each: F.from_json(each, _DEGREE_KEYS))
+    return F.transform(objects, _typed_degree)
+
+
+def json_objects(column: str) -> Column:
+    """The text of each element of a JSON array, null for elements that are not objects.
+
+    The whole is null unless the text is exactly one valid array. Spark's parser stops at the end
+    of the first value and ignores what follows, so the text is parsed inside an outer array, once
+    alone and once before a second element: only a clean value gives one element and then two.
+    The second parse also blanks a brace that opens a string, which tells real objects from strings
+    that merely hold JSON.
+    """
+
+    def parsed(text: Column, closing: str) -> Column:
+        wrapped = F.concat(F.lit("["), text, F.lit(closing))
+        return F.from_json(wrapped, "array<array<string>>", _STRICT_JSON)
+
+    def objects(alone: Column, followed: Column) -> Column:
+        elements = F.zip_with(
+            alone[0], followed[0], lambda element, shape: F.when(shape.startswith("{"), element)
+        )
+        return F.when((F.size(alone) == 1) & (F.size(followed) == 2), elements)
+
+    blanked = F.regexp_replace(column, r'"(\{|\\u007[bB])', '" ')
+    both = F.zip_with(F.array(parsed(F.col(column), "]")), F.array(parsed(blanked, ",[]]")), objects)
+    return both[0]
+
+
+def _typed_degree(degree: Column) -> Column:
+    written = degree["ano"]
+    awarded = F.when(written.rlike(_DATE_PATTERN), written.try_cast("date"))
+    return F.struct(
+        degree["titulo"].alias("nombre_titulo"),
+        awarded.alias("ano"),
+        degree["especialidad"].alias("descripcion_especialidad"),
+        degree.isNotNull().alias("is_object"),
+        (written.isNotNull() & awarded.isNull()).alias("bad_date"),
+    )
