@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -30,7 +30,9 @@ class Tour:
 
     def __init__(self, known: Iterable[tuple[int, Stop]], top: int, size: int):
         self.top, self._size = top, size
-        self._line, self._crowd, self._crowd_works = _SparseLine(), [], Counter()
+        self._line = _SparseLine(length=max(top - 1, 0))
+        self._crowd: list[Stop] = []
+        self._crowd_works: Counter[int] = Counter()
         for rank, stop in known:
             if rank < top:
                 self._line.put(rank, stop)
@@ -43,44 +45,58 @@ class Tour:
 
     def add(self, stop: Stop, wanted: int | None) -> None:
         """Add ``stop`` at the ``wanted`` rank, or at the very end if that is None or too high."""
-        top, line, work = self.top, self._line, stop[1]
-        lined, growth, deferred, behind = max(top - 1, 0), 1, None, []
-        if wanted is None or wanted > top:
-            growth, behind = (1 if wanted is None else 2), [stop]
-        elif self._holds(work, wanted):
-            # The work's run moves back by two and the rest by one: its end ties with the next stop.
-            end = wanted
-            while self._holds(work, end + 1):
-                end += 1
-            growth, deferred = (3, work) if end == top else (2, None)
-            if end < top - 1:
-                line.order_pair(end)
-            elif wanted < top:
-                self._join_crowd(line.take(top - 1))
-                lined -= 1
-            line.insert(max(wanted, 1), stop)
-            lined += 1
-        elif wanted == top:
-            self._join_crowd(stop)
+        self._size += 1
+        if wanted is None:
+            self._raise_top(1, behind=[stop])
+        elif wanted > self.top:
+            self._raise_top(2, behind=[stop])
+        elif self._holds(stop[1], wanted):
+            self._displace(stop, wanted)
         else:
-            line.insert(max(wanted, 1), stop)
-            lined += 1
-            if wanted >= 1:
-                line.order_pair(wanted)
+            self._tie(stop, wanted)
 
-        self._size += 1
-        self.top = min(top + growth, self._size)
-        if lined > max(self.top - 1, 0):
-            self._join_crowd(line.take(lined))
-        self._let_in(range(lined + 1, self.top), deferred, behind)
-
-    def _let_in(self, ranks: range, deferred: int | None, behind: list[Stop]) -> None:
-        """Fill ``ranks`` from the crowd, oldest first, but the ``deferred`` work's stops last."""
-        for rank in ranks:
-            while self._crowd and self._crowd[0][1] == deferred:
-                behind.append(self._leave_crowd())
-            self._line.put(rank, self._leave_crowd() if self._crowd else behind.pop(0))
-        for stop in behind:
+    def _tie(self, stop: Stop, rank: int) -> None:
+        """Share ``rank`` with whichever other work holds it."""
+        if rank == self.top:
+            self._join_crowd(stop)
+        else:
+            self._line.insert(max(rank, 1), stop)
+            if rank >= 1:
+                self._line.order_pair(rank)
+        self._raise_top(1)
+
+    def _displace(self, stop: Stop, rank: int) -> None:
+        """Take ``rank`` from the same work, whose run moves back by two and all later stops by one.
+
+        So the run's last stop comes to tie with the one after it. If the run reaches into the
+        crowd, the work's stops there fall behind the rest.
+        """
+        work, end, fallen = stop[1], rank, None
+        while self._holds(work, end + 1):
+            end += 1
+        if end < self.top - 1:
+            self._line.order_pair(end)
+        elif rank < self.top:
+            self._join_crowd(fallen := self._line.pop())
+        self._line.insert(max(rank, 1), stop)
+        if end < self.top:
+            self._raise_top(2)
+        else:
+            self._raise_top(3, waits=lambda other: other[1] == work and other != fallen)
+
+    def _raise_top(
+        self, by: int, behind: Iterable[Stop] = (), waits: Callable[[Stop], bool] | None = None
+    ) -> None:
+        """Fill the ranks gained from the crowd, oldest first; ``behind`` and ``waits`` go last."""
+        self.top = min(self.top + by, self._size)
+        if self._line.length > max(self.top - 1, 0):
+            self._join_crowd(self._line.pop())
+        last = list(behind)
+        while self._line.length < self.top - 1:
+            while waits and self._crowd and waits(self._crowd[0]):
+                last.append(self._leave_crowd())
+            self._line.append(self._leave_crowd() if self._crowd else last.pop(0))
+        for stop in last:
             self._join_crowd(stop)
 
     def _holds(self, work: int, rank: int) -> bool:
@@ -130,7 +146,8 @@ class _SparseLine:
 
     _CHUNK = 128
 
-    def __init__(self):
+    def __init__(self, length: int):
+        self.length = length
         self._starts = np.zeros(1, dtype=np.int64)
         self._offsets: list[list[int]] = [[]]
         self._stops: list[list[Stop]] = [[]]
@@ -143,13 +160,6 @@ class _SparseLine:
         chunk, at, offset = self._find(rank)
         return self._stops[chunk][at] if self._offsets[chunk][at : at + 1] == [offset] else None
 
-    def take(self, rank: int) -> Stop | None:
-        chunk, at, offset = self._find(rank)
-        if self._offsets[chunk][at : at + 1] != [offset]:
-            return None
-        del self._offsets[chunk][at]
-        return self._stops[chunk].pop(at)
-
     def put(self, rank: int, stop: Stop) -> None:
         """Place ``stop`` at a rank that holds no known stop."""
         chunk, at, offset = self._find(rank)
@@ -168,15 +178,31 @@ class _SparseLine:
         chunk, at, _ = self._find(rank)
         self._offsets[chunk][at:] = [each + 1 for each in self._offsets[chunk][at:]]
         self._starts[chunk + 1 :] += 1
+        self.length += 1
         self.put(rank, stop)
 
+    def append(self, stop: Stop) -> None:
+        self.length += 1
+        self.put(self.length, stop)
+
+    def pop(self) -> Stop | None:
+        self.length -= 1
+        return self._take(self.length + 1)
+
     def order_pair(self, rank: int) -> None:
         """Of the known stop at ``rank`` and the next stop, put the older first."""
-        pair = [self.take(rank), self.take(rank + 1)]
+        pair = [self._take(rank), self._take(rank + 1)]
         known = sorted(stop for stop in pair if stop is not None)
         for place, stop in enumerate(known, rank + 2 - len(known)):
             self.put(place, stop)
 
+    def _take(self, rank: int) -> Stop | None:
+        chunk, at, offset = self._find(rank)
+        if self._offsets[chunk][at : at + 1] != [offset]:
+            return None
+        del self._offsets[chunk][at]
+        return self._stops[chunk].pop(at)
+
     def _find(self, rank: int) -> tuple[int, int, int]:
         chunk = int(self._starts.searchsorted(rank, side="right")) - 1
         offset = rank - int(self._starts[chunk])
