@@ -48,7 +48,8 @@ def lookup(
     """
     theirs = {name: f"_their_{name}" for name in on}
     equal = [f"{name} = {other}" for name, other in theirs.items()]
-    redundant = f"isnull({on[0]}) = isnull({theirs[on[0]]})"
+    key_type = rows.schema[on[0]].dataType.simpleString()
+    redundant = f"hash({on[0]}) = hash(try_cast({theirs[on[0]]} AS {key_type}))"
     condition = F.expr(" AND ".join([*equal, redundant, f"({where})"]))
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 

@@ -69,7 +69,7 @@ def _museums(db: Dataset) -> Tables:
             "id_lugar",
             "coalesce(ciudad, pais) AS nombre_lugar",
             "if(ciudad IS NULL, 'pais', 'ciudad') AS tipo",
-            "id_jerarquia",
+            "nullif(id_jerarquia, id_lugar) AS id_jerarquia",
         ),
         "museo": museums.join(places, "place"),
         "horario": _children(museums, "horario", "id_museo"),

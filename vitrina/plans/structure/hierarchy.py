@@ -137,7 +137,7 @@ def _decide(db: Dataset, requests: DataFrame, tree: _Tree) -> Outcome:
 
     failed = fallen = hopeful.where("fails").selectExpr(*AS_PARENT)
     dependent = hopeful.where("parent_pending AND NOT fails")
-    for _ in range(tree.depth - 1):
+    for _ in range(tree.depth):
         fallen = dependent.join(fallen, PARENT, "left_semi").selectExpr(*AS_PARENT)
         failed = failed.unionByName(fallen)
 
