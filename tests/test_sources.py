@@ -48,16 +48,16 @@ def test_a_snapshot_appends_without_copying_and_can_be_moved(spark, tmp_path):
 
 def test_a_journal_replaces_by_key_appends_otherwise_and_compacts(spark, tmp_path):
     def reopened():
-        return Journal(spark, tmp_path, {"latest": ["id"]}, max_parts=2)
+        return Journal(spark, tmp_path, {"latest": ["id"]}, fan_in=2)
 
-    for number in (0, 1, 1, 2, 3):
+    for number in (0, 1, 1, 2, 3, 4, 5):
         batch = spark.range(number, number + 2).selectExpr("id", f"{number} AS batch")
         reopened().commit(number, lambda rows=batch: {"latest": rows, "log": rows})
 
-    assert dict(reopened().read("latest").collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
-    assert reopened().read("latest").count() == 5
-    assert reopened().read("log").count() == 8
-    assert len({file.rsplit("/", 1)[0] for file in reopened().read("latest").inputFiles()}) == 2
+    assert sorted(reopened().read("latest").collect()) == [(key, min(key, 5)) for key in range(7)]
+    assert reopened().read("log").count() == 12
+    for name in ("latest", "log"):
+        assert len({file.rsplit("/", 1)[0] for file in reopened().read(name).inputFiles()}) == 3
 
 
 def test_any_text_survives_csv_files(spark, tmp_path):

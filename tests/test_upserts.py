@@ -19,7 +19,6 @@ def test_daily_revenue_equals_a_recount_however_requests_are_batched(spark, fold
         merged = jobs.merge_daily_revenue(spark, batch, output)
 
     assert_same_rows(records(merged), run_sql(equivalent_sql()["merge_daily_revenue"], source))
-    assert Journal(spark, output).last_commit == 2
 
 
 def test_artists_are_the_same_after_a_partial_and_a_repeated_upsert(spark, folder_of, tmp_path):

@@ -14,15 +14,15 @@ def iso_weekday(day: str | Column) -> Column:
     return F.weekday(day) + 1
 
 
-def seconds_of_day(moment: str) -> Column:
-    """Whole seconds since midnight."""
-    return F.expr(f"hour({moment}) * 3600 + minute({moment}) * 60 + second({moment})")
-
-
 def micros_of_day(moment: str) -> Column:
     """Microseconds since midnight, the unit of opening hours."""
-    seconds = f"hour({moment}) * 3600 + minute({moment}) * 60 + extract(SECOND FROM {moment})"
-    return F.expr(f"CAST(({seconds}) * 1000000 AS BIGINT)")
+    elapsed = f"{moment} - CAST(date({moment}) AS TIMESTAMP_NTZ)"
+    return F.expr(f"({elapsed}) DIV INTERVAL 1 MICROSECOND")
+
+
+def seconds_of_day(moment: str) -> Column:
+    """Whole seconds since midnight."""
+    return F.floor(micros_of_day(moment) / 1_000_000).cast("int")
 
 
 def whole_years(start: str, end: str) -> Column:
@@ -34,7 +34,9 @@ def whole_years(start: str, end: str) -> Column:
     return F.expr(f"({digits(end)} - {digits(start)}) DIV 10000")
 
 
-def in_period(day: str, year: int, month: int | None = None, day_of_month: int | None = None):
+def in_period(
+    day: str, year: int, month: int | None = None, day_of_month: int | None = None
+) -> Column:
     """Whether a date is in a year, and optionally in one month or on one day of the month.
 
     The test is a date range, which Parquet can use to skip files; ``year(day) = 2025`` is not.

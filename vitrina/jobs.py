@@ -40,8 +40,9 @@ from vitrina.plans.placements.checks import (
     check_reused_placement_id,
 )
 from vitrina.plans.placements.end_dates import chain_placements, close_open_placements
-from vitrina.plans.placements.holdings import co_exhibited_artists, holdings_value_by_year
+from vitrina.plans.placements.holdings import holdings_value_by_year
 from vitrina.plans.placements.moves import register_placements
+from vitrina.plans.placements.neighbours import co_exhibited_artists
 from vitrina.plans.placements.ranks import clamp_ranks, compact_ranks, shift_rank_conflicts
 from vitrina.plans.placements.tours import replay_tour_ranks
 from vitrina.plans.quality.constraints import (

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.replay import replay
 from vitrina.operators.skew import lookup, max_group_rows
-from vitrina.sources.scratch import checkpoint, checkpoint_counting
+from vitrina.sources.scratch import checkpoint, checkpoint_counting, checkpoint_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,14 +54,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     arrived = nodes.limit(0).selectExpr("node", "0D AS arrived")
     score = F.lit(1 / n_nodes)
     for _ in range(iterations):
-        passed = Observation()
-        arrived = checkpoint(
-            lookup(shares, arrived, ["node"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(score * F.col("share") * damping).alias("arrived"))
-            .observe(passed, F.sum("arrived").alias("total"))
-        )
-        score = F.coalesce("arrived", F.lit(0.0)) + (1 - (passed.get["total"] or 0)) / n_nodes
+        received = lookup(shares, arrived, ["node"]).groupBy(F.col("dst").alias("node"))
+        received = received.agg(F.sum(score * F.col("share") * damping).alias("arrived"))
+        arrived, passed = checkpoint_measuring(received, "coalesce(sum(arrived), 0)")
+        score = F.coalesce("arrived", F.lit(0.0)) + (1 - passed) / n_nodes
     return lookup(nodes, arrived, ["node"]).select("node", score.alias("score"))
 
 

@@ -54,13 +54,23 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def matched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. The key may be hot on both sides."""
+    return lookup(rows, others.select(*on).distinct(), on, "left_semi")
+
+
+def unmatched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``others``. The key may be hot on both sides."""
+    return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+
+
 def pad_childless(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """``children`` plus one blank row for each parent key that has none.
 
     An inner join to the result equals a left join to ``children``, but unlike a left join it can
     be split when one parent has most of the children.
     """
-    childless = parents.select(key).subtract(children.select(key).distinct())
+    childless = unmatched(parents.select(key), children, [key]).distinct()
     return children.unionByName(childless, allowMissingColumns=True)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.skew import lookup, matched, stack
 from vitrina.sources.scratch import checkpoint, checkpoint_counting
 
 _CLIMBING = "parent IS NOT NULL"
@@ -87,7 +87,7 @@ def _cycles(nodes: DataFrame, n_nodes: int) -> DataFrame:
     """Among nodes that all lead to cycles: each ``node`` on one, and its lowest id as ``head``."""
 
     def landed_on(walks: DataFrame) -> DataFrame:
-        return walks.join(walks.selectExpr("parent AS node").distinct(), "node", "left_semi")
+        return matched(walks, walks.selectExpr("parent AS node"), ["node"])
 
     walks, distance = nodes.withColumn("head", F.col("node")), 1
     while distance < n_nodes:

@@ -45,7 +45,7 @@ def upsert_artists(spark: SparkSession, source: str, output: str | None = None)
 
     def upsert(works: DataFrame) -> Tables:
         versions = artist_versions(works).withColumn("reject_code", code)
-        valid = versions.where(ACCEPTED).select(*ARTISTS.columns, "version", "n_applied")
+        valid = latest_versions(versions.where(ACCEPTED))
         return {
             ARTISTS.name: latest_versions(journal.with_stored(ARTISTS.name, valid)),
             "quarantine": versions.where(REJECTED).drop("version", "n_applied"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import ACCEPTED, first_failure
 from vitrina.operators.history import BEFORE_ALL
 from vitrina.operators.replay import replay, waves
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.skew import lookup, matched, stack, unmatched
 from vitrina.operators.spans import merge_spans
 from vitrina.plans.events.calendar import END, SLOT, START, with_slot, with_taken_by
 from vitrina.plans.intake import Job, Outcome, run_job
@@ -43,8 +43,8 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     changes = with_slot(lookup(requests, targets, _EVENT))
 
     # Events that no change can move are in the way at all times, which a join settles.
-    movers = changes.where(_LONG_ENOUGH).selectExpr("target AS seq").distinct()
-    fixed = _footprints(stored.join(movers, "seq", "left_anti"))
+    movers = changes.where(_LONG_ENOUGH).selectExpr("target AS seq")
+    fixed = _footprints(unmatched(stored, movers, ["seq"]))
     fixed = merge_spans(fixed, ["id_museo", "solid"]).select(*SLOT, F.lit(BEFORE_ALL).alias("seq"))
     changes = checkpoint(with_taken_by(changes, fixed))
     contested = changes.where(f"taken_by IS NULL AND {_LONG_ENOUGH}")
@@ -98,7 +98,7 @@ def _changes_that_fit(events: DataFrame, changes: DataFrame) -> DataFrame:
     """
     footprints = _footprints(events)
     steps = (
-        footprints.join(changes.select("id_museo").distinct(), "id_museo", "left_semi")
+        matched(footprints, changes, ["id_museo"])
         .selectExpr("id_museo", "solid", "stack(2, first, 1, last + 1, -1) AS (first, step)")
         .groupBy("id_museo", "solid", "first")
         .agg(F.sum("step").alias("step"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.rules import ACCEPTED, first_failure, sql_list, too_long
-from vitrina.operators.skew import lookup
+from vitrina.operators.skew import lookup, matched
 from vitrina.operators.spans import covering_version, last_day
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.schema.domains import MAINTAINING_ROLES
@@ -71,7 +71,7 @@ def _plans(db: Dataset) -> DataFrame:
 def _with_stint(requests: DataFrame, stints: DataFrame) -> DataFrame:
     """Add the role and start of the employee's stint in that unit on the day of the work."""
     requests = requests.withColumn("day", F.unix_date("fecha_inicio"))
-    versions = stints.join(requests.select(*_POST).distinct(), _POST, "left_semi").select(
+    versions = matched(stints, requests, _POST).select(
         *_POST,
         F.unix_date("fecha_inicio").alias("first"),
         last_day("fecha_fin").alias("last"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.operators.history import BEFORE_ALL
 from vitrina.operators.replay import replay
 from vitrina.operators.running import running
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.skew import lookup, matched, stack
 from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.scratch import checkpoint
@@ -55,7 +55,7 @@ def chain_placements(spark: SparkSession, source: str) -> DataFrame:
     )
     dated = dated.dropna(subset=_WORK_DAY)
     requests = dated.where(F.col("arrival") > BEFORE_ALL)
-    present = dated.join(requests.select("id_obra").distinct(), "id_obra", "left_semi")
+    present = matched(dated, requests, ["id_obra"])
 
     first_seen = present.groupBy(*_WORK_DAY).agg(F.min("arrival").alias("arrival"))
     schema = "id_obra long, day int, day_before int, since long, until long"

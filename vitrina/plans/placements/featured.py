@@ -17,7 +17,7 @@ from vitrina.operators.graph import connected_components
 from vitrina.operators.history import BEFORE_ALL, extend_history, flag_back_dated
 from vitrina.operators.replay import replay, waves
 from vitrina.operators.running import running
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.skew import lookup, matched, stack
 from vitrina.plans.views import FEATURED, ROOM
 from vitrina.sources.scratch import checkpoint
 
@@ -108,8 +108,7 @@ def _not_bound_to_fail(moves: DataFrame, history: DataFrame) -> DataFrame:
 
 def _holders(history: DataFrame, claims: DataFrame) -> DataFrame:
     """One open featured placement per work and claimed room."""
-    claimed = claims.select(*ROOM).distinct()
-    holders = history.where(_HOLDS_ROOM).join(claimed, ROOM, "left_semi")
+    holders = matched(history.where(_HOLDS_ROOM), claims, ROOM)
     return holders.dropDuplicates([*ROOM, "id_obra", "destacada"])
 
 

@@ -1,4 +1,4 @@
-"""What the stored history says about each museum's holdings, and about artists hung together."""
+"""What the stored history says about each museum's holdings."""
 
 from __future__ import annotations
 
@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from vitrina.defaults import REPORT_YEAR
 from vitrina.functions.money import total
-from vitrina.operators.skew import lookup
-from vitrina.operators.spans import OPEN_END, merge_spans
-from vitrina.plans.views import FEATURED, ROOM, artist_links
-from vitrina.schema.tables import PLACEMENTS, WORKS
+from vitrina.plans.views import FEATURED
+from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
-from vitrina.sources.scratch import checkpoint
-
-_PAIR = ["artista_a", "artista_b"]
-_BIN_DAYS = 1024
 
 
 def holdings_value_by_year(
@@ -43,81 +37,3 @@ def holdings_value_by_year(
             total("valor_obra").alias("valor_total"),
         )
     )
-
-
-def co_exhibited_artists(spark: SparkSession, source: str) -> DataFrame:
-    """Pairs of artists whose different works have hung together in at least two rooms.
-
-    Of two such rooms, the quieter is neither artist's busiest. So pairs are searched for only
-    outside each artist's busiest room, which is afterwards probed for the pairs found. However
-    crowded the busiest room of all is, its occupants are never paired up.
-    """
-    stays = _stays(Dataset(spark, source))
-    rooms = stays.groupBy("room").agg(F.count("*").alias("load"), F.max("first").alias("horizon"))
-    stays = lookup(stays, rooms, ["room"], "inner")
-    artists = stays.groupBy("artist").agg(F.expr("max(struct(load, room)).room AS busiest"))
-    stays = checkpoint(lookup(stays, artists, ["artist"], "inner"))
-
-    found = checkpoint(_meetings(_starting_during(stays.where("room <> busiest"))))
-    partners = found.selectExpr(
-        "stack(2, artista_a, artista_b, artista_b, artista_a) AS (artist, other_artist)"
-    )
-    probes = lookup(partners.distinct(), stays.where("room = busiest"), ["artist"], "inner")
-    probed = lookup(probes, _as_other(stays), ["other_artist", "room"], "inner")
-    return (
-        found.unionByName(_meetings(probed))
-        .groupBy(*_PAIR, "room.id_museo_sala")
-        .agg(F.count_distinct("room").alias("n_salas"), F.min("day").alias("day"))
-        .groupBy(*_PAIR)
-        .agg(
-            F.sum("n_salas").alias("n_salas"),
-            F.count("*").alias("n_museos"),
-            F.date_from_unix_date(F.min("day")).alias("first_day"),
-        )
-        .where("n_salas >= 2")
-    )
-
-
-def _stays(db: Dataset) -> DataFrame:
-    """The merged spans of days that each artist had in each room.
-
-    Joint works stay apart under their id in ``joint_work``, since their makers do not meet there.
-    """
-    works = db.stored(WORKS).withColumn(
-        "joint_work", F.expr("if(size(array_distinct(artistas.id_artista)) > 1, id_obra, NULL)")
-    )
-    hung = db.stored(PLACEMENTS).dropna(subset=ROOM).join(artist_links(works, "joint_work"), "id_obra")
-    spans = hung.selectExpr(
-        f"struct({', '.join(ROOM)}) AS room",
-        "id_artista AS artist",
-        "joint_work",
-        "unix_date(fecha_inicio) AS first",
-        f"coalesce(unix_date(fecha_fin) - 1, {OPEN_END}) AS last",
-    )
-    merged = merge_spans(spans.where("first <= last"), ["room", "artist", "joint_work"])
-    return checkpoint(merged.drop("n_spans"))
-
-
-def _starting_during(stays: DataFrame) -> DataFrame:
-    """Each stay beside those in its room that were under way around its start."""
-    starts = stays.withColumn("bin", F.expr(f"floor(first / {_BIN_DAYS})"))
-    bins = f"sequence(floor(first / {_BIN_DAYS}), floor(least(last, horizon) / {_BIN_DAYS}))"
-    under_way = _as_other(stays.withColumn("bin", F.explode(F.expr(bins))), "bin")
-    return lookup(starts, under_way, ["room", "bin"], "inner", where="other_first <= first")
-
-
-def _as_other(stays: DataFrame, *kept: str) -> DataFrame:
-    renamed = (f"{name} AS other_{name}" for name in ("artist", "joint_work", "first", "last"))
-    return stays.selectExpr("room", *kept, *renamed)
-
-
-def _meetings(pairs: DataFrame) -> DataFrame:
-    return pairs.where(
-        """artist <> other_artist AND (joint_work = other_joint_work) IS NOT TRUE
-           AND first <= other_last AND other_first <= last"""
-    ).selectExpr(
-        "least(artist, other_artist) AS artista_a",
-        "greatest(artist, other_artist) AS artista_b",
-        "room",
-        "greatest(first, other_first) AS day",
-    )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.running import Order, running, with_position
-from vitrina.operators.skew import lookup
+from vitrina.operators.skew import lookup, matched
 from vitrina.plans.placements.checks import PLACEMENT_ID
 from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
+from vitrina.sources.scratch import checkpoint
 
 MUSEUM, RANK = "id_museo_coleccion", "orden_recomendado"
 
@@ -32,12 +33,13 @@ def shift_rank_conflicts(spark: SparkSession, source: str) -> DataFrame:
     placements from there on by one. Requests are judged alone.
     """
     db = Dataset(spark, source)
+    requests = db.pending(PLACEMENTS)
     ranked = db.stored(PLACEMENTS).dropna(subset=[MUSEUM, RANK])
-    per_rank = ranked.groupBy(MUSEUM, RANK).count()
+    per_rank = checkpoint(ranked.groupBy(MUSEUM, RANK).count())
     from_here = running(per_rank, [MUSEUM], [F.desc(RANK)], higher=(F.sum, "count")).selectExpr(
         MUSEUM, RANK, "count + coalesce(higher, 0) AS n_moved"
     )
-    requests = lookup(db.pending(PLACEMENTS), own_runs(ranked), [MUSEUM, "id_obra", RANK])
+    requests = lookup(requests, own_runs(ranked, requests), [MUSEUM, "id_obra", RANK])
     return lookup(requests, from_here, [MUSEUM, RANK]).selectExpr(
         "seq",
         "run_end IS NOT NULL AS conflict",
@@ -72,13 +74,14 @@ def compacted(placements: DataFrame, ties: Order) -> DataFrame:
     )
 
 
-def own_runs(ranked: DataFrame) -> DataFrame:
-    """For each rank that a work holds in a museum: where its unbroken run ends, and its rows.
+def own_runs(placements: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each rank that a requesting work holds: where its unbroken run ends, and its rows.
 
     Counting a work's distinct ranks downwards, rank plus count is constant exactly along a run.
     """
     work = [MUSEUM, "id_obra"]
-    held = ranked.dropna(subset=[*work, RANK]).groupBy(*work, RANK).count()
+    held = matched(placements.dropna(subset=[RANK]), requests.dropna(subset=[RANK]), work)
+    held = checkpoint(held.groupBy(*work, RANK).count())
     held = running(held, work, [F.desc(RANK)], ranks_above=(F.sum, "1L"), above=(F.sum, "count"))
     held = held.fillna(0, ["ranks_above", "above"]).withColumn("run", F.expr(f"{RANK} + ranks_above"))
     runs = held.groupBy(*work, "run").agg(F.max(RANK).alias("run_end"), F.min("above").alias("past"))

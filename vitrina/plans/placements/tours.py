@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.operators.positions import make_room
 from vitrina.operators.replay import replay, waves
 from vitrina.operators.running import running, with_position
-from vitrina.operators.skew import lookup, split_by_size, stack
+from vitrina.operators.skew import lookup, matched, split_by_size, stack, unmatched
 from vitrina.plans.placements.ranks import MUSEUM, RANK, clamped, compacted, own_runs
 from vitrina.plans.placements.tour_state import REACH_PER_MOVE, Tour, open_tour
 from vitrina.schema.tables import PLACEMENTS
@@ -41,7 +41,7 @@ def replay_tour_ranks(spark: SparkSession, source: str, output: str | None = Non
 
     def rank() -> Tables:
         stored, moves = db.stored(PLACEMENTS), db.pending(PLACEMENTS)
-        quiet = _stops(stored).join(_stops(moves).select(MUSEUM).distinct(), MUSEUM, "left_anti")
+        quiet = unmatched(_stops(stored), _stops(moves), [MUSEUM])
         return {_TOUR_RANKS: ranks_after(stored, moves).unionByName(quiet)}
 
     folder = output_folder(spark, output, "replay_tour_ranks")
@@ -51,7 +51,7 @@ def replay_tour_ranks(spark: SparkSession, source: str, output: str | None = Non
 def ranks_after(stored: DataFrame, moves: DataFrame) -> DataFrame:
     """``seq``, museum, work and final rank of all placements in the museums that have ``moves``."""
     moves = _stops(moves)
-    stored = _stops(stored).join(moves.select(MUSEUM).distinct(), MUSEUM, "left_semi")
+    stored = matched(_stops(stored), moves, [MUSEUM])
     small, large = split_by_size(stack([stored, _in_turn(moves)]), [MUSEUM])
     ranks = replay(small, [MUSEUM], ["turn"], _replay_whole, _STOP_SCHEMA)
     return ranks if large is None else ranks.unionByName(_replay_spread_out(checkpoint(large)))
@@ -78,8 +78,7 @@ def _replay_spread_out(rows: DataFrame) -> DataFrame:
 def _add_one_each(stored: DataFrame, moves: DataFrame) -> DataFrame:
     """Apply one move per museum with the three rules, which brings its tour into regular shape."""
     moves = checkpoint(clamped(moves, stored))
-    own = stored.join(moves, [MUSEUM, "id_obra"], "left_semi")
-    conflicts = moves.join(own_runs(own), [MUSEUM, "id_obra", RANK]).selectExpr(
+    conflicts = moves.join(own_runs(stored, moves), [MUSEUM, "id_obra", RANK]).selectExpr(
         MUSEUM, "id_obra AS mover", f"{RANK} AS wanted", "run_end"
     )
     gain = f"""CASE WHEN id_obra = mover AND {RANK} BETWEEN wanted AND run_end THEN 2

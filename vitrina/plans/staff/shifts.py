@@ -61,13 +61,16 @@ def upsert_shifts(
         checked = flag_orphans(unseen, ROSTER, {"spaces": spaces, "workers": workers})
         verdicts = checkpoint(checked.select("seq", *ROSTER.columns, code.alias("reject_code")))
         valid = verdicts.where(ACCEPTED).selectExpr("seq", *ROSTER.columns, "1L AS n_assignments")
-        entries = journal.with_stored(ROSTER.name, valid).groupBy(*ROSTER.key)
-        roster = entries.agg(
-            F.max_by("turno", "seq").alias("turno"),
-            F.max("seq").alias("seq"),
-            F.sum("n_assignments").alias("n_assignments"),
-        )
+        roster = _combined(journal.with_stored(ROSTER.name, _combined(valid)))
         return {ROSTER.name: roster, "quarantine": verdicts.where(REJECTED)}
 
     journal.apply_unseen(assignments, "seq", upsert)
     return journal.read(ROSTER.name).selectExpr(*ROSTER.columns, "n_assignments - 1 AS n_updates")
+
+
+def _combined(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*ROSTER.key).agg(
+        F.max_by("turno", "seq").alias("turno"),
+        F.max("seq").alias("seq"),
+        F.sum("n_assignments").alias("n_assignments"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrina.defaults import REPORT_YEAR
 from vitrina.functions.dates import in_period
 from vitrina.functions.money import total
-from vitrina.plans.tickets.terms import is_closed, sales_terms
+from vitrina.plans.tickets.terms import is_closed, museum_closures
 from vitrina.plans.views import every_value, only
 from vitrina.schema.tables import MUSEUMS, TICKETS
 from vitrina.sources.dataset import Dataset
@@ -116,7 +116,8 @@ def revenue_per_open_day(spark: SparkSession, source: str) -> DataFrame:
     scheduled = "filter(sequence(mes, last_day(mes)), d -> array_contains(weekdays, weekday(d) + 1))"
     lost = f"size(filter(scheduled, d -> {is_closed('d')}))"
     calendar = (
-        sales_terms(db)
+        db.stored(MUSEUMS)
+        .join(museum_closures(db), "id_museo", "left")
         .withColumn("weekdays", F.expr(weekdays))
         .withColumn("mes", F.explode(every_value(monthly, "mes")))
         .withColumn("scheduled", F.expr(scheduled))

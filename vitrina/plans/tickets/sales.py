@@ -12,7 +12,7 @@ from vitrina.operators.running import highest, with_serial
 from vitrina.operators.skew import lookup
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.plans.tickets.revenue import daily_sales
-from vitrina.plans.tickets.terms import is_closed, list_price, sales_terms
+from vitrina.plans.tickets.terms import closures, opening_hours, with_list_price
 from vitrina.schema.tables import TICKET_REQUESTS, TICKETS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import Journal
@@ -50,7 +50,7 @@ def merge_daily_revenue(spark: SparkSession, source: str, output: str | None = N
         return {_DAILY_REVENUE: daily_sales(db.stored(TICKETS)).selectExpr("*", "0L AS n_new")}
 
     def merge(requests: DataFrame) -> Tables:
-        sold = price_requests(requests, sales_terms(db)).where(ACCEPTED)
+        sold = price_requests(requests, db).where(ACCEPTED)
         new = daily_sales(sold).withColumn("n_new", F.col("n_tickets"))
         merged = journal.with_stored(_DAILY_REVENUE, new).groupBy(*day)
         return {
@@ -66,35 +66,36 @@ def merge_daily_revenue(spark: SparkSession, source: str, output: str | None = N
     return journal.read(_DAILY_REVENUE).select(*day, "n_tickets", "n_new", "total_ingresos")
 
 
-def price_requests(requests: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add ``fecha``, ``reject_code`` and, for requests that sell, ``precio``."""
-    open_then = "h.dia = weekday AND time BETWEEN h.hora_apertura AND h.hora_cierre"
-    code = first_failure(
-        ("no_schedule", "array_contains(horario.dia, weekday) IS NOT TRUE"),
-        ("outside_hours", f"exists(horario, h -> {open_then}) IS NOT TRUE"),
-        ("closed", is_closed("fecha")),
-        ("no_price", "precio IS NULL"),
-    )
+def price_requests(requests: DataFrame, db: Dataset) -> DataFrame:
+    """Add ``fecha``, ``reject_code`` and, for requests that sell, ``precio``.
+
+    Hours, closures and prices are first flattened to ranges that do not overlap, so each of the
+    three lookups matches at most once and nothing has to be ranked per request.
+    """
     timed = requests.withColumns(
         {
             "fecha": F.col("fecha_hora_ticket").cast("date"),
-            "weekday": iso_weekday("fecha_hora_ticket").cast("long"),
+            "dia": iso_weekday("fecha_hora_ticket").cast("long"),
             "time": micros_of_day("fecha_hora_ticket"),
         }
     )
-    return (
-        lookup(timed, terms, ["id_museo"])
-        .withColumn("precio", list_price("tipo_ticket", "fecha"))
-        .withColumn("reject_code", code)
-        .selectExpr(
-            *requests.columns, "fecha", "reject_code", f"if({ACCEPTED}, precio, NULL) AS precio"
-        )
+    in_stretch = "since <= time AND (until IS NULL OR time < until)"
+    timed = lookup(timed, opening_hours(db), ["id_museo", "dia"], where=in_stretch)
+    timed = lookup(timed, closures(db), ["id_museo"], where="unix_date(fecha) BETWEEN first AND last")
+    code = first_failure(
+        ("no_schedule", "since IS NULL"),
+        ("outside_hours", "closing IS NULL OR time > closing"),
+        ("closed", "first IS NOT NULL"),
+        ("no_price", "precio_tarifa IS NULL"),
     )
+    price = f"if({ACCEPTED}, precio_tarifa, NULL) AS precio"
+    judged = with_list_price(timed, db, "fecha").withColumn("reject_code", code)
+    return judged.selectExpr(*requests.columns, "fecha", "reject_code", price)
 
 
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     verdicts = with_serial(
-        price_requests(requests, sales_terms(db)),
+        price_requests(requests, db),
         ["seq"],
         "id_ticket",
         after=highest(db.stored(TICKETS), "id_ticket"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.rules import first_failure
@@ -19,7 +19,7 @@ def price_timeline(spark: SparkSession, source: str) -> DataFrame:
 
     ``hasta`` is null for a run that never ends. Dates without a price give no row.
     """
-    return price_runs(Dataset(spark, source).stored(MUSEUMS))
+    return _price_runs(Dataset(spark, source))
 
 
 def closure_periods(spark: SparkSession, source: str) -> DataFrame:
@@ -47,15 +47,13 @@ def closure_periods(spark: SparkSession, source: str) -> DataFrame:
 def audit_ticket_prices(spark: SparkSession, source: str) -> DataFrame:
     """Sold tickets whose price differs from the list price in force on their date."""
     db = Dataset(spark, source)
-    runs = price_runs(db.stored(MUSEUMS)).withColumnRenamed("precio", "precio_tarifa")
-    in_force = "fecha_hora_ticket BETWEEN desde AND coalesce(hasta, fecha_hora_ticket)"
     issue = first_failure(
         ("no_price", "precio_tarifa IS NULL"),
         ("overcharged", "precio > precio_tarifa"),
         ("undercharged", "precio < precio_tarifa"),
     )
     return (
-        lookup(db.stored(TICKETS), runs, _PRICE_LIST, where=in_force)
+        with_list_price(db.stored(TICKETS), db, "fecha_hora_ticket")
         .where("precio IS DISTINCT FROM precio_tarifa")
         .select(*TICKETS.columns, "precio_tarifa", issue.alias("issue"))
     )
@@ -76,54 +74,60 @@ def museum_closures(db: Dataset) -> DataFrame:
     return closures(db).groupBy("id_museo").agg(F.expr("collect_list((first, last)) AS closures"))
 
 
-def sales_terms(db: Dataset) -> DataFrame:
-    """A museum's ``horario``, ``tarifas`` and ``closures`` in one row: requests need one join."""
-    museums = db.stored(MUSEUMS).select("id_museo", "horario", "tarifas")
-    return museums.join(museum_closures(db), "id_museo", "left")
-
-
 def is_closed(day: str) -> str:
     """A SQL condition: whether one of the row's ``closures`` covers the date. Never null."""
     covers = f"shut.first <= unix_date({day}) AND unix_date({day}) <= shut.last"
     return f"coalesce(exists(closures, shut -> {covers}), false)"
 
 
-def list_price(ticket_type: str, day: str) -> Column:
-    """The price in force among ``tarifas``, or null.
+def opening_hours(db: Dataset) -> DataFrame:
+    """Each scheduled weekday cut into stretches ``[since, until)``, one per opening time.
 
-    It is that of the latest-starting version, then the dearest, that had begun by the date's
-    midnight and had not expired. So an older price returns when an offer ends.
+    ``closing`` is the latest closing time among the entries that have opened by then. A time of day
+    lies in exactly one stretch, and the museum is open if it is not after that stretch's closing.
     """
-    return F.expr(f"""
-        array_max(transform(
-            filter(tarifas, v -> v.tipo_ticket = {ticket_type}
-                AND v.precio IS NOT NULL
-                AND v.fecha_inicio <= CAST({day} AS TIMESTAMP_NTZ)
-                AND coalesce(v.fecha_fin >= {day}, true)),
-            v -> struct(v.fecha_inicio, v.precio))).precio""")
+    stretches = "stack(2, hora_apertura, hora_cierre, 0L, NULL) AS (since, closing)"
+    by_opening = Window.partitionBy("id_museo", "dia").orderBy("since")
+    return (
+        db.stored(MUSEUMS)
+        .select("id_museo", F.inline("horario"))
+        .selectExpr("id_museo", "dia", stretches)
+        .dropna(subset=["dia", "since"])
+        .withColumns(
+            {"closing": F.max("closing").over(by_opening), "until": F.lead("since").over(by_opening)}
+        )
+    )
+
+
+def with_list_price(rows: DataFrame, db: Dataset, day: str) -> DataFrame:
+    """Add ``precio_tarifa``, the price in force on ``day`` for the row's museum and type."""
+    runs = _price_runs(db).withColumnRenamed("precio", "precio_tarifa")
+    in_force = f"desde <= {day} AND (hasta IS NULL OR {day} <= hasta)"
+    return lookup(rows, runs, _PRICE_LIST, where=in_force).drop("desde", "hasta")
 
 
-def price_runs(museums: DataFrame) -> DataFrame:
+def _price_runs(db: Dataset) -> DataFrame:
     """``id_museo, tipo_ticket, desde, hasta, precio`` for each run of dates with one price.
 
-    A price can change only on the first whole day of a version or on the day after its last, so
-    it is looked up on those days alone.
+    The price in force is that of the latest-starting version, then the dearest, that had begun by
+    the date's midnight and had not expired, so an older price returns when an offer ends. It can
+    change only on a version's first whole day or after its last, and is looked up on those alone.
     """
-    first_whole_day = "date(version.fecha_inicio - INTERVAL 1 MICROSECOND) + 1"
-    turning_points = (
-        museums.selectExpr("id_museo", "tarifas", "explode(tarifas) AS version")
-        .selectExpr(
-            "id_museo",
-            "tarifas",
-            "version.tipo_ticket",
-            f"explode(array({first_whole_day}, version.fecha_fin + 1)) AS desde",
-        )
-        .dropna(subset=["tipo_ticket", "desde"])
-        .select(*_PRICE_LIST, "desde", list_price("tipo_ticket", "desde").alias("precio"))
-    )
+    turning_points = """inline(array_distinct(flatten(transform(tarifas, v -> array(
+        struct(v.tipo_ticket, date(v.fecha_inicio - INTERVAL 1 MICROSECOND) + 1 AS desde),
+        struct(v.tipo_ticket, v.fecha_fin + 1 AS desde))))))"""
+    # Versions compare by their fields in declared order: start first, then price.
+    in_force = """array_max(filter(tarifas, v -> v.tipo_ticket = tipo_ticket
+        AND v.precio IS NOT NULL
+        AND v.fecha_inicio <= CAST(desde AS TIMESTAMP_NTZ)
+        AND coalesce(v.fecha_fin >= desde, true))).precio"""
     by_date = Window.partitionBy(*_PRICE_LIST).orderBy("desde")
     return (
-        turning_points.withColumn("before", F.lag("precio").over(by_date))
+        db.stored(MUSEUMS)
+        .selectExpr("id_museo", "tarifas", turning_points)
+        .dropna(subset=["tipo_ticket", "desde"])
+        .selectExpr(*_PRICE_LIST, "desde", f"{in_force} AS precio")
+        .withColumn("before", F.lag("precio").over(by_date))
         .where("precio IS DISTINCT FROM before")
         .select(*_PRICE_LIST, "desde", (F.lead("desde").over(by_date) - 1).alias("hasta"), "precio")
         .where("precio IS NOT NULL")

@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.sources import files
+from vitrina.sources.scratch import checkpoint
 from vitrina.sources.snapshot import Parts, Tables, find_snapshot, publish
 
 _COMMIT_PREFIX = "commit-"
 _APPLIED = "applied_requests"
 
+Batch = Callable[[DataFrame], Tables]
+
 
 class Journal:
     """A folder of numbered snapshots, each of which adds one batch to the one before it.
 
     Rows of the tables named in ``keys`` replace earlier rows with the same non-null key; all
     other tables are appended to. A batch writes only its own rows, so its cost does not grow with
-    the table. A keyed table that has gathered ``max_parts`` parts is rewritten as one.
+    the table. To keep the parts few, every 16th commit merges those of the last 16, every 256th
+    those of the last 256, and so on; ``fan_in`` sets that base.
     """
 
     def __init__(
@@ -28,13 +32,13 @@ class Journal:
         spark: SparkSession,
         folder: str,
         keys: Mapping[str, list[str]] | None = None,
-        max_parts: int = 16,
+        fan_in: int = 16,
     ):
         self.spark = spark
-        self.folder = str(folder)
+        self.folder = files.qualified(spark, str(folder))
         self.last_commit = -1
         self._keys = keys or {}
-        self._max_parts = max_parts
+        self._fan_in = fan_in
         self._tables: Mapping[str, Parts] = {}
         commits = [n for n in files.children(spark, self.folder) if n.startswith(_COMMIT_PREFIX)]
         for name in sorted(commits, reverse=True):
@@ -49,45 +53,68 @@ class Journal:
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last commit."""
-        parts = self._tables[name]
-        if name not in self._keys or len(parts.paths) == 1:
-            return parts.read(self.spark).drop("_commit")
-        base = replace(parts, paths=parts.paths[:1]).read(self.spark)
-        changes = replace(parts, paths=parts.paths[1:]).read(self.spark)
-        newest_first = Window.partitionBy(self._keys[name]).orderBy(F.desc("_commit"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = base.join(changes, self._keys[name], "left_anti")
-        return latest.drop("_age").unionByName(untouched).drop("_commit")
+        return self._resolved(name, self._tables[name].paths)
 
     def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the table's rows of the same keys, ready to be combined."""
+        """``rows``, one per key, and the table's rows of the same keys, ready to be combined."""
         if not self.has(name):
             return rows
+        rows = checkpoint(rows)
         return rows.unionByName(self.read(name).join(rows, self._keys[name], "left_semi"))
 
     def commit(self, number: int, build: Callable[[], Tables]) -> None:
         """Apply the rows that ``build`` returns as batch ``number``, unless it is already in."""
         if number <= self.last_commit:
             return
+        span = 1
+        while number and number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        oldest_merged = self._commit_folder(number - span + 1)
+
         changes, carried = dict(build()), dict(self._tables)
-        for name in changes.keys() & self._keys.keys():
-            rows = changes[name]
-            if self.has(name) and len(carried[name].paths) >= self._max_parts:
-                rows = rows.unionByName(self.read(name).join(rows, self._keys[name], "left_anti"))
-                del carried[name]
-            changes[name] = rows.withColumn("_commit", F.lit(number).cast("long"))
-        folder = f"{self.folder}/{_COMMIT_PREFIX}{number:012d}"
+        for name, rows in changes.items():
+            paths = carried[name].paths if self.has(name) else ()
+            if merged := tuple(path for path in paths if path > oldest_merged):
+                rows = self._replacing(name, rows, self._resolved(name, merged))
+                carried[name] = replace(carried[name], paths=paths[: -len(merged)])
+            if name in self._keys:
+                rows = rows.withColumn("_commit", F.lit(number).cast("long"))
+            changes[name] = rows
+        folder = self._commit_folder(number)
         self._tables = publish(self.spark, folder, lambda: changes, carried=carried.items()).tables
         self.last_commit = number
 
-    def apply_unseen(
-        self, requests: DataFrame, row_id: str, apply: Callable[[DataFrame], Tables]
-    ) -> None:
-        """Commit what ``apply`` makes of those ``requests`` that no earlier batch contained."""
+    def once_each(self, requests: DataFrame, row_id: str, apply: Batch) -> Tables:
+        """What ``apply`` makes of the ``requests`` that no earlier batch had, and a note of them.
+
+        Ids mostly rise with time, so their range lets Parquet skip most of the earlier notes.
+        """
         if self.has(_APPLIED):
-            requests = requests.join(self.read(_APPLIED), row_id, "left_anti")
-            if requests.isEmpty():
-                return
-        self.commit(
-            self.last_commit + 1, lambda: {**apply(requests), _APPLIED: requests.select(row_id)}
-        )
+            low, high = requests.agg(F.min(row_id), F.max(row_id)).collect()[0]
+            applied = self.read(_APPLIED).where(F.col(row_id).between(low, high))
+            requests = checkpoint(requests.join(applied, row_id, "left_anti"))
+        return {**apply(requests), _APPLIED: requests.select(row_id)}
+
+    def apply_unseen(self, requests: DataFrame, row_id: str, apply: Batch) -> None:
+        """Commit the next batch, leaving out the ``requests`` that an earlier one had."""
+        self.commit(self.last_commit + 1, lambda: self.once_each(requests, row_id, apply))
+
+    def _commit_folder(self, number: int) -> str:
+        return f"{self.folder}/{_COMMIT_PREFIX}{number:012d}"
+
+    def _resolved(self, name: str, paths: tuple[str, ...]) -> DataFrame:
+        """The rows in ``paths``. The oldest and largest part is only filtered, never ranked."""
+
+        def part(some: tuple[str, ...]) -> DataFrame:
+            return replace(self._tables[name], paths=some).read(self.spark)
+
+        if name not in self._keys or len(paths) == 1:
+            return part(paths).drop("_commit")
+        newest_first = Window.partitionBy(self._keys[name]).orderBy(F.desc("_commit"))
+        latest = part(paths[1:]).withColumn("_commit", F.row_number().over(newest_first))
+        return self._replacing(name, latest.where("_commit = 1"), part(paths[:1])).drop("_commit")
+
+    def _replacing(self, name: str, newer: DataFrame, older: DataFrame) -> DataFrame:
+        if name in self._keys:
+            older = older.join(newer, self._keys[name], "left_anti")
+        return newer.unionByName(older)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same pass, count those that meet a SQL condition."""
+def checkpoint_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Checkpoint ``rows`` and, in the same pass, compute one SQL aggregate over them."""
     seen = Observation()
-    saved = checkpoint(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
-    return saved, seen.get["rows"]
+    saved = checkpoint(rows.observe(seen, F.expr(aggregate).alias("measure")))
+    return saved, seen.get["measure"]
+
+
+def checkpoint_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count those that meet a SQL condition."""
+    return checkpoint_measuring(rows, f"count_if({condition})")

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.schema.spec import Table
 from vitrina.sources.dataset import Dataset
-from vitrina.sources.journal import Journal
-from vitrina.sources.scratch import checkpoint
-from vitrina.sources.snapshot import Tables
+from vitrina.sources.journal import Batch, Journal
 
-# No row is too late to count, so state is never evicted and must not have to fit on the heap.
+# No row is too late to count, so running totals are never evicted and must not fill the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,9 +31,7 @@ def read_feed(db: Dataset, table: Table, files_per_batch: int | None = None) ->
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{table.name}.parquet}}")
 
 
-def run_stream(
-    stream: DataFrame, journal: Journal, apply: Callable[[DataFrame], Tables], every: str | None
-) -> None:
+def run_stream(stream: DataFrame, journal: Journal, apply: Batch, every: str | None) -> None:
     """Commit what ``apply`` makes of each micro-batch, resuming from the journal's own progress.
 
     Batch n becomes commit n + 1, which leaves commit 0 for a starting state. After a stop Spark
@@ -43,8 +39,9 @@ def run_stream(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        rows = checkpoint(batch)
-        journal.commit(batch_id + 1, lambda: apply(rows))
+        if batch_id < journal.last_commit:
+            batch.write.format("noop").mode("append").save()
+        journal.commit(batch_id + 1, lambda: apply(batch))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.rules import ACCEPTED, REJECTED, first_failure
 from vitrina.operators.history import extend_history, flag_back_dated
-from vitrina.operators.skew import stack
+from vitrina.operators.skew import matched, stack
 from vitrina.plans.placements.checks import PLACEMENT_ID
 from vitrina.plans.placements.moves import apply_moves, judge_moves
 from vitrina.plans.placements.ranks import MUSEUM, RANK
@@ -43,8 +43,7 @@ def stream_stint_history(
     )
 
     def merge(changes: DataFrame) -> Tables:
-        employees = changes.select("id_empleado").distinct()
-        careers = journal.read(_HISTORY).join(employees, "id_empleado", "left_semi").select(*stint)
+        careers = matched(journal.read(_HISTORY), changes, ["id_empleado"])
         judged = flag_back_dated(changes, careers, "id_empleado", counts="true")
         verdicts = checkpoint(judged.select(*stint, code.alias("reject_code")))
         return {

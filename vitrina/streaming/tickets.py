@@ -9,11 +9,10 @@ from vitrina.functions.money import total
 from vitrina.functions.rules import ACCEPTED, REJECTED, sql_list
 from vitrina.operators.skew import lookup, stack
 from vitrina.plans.tickets.sales import SALE_COLUMNS, price_requests
-from vitrina.plans.tickets.terms import sales_terms
 from vitrina.schema.domains import REDUCED_TICKET_TYPES
 from vitrina.schema.tables import TICKET_REQUESTS, TICKETS
 from vitrina.sources.dataset import Dataset
-from vitrina.sources.journal import Journal
+from vitrina.sources.journal import Batch, Journal
 from vitrina.sources.scratch import checkpoint, output_folder
 from vitrina.sources.snapshot import Tables
 from vitrina.streaming.feed import read_feed, run_stream
@@ -34,10 +33,10 @@ def stream_issue_tickets(
     journal = Journal(spark, output_folder(spark, output, "stream_issue_tickets"))
 
     def sell(requests: DataFrame) -> Tables:
-        verdicts = checkpoint(price_requests(requests, sales_terms(db)))
+        verdicts = checkpoint(price_requests(requests, db))
         return {"sold": verdicts.where(ACCEPTED), "rejected": verdicts.where(REJECTED)}
 
-    run_stream(_requests(db, files_per_batch), journal, sell, every)
+    _run_requests(db, journal, sell, files_per_batch, every)
     return journal.read("sold").unionByName(journal.read("rejected")).select(*SALE_COLUMNS)
 
 
@@ -71,15 +70,21 @@ def stream_hourly_demand(
     """Count each museum's requests in one-hour windows that start every half hour."""
     table, key = "hourly_demand", ["id_museo", "window_start"]
     journal = Journal(spark, output_folder(spark, output, "stream_hourly_demand"), {table: key})
-    reduced = F.expr(f"count_if(tipo_ticket IN {sql_list(REDUCED_TICKET_TYPES)}) AS n_reduced")
-    demand = (
-        _requests(Dataset(spark, source), files_per_batch)
-        .dropna(subset=["id_museo", _TIME])
-        .groupBy("id_museo", F.window(_TIME, "1 hour", "30 minutes"))
-        .agg(F.count("*").alias("n_requests"), reduced)
-        .selectExpr("id_museo", "window.start AS window_start", "n_requests", "n_reduced")
-    )
-    run_stream(demand, journal, lambda changed: {table: changed}, every)
+    counts = ("n_requests", "n_reduced")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+
+    def add(requests: DataFrame) -> Tables:
+        windowed = requests.where("id_museo IS NOT NULL").selectExpr(
+            "id_museo",
+            f"window({_TIME}, '1 hour', '30 minutes').start AS window_start",
+            "1L AS n_requests",
+            f"if(tipo_ticket IN {sql_list(REDUCED_TICKET_TYPES)}, 1L, 0L) AS n_reduced",
+        )
+        return {table: totals(journal.with_stored(table, totals(windowed)))}
+
+    _run_requests(Dataset(spark, source), journal, add, files_per_batch, every)
     return journal.read(table)
 
 
@@ -103,6 +108,7 @@ def stream_sales_bursts(
         return journal.read(table).where("n_requests > 0")
 
     def merge(requests: DataFrame) -> Tables:
+        requests = requests.dropna(subset=["id_museo", _TIME])
         cells = requests.groupBy("id_museo", F.window(_TIME, _BURST_GAP)).agg(
             F.min(_TIME).alias("first_at"),
             F.max(_TIME).alias("last_at"),
@@ -113,13 +119,23 @@ def stream_sales_bursts(
             pieces.append(_near(bursts(), requests).withColumn("stored", F.lit(True)))
         return {table: _join_pieces(stack(pieces))}
 
-    requests = _requests(Dataset(spark, source), files_per_batch)
-    run_stream(requests.select("id_museo", _TIME).dropna(), journal, merge, every)
+    _run_requests(Dataset(spark, source), journal, merge, files_per_batch, every)
     return bursts()
 
 
-def _requests(db: Dataset, files_per_batch: int | None) -> DataFrame:
-    return read_feed(db, TICKET_REQUESTS, files_per_batch).dropDuplicates(["seq"])
+def _run_requests(
+    db: Dataset, journal: Journal, apply: Batch, files_per_batch: int | None, every: str | None
+) -> None:
+    """Give ``apply`` each request once.
+
+    A request can be redelivered at any time, so no watermark could ever evict it from stream state.
+    The ids seen are kept in the journal instead, and committed together with their effects.
+    """
+
+    def deduplicated(batch: DataFrame) -> Tables:
+        return journal.once_each(batch.distinct(), "seq", apply)
+
+    run_stream(read_feed(db, TICKET_REQUESTS, files_per_batch), journal, deduplicated, every)
 
 
 def _near(bursts: DataFrame, requests: DataFrame) -> DataFrame:
