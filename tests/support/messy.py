@@ -309,14 +309,16 @@ class _Maker(random.Random):
         if pending:
             start = self.mostly(self.day(date(2025, 1, 1) + timedelta(number // 4), 20), start)
         end = self.either(self.after(start, -1, 0, 73, 73, 146, 900), 0.12 if pending else 0.7)
+        placement_id = self.either(self.randint(1, 9), 0.3 if pending else 0.95)
+        featured = self.either("si", 0.6 if pending else 0.2)
         rank = self.choice([self.randint(-1, 5), self.randint(1, 5), self.randint(1, 90)])
         return {
             "seq": number,
             "id_obra": self.mostly(self.stored("obra", self.choice([2, None, None]))["id_obra"]),
-            "id_historico_obra_movimiento": self.either(self.randint(1, 9), 0.3 if pending else 0.95),
+            "id_historico_obra_movimiento": placement_id,
             "fecha_inicio": self.mostly(start),
             "tipo_obtencion": self.mostly(self.choice(domains.ACQUISITIONS), "prestado"),
-            "destacada": self.mostly(self.either("si", 0.6 if pending else 0.2) or "no", "SI", "sip"),
+            "destacada": self.mostly(featured or "no", "SI", "sip"),
             "id_museo_sala": self.mostly(room["id_museo"], 9),
             "id_estructura_fisica": room["id_estructura_fisica"],
             "id_sala": self.mostly(room["id_sala"], rate=0.01),

@@ -99,7 +99,8 @@ def reschedule_events(tables):
         )
         if change["reject_code"] is None:
             target.update(pick(change, *DATES))
-    return [pick(r, "seq", "id_museo", "id_evento", "reject_code", *DATES) for r in calendar + changes]
+    columns = ("seq", "id_museo", "id_evento", "reject_code", *DATES)
+    return [pick(row, *columns) for row in calendar + changes]
 
 
 def add_to_tour(tour, move):
@@ -270,8 +271,12 @@ def register_employees(tables):
                 required=missing(EMPLOYEES, request),
             ),
             *(
-                first(required=x is None, duplicate_key=x in languages[:i], orphan=x not in range(1, 25))
-                for i, x in enumerate(languages)
+                first(
+                    required=language is None,
+                    duplicate_key=language in languages[:position],
+                    orphan=language not in range(1, 25),
+                )
+                for position, language in enumerate(languages)
             ),
             first(bad_type=degrees is None),
             *(degree_fault(element, INTAKE_DATE) for element in degrees or ()),
@@ -345,6 +350,7 @@ def build_database(tables):
     links = {(work["id_obra"], each["id_artista"]) for work, each in entries("obra", "artistas")}
     links = {link for link in links if None not in link}
     degrees = (json_array(row["formaciones"] or "") or () for row in db[EMPLOYEES.name])
+    cities = {(museum["ciudad"], museum["pais"]) for museum in museums}
     db |= {
         "estructura_organizacional": [row for row in nodes if row["clase"] == "organizacional"],
         "estructura_fisica": [row for row in nodes if row["clase"] == "fisica"],
@@ -355,9 +361,9 @@ def build_database(tables):
         "col_sal": [room for room in rooms if room["id_coleccion"] is not None],
         "artista": {artist for _, artist in links},
         "art_obra": links,
-        "emp_idi": {(r["id_empleado_prof"], code) for r, code in entries(EMPLOYEES.name, "idiomas")},
+        "emp_idi": {(r["id_empleado_prof"], x) for r, x in entries(EMPLOYEES.name, "idiomas")},
         "formacion_profesional": [x for each in degrees for x in each if isinstance(x, dict)],
-        "lugar": {(m["ciudad"], m["pais"]) for m in museums} | {m["pais"] for m in museums} - {None},
+        "lugar": cities | {country for _, country in cities if country is not None},
     }
     return [{"table_name": name, "n_rows": len(rows)} for name, rows in db.items()]
 

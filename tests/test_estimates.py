@@ -79,12 +79,13 @@ def test_distinct_artists_are_within_five_percent(job, dataset, result, folder_o
 @on("forecast_daily_tickets", SUPPLIED, MESSY)
 def test_the_forecast_covers_four_weeks_of_every_museum(job, dataset, result, folder_of):
     statement = """
-        SELECT id_museo, fecha, baseline,
-               (SELECT count(*) FROM ticket WHERE id_museo = m.id_museo AND fecha_hora_ticket = fecha)
-                   AS actual
-        FROM (SELECT id_museo, DATE '2025-12-04' + unnest(range(28))::INTEGER AS fecha,
-                     count(*) FILTER (fecha_hora_ticket >= DATE '2025-12-04' - 364) / 364 AS baseline
-              FROM ticket WHERE fecha_hora_ticket < DATE '2025-12-04' GROUP BY id_museo) m"""
+        WITH days AS (
+            SELECT id_museo, DATE '2025-12-04' + unnest(range(28))::INTEGER AS fecha,
+                   count(*) FILTER (fecha_hora_ticket >= DATE '2025-12-04' - 364) / 364 AS baseline
+            FROM ticket WHERE fecha_hora_ticket < DATE '2025-12-04' GROUP BY id_museo)
+        SELECT *, (SELECT count(*) FROM ticket
+                   WHERE id_museo = days.id_museo AND fecha_hora_ticket = fecha) AS actual
+        FROM days"""
     given = [{name: row[name] for name in row if name != "forecast"} for row in result]
     assert_same_rows(given, run_sql(statement, folder_of(dataset)))
     assert all(0 <= row["forecast"] < math.inf for row in result)
@@ -108,7 +109,8 @@ def test_estimated_values_beat_the_mean(job, dataset, result, folder_of):
         QUALIFY row_number() OVER (PARTITION BY id_obra ORDER BY fecha_inicio DESC, seq DESC) = 1"""
     works = run_sql(statement, folder_of(dataset))
     mean = np.mean([work["log_value"] for work in works if not work["recent"]])
-    assert sorted(r["id_obra"] for r in result) == sorted(w["id_obra"] for w in works if w["recent"])
+    recent = [work["id_obra"] for work in works if work["recent"]]
+    assert sorted(row["id_obra"] for row in result) == sorted(recent)
     truth = np.log([float(row["valor_obra"]) for row in result])
     assert rmse(truth - [row["log_estimate"] for row in result]) <= 0.65 * rmse(truth - mean)
 
@@ -124,17 +126,19 @@ def test_predicted_attendance_beats_the_mean(job, dataset, result, folder_of):
     assert rmse(truth - np.log1p([row["predicted"] for row in known])) <= 0.6 * rmse(truth - mean)
 
 
-@on("segment_museums", SUPPLIED, "sf0.1")
+@on("segment_museums", "sf0.001", SUPPLIED, "sf0.1")
 def test_segments_explain_most_of_the_spread(job, dataset, result, folder_of):
     statement = """
-        SELECT id_museo, count(*) AS n,
-               list_transform(range(1, 8), lambda d: coalesce(histogram(isodow(fecha_hora_ticket))[d], 0))
-               || list_transform(['niño', 'adulto', 'tercera edad'],
-                                 lambda t: coalesce(histogram(tipo_ticket)[t], 0)) AS counts
-        FROM ticket GROUP BY id_museo"""
-    museums = {row["id_museo"]: row for row in run_sql(statement, folder_of(dataset))}
-    assert {r["id_museo"]: r["n_tickets"] for r in result} == {k: m["n"] for k, m in museums.items()}
-    profiles = np.array([np.divide(museums[r["id_museo"]]["counts"], r["n_tickets"]) for r in result])
+        SELECT id_museo, count(*) AS n, histogram(isodow(fecha_hora_ticket)) AS days,
+               histogram(tipo_ticket) AS types
+        FROM ticket GROUP BY id_museo ORDER BY id_museo"""
+    museums = run_sql(statement, folder_of(dataset))
+    result = sorted(result, key=lambda row: row["id_museo"])
+    assert [row["n_tickets"] for row in result] == [museum["n"] for museum in museums]
+    traits = [*range(1, 8), "niño", "adulto", "tercera edad"]
+    profiles = np.array(
+        [[(m["days"] | m["types"]).get(trait, 0) / m["n"] for trait in traits] for m in museums]
+    )
     ids, segments, distances = (
         np.array([row[name] for row in result]) for name in ("id_museo", "segment", "distance")
     )

@@ -99,7 +99,7 @@ def test_a_move_lands_behind_another_work_but_ahead_of_its_own(run, work, wanted
 
 def test_compaction_stops_one_past_the_highest_rank(run):
     held = [(1, 1), (1, None), (1, None), (1, None), (2, 3), (2, 3), (2, 2**63 - 1)]
-    rows = numbered([{"id_museo_coleccion": m, "orden_recomendado": rank} for m, rank in held], False)
+    rows = numbered([{"id_museo_coleccion": m, "orden_recomendado": r} for m, r in held], False)
     ranks = run(jobs.compact_ranks, "orden_recomendado", historico_obra_movimiento=rows)
     assert ranks == [1, 2, 2, 2, 1, 2, 3]
 
@@ -110,16 +110,36 @@ def test_inserted_collections_push_later_ones_back_and_leave_gaps(run):
         {"id_museo": 1, "id_estructura_org": 1, "orden_recorrido": position, **texts}
         for position in (1, 2, 5, 2, 2, 20)
     ]
+    unit = {"id_museo": 1, "clase": "organizacional"}
     positions = run(
         jobs.insert_collections,
         "orden_recorrido",
         coleccion_permanente=numbered(rows[:3], False, 1, "id_coleccion")
         + numbered(rows[3:], True, 4, "id_coleccion"),
-        estructura=numbered([{"id_museo": 1, "clase": "organizacional"}], False, 1, "id_estructura"),
+        estructura=numbered([unit], False, 1, "id_estructura"),
     )
     assert positions == [1, 4, 7, 3, 2, 20]
 
 
+def test_a_rejection_travels_down_the_whole_chain_of_pending_parents(run):
+    kinds = ["nave", "edificio", "piso", "area seccion", "area seccion"]
+    spaces = [
+        {**MUSEUM, "clase": "fisica", "tipo": kind, "id_jerarquia_estructura": up}
+        for up, kind in zip([None, 1, 2, 3, 4], kinds)
+    ]
+    requests = numbered(spaces, True, key="id_estructura")
+    codes = run(jobs.register_spaces, "reject_code", estructura=requests)
+    assert codes == ["parent_required", *["parent_missing"] * 4]
+
+
+def test_a_unit_without_a_level_under_a_parent_of_unknown_level(run):
+    unit = {"clase": "organizacional", "id_museo": 1, "id_jerarquia_museo": 1}
+    units = numbered([{**unit, "nivel": "Nivel 0"}], False, 1, "id_estructura")
+    units += numbered([{**unit, "id_jerarquia_estructura": 1}], True, 2, "id_estructura")
+    assert run(jobs.check_org_hierarchy, "reject_code", estructura=units)[1] == "bad_level"
+    assert run(jobs.register_org_units, "reject_code", estructura=units) == ["required"]
+
+
 def test_turnover_counts_completed_years_like_an_age(run):
     stints = [
         (date(2000, 1, 1), date(2010, 12, 31), (10, 2)),

@@ -9,7 +9,14 @@ import pytest
 
 from tests.support import one_by_one
 from tests.support.row_rules import pending, pick, stored
-from tests.support.tables import assert_same_rows, read_tables, records, run_sql, write_table, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    read_tables,
+    records,
+    run_sql,
+    write_table,
+    write_tables,
+)
 from vitrina import jobs
 from vitrina.defaults import INTAKE_DATE
 from vitrina.equivalent_sql import equivalent_sql
@@ -83,7 +90,8 @@ def test_rejected_requests_are_quarantined(spark, source, output, name):
     job = JOBS[name]
     columns = (job.feed.row_id, "reject_code")
     expected = [pick(row, *columns) for row in expected_verdicts(job, source) if row["reject_code"]]
-    assert_same_rows(records(Dataset(spark, output).read(job.quarantine).select(*columns)), expected)
+    quarantine = Dataset(spark, output).read(job.quarantine)
+    assert_same_rows(records(quarantine.select(*columns)), expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(TABLES) - {"solicitud_ticket"}))
@@ -101,7 +109,7 @@ def test_the_next_snapshot_holds_stored_and_accepted_rows(spark, source, output,
 
 def test_only_requests_that_no_job_handles_stay_pending(spark, source, output):
     db = Dataset(spark, output)
-    changes = [row for row in pending(read_tables(source), "evento") if row["id_evento"] is not None]
+    changes = [row for row in pending(read_tables(source), "evento") if row["id_evento"]]
     assert_same_rows(records(db.pending(EVENTS)), changes)
     others = [table for table in TABLES.values() if table.has_requests and table is not EVENTS]
     assert all(db.pending(table).isEmpty() for table in others)
@@ -137,7 +145,7 @@ def test_an_output_cannot_be_resumed_with_other_arguments(spark, source, output)
         jobs.run_intake(spark, source, output, as_of=date(2020, 1, 1))
 
 
-def test_consecutive_batches_equal_one_even_if_the_first_is_delivered_again(spark, source, tmp_path):
+def test_two_batches_equal_one_even_if_the_first_is_delivered_again(spark, source, tmp_path):
     tables = read_tables(source)
     requests = pending(tables, STINTS.name)
     first_half = stored(tables, STINTS.name) + requests[: len(requests) // 2]

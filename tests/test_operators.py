@@ -40,9 +40,8 @@ def test_groups_are_split_by_size(spark, cramped, skewed):
 
 
 def test_running_aggregates_carry_across_ranges(cramped, skewed):
-    result = running(
-        frame(cramped, skewed), ["key"], [F.desc("at")], total=(F.sum, "value"), top=(F.max, "value")
-    )
+    rows = frame(cramped, skewed)
+    result = running(rows, ["key"], [F.desc("at")], total=(F.sum, "value"), top=(F.max, "value"))
 
     def expected(key, at):
         earlier = [v for k, a, v in skewed if k == key and a > at and v is not None]
@@ -89,8 +88,8 @@ def test_spark_splits_a_hot_key_in_a_lookup_of_an_aggregate(spark):
 
 @pytest.fixture
 def spans(rng):
-    firsts = [rng.randint(-300, 300) for _ in range(90)]
-    return [(rng.randint(1, 3), at, at + rng.choice([0, 0, 1, 9, 150]), n) for n, at in enumerate(firsts)]
+    firsts = enumerate(rng.choices(range(-300, 300), k=90))
+    return [(rng.randint(1, 3), at, at + rng.choice([0, 0, 1, 9, 150]), n) for n, at in firsts]
 
 
 def span_frame(spark, spans):
@@ -122,7 +121,7 @@ def test_an_expired_version_uncovers_older_ones(spark, spans):
     probes = spark.createDataFrame(days * 2, "key long, day int")
     expected = []
     for key, day in days:
-        if covering := [(first, n) for k, first, last, n in spans if k == key and first <= day <= last]:
+        if covering := [(a, n) for k, a, b, n in spans if k == key and a <= day <= b]:
             expected.append((key, day, max(covering)[1]))
     assert sorted(covering_version(probes, span_frame(spark, spans), ["key"]).collect()) == expected
 
@@ -174,4 +173,4 @@ def test_ancestry_stops_before_it_repeats(spark, chains):
     parents, ways_up = chains
     nodes = spark.createDataFrame(list(parents.items()), "node long, parent long")
     found = ancestry(nodes.selectExpr("*", "string(node) AS name"), "name")
-    assert sorted(found.collect()) == [(n, up, list(map(str, up))) for n, up in sorted(ways_up.items())]
+    assert sorted(found.collect()) == [(n, up, list(map(str, up))) for n, up in ways_up.items()]

@@ -109,8 +109,9 @@ def test_raw_values_are_cast_exactly_or_quarantined(spark, tmp_path):
         "8,2026-01-01,7",
         "9,2026-01-01,7,adulto,,extra",
     ]
-    (tmp_path / "prices.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
-    loaded = jobs.load_table(spark, tmp_path / "prices.csv", "tipo_ticket_historico", tmp_path / "out")
+    dump = tmp_path / "prices.csv"
+    dump.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    loaded = jobs.load_table(spark, dump, "tipo_ticket_historico", tmp_path / "out")
     assert sorted(loaded.collect()) == [
         (1, datetime(2026, 3, 8, 2, 30), Decimal("7.50"), "adulto", date(2026, 4, 1)),
         (2, datetime(2026, 1, 1), Decimal("7.00"), "niño", None),

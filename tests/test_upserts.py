@@ -13,7 +13,8 @@ from vitrina.sources.journal import Journal
 def test_daily_revenue_equals_a_recount_however_requests_are_batched(spark, folder_of, tmp_path):
     source, output = folder_of("messy-3"), tmp_path / "daily"
     tables = read_tables(source)
-    some = write_tables(tmp_path, **{**tables, "solicitud_ticket": tables["solicitud_ticket"][:150]})
+    del tables["solicitud_ticket"][150:]
+    some = write_tables(tmp_path, **tables)
 
     for batch in (some, source, source):
         merged = jobs.merge_daily_revenue(spark, batch, output)
@@ -24,9 +25,9 @@ def test_daily_revenue_equals_a_recount_however_requests_are_batched(spark, fold
 def test_artists_are_the_same_after_a_partial_and_a_repeated_upsert(spark, folder_of, tmp_path):
     source, output = folder_of("messy-3"), tmp_path / "artists"
     tables = read_tables(source)
-    latest_first = write_tables(tmp_path, obra=stored(tables, "obra") + pending(tables, "obra")[20:])
+    newest = write_tables(tmp_path, obra=stored(tables, "obra") + pending(tables, "obra")[20:])
 
-    for batch in (latest_first, source, source):
+    for batch in (newest, source, source):
         artists = jobs.upsert_artists(spark, batch, output)
 
     assert_same_rows(records(artists), run_sql(equivalent_sql()["upsert_artists"], source))

@@ -24,8 +24,9 @@ _HELP = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    job, master, settings, save, show = map(arguments.pop, ("job", "master", "conf", "save", "show"))
-    result = job(build_session(master, dict(settings)), **arguments)
+    spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
+    job, save, show = map(arguments.pop, ("job", "save", "show"))
+    result = job(spark, **arguments)
     if not isinstance(result, DataFrame):
         print(result)
     elif save:

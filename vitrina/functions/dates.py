@@ -34,6 +34,11 @@ def whole_years(start: str, end: str) -> Column:
     return F.expr(f"({digits(end)} - {digits(start)}) DIV 10000")
 
 
+def last_year_end(end: str, limit: int) -> Column:
+    """The last year, up to ``limit``, whose 31 December is before a date; null never comes."""
+    return F.least(F.year(end) - 1, F.lit(limit))
+
+
 def in_period(
     day: str, year: int, month: int | None = None, day_of_month: int | None = None
 ) -> Column:

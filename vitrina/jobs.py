@@ -53,7 +53,8 @@ from vitrina.plans.quality.constraints import (
     check_required,
 )
 from vitrina.plans.quality.raw_tables import load_table
-from vitrina.plans.staff.employees import conform_degrees, register_employees
+from vitrina.plans.staff.degrees import conform_degrees
+from vitrina.plans.staff.employees import register_employees
 from vitrina.plans.staff.stints import append_stints
 from vitrina.plans.staff.workforce import (
     staff_headcount_by_year,

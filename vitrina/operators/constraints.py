@@ -62,9 +62,10 @@ def flag_duplicates(
         .groupBy(*key)
         .agg(*(F.min(name).alias(name) for name in ("stored_holder", "earlier_holder")))
     )
+    if_earlier = F.expr(f"if(earlier_holder < {row_id}, earlier_holder, NULL)")
     return (
         lookup(requests, holders, key)
-        .withColumn("earlier_holder", F.expr(f"if(earlier_holder < {row_id}, earlier_holder, NULL)"))
+        .withColumn("earlier_holder", if_earlier)
         .withColumn("duplicate", F.coalesce("stored_holder", "earlier_holder").isNotNull())
     )
 

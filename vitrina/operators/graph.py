@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.replay import replay
-from vitrina.operators.skew import lookup, max_group_rows
+from vitrina.operators.skew import broadcast_if_few, lookup, max_group_rows
 from vitrina.sources.scratch import checkpoint, checkpoint_counting, checkpoint_measuring
 
 
@@ -57,6 +57,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         received = lookup(shares, arrived, ["node"]).groupBy(F.col("dst").alias("node"))
         received = received.agg(F.sum(score * F.col("share") * damping).alias("arrived"))
         arrived, passed = checkpoint_measuring(received, "coalesce(sum(arrived), 0)")
+        arrived = broadcast_if_few(arrived, n_nodes)
         score = F.coalesce("arrived", F.lit(0.0)) + (1 - passed) / n_nodes
     return lookup(nodes, arrived, ["node"]).select("node", score.alias("score"))
 

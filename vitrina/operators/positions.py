@@ -34,7 +34,9 @@ def settle_inserts(inserts: DataFrame, keys: Sequence[str], row_id: str) -> Data
     return settled.drop("wave")
 
 
-def make_room(entries: DataFrame, inserted: DataFrame, keys: Sequence[str], row_id: str):
+def make_room(
+    entries: DataFrame, inserted: DataFrame, keys: Sequence[str], row_id: str
+) -> DataFrame:
     """Move ``entries`` back to leave free the final positions of the ``inserted`` ones.
 
     An insert with n others ahead of it precedes every entry that was at ``position - n`` or

@@ -12,7 +12,7 @@ from vitrina.sources.scratch import checkpoint_counting
 
 MAX_GROUP_ROWS = "spark.vitrina.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
-_MAX_BROADCAST_KEYS = 1_000_000
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -20,6 +20,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if their ``count`` allows it; else they are shuffled."""
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and the rows of the others, or None without any.
 
@@ -30,8 +35,7 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     if large.isEmpty():
         return rows, None
     large, n_large = checkpoint_counting(large.select(F.struct(*keys).alias("_large")))
-    if n_large <= _MAX_BROADCAST_KEYS:
-        large = F.broadcast(large)
+    large = broadcast_if_few(large, n_large)
     listed = F.struct(*keys) == F.col("_large")
     return rows.join(large, listed, "left_anti"), rows.join(large, listed, "left_semi")
 

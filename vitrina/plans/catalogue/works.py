@@ -50,13 +50,14 @@ def find_title_variants(spark: SparkSession, source: str) -> DataFrame:
         F.count("*").alias("n_obras"), F.min("id_obra").alias("id_obra")
     )
     return (
-        spellings.groupBy(F.nullif(folded("nombre_obra"), F.lit("")).alias("title_key"))
+        spellings.groupBy(folded("nombre_obra").alias("title_key"))
         .agg(
             F.sum("n_obras").alias("n_obras"),
             F.count("*").alias("n_spellings"),
             F.min("id_obra").alias("first_id_obra"),
         )
-        .where("if(title_key IS NULL, 0, n_spellings) > 1")
+        # As one condition, so that Spark does not push a second folding down to every work.
+        .where("CASE WHEN n_spellings > 1 THEN title_key <> '' END")
     )
 
 

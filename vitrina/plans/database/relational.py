@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.degrees import parse_degrees
 from vitrina.operators.constraints import count_violations
 from vitrina.operators.running import with_serial
 from vitrina.operators.skew import stack
 from vitrina.plans.catalogue.artists import artist_versions, latest_versions
-from vitrina.plans.staff.employees import degree_rows
+from vitrina.plans.staff.degrees import degree_rows, with_degrees
 from vitrina.plans.views import artist_links, language_links
 from vitrina.schema import tables
 from vitrina.schema.relational import RELATIONAL_TABLES
@@ -104,9 +103,7 @@ def _staff(db: Dataset) -> Tables:
     return {
         "empleado_profesional": employees,
         "emp_idi": language_links(employees),
-        "formacion_profesional": degree_rows(
-            employees.withColumn("degrees", parse_degrees("formaciones"))
-        ),
+        "formacion_profesional": degree_rows(with_degrees(employees)),
         "historico_empleado": db.stored(tables.STINTS),
     }
 

@@ -52,8 +52,8 @@ def flag_overlaps(requests: DataFrame, booked: DataFrame, valid: str = "true") -
     )
     taken = _taken_slots(booked)
     for wave in waves(candidates, ["id_museo"], ["seq"]):
-        calendar = taken.unionByName(wave).select(*SLOT, "seq")
-        taken = checkpoint(replay(calendar, ["id_museo"], ["seq", "first"], _grant, calendar.schema))
+        slots = taken.unionByName(wave)
+        taken = checkpoint(replay(slots, ["id_museo"], ["seq", "first"], _grant, slots.schema))
     return with_taken_by(slotted, taken).selectExpr(*requests.columns, "taken_by < seq AS overlap")
 
 
@@ -103,4 +103,6 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     return Outcome(verdicts, {EVENTS.name: stored.unionByName(as_stored(verdicts, EVENTS))})
 
 
-REGISTER_EVENTS = Job("register_events", EVENTS, _decide, scope="NOT pendiente OR id_evento IS NULL")
+REGISTER_EVENTS = Job(
+    "register_events", EVENTS, _decide, scope="NOT pendiente OR id_evento IS NULL"
+)

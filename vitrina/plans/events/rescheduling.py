@@ -81,13 +81,8 @@ def _moved(stored: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def _footprints(events: DataFrame) -> DataFrame:
     """The days that each event blocks: all of them if it is solid, else only its start."""
-    start = F.unix_date(START)
-    return (
-        with_slot(events)
-        .withColumns({"first": start, "last": F.when(F.col("solid"), F.col("last")).otherwise(start)})
-        .select("seq", *SLOT)
-        .dropna()
-    )
+    days = [f"unix_date({START}) AS first", f"unix_date(if(solid, {END}, {START})) AS last"]
+    return with_slot(events).selectExpr("seq", "id_museo", "solid", *days).dropna()
 
 
 def _changes_that_fit(events: DataFrame, changes: DataFrame) -> DataFrame:

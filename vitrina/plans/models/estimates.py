@@ -27,7 +27,7 @@ def estimate_work_value(
 ) -> DataFrame:
     """Estimate the log value of works last valued from ``cutoff`` on, to check those valuations.
 
-    Size, age and the date of valuation act linearly; style, material and lead artist are categories.
+    Size, age and valuation date act linearly; style, material and lead artist are categories.
     """
     db = Dataset(spark, source)
     valuations = (
@@ -65,9 +65,10 @@ def predict_event_attendance(
 ) -> DataFrame:
     """Predict the attendance of events from ``cutoff`` on by length, fee, school and museum."""
     events = Dataset(spark, source).stored(EVENTS).dropna(subset=[START])
+    unusable = "upcoming OR cantidad_asistentes < 0"
     features = events.withColumn("upcoming", F.col(START) >= cutoff).selectExpr(
         "*",
-        "if(upcoming OR cantidad_asistentes < 0, NULL, log1p(cantidad_asistentes)) AS log_attendance",
+        f"if({unusable}, NULL, log1p(cantidad_asistentes)) AS log_attendance",
         f"log1p(datediff({END}, {START})) AS log_days",
         "double(costo_persona) AS fee",
         "double(institucion_educativa IS NOT NULL) AS school_visit",
@@ -76,4 +77,5 @@ def predict_event_attendance(
         features, "log_attendance", ["log_days", "fee", "school_visit"], categories=["id_museo"]
     )
     predicted = f"expm1(least(greatest(estimate, 0), {_MAX_LOG_ATTENDANCE})) AS predicted"
-    return estimated.where("upcoming").selectExpr("seq", "id_museo", "cantidad_asistentes", predicted)
+    upcoming = estimated.where("upcoming")
+    return upcoming.selectExpr("seq", "id_museo", "cantidad_asistentes", predicted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.plans.tickets.revenue import daily_sales
@@ -57,15 +57,16 @@ def forecast_daily_tickets(
     learned = "offset < 0 AND NOT closed"
     in_season = f"{learned} AND (offset >= -{_RECENT_DAYS} OR offset < {days:d} - {_YEAR_DAYS})"
 
-    def over_museum(value: str, condition: str):
+    def over_museum(value: str, condition: str) -> Column:
         return F.sum(F.expr(f"if({condition}, {value}, 0)")).over(museum)
 
     season = (over_museum("actual", in_season) + _SEASON_PRIOR_TICKETS) / (
         over_museum("usual", in_season) + _SEASON_PRIOR_TICKETS
     )
+    baseline = over_museum("actual", "offset < 0") / _YEAR_DAYS
     return (
         calendar.withColumn("usual", F.avg(F.expr(f"if({learned}, actual, NULL)")).over(weekday))
-        .withColumns({"season": season, "baseline": over_museum("actual", "offset < 0") / _YEAR_DAYS})
+        .withColumns({"season": season, "baseline": baseline})
         .where("offset >= 0")
         .selectExpr(
             "id_museo",

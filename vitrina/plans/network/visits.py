@@ -64,8 +64,7 @@ def museum_scorecard(spark: SparkSession, source: str, year: int = REPORT_YEAR)
     cards = checkpoint(museums.join(figures, "id_museo"))
 
     # Every museum competes in two leagues. Ranks are counted over each league's distinct scores.
-    leagues = """explode(array(
-        named_struct('overall', false, 'pais', pais), named_struct('overall', true, 'pais', NULL)))"""
+    leagues = "explode(array(struct(false AS overall, pais), struct(true AS overall, '' AS pais)))"
     entries = cards.selectExpr("id_museo", "total_visitas", f"{leagues} AS league")
     scores = entries.groupBy("league", "total_visitas").count()
     scores = running(scores, ["league"], [F.desc("total_visitas")], ahead=(F.sum, "count"))

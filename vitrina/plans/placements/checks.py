@@ -19,7 +19,6 @@ OWN_DATE_RULES = (
     ("rank_on_closed", "fecha_fin IS NOT NULL AND orden_recomendado IS NOT NULL"),
     ("end_not_after_start", "fecha_fin <= fecha_inicio"),
 )
-BAD_OWN_DATES = any_of(condition for _, condition in OWN_DATE_RULES)
 
 
 def check_featured_slot(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +51,8 @@ def check_placement_dates(spark: SparkSession, source: str) -> DataFrame:
         "seq", "id_obra", "fecha_inicio", "fecha_fin", "orden_recomendado", "pendiente"
     )
     timeline = stack([requests, latest_starts(db.stored(PLACEMENTS), "id_obra")])
-    counted_start = f"if(id_obra IS NULL OR {BAD_OWN_DATES}, NULL, fecha_inicio)"
+    unsound = any_of(broken for _, broken in OWN_DATE_RULES)
+    counted_start = f"if(id_obra IS NULL OR {unsound}, NULL, fecha_inicio)"
     code = first_failure(*OWN_DATE_RULES, ("start_not_latest", "fecha_inicio <= latest_start"))
     return (
         running(timeline, ["id_obra"], ["seq"], latest_start=(F.max, counted_start))

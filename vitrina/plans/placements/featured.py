@@ -21,7 +21,7 @@ from vitrina.operators.skew import lookup, matched, stack
 from vitrina.plans.views import FEATURED, ROOM
 from vitrina.sources.scratch import checkpoint
 
-_MOVE = ["seq", "id_obra", "fecha_inicio", "fecha_fin", "destacada", *ROOM]
+MOVE = ["seq", "id_obra", "fecha_inicio", "fecha_fin", "destacada", *ROOM]
 _HOLDS_ROOM = f"{FEATURED} AND fecha_fin IS NULL"
 
 # Works and rooms as nodes of one graph. A collision merely joins two clusters, which is harmless.
@@ -34,8 +34,8 @@ def admit_moves(candidates: DataFrame, history: DataFrame) -> DataFrame:
 
     Candidates must pass every rule that does not depend on other requests.
     """
-    history = history.select(*_MOVE)
-    moves = checkpoint(_not_bound_to_fail(candidates.select(*_MOVE), history))
+    history = history.select(*MOVE)
+    moves = checkpoint(_not_bound_to_fail(candidates.select(*MOVE), history))
     claims = moves.where(FEATURED)
     ties = claims.unionByName(_holders(history, claims))
     clusters = connected_components(ties.selectExpr(f"{_WORK_NODE} AS src", f"{_ROOM_NODE} AS dst"))
@@ -51,7 +51,7 @@ def admit_moves(candidates: DataFrame, history: DataFrame) -> DataFrame:
         holders = lookup(holders.drop("seq"), clusters, ["node"], "inner")
         made = replay(stack([wave, holders]), ["component"], ["seq"], _make_moves, wave.schema)
         admitted = checkpoint(made if admitted is None else admitted.unionByName(made))
-    return moves.where("component IS NULL").unionByName(admitted).select(*_MOVE)
+    return moves.where("component IS NULL").unionByName(admitted).select(*MOVE)
 
 
 def blocked_claims(requests: DataFrame, accepted: DataFrame, history: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.defaults import REPORT_YEAR
+from vitrina.functions.dates import last_year_end
 from vitrina.functions.money import total
 from vitrina.plans.views import FEATURED
 from vitrina.schema.tables import PLACEMENTS
@@ -25,7 +26,7 @@ def holdings_value_by_year(
     )
     return (
         placements.dropna(subset=["id_obra", "id_museo_coleccion"])
-        .withColumn("last_year", F.least(F.year("fecha_fin") - 1, F.lit(last_year)))
+        .withColumn("last_year", last_year_end("fecha_fin", last_year))
         .where("year(fecha_inicio) <= last_year")
         .withColumn("anio", F.expr("explode(sequence(year(fecha_inicio), last_year))"))
         .withColumn("nth", F.row_number().over(latest_first))

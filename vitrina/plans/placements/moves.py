@@ -7,20 +7,38 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.rules import ACCEPTED, any_of, first_failure, incomplete, off_domain, too_long
+from vitrina.functions.rules import any_of, first_failure, incomplete, off_domain, too_long
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.history import extend_history, flag_back_dated
 from vitrina.operators.running import highest, with_serial
 from vitrina.operators.skew import stack
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
-from vitrina.plans.placements.checks import BAD_OWN_DATES, OWN_DATE_RULES, PLACEMENT_ID
-from vitrina.plans.placements.featured import admit_moves, blocked_claims
-from vitrina.plans.placements.ranks import RANK
-from vitrina.plans.placements.tours import ranks_after
+from vitrina.plans.placements.checks import OWN_DATE_RULES, PLACEMENT_ID
+from vitrina.plans.placements.featured import MOVE, admit_moves, blocked_claims
+from vitrina.plans.placements.tours import reranked
 from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.scratch import checkpoint
 
+# The rules that a request keeps or breaks whatever the other requests are.
+_OWN_RULES = {
+    "too_long": too_long(PLACEMENTS),
+    **dict(OWN_DATE_RULES),
+    "required": incomplete(PLACEMENTS),
+    "domain": off_domain(PLACEMENTS),
+    "orphan": "orphan",
+}
+_PRECEDENCE = (
+    "too_long",
+    "featured_taken",
+    "rank_on_closed",
+    "end_not_after_start",
+    "start_not_latest",
+    "required",
+    "domain",
+    "orphan",
+)
+
 
 def register_placements(
     spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
@@ -35,55 +53,47 @@ def register_placements(
 
 
 def judge_moves(
-    requests: DataFrame, history: DataFrame, targets: Mapping[str, DataFrame]
+    requests: DataFrame, history: DataFrame, targets: Mapping[str, DataFrame], last_id: int
 ) -> DataFrame:
-    """The requests with their ``reject_code`` and, where accepted, a fresh placement id."""
-    checked = flag_orphans(requests, PLACEMENTS, targets)
-    checked = checkpoint(checked.select(*PLACEMENTS.columns, "orphan"))
-    length_rule = ("too_long", too_long(PLACEMENTS))
-    value_rules = (
-        ("required", incomplete(PLACEMENTS)),
-        ("domain", off_domain(PLACEMENTS)),
-        ("orphan", "orphan"),
-    )
-    fails_alone = any_of([BAD_OWN_DATES, *(broken for _, broken in (length_rule, *value_rules))])
-    accepted = admit_moves(checked.where(f"NOT {fails_alone}"), history)
-
-    findings = stack(
-        [
-            accepted.selectExpr("seq", "true AS accepted"),
-            blocked_claims(checked, accepted, history).selectExpr("seq", "true AS blocked"),
-        ]
+    """The requests with their ``reject_code`` and, where accepted, an id after ``last_id``."""
+    flags = [f"{broken} AS {code}" for code, broken in _OWN_RULES.items()]
+    checked = checkpoint(flag_orphans(requests, PLACEMENTS, targets).selectExpr(*MOVE, *flags))
+    accepted = admit_moves(checked.where(f"NOT {any_of(_OWN_RULES)}"), history)
+
+    findings = [
+        accepted.selectExpr("seq", "true AS accepted"),
+        blocked_claims(checked, accepted, history).selectExpr("seq", "true AS featured_taken"),
+    ]
+    judged = checked.join(stack(findings), "seq", "left")
+    judged = flag_back_dated(judged, history, "id_obra", counts="accepted")
+    codes = judged.withColumnRenamed("back_dated", "start_not_latest").select(
+        "seq", first_failure(*((code, code) for code in _PRECEDENCE)).alias("reject_code")
     )
-    code = first_failure(
-        length_rule,
-        ("featured_taken", "blocked"),
-        *OWN_DATE_RULES,
-        ("start_not_latest", "back_dated"),
-        *value_rules,
+    new_ids = with_serial(accepted.select("seq"), ["seq"], "new_id", after=last_id)
+    return checkpoint(
+        requests.join(codes, "seq")
+        .join(new_ids, "seq", "left")
+        .withColumn(PLACEMENT_ID, F.coalesce("new_id", PLACEMENT_ID))
+        .select(*PLACEMENTS.columns, "reject_code")
     )
-    judged = flag_back_dated(checked.join(findings, "seq", "left"), history, "id_obra", "accepted")
-    judged = judged.select(*PLACEMENTS.columns, code.alias("reject_code"))
-    last_id = highest(history, PLACEMENT_ID)
-    numbered = with_serial(judged, ["seq"], "new_id", after=last_id, where=ACCEPTED)
-    return numbered.withColumn(PLACEMENT_ID, F.coalesce("new_id", PLACEMENT_ID)).drop("new_id")
 
 
 def apply_moves(verdicts: DataFrame, history: DataFrame) -> DataFrame:
-    """``history`` with the accepted moves added, and with the ends and ranks that they change."""
+    """``history`` with the accepted moves added, and with the ends and ranks that they change.
+
+    Both are worked out on a few columns, so whole rows are shuffled only once.
+    """
     accepted = as_stored(verdicts, PLACEMENTS)
-    new_ranks = ranks_after(history, accepted).selectExpr("seq", f"{RANK} AS new_rank")
-    return (
-        extend_history(history, accepted, "id_obra", close_open=True)
-        .join(new_ranks, "seq", "left")
-        .withColumn(RANK, F.coalesce("new_rank", RANK))
-        .select(*history.columns)
-    )
+    ends = extend_history(history.select(*MOVE), accepted, "id_obra", close_open=True)
+    merged = history.unionByName(accepted).drop("fecha_fin")
+    merged = merged.join(ends.select("seq", "fecha_fin"), "seq").select(*PLACEMENTS.columns)
+    return reranked(merged, history, accepted)
 
 
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     history = db.stored(PLACEMENTS)
-    verdicts = judge_moves(requests, history, db.targets(PLACEMENTS))
+    last_id = highest(history, PLACEMENT_ID)
+    verdicts = judge_moves(requests, history, db.targets(PLACEMENTS), last_id)
     return Outcome(verdicts, {PLACEMENTS.name: apply_moves(verdicts, history)})
 
 

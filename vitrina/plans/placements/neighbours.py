@@ -24,7 +24,7 @@ def co_exhibited_artists(spark: SparkSession, source: str) -> DataFrame:
 
     Stays are compared only with those under way around their start, and not at all in a room that
     is crowded and their artist's busiest. No pair is lost by that: of two rooms in which it meets,
-    the quieter is neither artist's busiest. The stays set aside are then probed for the pairs found.
+    the quieter is neither artist's busiest. The stays set aside are probed for the pairs found.
     """
     stays = _stays(Dataset(spark, source))
     crowded = f"load > {isqrt(max_group_rows(spark))}"

@@ -60,7 +60,8 @@ def clamped(requests: DataFrame, placements: DataFrame) -> DataFrame:
     """``requests`` with no rank beyond the museum's highest plus one; 1 opens an unranked tour."""
     rank = f"""CASE WHEN top IS NULL THEN coalesce({RANK}, 1)
                     WHEN {RANK} > top THEN top + 1 ELSE {RANK} END"""
-    return lookup(requests, top_ranks(placements), [MUSEUM]).withColumn(RANK, F.expr(rank)).drop("top")
+    requests = lookup(requests, _top_ranks(placements), [MUSEUM])
+    return requests.withColumn(RANK, F.expr(rank)).drop("top")
 
 
 def compacted(placements: DataFrame, ties: Order) -> DataFrame:
@@ -68,7 +69,7 @@ def compacted(placements: DataFrame, ties: Order) -> DataFrame:
     numbered = with_position(placements, [MUSEUM], [F.asc_nulls_last(RANK), *ties], "nth")
     rank = "least(nth - 1, coalesce(top, 0)) + 1"
     return (
-        lookup(numbered, top_ranks(placements), [MUSEUM])
+        lookup(numbered, _top_ranks(placements), [MUSEUM])
         .withColumn(RANK, F.expr(rank))
         .drop("nth", "top")
     )
@@ -83,12 +84,14 @@ def own_runs(placements: DataFrame, requests: DataFrame) -> DataFrame:
     held = matched(placements.dropna(subset=[RANK]), requests.dropna(subset=[RANK]), work)
     held = checkpoint(held.groupBy(*work, RANK).count())
     held = running(held, work, [F.desc(RANK)], ranks_above=(F.sum, "1L"), above=(F.sum, "count"))
-    held = held.fillna(0, ["ranks_above", "above"]).withColumn("run", F.expr(f"{RANK} + ranks_above"))
-    runs = held.groupBy(*work, "run").agg(F.max(RANK).alias("run_end"), F.min("above").alias("past"))
+    held = held.fillna(0).withColumn("run", F.col(RANK) + F.col("ranks_above"))
+    runs = held.groupBy(*work, "run").agg(
+        F.max(RANK).alias("run_end"), F.min("above").alias("past")
+    )
     return lookup(held, runs, [*work, "run"], "inner").selectExpr(
         *work, RANK, "run_end", "count + above - past AS n_in_run"
     )
 
 
-def top_ranks(placements: DataFrame) -> DataFrame:
+def _top_ranks(placements: DataFrame) -> DataFrame:
     return placements.groupBy(MUSEUM).agg(F.max(RANK).alias("top"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.operators.positions import make_room
 from vitrina.operators.replay import replay, waves
 from vitrina.operators.running import running, with_position
-from vitrina.operators.skew import lookup, matched, split_by_size, stack, unmatched
+from vitrina.operators.skew import lookup, matched, split_by_size, stack
 from vitrina.plans.placements.ranks import MUSEUM, RANK, clamped, compacted, own_runs
 from vitrina.plans.placements.tour_state import REACH_PER_MOVE, Tour, open_tour
 from vitrina.schema.tables import PLACEMENTS
@@ -27,7 +27,7 @@ from vitrina.sources.snapshot import Tables, publish
 
 _STOP = ["seq", MUSEUM, "id_obra", RANK]
 _STOP_SCHEMA = ", ".join(f"{name} long" for name in _STOP)
-_TOUR_RANKS = "tour_ranks"
+_RANKED = "ranked_placements"
 
 
 def replay_tour_ranks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -40,21 +40,26 @@ def replay_tour_ranks(spark: SparkSession, source: str, output: str | None = Non
     db = Dataset(spark, source)
 
     def rank() -> Tables:
-        stored, moves = db.stored(PLACEMENTS), db.pending(PLACEMENTS)
-        quiet = unmatched(_stops(stored), _stops(moves), [MUSEUM])
-        return {_TOUR_RANKS: ranks_after(stored, moves).unionByName(quiet)}
+        ranked = reranked(db.rows(PLACEMENTS), db.stored(PLACEMENTS), db.pending(PLACEMENTS))
+        return {_RANKED: ranked}
 
     folder = output_folder(spark, output, "replay_tour_ranks")
-    return publish(spark, folder, rank, parameters={"source": db.folder}).read(_TOUR_RANKS)
+    return _stops(publish(spark, folder, rank, parameters={"source": db.folder}).read(_RANKED))
 
 
-def ranks_after(stored: DataFrame, moves: DataFrame) -> DataFrame:
-    """``seq``, museum, work and final rank of all placements in the museums that have ``moves``."""
+def reranked(placements: DataFrame, stored: DataFrame, moves: DataFrame) -> DataFrame:
+    """``placements`` with the ranks that they have once ``moves`` are added to ``stored``."""
     moves = _stops(moves)
     stored = matched(_stops(stored), moves, [MUSEUM])
     small, large = split_by_size(stack([stored, _in_turn(moves)]), [MUSEUM])
     ranks = replay(small, [MUSEUM], ["turn"], _replay_whole, _STOP_SCHEMA)
-    return ranks if large is None else ranks.unionByName(_replay_spread_out(checkpoint(large)))
+    if large is not None:
+        ranks = ranks.unionByName(_replay_spread_out(checkpoint(large)))
+    return (
+        placements.join(ranks.selectExpr("seq", f"{RANK} AS new_rank"), "seq", "left")
+        .withColumn(RANK, F.coalesce("new_rank", RANK))
+        .select(*placements.columns)
+    )
 
 
 def _stops(placements: DataFrame) -> DataFrame:
@@ -67,7 +72,8 @@ def _in_turn(moves: DataFrame) -> DataFrame:
 
 
 def _replay_spread_out(rows: DataFrame) -> DataFrame:
-    stored, moves = (rows.where(f"turn IS {state}").select(*_STOP) for state in ("NULL", "NOT NULL"))
+    stored = rows.where("turn IS NULL").select(*_STOP)
+    moves = rows.where("turn IS NOT NULL").select(*_STOP)
     openers = moves.groupBy(MUSEUM).agg(F.min("seq").alias("seq")).select("seq")
     tours = _add_one_each(stored, moves.join(openers, "seq", "left_semi"))
     for wave in waves(moves.join(openers, "seq", "left_anti"), [MUSEUM], ["seq"]):
@@ -110,9 +116,9 @@ def _add_wave(tours: DataFrame, moves: DataFrame) -> DataFrame:
     schema = f"{_STOP_SCHEMA}, new_top long"
     played = checkpoint(replay(stack(rows), [MUSEUM], ["turn", RANK], _replay_part, schema))
 
-    idle = checkpoint(with_position(stops.where("NOT in_play"), [MUSEUM], [RANK, "seq"], "position"))
+    idle = with_position(stops.where("NOT in_play"), [MUSEUM], [RANK, "seq"], "position")
     in_line = played.where(f"{RANK} < new_top").withColumnRenamed(RANK, "position")
-    idle = make_room(idle, in_line, [MUSEUM], "seq")
+    idle = make_room(checkpoint(idle), in_line, [MUSEUM], "seq")
     idle = lookup(idle, played.select(MUSEUM, "new_top").distinct(), [MUSEUM])
     idle = idle.withColumn(RANK, F.expr("least(position, coalesce(new_top, top))"))
     return played.select(*_STOP).unionByName(idle.select(*_STOP))

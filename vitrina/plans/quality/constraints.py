@@ -13,6 +13,7 @@ from vitrina.operators.skew import stack
 from vitrina.schema.spec import Field, Table
 from vitrina.schema.tables import PLACEMENTS, STINTS, TABLES
 from vitrina.sources.dataset import Dataset
+from vitrina.sources.parallel import map_concurrently
 
 
 def check_required(spark: SparkSession, source: str) -> DataFrame:
@@ -106,6 +107,5 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 def audit_dataset(spark: SparkSession, source: str) -> DataFrame:
     """For each of the twelve tables, how many rows break each kind of declared rule."""
     db = Dataset(spark, source, verify=True)
-    return stack(
-        count_violations(db.read(name), table, db.targets(table)) for name, table in TABLES.items()
-    )
+    tables = zip(TABLES.values(), map_concurrently(spark, db.read, TABLES))
+    return stack(count_violations(rows, table, db.targets(table)) for table, rows in tables)

@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.defaults import INTAKE_DATE
-from vitrina.functions.degrees import parse_degrees
-from vitrina.functions.rules import ACCEPTED, first_failure, first_failing_entry, incomplete, too_long
+from vitrina.functions.rules import (
+    ACCEPTED,
+    first_failing_entry,
+    first_failure,
+    incomplete,
+    too_long,
+)
 from vitrina.operators.constraints import flag_duplicates
-from vitrina.operators.running import highest, with_serial
+from vitrina.operators.running import highest
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
+from vitrina.plans.staff.degrees import DECLARED_RULES, UNREADABLE_DATE, degree_rows, with_degrees
 from vitrina.plans.views import language_links
 from vitrina.schema.domains import LANGUAGE_CODES
 from vitrina.schema.relational import DEGREES
@@ -22,9 +28,6 @@ from vitrina.sources.dataset import Dataset
 from vitrina.sources.scratch import checkpoint
 
 _ID = "id_empleado_prof"
-_DEGREE = DEGREES.without(*DEGREES.key).inside("entry")
-_UNREADABLE_DATE = ("bad_type", "entry.bad_date")
-_DECLARED_DEGREE_RULES = (("too_long", too_long(_DEGREE)), ("required", incomplete(_DEGREE)))
 
 
 def register_employees(
@@ -49,35 +52,11 @@ def register_employees(
     )
 
 
-def conform_degrees(spark: SparkSession, source: str) -> DataFrame:
-    """Every employee's degrees as typed rows, with what does not fit their declaration.
-
-    Text that is not a valid JSON array gives one row with ``entry_no`` 0.
-    """
-    employees = Dataset(spark, source).rows(EMPLOYEES).where("formaciones IS NOT NULL")
-    degrees = F.coalesce(parse_degrees("formaciones"), F.array(F.lit(None)))
-    code = first_failure(("bad_type", "entry IS NULL"), _UNREADABLE_DATE, *_DECLARED_DEGREE_RULES)
-    return employees.select(_ID, F.posexplode(degrees).alias("position", "entry")).select(
-        _ID,
-        F.expr("if(entry IS NULL, 0, position + 1) AS entry_no"),
-        *_DEGREE.columns,
-        code.alias("reject_code"),
-    )
-
-
 def employee_intake(as_of: date) -> Job:
     decide = partial(_decide, as_of=as_of)
     return Job("register_employees", EMPLOYEES, decide, parameters={"as_of": as_of.isoformat()})
 
 
-def degree_rows(employees: DataFrame, last_id: int = 0) -> DataFrame:
-    """The objects among the parsed ``degrees``, numbered in employee and list order."""
-    entries = employees.select(_ID, F.posexplode_outer("degrees").alias("position", "entry"))
-    degrees = entries.where("entry.is_object").select(_ID, "position", *_DEGREE.columns)
-    numbered = with_serial(degrees, [_ID, "position"], "id_formacion", after=last_id)
-    return numbered.select(*DEGREES.columns)
-
-
 def _own_fault(as_of: date) -> Column:
     """The first thing wrong with a request, apart from its document being taken."""
     known_language = f"entry BETWEEN {LANGUAGE_CODES[0]} AND {LANGUAGE_CODES[-1]}"
@@ -92,17 +71,16 @@ def _own_fault(as_of: date) -> Column:
         first_failure(("bad_type", "formaciones IS NOT NULL AND degrees IS NULL")),
         first_failing_entry(
             "degrees",
-            _UNREADABLE_DATE,
+            UNREADABLE_DATE,
             ("future_degree", f"entry.ano > DATE '{as_of.isoformat()}'"),
-            *_DECLARED_DEGREE_RULES,
+            *DECLARED_RULES,
         ),
     )
 
 
 def _decide(db: Dataset, requests: DataFrame, as_of: date) -> Outcome:
     stored = db.stored(EMPLOYEES)
-    parsed = requests.withColumn("degrees", parse_degrees("formaciones"))
-    parsed = parsed.withColumn("fault", _own_fault(as_of))
+    parsed = with_degrees(requests).withColumn("fault", _own_fault(as_of))
     flagged = flag_duplicates(parsed, stored, ["doc_identidad"], _ID, valid="fault IS NULL")
     code = "if(duplicate, 'duplicate_document', fault) AS reject_code"
     verdicts = checkpoint(flagged.selectExpr(*EMPLOYEES.columns, "degrees", code))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.defaults import REPORT_YEAR
-from vitrina.functions.dates import whole_years
+from vitrina.functions.dates import last_year_end, whole_years
 from vitrina.operators.skew import lookup
 from vitrina.operators.spans import merge_spans
 from vitrina.plans.views import only
@@ -47,7 +47,7 @@ def staff_headcount_by_year(
     post = ["id_museo", "rol_empleado"]
     stints = Dataset(spark, source).stored(STINTS).dropna(subset=[*post, "id_empleado"])
     year_ends = stints.withColumns(
-        {"first": F.year("fecha_inicio"), "last": F.least(F.year("fecha_fin") - 1, F.lit(last_year))}
+        {"first": F.year("fecha_inicio"), "last": last_year_end("fecha_fin", last_year)}
     )
     years = F.sequence("first", F.least(F.col("last") + 1, F.lit(last_year)))
     return (

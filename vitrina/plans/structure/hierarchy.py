@@ -9,7 +9,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.rules import Rule, any_of, first_failure, incomplete, off_domain, too_long
+from vitrina.functions.rules import (
+    Rule,
+    any_of,
+    first_failure,
+    incomplete,
+    off_domain,
+    sql_list,
+    too_long,
+)
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.skew import lookup
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
@@ -35,7 +43,9 @@ class _Tree:
 _ROOT = "id_jerarquia_estructura IS NULL"
 _OWN_PARENT = "id_jerarquia_museo = id_museo AND id_jerarquia_estructura = id_estructura"
 _PARENT_MISSING = "id_jerarquia_estructura IS NOT NULL AND parent_kind IS NULL"
-_LEVEL_STEPS = " ".join(f"WHEN '{up}' THEN nivel <> '{down}'" for up, down in pairwise(UNIT_LEVELS))
+_ONE_LEVEL_DOWN = any_of(
+    f"parent_kind = '{above}' AND nivel = '{below}'" for above, below in pairwise(UNIT_LEVELS)
+)
 
 _UNITS = _Tree(
     IS_UNIT,
@@ -45,11 +55,7 @@ _UNITS = _Tree(
         ("self_parent", _OWN_PARENT),
         ("parent_required", f"{_ROOT} AND nivel <> '{UNIT_LEVELS[0]}'"),
         ("parent_missing", _PARENT_MISSING),
-        (
-            "bad_level",
-            f"""CASE parent_kind {_LEVEL_STEPS} WHEN '{UNIT_LEVELS[-1]}' THEN nivel IS NOT NULL
-                ELSE parent_kind IS NOT NULL END""",
-        ),
+        ("bad_level", f"parent_kind IS NOT NULL AND nivel IS NOT NULL AND NOT {_ONE_LEVEL_DOWN}"),
     ),
 )
 
@@ -73,9 +79,11 @@ _SPACES = _Tree(
 def check_org_hierarchy(spark: SparkSession, source: str) -> DataFrame:
     """Check every unit, stored or pending, against the stored tree.
 
-    A unit hangs exactly one level below its parent, which may be in another museum.
+    A unit hangs exactly one level below its parent, which may be in another museum. Nothing fits
+    under a parent of unknown level, not even a unit that states no level.
     """
-    return _check(Dataset(spark, source), _UNITS)
+    unknown_level = ("bad_level", f"parent_kind NOT IN {sql_list(UNIT_LEVELS)}")
+    return _check(Dataset(spark, source), _UNITS, unknown_level)
 
 
 def check_space_hierarchy(spark: SparkSession, source: str) -> DataFrame:
@@ -102,10 +110,10 @@ def register_spaces(
     return verdicts.select("id_estructura", "id_museo", "reject_code")
 
 
-def _check(db: Dataset, tree: _Tree) -> DataFrame:
+def _check(db: Dataset, tree: _Tree, *more_rules: Rule) -> DataFrame:
     nodes = db.rows(STRUCTURE).where(tree.scope)
     parents = nodes.where("NOT pendiente").selectExpr(*AS_PARENT, f"{tree.kind} AS parent_kind")
-    code = first_failure(*tree.rules).alias("reject_code")
+    code = first_failure(*tree.rules, *more_rules).alias("reject_code")
     return nodes.join(parents, PARENT, "left").select("id_estructura", "pendiente", code)
 
 

@@ -113,7 +113,8 @@ def revenue_per_open_day(spark: SparkSession, source: str) -> DataFrame:
     db = Dataset(spark, source)
     monthly = _sales_per(db.stored(TICKETS), F.trunc(_SOLD_ON, "month").alias("mes"))
     weekdays = "filter(horario, h -> h.hora_apertura <= h.hora_cierre).dia"
-    scheduled = "filter(sequence(mes, last_day(mes)), d -> array_contains(weekdays, weekday(d) + 1))"
+    days = "sequence(mes, last_day(mes))"
+    scheduled = f"filter({days}, d -> array_contains(weekdays, weekday(d) + 1))"
     lost = f"size(filter(scheduled, d -> {is_closed('d')}))"
     calendar = (
         db.stored(MUSEUMS)

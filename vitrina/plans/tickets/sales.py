@@ -80,8 +80,9 @@ def price_requests(requests: DataFrame, db: Dataset) -> DataFrame:
         }
     )
     in_stretch = "since <= time AND (until IS NULL OR time < until)"
+    in_closure = "unix_date(fecha) BETWEEN first AND last"
     timed = lookup(timed, opening_hours(db), ["id_museo", "dia"], where=in_stretch)
-    timed = lookup(timed, closures(db), ["id_museo"], where="unix_date(fecha) BETWEEN first AND last")
+    timed = lookup(timed, closures(db), ["id_museo"], where=in_closure)
     code = first_failure(
         ("no_schedule", "since IS NULL"),
         ("outside_hours", "closing IS NULL OR time > closing"),

@@ -93,9 +93,8 @@ def opening_hours(db: Dataset) -> DataFrame:
         .select("id_museo", F.inline("horario"))
         .selectExpr("id_museo", "dia", stretches)
         .dropna(subset=["dia", "since"])
-        .withColumns(
-            {"closing": F.max("closing").over(by_opening), "until": F.lead("since").over(by_opening)}
-        )
+        .withColumn("closing", F.max("closing").over(by_opening))
+        .withColumn("until", F.lead("since").over(by_opening))
     )
 
 

@@ -28,11 +28,13 @@ class Dataset:
         self.spark = spark
         self.folder = files.qualified(spark, str(folder))
         self.inbox = None if inbox is None else files.qualified(spark, str(inbox))
-        if self.inbox and not files.exists(spark, self.inbox):
-            raise FileNotFoundError(f"The inbox {self.inbox} does not exist")
+        for path in filter(None, (self.folder, self.inbox)):
+            if not files.exists(spark, path):
+                raise FileNotFoundError(f"There is no folder {path}")
         snapshot = find_snapshot(spark, self.folder)
         self._published = snapshot.tables if snapshot else {}
-        self._unverified = set(TABLES) if verify else set()
+        self._strict = verify
+        self._opened: dict[str, DataFrame] = {}
 
     @property
     def names(self) -> list[str]:
@@ -51,12 +53,13 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """Every row of a table as delivered: stored, pending and repeated."""
-        parts = self.parts(name)
-        if name in self._unverified:
-            for path in parts.paths:
-                self._verify(TABLES[name], path)
-            self._unverified.discard(name)
-        return parts.read(self.spark)
+        if name not in self._opened:
+            parts = self.parts(name)
+            if self._strict and name in TABLES:
+                for path in parts.paths:
+                    self._verify(TABLES[name], path)
+            self._opened[name] = parts.read(self.spark)
+        return self._opened[name]
 
     def rows(self, table: Table) -> DataFrame:
         """Stored rows and requests, redelivered ones once."""

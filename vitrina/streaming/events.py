@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.functions.rules import ACCEPTED, any_of, first_failure
+from vitrina.operators.skew import matched
 from vitrina.plans.events.bookings import END_BEFORE_START, OVERLAP, TOO_SHORT, flag_overlaps
 from vitrina.plans.events.calendar import END, START
 from vitrina.schema.tables import EVENTS
@@ -38,7 +39,7 @@ def stream_event_bookings(
         booked = db.stored(EVENTS).select(*_BOOKING)
         if journal.has("granted"):
             booked = booked.unionByName(journal.read("granted"))
-        judged = flag_overlaps(requests, booked)
+        judged = flag_overlaps(requests, matched(booked, requests, ["id_museo"]))
         verdicts = checkpoint(judged.select("seq", *_BOOKING, code.alias("reject_code")))
         return {"verdicts": verdicts, "granted": verdicts.where(ACCEPTED).select(*_BOOKING)}
 

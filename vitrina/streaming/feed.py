@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrina.operators.skew import stack
 from vitrina.schema.spec import Table
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import Batch, Journal
@@ -22,13 +22,18 @@ _STATE_SETTINGS = {
 
 
 def read_feed(db: Dataset, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of ``<table>.parquet``, a file or a growing folder, oldest files first."""
-    reader = db.spark.readStream.schema(table.schema)
+    """A table's rows, oldest files first. New files are expected in ``<table>.parquet/``."""
+    options = {"maxFileAge": "36500d"}
     if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file source wants a folder or a pattern; braces make a pattern that matches just this name.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", db.folder)
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{table.name}.parquet}}")
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+
+    def read(path: str) -> DataFrame:
+        # A file stream refuses a single file unless it is given as a pattern.
+        folder, name = path.rsplit("/", 1)
+        return db.spark.readStream.load(f"{folder}/{{{name}}}", "parquet", table.schema, **options)
+
+    paths = [*db.parts(table.name).paths, f"{db.folder}/{table.name}.parquet"]
+    return stack(map(read, dict.fromkeys(paths)))
 
 
 def run_stream(stream: DataFrame, journal: Journal, apply: Batch, every: str | None) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.rules import ACCEPTED, REJECTED, first_failure
 from vitrina.operators.history import extend_history, flag_back_dated
-from vitrina.operators.skew import matched, stack
+from vitrina.operators.running import highest
+from vitrina.operators.skew import lookup, matched, stack
 from vitrina.plans.placements.checks import PLACEMENT_ID
 from vitrina.plans.placements.moves import apply_moves, judge_moves
 from vitrina.plans.placements.ranks import MUSEUM, RANK
@@ -43,7 +44,7 @@ def stream_stint_history(
     )
 
     def merge(changes: DataFrame) -> Tables:
-        careers = matched(journal.read(_HISTORY), changes, ["id_empleado"])
+        careers = checkpoint(matched(journal.read(_HISTORY), changes, ["id_empleado"]))
         judged = flag_back_dated(changes, careers, "id_empleado", counts="true")
         verdicts = checkpoint(judged.select(*stint, code.alias("reject_code")))
         return {
@@ -72,8 +73,9 @@ def stream_placements(
     journal = _history_journal(db.stored(PLACEMENTS), output, "stream_placements")
 
     def merge(requests: DataFrame) -> Tables:
-        history = journal.read(_HISTORY)
-        verdicts = judge_moves(requests, history, db.targets(PLACEMENTS))
+        last_id = highest(journal.read(_HISTORY), PLACEMENT_ID)
+        history = checkpoint(_within_reach(journal.read(_HISTORY), requests))
+        verdicts = judge_moves(requests, history, db.targets(PLACEMENTS), last_id)
         state = F.struct("seq", "fecha_fin", RANK)
         before = history.select(state.alias("before"))
         changed = apply_moves(verdicts, history).join(before, state == F.col("before"), "left_anti")
@@ -116,6 +118,14 @@ def stream_work_locations(
     return journal.read(table)
 
 
+def _within_reach(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """The placements that share a work, a room or a tour with a request. No others matter."""
+    shared = {"same_work": ["id_obra"], "same_room": ROOM, "same_tour": [MUSEUM]}
+    for flag, key in shared.items():
+        history = lookup(history, requests.selectExpr(*key, f"true AS {flag}").distinct(), key)
+    return history.where(" OR ".join(shared)).drop(*shared)
+
+
 def _history_journal(stored: DataFrame, output: str | None, job: str) -> Journal:
     """A journal whose ``history`` starts as ``stored``, with nothing in ``quarantine``."""
     spark = stored.sparkSession
