@@ -24,7 +24,7 @@ class Journal:
     Rows of the tables named in ``keys`` replace earlier rows with the same non-null key; all
     other tables are appended to. A batch writes only its own rows, so its cost does not grow with
     the table. To keep the parts few, every 16th commit merges those of the last 16, every 256th
-    those of the last 256, and so on; ``fan_in`` sets that base.
+    those of the last 256, and so on; ``fan_in`` sets that base. An existing journal knows its keys.
     """
 
     def __init__(
@@ -46,6 +46,7 @@ class Journal:
             if head is not None:
                 self.last_commit = int(name.removeprefix(_COMMIT_PREFIX))
                 self._tables = head.tables
+                self._keys = {table: key.split(",") for table, key in head.parameters.items()}
                 break
 
     def has(self, name: str) -> bool:
@@ -80,8 +81,13 @@ class Journal:
             if name in self._keys:
                 rows = rows.withColumn("_commit", F.lit(number).cast("long"))
             changes[name] = rows
-        folder = self._commit_folder(number)
-        self._tables = publish(self.spark, folder, lambda: changes, carried=carried.items()).tables
+        self._tables = publish(
+            self.spark,
+            self._commit_folder(number),
+            lambda: changes,
+            carried=carried.items(),
+            parameters={table: ",".join(key) for table, key in self._keys.items()},
+        ).tables
         self.last_commit = number
 
     def once_each(self, requests: DataFrame, row_id: str, apply: Batch) -> Tables:
