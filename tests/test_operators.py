@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.graph import connected_components
 from vitrina.operators.positions import settle_inserts
-from vitrina.operators.replay import waves
+from vitrina.operators.replay import next_wave
 from vitrina.operators.running import running, with_serial
 from vitrina.operators.skew import lookup, split_by_size
 from vitrina.operators.spans import OPEN_END, covering_version, join_overlapping, merge_spans
@@ -62,8 +62,9 @@ def test_serial_numbers_do_not_depend_on_the_layout(cramped, skewed, partitions)
 
 
 def test_waves_are_bounded_consecutive_and_complete(cramped, skewed):
-    seen = defaultdict(list)
-    for wave in waves(frame(cramped, skewed), ["key"], ["at"]):
+    seen, rest = defaultdict(list), frame(cramped, skewed)
+    while rest is not None:
+        wave, rest = next_wave(rest, ["key"], ["at"])
         for key, ats in wave.groupBy("key").agg(F.collect_list("at")).collect():
             assert len(ats) <= 12
             seen[key] += sorted(ats)

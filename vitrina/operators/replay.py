@@ -1,7 +1,8 @@
 """Rules whose outcome for one request depends on which earlier requests were accepted.
 
 No join or window can express them. Jobs settle all they can in bulk and leave only the rest to
-``replay``, which walks each group in order inside a task. ``waves`` bounds what one task is given.
+``replay``, which walks each group in order inside a task. ``next_wave`` bounds what one task is
+given; whatever it holds back is settled in bulk again before it is replayed.
 """
 
 from __future__ import annotations
@@ -71,7 +72,10 @@ def with_wave(requests: DataFrame, keys: Sequence[str], order: Order) -> tuple[D
     return small.unionByName(large), highest(large, "wave") + 1
 
 
-def waves(requests: DataFrame, keys: Sequence[str], order: Order) -> list[DataFrame]:
-    """``requests`` as batches to apply one after another. Unless a group is huge, there is one."""
-    numbered, count = with_wave(requests, keys, order)
-    return [numbered.where(f"wave = {wave}").drop("wave") for wave in range(count)]
+def next_wave(
+    requests: DataFrame, keys: Sequence[str], order: Order
+) -> tuple[DataFrame, DataFrame | None]:
+    """Each group's first requests, as many as fit a task, and the rest: None unless one is huge."""
+    numbered, n_waves = with_wave(requests, keys, order)
+    rest = numbered.where("wave > 0").drop("wave") if n_waves > 1 else None
+    return numbered.where("wave = 0").drop("wave"), rest

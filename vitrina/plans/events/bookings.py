@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import ACCEPTED, first_failure, incomplete, too_long
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.history import BEFORE_ALL
-from vitrina.operators.replay import replay, waves
+from vitrina.operators.replay import next_wave, replay
 from vitrina.operators.running import highest, with_serial
-from vitrina.operators.spans import merge_spans
-from vitrina.plans.events.calendar import END, SLOT, START, with_slot, with_taken_by
+from vitrina.plans.events.calendar import END, SLOT, START, taken_slots, with_slot, with_taken_by
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.schema.tables import EVENTS
 from vitrina.sources.dataset import Dataset
@@ -50,19 +49,22 @@ def flag_overlaps(requests: DataFrame, booked: DataFrame, valid: str = "true") -
         .groupBy(*SLOT)
         .agg(F.min("seq").alias("seq"))
     )
-    taken = _taken_slots(booked)
-    for wave in waves(candidates, ["id_museo"], ["seq"]):
+    taken = taken_slots(_footprints(booked))
+    while candidates is not None:
+        wave, candidates = next_wave(candidates, ["id_museo"], ["seq"])
         slots = taken.unionByName(wave)
         taken = checkpoint(replay(slots, ["id_museo"], ["seq", "first"], _grant, slots.schema))
+        if candidates is not None:
+            still_free = with_taken_by(candidates, taken).where("taken_by IS NULL")
+            candidates = checkpoint(still_free.drop("taken_by"))
     return with_taken_by(slotted, taken).selectExpr(*requests.columns, "taken_by < seq AS overlap")
 
 
-def _taken_slots(booked: DataFrame) -> DataFrame:
-    """Merged days of solid events, and apart from them the loose dates of the others."""
+def _footprints(events: DataFrame) -> DataFrame:
+    """The days that each event blocks: all of them if it is solid, else only its two dates."""
     pieces = """if(solid, array(struct(first, last)),
         array(struct(first, first AS last), struct(last AS first, last)))"""
-    slots = with_slot(booked).selectExpr("id_museo", "solid", f"inline({pieces})").dropna()
-    return merge_spans(slots, ["id_museo", "solid"]).select(*SLOT, F.lit(BEFORE_ALL).alias("seq"))
+    return with_slot(events).selectExpr("id_museo", "solid", f"inline({pieces})").dropna()
 
 
 def _grant(slots: Iterator) -> Iterator[tuple]:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.rules import first_failure
+from vitrina.operators.history import BEFORE_ALL
 from vitrina.operators.skew import lookup
-from vitrina.operators.spans import join_overlapping
+from vitrina.operators.spans import join_overlapping, merge_spans
 from vitrina.schema.tables import EVENTS
 from vitrina.sources.dataset import Dataset
 
@@ -80,6 +81,12 @@ def with_slot(events: DataFrame) -> DataFrame:
     )
 
 
+def taken_slots(slots: DataFrame) -> DataFrame:
+    """The slots of stored events, merged, and with a ``seq`` that precedes every request."""
+    merged = merge_spans(slots, ["id_museo", "solid"])
+    return merged.select(*SLOT, F.lit(BEFORE_ALL).alias("seq"))
+
+
 def with_taken_by(requests: DataFrame, taken: DataFrame) -> DataFrame:
     """Add ``taken_by``: the lowest ``seq`` among the ``taken`` slots that clash with a request's.
 

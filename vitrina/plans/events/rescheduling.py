@@ -8,12 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.rules import ACCEPTED, first_failure
-from vitrina.operators.history import BEFORE_ALL
-from vitrina.operators.replay import replay, waves
+from vitrina.functions.rules import first_failure
+from vitrina.operators.replay import next_wave, replay
 from vitrina.operators.skew import lookup, matched, stack, unmatched
-from vitrina.operators.spans import merge_spans
-from vitrina.plans.events.calendar import END, SLOT, START, with_slot, with_taken_by
+from vitrina.plans.events.calendar import END, SLOT, START, taken_slots, with_slot, with_taken_by
 from vitrina.plans.intake import Job, Outcome, run_job
 from vitrina.schema.tables import EVENTS
 from vitrina.sources.dataset import Dataset
@@ -21,7 +19,6 @@ from vitrina.sources.scratch import checkpoint
 
 _EVENT = ["id_museo", "id_evento"]
 _TOO_SHORT = f"{START} >= {END}"
-_LONG_ENOUGH = f"({_TOO_SHORT}) IS NOT TRUE"
 
 
 def reschedule_events(
@@ -40,21 +37,16 @@ def reschedule_events(
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     stored = db.stored(EVENTS)
     targets = stored.groupBy(*_EVENT).agg(F.max("seq").alias("target"))
-    changes = with_slot(lookup(requests, targets, _EVENT))
-
-    # Events that no change can move are in the way at all times, which a join settles.
-    movers = changes.where(_LONG_ENOUGH).selectExpr("target AS seq")
-    fixed = _footprints(unmatched(stored, movers, ["seq"]))
-    fixed = merge_spans(fixed, ["id_museo", "solid"]).select(*SLOT, F.lit(BEFORE_ALL).alias("seq"))
-    changes = checkpoint(with_taken_by(changes, fixed))
-    contested = changes.where(f"taken_by IS NULL AND {_LONG_ENOUGH}")
-    contested = contested.dropna(subset=["target", "first"])
-
-    events, clear = stored, None
-    for wave in waves(contested, ["id_museo"], ["seq"]):
-        fitting = wave.join(_changes_that_fit(events, wave), "seq", "left_semi")
-        clear = checkpoint(fitting if clear is None else clear.unionByName(fitting))
-        events = _moved(stored, clear.where("solid"))
+    changes = checkpoint(with_slot(lookup(requests, targets, _EVENT)))
+    undecided = changes.dropna(subset=["target", "first"]).where(f"({_TOO_SHORT}) IS NOT TRUE")
+
+    events, fitting = stored, changes.limit(0)
+    while undecided is not None:
+        contested = checkpoint(_clear_of_fixed_events(undecided, events))
+        wave, undecided = next_wave(contested, ["id_museo"], ["seq"])
+        fit = wave.join(_changes_that_fit(events, wave), "seq", "left_semi")
+        fitting = checkpoint(fitting.unionByName(fit))
+        events = _moved(stored, fitting.where("solid"))
 
     code = first_failure(
         ("event_missing", "target IS NULL"),
@@ -62,9 +54,15 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
         ("overlap", "first IS NOT NULL AND fits IS NULL"),
         ("required", "NOT solid"),
     )
-    verdicts = changes.join(clear.selectExpr("seq", "true AS fits"), "seq", "left")
-    verdicts = checkpoint(verdicts.select(*EVENTS.columns, "target", code.alias("reject_code")))
-    return Outcome(verdicts, {EVENTS.name: _moved(stored, verdicts.where(ACCEPTED))})
+    verdicts = changes.join(fitting.selectExpr("seq", "true AS fits"), "seq", "left")
+    verdicts = checkpoint(verdicts.select(*EVENTS.columns, code.alias("reject_code")))
+    return Outcome(verdicts, {EVENTS.name: events})
+
+
+def _clear_of_fixed_events(changes: DataFrame, events: DataFrame) -> DataFrame:
+    """Drop the changes that clash with an event which none of them can move out of the way."""
+    fixed = _footprints(unmatched(events, changes.selectExpr("target AS seq"), ["seq"]))
+    return with_taken_by(changes, taken_slots(fixed)).where("taken_by IS NULL").drop("taken_by")
 
 
 def _moved(stored: DataFrame, accepted: DataFrame) -> DataFrame:

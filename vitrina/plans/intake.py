@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import ACCEPTED, REJECTED, any_of
 from vitrina.schema.spec import Table
 from vitrina.sources.dataset import Dataset
+from vitrina.sources.journal import unseen
 from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.scratch import output_folder
 from vitrina.sources.snapshot import Snapshot, Tables, publish
@@ -114,9 +115,9 @@ def run_jobs(
 
 def _decide(db: Dataset, job: Job) -> Tables:
     requests = db.pending(job.feed).where(job.scope)
-    for decided_before in (job.accepted, job.quarantine):
-        if decided_before in db.names:
-            requests = requests.join(db.read(decided_before), job.feed.row_id, "left_anti")
+    if job.accepted in db.names:
+        decided_before = db.read(job.accepted).unionByName(db.read(job.quarantine))
+        requests = unseen(requests, decided_before, job.feed.row_id)
 
     outcome = job.decide(db, requests)
     report = outcome.verdicts.groupBy(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.graph import connected_components
 from vitrina.operators.history import BEFORE_ALL, extend_history, flag_back_dated
-from vitrina.operators.replay import replay, waves
+from vitrina.operators.replay import next_wave, replay
 from vitrina.operators.running import running
 from vitrina.operators.skew import lookup, matched, stack
 from vitrina.plans.views import FEATURED, ROOM
@@ -35,23 +35,12 @@ def admit_moves(candidates: DataFrame, history: DataFrame) -> DataFrame:
     Candidates must pass every rule that does not depend on other requests.
     """
     history = history.select(*MOVE)
-    moves = checkpoint(_not_bound_to_fail(candidates.select(*MOVE), history))
-    claims = moves.where(FEATURED)
-    ties = claims.unionByName(_holders(history, claims))
-    clusters = connected_components(ties.selectExpr(f"{_WORK_NODE} AS src", f"{_ROOM_NODE} AS dst"))
-    moves = lookup(moves.withColumn("node", F.expr(_WORK_NODE)), clusters, ["node"])
-
-    admitted = None
-    for wave in waves(moves.where("component IS NOT NULL"), ["component"], ["seq"]):
-        current = history
-        if admitted is not None:
-            current = checkpoint(extend_history(history, admitted, "id_obra", close_open=True))
-            wave = checkpoint(_not_bound_to_fail(wave, current))
-        holders = _holders(current, wave.where(FEATURED)).withColumn("node", F.expr(_ROOM_NODE))
-        holders = lookup(holders.drop("seq"), clusters, ["node"], "inner")
-        made = replay(stack([wave, holders]), ["component"], ["seq"], _make_moves, wave.schema)
-        admitted = checkpoint(made if admitted is None else admitted.unionByName(made))
-    return moves.where("component IS NULL").unionByName(admitted).select(*MOVE)
+    admitted, undecided = _admit_wave(candidates.select(*MOVE), history)
+    while undecided is not None:
+        current = checkpoint(extend_history(history, admitted, "id_obra", close_open=True))
+        made, undecided = _admit_wave(undecided.select(*MOVE), current)
+        admitted = checkpoint(admitted.unionByName(made))
+    return admitted
 
 
 def blocked_claims(requests: DataFrame, accepted: DataFrame, history: DataFrame) -> DataFrame:
@@ -83,6 +72,21 @@ def blocked_claims(requests: DataFrame, accepted: DataFrame, history: DataFrame)
     )
 
 
+def _admit_wave(moves: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The accepted moves, and those left undecided because their cluster is too large, if any."""
+    moves = checkpoint(_not_bound_to_fail(moves, history))
+    claims = moves.where(FEATURED)
+    ties = stack([claims, _holders(history, claims)])
+    clusters = connected_components(ties.selectExpr(f"{_WORK_NODE} AS src", f"{_ROOM_NODE} AS dst"))
+    moves = lookup(moves.withColumn("node", F.expr(_WORK_NODE)), clusters, ["node"])
+
+    wave, undecided = next_wave(moves.where("component IS NOT NULL"), ["component"], ["seq"])
+    holders = _holders(history, wave.where(FEATURED)).withColumn("node", F.expr(_ROOM_NODE))
+    holders = lookup(holders, clusters, ["node"], "inner")
+    made = replay(stack([wave, holders]), ["component"], ["seq"], _make_moves, wave.schema)
+    return checkpoint(moves.where("component IS NULL").unionByName(made).select(*MOVE)), undecided
+
+
 def _not_bound_to_fail(moves: DataFrame, history: DataFrame) -> DataFrame:
     """Drop claims on a room whose holder cannot have left yet, and moves already overtaken.
 
@@ -107,9 +111,9 @@ def _not_bound_to_fail(moves: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _holders(history: DataFrame, claims: DataFrame) -> DataFrame:
-    """One open featured placement per work and claimed room."""
+    """The works now featured in the claimed rooms."""
     holders = matched(history.where(_HOLDS_ROOM), claims, ROOM)
-    return holders.dropDuplicates([*ROOM, "id_obra", "destacada"])
+    return holders.select(*ROOM, "id_obra", "destacada").distinct()
 
 
 def _make_moves(cluster: Iterator) -> Iterator[tuple]:

@@ -28,16 +28,11 @@ class Tour:
     look at: these count as older than any move, and as another work's.
     """
 
-    def __init__(self, known: Iterable[tuple[int, Stop]], top: int, size: int):
+    def __init__(self, known: list[tuple[int, Stop]], top: int, size: int):
         self.top, self._size = top, size
-        self._line = _SparseLine(length=max(top - 1, 0))
-        self._crowd: list[Stop] = []
-        self._crowd_works: Counter[int] = Counter()
-        for rank, stop in known:
-            if rank < top:
-                self._line.put(rank, stop)
-            else:
-                self._join_crowd(stop)
+        self._line = _SparseLine([each for each in known if each[0] < top], max(top - 1, 0))
+        self._crowd = sorted(stop for rank, stop in known if rank == top)
+        self._crowd_works = Counter(work for _, work in self._crowd)
 
     def __iter__(self) -> Iterator[tuple[int, Stop]]:
         yield from self._line
@@ -138,7 +133,7 @@ def open_tour(stored: list[tuple[int | None, Stop]], stop: Stop, wanted: int | N
         ranked.append((wanted, stop))
     order = [each for _, each in sorted(ranked)] + sorted(unranked)
     top = min(max(ranked)[0] + 1, len(order))
-    return Tour(((min(nth, top), each) for nth, each in enumerate(order, 1)), top, len(order))
+    return Tour([(min(nth, top), each) for nth, each in enumerate(order, 1)], top, len(order))
 
 
 class _SparseLine:
@@ -146,11 +141,13 @@ class _SparseLine:
 
     _CHUNK = 128
 
-    def __init__(self, length: int):
+    def __init__(self, known: list[tuple[int, Stop]], length: int):
         self.length = length
-        self._starts = np.zeros(1, dtype=np.int64)
-        self._offsets: list[list[int]] = [[]]
-        self._stops: list[list[Stop]] = [[]]
+        chunks = [known[at : at + self._CHUNK] for at in range(0, len(known) or 1, self._CHUNK)]
+        starts = [0] + [chunk[0][0] for chunk in chunks[1:]]
+        self._starts = np.array(starts, dtype=np.int64)
+        self._offsets = [[rank - at for rank, _ in chunk] for at, chunk in zip(starts, chunks)]
+        self._stops = [[stop for _, stop in chunk] for chunk in chunks]
 
     def __iter__(self) -> Iterator[tuple[int, Stop]]:
         for start, offsets, stops in zip(self._starts.tolist(), self._offsets, self._stops):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.positions import make_room
-from vitrina.operators.replay import replay, waves
+from vitrina.operators.replay import next_wave, replay
 from vitrina.operators.running import running, with_position
 from vitrina.operators.skew import lookup, matched, split_by_size, stack
 from vitrina.plans.placements.ranks import MUSEUM, RANK, clamped, compacted, own_runs
@@ -74,9 +74,11 @@ def _in_turn(moves: DataFrame) -> DataFrame:
 def _replay_spread_out(rows: DataFrame) -> DataFrame:
     stored = rows.where("turn IS NULL").select(*_STOP)
     moves = rows.where("turn IS NOT NULL").select(*_STOP)
-    openers = moves.groupBy(MUSEUM).agg(F.min("seq").alias("seq")).select("seq")
+    openers = checkpoint(moves.groupBy(MUSEUM).agg(F.min("seq").alias("seq")).select("seq"))
     tours = _add_one_each(stored, moves.join(openers, "seq", "left_semi"))
-    for wave in waves(moves.join(openers, "seq", "left_anti"), [MUSEUM], ["seq"]):
+    moves = moves.join(openers, "seq", "left_anti")
+    while moves is not None:
+        wave, moves = next_wave(moves, [MUSEUM], ["seq"])
         tours = _add_wave(checkpoint(tours), wave)
     return tours
 

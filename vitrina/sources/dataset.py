@@ -18,8 +18,8 @@ class Dataset:
     """The tables in ``folder``: either a published snapshot, or one ``<table>.parquet`` each.
 
     ``inbox`` is an optional second folder of ``<table>.parquet`` with newly arrived requests.
-    With ``verify``, a table's files are compared with its declaration before they are first
-    read; Spark alone would fill a missing column with nulls.
+    With ``verify``, files that no snapshot vouches for are compared with their declaration before
+    they are read; Spark alone would fill a missing column with nulls.
     """
 
     def __init__(
@@ -55,8 +55,9 @@ class Dataset:
         """Every row of a table as delivered: stored, pending and repeated."""
         if name not in self._opened:
             parts = self.parts(name)
+            trusted = self._published[name].paths if name in self._published else ()
             if self._strict and name in TABLES:
-                for path in parts.paths:
+                for path in parts.paths[len(trusted) :]:
                     self._verify(TABLES[name], path)
             self._opened[name] = parts.read(self.spark)
         return self._opened[name]

@@ -18,6 +18,16 @@ _APPLIED = "applied_requests"
 Batch = Callable[[DataFrame], Tables]
 
 
+def unseen(requests: DataFrame, seen: DataFrame, row_id: str) -> DataFrame:
+    """The ``requests`` whose id is not among the ``seen``, checkpointed.
+
+    Ids mostly rise with time, so their range lets Parquet skip most of what was seen long ago.
+    """
+    low, high = requests.agg(F.min(row_id), F.max(row_id)).collect()[0]
+    recent = seen.where(F.col(row_id).between(low, high))
+    return checkpoint(requests.join(recent, row_id, "left_anti"))
+
+
 class Journal:
     """A folder of numbered snapshots, each of which adds one batch to the one before it.
 
@@ -91,14 +101,9 @@ class Journal:
         self.last_commit = number
 
     def once_each(self, requests: DataFrame, row_id: str, apply: Batch) -> Tables:
-        """What ``apply`` makes of the ``requests`` that no earlier batch had, and a note of them.
-
-        Ids mostly rise with time, so their range lets Parquet skip most of the earlier notes.
-        """
+        """What ``apply`` makes of the ``requests`` that no earlier batch had, plus their ids."""
         if self.has(_APPLIED):
-            low, high = requests.agg(F.min(row_id), F.max(row_id)).collect()[0]
-            applied = self.read(_APPLIED).where(F.col(row_id).between(low, high))
-            requests = checkpoint(requests.join(applied, row_id, "left_anti"))
+            requests = unseen(requests, self.read(_APPLIED), row_id)
         return {**apply(requests), _APPLIED: requests.select(row_id)}
 
     def apply_unseen(self, requests: DataFrame, row_id: str, apply: Batch) -> None:
