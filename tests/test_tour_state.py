@@ -1,13 +1,20 @@
 """The in-task tour, against renumbering the whole museum after every move."""
 
 import random
+import time
 
 import pytest
 
 from tests.support.one_by_one import RANK, add_to_tour
+from vitrina.plans.placements import tour_state
 from vitrina.plans.placements.tour_state import REACH_PER_MOVE, Tour, open_tour
 
 
+@pytest.fixture(params=[2, 128])
+def chunk_size(request, monkeypatch):
+    monkeypatch.setattr(tour_state._SparseLine, "_CHUNK", request.param)
+
+
 def random_museum(rng, n_stored, n_moves):
     """Stored rows and moves with few works, so that runs and conflicts are common."""
     seqs = list(range(n_stored + n_moves))
@@ -38,7 +45,7 @@ def ranked(rows):
 
 
 @pytest.mark.parametrize(("museums", "most_stored", "most_moves"), [(1500, 25, 25), (3, 900, 400)])
-def test_equals_renumbering_after_every_move(museums, most_stored, most_moves):
+def test_equals_renumbering_after_every_move(chunk_size, museums, most_stored, most_moves):
     for seed in range(museums):
         rng = random.Random(seed)
         rows, moves = random_museum(rng, rng.randint(0, most_stored), rng.randint(1, most_moves))
@@ -53,7 +60,18 @@ def test_equals_renumbering_after_every_move(museums, most_stored, most_moves):
         assert sorted(tour) == sorted(ranked(rows)), f"seed {seed}"
 
 
-def test_stops_out_of_reach_need_not_be_known():
+def test_a_museum_filled_by_one_work_is_not_walked_for_every_move():
+    rng, size = random.Random(0), 60_000
+    stored = [(rank if rank % 2 else None, (rank, 1)) for rank in range(1, size + 1)]
+    tour = open_tour([*stored, *((None, (-seq, 1)) for seq in range(size))], (size + 1, 1), 1)
+    started = time.process_time()
+    for seq in range(size + 2, size + 10_002):
+        tour.add((seq, 1), rng.randint(1, size))
+    assert time.process_time() - started < 20
+    assert tour.top == size + 1 + 3 * 10_000
+
+
+def test_stops_out_of_reach_need_not_be_known(chunk_size):
     for seed in range(2000):
         rng = random.Random(seed)
         rows, (opener, *moves) = random_museum(rng, rng.randint(0, 120), rng.randint(2, 7))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.skew import lookup, max_group_rows
@@ -76,6 +76,7 @@ def _meetings(stays: DataFrame) -> DataFrame:
 
 def _meetings_sparing(stays: DataFrame, crowded: str) -> DataFrame:
     """All meetings of the pairs that meet outside each artist's busiest ``crowded`` room."""
+    stays = checkpoint(stays.where(f"NOT {crowded}").unionByName(_flattened(stays.where(crowded))))
     busyness = F.struct("load", *ROOM)
     artists = stays.where(crowded).groupBy("artist").agg(F.max(busyness).alias("busiest"))
     stays = lookup(stays, artists, ["artist"])
@@ -90,6 +91,30 @@ def _meetings_sparing(stays: DataFrame, crowded: str) -> DataFrame:
     return found.unionByName(_that_meet(probed))
 
 
+def _flattened(stays: DataFrame) -> DataFrame:
+    """Each artist's stays in a room as stretches that do not overlap, so the calendar bounds them.
+
+    A joint work matters only while it is all that the artist has there. A running count tells when
+    that is so, and a running exclusive-or of ids which work it is; works of their own count double.
+    """
+    weight = "if(joint_work IS NULL, 2, 1)"
+    place = [*ROOM, "load", "horizon", "artist"]
+    by_day = Window.partitionBy(*place).orderBy("first")
+    changes = f"stack(2, first, {weight}, last + 1, -{weight}) AS (first, change)"
+    return (
+        stays.selectExpr(*place, "joint_work", changes)
+        .groupBy(*place, "first")
+        .agg(F.sum("change").alias("change"), F.bit_xor("joint_work").alias("works"))
+        .withColumns({"n": F.sum("change").over(by_day), "works": F.bit_xor("works").over(by_day)})
+        .withColumn("state", F.expr("struct(n > 0 AS hung, if(n = 1, works, NULL) AS joint_work)"))
+        .withColumn("unchanged", F.lag("state").over(by_day) == F.col("state"))
+        .where("unchanged IS NOT TRUE")
+        .select(*place, "state.*", "first", (F.lead("first").over(by_day) - 1).alias("last"))
+        .where("hung")
+        .drop("hung")
+    )
+
+
 def _as_other(stays: DataFrame, *kept: str) -> DataFrame:
     return stays.selectExpr(*ROOM, *kept, *(f"{name} AS other_{name}" for name in _STAY))
 

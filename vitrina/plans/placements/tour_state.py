@@ -8,8 +8,8 @@ of the crowd's oldest into the line, so nothing has to be renumbered again.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -31,8 +31,7 @@ class Tour:
     def __init__(self, known: list[tuple[int, Stop]], top: int, size: int):
         self.top, self._size = top, size
         self._line = _SparseLine([each for each in known if each[0] < top], max(top - 1, 0))
-        self._crowd = sorted(stop for rank, stop in known if rank == top)
-        self._crowd_works = Counter(work for _, work in self._crowd)
+        self._crowd = _Crowd(stop for rank, stop in known if rank == top)
 
     def __iter__(self) -> Iterator[tuple[int, Stop]]:
         yield from self._line
@@ -41,73 +40,54 @@ class Tour:
     def add(self, stop: Stop, wanted: int | None) -> None:
         """Add ``stop`` at the ``wanted`` rank, or at the very end if that is None or too high."""
         self._size += 1
-        if wanted is None:
-            self._raise_top(1, behind=[stop])
-        elif wanted > self.top:
-            self._raise_top(2, behind=[stop])
+        if wanted is None or wanted > self.top:
+            gain = 1 if wanted is None else 2
+            self._raise_top(gain, [*self._crowd.take(gain), stop])
         elif self._holds(stop[1], wanted):
             self._displace(stop, wanted)
         else:
             self._tie(stop, wanted)
 
+    def _holds(self, work: int, rank: int) -> bool:
+        return self._crowd.has(work) if rank == self.top else self._line.work_at(rank) == work
+
     def _tie(self, stop: Stop, rank: int) -> None:
         """Share ``rank`` with whichever other work holds it."""
         if rank == self.top:
-            self._join_crowd(stop)
+            self._crowd.add(stop)
         else:
             self._line.insert(max(rank, 1), stop)
             if rank >= 1:
                 self._line.order_pair(rank)
-        self._raise_top(1)
+        self._raise_top(1, [])
 
     def _displace(self, stop: Stop, rank: int) -> None:
         """Take ``rank`` from the same work, whose run moves back by two and all later stops by one.
 
-        So the run's last stop comes to tie with the one after it. If the run reaches into the
-        crowd, the work's stops there fall behind the rest.
+        So the run's last stop in the line comes to tie with whatever follows it. If the run reaches
+        into the crowd, the work's stops there fall behind the rest.
         """
-        work, end, fallen = stop[1], rank, None
-        while self._holds(work, end + 1):
-            end += 1
-        if end < self.top - 1:
-            self._line.order_pair(end)
-        elif rank < self.top:
-            self._join_crowd(fallen := self._line.pop())
+        work, fallen = stop[1], []
+        if rank < self.top:
+            end = self._line.run_end(rank)
+            if end < self.top - 1:
+                self._line.order_pair(end)
+            else:
+                fallen = [self._line.pop()]
+        into_crowd = (fallen or rank == self.top) and self._crowd.has(work)
         self._line.insert(max(rank, 1), stop)
-        if end < self.top:
-            self._raise_top(2)
-        else:
-            self._raise_top(3, waits=lambda other: other[1] == work and other != fallen)
+        gain, sparing = (3, work) if into_crowd else (2, None)
+        self._raise_top(gain, sorted(fallen + self._crowd.take(gain, sparing)))
 
-    def _raise_top(
-        self, by: int, behind: Iterable[Stop] = (), waits: Callable[[Stop], bool] | None = None
-    ) -> None:
-        """Fill the ranks gained from the crowd, oldest first; ``behind`` and ``waits`` go last."""
-        self.top = min(self.top + by, self._size)
+    def _raise_top(self, gain: int, first_in: list[Stop]) -> None:
+        """Fill the ranks gained from ``first_in``, then from the crowd, which the rest rejoin."""
+        self.top = min(self.top + gain, self._size)
         if self._line.length > max(self.top - 1, 0):
-            self._join_crowd(self._line.pop())
-        last = list(behind)
+            self._crowd.add(self._line.pop())
         while self._line.length < self.top - 1:
-            while waits and self._crowd and waits(self._crowd[0]):
-                last.append(self._leave_crowd())
-            self._line.append(self._leave_crowd() if self._crowd else last.pop(0))
-        for stop in last:
-            self._join_crowd(stop)
-
-    def _holds(self, work: int, rank: int) -> bool:
-        if rank == self.top:
-            return self._crowd_works[work] > 0
-        stop = self._line.get(rank) if 1 <= rank < self.top else None
-        return stop is not None and stop[1] == work
-
-    def _join_crowd(self, stop: Stop) -> None:
-        heappush(self._crowd, stop)
-        self._crowd_works[stop[1]] += 1
-
-    def _leave_crowd(self) -> Stop:
-        stop = heappop(self._crowd)
-        self._crowd_works[stop[1]] -= 1
-        return stop
+            self._line.append((first_in or self._crowd.take(1)).pop(0))
+        for stop in first_in:
+            self._crowd.add(stop)
 
 
 def open_tour(stored: list[tuple[int | None, Stop]], stop: Stop, wanted: int | None) -> Tour:
@@ -136,6 +116,45 @@ def open_tour(stored: list[tuple[int | None, Stop]], stop: Stop, wanted: int | N
     return Tour([(min(nth, top), each) for nth, each in enumerate(order, 1)], top, len(order))
 
 
+class _Crowd:
+    """Stops by age, in one heap per work, so that all of a work's can be passed over at once."""
+
+    def __init__(self, stops: Iterable[Stop]):
+        self._by_work: dict[int, list[Stop]] = defaultdict(list)
+        self._fronts: list[Stop] = []
+        for stop in stops:
+            self.add(stop)
+
+    def __iter__(self) -> Iterator[Stop]:
+        return (stop for own in self._by_work.values() for stop in own)
+
+    def has(self, work: int) -> bool:
+        return bool(self._by_work.get(work))
+
+    def add(self, stop: Stop) -> None:
+        heappush(own := self._by_work[stop[1]], stop)
+        if own[0] == stop:
+            heappush(self._fronts, stop)
+
+    def take(self, count: int, sparing: int | None = None) -> list[Stop]:
+        """Remove up to ``count`` of the oldest stops, but none of the work ``sparing``."""
+        taken, spared = [], None
+        while self._fronts and len(taken) < count:
+            stop = heappop(self._fronts)
+            own = self._by_work[stop[1]]
+            if own[:1] != [stop]:
+                continue
+            if stop[1] == sparing:
+                spared = stop
+                continue
+            taken.append(heappop(own))
+            if own:
+                heappush(self._fronts, own[0])
+        if spared:
+            heappush(self._fronts, spared)
+        return taken
+
+
 class _SparseLine:
     """Known stops by rank, in short chunks so that an insert need not touch every later stop."""
 
@@ -148,14 +167,31 @@ class _SparseLine:
         self._starts = np.array(starts, dtype=np.int64)
         self._offsets = [[rank - at for rank, _ in chunk] for at, chunk in zip(starts, chunks)]
         self._stops = [[stop for _, stop in chunk] for chunk in chunks]
+        # Chunks found to lie wholly within a run of one work, which can be skipped next time.
+        self._within_run = np.zeros(len(chunks), dtype=bool)
 
     def __iter__(self) -> Iterator[tuple[int, Stop]]:
         for start, offsets, stops in zip(self._starts.tolist(), self._offsets, self._stops):
             yield from ((start + offset, stop) for offset, stop in zip(offsets, stops))
 
-    def get(self, rank: int) -> Stop | None:
-        chunk, at, offset = self._find(rank)
-        return self._stops[chunk][at] if self._offsets[chunk][at : at + 1] == [offset] else None
+    def work_at(self, rank: int) -> int | None:
+        chunk, at, offset = self._find(max(rank, 0))
+        return self._stops[chunk][at][1] if self._offsets[chunk][at : at + 1] == [offset] else None
+
+    def run_end(self, rank: int) -> int:
+        """The last of the unbroken ranks from ``rank`` on that its work holds."""
+        work, (chunk, at, _) = self.work_at(rank), self._find(rank)
+        while True:
+            start = int(self._starts[chunk])
+            for offset, stop in zip(self._offsets[chunk][at:], self._stops[chunk][at:]):
+                if start + offset != rank or stop[1] != work:
+                    break
+                rank += 1
+            if self.work_at(rank) != work:
+                return rank - 1
+            self._within_run[chunk] |= at == 0
+            chunk += 1 + int(self._within_run[chunk + 1 :].argmin())
+            at, rank = 0, int(self._starts[chunk])
 
     def put(self, rank: int, stop: Stop) -> None:
         """Place ``stop`` at a rank that holds no known stop."""
@@ -163,9 +199,11 @@ class _SparseLine:
         offsets, stops = self._offsets[chunk], self._stops[chunk]
         offsets.insert(at, offset)
         stops.insert(at, stop)
+        self._within_run[max(chunk - 1, 0) : chunk + 1] = False
         if len(stops) > 2 * self._CHUNK:
             cut = offsets[self._CHUNK]
             self._starts = np.insert(self._starts, chunk + 1, self._starts[chunk] + cut)
+            self._within_run = np.insert(self._within_run, chunk + 1, False)
             self._offsets.insert(chunk + 1, [each - cut for each in offsets[self._CHUNK :]])
             self._stops.insert(chunk + 1, stops[self._CHUNK :])
             del offsets[self._CHUNK :], stops[self._CHUNK :]
@@ -197,6 +235,7 @@ class _SparseLine:
         chunk, at, offset = self._find(rank)
         if self._offsets[chunk][at : at + 1] != [offset]:
             return None
+        self._within_run[max(chunk - 1, 0) : chunk + 1] = False
         del self._offsets[chunk][at]
         return self._stops[chunk].pop(at)
 
