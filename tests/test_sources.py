@@ -16,7 +16,7 @@ from vitrina.schema.relational import RELATIONAL_TABLES
 from vitrina.sources.dataset import Dataset, SchemaMismatch
 from vitrina.sources.delimited import read_csv, write_csv
 from vitrina.sources.journal import Journal
-from vitrina.sources.scratch import CHECKPOINT_DIR, shared_folder
+from vitrina.sources.scratch import CHECKPOINT_DIR, checkpoint_counting, shared_folder
 from vitrina.sources.snapshot import find_snapshot, publish
 
 
@@ -37,6 +37,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session({}))
 
 
+def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark):
+    rows = spark.range(10)
+    for _ in range(10):
+        rows, count = checkpoint_counting(rows.join(rows, "id").join(rows, "id"))
+        assert count == 10
+        assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**101
+
+
 def test_a_snapshot_appends_without_copying_and_can_be_moved(spark, tmp_path):
     first = publish(spark, tmp_path / "first", lambda: {"numbers": spark.range(2)})
     more = {"numbers": spark.range(2, 3)}

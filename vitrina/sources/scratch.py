@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ABSURD_BYTES = 10**100
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +33,17 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and cut their lineage."""
+    """Compute ``rows`` once, now, and cut their lineage.
+
+    Spark's checkpoint inherits the plan's size estimate, and every join multiplies two estimates.
+    In a loop that number soon has so many digits that planning runs out of memory. Once it is
+    absurd, the rows are therefore written as a table, whose size is measured.
+    """
     spark = rows.sparkSession
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _ABSURD_BYTES:
+        path = output_folder(spark, None, "checkpoint")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
