@@ -1,4 +1,4 @@
-"""Brute-force versions of the jobs that SQL cannot state: every request is applied on its own."""
+"""Brute-force versions of jobs, which look at one row or apply one request at a time."""
 
 from collections import Counter, defaultdict
 from itertools import count, pairwise

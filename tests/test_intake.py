@@ -20,6 +20,7 @@ from tests.support.tables import (
 from vitrina import jobs
 from vitrina.defaults import INTAKE_DATE
 from vitrina.equivalent_sql import equivalent_sql
+from vitrina.operators.skew import stack
 from vitrina.plans.database.intake_run import intake_jobs
 from vitrina.plans.intake import run_jobs
 from vitrina.schema.tables import EVENTS, PLACEMENTS, STINTS, TABLES
@@ -140,6 +141,14 @@ def test_children_are_written_for_accepted_requests_only(spark, source, output):
     assert sorted(db.read("art_obra").collect()) == sorted(links)
 
 
+def test_reports_and_streams_read_stored_and_new_tickets_from_the_snapshot(spark, source, output):
+    prices = [row["precio"] for row in read_tables(source)["ticket"]]
+    prices += [row["precio"] or 0 for row in expected_rows("issue_tickets", source)]
+    yearly = [jobs.revenue_by_period(spark, output, year=year) for year in (2024, 2025, 2026)]
+    for totals in (stack(yearly), jobs.stream_monthly_revenue(spark, output)):
+        assert sum(row.total_ingresos for row in totals.collect()) == sum(prices)
+
+
 def test_an_output_cannot_be_resumed_with_other_arguments(spark, source, output):
     with pytest.raises(ValueError, match="as_of"):
         jobs.run_intake(spark, source, output, as_of=date(2020, 1, 1))

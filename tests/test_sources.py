@@ -12,6 +12,7 @@ import pytest
 from tests.support import one_by_one
 from tests.support.tables import assert_same_rows, read_tables, records, write_tables
 from vitrina import jobs
+from vitrina.plans.quality.raw_tables import conform_text
 from vitrina.schema.relational import RELATIONAL_TABLES
 from vitrina.sources.dataset import Dataset, SchemaMismatch
 from vitrina.sources.delimited import read_csv, write_csv
@@ -133,6 +134,19 @@ def test_raw_values_are_cast_exactly_or_quarantined(spark, tmp_path):
     }
 
 
+def test_opening_hours_may_come_as_clock_times_or_microseconds(spark):
+    times = [("09:30:00", "24:00:00"), ("5", "00:00:00.5"), ("9h", "25:00:00"), ("09:61:00", None)]
+    columns = "id_museo string, dia string, hora_apertura string, hora_cierre string"
+    raw = spark.createDataFrame([("1", "1", *pair) for pair in times], columns)
+    typed = conform_text(raw, "horario").select("hora_apertura", "hora_cierre", "reject_code")
+    assert typed.collect() == [
+        (34_200_000_000, 86_400_000_000, None),
+        (5, 500_000, None),
+        (None, None, "bad_type"),
+        (None, None, "bad_type"),
+    ]
+
+
 class TestRelationalDatabase:
     @pytest.fixture(scope="class")
     @staticmethod

@@ -79,6 +79,12 @@ def test_stops_and_batches_lose_and_double_nothing(job, interrupted, folder_of):
     assert_same_rows(interrupted[job].result(), expected)
 
 
+def test_a_journal_without_its_progress_is_not_resumed(spark, folder_of, tmp_path):
+    Journal(spark, tmp_path).commit(1, lambda: {"monthly_revenue": spark.range(1)})
+    with pytest.raises(FileNotFoundError, match="progress"):
+        jobs.stream_monthly_revenue(spark, folder_of("messy-3"), tmp_path)
+
+
 def test_a_stream_may_start_before_its_first_file(spark, folder_of, tmp_path):
     feed, output = Path(tmp_path, "ticket.parquet"), tmp_path / "output"
     feed.mkdir()

@@ -20,6 +20,13 @@ def micros_of_day(moment: str) -> Column:
     return F.expr(f"({elapsed}) DIV INTERVAL 1 MICROSECOND")
 
 
+def parse_clock(text: Column) -> Column:
+    """Text such as ``09:30:00`` or ``24:00:00`` as microseconds since midnight, else null."""
+    elapsed = text.try_cast("interval hour to second")
+    micros = F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
+    return F.when(micros.between(0, 86_400_000_000), micros)
+
+
 def seconds_of_day(moment: str) -> Column:
     """Whole seconds since midnight."""
     return F.floor(micros_of_day(moment) / 1_000_000).cast("int")

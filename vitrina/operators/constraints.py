@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrina.functions.dates import parse_clock
 from vitrina.functions.rules import any_of, incomplete, off_domain, too_long
 from vitrina.operators.skew import lookup, stack
 from vitrina.schema.spec import Field, Table
@@ -103,4 +104,5 @@ def _exact_cast(field: Field) -> Column:
     pattern = _EXACT_FORMATS.get(type(field.type))
     if pattern is not None:
         value = F.when(value.rlike(rf"\A\s*{pattern}\s*\z"), value)
-    return value.try_cast(field.type).alias(field.name)
+    typed = value.try_cast(field.type)
+    return (F.coalesce(typed, parse_clock(value)) if field.is_clock else typed).alias(field.name)

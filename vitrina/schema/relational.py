@@ -1,7 +1,4 @@
-"""The normalised museum database: 26 flat tables, for export to relational tools.
-
-Times of day are microseconds since midnight.
-"""
+"""The normalised museum database: 26 flat tables, for export to relational tools."""
 
 from dataclasses import replace
 

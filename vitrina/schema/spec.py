@@ -22,6 +22,7 @@ class Field:
     allowed: tuple[str | int, ...] = ()
     when: str | None = None
     entry: tuple[Field, ...] = ()
+    is_clock: bool = False
 
 
 @dataclass(frozen=True)
@@ -101,6 +102,11 @@ def moment(name: str, **rules) -> Field:
     return Field(name, T.TimestampNTZType(), **rules)
 
 
+def clock(name: str, **rules) -> Field:
+    """A time of day, held as microseconds since midnight."""
+    return Field(name, T.LongType(), is_clock=True, **rules)
+
+
 def entries(name: str, *fields: Field) -> Field:
     """A list of child records folded into their owner's row."""
     return Field(name, T.ArrayType(_struct(fields)), optional=True, entry=fields)

@@ -8,7 +8,18 @@ validated yet.
 from pyspark.sql import types as T
 
 from vitrina.schema import domains
-from vitrina.schema.spec import Field, Table, day, entries, moment, money, number, points_to, text
+from vitrina.schema.spec import (
+    Field,
+    Table,
+    clock,
+    day,
+    entries,
+    moment,
+    money,
+    number,
+    points_to,
+    text,
+)
 
 IS_UNIT = "clase = 'organizacional'"
 IS_SPACE = "clase = 'fisica'"
@@ -19,8 +30,8 @@ _IN_UNIT = points_to("estructura", "id_museo", id_estructura_org="id_estructura"
 
 HOURS_FIELDS = (
     number("dia", allowed=domains.ISO_WEEKDAYS),
-    number("hora_apertura"),
-    number("hora_cierre"),
+    clock("hora_apertura"),
+    clock("hora_cierre"),
 )
 
 ARTIST_FIELDS = (

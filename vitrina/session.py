@@ -18,12 +18,28 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine, fixed costs dominate: collecting garbage, faulting in memory pages, and rendering
+# plans for a web page that is off.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:MetaspaceSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("vitrina")
+    builder = SparkSession.builder.appName("vitrina").config(map=RECOMMENDED_SETTINGS)
     if master is not None:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all of Spark runs in one process."""
+    return master.split("[")[0] == "local"

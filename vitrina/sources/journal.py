@@ -19,13 +19,21 @@ Batch = Callable[[DataFrame], Tables]
 
 
 def unseen(requests: DataFrame, seen: DataFrame, row_id: str) -> DataFrame:
-    """The ``requests`` whose id is not among the ``seen``, checkpointed.
+    """The ``requests`` whose id is not among the ``seen``, checkpointed."""
+    return checkpoint(requests.join(_in_range_of(requests, seen, [row_id]), row_id, "left_anti"))
 
-    Ids mostly rise with time, so their range lets Parquet skip most of what was seen long ago.
+
+def _in_range_of(batch: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """``table`` within the batch's range of each key column.
+
+    Ids and dates mostly rise with time, so this lets Parquet skip most of what is old.
     """
-    low, high = requests.agg(F.min(row_id), F.max(row_id)).collect()[0]
-    recent = seen.where(F.col(row_id).between(low, high))
-    return checkpoint(requests.join(recent, row_id, "left_anti"))
+    ranges = batch.agg(*(F.array(F.min(name), F.max(name)) for name in key)).collect()[0]
+    for name, bounds in zip(key, ranges):
+        # Bounds go back as text, because a datetime literal would be read in the local time zone.
+        low, high = (F.lit(str(each)).try_cast(batch.schema[name].dataType) for each in bounds)
+        table = table.where(F.col(name).between(low, high))
+    return table
 
 
 class Journal:
@@ -70,8 +78,9 @@ class Journal:
         """``rows``, one per key, and the table's rows of the same keys, ready to be combined."""
         if not self.has(name):
             return rows
-        rows = checkpoint(rows)
-        return rows.unionByName(self.read(name).join(rows, self._keys[name], "left_semi"))
+        rows, key = checkpoint(rows), self._keys[name]
+        stored = _in_range_of(rows, self.read(name), key)
+        return rows.unionByName(stored.join(rows, key, "left_semi"))
 
     def commit(self, number: int, build: Callable[[], Tables]) -> None:
         """Apply the rows that ``build`` returns as batch ``number``, unless it is already in."""

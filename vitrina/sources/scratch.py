@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _ABSURD_BYTES = 10**100
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrina-"))
     return context.getCheckpointDir()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.operators.skew import stack
 from vitrina.schema.spec import Table
+from vitrina.sources import files
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import Batch, Journal
 
@@ -42,6 +43,9 @@ def run_stream(stream: DataFrame, journal: Journal, apply: Batch, every: str | N
     Batch n becomes commit n + 1, which leaves commit 0 for a starting state. After a stop Spark
     may deliver the last batch again; it is then computed, to rebuild stream state, but not applied.
     """
+    progress = f"{journal.folder}/progress"
+    if journal.last_commit > 0 and not files.exists(journal.spark, progress):
+        raise FileNotFoundError(f"{progress} is gone, so applied batches cannot be told from new")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id < journal.last_commit:
@@ -51,7 +55,7 @@ def run_stream(stream: DataFrame, journal: Journal, apply: Batch, every: str | N
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
     with _unless_set(journal.spark, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=f"{journal.folder}/progress")
+        query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
