@@ -8,12 +8,15 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import one_by_one
+from tests.support.row_rules import stored
 from tests.support.tables import assert_same_rows, read_tables, records, write_tables
 from vitrina import jobs
 from vitrina.plans.quality.raw_tables import conform_text
 from vitrina.schema.relational import RELATIONAL_TABLES
+from vitrina.schema.tables import TABLES
 from vitrina.sources.dataset import Dataset, SchemaMismatch
 from vitrina.sources.delimited import read_csv, write_csv
 from vitrina.sources.journal import Journal
@@ -147,6 +150,37 @@ def test_opening_hours_may_come_as_clock_times_or_microseconds(spark):
     ]
 
 
+def test_a_normalised_database_survives_being_folded_and_split_again(spark, folder_of, tmp_path):
+    jobs.build_database(spark, folder_of("sf0.001"), tmp_path / "first")
+    counts = dict(jobs.import_database(spark, tmp_path / "first", tmp_path / "folded").collect())
+    jobs.build_database(spark, tmp_path / "folded", tmp_path / "second")
+
+    tables = read_tables(folder_of("sf0.001"))
+    expected = {name: len(stored(tables, name)) for name in tables}
+    assert counts == {**expected, "solicitud_ticket": 0, "further_collections": 0}
+    first, folded, second = (find_snapshot(spark, path) for path in sorted(tmp_path.iterdir()))
+    assert all(folded.read(name).schema == table.schema for name, table in TABLES.items())
+    for name in first.tables:
+        assert_same_rows(records(second.read(name)), records(first.read(name)))
+
+
+def test_a_dump_is_imported_without_losing_a_rooms_second_collection(spark, tmp_path):
+    dump = {"sala_exposicion": ["1,1,1,Sala,"], "col_sal": ["1,1,1,1,1,8,2", "1,1,1,1,1,7,3"]}
+    for name, lines in dump.items():
+        header = ",".join(RELATIONAL_TABLES[name].columns)
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines]), encoding="utf-8")
+        jobs.load_table(spark, tmp_path / f"{name}.csv", name, tmp_path / "loaded" / name)
+    for name in RELATIONAL_TABLES.keys() - dump.keys():
+        empty = to_arrow_schema(RELATIONAL_TABLES[name].schema).empty_table()
+        pq.write_table(empty, tmp_path / "loaded" / f"{name}.parquet")
+
+    jobs.import_database(spark, tmp_path / "loaded", tmp_path / "folded")
+
+    db = Dataset(spark, tmp_path / "folded")
+    assert [room.id_coleccion for room in db.read("sala_exposicion").collect()] == [7]
+    assert db.read("further_collections").collect() == [(1, 1, 1, 1, 1, 8, 2)]
+
+
 class TestRelationalDatabase:
     @pytest.fixture(scope="class")
     @staticmethod

@@ -10,6 +10,7 @@ from vitrina.plans.catalogue.itineraries import (
 from vitrina.plans.catalogue.sheets import artist_sheet, artwork_card, artwork_sheet
 from vitrina.plans.catalogue.work_files import export_work_files, load_work_files
 from vitrina.plans.catalogue.works import check_duplicate_works, find_title_variants, register_works
+from vitrina.plans.database.folding import import_database
 from vitrina.plans.database.intake_run import run_intake
 from vitrina.plans.database.relational import audit_database, build_database
 from vitrina.plans.events.bookings import register_events
@@ -136,6 +137,7 @@ __all__ = [
     "find_title_variants",
     "forecast_daily_tickets",
     "holdings_value_by_year",
+    "import_database",
     "insert_collections",
     "issue_tickets",
     "load_table",

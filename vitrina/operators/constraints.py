@@ -84,17 +84,27 @@ def conform(raw: DataFrame, table: Table) -> DataFrame:
 
 def count_violations(rows: DataFrame, table: Table, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Five rows of ``table_name, rule, n_rows, violations``, one for each kind of rule."""
-    by_row = flag_orphans(rows, table, targets).selectExpr(
-        "1L AS n_rows",
-        f"bigint({too_long(table)}) AS too_long",
-        f"bigint({incomplete(table)}) AS required",
-        f"bigint({off_domain(table)}) AS domain",
-        "bigint(orphan) AS orphan",
+    pointers = list(dict.fromkeys(name for key in table.foreign_keys for name in key.columns))
+    counts = {
+        "n_rows": "true",
+        "too_long": too_long(table),
+        "required": incomplete(table),
+        "domain": off_domain(table),
+    }
+    # Rows that point at a single owner, as tickets do, shrink to one per owner before the join.
+    if len(table.foreign_keys) == 1:
+        sums = (F.expr(f"count_if({holds}) AS {name}") for name, holds in counts.items())
+        counted = rows.groupBy(*pointers).agg(*sums)
+    else:
+        ones = (f"bigint({holds}) AS {name}" for name, holds in counts.items())
+        counted = rows.selectExpr(*pointers, *ones)
+    by_row = flag_orphans(counted, table, targets).selectExpr(
+        *counts, "if(orphan, n_rows, 0) AS orphan"
     )
     by_key = rows.dropna(subset=list(table.key)).groupBy(*table.key).count()
     findings = stack([by_row, by_key.selectExpr("count - 1 AS duplicate_key")])
-    sums = findings.selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in findings.columns))
-    return sums.unpivot("n_rows", None, "rule", "violations").select(
+    totals = findings.selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in findings.columns))
+    return totals.unpivot("n_rows", None, "rule", "violations").select(
         F.lit(table.name).alias("table_name"), "rule", "n_rows", "violations"
     )
 

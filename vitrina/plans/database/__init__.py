@@ -1 +1 @@
-"""Jobs that produce a whole database: the relational export and the intake run."""
+"""Jobs that produce a whole database: the intake run, and relational export and import."""

@@ -1,0 +1,123 @@
+"""The way in from a relational database: its normalised tables folded into the twelve."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vitrina.operators.running import with_serial
+from vitrina.operators.skew import stack
+from vitrina.plans.database.relational import row_counts
+from vitrina.schema import tables
+from vitrina.schema.relational import RELATIONAL_TABLES
+from vitrina.schema.spec import Table
+from vitrina.sources.scratch import output_folder
+from vitrina.sources.snapshot import Parts, Tables, find_snapshot, publish
+
+Reader = Callable[[str], DataFrame]
+
+
+def import_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Fold normalised tables with sound keys into a dataset, and return its row counts.
+
+    ``source`` is an output of ``build_database``, or holds for each table ``<table>.parquet`` or
+    an output of ``load_table`` named after it. All rows become stored ones. A room can show only
+    one collection here, so its links to any others are written to ``further_collections``.
+    """
+
+    def read(name: str) -> DataFrame:
+        published = find_snapshot(spark, source) or find_snapshot(spark, f"{source}/{name}")
+        plain = Parts(RELATIONAL_TABLES[name].schema, (f"{source}/{name}.parquet",))
+        return published.read(name) if published else plain.read(spark)
+
+    snapshot = publish(
+        spark,
+        output_folder(spark, output, "import_database"),
+        lambda: _folded(read),
+        carried=[(tables.TICKET_REQUESTS.name, Parts(tables.TICKET_REQUESTS.schema, ()))],
+        parameters={"source": str(source)},
+    )
+    return row_counts(snapshot)
+
+
+def _folded(read: Reader) -> Tables:
+    def in_sequence(table: Table) -> DataFrame:
+        return with_serial(read(table.name), table.key[::-1], "seq")
+
+    credits = read("artista").join(read("art_obra"), "id_artista")
+    rooms, further_collections = _rooms(read)
+    folded = [
+        (tables.MUSEUMS, _museums(read)),
+        (tables.TICKETS, read("ticket")),
+        (tables.EVENTS, in_sequence(tables.EVENTS)),
+        (tables.WORKS, _with_list(read("obra"), "artistas", credits, ["id_obra"])),
+        (
+            tables.PLACEMENTS,
+            _with_list(
+                in_sequence(tables.PLACEMENTS),
+                "planes",
+                read("mantenimiento_obra"),
+                tables.PLACEMENTS.key,
+            ),
+        ),
+        (tables.MAINTENANCE, read("historico_mantenimiento_realizado")),
+        (tables.EMPLOYEES, _employees(read)),
+        (tables.STINTS, in_sequence(tables.STINTS)),
+        (tables.STRUCTURE, _structure(read)),
+        (tables.ROOMS, rooms),
+        (tables.COLLECTIONS, read("coleccion_permanente")),
+    ]
+    stored = {
+        table.name: rows.withColumn("pendiente", F.lit(False)).select(*table.columns)
+        for table, rows in folded
+    }
+    return {**stored, "further_collections": further_collections}
+
+
+def _museums(read: Reader) -> DataFrame:
+    cities = read("lugar").selectExpr("id_lugar", "nombre_lugar AS ciudad", "id_jerarquia")
+    countries = read("lugar").selectExpr("id_lugar AS id_jerarquia", "nombre_lugar AS pais")
+    museums = read("museo").join(cities, "id_lugar", "left").join(countries, "id_jerarquia", "left")
+    museums = _with_list(museums, "horario", read("horario"), ["id_museo"])
+    return _with_list(museums, "tarifas", read("tipo_ticket_historico"), ["id_museo"])
+
+
+def _employees(read: Reader) -> DataFrame:
+    key = tables.EMPLOYEES.key
+    employees = _with_list(read("empleado_profesional"), "languages", read("emp_idi"), key)
+    employees = _with_list(employees, "degrees", read("formacion_profesional"), key)
+    as_json = """to_json(transform(degrees, d ->
+        struct(d.nombre_titulo AS titulo, d.ano, d.descripcion_especialidad AS especialidad)))"""
+    return employees.selectExpr("*", "languages.id_idioma AS idiomas", f"{as_json} AS formaciones")
+
+
+def _structure(read: Reader) -> DataFrame:
+    units = read("estructura_organizacional").selectExpr(
+        "*", "'organizacional' AS clase", "id_estructura_org AS id_estructura"
+    )
+    spaces = read("estructura_fisica").selectExpr(
+        "*", "'fisica' AS clase", "id_estructura_fisica AS id_estructura", "tipo_estructura AS tipo"
+    )
+    return stack([units, spaces])
+
+
+def _rooms(read: Reader) -> tuple[DataFrame, DataFrame]:
+    """Rooms with their closure and their collection of lowest id, and the links left over."""
+    key = list(tables.ROOMS.key)
+    closures = read("hist_cierre").withColumnsRenamed(
+        {"fecha_ini": "fecha_ini_cierre", "fecha_fin": "fecha_fin_cierre"}
+    )
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy("id_coleccion"))
+    links = read("col_sal").withColumn("id_museo", F.col("id_museo_sala")).withColumn("nth", nth)
+    rooms = read("sala_exposicion").join(closures, key, "left")
+    further = links.where("nth > 1").drop("id_museo", "nth")
+    return rooms.join(links.where("nth = 1"), key, "left"), further
+
+
+def _with_list(owners: DataFrame, name: str, children: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add each owner's ``children`` as the sorted list that its row is declared to hold."""
+    entry = F.struct(*(column for column in children.columns if column not in key))
+    lists = children.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias(name))
+    return owners.join(lists, list(key), "left")

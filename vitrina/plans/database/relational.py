@@ -16,7 +16,7 @@ from vitrina.schema.relational import RELATIONAL_TABLES
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.scratch import output_folder
-from vitrina.sources.snapshot import Tables, publish
+from vitrina.sources.snapshot import Snapshot, Tables, publish
 
 
 def build_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -28,10 +28,7 @@ def build_database(spark: SparkSession, source: str, output: str | None = None)
     db = Dataset(spark, source, verify=True)
     folder = output_folder(spark, output, "build_database")
     snapshot = publish(spark, folder, lambda: normalised(db), parameters={"source": db.folder})
-    return stack(
-        snapshot.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
-        for name in snapshot.tables
-    )
+    return row_counts(snapshot)
 
 
 def audit_database(spark: SparkSession, source: str) -> DataFrame:
@@ -46,6 +43,14 @@ def audit_database(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def row_counts(snapshot: Snapshot) -> DataFrame:
+    """``table_name`` and ``n_rows`` of each table, as read back."""
+    return stack(
+        snapshot.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
+        for name in snapshot.tables
+    )
+
+
 def normalised(db: Dataset) -> Tables:
     """The relational tables, each with exactly its declared columns."""
     subjects = (_museums, _structure, _staff, _catalogue)

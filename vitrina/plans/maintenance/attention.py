@@ -25,7 +25,7 @@ def maintenance_due(spark: SparkSession, source: str, as_of: date = HISTORY_END)
     """
     db = Dataset(spark, source)
     done = (
-        db.stored(MAINTENANCE)
+        db.stored(MAINTENANCE, *PLAN, "fecha_inicio")
         .where(F.col("fecha_inicio") <= as_of)
         .groupBy(*PLAN)
         .agg(F.count("*").alias("n_done"), F.max("fecha_inicio").alias("last_done"))

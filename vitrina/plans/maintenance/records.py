@@ -45,7 +45,8 @@ def check_maintenance_role(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(*_POST, F.col("fecha_inicio").alias(_STINT_START))
         .agg(F.max_by("rol_empleado", "seq").alias("rol_empleado"))
     )
-    records = lookup(db.stored(MAINTENANCE), roles, [*_POST, _STINT_START])
+    stint = [*_POST, _STINT_START]
+    records = lookup(db.stored(MAINTENANCE, *stint, *PLAN), roles, stint)
     return lookup(records, _plans(db), PLAN).select(
         "id_historico_mant_re",
         "rol_empleado",

@@ -45,12 +45,12 @@ def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_arrival_times(spark: SparkSession, source: str) -> DataFrame:
     """Per museum and weekday, the seconds of the day by which 10, 50 and 90% of requests came."""
-    requests = Dataset(spark, source).pending(TICKET_REQUESTS)
+    requests = Dataset(spark, source).pending(TICKET_REQUESTS, "id_museo", "fecha_hora_ticket")
     times = F.percentile_approx(
         seconds_of_day("fecha_hora_ticket"), [0.1, 0.5, 0.9], _PERCENTILE_ACCURACY
     )
     return (
-        requests.dropna(subset=["id_museo", "fecha_hora_ticket"])
+        requests.dropna()
         .groupBy("id_museo", iso_weekday("fecha_hora_ticket").alias("dia"))
         .agg(F.count("*").alias("n"), times.alias("times"))
         .selectExpr("id_museo", "dia", "n", "times[0] AS p10", "times[1] AS p50", "times[2] AS p90")

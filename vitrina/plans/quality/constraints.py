@@ -37,29 +37,14 @@ def check_required(spark: SparkSession, source: str) -> DataFrame:
 def check_domains(spark: SparkSession, source: str) -> DataFrame:
     """Count every value, in stored rows and requests, that is not on its column's list."""
     db = Dataset(spark, source)
-
-    def unlisted(name: str, rows: DataFrame, fields: tuple[Field, ...], prefix: str = ""):
-        if coded := [field for field in fields if field.allowed]:
-            findings = ", ".join(
-                f"'{prefix}{field.name}', if({is_unlisted(field)}, string({field.name}), NULL)"
-                for field in coded
-            )
-            yield rows.where(" OR ".join(map(is_unlisted, coded))).selectExpr(
-                f"'{name}' AS table_name",
-                f"stack({len(coded)}, {findings}) AS (column_name, bad_value)",
-            )
-        for field in fields:
-            if any(child.allowed for child in field.entry):
-                entries = rows.select(F.inline(field.name))
-                yield from unlisted(name, entries, field.entry, f"{field.name}.")
-
-    def findings() -> Iterator[DataFrame]:
-        for name, table in TABLES.items():
-            if any(each.allowed for field in table.rules for each in (field, *field.entry)):
-                yield from unlisted(name, db.read(name), table.rules)
-
+    findings = (
+        found.withColumn("table_name", F.lit(name))
+        for name, table in TABLES.items()
+        if any(each.allowed for field in table.rules for each in (field, *field.entry))
+        for found in _unlisted_values(db.read(name), table.rules)
+    )
     return (
-        stack(findings())
+        stack(findings)
         .where("bad_value IS NOT NULL")
         .groupBy("table_name", "column_name", "bad_value")
         .agg(F.count("*").alias("violations"))
@@ -94,12 +79,13 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 
     def orphans(table: Table) -> DataFrame:
         targets = ", ".join(f"if(no_{k.target}, '{k.target}', NULL)" for k in table.foreign_keys)
-        flagged = flag_orphans(db.rows(table), table, db.targets(table))
-        return flagged.where("orphan").selectExpr(
+        flagged = flag_orphans(db.read(table.name), table, db.targets(table))
+        found = flagged.where("orphan").selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.row_id} AS row_id",
             f"explode(array_compact(array({targets}))) AS target_table",
         )
+        return found.distinct() if table.redelivered else found
 
     return stack(orphans(table) for table in TABLES.values() if table.foreign_keys)
 
@@ -109,3 +95,20 @@ def audit_dataset(spark: SparkSession, source: str) -> DataFrame:
     db = Dataset(spark, source, verify=True)
     tables = zip(TABLES.values(), map_concurrently(spark, db.read, TABLES))
     return stack(count_violations(rows, table, db.targets(table)) for table, rows in tables)
+
+
+def _unlisted_values(
+    rows: DataFrame, fields: tuple[Field, ...], prefix: str = ""
+) -> Iterator[DataFrame]:
+    """``column_name`` and ``bad_value``, null where fine, for ``rows`` and for their lists."""
+    if coded := [field for field in fields if field.allowed]:
+        values = ", ".join(
+            f"'{prefix}{field.name}', if({is_unlisted(field)}, string({field.name}), NULL)"
+            for field in coded
+        )
+        failing = rows.where(" OR ".join(map(is_unlisted, coded)))
+        yield failing.selectExpr(f"stack({len(coded)}, {values}) AS (column_name, bad_value)")
+    for field in fields:
+        if any(child.allowed for child in field.entry):
+            entries = rows.select(F.inline(field.name))
+            yield from _unlisted_values(entries, field.entry, f"{field.name}.")

@@ -50,7 +50,7 @@ def merge_daily_revenue(spark: SparkSession, source: str, output: str | None = N
         return {_DAILY_REVENUE: daily_sales(db.stored(TICKETS)).selectExpr("*", "0L AS n_new")}
 
     def merge(requests: DataFrame) -> Tables:
-        sold = price_requests(requests, db).where(ACCEPTED)
+        sold = price_requests(requests.distinct(), db).where(ACCEPTED)
         new = daily_sales(sold).withColumn("n_new", F.col("n_tickets"))
         merged = journal.with_stored(_DAILY_REVENUE, new).groupBy(*day)
         return {
@@ -62,7 +62,7 @@ def merge_daily_revenue(spark: SparkSession, source: str, output: str | None = N
         }
 
     journal.commit(0, start)
-    journal.apply_unseen(db.pending(TICKET_REQUESTS), "seq", merge)
+    journal.apply_unseen(db.read(TICKET_REQUESTS.name), "seq", merge)
     return journal.read(_DAILY_REVENUE).select(*day, "n_tickets", "n_new", "total_ingresos")
 
 

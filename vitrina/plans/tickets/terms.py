@@ -25,22 +25,19 @@ def price_timeline(spark: SparkSession, source: str) -> DataFrame:
 def closure_periods(spark: SparkSession, source: str) -> DataFrame:
     """The periods in which each museum sells nothing, and the requests that fell inside them."""
     db = Dataset(spark, source)
+    periods = closures(db)
+    inside = "unix_date(date(fecha_hora_ticket)) BETWEEN first AND last"
     demand = (
-        db.pending(TICKET_REQUESTS)
-        .groupBy("id_museo", F.expr("unix_date(date(fecha_hora_ticket)) AS day"))
-        .count()
+        lookup(db.read(TICKET_REQUESTS.name), periods, ["id_museo"], "inner", where=inside)
+        .groupBy("id_museo", "first")
+        .agg(F.count_distinct("seq").alias("n_requests"))
     )
-    return (
-        lookup(closures(db), demand, ["id_museo"], where="day BETWEEN first AND last")
-        .groupBy("id_museo", "first", "last", "n_spans")
-        .agg(F.expr("coalesce(sum(count), 0) AS n_requests"))
-        .selectExpr(
-            "id_museo",
-            "date_from_unix_date(first) AS desde",
-            f"date_from_unix_date(nullif(last, {OPEN_END})) AS hasta",
-            "n_spans AS n_salas",
-            "n_requests",
-        )
+    return periods.join(demand, ["id_museo", "first"], "left").selectExpr(
+        "id_museo",
+        "date_from_unix_date(first) AS desde",
+        f"date_from_unix_date(nullif(last, {OPEN_END})) AS hasta",
+        "n_spans AS n_salas",
+        "coalesce(n_requests, 0) AS n_requests",
     )
 
 

@@ -71,6 +71,11 @@ class Table:
     def has_requests(self) -> bool:
         return self.requests_only or "pendiente" in self.columns
 
+    @property
+    def is_pending(self) -> str:
+        """The SQL condition that tells requests from stored rows."""
+        return "pendiente" if "pendiente" in self.columns else str(self.requests_only)
+
     def without(self, *names: str) -> Table:
         """The same declaration for rows that lack the named columns."""
         return replace(self, fields=tuple(f for f in self.fields if f.name not in names))

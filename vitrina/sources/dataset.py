@@ -62,20 +62,23 @@ class Dataset:
             self._opened[name] = parts.read(self.spark)
         return self._opened[name]
 
-    def rows(self, table: Table) -> DataFrame:
-        """Stored rows and requests, redelivered ones once."""
-        rows = self.read(table.name)
+    def rows(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
+        """Stored rows and requests, redelivered ones once.
+
+        Naming the ``columns`` needed saves reading the others just to compare redelivered rows.
+        """
+        rows = self.read(table.name).where(where)
+        if columns:
+            rows = rows.select(table.row_id, *columns)
         return rows.distinct() if table.redelivered else rows
 
-    def stored(self, table: Table) -> DataFrame:
+    def stored(self, table: Table, *columns: str) -> DataFrame:
         """The rows that the database already holds."""
-        rows = self.rows(table)
-        return rows.where("NOT pendiente") if table.has_requests else rows
+        return self.rows(table, *columns, where=f"NOT {table.is_pending}")
 
-    def pending(self, table: Table) -> DataFrame:
+    def pending(self, table: Table, *columns: str) -> DataFrame:
         """The requests that await validation."""
-        rows = self.rows(table)
-        return rows if table.requests_only else rows.where("pendiente")
+        return self.rows(table, *columns, where=table.is_pending)
 
     def targets(self, table: Table) -> dict[str, DataFrame]:
         """The stored rows of each table that ``table`` has a foreign key to."""

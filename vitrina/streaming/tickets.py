@@ -133,7 +133,7 @@ def _run_requests(
     """
 
     def deduplicated(batch: DataFrame) -> Tables:
-        return journal.once_each(batch.distinct(), "seq", apply)
+        return journal.once_each(batch, "seq", lambda requests: apply(requests.distinct()))
 
     run_stream(read_feed(db, TICKET_REQUESTS, files_per_batch), journal, deduplicated, every)
 
