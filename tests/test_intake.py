@@ -154,12 +154,12 @@ def test_an_output_cannot_be_resumed_with_other_arguments(spark, source, output)
         jobs.run_intake(spark, source, output, as_of=date(2020, 1, 1))
 
 
-def test_two_batches_equal_one_even_if_the_first_is_delivered_again(spark, source, tmp_path):
+def test_two_batches_equal_one_even_if_requests_are_delivered_again(spark, source, tmp_path):
     tables = read_tables(source)
     requests = pending(tables, STINTS.name)
     first_half = stored(tables, STINTS.name) + requests[: len(requests) // 2]
     start = write_tables(tmp_path / "start", **{**tables, STINTS.name: first_half})
-    write_table(tmp_path / "inbox" / f"{STINTS.name}.parquet", STINTS.name, requests)
+    write_table(tmp_path / "inbox" / f"{STINTS.name}.parquet", STINTS.name, requests * 2)
 
     jobs.append_stints(spark, start, tmp_path / "first")
     jobs.append_stints(spark, tmp_path / "first", tmp_path / "second", inbox=tmp_path / "inbox")

@@ -31,6 +31,15 @@ def test_a_table_that_differs_from_its_declaration_is_refused(spark, tmp_path):
         Dataset(spark, tmp_path, verify=True).read("ticket")
 
 
+def test_a_report_takes_dataframes_in_place_of_a_folder(spark, folder_of):
+    db = Dataset(spark, folder_of("sf0.001"))
+    tables = {name: db.read(name) for name in ("ticket", "museo")}
+    expected = records(jobs.ticket_revenue(spark, db.folder))
+    assert_same_rows(records(jobs.ticket_revenue(spark, tables)), expected)
+    with pytest.raises(KeyError, match="evento"):
+        jobs.annual_visits(spark, tables)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -33,7 +33,8 @@ def random_museum(rng, n_stored, n_moves):
 
 def aim_at_own_rank(rng, move, tour):
     own = [row[RANK] for row in tour if row["id_obra"] == move["id_obra"]]
-    return {**move, RANK: rng.choice(own)} if own and rng.random() < 0.6 else move
+    aimed = own and move[RANK] is not None and rng.random() < 0.7
+    return {**move, RANK: rng.choice(own)} if aimed else move
 
 
 def stop(row):
@@ -76,7 +77,8 @@ def test_stops_out_of_reach_need_not_be_known(chunk_size):
         rng = random.Random(seed)
         rows, (opener, *moves) = random_museum(rng, rng.randint(0, 120), rng.randint(2, 7))
         add_to_tour(rows, opener)
-        in_order, works = sorted(ranked(rows)), [move["id_obra"] for move in moves]
+        in_order = sorted(ranked(rows))
+        works = [move["id_obra"] for move in moves if move[RANK] is not None]
         top, reach, known = in_order[-1][0], 0, []
         for position, (rank, (seq, work)) in enumerate(in_order, 1):
             if work in works:

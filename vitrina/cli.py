@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -24,6 +25,8 @@ _HELP = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("vitrina").setLevel(logging.INFO)
     spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
     job, save, show = map(arguments.pop, ("job", "save", "show"))
     result = job(spark, **arguments)

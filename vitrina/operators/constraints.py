@@ -13,8 +13,8 @@ from vitrina.functions.rules import any_of, incomplete, off_domain, too_long
 from vitrina.operators.skew import lookup, stack
 from vitrina.schema.spec import Field, Table
 
-# What raw text must look like before it is cast. A bare cast would round money to cents, read
-# "2025" as a date and drop a time zone.
+# What raw text must look like before it is cast. A bare cast would alter a price of 7.505,
+# read "2025" as a date and drop a time zone.
 _EXACT_FORMATS = {
     T.DecimalType: r"[+-]?([0-9]+\.?|[0-9]*\.[0-9]{1,2}0*)",
     T.DateType: r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -14,6 +15,8 @@ MAX_GROUP_ROWS = "spark.vitrina.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
 _MAX_BROADCAST_ROWS = 1_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given."""
@@ -35,6 +38,7 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     if large.isEmpty():
         return rows, None
     large, n_large = checkpoint_counting(large.select(F.struct(*keys).alias("_large")))
+    _log.info("%d groups by %s are too large for one task", n_large, ", ".join(keys))
     large = broadcast_if_few(large, n_large)
     listed = F.struct(*keys) == F.col("_large")
     return rows.join(large, listed, "left_anti"), rows.join(large, listed, "left_semi")

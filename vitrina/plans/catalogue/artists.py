@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import ACCEPTED, REJECTED, first_failure, incomplete, too_long
 from vitrina.schema.relational import ARTISTS
 from vitrina.schema.tables import WORKS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.journal import Journal
 from vitrina.sources.scratch import output_folder
 from vitrina.sources.snapshot import Tables
@@ -19,7 +19,7 @@ _LIFESPAN_RULES = (
 )
 
 
-def check_artist_lifespan(spark: SparkSession, source: str) -> DataFrame:
+def check_artist_lifespan(spark: SparkSession, source: Source) -> DataFrame:
     """The artist entries, of stored and pending works, whose life dates are impossible."""
     return (
         _entries(Dataset(spark, source).rows(WORKS))

@@ -9,10 +9,12 @@ from vitrina.functions.text import contains_ignoring_case, spaced
 from vitrina.plans.catalogue import names
 from vitrina.plans.views import FEATURED, ROOM, authorships, on_show, only
 from vitrina.schema.tables import COLLECTIONS, MUSEUMS, ROOMS, WORKS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 
-def featured_itinerary(spark: SparkSession, source: str, search: str | None = "arte") -> DataFrame:
+def featured_itinerary(
+    spark: SparkSession, source: Source, search: str | None = "arte"
+) -> DataFrame:
     """The featured works on show, by rank, in museums whose name contains ``search``.
 
     Case is ignored, ``%`` and ``_`` are wildcards, and no search text matches every museum.
@@ -22,7 +24,7 @@ def featured_itinerary(spark: SparkSession, source: str, search: str | None = "a
     rooms = names.rooms(db).join(museums, "id_museo_sala", "left_semi")
     return (
         on_show(db)
-        .where("lower(destacada) = 'si'")
+        .where("destacada IN ('si', 'Si', 'sI', 'SI')")
         .join(rooms, ROOM)
         .join(db.stored(WORKS), "id_obra")
         .select("nombre_obra", "nombre_sala", "orden_recomendado")
@@ -32,7 +34,7 @@ def featured_itinerary(spark: SparkSession, source: str, search: str | None = "a
 
 
 def collection_itinerary(
-    spark: SparkSession, source: str, search: str | None = "arte"
+    spark: SparkSession, source: Source, search: str | None = "arte"
 ) -> DataFrame:
     """The tour of collections and their rooms, in museums whose name contains ``search``.
 
@@ -68,7 +70,7 @@ def collection_itinerary(
 
 
 def room_tour(
-    spark: SparkSession, source: str, museum_id: int | None = None, room_id: int | None = None
+    spark: SparkSession, source: Source, museum_id: int | None = None, room_id: int | None = None
 ) -> DataFrame:
     """The works now in each room in viewing order, one row per artist."""
     db = Dataset(spark, source)
@@ -88,7 +90,7 @@ def room_tour(
     )
 
 
-def current_featured_works(spark: SparkSession, source: str) -> DataFrame:
+def current_featured_works(spark: SparkSession, source: Source) -> DataFrame:
     """Every featured work on show, one row per artist, with its museum, space and room."""
     db = Dataset(spark, source)
     return (

@@ -10,12 +10,12 @@ from vitrina.operators.skew import pad_childless
 from vitrina.plans.catalogue import names
 from vitrina.plans.views import COLLECTION, ROOM, authorships, on_show, only
 from vitrina.schema.tables import EMPLOYEES, PLACEMENTS, STINTS, WORKS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 _COLLECTION_IN_MUSEUM = ["id_museo_coleccion", "id_coleccion"]
 
 
-def artist_sheet(spark: SparkSession, source: str, artist_id: int | None = None) -> DataFrame:
+def artist_sheet(spark: SparkSession, source: Source, artist_id: int | None = None) -> DataFrame:
     """Each artist's works by title, with the museum and collection that hold them now.
 
     A work that is not on show stays, with nulls there.
@@ -48,7 +48,7 @@ def artist_sheet(spark: SparkSession, source: str, artist_id: int | None = None)
     )
 
 
-def artwork_sheet(spark: SparkSession, source: str, title: str | None = None) -> DataFrame:
+def artwork_sheet(spark: SparkSession, source: Source, title: str | None = None) -> DataFrame:
     """Each work's provenance, newest first: one row per artist and placement, open or closed.
 
     Rooms, collections and stints are matched within their museum, whatever their space or unit.
@@ -91,7 +91,7 @@ def artwork_sheet(spark: SparkSession, source: str, title: str | None = None) ->
     )
 
 
-def artwork_card(spark: SparkSession, source: str, work_id: int | None = None) -> DataFrame:
+def artwork_card(spark: SparkSession, source: Source, work_id: int | None = None) -> DataFrame:
     """A card per work and artist: year, technique, current value and where the work hangs."""
     db = Dataset(spark, source)
     works = only(db.stored(WORKS), id_obra=work_id)

@@ -11,7 +11,7 @@ from vitrina.operators.constraints import flag_duplicates
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.plans.views import artist_links
 from vitrina.schema.tables import WORKS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint
 
 _DUPLICATE_OF = """if(reject_code = 'duplicate_title',
@@ -30,7 +30,7 @@ def register_works(
     return verdicts.select("id_obra", "reject_code", "duplicate_of")
 
 
-def check_duplicate_works(spark: SparkSession, source: str) -> DataFrame:
+def check_duplicate_works(spark: SparkSession, source: Source) -> DataFrame:
     """Check pending works for an exact title that a stored work or any earlier request has.
 
     No other rule counts and nothing is written.
@@ -43,7 +43,7 @@ def check_duplicate_works(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def find_title_variants(spark: SparkSession, source: str) -> DataFrame:
+def find_title_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Titles, stored or pending, that differ only in case, spacing or accents."""
     works = Dataset(spark, source).rows(WORKS)
     spellings = works.groupBy("nombre_obra").agg(

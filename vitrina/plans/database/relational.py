@@ -13,7 +13,7 @@ from vitrina.plans.staff.degrees import degree_rows, with_degrees
 from vitrina.plans.views import artist_links, language_links
 from vitrina.schema import tables
 from vitrina.schema.relational import RELATIONAL_TABLES
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.scratch import output_folder
 from vitrina.sources.snapshot import Snapshot, Tables, publish
@@ -31,7 +31,7 @@ def build_database(spark: SparkSession, source: str, output: str | None = None)
     return row_counts(snapshot)
 
 
-def audit_database(spark: SparkSession, source: str) -> DataFrame:
+def audit_database(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of each normalised table a database that enforces its rules would refuse.
 
     Unlike ``audit_dataset``, this reaches hours, prices, plans, artists and degrees, and it leaves

@@ -14,13 +14,13 @@ from vitrina.operators.history import BEFORE_ALL
 from vitrina.operators.skew import lookup
 from vitrina.operators.spans import join_overlapping, merge_spans
 from vitrina.schema.tables import EVENTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 START, END = "fecha_inicio_evento", "fecha_fin_evento"
 SLOT = ["id_museo", "first", "last", "solid"]
 
 
-def check_event_overlap(spark: SparkSession, source: str) -> DataFrame:
+def check_event_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Check each event request against the stored calendar alone, and count what is in its way.
 
     A change never conflicts with the event that it changes. Both sides are reduced to distinct

@@ -10,10 +10,10 @@ from vitrina.operators.skew import lookup, stack
 from vitrina.plans.events.calendar import END, START
 from vitrina.plans.tickets.revenue import daily_sales
 from vitrina.schema.tables import EVENTS, TICKETS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 
-def event_ticket_sales(spark: SparkSession, source: str, days_back: int = 28) -> DataFrame:
+def event_ticket_sales(spark: SparkSession, source: Source, days_back: int = 28) -> DataFrame:
     """Each stored event's fee income, and its museum's sales during it and ``days_back`` earlier.
 
     Sales in a range are the difference of two running totals, so an event costs four lookups

@@ -115,6 +115,8 @@ def run_jobs(
 
 def _decide(db: Dataset, job: Job) -> Tables:
     requests = db.pending(job.feed).where(job.scope)
+    if db.has_several_deliveries:
+        requests = requests.distinct()
     if job.accepted in db.names:
         decided_before = db.read(job.accepted).unionByName(db.read(job.quarantine))
         requests = unseen(requests, decided_before, job.feed.row_id)

@@ -12,12 +12,12 @@ from vitrina.operators.skew import lookup
 from vitrina.plans.maintenance.records import PLAN
 from vitrina.plans.views import on_show
 from vitrina.schema.tables import MAINTENANCE, STINTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 _MAX_INTERVAL_DAYS = 36_500
 
 
-def maintenance_due(spark: SparkSession, source: str, as_of: date = HISTORY_END) -> DataFrame:
+def maintenance_due(spark: SparkSession, source: Source, as_of: date = HISTORY_END) -> DataFrame:
     """For each plan of a work on show: when it was last done, when it is due and how late it is.
 
     A plan never carried out counts from the placement's start. One without a plausible frequency
@@ -55,7 +55,9 @@ def maintenance_due(spark: SparkSession, source: str, as_of: date = HISTORY_END)
     )
 
 
-def works_without_keeper(spark: SparkSession, source: str, as_of: date = HISTORY_END) -> DataFrame:
+def works_without_keeper(
+    spark: SparkSession, source: Source, as_of: date = HISTORY_END
+) -> DataFrame:
     """Works on show whose responsible employee has no current stint in that museum."""
     db = Dataset(spark, source)
     ended = F.coalesce(F.col("fecha_fin") < as_of, F.lit(False))

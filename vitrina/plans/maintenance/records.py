@@ -11,7 +11,7 @@ from vitrina.operators.spans import covering_version, last_day
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.schema.domains import MAINTAINING_ROLES
 from vitrina.schema.tables import MAINTENANCE, PLACEMENTS, STINTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint
 
 PLAN = ["id_obra", "id_historico_obra_movimiento", "id_mantenimiento_obra"]
@@ -37,7 +37,7 @@ def register_maintenance(
     return verdicts.select("id_historico_mant_re", "reject_code", _STINT_START)
 
 
-def check_maintenance_role(spark: SparkSession, source: str) -> DataFrame:
+def check_maintenance_role(spark: SparkSession, source: Source) -> DataFrame:
     """Audit stored records: was each done in a curator's or restorer's stint that fits the plan?"""
     db = Dataset(spark, source)
     roles = (

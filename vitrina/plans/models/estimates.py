@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrina.operators.regression import with_estimate
 from vitrina.plans.events.calendar import END, START
 from vitrina.schema.tables import EVENTS, PLACEMENTS, WORKS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint
 
 _SIDES = r"([0-9]{1,6}(?:[.][0-9]+)?) *x *([0-9]{1,6}(?:[.][0-9]+)?)"
@@ -23,7 +23,7 @@ _MAX_LOG_ATTENDANCE = 25
 
 
 def estimate_work_value(
-    spark: SparkSession, source: str, cutoff: date = date(2024, 1, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Estimate the log value of works last valued from ``cutoff`` on, to check those valuations.
 
@@ -61,7 +61,7 @@ def estimate_work_value(
 
 
 def predict_event_attendance(
-    spark: SparkSession, source: str, cutoff: date = date(2025, 7, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 7, 1)
 ) -> DataFrame:
     """Predict the attendance of events from ``cutoff`` on by length, fee, school and museum."""
     events = Dataset(spark, source).stored(EVENTS).dropna(subset=[START])

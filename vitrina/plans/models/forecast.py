@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.plans.tickets.revenue import daily_sales
 from vitrina.plans.tickets.terms import is_closed, museum_closures
 from vitrina.schema.tables import TICKETS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 _YEAR_DAYS = 364
 _RECENT_DAYS = 14
@@ -20,7 +20,7 @@ _SEASON_PRIOR_TICKETS = 20
 
 
 def forecast_daily_tickets(
-    spark: SparkSession, source: str, first_day: date = date(2025, 12, 4), days: int = 28
+    spark: SparkSession, source: Source, first_day: date = date(2025, 12, 4), days: int = 28
 ) -> DataFrame:
     """Forecast each museum's tickets per day from ``first_day`` on, using only earlier tickets.
 

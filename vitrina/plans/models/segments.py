@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.operators.skew import lookup
 from vitrina.schema.domains import ISO_WEEKDAYS, TICKET_TYPES
 from vitrina.schema.tables import TICKETS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.scratch import checkpoint, checkpoint_counting
 
@@ -21,7 +21,7 @@ _TRAITS = [
 _RESTARTS = 4
 
 
-def segment_museums(spark: SparkSession, source: str, groups: int = 4) -> DataFrame:
+def segment_museums(spark: SparkSession, source: Source, groups: int = 4) -> DataFrame:
     """Sort museums into peer groups by their shares of tickets per weekday and per type.
 
     The groups are the best of a few k-means runs. ``segment`` is the lowest museum id in a group,

@@ -12,10 +12,10 @@ from vitrina.operators.running import with_previous
 from vitrina.operators.skew import lookup
 from vitrina.schema.domains import PURCHASES
 from vitrina.schema.tables import MUSEUMS, PLACEMENTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 
-def work_transfers(spark: SparkSession, source: str) -> DataFrame:
+def work_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """Per pair of museums: how many works went from one to the other, how, and at what value."""
     route = ["from_museo", "to_museo"]
     return (
@@ -30,7 +30,7 @@ def work_transfers(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def museum_exchange_groups(spark: SparkSession, source: str) -> DataFrame:
+def museum_exchange_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The circuits within which works have travelled, each named by its lowest museum id."""
     db = Dataset(spark, source)
     circuits = connected_components(_routes(db)).withColumnRenamed("node", "id_museo")
@@ -43,7 +43,7 @@ def museum_exchange_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def museum_exchange_rank(
-    spark: SparkSession, source: str, iterations: int = 20, damping: float = 0.85
+    spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score museums by how strongly the flow of works leads to them: PageRank over transfers."""
     db = Dataset(spark, source)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.dates import iso_weekday, seconds_of_day
 from vitrina.plans.views import artist_links, on_show
 from vitrina.schema.tables import MUSEUMS, PLACEMENTS, TICKET_REQUESTS, WORKS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import output_folder
 from vitrina.sources.snapshot import Tables, publish
 
@@ -20,7 +20,7 @@ _HLL_LOG_SIZE = 14
 _ARTIST_SKETCHES = "artist_sketches"
 
 
-def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Median, 90th and 99th percentile of the value of works on show, per country and kind.
 
     Values are sketched as whole cents, so each quantile is exactly a value that occurs.
@@ -43,7 +43,7 @@ def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def approx_arrival_times(spark: SparkSession, source: str) -> DataFrame:
+def approx_arrival_times(spark: SparkSession, source: Source) -> DataFrame:
     """Per museum and weekday, the seconds of the day by which 10, 50 and 90% of requests came."""
     requests = Dataset(spark, source).pending(TICKET_REQUESTS, "id_museo", "fecha_hora_ticket")
     times = F.percentile_approx(

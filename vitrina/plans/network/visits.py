@@ -12,12 +12,12 @@ from vitrina.operators.running import running
 from vitrina.operators.skew import lookup, stack
 from vitrina.plans.views import every_value, on_show, only
 from vitrina.schema.tables import EVENTS, MUSEUMS, STINTS, TICKETS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint
 
 
 def annual_visits(
-    spark: SparkSession, source: str, museum_id: int | None = None, year: int | None = None
+    spark: SparkSession, source: Source, museum_id: int | None = None, year: int | None = None
 ) -> DataFrame:
     """Visits per museum and year: tickets sold plus the attendees of events starting that year.
 
@@ -38,7 +38,7 @@ def annual_visits(
     )
 
 
-def museum_scorecard(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def museum_scorecard(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
     """Each museum's revenue and visits in a year, its works on show and staff, and its ranks.
 
     Museums are ranked by visits, within their country and overall; ties share a rank.

@@ -11,7 +11,7 @@ from vitrina.operators.running import highest, running, with_previous, with_seri
 from vitrina.operators.skew import lookup, stack
 from vitrina.plans.views import FEATURED, ROOM, on_show
 from vitrina.schema.tables import PLACEMENTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 PLACEMENT_ID = "id_historico_obra_movimiento"
 
@@ -21,7 +21,7 @@ OWN_DATE_RULES = (
 )
 
 
-def check_featured_slot(spark: SparkSession, source: str) -> DataFrame:
+def check_featured_slot(spark: SparkSession, source: Source) -> DataFrame:
     """Find requests to be featured in a room that holds a stored, open, featured placement."""
     db = Dataset(spark, source)
     slot = [*ROOM, "destacada"]
@@ -31,7 +31,7 @@ def check_featured_slot(spark: SparkSession, source: str) -> DataFrame:
     return requests.select("seq", code.alias("reject_code"), "holder_seq")
 
 
-def check_reused_placement_id(spark: SparkSession, source: str) -> DataFrame:
+def check_reused_placement_id(spark: SparkSession, source: Source) -> DataFrame:
     """Refuse requests that reuse a stored placement id, of any work, without starting later."""
     db = Dataset(spark, source)
     starts = latest_starts(db.stored(PLACEMENTS), PLACEMENT_ID)
@@ -41,7 +41,7 @@ def check_reused_placement_id(spark: SparkSession, source: str) -> DataFrame:
     return requests.select("seq", PLACEMENT_ID, "stored_start", code.alias("reject_code"))
 
 
-def check_placement_dates(spark: SparkSession, source: str) -> DataFrame:
+def check_placement_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Check that each work's requests have sound dates and arrive in the order of their starts.
 
     ``latest_start`` is the greatest start among the work's stored rows and earlier passed requests.
@@ -61,7 +61,7 @@ def check_placement_dates(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def assign_keys(spark: SparkSession, source: str) -> DataFrame:
+def assign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Give requests without a placement id the next ones, in ``seq`` order and without gaps."""
     db = Dataset(spark, source)
     requests = db.pending(PLACEMENTS).selectExpr(
@@ -72,7 +72,7 @@ def assign_keys(spark: SparkSession, source: str) -> DataFrame:
     return numbered.unionByName(requests.where("NOT assigned"))
 
 
-def audit_placement_history(spark: SparkSession, source: str) -> DataFrame:
+def audit_placement_history(spark: SparkSession, source: Source) -> DataFrame:
     """Breaks in provenance: stored placements that do not end on the day the next one starts."""
     placements = Dataset(spark, source).stored(PLACEMENTS)
     dated = placements.select("id_obra", "fecha_inicio", "seq", "fecha_fin")

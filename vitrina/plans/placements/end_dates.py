@@ -12,13 +12,13 @@ from vitrina.operators.replay import replay
 from vitrina.operators.running import running
 from vitrina.operators.skew import lookup, matched, stack
 from vitrina.schema.tables import PLACEMENTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint
 
 _WORK_DAY = ["id_obra", "day"]
 
 
-def close_open_placements(spark: SparkSession, source: str) -> DataFrame:
+def close_open_placements(spark: SparkSession, source: Source) -> DataFrame:
     """Stored placements once the open ones of works about to move are closed, in two variants.
 
     With ``gap_days`` 0 they end on the work's earliest pending start and lose their rank; with 1
@@ -39,7 +39,7 @@ def close_open_placements(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def chain_placements(spark: SparkSession, source: str) -> DataFrame:
+def chain_placements(spark: SparkSession, source: Source) -> DataFrame:
     """All placements once each request, in ``seq`` order, has ended the work's preceding one.
 
     The preceding placement is the latest with an earlier start among those present when the request

@@ -10,11 +10,11 @@ from vitrina.functions.dates import last_year_end
 from vitrina.functions.money import total
 from vitrina.plans.views import FEATURED
 from vitrina.schema.tables import PLACEMENTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 
 def holdings_value_by_year(
-    spark: SparkSession, source: str, last_year: int = REPORT_YEAR
+    spark: SparkSession, source: Source, last_year: int = REPORT_YEAR
 ) -> DataFrame:
     """Number and value of the works in each museum's collections at every year end.
 

@@ -11,7 +11,7 @@ from vitrina.operators.skew import lookup, max_group_rows
 from vitrina.operators.spans import OPEN_END, merge_spans
 from vitrina.plans.views import ROOM, artist_links
 from vitrina.schema.tables import PLACEMENTS, WORKS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint, checkpoint_counting
 
 _PAIR = ["artista_a", "artista_b"]
@@ -19,7 +19,7 @@ _STAY = ["artist", "joint_work", "first", "last"]
 _BIN_DAYS = 1024
 
 
-def co_exhibited_artists(spark: SparkSession, source: str) -> DataFrame:
+def co_exhibited_artists(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of artists whose different works have hung together in at least two rooms.
 
     Stays are compared only with those under way around their start, and not at all in a room that

@@ -13,20 +13,20 @@ from vitrina.operators.running import Order, running, with_position
 from vitrina.operators.skew import lookup, matched
 from vitrina.plans.placements.checks import PLACEMENT_ID
 from vitrina.schema.tables import PLACEMENTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint
 
 MUSEUM, RANK = "id_museo_coleccion", "orden_recomendado"
 
 
-def clamp_ranks(spark: SparkSession, source: str) -> DataFrame:
+def clamp_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Pull each requested rank back to just after the end of its museum's stored order."""
     db = Dataset(spark, source)
     requests = db.pending(PLACEMENTS).selectExpr("seq", MUSEUM, f"{RANK} AS requested_rank", RANK)
     return clamped(requests, db.stored(PLACEMENTS))
 
 
-def shift_rank_conflicts(spark: SparkSession, source: str) -> DataFrame:
+def shift_rank_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """How many stored ranks each request would displace by asking for a rank its work holds.
 
     The work's unbroken run of ranks from there on moves back by two, and the museum's other
@@ -49,7 +49,7 @@ def shift_rank_conflicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def compact_ranks(spark: SparkSession, source: str) -> DataFrame:
+def compact_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Renumber each museum's stored placements, closing gaps and giving unranked ones a place."""
     stored = Dataset(spark, source).stored(PLACEMENTS).dropna(subset=[MUSEUM])
     stored = stored.selectExpr("seq", MUSEUM, f"{RANK} AS old_rank", RANK, PLACEMENT_ID)

@@ -98,13 +98,14 @@ def _add_one_each(stored: DataFrame, moves: DataFrame) -> DataFrame:
 def _add_wave(tours: DataFrame, moves: DataFrame) -> DataFrame:
     """Apply a wave of moves to tours in regular shape.
 
-    A move looks only at its own work's stops and the few after them, at the front of the crowd, and
-    at stops that arrived later than it did. The others keep their order and just make room.
+    A move looks only at the front of the crowd, at stops that arrived later than it did and, if it
+    asks for a rank, at its own work's stops and the few after them. The others keep their order and
+    just make room.
     """
     shapes = tours.groupBy(MUSEUM).agg(F.max(RANK).alias("top"), F.count("*").alias("size"))
     extents = moves.groupBy(MUSEUM).agg(F.min("seq").alias("opening"), F.count("*").alias("n"))
     shapes = checkpoint(shapes.join(extents, MUSEUM, "left"))
-    movers = moves.groupBy(MUSEUM, "id_obra").agg(F.count("*").alias("own_moves"))
+    movers = moves.groupBy(MUSEUM, "id_obra").agg(F.count(RANK).alias("own_moves"))
 
     stops = with_position(tours, [MUSEUM], [RANK, "seq"], "position")
     stops = checkpoint(lookup(lookup(stops, movers, [MUSEUM, "id_obra"]), shapes, [MUSEUM]))

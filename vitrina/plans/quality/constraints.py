@@ -12,11 +12,11 @@ from vitrina.operators.constraints import count_violations, flag_duplicates, fla
 from vitrina.operators.skew import stack
 from vitrina.schema.spec import Field, Table
 from vitrina.schema.tables import PLACEMENTS, STINTS, TABLES
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.parallel import map_concurrently
 
 
-def check_required(spark: SparkSession, source: str) -> DataFrame:
+def check_required(spark: SparkSession, source: Source) -> DataFrame:
     """The requests of all feeds that lack required values, with the columns that are missing."""
     db = Dataset(spark, source)
 
@@ -34,7 +34,7 @@ def check_required(spark: SparkSession, source: str) -> DataFrame:
     return stack(lacking(table) for table in TABLES.values() if table.has_requests)
 
 
-def check_domains(spark: SparkSession, source: str) -> DataFrame:
+def check_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Count every value, in stored rows and requests, that is not on its column's list."""
     db = Dataset(spark, source)
     findings = (
@@ -51,7 +51,7 @@ def check_domains(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Check pending stints and placements for keys that are incomplete or already taken.
 
     A placement may omit its id, since it would get a fresh one.
@@ -73,7 +73,7 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     return stack(map(checked, (STINTS, PLACEMENTS)))
 
 
-def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every row, stored or pending, that refers to something the database does not hold."""
     db = Dataset(spark, source)
 
@@ -90,7 +90,7 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     return stack(orphans(table) for table in TABLES.values() if table.foreign_keys)
 
 
-def audit_dataset(spark: SparkSession, source: str) -> DataFrame:
+def audit_dataset(spark: SparkSession, source: Source) -> DataFrame:
     """For each of the twelve tables, how many rows break each kind of declared rule."""
     db = Dataset(spark, source, verify=True)
     tables = zip(TABLES.values(), map_concurrently(spark, db.read, TABLES))

@@ -9,7 +9,7 @@ from vitrina.functions.rules import first_failure, incomplete, too_long
 from vitrina.operators.running import with_serial
 from vitrina.schema.relational import DEGREES
 from vitrina.schema.tables import EMPLOYEES
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_KEYS = "titulo string, ano string, especialidad string"
@@ -22,7 +22,7 @@ UNREADABLE_DATE = ("bad_type", "entry.bad_date")
 DECLARED_RULES = (("too_long", too_long(_ENTRY)), ("required", incomplete(_ENTRY)))
 
 
-def conform_degrees(spark: SparkSession, source: str) -> DataFrame:
+def conform_degrees(spark: SparkSession, source: Source) -> DataFrame:
     """Every employee's degrees as typed rows, with what does not fit their declaration.
 
     Text that is not a valid JSON array gives one row with ``entry_no`` 0.

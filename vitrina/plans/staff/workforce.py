@@ -11,10 +11,10 @@ from vitrina.operators.skew import lookup
 from vitrina.operators.spans import merge_spans
 from vitrina.plans.views import only
 from vitrina.schema.tables import EMPLOYEES, MUSEUMS, STINTS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 
-def staff_turnover(spark: SparkSession, source: str, museum_id: int | None = None) -> DataFrame:
+def staff_turnover(spark: SparkSession, source: Source, museum_id: int | None = None) -> DataFrame:
     """Class each museum by the mean length, in whole years, of its employees' last ended stints.
 
     ``rotacion`` is 1 (low) above ten years, 2 from five to ten, and 3 (high) below five.
@@ -41,7 +41,7 @@ def staff_turnover(spark: SparkSession, source: str, museum_id: int | None = Non
 
 
 def staff_headcount_by_year(
-    spark: SparkSession, source: str, last_year: int = REPORT_YEAR
+    spark: SparkSession, source: Source, last_year: int = REPORT_YEAR
 ) -> DataFrame:
     """Year-end headcount per museum and role, with who joined and left since the year before."""
     post = ["id_museo", "rol_empleado"]
@@ -62,7 +62,7 @@ def staff_headcount_by_year(
     )
 
 
-def staff_language_coverage(spark: SparkSession, source: str) -> DataFrame:
+def staff_language_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Per museum and language: its speakers among current staff, their share, and the curators."""
     db = Dataset(spark, source)
     posts = (

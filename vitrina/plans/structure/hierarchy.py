@@ -23,7 +23,7 @@ from vitrina.operators.skew import lookup
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.schema.domains import SPACE_TYPES, UNIT_LEVELS
 from vitrina.schema.tables import IS_SPACE, IS_UNIT, MUSEUMS, STRUCTURE
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint
 
 PARENT = ["id_jerarquia_museo", "id_jerarquia_estructura"]
@@ -76,7 +76,7 @@ _SPACES = _Tree(
 )
 
 
-def check_org_hierarchy(spark: SparkSession, source: str) -> DataFrame:
+def check_org_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Check every unit, stored or pending, against the stored tree.
 
     A unit hangs exactly one level below its parent, which may be in another museum. Nothing fits
@@ -86,7 +86,7 @@ def check_org_hierarchy(spark: SparkSession, source: str) -> DataFrame:
     return _check(Dataset(spark, source), _UNITS, unknown_level)
 
 
-def check_space_hierarchy(spark: SparkSession, source: str) -> DataFrame:
+def check_space_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Check every space, stored or pending, against the stored tree.
 
     Buildings hold floors and floors hold areas, all in one museum; only a building has an address.
@@ -118,7 +118,7 @@ def _check(db: Dataset, tree: _Tree, *more_rules: Rule) -> DataFrame:
 
 
 def _decide(db: Dataset, requests: DataFrame, tree: _Tree) -> Outcome:
-    """Judge each request as if its parent stood, then pass rejections down to descendants.
+    """Check each request as if its parent stood, then pass rejections down to descendants.
 
     A request that passes on those terms is one level below its parent, so a rejection has at most
     as many steps to travel as the tree has levels.

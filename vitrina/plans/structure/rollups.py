@@ -9,10 +9,10 @@ from vitrina.operators.skew import lookup, stack
 from vitrina.operators.trees import ancestry, subtree_totals
 from vitrina.plans.structure.hierarchy import AS_PARENT, PARENT
 from vitrina.schema.tables import COLLECTIONS, IS_SPACE, IS_UNIT, ROOMS, STINTS, STRUCTURE
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 
-def org_unit_rollup(spark: SparkSession, source: str) -> DataFrame:
+def org_unit_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """How many units, current stints and collections each unit has in and under it."""
     db = Dataset(spark, source)
     units = db.stored(STRUCTURE).where(IS_UNIT)
@@ -34,7 +34,7 @@ def org_unit_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def room_paths(spark: SparkSession, source: str) -> DataFrame:
+def room_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Each room's location from its building down to its own space, with the address."""
     db = Dataset(spark, source)
     spaces = db.stored(STRUCTURE).where(IS_SPACE)

@@ -15,12 +15,12 @@ from vitrina.functions.money import total
 from vitrina.plans.tickets.terms import is_closed, museum_closures
 from vitrina.plans.views import every_value, only
 from vitrina.schema.tables import MUSEUMS, TICKETS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 _SOLD_ON = "fecha_hora_ticket"
 
 
-def ticket_revenue(spark: SparkSession, source: str, museum_id: int | None = None) -> DataFrame:
+def ticket_revenue(spark: SparkSession, source: Source, museum_id: int | None = None) -> DataFrame:
     """All-time ticket revenue of each museum that has sold any."""
     db = Dataset(spark, source)
     tickets = only(db.stored(TICKETS), id_museo=museum_id)
@@ -31,7 +31,7 @@ def ticket_revenue(spark: SparkSession, source: str, museum_id: int | None = Non
 
 def revenue_by_period(
     spark: SparkSession,
-    source: str,
+    source: Source,
     mode: str = "dia",
     year: int = REPORT_YEAR,
     month: int | None = None,
@@ -53,7 +53,7 @@ def revenue_by_period(
 
 def revenue_summary(
     spark: SparkSession,
-    source: str,
+    source: Source,
     mode: str | None = None,
     year: int = REPORT_YEAR,
     month: int | None = 7,
@@ -86,7 +86,7 @@ def revenue_summary(
     )
 
 
-def revenue_by_place(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_place(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue rolled up from museum to city, country and the whole network."""
     db = Dataset(spark, source)
     yearly = _sales_per(db.stored(TICKETS), F.year(_SOLD_ON).alias("anio"))
@@ -105,7 +105,7 @@ def revenue_by_place(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def revenue_per_open_day(spark: SparkSession, source: str) -> DataFrame:
+def revenue_per_open_day(spark: SparkSession, source: Source) -> DataFrame:
     """Days open, days lost to closures and revenue per open day, for each museum and month.
 
     Every museum gets a row for every month in which any ticket was sold.
@@ -133,7 +133,7 @@ def revenue_per_open_day(spark: SparkSession, source: str) -> DataFrame:
 
 
 def revenue_spikes(
-    spark: SparkSession, source: str, factor: int = 3, weeks: int = 8, min_weeks: int = 4
+    spark: SparkSession, source: Source, factor: int = 3, weeks: int = 8, min_weeks: int = 4
 ) -> DataFrame:
     """Days on which a museum took more than ``factor`` times its usual revenue for the weekday.
 

@@ -9,12 +9,12 @@ from vitrina.functions.rules import first_failure
 from vitrina.operators.skew import lookup
 from vitrina.operators.spans import OPEN_END, last_day, merge_spans
 from vitrina.schema.tables import MUSEUMS, ROOMS, TICKET_REQUESTS, TICKETS
-from vitrina.sources.dataset import Dataset
+from vitrina.sources.dataset import Dataset, Source
 
 _PRICE_LIST = ["id_museo", "tipo_ticket"]
 
 
-def price_timeline(spark: SparkSession, source: str) -> DataFrame:
+def price_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Overlapping price versions flattened to runs of dates with one price, per museum and type.
 
     ``hasta`` is null for a run that never ends. Dates without a price give no row.
@@ -22,7 +22,7 @@ def price_timeline(spark: SparkSession, source: str) -> DataFrame:
     return _price_runs(Dataset(spark, source))
 
 
-def closure_periods(spark: SparkSession, source: str) -> DataFrame:
+def closure_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which each museum sells nothing, and the requests that fell inside them."""
     db = Dataset(spark, source)
     periods = closures(db)
@@ -41,7 +41,7 @@ def closure_periods(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def audit_ticket_prices(spark: SparkSession, source: str) -> DataFrame:
+def audit_ticket_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Sold tickets whose price differs from the list price in force on their date."""
     db = Dataset(spark, source)
     issue = first_failure(

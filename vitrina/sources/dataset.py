@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.schema.spec import Table
@@ -9,32 +11,37 @@ from vitrina.schema.tables import TABLES
 from vitrina.sources import files
 from vitrina.sources.snapshot import Parts, find_snapshot
 
+Source = str | Mapping[str, DataFrame]
+
 
 class SchemaMismatch(ValueError):
     """A table's files do not have its declared columns and types."""
 
 
 class Dataset:
-    """The tables in ``folder``: either a published snapshot, or one ``<table>.parquet`` each.
+    """The tables in a folder: either a published snapshot, or one ``<table>.parquet`` each.
 
+    Jobs that only read also take DataFrames by table name, such as tables of a catalog.
     ``inbox`` is an optional second folder of ``<table>.parquet`` with newly arrived requests.
     With ``verify``, files that no snapshot vouches for are compared with their declaration before
     they are read; Spark alone would fill a missing column with nulls.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, *, inbox: str | None = None, verify: bool = False
+        self, spark: SparkSession, source: Source, *, inbox: str | None = None, verify: bool = False
     ):
         self.spark = spark
-        self.folder = files.qualified(spark, str(folder))
-        self.inbox = None if inbox is None else files.qualified(spark, str(inbox))
-        for path in filter(None, (self.folder, self.inbox)):
-            if not files.exists(spark, path):
-                raise FileNotFoundError(f"There is no folder {path}")
-        snapshot = find_snapshot(spark, self.folder)
+        self.folder = None if isinstance(source, Mapping) else files.existing(spark, source)
+        self.inbox = None if inbox is None else files.existing(spark, inbox)
+        snapshot = self.folder and find_snapshot(spark, self.folder)
         self._published = snapshot.tables if snapshot else {}
         self._strict = verify
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {} if self.folder else dict(source)
+
+    @property
+    def has_several_deliveries(self) -> bool:
+        """Whether requests came in at different times, so that any of them may be there twice."""
+        return bool(self._published or self.inbox)
 
     @property
     def names(self) -> list[str]:
@@ -43,6 +50,8 @@ class Dataset:
 
     def parts(self, name: str) -> Parts:
         """Where the table's rows lie."""
+        if self.folder is None:
+            raise KeyError(f"This job needs the table {name}, and its source names no files for it")
         if name in self._published:
             parts = self._published[name]
         else:

@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute location, which must exist."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    return qualified(spark, path)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -49,5 +56,5 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

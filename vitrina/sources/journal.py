@@ -53,7 +53,7 @@ class Journal:
         fan_in: int = 16,
     ):
         self.spark = spark
-        self.folder = files.qualified(spark, str(folder))
+        self.folder = files.qualified(spark, folder)
         self.last_commit = -1
         self._keys = keys or {}
         self._fan_in = fan_in

@@ -9,6 +9,7 @@ is how rows are appended to a large table without copying it.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ MANIFEST = "_manifest.json"
 
 Tables = Mapping[str, DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Parts:
@@ -53,7 +56,7 @@ def find_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     """The snapshot published in ``folder``, if there is one."""
     if not files.exists(spark, f"{folder}/{MANIFEST}"):
         return None
-    folder = files.qualified(spark, str(folder))
+    folder = files.qualified(spark, folder)
     manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
     tables = {
         name: Parts(
@@ -87,9 +90,10 @@ def publish(
             raise ValueError(
                 f"{folder} holds the result of a run with {published.parameters}, not {parameters}"
             )
+        _log.info("%s is already published and is not written again", folder)
         return published
 
-    folder = files.qualified(spark, str(folder))
+    folder = files.qualified(spark, folder)
     attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
 
     def write(table: tuple[str, DataFrame]) -> tuple[str, Parts]:
@@ -112,4 +116,5 @@ def publish(
     }
     manifest = json.dumps({"parameters": parameters, "tables": listing}, indent=1)
     files.create_text(spark, f"{folder}/{MANIFEST}", manifest)
+    _log.info("Published %s in %s", ", ".join(tables), folder)
     return Snapshot(spark, tables, parameters)
