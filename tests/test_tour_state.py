@@ -2,12 +2,13 @@
 
 import random
 import time
+from collections import Counter
 
 import pytest
 
 from tests.support.one_by_one import RANK, add_to_tour
-from vitrina.plans.placements import tour_state
-from vitrina.plans.placements.tour_state import REACH_PER_MOVE, Tour, open_tour
+from vitrina.plans.placements import tour_state, tours
+from vitrina.plans.placements.tour_state import MAX_GAIN, Tour, open_tour
 
 
 @pytest.fixture(params=[2, 128])
@@ -72,28 +73,73 @@ def test_a_museum_filled_by_one_work_is_not_walked_for_every_move():
     assert tour.top == size + 1 + 3 * 10_000
 
 
+def stops_in_play(in_order, moves):
+    """Those from each asked-for place on, up to one bystander per move, and the crowd's front."""
+    top, places = in_order[-1][0], list(range(1, len(in_order) + 1))
+    steps = Counter({max(top, 1): MAX_GAIN * len(moves)})
+    ranked_moves = [move for move in moves if move[RANK] is not None]
+    for move in ranked_moves:
+        if (at := max(move[RANK], 1) - 1) < len(places):
+            steps[places[at]] += 1
+            places.insert(at, places[at])
+
+    movers = {move["id_obra"] for move in ranked_moves}
+    youngest = {work: seq for rank, (seq, work) in in_order if rank == top and work in movers}
+    left = 0
+    for position, (rank, (seq, work)) in enumerate(in_order, 1):
+        left += steps[position]
+        if left or youngest.get(work) == seq:
+            yield rank, (seq, work)
+        left -= bool(left) and work not in movers
+
+
 def test_stops_out_of_reach_need_not_be_known(chunk_size):
     for seed in range(2000):
         rng = random.Random(seed)
-        rows, (opener, *moves) = random_museum(rng, rng.randint(0, 120), rng.randint(2, 7))
+        rows, (opener, *later) = random_museum(rng, rng.randint(0, 120), rng.randint(2, 16))
         add_to_tour(rows, opener)
-        in_order = sorted(ranked(rows))
-        works = [move["id_obra"] for move in moves if move[RANK] is not None]
-        top, reach, known = in_order[-1][0], 0, []
-        for position, (rank, (seq, work)) in enumerate(in_order, 1):
-            if work in works:
-                reach = max(reach, position + REACH_PER_MOVE * works.count(work))
-            at_front = top <= position <= max(top, 1) + REACH_PER_MOVE * len(moves)
-            if position <= reach or at_front or seq > moves[0]["seq"]:
-                known.append((rank, (seq, work)))
-        idle = [each for rank, each in in_order if (rank, each) not in known]
-
-        tour = Tour(known, top, len(rows))
+        in_order, moves = sorted(ranked(rows)), []
+        for move in later:
+            move["id_obra"] = min(move["id_obra"], rng.choice([1, 2, 60]) if seed % 2 else 2)
+            moves.append(aim_at_own_rank(rng, move, rows[: rng.choice([8, 200])]))
+            add_to_tour(rows, dict(moves[-1]))
+
+        known = list(stops_in_play(in_order, moves))
+        tour = Tour(known, in_order[-1][0], len(in_order))
         for move in moves:
-            move = aim_at_own_rank(rng, move, rows)
             tour.add(stop(move), move[RANK])
-            add_to_tour(rows, move)
 
+        idle = [each for rank, each in in_order if (rank, each) not in known]
         taken = {rank for rank, _ in tour if rank < tour.top}
         free = (min(rank, tour.top) for rank in range(1, len(rows) + 1) if rank not in taken)
         assert sorted([*tour, *zip(free, idle)]) == sorted(ranked(rows)), f"seed {seed}"
+
+
+def test_a_large_museum_sends_a_task_only_a_few_stops_per_move(cramped, monkeypatch):
+    rng = random.Random(3)
+    seqs = rng.sample(range(3010), 3010)
+    rows = [
+        {"seq": seq, "id_obra": rng.choice([0, seq + 1, seq + 1]), RANK: rank}
+        for rank, seq in enumerate(seqs[:3000], 1)
+    ]
+    moves = [
+        aim_at_own_rank(rng, {"seq": seq, "id_obra": 0, RANK: rng.randint(1, 3000)}, rows)
+        for seq in sorted(seqs[3000:])
+    ]
+    stored, pending = (
+        cramped.createDataFrame(each).selectExpr("*", "1L AS id_museo_coleccion")
+        for each in (rows, moves)
+    )
+    replay, sizes = tours.replay, []
+
+    def counting_replay(given, *arguments):
+        sizes.append(given.count())
+        return replay(given, *arguments)
+
+    monkeypatch.setattr(tours, "replay", counting_replay)
+    result = tours.reranked(stored.unionByName(pending), stored, pending).collect()
+
+    for move in moves:
+        add_to_tour(rows, move)
+    assert sorted(ranked(result)) == sorted(ranked(rows))
+    assert max(sizes) < 5 * len(moves)

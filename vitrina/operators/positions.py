@@ -34,23 +34,27 @@ def settle_inserts(inserts: DataFrame, keys: Sequence[str], row_id: str) -> Data
     return settled.drop("wave")
 
 
-def make_room(
-    entries: DataFrame, inserted: DataFrame, keys: Sequence[str], row_id: str
-) -> DataFrame:
-    """Move ``entries`` back to leave free the final positions of the ``inserted`` ones.
+def insertion_points(inserted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From the inserts' final positions: ``n_inserts`` just ahead of each former ``position``.
 
-    An insert with n others ahead of it precedes every entry that was at ``position - n`` or
-    beyond, so each entry moves by a running count of such thresholds.
+    An insert with n others ahead of it lies just ahead of the entry that was at ``position - n``.
     """
-    thresholds = (
+    return (
         with_position(inserted.select(*keys, "position"), keys, ["position"], "_nth")
         .groupBy(*keys, F.expr("position - _nth + 1").alias("position"))
-        .agg(F.count("*").alias("_inserts"))
+        .agg(F.count("*").alias("n_inserts"))
     )
-    order = ["position", F.desc_nulls_last("_inserts"), row_id]
-    moved = running(stack([entries, thresholds]), keys, order, _shift=(F.sum, "_inserts"))
+
+
+def make_room(
+    entries: DataFrame, inserted: DataFrame, keys: Sequence[str], row_id: str
+) -> DataFrame:
+    """Move ``entries`` back to leave free the final positions of the ``inserted`` ones."""
+    timeline = stack([entries, insertion_points(inserted, keys)])
+    order = ["position", F.desc_nulls_last("n_inserts"), row_id]
     return (
-        moved.where("_inserts IS NULL")
+        running(timeline, keys, order, _shift=(F.sum, "n_inserts"))
+        .where("n_inserts IS NULL")
         .withColumn("position", F.expr("position + coalesce(_shift, 0)"))
         .select(*entries.columns)
     )

@@ -18,6 +18,7 @@ from vitrina.sources.dataset import Dataset, Source
 
 START, END = "fecha_inicio_evento", "fecha_fin_evento"
 SLOT = ["id_museo", "first", "last", "solid"]
+_HELD = ["id_museo", "held", "first", "last"]
 
 
 def check_event_overlap(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,22 +36,11 @@ def check_event_overlap(spark: SparkSession, source: Source) -> DataFrame:
         OR probe.asked.end BETWEEN held.start AND held.end
         OR held.start BETWEEN probe.asked.start AND probe.asked.end"""
 
-    # Per pair of dates: the first event, and the first with another id in case that one is exempt.
-    held = ["id_museo", "held", "first", "last"]
-    by_id = stored.groupBy(*held, "id_evento").agg(F.expr("count(*) n"), F.expr("min(seq) seq"))
-    leading = by_id.groupBy(*held).agg(
-        F.expr("sum(n) AS n"),
-        F.expr("min(seq) AS leader"),
-        F.expr("min_by(id_evento, seq) AS leader_id"),
+    by_id = stored.groupBy(*_HELD, "id_evento").agg(
+        F.count("*").alias("n"), F.min("seq").alias("seq")
     )
-    by_dates = (
-        lookup(by_id.select(*held, "seq"), leading, held, "inner")
-        .groupBy(*leading.columns)
-        .agg(F.expr("min(nullif(seq, leader)) AS runner_up"))
-    )
-
     probes = requests.select("id_museo", "probe", "first", "last").distinct()
-    met = join_overlapping(probes, by_dates, ["id_museo"]).withColumn(
+    met = join_overlapping(probes, _by_dates(by_id), ["id_museo"]).withColumn(
         "seq", F.expr("if(leader_id = probe.own_id, runner_up, leader)")
     )
     own = probes.selectExpr("id_museo", "probe", "probe.own_id AS id_evento")
@@ -100,3 +90,17 @@ def with_taken_by(requests: DataFrame, taken: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("taken_by"))
     )
     return lookup(requests, clashes, SLOT)
+
+
+def _by_dates(by_id: DataFrame) -> DataFrame:
+    """Per pair of dates: ``n`` events, the first one, and the first with another id than that."""
+    leading = by_id.groupBy(*_HELD).agg(
+        F.sum("n").alias("n"),
+        F.min("seq").alias("leader"),
+        F.min_by("id_evento", "seq").alias("leader_id"),
+    )
+    return (
+        lookup(by_id.select(*_HELD, "seq"), leading, _HELD, "inner")
+        .groupBy(*leading.columns)
+        .agg(F.expr("min(nullif(seq, leader)) AS runner_up"))
+    )

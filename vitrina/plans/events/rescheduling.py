@@ -104,6 +104,10 @@ def _changes_that_fit(events: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _try_moves(group: Iterator) -> Iterator[tuple[int]]:
+    """Lift each change's event off the calendar, and put it back on the new days if they are free.
+
+    A change with one date missing can fit, but moves nothing.
+    """
     rows = list(group)
     moves = [row for row in rows if row.seq is not None]
     bounds = {row.first for row in rows} | {move.last + 1 for move in moves}

@@ -40,7 +40,7 @@ def event_ticket_sales(spark: SparkSession, source: Source, days_back: int = 28)
         .groupBy("seq")
         .agg(
             F.expr("sum(during * n_tickets) AS sold"),
-            total("tinyint(during) * total_ingresos").alias("taken"),
+            total("during * total_ingresos").alias("taken"),
             F.expr("sum(before * n_tickets) AS sold_before"),
         )
     )

@@ -17,15 +17,15 @@ import numpy as np
 # A placement's seq and work. Stops of equal rank line up by seq.
 Stop = tuple[int, int]
 
-# The most stops that one move can let out of the crowd, or carry a work's own stop past.
-REACH_PER_MOVE = 3
+# The most stops that one move can let out of the crowd.
+MAX_GAIN = 3
 
 
 class Tour:
     """A tour of ``size`` stops whose highest rank is ``top``.
 
     ``known`` lists ``(rank, stop)`` in order of rank. It may leave out stops that no move will
-    look at: these count as older than any move, and as another work's.
+    look at; their ranks are kept free.
     """
 
     def __init__(self, known: list[tuple[int, Stop]], top: int, size: int):
@@ -76,7 +76,7 @@ class Tour:
                 fallen = [self._line.pop()]
         into_crowd = (fallen or rank == self.top) and self._crowd.has(work)
         self._line.insert(max(rank, 1), stop)
-        gain, sparing = (3, work) if into_crowd else (2, None)
+        gain, sparing = (MAX_GAIN, work) if into_crowd else (2, None)
         self._raise_top(gain, sorted(fallen + self._crowd.take(gain, sparing)))
 
     def _raise_top(self, gain: int, first_in: list[Stop]) -> None:
@@ -220,21 +220,19 @@ class _SparseLine:
         self.length += 1
         self.put(self.length, stop)
 
-    def pop(self) -> Stop | None:
+    def pop(self) -> Stop:
         self.length -= 1
         return self._take(self.length + 1)
 
     def order_pair(self, rank: int) -> None:
-        """Of the known stop at ``rank`` and the next stop, put the older first."""
-        pair = [self._take(rank), self._take(rank + 1)]
-        known = sorted(stop for stop in pair if stop is not None)
-        for place, stop in enumerate(known, rank + 2 - len(known)):
+        """Of the stops at ``rank`` and the next, put the older first."""
+        for place, stop in enumerate(sorted([self._take(rank), self._take(rank + 1)]), rank):
             self.put(place, stop)
 
-    def _take(self, rank: int) -> Stop | None:
+    def _take(self, rank: int) -> Stop:
         chunk, at, offset = self._find(rank)
         if self._offsets[chunk][at : at + 1] != [offset]:
-            return None
+            raise LookupError(f"A move reached rank {rank}, whose stop was left out")
         self._within_run[max(chunk - 1, 0) : chunk + 1] = False
         del self._offsets[chunk][at]
         return self._stops[chunk].pop(at)

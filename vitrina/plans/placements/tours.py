@@ -14,12 +14,12 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators.positions import make_room
+from vitrina.operators.positions import insertion_points, make_room, settle_inserts
 from vitrina.operators.replay import next_wave, replay
 from vitrina.operators.running import running, with_position
 from vitrina.operators.skew import lookup, matched, split_by_size, stack
 from vitrina.plans.placements.ranks import MUSEUM, RANK, clamped, compacted, own_runs
-from vitrina.plans.placements.tour_state import REACH_PER_MOVE, Tour, open_tour
+from vitrina.plans.placements.tour_state import MAX_GAIN, Tour, open_tour
 from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.scratch import checkpoint, output_folder
@@ -96,26 +96,14 @@ def _add_one_each(stored: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _add_wave(tours: DataFrame, moves: DataFrame) -> DataFrame:
-    """Apply a wave of moves to tours in regular shape.
-
-    A move looks only at the front of the crowd, at stops that arrived later than it did and, if it
-    asks for a rank, at its own work's stops and the few after them. The others keep their order and
-    just make room.
-    """
+    """Apply a wave of moves to tours in regular shape. Stops out of play just make room."""
     shapes = tours.groupBy(MUSEUM).agg(F.max(RANK).alias("top"), F.count("*").alias("size"))
-    extents = moves.groupBy(MUSEUM).agg(F.min("seq").alias("opening"), F.count("*").alias("n"))
-    shapes = checkpoint(shapes.join(extents, MUSEUM, "left"))
-    movers = moves.groupBy(MUSEUM, "id_obra").agg(F.count(RANK).alias("own_moves"))
+    n_moves = moves.groupBy(MUSEUM).agg(F.count("*").alias("n_moves"))
+    shapes = checkpoint(shapes.join(n_moves, MUSEUM, "left"))
+    moves = checkpoint(lookup(_in_turn(moves), shapes, [MUSEUM]))
+    stops = checkpoint(_flag_in_play(tours, moves, shapes))
 
-    stops = with_position(tours, [MUSEUM], [RANK, "seq"], "position")
-    stops = checkpoint(lookup(lookup(stops, movers, [MUSEUM, "id_obra"]), shapes, [MUSEUM]))
-    own_reach = f"position + {REACH_PER_MOVE} * own_moves"
-    in_play = f"""own_moves > 0 OR position <= reach OR seq > opening
-        OR position BETWEEN top AND greatest(top, 1) + {REACH_PER_MOVE} * n"""
-    stops = running(stops, [MUSEUM], ["position"], reach=(F.max, own_reach))
-    stops = checkpoint(stops.selectExpr(*_STOP, "top", f"coalesce({in_play}, false) AS in_play"))
-
-    rows = [stops.where("in_play").select(*_STOP), lookup(_in_turn(moves), shapes, [MUSEUM])]
+    rows = [stops.where("in_play").select(*_STOP), moves]
     schema = f"{_STOP_SCHEMA}, new_top long"
     played = checkpoint(replay(stack(rows), [MUSEUM], ["turn", RANK], _replay_part, schema))
 
@@ -127,6 +115,36 @@ def _add_wave(tours: DataFrame, moves: DataFrame) -> DataFrame:
     return played.select(*_STOP).unionByName(idle.select(*_STOP))
 
 
+def _flag_in_play(tours: DataFrame, moves: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add ``in_play`` for the stops that the ``moves`` can look at, however they turn out.
+
+    Where in the old order each move asks to go follows from the asked ranks alone. From there it
+    can get past stops of works that ask for ranks, but past only one *bystander*, a stop of any
+    other work. So each move adds a step, each bystander uses one up, and a stop is in play while
+    steps are left. The crowd's front gets steps for all moves, and a work's last stop is kept to
+    show whether it has any in the crowd.
+    """
+    work = [MUSEUM, "id_obra"]
+    ranked = moves.where(f"{RANK} <= size + n_moves")
+    asked = ranked.withColumn("position", F.greatest(RANK, F.lit(1)))
+    aims = insertion_points(settle_inserts(asked, [MUSEUM], "seq"), [MUSEUM])
+    movers = matched(tours, ranked, work).groupBy(*work)
+    movers = movers.agg(F.max_by("seq", F.struct(RANK, "seq")).alias("last_own"))
+
+    stops = with_position(tours, [MUSEUM], [RANK, "seq"], "position")
+    for table, key in ((aims, [MUSEUM, "position"]), (movers, work), (shapes, [MUSEUM])):
+        stops = lookup(stops, table, key)
+    steps = f"coalesce(n_inserts, 0) + if(position = greatest(top, 1), {MAX_GAIN} * n_moves, 0)"
+    stops = checkpoint(stops.selectExpr(*_STOP, "position", "top", "last_own", f"{steps} AS steps"))
+
+    # Steps cannot run below zero, so those left are the running balance above its lowest so far.
+    stops = running(stops, [MUSEUM], ["position"], balance=(F.sum, "steps - int(last_own IS NULL)"))
+    stops = checkpoint(stops.fillna(0, ["balance"]))
+    stops = running(stops, [MUSEUM], ["position"], lowest=(F.min, "balance"))
+    in_play = "coalesce(steps > 0 OR balance > lowest OR seq = last_own, false)"
+    return stops.selectExpr(*_STOP, "top", f"{in_play} AS in_play")
+
+
 def _replay_whole(rows: Iterator) -> Iterator[tuple]:
     stored, opener = _up_to_first_move(rows)
     tour = open_tour(stored, (opener.seq, opener.id_obra), opener.orden_recomendado)

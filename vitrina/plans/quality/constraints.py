@@ -1,4 +1,4 @@
-"""Reports on the rules declared in ``vitrina.schema``. A new rule there is checked here unasked."""
+"""Reports on the rules declared in ``vitrina.schema``."""
 
 from __future__ import annotations
 

@@ -109,19 +109,18 @@ def _price_runs(db: Dataset) -> DataFrame:
     the date's midnight and had not expired, so an older price returns when an offer ends. It can
     change only on a version's first whole day or after its last, and is looked up on those alone.
     """
-    turning_points = """inline(array_distinct(flatten(transform(tarifas, v -> array(
-        struct(v.tipo_ticket, date(v.fecha_inicio - INTERVAL 1 MICROSECOND) + 1 AS desde),
-        struct(v.tipo_ticket, v.fecha_fin + 1 AS desde))))))"""
+    versions = "filter(tarifas, v -> v.tipo_ticket = tipo_ticket AND v.precio IS NOT NULL)"
+    turning_points = """array_distinct(array_compact(flatten(transform(versions,
+        v -> array(date(v.fecha_inicio - INTERVAL 1 MICROSECOND) + 1, v.fecha_fin + 1)))))"""
     # Versions compare by their fields in declared order: start first, then price.
-    in_force = """array_max(filter(tarifas, v -> v.tipo_ticket = tipo_ticket
-        AND v.precio IS NOT NULL
-        AND v.fecha_inicio <= CAST(desde AS TIMESTAMP_NTZ)
+    in_force = """array_max(filter(versions, v -> v.fecha_inicio <= CAST(desde AS TIMESTAMP_NTZ)
         AND coalesce(v.fecha_fin >= desde, true))).precio"""
     by_date = Window.partitionBy(*_PRICE_LIST).orderBy("desde")
     return (
         db.stored(MUSEUMS)
-        .selectExpr("id_museo", "tarifas", turning_points)
-        .dropna(subset=["tipo_ticket", "desde"])
+        .withColumn("tipo_ticket", F.explode(F.array_distinct("tarifas.tipo_ticket")))
+        .selectExpr(*_PRICE_LIST, f"{versions} AS versions")
+        .withColumn("desde", F.explode(F.expr(turning_points)))
         .selectExpr(*_PRICE_LIST, "desde", f"{in_force} AS precio")
         .withColumn("before", F.lag("precio").over(by_date))
         .where("precio IS DISTINCT FROM before")

@@ -23,8 +23,8 @@ class Dataset:
 
     Jobs that only read also take DataFrames by table name, such as tables of a catalog.
     ``inbox`` is an optional second folder of ``<table>.parquet`` with newly arrived requests.
-    With ``verify``, files that no snapshot vouches for are compared with their declaration before
-    they are read; Spark alone would fill a missing column with nulls.
+    With ``verify``, delivered files are compared with their declaration before they are read;
+    Spark alone would fill a missing column with nulls.
     """
 
     def __init__(
@@ -64,9 +64,8 @@ class Dataset:
         """Every row of a table as delivered: stored, pending and repeated."""
         if name not in self._opened:
             parts = self.parts(name)
-            trusted = self._published[name].paths if name in self._published else ()
             if self._strict and name in TABLES:
-                for path in parts.paths[len(trusted) :]:
+                for path in parts.delivered:
                     self._verify(TABLES[name], path)
             self._opened[name] = parts.read(self.spark)
         return self._opened[name]

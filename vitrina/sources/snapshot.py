@@ -21,6 +21,7 @@ from vitrina.sources import files
 from vitrina.sources.parallel import map_concurrently
 
 MANIFEST = "_manifest.json"
+_ATTEMPT = "/attempt-"
 
 Tables = Mapping[str, DataFrame]
 
@@ -34,6 +35,11 @@ class Parts:
     schema: StructType
     paths: tuple[str, ...]
 
+    @property
+    def delivered(self) -> list[str]:
+        """The locations that came from outside rather than from a job."""
+        return [path for path in self.paths if _ATTEMPT not in path]
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
             return spark.createDataFrame([], self.schema).limit(0)
@@ -94,7 +100,7 @@ def publish(
         return published
 
     folder = files.qualified(spark, folder)
-    attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
+    attempt = f"{folder}{_ATTEMPT}{uuid.uuid4().hex}"
 
     def write(table: tuple[str, DataFrame]) -> tuple[str, Parts]:
         name, rows = table

@@ -33,8 +33,8 @@ def read_feed(db: Dataset, table: Table, files_per_batch: int | None = None) ->
         folder, name = path.rsplit("/", 1)
         return db.spark.readStream.load(f"{folder}/{{{name}}}", "parquet", table.schema, **options)
 
-    paths = [*db.parts(table.name).paths, f"{db.folder}/{table.name}.parquet"]
-    return stack(map(read, dict.fromkeys(paths)))
+    paths = [files.existing(db.spark, path) for path in db.parts(table.name).paths]
+    return stack(map(read, dict.fromkeys([*paths, f"{db.folder}/{table.name}.parquet"])))
 
 
 def run_stream(stream: DataFrame, journal: Journal, apply: Batch, every: str | None) -> None:
