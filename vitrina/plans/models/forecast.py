@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.plans.tickets.revenue import daily_sales
-from vitrina.plans.tickets.terms import is_closed, museum_closures
+from vitrina.plans.tickets.terms import museum_closures
 from vitrina.schema.tables import TICKETS
 from vitrina.sources.dataset import Dataset, Source
 
@@ -48,7 +48,7 @@ def forecast_daily_tickets(
             "fecha",
             "offset",
             "coalesce(sold[offset], 0) AS actual",
-            f"{is_closed('fecha')} AS closed",
+            "exists(closures, c -> unix_date(fecha) BETWEEN c.first AND c.last) IS TRUE AS closed",
         )
     )
 

@@ -29,7 +29,11 @@ def annual_visits(
         .groupBy("id_museo", F.year("fecha").alias("anio"))
         .agg(F.sum("visits").alias("visits"))
     )
-    years = every_value(yearly, "anio") if year is None else F.array(F.lit(year))
+    if year is None:
+        yearly = checkpoint(yearly)
+        years = every_value(yearly, "anio")
+    else:
+        years = F.array(F.lit(year))
     return (
         only(db.stored(MUSEUMS), id_museo=museum_id)
         .select("id_museo", F.explode(years).alias("anio"))

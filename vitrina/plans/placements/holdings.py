@@ -18,19 +18,24 @@ def holdings_value_by_year(
 ) -> DataFrame:
     """Number and value of the works in each museum's collections at every year end.
 
-    A work with several placements in force on 31 December counts once, by the latest.
+    A work with several placements in force on 31 December counts once, by the latest. Only such
+    contested placements are compared year by year; the others go straight into the totals.
     """
     placements = Dataset(spark, source).stored(PLACEMENTS)
-    latest_first = Window.partitionBy("id_obra", "anio").orderBy(
-        F.desc("fecha_inicio"), F.desc("seq")
+    spans = placements.dropna(subset=["id_obra", "id_museo_coleccion"]).withColumns(
+        {"first": F.year("fecha_inicio"), "last": last_year_end("fecha_fin", last_year)}
+    )
+    by_start = Window.partitionBy("id_obra").orderBy("first", "last")
+    reach = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    contested = (reach >= F.col("first")) | (F.lead("first").over(by_start) <= F.col("last"))
+    years = (
+        _latest_per_work(spans.where("first <= last"), "first", "last")
+        .withColumn("contested", F.coalesce(contested, F.lit(False)))
+        .withColumn("anio", F.explode(F.sequence("first", "last")))
     )
     return (
-        placements.dropna(subset=["id_obra", "id_museo_coleccion"])
-        .withColumn("last_year", last_year_end("fecha_fin", last_year))
-        .where("year(fecha_inicio) <= last_year")
-        .withColumn("anio", F.expr("explode(sequence(year(fecha_inicio), last_year))"))
-        .withColumn("nth", F.row_number().over(latest_first))
-        .where("nth = 1")
+        years.where("NOT contested")
+        .unionByName(_latest_per_work(years.where("contested"), "anio"))
         .groupBy("id_museo_coleccion", "anio")
         .agg(
             F.count("*").alias("n_obras"),
@@ -38,3 +43,12 @@ def holdings_value_by_year(
             total("valor_obra").alias("valor_total"),
         )
     )
+
+
+def _latest_per_work(placements: DataFrame, *years: str) -> DataFrame:
+    """Each work's latest placement for the same years. Spark drops the rest before it shuffles."""
+    latest_first = Window.partitionBy("id_obra", *years).orderBy(
+        F.desc("fecha_inicio"), F.desc("seq")
+    )
+    ranked = placements.withColumn("nth", F.row_number().over(latest_first))
+    return ranked.where("nth = 1").drop("nth")

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from vitrina.defaults import REPORT_YEAR
 from vitrina.functions.dates import in_period
 from vitrina.functions.money import total
-from vitrina.plans.tickets.terms import is_closed, museum_closures
+from vitrina.plans.tickets.terms import museum_closures
 from vitrina.plans.views import every_value, only
 from vitrina.schema.tables import MUSEUMS, TICKETS
 from vitrina.sources.dataset import Dataset, Source
+from vitrina.sources.scratch import checkpoint
 
 _SOLD_ON = "fecha_hora_ticket"
 
@@ -111,19 +112,20 @@ def revenue_per_open_day(spark: SparkSession, source: Source) -> DataFrame:
     Every museum gets a row for every month in which any ticket was sold.
     """
     db = Dataset(spark, source)
-    monthly = _sales_per(db.stored(TICKETS), F.trunc(_SOLD_ON, "month").alias("mes"))
-    weekdays = "filter(horario, h -> h.hora_apertura <= h.hora_cierre).dia"
-    days = "sequence(mes, last_day(mes))"
-    scheduled = f"filter({days}, d -> array_contains(weekdays, weekday(d) + 1))"
-    lost = f"size(filter(scheduled, d -> {is_closed('d')}))"
+    monthly = checkpoint(_sales_per(db.stored(TICKETS), F.trunc(_SOLD_ON, "month").alias("mes")))
+    opens = "h.dia BETWEEN 1 AND 7 AND h.hora_apertura <= h.hora_cierre"
+    lost_to_closure = _scheduled_days("greatest(shut.first, first)", "least(shut.last, last)")
+    lost = f"""aggregate(filter(closures, shut -> shut.first <= last AND first <= shut.last),
+        0L, (lost, shut) -> lost + {lost_to_closure})"""
     calendar = (
         db.stored(MUSEUMS)
+        .withColumn("weekdays", F.expr(f"array_distinct(filter(horario, h -> {opens}).dia)"))
         .join(museum_closures(db), "id_museo", "left")
-        .withColumn("weekdays", F.expr(weekdays))
         .withColumn("mes", F.explode(every_value(monthly, "mes")))
-        .withColumn("scheduled", F.expr(scheduled))
-        .withColumn("days_lost", F.expr(lost).cast("long"))
-        .selectExpr("id_museo", "mes", "size(scheduled) - days_lost AS days_open", "days_lost")
+        .withColumns({"first": F.unix_date("mes"), "last": F.unix_date(F.last_day("mes"))})
+        .selectExpr("*", f"{_scheduled_days('first', 'last')} AS scheduled", f"{lost} AS days_lost")
+        .fillna(0, ["scheduled", "days_lost"])
+        .selectExpr("id_museo", "mes", "scheduled - days_lost AS days_open", "days_lost")
     )
     return (
         calendar.join(monthly.drop("n_tickets"), ["id_museo", "mes"], "left")
@@ -166,6 +168,12 @@ def _sales_per(tickets: DataFrame, period: Column) -> DataFrame:
     )
 
 
+def _scheduled_days(first: str, last: str) -> str:
+    """SQL that counts the days on ``weekdays`` between two day numbers. Day 0 is weekday 4."""
+    occurrences = f"floor(({last} + 4 - dia) / 7) - floor(({first} + 3 - dia) / 7)"
+    return f"aggregate(weekdays, 0L, (days, dia) -> days + {occurrences})"
+
+
 def _period(mode: str) -> Column:
     if mode in ("dia", "mes"):
         return F.col(_SOLD_ON)

@@ -71,12 +71,6 @@ def museum_closures(db: Dataset) -> DataFrame:
     return closures(db).groupBy("id_museo").agg(F.expr("collect_list((first, last)) AS closures"))
 
 
-def is_closed(day: str) -> str:
-    """A SQL condition: whether one of the row's ``closures`` covers the date. Never null."""
-    covers = f"shut.first <= unix_date({day}) AND unix_date({day}) <= shut.last"
-    return f"coalesce(exists(closures, shut -> {covers}), false)"
-
-
 def opening_hours(db: Dataset) -> DataFrame:
     """Each scheduled weekday cut into stretches ``[since, until)``, one per opening time.
 

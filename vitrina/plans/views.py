@@ -49,5 +49,8 @@ def only(rows: DataFrame, **wanted: int | str | None) -> DataFrame:
 
 
 def every_value(rows: DataFrame, period: str) -> Column:
-    """The distinct months or years in ``rows`` as one array, which the calendar keeps small."""
+    """The distinct months or years in ``rows`` as one array, which the calendar keeps small.
+
+    It is a subquery of its own, so ``rows`` should be checkpointed.
+    """
     return rows.agg(F.collect_set(period)).scalar()
