@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.messy import messy_tables
+from tests.support.messy import messy_tables, stretched
 from tests.support.tables import records, write_tables
 from vitrina import jobs
 from vitrina.operators.skew import MAX_GROUP_ROWS
@@ -39,12 +39,13 @@ def cramped(spark):
 
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
-    """The folder of a named dataset: a supplied one, or ``messy-<seed>``, which is generated."""
+    """The folder of a supplied dataset, or of one named ``messy-<seed>`` or ``extreme-<seed>``."""
 
     @cache
     def find(dataset):
-        if dataset.startswith("messy-"):
+        if dataset.startswith(("messy-", "extreme-")):
             tables = messy_tables(seed=int(dataset.split("-")[1]))
+            tables = stretched(tables) if dataset.startswith("extreme-") else tables
             return write_tables(tmp_path_factory.mktemp("messy"), **tables)
         return str(Path(os.environ["TEST_DATA_DIR"]) / dataset)
 

@@ -60,6 +60,23 @@ def messy_tables(seed):
     return {name: make.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def stretched(value, column=""):
+    """The same data with huge and negative ids, and some ranks and dates at their extremes."""
+    if isinstance(value, dict):
+        return {name: stretched(each, name) for name, each in value.items()}
+    if isinstance(value, list):
+        return [stretched(each, column) for each in value]
+    if value is None:
+        return None
+    if column == "seq" or column.startswith("id_"):
+        return (value if value % 2 else -value) * (2**50 + 1)
+    if column.startswith("orden") and value % 10 == 7:
+        return 2**62 if value % 20 == 7 else -(2**62)
+    if type(value) is date and value.toordinal() % 29 == 0:
+        return date(9999, 12, 30) if column.startswith("fecha_fin") else date(1400, 2, 28)
+    return value
+
+
 class _Maker(random.Random):
     def __init__(self, seed):
         super().__init__(seed)

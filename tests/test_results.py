@@ -40,7 +40,7 @@ SORTED_BY = {
 
 
 def cases(names):
-    cramped = [(job, "messy-2-cramped") for job in names if job in SIZE_AWARE]
+    cramped = [(job, "extreme-2-cramped") for job in names if job in SIZE_AWARE]
     return cramped + [(job, dataset) for job in names for dataset in DATASETS]
 
 
