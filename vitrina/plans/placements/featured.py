@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.graph import connected_components
 from vitrina.operators.history import BEFORE_ALL, extend_history, flag_back_dated
-from vitrina.operators.replay import next_wave, replay
-from vitrina.operators.running import running
-from vitrina.operators.skew import lookup, matched, stack
+from vitrina.operators.replay import replay
+from vitrina.operators.running import running, with_serial
+from vitrina.operators.skew import lookup, matched, split_by_size, stack
 from vitrina.plans.views import FEATURED, ROOM
 from vitrina.sources.scratch import checkpoint
 
@@ -32,14 +32,19 @@ _ROOM_NODE = f"xxhash64('room', {', '.join(ROOM)})"
 def admit_moves(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """The ``candidates`` that are accepted when applied to ``history`` in ``seq`` order.
 
-    Candidates must pass every rule that does not depend on other requests.
+    Candidates must pass every rule that does not depend on other requests. Clusters too large for
+    a task are cut into an earlier and a later half. Each half has fewer ties, so it tends to fall
+    apart into small clusters, and the later one is pruned by what the earlier one settled.
     """
-    history = history.select(*MOVE)
-    admitted, undecided = _admit_wave(candidates.select(*MOVE), history)
-    while undecided is not None:
-        current = checkpoint(extend_history(history, admitted, "id_obra", close_open=True))
-        made, undecided = _admit_wave(undecided.select(*MOVE), current)
+    history = current = history.select(*MOVE)
+    batches, admitted = [candidates], history.limit(0)
+    while batches:
+        made, entangled = _admit_small_clusters(batches.pop().select(*MOVE), current)
         admitted = checkpoint(admitted.unionByName(made))
+        if entangled is not None:
+            batches += reversed(_halves(entangled))
+        if batches:
+            current = checkpoint(extend_history(history, admitted, "id_obra", close_open=True))
     return admitted
 
 
@@ -72,7 +77,9 @@ def blocked_claims(requests: DataFrame, accepted: DataFrame, history: DataFrame)
     )
 
 
-def _admit_wave(moves: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _admit_small_clusters(
+    moves: DataFrame, history: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
     """The accepted moves, and those left undecided because their cluster is too large, if any."""
     moves = checkpoint(_not_bound_to_fail(moves, history))
     claims = moves.where(FEATURED)
@@ -80,11 +87,18 @@ def _admit_wave(moves: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFr
     clusters = connected_components(ties.selectExpr(f"{_WORK_NODE} AS src", f"{_ROOM_NODE} AS dst"))
     moves = lookup(moves.withColumn("node", F.expr(_WORK_NODE)), clusters, ["node"])
 
-    wave, undecided = next_wave(moves.where("component IS NOT NULL"), ["component"], ["seq"])
-    holders = _holders(history, wave.where(FEATURED)).withColumn("node", F.expr(_ROOM_NODE))
+    small, large = split_by_size(moves.where("component IS NOT NULL"), ["component"])
+    holders = _holders(history, small.where(FEATURED)).withColumn("node", F.expr(_ROOM_NODE))
     holders = lookup(holders, clusters, ["node"], "inner")
-    made = replay(stack([wave, holders]), ["component"], ["seq"], _make_moves, wave.schema)
-    return checkpoint(moves.where("component IS NULL").unionByName(made).select(*MOVE)), undecided
+    made = replay(stack([small, holders]), ["component"], ["seq"], _make_moves, small.schema)
+    return moves.where("component IS NULL").unionByName(made).select(*MOVE), large
+
+
+def _halves(moves: DataFrame) -> list[DataFrame]:
+    """The earlier and the later half of ``moves``."""
+    numbered = with_serial(moves, ["seq"], "nth")
+    is_early = F.col("nth") <= numbered.count() // 2
+    return [numbered.where(is_early), numbered.where(~is_early)]
 
 
 def _not_bound_to_fail(moves: DataFrame, history: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def co_exhibited_artists(spark: SparkSession, source: Source) -> DataFrame:
     the quieter is neither artist's busiest. The stays set aside are probed for the pairs found.
     """
     stays = _stays(Dataset(spark, source))
-    crowded = f"load > {isqrt(max_group_rows(spark))}"
+    crowded = f"load > {_crowd_size(spark)}"
     rooms = stays.groupBy(*ROOM).agg(F.count("*").alias("load"), F.max("first").alias("horizon"))
     rooms, n_crowded = checkpoint_counting(rooms, crowded)
     stays = lookup(stays, rooms, ROOM, "inner")
@@ -67,11 +67,25 @@ def _stays(db: Dataset) -> DataFrame:
 
 
 def _meetings(stays: DataFrame) -> DataFrame:
-    """Where and when artists meet. Open stays are followed up to their room's last start."""
-    starts = stays.withColumn("bin", F.expr(f"floor(first / {_BIN_DAYS})"))
+    """Where and when artists meet. Open stays are followed up to their room's last start.
+
+    The starts of a crowded room are salted, so that its comparisons spread over many tasks.
+    """
+    salts = f"ceil(load / {_crowd_size(stays.sparkSession)})"
+    starts = stays.selectExpr(
+        "*", f"floor(first / {_BIN_DAYS}) AS bin", f"pmod(xxhash64(artist), {salts}) + 1 AS salt"
+    )
     bins = f"sequence(floor(first / {_BIN_DAYS}), floor(least(last, horizon) / {_BIN_DAYS}))"
-    under_way = _as_other(stays.withColumn("bin", F.explode(F.expr(bins))), "bin")
-    return _that_meet(lookup(starts, under_way, [*ROOM, "bin"], "inner", "other_first <= first"))
+    under_way = stays.withColumn("bin", F.explode(F.expr(bins)))
+    under_way = under_way.withColumn("salt", F.explode(F.expr(f"sequence(1L, {salts})")))
+    cell = ["bin", "salt"]
+    pairs = lookup(starts, _as_other(under_way, *cell), [*ROOM, *cell], "inner")
+    return _that_meet(pairs.where("other_first <= first"))
+
+
+def _crowd_size(spark: SparkSession) -> int:
+    """The most stays of one room that a single task may compare with each other."""
+    return isqrt(max_group_rows(spark))
 
 
 def _meetings_sparing(stays: DataFrame, crowded: str) -> DataFrame:
