@@ -9,5 +9,6 @@ from pathlib import Path
 
 def equivalent_sql() -> dict[str, str]:
     """Every statement, by the name of its job."""
-    statements = sorted(Path(__file__).parent.glob("**/sql/*.sql"))
+    package = Path(__file__).parent
+    statements = sorted([*package.glob("plans/*/sql/*.sql"), *package.glob("streaming/sql/*.sql")])
     return {path.stem: path.read_text(encoding="utf-8") for path in statements}

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.session import is_local
+from vitrina.sources import files
+
+Save = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _ABSURD_BYTES = 10**100
@@ -34,6 +39,23 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Save]:
+    """A function that writes rows to the shared folder and reads them back, for use in one block.
+
+    Unlike a checkpoint, such a table can be read by column and has a measured size. The tables are
+    removed when the block ends, so checkpoint whatever is to outlive it.
+    """
+    with files.temporary_folder(spark, shared_folder(spark), job) as folder:
+
+        def save(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield save
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage.
 
