@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.columns import boxed, unboxed
+from vitrina.llm.jaccard.sets import Similarity
 from vitrina.llm.tasks import Columns, map_batches, map_texts, slices
 from vitrina.llm.toxicity.ordinal import OrdinalRegression, SparseRows, fit
 from vitrina.llm.toxicity.terms import TERM_BITS, Terms
@@ -25,6 +26,8 @@ from vitrina.sources.scratch import scratch_tables
 # A term is considered if its G statistic is this high, which chance gives one term in a thousand.
 _MIN_EVIDENCE = 10.8
 _L1_PENALTY = 0.5
+_DENSITY_WORDS = 250
+_SKETCH_SHINGLES = 2
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,8 @@ def train_severity_model(
     many equally large grades, by how densely they hold the terms typical of toxic ones.
 
     Labels that are null or negative or name no document are ignored. A document with several
-    labels has the highest, and an id with several texts one of them. Unless there are both
-    harmless and toxic examples, the model finds every text harmless.
+    labels has the highest, and copies of a text count once. Unless there are both harmless and
+    toxic examples, the model finds every text harmless.
     """
     valid = labels.where("grade >= 0").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     known = valid.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -68,9 +71,8 @@ def train_severity_model(
         mildest, worst = sample.agg(F.min("grade"), F.max("grade")).first()
         if mildest != 0 or worst == 0:
             return SeverityModel(np.empty(0, np.int64), OrdinalRegression(np.empty(0), np.array([np.inf])))
-        examples = docs.select("doc_id", "text").join(broadcast_if_few(sample, max_rows), "doc_id")
-        examples = examples.groupBy("doc_id", "grade").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
-        examples = save(examples)
+        labelled = docs.select("doc_id", "text").join(broadcast_if_few(sample, max_rows), "doc_id")
+        examples = save(_without_copies(labelled))
         terms = _telling_terms(save(_term_counts(examples)), max_terms)
         features, grades = _collected(examples, terms)
 
@@ -105,13 +107,27 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, *, cutoff: float = 0.5) ->
     return docs.where(model.exceedance(F.col("text"))[0] <= cutoff)
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One ``text`` per ``grade`` and ``sketch``, which copies and most near copies have in common.
+
+    Otherwise every word of one much-copied toxic text would look like a sign of toxicity.
+    """
+
+    def sketches(texts: pa.Array) -> list[int]:
+        sets = map(Similarity().shingles, texts.cast(pa.binary()).to_pylist())
+        return [int(shingles[:_SKETCH_SHINGLES].sum()) >> 1 for shingles in sets]
+
+    sketched = labelled.withColumn("sketch", map_texts(F.col("text"), sketches, "long"))
+    return sketched.groupBy("sketch", "grade").agg(F.expr("coalesce(max(text), '') AS text"))
+
+
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """For each text and term, the square root of its occurrences per hundred words."""
+    """The square root of each term's density in each text, damped for short texts."""
     wanted = np.zeros(1 << TERM_BITS, dtype=bool)
     wanted[terms] = True
     found = Terms(texts)
     rows, hashes, counts = found.counts(wanted)
-    values = np.sqrt(100 * counts / (found.n_words[rows] + 20))
+    values = np.sqrt(counts * _DENSITY_WORDS / (found.n_words[rows] + _DENSITY_WORDS))
     return SparseRows(rows, np.searchsorted(terms, hashes), values, (len(texts), len(terms)))
 
 
@@ -144,18 +160,18 @@ def _telling_terms(counts: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _collected(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The features and grades of the examples, in the order of their ids."""
+    """The features and grades of the examples, in an order that partitioning does not change."""
 
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
         for run in slices(batch["text"]):
             found = _features(batch["text"][run], terms)
             offsets = np.searchsorted(found.rows, np.arange(found.shape[0] + 1)).astype(np.int32)
             cells = (pa.ListArray.from_arrays(offsets, each) for each in (found.columns, found.values))
-            yield batch["turn"][run], batch["grade"][run], *cells
+            yield batch["sketch"][run], batch["grade"][run], *cells
 
-    ordered = examples.select(F.xxhash64("doc_id").alias("turn"), "grade", "text")
-    described = map_batches(ordered, describe, "turn long, grade int, columns array<long>, values array<double>")
-    table = described.toArrow().sort_by("turn").combine_chunks()
+    schema = "sketch long, grade int, columns array<int>, values array<double>"
+    table = map_batches(examples, describe, schema).toArrow()
+    table = table.sort_by([("sketch", "ascending"), ("grade", "ascending")]).combine_chunks()
     rows = pc.list_parent_indices(table["columns"]).to_numpy()
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
     return SparseRows(rows, columns, values, (len(table), len(terms))), table["grade"].to_numpy()
