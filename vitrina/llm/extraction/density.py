@@ -54,6 +54,7 @@ def main_text(html: str) -> str:
     path = _path_to_body(densest)
     threshold = min(density[node] for node in path)
     content = _whole_article(path)
+    on_path = set(_path_to_body(content) + path)
 
     def is_content(node: Node) -> bool:
         if node is content:
@@ -66,7 +67,6 @@ def main_text(html: str) -> str:
         rivals = sums.get(node, 0) >= _RIVAL_SHARE * sums[densest] and len(node.children) > 1
         return density[node] >= threshold and (alike or rivals)
 
-    on_path = set(path)
     blocks, waiting = [], [(body, False)]
     while waiting:
         node, selected = waiting.pop()
@@ -75,7 +75,7 @@ def main_text(html: str) -> str:
         selected = selected or is_content(node)
         if selected and node.tag == TEXT:
             blocks.append(node.text)
-        if selected or density[node] >= threshold:
+        if selected or node in on_path or density[node] >= threshold:
             waiting += [(child, selected) for child in reversed(node.children)]
     return "\n\n".join(blocks)
 
@@ -100,10 +100,14 @@ def _path_to_body(node: Node) -> list[Node]:
 
 
 def _whole_article(path: list[Node]) -> Node:
-    """The article that the densest subtree lies in; without one, the text around a dense list."""
-    articles = [node for node in path if node.is_article]
-    if articles:
-        return articles[-1]
+    """The article that the densest subtree lies in or mostly consists of, or else that subtree.
+
+    A list or table is taken together with the text around it.
+    """
+    around = [node for node in path if node.is_article]
+    within = [node for node in path[0].walk() if node.is_article and 2 * node.chars >= path[0].chars]
+    if around or within:
+        return around[-1] if around else within[0]
     return next(node for node in path if node.tag not in _LISTS_AND_TABLES)
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 TEXT = "#text"
 
@@ -41,6 +42,18 @@ _AROUND_WORDS = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A tag with its attributes, a comment or a declaration. One that is not closed runs to the end of
+# the page, as in a browser, so nothing is ever scanned twice.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+_END_OF_RAW_TEXT = {
+    tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")
+}
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{20,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -73,11 +86,23 @@ class Node:
 
 def parse(html: str) -> Node:
     """The body of ``html``. Unclosed and stray tags are tolerated, and any depth is."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        position = markup.end()
+        tag = (markup[2] or "").lower()
+        if markup[1]:
+            builder.end(tag)
+        elif tag in _UNREAD and markup[3].endswith("/"):
+            continue
+        elif tag in _END_OF_RAW_TEXT:
+            position = _END_OF_RAW_TEXT[tag].search(html, position).start()
+        elif tag:
+            pairs = _ATTRIBUTE.findall(markup[3])
+            builder.start(tag, {name.lower(): "".join(value) for name, *value in pairs})
+    builder.add_text(html[position:])
     builder.end_text()
-    body = builder.open[0][1]
+    body = builder.open[0].block
     _total(body)
     for node in body.walk():
         node.children = [child for child in node.children if not _surrounds(child, body)]
@@ -106,17 +131,24 @@ def _total(body: Node) -> None:
         node.holds_main |= node.is_article and node.holds_title
 
 
-class _TreeBuilder(HTMLParser):
+class _OpenElement(NamedTuple):
+    """An element whose end is still to come, and the ``block`` that it is or lies in."""
+
+    tag: str
+    block: Node
+    in_article: bool
+    is_unread: bool
+
+
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
-        # The open elements: tag, the block they are or lie in, and whether in an article or unread.
-        self.open: list[tuple[str, Node, bool, bool]] = [("body", Node("body"), False, False)]
-        self._n_open: Counter[str] = Counter()
+        self.open = [_OpenElement("body", Node("body"), in_article=False, is_unread=False)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._tags = self._links = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, given: dict[str, str]) -> None:
         if tag in _IMPLICIT:
             return
         if tag in _VOID:
@@ -126,7 +158,6 @@ class _TreeBuilder(HTMLParser):
             self._close_implied(tag)
         elif tag == "a":
             self._close_inline("a")
-        given = {name: value or "" for name, value in attrs}
         _, block, in_article, unread = self.open[-1]
         unread = unread or tag in _UNREAD or (bool(given) and _is_invisible(given))
         if tag in _BLOCKS:
@@ -135,25 +166,26 @@ class _TreeBuilder(HTMLParser):
         else:
             self._tags += 1
             self._links += tag == "a"
-        self.open.append((tag, block, in_article or block.is_article, unread))
-        self._n_open[tag] += 1
+        self._depths[tag].append(len(self.open))
+        self.open.append(_OpenElement(tag, block, in_article or block.is_article, unread))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _UNREAD:
             self._close(tag)
         else:
             self._close_inline(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self.open[-1][3]:
+    def add_text(self, data: str) -> None:
+        if data and not self.open[-1].is_unread:
+            data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
+            self._link_chars += len(data.strip()) if self._depths["a"] else 0
             self._after_break = self._after_break and data.isspace()
 
     def end_text(self) -> None:
         """Turn the text read since the last block boundary into a node."""
         if text := " ".join("".join(self._pieces).split()):
-            block = self.open[-1][1]
+            block = self.open[-1].block
             run = Node(TEXT, block, text=text, chars=len(text), tags=self._tags, links=self._links)
             run.link_chars = min(self._link_chars, len(text))
             block.children.append(run)
@@ -171,27 +203,22 @@ class _TreeBuilder(HTMLParser):
 
     def _close_implied(self, tag: str) -> None:
         self.end_text()
-        if not self.open[-1][3] or tag == "p":
+        if not self.open[-1].is_unread or tag == "p":
             self._close("p")
-        while self.open[-1][1].tag in _ENDED_BY.get(tag, ()):
-            self._close(self.open[-1][1].tag)
+        while self.open[-1].block.tag in _ENDED_BY.get(tag, ()):
+            self._close(self.open[-1].block.tag)
 
     def _close_inline(self, tag: str) -> None:
         """An inline end tag ends no block."""
-        for open_tag, *_ in reversed(self.open) if self._n_open[tag] else ():
-            if open_tag == tag:
-                self._close(tag)
-            if open_tag == tag or open_tag in _BLOCKS:
-                return
+        if self._depths[tag] and self.open[self._depths[tag][-1]].block is self.open[-1].block:
+            self._close(tag)
 
     def _close(self, tag: str) -> None:
-        closed = None
-        while self._n_open[tag] and closed != tag:
-            closed = self.open[-1][0]
-            if closed in _BLOCKS:
+        depth = self._depths[tag][-1] if self._depths[tag] else len(self.open)
+        while len(self.open) > depth:
+            if self.open[-1].tag in _BLOCKS:
                 self.end_text()
-            self.open.pop()
-            self._n_open[closed] -= 1
+            self._depths[self.open.pop().tag].pop()
 
 
 def _block(tag: str, attributes: dict[str, str], parent: Node, in_article: bool) -> Node:
