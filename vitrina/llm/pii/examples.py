@@ -18,8 +18,8 @@ from vitrina.llm.pii.patterns import Span, luhn_sum
 _FORMS = {
     "email": [
         "(|email |mail: |contact |write to )«{box}@(|{word}.|{word}#.){word}.{tld}»",
-        "(|email |contact )«{box} (at|AT) {word} (dot|DOT) {tld}»",
-        "(|email |contact )«{word} dot {word} at {word} dot {tld}»",
+        "«{word}(||##) (at|at|AT) {word} (dot|dot|DOT) {tld}»",
+        "«{word} dot {word} at {word} dot {tld}»",
         "(|email: )«{box}( |)[at]( |){word}( |)[dot]( |){tld}»",
         "(|email: )«{box} @ {word}.{tld}»",
     ],

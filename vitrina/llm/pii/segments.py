@@ -87,7 +87,7 @@ class Lattice:
         self._outlines = _running(self._joint * powers)
         self._digits, self._chars = _running(digits), _running(length)
         self._octets, self._anchors = _running(octet), _running(anchor)
-        self._cues = _running(cue * self._word)
+        self._cues = _running(cue * self._word * powers)
         # Luhn sums for segments that end after an even and after an odd number of digits.
         ends_even = self._digits[1:] % 2 == 0
         self._luhn = np.stack([_running(np.where(ends_even == even, luhn_last, luhn_inner)) for even in (True, False)])
@@ -118,6 +118,7 @@ class Lattice:
         parity = (self._digits[end] % 2).astype(np.intp)
         passes_luhn = (self._luhn[parity, end] - self._luhn[parity, start]) % 10 == 0
         cue, lead_in = self._cue_before[start], self._lead_in[start]
+        cues = self._sequence(self._cues, start, end)
         glued_on = self._joint[start] % 2
         templates = [
             (n_tokens * 0,),
@@ -129,7 +130,8 @@ class Lattice:
             (n_digits, passes_luhn),
             (outline, total(self._octets)),
             (outline, total(self._chars) // 4),
-            (n_tokens, total(self._cues)),
+            (n_tokens, cues),
+            (outline, cues),
             (cue, lead_in),
             (cue, outline),
             (cue, self._word[start - 1]),
@@ -150,7 +152,7 @@ class Lattice:
             (self._joint[end],),
             (self._joint[end], self._joint[end + 1]),
         ]
-        features = np.empty((len(templates), len(start)), dtype=np.intp)
+        features = np.empty((len(templates), len(start)), dtype=np.int32)
         for number, values in enumerate(templates):
             mixed = np.full(len(start), number + 1, dtype=np.uint64)
             for value in values:

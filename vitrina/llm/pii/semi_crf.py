@@ -19,6 +19,7 @@ from vitrina.llm.pii.segments import MAX_TOKENS, N_FEATURE_SLOTS, Lattice, Passa
 # Label 0 marks a token outside every entity.
 _OUTSIDE = 0
 _IMPOSSIBLE = -1e4
+_NEGLIGIBLE_PROBABILITY = 1e-3
 # How many tokens are scored at once, which bounds memory.
 _BATCH_TOKENS = 4096
 _TRAINING_BATCH_TOKENS = 1024
@@ -98,8 +99,7 @@ def fit(
     random = np.random.default_rng(0)
     for _ in range(epochs):
         for number in random.permutation(len(lessons)):
-            slots = lessons[number].slots
-            by_slot, by_transition = lessons[number].gradient(model)
+            slots, by_slot, by_transition = lessons[number].gradient(model)
             seen_weights[slots] += by_slot**2
             weights[slots] -= learning_rate * by_slot / np.sqrt(seen_weights[slots])
             seen_transitions += by_transition**2
@@ -113,8 +113,7 @@ class _Lesson:
     def __init__(self, batch: Sequence[tuple[Passage, Sequence[Span]]], kinds: tuple[str, ...]):
         self._lattice = Lattice([passage for passage, _ in batch])
         self._steps = range(self._lattice.n_steps)
-        self._segments = where, features = self._lattice.segments(self._steps)
-        self.slots, self._slot_numbers = np.unique(features.ravel(), return_inverse=True)
+        self._segments = where, _ = self._lattice.segments(self._steps)
 
         number = np.full((len(batch), len(self._steps), MAX_TOKENS), -1)
         number[where] = np.arange(len(where[0]))
@@ -133,19 +132,20 @@ class _Lesson:
                     free = last + 1
             np.add.at(self._true_transitions, (labels, [*labels[1:], _OUTSIDE]), 1)
 
-    def gradient(self, model: SemiCrf) -> tuple[np.ndarray, np.ndarray]:
-        """Expected less observed counts, for the weights at ``slots`` and for the transitions."""
+    def gradient(self, model: SemiCrf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected less observed counts: the feature slots, their counts, and the transitions'."""
         where, features = self._segments
         scores = model.scores(self._lattice, self._steps, self._segments)
         segments, transitions = expectations(scores, model.transitions)
         surplus = segments[where][:, 1:] - self._true_segments
-        by_slot = np.empty((len(self.slots), surplus.shape[1]), dtype=np.float32)
-        for kind, values in enumerate(surplus.T):
-            by_slot[:, kind] = np.bincount(self._slot_numbers, np.tile(values, len(features)))
+        misjudged, kinds = np.nonzero(np.abs(surplus) > _NEGLIGIBLE_PROBABILITY)
+        slots, numbers = np.unique(features[:, misjudged], return_inverse=True)
+        by_slot = np.zeros((len(slots), surplus.shape[1]), dtype=np.float32)
+        np.add.at(by_slot, (numbers, kinds), surplus[misjudged, kinds])
         by_transition = transitions - self._true_transitions
         # Staying outside scores nothing, so the text between passages cannot matter.
         by_transition[_OUTSIDE, _OUTSIDE] = 0
-        return by_slot, by_transition
+        return slots, by_slot, by_transition
 
 
 def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
