@@ -41,15 +41,15 @@ class OrdinalRegression:
 
 
 def fit(
-    features: SparseRows, grades: np.ndarray, n_grades: int, penalties: np.ndarray, steps: int = 400
+    features: SparseRows, grades: np.ndarray, penalty: float, steps: int = 400
 ) -> OrdinalRegression:
-    """Maximise the likelihood of ``grades`` less an L1 penalty for each weight, by proximal Adam.
+    """Maximise the likelihood of ``grades`` less an L1 ``penalty`` on the weights, by proximal Adam.
 
     The thresholds are kept in order by learning the first and the logarithms of the gaps.
     """
     n_weights = features.shape[1]
-    parameters = np.zeros(n_weights + n_grades - 1)
-    shrinkage = np.concatenate([penalties, np.zeros(n_grades - 1)])
+    parameters = np.zeros(n_weights + grades.max())
+    shrinkage = np.where(np.arange(len(parameters)) < n_weights, penalty, 0)
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
         gradient = _gradient(parameters, features, grades)

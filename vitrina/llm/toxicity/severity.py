@@ -61,25 +61,23 @@ def train_severity_model(
     many equally large grades, by how densely they hold the terms typical of toxic ones.
 
     Labels that are null or negative or name no document are ignored. A document with several
-    labels has the highest, and copies of a text count once. Unless there are both harmless and
-    toxic examples, the model finds every text harmless.
+    labels has the highest, and copies of a text count once. If no term tells toxic examples
+    from harmless ones, as when either kind is missing, the model finds every text harmless.
     """
     valid = labels.where("grade >= 0").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     known = valid.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     with scratch_tables(docs.sparkSession, "toxicity") as save:
         sample = save(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-        mildest, worst = sample.agg(F.min("grade"), F.max("grade")).first()
-        if mildest != 0 or worst == 0:
-            return SeverityModel(np.empty(0, np.int64), OrdinalRegression(np.empty(0), np.array([np.inf])))
         labelled = docs.select("doc_id", "text").join(broadcast_if_few(sample, max_rows), "doc_id")
         examples = save(_without_copies(labelled))
         terms = _telling_terms(save(_term_counts(examples)), max_terms)
+        if len(terms) == 0:
+            return SeverityModel(terms, OrdinalRegression(np.empty(0), np.array([np.inf])))
         features, grades = _collected(examples, terms)
 
     if toxic_grades is not None:
         grades = _graded_by_density(features, grades > 0, toxic_grades)
-    penalties = np.full(len(terms), _L1_PENALTY)
-    return SeverityModel(terms, fit(features, grades, grades.max() + 1, penalties))
+    return SeverityModel(terms, fit(features, grades, _L1_PENALTY))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, *, cutoff: float = 0.5) -> DataFrame:
@@ -179,7 +177,6 @@ def _collected(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.n
 
 def _graded_by_density(features: SparseRows, is_toxic: np.ndarray, n_grades: int) -> np.ndarray:
     """Rank the toxic rows by the score of a yes-or-no model, and cut the ranking into grades."""
-    penalties = np.full(features.shape[1], _L1_PENALTY)
-    scores = features.times(fit(features, is_toxic.astype(int), 2, penalties).weights)
+    scores = features.times(fit(features, is_toxic.astype(int), _L1_PENALTY).weights)
     cuts = np.quantile(scores[is_toxic], np.arange(1, n_grades) / n_grades)
     return np.where(is_toxic, 1 + np.searchsorted(cuts, scores), 0)
