@@ -47,6 +47,8 @@ def folder_of(tmp_path_factory):
             tables = messy_tables(seed=int(dataset.split("-")[1]))
             tables = stretched(tables) if dataset.startswith("extreme-") else tables
             return write_tables(tmp_path_factory.mktemp("messy"), **tables)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
         return str(Path(os.environ["TEST_DATA_DIR"]) / dataset)
 
     return find
