@@ -22,7 +22,6 @@ from vitrina.sources.scratch import Save
 
 # Frequent shingles only steer which parts of a set are used; no link depends on this list.
 _MAX_FREQUENT_SHINGLES = 500_000
-_FREQUENT_IN_BATCH = 3
 
 
 def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -69,8 +68,7 @@ def _frequent_slots(texts: DataFrame, similarity: Similarity) -> np.ndarray:
         shingles = [similarity.shingles(text.as_py()) for text in batch["text"].unique()]
         shingles = np.concatenate(shingles).view(np.int64)
         shingles.sort()
-        later = shingles[_FREQUENT_IN_BATCH - 1 :]
-        yield np.unique(later[later == shingles[: len(later)]], return_counts=True)
+        yield np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
 
     counts = map_batches(texts, recurring, "shingle long, n long").groupBy("shingle")
     ranked = counts.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle")

@@ -47,7 +47,7 @@ class Similarity:
 def part_signatures(shingles: np.ndarray, ratio: tuple[int, int], frequent: np.ndarray) -> np.ndarray:
     """Hashes of parts of a set, of which every set that links with it has at least one too.
 
-    Two linked sets differ in at most d shingles. Cut the range of hashes into more than d parts,
+    Two linked sets differ in at most d shingles. Cut the range of hashes into at least 2d + 1 parts,
     and they agree on all parts but d. So they agree on one of their first d + 1 parts, in any order
     that depends only on what a part holds. Parts with the most rare shingles come first, so that
     boilerplate brings no documents together. Sets are cut alike if the smaller one's size has the
@@ -60,7 +60,7 @@ def part_signatures(shingles: np.ndarray, ratio: tuple[int, int], frequent: np.n
     signatures = [np.empty(0, np.uint64)]
     for band in range(max(1, (-(-size * shared // total)).bit_length()), size.bit_length() + 1):
         largest = (1 << band) - 1
-        n_parts = largest * (total - shared) // shared * 5 // 4 + 1
+        n_parts = 2 * (largest * (total - shared) // shared) + 1
         parts = np.arange(n_parts, dtype=np.uint64)
         cuts = np.append(np.searchsorted(shingles, parts * ((2**64 - 1) // n_parts)), size)
         hashes = np.diff(sums[cuts]) + scramble(parts + (band << 48))
