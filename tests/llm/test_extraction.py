@@ -38,7 +38,9 @@ def test_only_the_article_is_kept(layout):
     for seed in range(40):
         rng = random.Random(seed)
         title, *paragraphs = (
-            " ".join(random_words(rng, length)) for length in [3, 60, 1, *rng.choices([2, 40], k=seed % 6)]
+            " ".join(random_words(rng, length)) for length in [
+                3, 60, 1, *rng.choices([2, 40], k=seed % 6)
+            ]
         )
         story = f"<h1>{title}</h1>" + "".join(f"<p>{each}</p>" for each in paragraphs)
         page = LAYOUTS[layout].replace("STORY", story)
@@ -50,11 +52,23 @@ def test_only_the_article_is_kept(layout):
     ("html", "blocks"),
     [
         ("<p> a\n\t b&nbsp;&amp;&#233;&#x1F600; &lt;p&gt;</p>", ["a b &é😀 <p>"]),
-        ("<p>in<b>line</b> <a href=x>link</a>.<br>same<br> <br>next", ["inline link. same", "next"]),
+        (
+            "<p>in<b>line</b> <a href=x>link</a>.<br>same<br> <br>next",
+            ["inline link. same", "next"],
+        ),
         ("<article><h1>T</h1><p><b>open<br><p>second</article><footer>f", ["T", "open", "second"]),
-        ("<article><header><h1>T</h1></header>loose<p>p</p>tail</article>", ["T", "loose", "p", "tail"]),
-        ("<div><h2>T</h2><ul><li>first of the items<li>second</ul></div>", ["T", "first of the items", "second"]),
-        ("<article><p><a href=x>only a link</a></p><!-- no --></i></div></article>", ["only a link"]),
+        (
+            "<article><header><h1>T</h1></header>loose<p>p</p>tail</article>",
+            ["T", "loose", "p", "tail"],
+        ),
+        (
+            "<div><h2>T</h2><ul><li>first of the items<li>second</ul></div>",
+            ["T", "first of the items", "second"],
+        ),
+        (
+            "<article><p><a href=x>only a link</a></p><!-- no --></i></div></article>",
+            ["only a link"],
+        ),
         ("<p>shown<span style='display: none'>not</span><noscript>nor</noscript>", ["shown"]),
         ("plain < text", ["plain < text"]),
         (f"<nav>{LINKS}</nav><script>never closed", []),
@@ -80,9 +94,9 @@ def test_links_lower_the_density_of_equally_long_text():
 def test_garbled_and_deep_markup_is_read_in_linear_time():
     rng, started = random.Random(0), time.process_time()
     # Deliberately corrupted markup.
-    pieces = "< > </ <p <li> </li> <td> <a> </a> <b> <![ <!-- & &# <svg> </div> <div> <br/> x ='".split()
+    pieces = "< > </ <p <li> </li> <td> <a> </a> <b> <![ <!-- & &# <svg> </div> <div> <br/> x ='"
     for _ in range(3_000):
-        assert isinstance(main_text("".join(rng.choices(pieces, k=20))), str)
+        assert isinstance(main_text("".join(rng.choices(pieces.split(), k=20))), str)
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     assert main_text("<b><p>" + "<i>" * 20_000 + "</b>" * 20_000 + "deep") == "deep"
     assert time.process_time() - started < 15

@@ -22,7 +22,9 @@ from vitrina.llm.jaccard.sets import FREQUENT_SLOTS, Similarity, bitmap, overlap
 
 def shingles(text, width):
     words = text.encode().lower().split()
-    return frozenset(tuple(words[at : at + width]) for at in range(max(bool(words), len(words) - width + 1)))
+    return frozenset(
+        tuple(words[at : at + width]) for at in range(max(bool(words), len(words) - width + 1))
+    )
 
 
 def brute_force(rows, similarity):
@@ -51,7 +53,9 @@ def corpus():
     for length in (12, 30, 31, 60, 62, 125, 250):
         texts.append(random_words(rng, length))
         for _ in range(8):
-            texts.append(edited(texts[-1], rng.randint(0, 2)) + random_words(rng, rng.randint(0, 2)))
+            texts.append(
+                edited(texts[-1], rng.randint(0, 2)) + random_words(rng, rng.randint(0, 2))
+            )
     template, passage = random_words(rng, 110), random_words(rng, 40)
     texts += [edited(template, rng.randint(0, 3)) for _ in range(150)]
     texts += [passage + random_words(rng, rng.randint(1, 30)) for _ in range(60)]
@@ -67,7 +71,9 @@ def test_components_equal_comparing_all_pairs(spark, corpus, similarity, block_w
     sets, links = brute_force(corpus, similarity)
     labels = smallest_reachable(sets, links)
     found = near_duplicate_components(frame(spark, corpus), similarity, block_weight=block_weight)
-    assert sorted(found.collect()) == [(each, len(sets[each]), labels[each]) for each in sorted(sets)]
+    assert sorted(found.collect()) == [
+        (each, len(sets[each]), labels[each]) for each in sorted(sets)
+    ]
 
 
 def test_pairs_and_membership_lose_no_link(spark, corpus):
@@ -124,11 +130,15 @@ def test_odd_rows(spark):
     similarity = Similarity(shingle_words=1, threshold=0.9)
 
     expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (None, 2, 6), (6, 2, 6), (6, 2, 6)]
-    expected += [(7, 9, 7), (8, 10, 7), (8, 2, 8), (None, 2, None), (10, 200_000, 9), (9, 200_001, 9)]
+    expected += [
+        (7, 9, 7), (8, 10, 7), (8, 2, 8), (None, 2, None), (10, 200_000, 9), (9, 200_001, 9)
+    ]
     assert Counter(near_duplicate_components(docs, similarity).collect()) == Counter(expected)
 
     kept = drop_near_duplicates(docs, similarity).collect()
-    assert Counter(row[:2] for row in kept) == Counter(rows[n] for n in (0, 1, 2, 3, 5, 7, 9, 10, 12))
+    assert Counter(row[:2] for row in kept) == Counter(
+        rows[n] for n in (0, 1, 2, 3, 5, 7, 9, 10, 12)
+    )
     assert_clashing_columns_kept(kept)
 
 

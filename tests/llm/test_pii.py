@@ -36,14 +36,18 @@ def passes_luhn(text):
 PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 14 <= len(digits(text)) <= 19 and passes_luhn(text)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda text: 14 <= len(digits(text)) <= 19 and passes_luhn(text)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
 }
 
 
 def test_patterns_equal_plain_regular_expressions():
     rng, kinds = random.Random(0), set()
-    pieces = [*"@@...+ -_(é", "a", "b.c", "0", "1.2", "255", "0256", ".7", "+49", "4111", "11111111"]
+    pieces = [
+        *"@@...+ -_(é", "a", "b.c", "0", "1.2", "255", "0256", ".7", "+49", "4111", "11111111"
+    ]
     for _ in range(20_000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
         expected = [
@@ -87,7 +91,9 @@ def test_dynamic_programming_equals_enumerating_all_labellings():
         for first, last, label in segments:
             expected[last, last - first, label] += math.exp(score)
     total = sum(math.exp(score) for score, _ in everything)
-    assert expectations(scores, model.transitions)[0][0] == pytest.approx(expected / total, abs=1e-4)
+    assert expectations(scores, model.transitions)[0][0] == pytest.approx(
+        expected / total, abs=1e-4
+    )
 
 
 def test_held_out_spans_are_found_with_exact_boundaries_and_kinds():

@@ -82,7 +82,9 @@ def test_a_departure_frees_a_seat_for_the_next_lane():
 
 
 def test_odd_rows_all_get_a_seat_whatever_the_partitioning(spark):
-    rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, None), (4, ""), (5, ""), (6, "x" * 10**6)]
+    rows = [
+        (1, "a"), (1, "a"), (None, "a"), (2, None), (3, None), (4, ""), (5, ""), (6, "x" * 10**6)
+    ]
 
     def seats(rows, partitions):
         docs = with_clashing_columns(frame(spark, rows, partitions=partitions), "SHARD", "link")

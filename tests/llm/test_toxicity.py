@@ -39,8 +39,12 @@ def graded(spark):
         return " ".join(rng.sample(words + insults, len(words) + len(insults)))
 
     docs = frame(spark, [(doc_id, text(doc_id % 4)) for doc_id in range(1_200)])
-    labels = [(doc_id, doc_id % 4) for doc_id in range(800)] + [(None, 1), (0, None), (3, 0), (-1, 9)]
-    return docs, train_severity_model(docs, with_clashing_columns(frame(spark, labels, LABELS), "text"))
+    labels = [(doc_id, doc_id % 4) for doc_id in range(800)] + [
+        (None, 1), (0, None), (3, 0), (-1, 9)
+    ]
+    return docs, train_severity_model(
+        docs, with_clashing_columns(frame(spark, labels, LABELS), "text")
+    )
 
 
 def test_the_regression_recovers_the_weights_and_thresholds_that_made_the_grades():
@@ -84,7 +88,9 @@ def test_yes_or_no_labels_of_the_sample_corpus_hold_on_unseen_documents(spark, f
 def test_odd_rows(spark, graded):
     _, model = graded
     late = "calm " * 200_000 + "vrexlish " * 9_000
-    rows = [(1, None), (2, ""), (None, "Vrexlish, vrexled!"), (None, "Vrexlish, vrexled!"), (3, late)]
+    rows = [
+        (1, None), (2, ""), (None, "Vrexlish, vrexled!"), (None, "Vrexlish, vrexled!"), (3, late)
+    ]
     docs = with_clashing_columns(frame(spark, rows, partitions=1), "toxic", "above", "GRADE")
     scored = score_severity(docs, model).collect()
     assert [row.toxic for row in scored] == [False, False, True, True, True]

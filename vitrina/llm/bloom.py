@@ -77,8 +77,12 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
 
 def _encode(keys: DataFrame, n_keys: int, n_hashes: int, seed: int) -> Level:
     words = [0] * math.ceil(n_keys * n_hashes / math.log(2) / 64)
-    bits = keys.select(F.explode(_bits_of(F.col("key"), 64 * len(words), n_hashes, seed)).alias("bit"))
-    packed = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    bits = keys.select(
+        F.explode(_bits_of(F.col("key"), 64 * len(words), n_hashes, seed)).alias("bit")
+    )
+    packed = bits.groupBy(F.shiftright("bit", 6)).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64)))")
+    )
     for index, word in packed.collect():
         words[index] = word
     return Level(tuple(words), n_hashes, seed)

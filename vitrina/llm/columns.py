@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns in one struct, ``row``, so that no working column can clash with them."""
+    """The caller's columns in one struct, ``row``, with which no working column can clash."""
     named = (column.alias(name) for name, column in working.items())
     return rows.select(F.struct("*").alias("row"), *named)
 

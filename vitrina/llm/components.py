@@ -11,7 +11,7 @@ from vitrina.sources.scratch import Save
 
 
 def duplicate_groups(links: DataFrame, save: Save) -> DataFrame:
-    """``node`` and ``component``, one of its members, for both ends of links from ``src`` to ``dst``.
+    """``node`` and ``component``, one of its members, for every ``src`` and ``dst``.
 
     Links between duplicates mostly form stars around their smallest member. Merging every node
     into its smallest neighbour settles those in one step, and only what is left needs iterating.

@@ -67,10 +67,14 @@ def remove_contaminated_spans(
     rows = boxed(docs, document=identity(), text=F.col("text")).join(spoiled, "document", "left")
     is_hit = F.col("hit_words").isNotNull()
     pieces = F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
-    kept = F.expr("transform(array_except(sequence(0, size(pieces) - 1), hit_words), at -> pieces[at])")
+    kept = F.expr(
+        "transform(array_except(sequence(0, size(pieces) - 1), hit_words), at -> pieces[at])"
+    )
     cleaned = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(kept, ""))
     rows = rows.withColumn("pieces", F.when(is_hit, pieces))
-    return unboxed(rows.withColumn("text", F.when(is_hit, cleaned).otherwise(F.col("text"))), "text")
+    return unboxed(
+        rows.withColumn("text", F.when(is_hit, cleaned).otherwise(F.col("text"))), "text"
+    )
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: int) -> DataFrame:
@@ -88,14 +92,18 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: i
     for part in range(n_parts):
         table = windows.where(F.pmod("hash", F.lit(n_parts)) == part)
         scanned = _scan(docs, table, sorted(lengths) or [window_words])
-        found = scanned if found is None else checkpoint(found).unionByName(scanned.where("start > 0"))
+        found = scanned if found is None else checkpoint(found).unionByName(
+            scanned.where("start > 0")
+        )
 
     gathered = found.groupBy("document", "n_words").agg(
         F.expr("collect_set(if(start > 0, struct(start, length), NULL)) AS occurrences"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     covered = "transform(occurrences, hit -> sequence(hit.start - 1, hit.start + hit.length - 2))"
-    return gathered.withColumn("hit_words", F.sort_array(F.array_distinct(F.flatten(F.expr(covered)))))
+    return gathered.withColumn(
+        "hit_words", F.sort_array(F.array_distinct(F.flatten(F.expr(covered))))
+    )
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -110,11 +118,19 @@ def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """A row for each occurrence of a window, and one with ``start`` 0 for each document."""
     scan = docs.select(identity().alias("document"), _words().alias("words"))
     scan = scan.withColumn("length", F.explode(F.lit(lengths)))
-    scan = scan.selectExpr("*", "explode(sequence(0, greatest(0, size(words) - length + 1))) AS start")
+    scan = scan.selectExpr(
+        "*", "explode(sequence(0, greatest(0, size(words) - length + 1))) AS start"
+    )
     here = F.expr("slice(words, greatest(start, 1), length)")
     probed = scan.join(F.broadcast(windows), F.xxhash64(here) == F.col("hash"), "left")
     verified = probed.where((F.col("start") == 0) | (F.col("window") == here))
-    return verified.selectExpr("document", "bigint(size(words)) AS n_words", "start", "length", "if(start > 0, item_id, NULL) AS item_id")
+    return verified.selectExpr(
+        "document",
+        "bigint(size(words)) AS n_words",
+        "start",
+        "length",
+        "if(start > 0, item_id, NULL) AS item_id",
+    )
 
 
 def _words() -> Column:

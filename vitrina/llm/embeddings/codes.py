@@ -40,8 +40,10 @@ class Banding:
     n_bits: int
 
     @classmethod
-    def for_recall(cls, n_vectors: int, bucket_rows: int, threshold: float, recall: float) -> Banding:
-        """Buckets of about ``bucket_rows``, in which a pair on the threshold meets with ``recall``."""
+    def for_recall(
+        cls, n_vectors: int, bucket_rows: int, threshold: float, recall: float
+    ) -> Banding:
+        """Buckets of about ``bucket_rows``, where a threshold pair meets with ``recall``."""
         n_bits = min(_MAX_BAND_BITS, (n_vectors // bucket_rows).bit_length())
         meets = (1 - math.acos(threshold) / math.pi) ** n_bits
         return cls(1 if meets >= recall else math.ceil(math.log(1 - recall, 1 - meets)), n_bits)

@@ -46,7 +46,9 @@ class Search:
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.block_rows >= 4):
-            raise ValueError("threshold and recall must lie between 0 and 1, and block_rows above 3")
+            raise ValueError(
+                "threshold and recall must lie between 0 and 1, and block_rows above 3"
+            )
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -73,7 +75,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
             F.min("vec_id").alias("first_id"),
         )
         vectors = save(vectors.withColumn("node", F.monotonically_increasing_id()))
-        banding = Banding.for_recall(vectors.count(), search.block_rows // 4, search.threshold, search.recall)
+        banding = Banding.for_recall(
+            vectors.count(), search.block_rows // 4, search.threshold, search.recall
+        )
         codes = save(_encoded(vectors, banding, search))
         suspects = _screened(_tiled(codes, search.block_rows), banding, search)
         found = save(_confirmed(suspects, vectors, banding, search).unionByName(_in_cliques(codes)))
@@ -106,7 +110,14 @@ def _encoded(vectors: DataFrame, banding: Banding, search: Search) -> DataFrame:
             units = _units(alike["vector"])
             codes = encoders[length].encode(units)
             packed = [code.tobytes() for code in codes]
-            yield [alike["node"], alike["copies"], [length] * len(units), cliques.of(units), codes["bands"].tolist(), packed]
+            yield [
+                alike["node"],
+                alike["copies"],
+                [length] * len(units),
+                cliques.of(units),
+                codes["bands"].tolist(),
+                packed,
+            ]
 
     columns = "node long, copies long, length int, clique long, bands array<long>, code binary"
     return map_batches(vectors.select("node", "copies", "vector"), encode, columns)
@@ -132,7 +143,8 @@ def _tiled(codes: DataFrame, block_rows: int) -> DataFrame:
     others = f"""flatten(transform(
         filter(map_entries(n_blocks), part -> part.key <> clique OR clique = {NO_CLIQUE}),
         part -> transform(
-            sequence(0L, part.value - 1), number -> named_struct('clique', part.key, 'number', number)
+            sequence(0L, part.value - 1),
+            number -> named_struct('clique', part.key, 'number', number)
         )
     ))"""
     paired = dealt.selectExpr(
@@ -154,8 +166,10 @@ def _screened(tiled: DataFrame, banding: Banding, search: Search) -> DataFrame:
     return map_tiles(tiled, ["tile"], suspects, tiled.schema.simpleString())
 
 
-def _confirmed(suspects: DataFrame, vectors: DataFrame, banding: Banding, search: Search) -> DataFrame:
-    """For each ``node`` and tile with links: how many rows it links to, and a ``hub`` it reaches."""
+def _confirmed(
+    suspects: DataFrame, vectors: DataFrame, banding: Banding, search: Search
+) -> DataFrame:
+    """Per ``node`` and tile: how many rows it links to, and a ``hub`` it reaches."""
 
     def confirm(tile: pa.Table) -> Columns:
         tile = tile.sort_by("node")

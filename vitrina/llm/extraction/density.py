@@ -105,7 +105,9 @@ def _whole_article(path: list[Node]) -> Node:
     A list or table is taken together with the text around it.
     """
     around = [node for node in path if node.is_article]
-    within = [node for node in path[0].walk() if node.is_article and 2 * node.chars >= path[0].chars]
+    within = [
+        node for node in path[0].walk() if node.is_article and 2 * node.chars >= path[0].chars
+    ]
     if around or within:
         return around[-1] if around else within[0]
     return next(node for node in path if node.tag not in _LISTS_AND_TABLES)

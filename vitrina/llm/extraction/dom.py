@@ -51,7 +51,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _END_OF_RAW_TEXT = {
-    tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")
+    tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in (
+        "script", "style", "textarea", "title"
+    )
 }
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{20,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

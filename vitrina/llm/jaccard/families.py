@@ -48,12 +48,13 @@ def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
         yield [batch["document"], sizes, digests, nodes, *_claimed(signatures, nodes)]
 
     document = texts.schema["document"].dataType.simpleString()
-    columns = "n_shingles long, digest binary, node long, signatures array<long>, relatives array<long>"
-    return map_batches(texts, summarise, f"document {document}, {columns}")
+    columns = f"""document {document}, n_shingles long, digest binary, node long,
+        signatures array<long>, relatives array<long>"""
+    return map_batches(texts, summarise, columns)
 
 
 def families(sketches: DataFrame, save: Save) -> DataFrame:
-    """The ``family`` of every ``node`` that shares a part with another, directly or through others."""
+    """The ``family`` of every ``node`` that shares a part with another."""
     claims = sketches.select("node", F.explode("signatures").alias("signature"))
     across = claims.select("node", F.min("node").over(Window.partitionBy("signature")))
     within = sketches.select("node", F.explode("relatives"))

@@ -55,10 +55,14 @@ def drop_near_duplicates(
     Of rows with the same id and text, one stays.
     """
     labelled = _components(docs, similarity, block_weight)
-    fates = labelled.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
+    fates = labelled.groupBy(
+        "document", (F.col("document") == F.col("first")).alias("stays")
+    ).count()
     doubtful = broadcast_if_few(*checkpoint_counting(fates.where("NOT stays OR count > 1")))
     rows = boxed(docs, document=identity())
-    repeated = rows.join(doubtful.where("stays"), "document", "left_semi").dropDuplicates(["document"])
+    repeated = rows.join(doubtful.where("stays"), "document", "left_semi").dropDuplicates(
+        ["document"]
+    )
     return unboxed(rows.join(doubtful, "document", "left_anti").unionByName(repeated))
 
 
@@ -79,7 +83,9 @@ def similar_pairs(
             "greatest(src_id, dst_id) AS dst",
             "n_shared / n_union AS jaccard",
         )
-        membership = _labelled(sketches, classes).selectExpr("document.doc_id", "first.doc_id AS class_id")
+        membership = _labelled(sketches, classes).selectExpr(
+            "document.doc_id", "first.doc_id AS class_id"
+        )
         return SimilarPairs(checkpoint(pairs), checkpoint(membership))
 
 
@@ -109,7 +115,9 @@ def _prepare(
     return sketches, classes, save(members)
 
 
-def _connect(members: DataFrame, similarity: Similarity, block_weight: int, save: Save) -> DataFrame:
+def _connect(
+    members: DataFrame, similarity: Similarity, block_weight: int, save: Save
+) -> DataFrame:
     """The ``group`` of every ``set_id`` that links with another.
 
     Tiles along the diagonal settle small families, and connect most of a large one. Whatever they
@@ -126,7 +134,9 @@ def _connect(members: DataFrame, similarity: Similarity, block_weight: int, save
 
     rest = lookup(blocks.drop("group", "block"), unsettled, ["family"], "left_semi")
     rest = save(lookup(rest, groups, ["set_id"]))
-    weights = rest.groupBy("group").agg(F.sum(F.col("n_shingles") + tiles.SET_WEIGHT).alias("weight"))
+    weights = rest.groupBy("group").agg(
+        F.sum(F.col("n_shingles") + tiles.SET_WEIGHT).alias("weight")
+    )
     # Groups that do not fill a block are compared as if unknown, which keeps the tiles few.
     rest = lookup(rest, weights.where(F.col("weight") >= block_weight), ["group"])
     rest = rest.withColumn("group", F.when(F.col("weight").isNotNull(), F.col("group")))

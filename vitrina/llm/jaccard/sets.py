@@ -17,7 +17,7 @@ FREQUENT_SLOTS = 1 << 24
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two sets of ``shingle_words``-word shingles link if their Jaccard index reaches ``threshold``."""
+    """Two sets of shingles link if their Jaccard index reaches ``threshold``."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -44,14 +44,16 @@ class Similarity:
         return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def part_signatures(shingles: np.ndarray, ratio: tuple[int, int], frequent: np.ndarray) -> np.ndarray:
+def part_signatures(
+    shingles: np.ndarray, ratio: tuple[int, int], frequent: np.ndarray
+) -> np.ndarray:
     """Hashes of parts of a set, of which every set that links with it has at least one too.
 
-    Two linked sets differ in at most d shingles. Cut the range of hashes into at least 2d + 1 parts,
-    and they agree on all parts but d. So they agree on one of their first d + 1 parts, in any order
-    that depends only on what a part holds. Parts with the most rare shingles come first, so that
-    boilerplate brings no documents together. Sets are cut alike if the smaller one's size has the
-    same number of bits, so a set is also cut as its smallest possible partner would be.
+    Two linked sets differ in at most d shingles. Cut the range of hashes into at least 2d + 1
+    parts, and they agree on all parts but d. So they agree on one of their first d + 1 parts, in
+    any order that depends only on what a part holds. Parts with the most rare shingles come first,
+    so that boilerplate brings no documents together. Sets are cut alike if the smaller one's size
+    has the same number of bits, so a set is also cut as its smallest possible partner would be.
     """
     shared, total = ratio
     size = len(shingles)

@@ -38,7 +38,9 @@ def with_blocks(members: DataFrame, block_weight: int, save: Save) -> DataFrame:
     weight = F.col("n_shingles") + SET_WEIGHT
     ranged = save(ranged.withColumns({"range": F.spark_partition_id(), "weight": weight}))
     totals = dict(ranged.groupBy("range").sum("weight").collect())
-    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    starts = accumulate(
+        (totals.get(index, 0) for index in range(max(totals, default=0))), initial=0
+    )
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offset = long_array(starts)[F.col("range")] + F.sum("weight").over(so_far) - F.col("weight")
     blocks = ranged.withColumn("offset", offset)
@@ -54,7 +56,9 @@ def bands(blocks: DataFrame) -> DataFrame:
 
 def neighbouring_tiles(blocks: DataFrame) -> DataFrame:
     """Each family's tiles, ``low`` and ``high`` block, on and next to the diagonal."""
-    spans = blocks.groupBy("family").agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    spans = blocks.groupBy("family").agg(
+        F.min("block").alias("first"), F.max("block").alias("last")
+    )
     lows = spans.selectExpr("family", "last", "explode(sequence(first, last)) AS low")
     return lows.selectExpr("family", "low", "explode(sequence(low, least(low + 1, last))) AS high")
 
@@ -65,7 +69,9 @@ def all_tiles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     Groups are paired before their blocks are, so the blocks of one huge group never meet.
     """
     shared, total = similarity.ratio
-    sized = bands(blocks).selectExpr("struct(family, group) AS part", "block", "smallest", "largest")
+    sized = bands(blocks).selectExpr(
+        "struct(family, group) AS part", "block", "smallest", "largest"
+    )
     parts = sized.select("part", "part.family").distinct()
     meetings = lookup(
         parts,
@@ -111,7 +117,9 @@ def compare(
         return list(np.array(links, dtype=np.int64).reshape(-1, 4).T)
 
     rows = lookup(placed, seats, ["family", "block"], "inner")
-    return map_tiles(rows, ["low", "high"], links_of, "src long, dst long, n_shared long, n_union long")
+    return map_tiles(
+        rows, ["low", "high"], links_of, "src long, dst long, n_shared long, n_union long"
+    )
 
 
 def _links(
@@ -129,7 +137,9 @@ def _links(
     band_ends = np.searchsorted(sizes * shared, sizes * total, side="right")
     for one, band_end in enumerate(band_ends):
         band = slice(one + 1, band_end)
-        others = band.start + np.flatnonzero((sides[band] != sides[one]) & (labels[band] != labels[one]))
+        others = band.start + np.flatnonzero(
+            (sides[band] != sides[one]) & (labels[band] != labels[one])
+        )
         differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
         both = sizes[one] + sizes[others]
         most_shared = (both - differing) // 2

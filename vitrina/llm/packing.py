@@ -43,7 +43,9 @@ def plan_batches(
     """
     if not 1 <= max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("max_length must be between 1 and batch_tokens, and n_buckets positive")
-    sized = checkpoint(docs.select(identity().alias("document"), tokenizer.length(F.col("text")).alias("total")))
+    sized = checkpoint(
+        docs.select(identity().alias("document"), tokenizer.length(F.col("text")).alias("total"))
+    )
     starts = f"explode(sequence(0L, total - 1, {max_length}L)) AS token_start"
     sequences = sized.selectExpr("document.*", "total", starts)
     sequences = sequences.selectExpr("*", f"least(total - token_start, {max_length}) AS n_tokens")
@@ -59,7 +61,9 @@ def plan_batches(
 
     source = ["doc_id", "text_hash", "token_start"]
     bucketed = sequences.withColumn("bucket", count_below("n_tokens", bounds))
-    line = with_serial(bucketed, ["bucket", F.xxhash64(F.lit(seed), *source), *source], "turn", after=-1)
+    line = with_serial(
+        bucketed, ["bucket", F.xxhash64(F.lit(seed), *source), *source], "turn", after=-1
+    )
     bucket = F.col("bucket")
     line = line.withColumns(
         {

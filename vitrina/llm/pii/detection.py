@@ -40,9 +40,14 @@ def train_model(annotated: DataFrame, *, max_rows: int = 20_000) -> SemiCrf:
     """
     rows = annotated.select("text", "spans").where("text IS NOT NULL")
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
-    spans = ([Span(each.kind, each.start, each.end) for each in row.spans or [] if each] for row in sample)
+    spans = (
+        [Span(each.kind, each.start, each.end) for each in row.spans or [] if each]
+        for row in sample
+    )
     return fit(
-        (row.text, [span for span in marked if None not in span]) for row, marked in zip(sample, spans)
+        (row.text, [span for span in marked if None not in span]) for row, marked in zip(
+            sample, spans
+        )
     )
 
 
@@ -56,7 +61,9 @@ def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     start, patterns come first, in the order email, ip, card, phone. Repeated rows get the same
     spans, no rows give no rows, and ``spans`` replaces a column of that name.
     """
-    return docs.withColumn("spans", map_texts(F.col("text"), lambda texts: _find(texts, model), SPANS))
+    return docs.withColumn(
+        "spans", map_texts(F.col("text"), lambda texts: _find(texts, model), SPANS)
+    )
 
 
 def redact_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
@@ -82,7 +89,9 @@ def _find(texts: pa.Array, model: SemiCrf) -> list[list[Finding]]:
         for span in pattern_spans(text):
             covered[span.start : span.end] = b"\1" * (span.end - span.start)
             findings[row].append((*span, True))
-        findings[row] += [(*span, False) for span in proposed if 0 in covered[span.start : span.end]]
+        findings[row] += [
+            (*span, False) for span in proposed if 0 in covered[span.start : span.end]
+        ]
         findings[row].sort(key=lambda finding: finding[1])
     return findings
 

@@ -42,7 +42,8 @@ _FORMS = {
         "(My name is|my name is|Name:|je m'appelle|me llamo|ich heiße) «{Word}(| {Word}| {Word})»",
     ],
     "address": [
-        "(|at |lives at )«(%|%#|%##|%###) {Word}(| {Word}) (Street|Avenue|Road|Lane|Drive|Boulevard)»",
+        "(|at |lives at )«(%|%#|%##|%###) {Word}(| {Word}) "
+        "(Street|Avenue|Road|Lane|Drive|Boulevard)»",
         "(|au )«(%|%#|%##) (rue|avenue|boulevard) {Word}(| {Word})»",
         "(|en )«(Calle|Avenida|Plaza) {Word}(|,) (%|%#|%##)»",
         "(|in der )«{Word} (Straße|Weg|Platz) (%|%#|%##)»",
@@ -57,7 +58,8 @@ _FORMS = {
     ],
     "secret": [
         '(token|TOKEN|Token|secret|api_key|password)( = |=|: )"«{key}»"',
-        "(password|PASSWORD|Password|token|secret|Passwort|contraseña|mot de passe)(=|: | = )«{key}»",
+        "(password|PASSWORD|Password|token|secret|Passwort|contraseña|mot de passe)"
+        "(=|: | = )«{key}»",
         "(password is|Bearer) «{key}»",
         "«{access_key}»",
     ],
@@ -83,7 +85,7 @@ _HARMLESS_FORMS = [
 ]
 _CHOICE = re.compile(r"\(([^()]*)\)")
 _PLACEHOLDER = re.compile(r"[#%]|\{(\w+)\}")
-_FUNCTION_WORDS = "the of and to in is it a at on for with was der die und de la le et que en".split()
+_SMALL_WORDS = "the of and to in is it a at on for with was der die und de la le et que en".split()
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -104,7 +106,9 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
 
 
 def _prose(draw: random.Random) -> str:
-    words = [draw.choice([_word(draw), draw.choice(_FUNCTION_WORDS)]) for _ in range(draw.randint(0, 4))]
+    words = [
+        draw.choice([_word(draw), draw.choice(_SMALL_WORDS)]) for _ in range(draw.randint(0, 4))
+    ]
     if len(words) > 1 and draw.random() < 0.4:
         at = draw.randrange(len(words) - 1)
         words[at : at + 2] = words[at] + ".", words[at + 1].title()
@@ -137,7 +141,9 @@ def _card(draw: random.Random, error: int) -> str:
 
 
 def _key(draw: random.Random) -> str:
-    alphabet = draw.choice([string.hexdigits[:16], string.hexdigits.upper(), string.ascii_letters + string.digits])
+    alphabet = draw.choice(
+        [string.hexdigits[:16], string.hexdigits.upper(), string.ascii_letters + string.digits]
+    )
     return _drawn(draw, alphabet, draw.randint(7, 48)) + draw.choice(string.digits)
 
 

@@ -34,8 +34,12 @@ def pattern_spans(text: str) -> list[Span]:
     check is dropped whole.
     """
     spans = [Span("email", *found) for found in _emails(text)]
-    for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-        spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
+    for kind, pattern, is_valid in (
+        ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    ):
+        spans += [
+            Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])
+        ]
     return sorted(spans, key=lambda span: span.start)
 
 

@@ -75,7 +75,8 @@ class Lattice:
             entries[row, place] = [known.setdefault(token, len(known)) for token in passage.tokens]
             starts[row, place] = passage.starts
         traits = np.array(list(map(_traits, known)), dtype=np.uint64)[entries.ravel()].T
-        self._word, shape, outline, length, digits, luhn_last, luhn_inner, octet, cue, anchor = traits
+        self._word, shape, outline, *addends = traits
+        length, digits, luhn_last, luhn_inner, octet, cue, anchor = addends
 
         starts = starts.ravel()
         glued = np.append(False, starts[1:] == starts[:-1] + length[:-1].astype(int)) & (length > 0)
@@ -90,17 +91,21 @@ class Lattice:
         self._cues = _running(cue * self._word * powers)
         # Luhn sums for segments that end after an even and after an odd number of digits.
         ends_even = self._digits[1:] % 2 == 0
-        self._luhn = np.stack([_running(np.where(ends_even == even, luhn_last, luhn_inner)) for even in (True, False)])
+        self._luhn = np.stack(
+            [_running(np.where(ends_even == even, luhn_last, luhn_inner)) for even in (True, False)]
+        )
         self._cue_before = np.zeros_like(cue)
         self._lead_in = np.zeros_like(cue)
         for distance in range(_CUE_REACH, 0, -1):
             follows = np.flatnonzero(cue) + distance
             follows = follows[follows < len(cue)]
             self._cue_before[follows] = self._word[follows - distance]
-            self._lead_in[follows] = self._sequence(self._outlines, follows - distance + 1, follows) + 1
+            self._lead_in[follows] = self._sequence(
+                self._outlines, follows - distance + 1, follows
+            ) + 1
 
     def segments(self, steps: range) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-        """The candidates that end at ``steps``, as (passage, step, length - 1), and their features."""
+        """Candidates ending at ``steps``, as (passage, step, length - 1), and their features."""
         last = np.arange(self.n_passages)[:, None] * self._stride + _MARGIN + np.array(steps)
         end = last[:, :, None] + 1
         start = end - np.arange(1, MAX_TOKENS + 1)
@@ -161,7 +166,7 @@ class Lattice:
         return features
 
     def _sequence(self, running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A hash of the tokens from ``start`` to ``end``, in order, that ignores where they stand."""
+        """A hash of the tokens from ``start`` to ``end`` that ignores where they stand."""
         return (running[end] - running[start]) * self._unwind[start]
 
 
@@ -189,4 +194,6 @@ def _traits(token: str) -> tuple[int, ...]:
     hashes = (zlib.crc32(each.encode(errors="replace")) for each in (word, shape, outline))
     luhn = (luhn_sum(digits), luhn_sum(digits + "0")) if digits else (0, 0)
     is_anchor = bool(digits) or token == "@" or is_cue
-    return *hashes, len(token), len(digits), *luhn, outline == "9" and is_octet(token), is_cue, is_anchor
+    return *hashes, len(token), len(digits), *luhn, outline == "9" and is_octet(
+        token
+    ), is_cue, is_anchor

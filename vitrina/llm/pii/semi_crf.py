@@ -52,11 +52,13 @@ class SemiCrf:
         shape = (lattice.n_passages, len(steps), MAX_TOKENS, len(self.kinds) + 1)
         scores = np.full(shape, _IMPOSSIBLE, dtype=np.float32)
         scores[:, :, 0, _OUTSIDE] = 0
-        scores[(*where, slice(1, None))] = sum(self.weights.take(slots, axis=0) for slots in features)
+        scores[(*where, slice(1, None))] = sum(
+            self.weights.take(slots, axis=0) for slots in features
+        )
         return scores
 
     def decode(self, lattice: Lattice) -> Iterator[list[tuple[int, int, int]]]:
-        """For each passage, the first token, last token and label of the entities that score best."""
+        """Per passage, the first token, last token and label of the best-scoring entities."""
         shape = (lattice.n_steps, lattice.n_passages, len(self.kinds) + 1)
         lengths, previous = np.zeros(shape, dtype=np.int8), np.zeros(shape, dtype=np.int8)
         # entering[:, n, y]: the best score n tokens back, with the transition into label y.

@@ -89,7 +89,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
             read_warc_files(spark, f"{output}/warc").select(
                 field(header, PAGE_ID_FIELD).cast("long").alias("page_id"),
                 field(header, "WARC-Type").alias("record_type"),
-                F.coalesce(field(header, "WARC-Refers-To"), field(header, "WARC-Record-ID")).alias("response_id"),
+                F.coalesce(field(header, "WARC-Refers-To"), field(header, "WARC-Record-ID")).alias(
+                    "response_id"
+                ),
                 F.octet_length("payload").cast("long").alias("payload_bytes"),
                 F.sha1("payload").alias("sha1"),
             )
@@ -117,7 +119,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those found by pattern."""
+    """Each document's personal data, with counts and a digest of the spans found by pattern."""
 
     def listed(spans: str) -> Column:
         each = "concat_ws(':', span.kind, span.start, span.end)"
@@ -134,7 +136,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",
@@ -177,5 +179,5 @@ def document_severity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of vectors that are linked by a cosine of at least 0.95, and the one to keep of each."""
+    """Groups of vectors linked by a cosine of at least 0.95, and the one to keep of each."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))

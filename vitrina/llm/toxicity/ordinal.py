@@ -43,7 +43,7 @@ class OrdinalRegression:
 def fit(
     features: SparseRows, grades: np.ndarray, penalty: float, steps: int = 400
 ) -> OrdinalRegression:
-    """Maximise the likelihood of ``grades`` less an L1 ``penalty`` on the weights, by proximal Adam.
+    """Maximise the likelihood of ``grades`` less an L1 ``penalty``, by proximal Adam.
 
     The thresholds are kept in order by learning the first and the logarithms of the gaps.
     """
@@ -55,14 +55,18 @@ def fit(
         gradient = _gradient(parameters, features, grades)
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
-        rate = _LEARNING_RATE * min(1, 2 - 2 * step / (steps + 1)) / np.sqrt(scale / (1 - 0.99**step) + 1e-8)
+        rate = _LEARNING_RATE * min(1, 2 - 2 * step / (steps + 1)) / np.sqrt(
+            scale / (1 - 0.99**step) + 1e-8
+        )
         moved = parameters - rate * momentum / (1 - 0.9**step)
         parameters = np.sign(moved) * np.maximum(np.abs(moved) - rate * shrinkage, 0)
     return _unpacked(parameters, n_weights)
 
 
 def _unpacked(parameters: np.ndarray, n_weights: int) -> OrdinalRegression:
-    steps = np.concatenate([parameters[n_weights : n_weights + 1], np.exp(parameters[n_weights + 1 :])])
+    steps = np.concatenate(
+        [parameters[n_weights : n_weights + 1], np.exp(parameters[n_weights + 1 :])]
+    )
     return OrdinalRegression(parameters[:n_weights], np.cumsum(steps))
 
 

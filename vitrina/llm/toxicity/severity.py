@@ -32,7 +32,7 @@ _SKETCH_SHINGLES = 2
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The ascending hashes of the ``terms`` that matter, and a regression with a weight for each."""
+    """The ascending hashes of the ``terms`` that matter, and a regression on them."""
 
     terms: np.ndarray
     regression: OrdinalRegression
@@ -64,7 +64,9 @@ def train_severity_model(
     labels has the highest, and copies of a text count once. If no term tells toxic examples
     from harmless ones, as when either kind is missing, the model finds every text harmless.
     """
-    valid = labels.where("grade >= 0").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
+    valid = labels.where("grade >= 0").groupBy("doc_id").agg(
+        F.max("grade").cast("int").alias("grade")
+    )
     known = valid.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     with scratch_tables(docs.sparkSession, "toxicity") as save:
         sample = save(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -164,7 +166,9 @@ def _collected(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.n
         for run in slices(batch["text"]):
             found = _features(batch["text"][run], terms)
             offsets = np.searchsorted(found.rows, np.arange(found.shape[0] + 1)).astype(np.int32)
-            cells = (pa.ListArray.from_arrays(offsets, each) for each in (found.columns, found.values))
+            cells = (
+                pa.ListArray.from_arrays(offsets, each) for each in (found.columns, found.values)
+            )
             yield batch["sketch"][run], batch["grade"][run], *cells
 
     schema = "sketch long, grade int, columns array<int>, values array<double>"

@@ -38,7 +38,7 @@ class Terms:
         self._tails = np.where(self._lengths > 8, octets[np.maximum(ends - 8, 0)], 0)
 
     def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The row and hash of every occurrence of a term: first the words, then each kind of stem."""
+        """The row and hash of every occurrence of a term: the words, then each kind of stem."""
         rest = (self._tails * _MULTIPLIER >> 7) + self._lengths.astype(np.uint64)
         yield self._rows, _hashed(self._heads ^ (rest * _MULTIPLIER))
         rows, heads, lengths = self._rows, self._heads, self._lengths

@@ -28,7 +28,9 @@ def write_warc_files(records: DataFrame, folder: str, *, records_per_file: int =
     Spark's text writer copies bytes unchanged, so with the record separator as its line end it
     writes exactly this format. The files keep Spark's names, ``part-*.txt.gz``.
     """
-    lines = records.select(F.concat(*(F.coalesce(part, F.lit(b"")) for part in PARTS)).cast("string"))
+    lines = records.select(
+        F.concat(*(F.coalesce(part, F.lit(b"")) for part in PARTS)).cast("string")
+    )
     options = {"maxRecordsPerFile": records_per_file, "zlib.compress.level": "BEST_SPEED"}
     lines.write.options(**options).text(folder, compression="gzip", lineSep=RECORD_END)
 

@@ -71,7 +71,7 @@ def revisit_header(warc_header: Column, http_header: Column, original: Column) -
 
 
 def field(header: Column, name: str) -> Column:
-    """The value of a header's first field of that ``name``, in any case; null if empty or absent."""
+    """A header's first field of that ``name``, in any case; null if empty or absent."""
     value = F.regexp_extract(header.cast("string"), rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1)
     return F.nullif(value, F.lit(""))
 

@@ -78,7 +78,9 @@ class Archive:
         page_id = field(header, PAGE_ID_FIELD).try_cast("long")
         seniority = F.struct(page_id.isNull(), page_id, field(header, "WARC-Date"), header)
         originals = self.headers().where(may_revisit).groupBy("address")
-        originals = originals.agg(F.min(seniority)["warc_header"].alias("original"), F.count("*").alias("n"))
+        originals = originals.agg(
+            F.min(seniority)["warc_header"].alias("original"), F.count("*").alias("n")
+        )
         marked = lookup(self.headers(), originals.where("n > 1"), ["address"])
         revisits = F.coalesce(F.col("original") != header, F.lit(False)) & may_revisit
 
