@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.columns import boxed, count_below, long_array, unboxed
 from vitrina.operators.running import with_serial
-from vitrina.operators.skew import lookup
-from vitrina.sources.scratch import checkpoint, checkpoint_measuring
+from vitrina.operators.skew import broadcast_if_few, lookup
+from vitrina.sources.scratch import checkpoint_counting, checkpoint_measuring
 
 # A pass collects one count for every two shards, which this bounds.
 MAX_SHARDS = 1024
+_ROWS_PER_TASK = 500_000
 
 Lane = tuple[int, int]
 
@@ -61,9 +62,9 @@ def assign_shards(
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be between 1 and {MAX_SHARDS}")
     capacity = _dealt_in_turn(docs.count(), n_shards)
-    members = checkpoint(_memberships(docs, links))
-    placed, load = _propagate(members, capacity, max_passes)
-    rows = lookup(boxed(docs, doc_id=F.col("doc_id")), placed, ["doc_id"])
+    placed, load = _propagate(_memberships(docs, links), capacity, max_passes)
+    rows = boxed(docs, doc_id=F.col("doc_id"))
+    rows = lookup(rows, broadcast_if_few(placed, sum(load)), ["doc_id"])
     return unboxed(_seated(rows, load, capacity), "shard", "slot")
 
 
@@ -99,26 +100,29 @@ def _dealt_in_turn(n_rows: int, n_shards: int) -> list[int]:
 
 
 def _memberships(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``link`` of every known document that shares that link with another."""
-    links = links.select("doc_id", "link").dropna().distinct()
-    shared = links.groupBy("link").count().where("count > 1").select("link")
-    unique = docs.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    return lookup(lookup(links, shared, ["link"], "left_semi"), unique, ["doc_id"], "left_semi")
+    """The ``doc_id`` and hashed ``link`` of every known document that shares a link."""
+    links = links.select("doc_id", "link").dropna().withColumn("link", F.xxhash64("link"))
+    shared = links.groupBy("link").agg(F.expr("min(doc_id) < max(doc_id) AS is_shared"))
+    shared = broadcast_if_few(*_saved(shared.where("is_shared").select("link")))
+    members, n_members = _saved(lookup(links, shared, ["link"], "left_semi").distinct())
+    rows = docs.select("doc_id").join(broadcast_if_few(members, n_members), "doc_id")
+    return rows.groupBy("doc_id", "link").count().where("count = 1").drop("count")
 
 
 def _propagate(
     members: DataFrame, capacity: list[int], max_passes: int
 ) -> tuple[DataFrame, list[int]]:
-    """The ``shard`` of each linked ``doc_id`` in the best placement found, and each shard's load."""
+    """The ``shard`` of each linked ``doc_id`` in the best placement, and each shard's load."""
     n_shards = len(capacity)
+    members, n_members = _saved(members)
     dealt = with_serial(members.select("doc_id").distinct(), _by_hash(), "turn", after=-1)
-    placed = dealt.selectExpr("doc_id", f"int(turn % {n_shards}) AS shard")
-    load = _dealt_in_turn(dealt.count(), n_shards)
+    placed, n_placed = _saved(dealt.selectExpr("doc_id", f"int(turn % {n_shards}) AS shard"))
+    load = _dealt_in_turn(n_placed, n_shards)
 
     best, best_cut = (placed, load), float("inf")
     for number in range(max_passes + 1):
         room = [seats - taken for seats, taken in zip(capacity, load)]
-        seated = lookup(members, placed, ["doc_id"], "inner")
+        seated = lookup(members, broadcast_if_few(placed, n_placed), ["doc_id"], "inner")
         tallies, cut = checkpoint_measuring(_tallies(seated, room, number), "coalesce(sum(cut), 0)")
         _log.info("%.0f pairs of neighbours are apart after %d passes", cut, number)
         if cut >= best_cut:
@@ -126,9 +130,13 @@ def _propagate(
         best, best_cut = (placed, load), cut
         if cut == 0 or number == max_passes:
             break
-        moves, granted = _admitted(checkpoint(_wishes(seated, tallies, capacity[0], number)), room)
-        placed = lookup(placed, moves, ["doc_id"])
-        placed = checkpoint(placed.selectExpr("doc_id", "coalesce(target, shard) AS shard"))
+        tallies = broadcast_if_few(_compact(tallies, n_members), n_members)
+        wishes, n_wishes = _saved(_wishes(seated, tallies, capacity[0], number))
+        moves, granted = _admitted(wishes, room)
+        if not any(granted.values()):
+            break
+        placed = lookup(placed, broadcast_if_few(_compact(moves, n_wishes), n_wishes), ["doc_id"])
+        placed, _ = _saved(placed.selectExpr("doc_id", "coalesce(target, shard) AS shard"))
         load = list(load)
         for (source, target), count in granted.items():
             load[source] -= count
@@ -137,10 +145,13 @@ def _propagate(
 
 
 def _tallies(seated: DataFrame, room: list[int], seed: int) -> DataFrame:
-    """For each link, its members per shard, the most inviting shard first, and its ``cut`` pairs."""
+    """For each link, its members per shard, the most inviting first, and its ``cut`` pairs."""
     counts = seated.groupBy("link", "shard").agg(F.count("*").alias("n"))
     counts = counts.withColumns(
-        {"open": long_array(room)[F.col("shard")] > 0, "draw": F.xxhash64("link", "shard", F.lit(seed))}
+        {
+            "open": long_array(room)[F.col("shard")] > 0,
+            "draw": F.xxhash64("link", "shard", F.lit(seed)),
+        }
     )
     return counts.groupBy("link").agg(
         F.expr("sort_array(collect_list(struct(open, n, draw, shard)), false) AS shards"),
@@ -181,8 +192,8 @@ def _admitted(wishes: DataFrame, room: list[int]) -> tuple[DataFrame, dict[Lane,
     demand.sort(key=lambda lane: (-lane[3], lane[0], lane[1]))
     wanted = {(source, target): count for source, target, count, _ in demand}
     granted = grant_quotas(wanted, room)
-    if granted == wanted:
-        return wishes.select("doc_id", "target"), granted
+    if granted == wanted or not any(granted.values()):
+        return wishes.select("doc_id", "target").where(F.lit(granted == wanted)), granted
 
     lanes = list(product(range(len(room)), repeat=2))
     before = accumulate((wanted.get(lane, 0) for lane in lanes), initial=0)
@@ -206,5 +217,16 @@ def _seated(rows: DataFrame, load: list[int], capacity: list[int]) -> DataFrame:
     )
 
 
+def _saved(rows: DataFrame) -> tuple[DataFrame, int]:
+    saved, n_rows = checkpoint_counting(rows)
+    return _compact(saved, n_rows), n_rows
+
+
+def _compact(saved: DataFrame, n_rows: int) -> DataFrame:
+    """Read a checkpoint with as many tasks as its rows need, not as many as the corpus has."""
+    n_cores = saved.sparkSession.sparkContext.defaultParallelism
+    return saved.coalesce(max(n_cores, n_rows // _ROWS_PER_TASK))
+
+
 def _by_hash() -> list[Column]:
     return [F.xxhash64("doc_id"), F.col("doc_id")]
