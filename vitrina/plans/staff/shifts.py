@@ -14,28 +14,11 @@ from vitrina.functions.rules import (
     too_long,
 )
 from vitrina.operators.constraints import flag_orphans
-from vitrina.schema.domains import SHIFTS
-from vitrina.schema.spec import Table, day, number, points_to, text
+from vitrina.schema.relational import ROSTER, WORKERS
 from vitrina.sources.journal import Journal
 from vitrina.sources.scratch import checkpoint, output_folder
 from vitrina.sources.snapshot import Tables
 
-ROSTER = Table(
-    "asignacion_mensual",
-    fields=(
-        number("id_museo"),
-        number("id_estructura_fisica"),
-        number("id_empleado"),
-        day("mes_ano"),
-        text("turno", 15, optional=True, allowed=SHIFTS),
-    ),
-    key=("id_museo", "id_estructura_fisica", "id_empleado", "mes_ano"),
-    foreign_keys=(
-        points_to("spaces", "id_museo", "id_estructura_fisica"),
-        points_to("workers", "id_empleado"),
-    ),
-)
-
 
 def upsert_shifts(
     assignments: DataFrame, spaces: DataFrame, workers: DataFrame, output: str | None = None
@@ -44,8 +27,9 @@ def upsert_shifts(
 
     Assignments have the roster's columns and a unique ``seq``, the order in which they apply; none
     applies twice to the same ``output``. Each must name one of the ``spaces`` (``id_museo``,
-    ``id_estructura_fisica``) and of the ``workers`` (``id_empleado``). A null shift is valid and
-    replaces an earlier one. Returns the roster, with how often each entry was updated.
+    ``id_estructura_fisica``) and of the ``workers`` (``id_empleado_mantenimiento_vigilancia``). A
+    null shift is valid and replaces an earlier one. Returns the roster, with how often each entry
+    was updated.
     """
     spark = assignments.sparkSession
     folder = output_folder(spark, output, "upsert_shifts")
@@ -58,7 +42,7 @@ def upsert_shifts(
     )
 
     def upsert(unseen: DataFrame) -> Tables:
-        checked = flag_orphans(unseen, ROSTER, {"spaces": spaces, "workers": workers})
+        checked = flag_orphans(unseen, ROSTER, {"estructura_fisica": spaces, WORKERS.name: workers})
         verdicts = checkpoint(checked.select("seq", *ROSTER.columns, code.alias("reject_code")))
         valid = verdicts.where(ACCEPTED).selectExpr("seq", *ROSTER.columns, "1L AS n_assignments")
         roster = _combined(journal.with_stored(ROSTER.name, _combined(valid)))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.schema.tables import PLACEMENTS
+from vitrina.schema.domains import LANGUAGE_CODES
+from vitrina.schema.relational import COLLECTION_ROOMS
+from vitrina.schema.tables import LANGUAGES, PLACEMENTS, ROOM_LINKS, ROOMS
 from vitrina.sources.dataset import Dataset
 
 # The columns by which a placement names its room and its collection.
@@ -40,6 +42,31 @@ def language_links(employees: DataFrame) -> DataFrame:
     return employees.select(language, "id_empleado_prof").where("id_idioma IS NOT NULL")
 
 
+def languages(db: Dataset) -> DataFrame:
+    """The table of languages, or the standard codes if the dataset lists none."""
+    listed = db.stored(LANGUAGES)
+    if not listed.isEmpty():
+        return listed
+    codes = db.spark.range(LANGUAGE_CODES.start, LANGUAGE_CODES.stop, numPartitions=1)
+    return codes.selectExpr("id AS id_idioma", "concat('idioma ', id) AS nombre")
+
+
+def room_links(db: Dataset, *, further: bool = True) -> DataFrame:
+    """Which rooms show which collections, with the ``seq`` of each ``further`` link.
+
+    Once a job has published ``col_sal``, that table holds every link. Until then a room's row holds
+    its own link, and ``sala_coleccion`` the further ones.
+    """
+    link = COLLECTION_ROOMS.columns
+    if COLLECTION_ROOMS.name in db.names:
+        return db.read(COLLECTION_ROOMS.name).selectExpr(*link, "bigint(NULL) AS seq")
+    own = db.stored(ROOMS).where("id_coleccion IS NOT NULL")
+    own = own.withColumnRenamed("id_museo", "id_museo_sala").selectExpr(
+        *link, "bigint(NULL) AS seq"
+    )
+    return own.unionByName(db.stored(ROOM_LINKS, *link)) if further else own
+
+
 def only(rows: DataFrame, **wanted: int | str | None) -> DataFrame:
     """Keep the rows whose columns equal the given values; None asks for every value."""
     for column, value in wanted.items():

@@ -9,6 +9,7 @@ WORK_TYPES = ("pintura", "escultura")
 ACQUISITIONS = ("comprado", "donado", "comprado a otro museo", "donado de otro museo")
 PURCHASES = ("comprado", "comprado a otro museo")
 YES_NO = ("si", "no")
+LINK_OPERATIONS = ("alta", "cambio", "baja")
 
 STAFF_ROLES = ("curador", "restaurador", "administrativo", "director")
 MAINTAINING_ROLES = ("curador", "restaurador")

@@ -23,13 +23,31 @@ _OF_EMPLOYEE = points_to("empleado_profesional", "id_empleado_prof")
 _PLACEMENT_KEY = ("id_obra", "id_historico_obra_movimiento")
 _PLAN_KEY = (*_PLACEMENT_KEY, "id_mantenimiento_obra")
 _ROOM_KEY = ("id_museo", "id_estructura_fisica", "id_sala")
-_COLLECTION_ROOM_KEY = (
-    "id_museo_sala",
-    "id_estructura_fisica",
-    "id_sala",
-    "id_museo_coleccion",
-    "id_estructura_org",
-    "id_coleccion",
+
+COLLECTION_ROOMS = Table(
+    "col_sal",
+    fields=_flat(tables.ROOM_LINKS, without=("operacion",)),
+    key=tables.ROOM_LINKS.key,
+    foreign_keys=tables.ROOM_LINKS.foreign_keys,
+)
+
+WORKERS = Table(
+    "empleado_mantenimiento_vigilancia",
+    fields=(
+        number(tables.WORKER_ID),
+        text("nombre_empleado_mv", 20),
+        text("apellido_empleado_mv", 20),
+        number("doc_identidad"),
+        text("tipo", 20, allowed=domains.SERVICE_STAFF_TYPES),
+    ),
+    key=(tables.WORKER_ID,),
+)
+
+ROSTER = Table(
+    "asignacion_mensual",
+    fields=_flat(tables.ASSIGNMENTS, without=tables.WORKER_DETAILS),
+    key=tables.ASSIGNMENTS.key,
+    foreign_keys=(_IN_SPACE, points_to(WORKERS.name, tables.WORKER_ID)),
 )
 
 ARTISTS = Table("artista", tables.ARTIST_FIELDS, key=("id_artista",))
@@ -68,12 +86,7 @@ _MUSEUM_TABLES = (
         key=("id_museo",),
         foreign_keys=(points_to("lugar", "id_lugar"),),
     ),
-    Table(
-        "resumen_hist",
-        fields=(number("id_museo"), day("ano"), text("hechos_hist", 350)),
-        key=("id_museo", "ano"),
-        foreign_keys=(_IN_MUSEUM,),
-    ),
+    tables.HISTORY_NOTES,
     Table(
         "horario",
         fields=(number("id_museo"), *tables.HOURS_FIELDS),
@@ -171,22 +184,7 @@ _STRUCTURE_TABLES = (
         key=("id_museo", "id_estructura_org", "id_coleccion"),
         foreign_keys=(_IN_UNIT,),
     ),
-    Table(
-        "col_sal",
-        fields=(*map(number, _COLLECTION_ROOM_KEY), number("orden_recorrido")),
-        key=_COLLECTION_ROOM_KEY,
-        foreign_keys=(
-            points_to(
-                "sala_exposicion", "id_estructura_fisica", "id_sala", id_museo_sala="id_museo"
-            ),
-            points_to(
-                "coleccion_permanente",
-                "id_estructura_org",
-                "id_coleccion",
-                id_museo_coleccion="id_museo",
-            ),
-        ),
-    ),
+    COLLECTION_ROOMS,
 )
 
 _STAFF_TABLES = (
@@ -196,7 +194,7 @@ _STAFF_TABLES = (
         key=tables.EMPLOYEES.key,
     ),
     DEGREES,
-    Table("idioma", fields=(number("id_idioma"), text("nombre", 50)), key=("id_idioma",)),
+    tables.LANGUAGES,
     Table(
         "emp_idi",
         fields=(number("id_idioma"), number("id_empleado_prof")),
@@ -209,32 +207,8 @@ _STAFF_TABLES = (
         key=tables.STINTS.key,
         foreign_keys=(points_to("empleado_profesional", id_empleado="id_empleado_prof"), _IN_UNIT),
     ),
-    Table(
-        "empleado_mantenimiento_vigilancia",
-        fields=(
-            number("id_empleado_mantenimiento_vigilancia"),
-            text("nombre_empleado_mv", 20),
-            text("apellido_empleado_mv", 20),
-            number("doc_identidad"),
-            text("tipo", 20, allowed=domains.SERVICE_STAFF_TYPES),
-        ),
-        key=("id_empleado_mantenimiento_vigilancia",),
-    ),
-    Table(
-        "asignacion_mensual",
-        fields=(
-            number("id_museo"),
-            number("id_estructura_fisica"),
-            number("id_empleado_mantenimiento_vigilancia"),
-            day("mes_ano"),
-            text("turno", 15, optional=True, allowed=domains.SHIFTS),
-        ),
-        key=("id_museo", "id_estructura_fisica", "id_empleado_mantenimiento_vigilancia", "mes_ano"),
-        foreign_keys=(
-            _IN_SPACE,
-            points_to("empleado_mantenimiento_vigilancia", "id_empleado_mantenimiento_vigilancia"),
-        ),
-    ),
+    WORKERS,
+    ROSTER,
 )
 
 _CATALOGUE_TABLES = (

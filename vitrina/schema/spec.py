@@ -76,6 +76,11 @@ class Table:
         """The SQL condition that tells requests from stored rows."""
         return "pendiente" if "pendiente" in self.columns else str(self.requests_only)
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that tell a row from all others: its id, and the key that this is part of."""
+        return list(self.key) if self.row_id in self.key else [self.row_id]
+
     def without(self, *names: str) -> Table:
         """The same declaration for rows that lack the named columns."""
         return replace(self, fields=tuple(f for f in self.fields if f.name not in names))

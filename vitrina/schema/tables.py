@@ -1,4 +1,4 @@
-"""The twelve tables that the jobs read.
+"""The twelve tables that every dataset has, and four further ones that it may have.
 
 Small child records (hours, prices, artists, plans) are folded into their owner's row. Where a
 table has the column ``pendiente``, false marks a stored row and true a request that nobody has
@@ -27,6 +27,12 @@ IS_SPACE = "clase = 'fisica'"
 _PENDING = Field("pendiente", T.BooleanType())
 _IN_MUSEUM = points_to("museo", "id_museo")
 _IN_UNIT = points_to("estructura", "id_museo", id_estructura_org="id_estructura", where=IS_UNIT)
+_IN_SPACE = points_to(
+    "estructura", "id_museo", id_estructura_fisica="id_estructura", where=IS_SPACE
+)
+_SHOWS_COLLECTION = points_to(
+    "coleccion_permanente", "id_estructura_org", "id_coleccion", id_museo_coleccion="id_museo"
+)
 
 HOURS_FIELDS = (
     number("dia", allowed=domains.ISO_WEEKDAYS),
@@ -310,15 +316,7 @@ ROOMS = Table(
         number("orden_recorrido", optional=True),
     ),
     key=("id_museo", "id_estructura_fisica", "id_sala"),
-    foreign_keys=(
-        points_to("estructura", "id_museo", id_estructura_fisica="id_estructura", where=IS_SPACE),
-        points_to(
-            "coleccion_permanente",
-            "id_estructura_org",
-            "id_coleccion",
-            id_museo_coleccion="id_museo",
-        ),
-    ),
+    foreign_keys=(_IN_SPACE, _SHOWS_COLLECTION),
     row_id="id_sala",
 )
 
@@ -339,6 +337,75 @@ COLLECTIONS = Table(
     row_id="id_coleccion",
 )
 
+LANGUAGES = Table(
+    "idioma",
+    fields=(number("id_idioma"), text("nombre", 50)),
+    key=("id_idioma",),
+    row_id="id_idioma",
+)
+
+HISTORY_NOTES = Table(
+    "resumen_hist",
+    fields=(number("id_museo"), day("ano"), text("hechos_hist", 350)),
+    key=("id_museo", "ano"),
+    foreign_keys=(_IN_MUSEUM,),
+    row_id="ano",
+    redelivered=True,
+)
+
+WORKER_ID = "id_empleado_mantenimiento_vigilancia"
+WORKER_DETAILS = ("nombre_empleado_mv", "apellido_empleado_mv", "doc_identidad", "tipo")
+
+ASSIGNMENTS = Table(
+    "asignacion_mensual",
+    fields=(
+        number("seq"),
+        number("id_museo"),
+        number("id_estructura_fisica"),
+        number(WORKER_ID),
+        day("mes_ano"),
+        text("turno", 15, optional=True, allowed=domains.SHIFTS),
+        text("nombre_empleado_mv", optional=True),
+        text("apellido_empleado_mv", optional=True),
+        number("doc_identidad", optional=True),
+        text("tipo", optional=True),
+        _PENDING,
+    ),
+    key=("id_museo", "id_estructura_fisica", WORKER_ID, "mes_ano"),
+    foreign_keys=(_IN_SPACE,),
+    row_id="seq",
+)
+
+_LINK_KEY = (
+    "id_museo_sala",
+    "id_estructura_fisica",
+    "id_sala",
+    "id_museo_coleccion",
+    "id_estructura_org",
+    "id_coleccion",
+)
+
+ROOM_LINKS = Table(
+    "sala_coleccion",
+    fields=(
+        number("seq"),
+        *map(number, _LINK_KEY),
+        number("orden_recorrido"),
+        text("operacion", optional=True, allowed=domains.LINK_OPERATIONS),
+        _PENDING,
+    ),
+    key=_LINK_KEY,
+    foreign_keys=(
+        points_to("sala_exposicion", "id_estructura_fisica", "id_sala", id_museo_sala="id_museo"),
+        _SHOWS_COLLECTION,
+    ),
+    row_id="seq",
+)
+
+FURTHER_TABLES = {
+    table.name: table for table in (LANGUAGES, HISTORY_NOTES, ASSIGNMENTS, ROOM_LINKS)
+}
+
 TABLES = {
     table.name: table
     for table in (
@@ -356,3 +423,5 @@ TABLES = {
         COLLECTIONS,
     )
 }
+
+ALL_TABLES = TABLES | FURTHER_TABLES
