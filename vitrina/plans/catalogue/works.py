@@ -76,9 +76,7 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
         .selectExpr(*WORKS.columns, "reject_code", _DUPLICATE_OF)
     )
     accepted = as_stored(verdicts, WORKS)
-    return Outcome(
-        verdicts, {WORKS.name: stored.unionByName(accepted), "art_obra": artist_links(accepted)}
-    )
+    return Outcome(verdicts, {WORKS.name: accepted, "art_obra": artist_links(accepted)})
 
 
 REGISTER_WORKS = Job("register_works", WORKS, _decide)

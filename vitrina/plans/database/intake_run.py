@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrina.defaults import INTAKE_DATE
 from vitrina.plans.catalogue.works import REGISTER_WORKS
 from vitrina.plans.events.bookings import REGISTER_EVENTS
+from vitrina.plans.events.rescheduling import RESCHEDULE_EVENTS
 from vitrina.plans.intake import RUN_REPORT, Job, run_jobs
 from vitrina.plans.maintenance.records import REGISTER_MAINTENANCE
 from vitrina.plans.placements.moves import REGISTER_PLACEMENTS
@@ -26,24 +27,27 @@ def run_intake(
     output: str | None = None,
     as_of: date = INTAKE_DATE,
     inbox: str | None = None,
+    listed_languages: bool = False,
 ) -> DataFrame:
-    """Decide the ten request feeds and publish the next snapshot in ``output``.
+    """Run the eleven intake jobs and publish the next snapshot in ``output``.
 
-    All jobs see the same stored rows, so what one accepts reaches the others in the next run.
+    All jobs see the same stored rows, so what one accepts reaches the others in the next run. Only
+    date changes also keep clear of the events booked in this run.
     ``source`` stays intact, and a stopped run resumes when called again with the same arguments.
     Returns the run report: requests per job and outcome.
     """
     folder = output_folder(spark, output, "run_intake")
-    snapshot, _ = run_jobs(spark, intake_jobs(as_of), source, folder, inbox)
+    snapshot, _ = run_jobs(spark, intake_jobs(as_of, listed_languages), source, folder, inbox)
     return snapshot.read(RUN_REPORT)
 
 
-def intake_jobs(as_of: date) -> list[Job]:
+def intake_jobs(as_of: date, listed_languages: bool = False) -> list[Job]:
     return [
         REGISTER_PLACEMENTS,
         ISSUE_TICKETS,
         REGISTER_EVENTS,
-        employee_intake(as_of),
+        RESCHEDULE_EVENTS,
+        employee_intake(as_of, listed_languages),
         REGISTER_MAINTENANCE,
         REGISTER_ORG_UNITS,
         REGISTER_SPACES,

@@ -13,6 +13,7 @@ from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.history import BEFORE_ALL
 from vitrina.operators.replay import next_wave, replay
 from vitrina.operators.running import highest, with_serial
+from vitrina.operators.skew import matched
 from vitrina.plans.events.calendar import END, SLOT, START, taken_slots, with_slot, with_taken_by
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.schema.tables import EVENTS
@@ -49,7 +50,7 @@ def flag_overlaps(requests: DataFrame, booked: DataFrame, valid: str = "true") -
         .groupBy(*SLOT)
         .agg(F.min("seq").alias("seq"))
     )
-    taken = taken_slots(_footprints(booked))
+    taken = taken_slots(_footprints(matched(booked, requests, ["id_museo"])))
     while candidates is not None:
         wave, candidates = next_wave(candidates, ["id_museo"], ["seq"])
         slots = taken.unionByName(wave)
@@ -102,9 +103,7 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
         after=highest(stored, "id_evento"),
         where=ACCEPTED,
     )
-    return Outcome(verdicts, {EVENTS.name: stored.unionByName(as_stored(verdicts, EVENTS))})
+    return Outcome(verdicts, {EVENTS.name: as_stored(verdicts, EVENTS)})
 
 
-REGISTER_EVENTS = Job(
-    "register_events", EVENTS, _decide, scope="NOT pendiente OR id_evento IS NULL"
-)
+REGISTER_EVENTS = Job("register_events", EVENTS, _decide, scope="id_evento IS NULL")

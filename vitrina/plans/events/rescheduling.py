@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import first_failure
 from vitrina.operators.replay import next_wave, replay
 from vitrina.operators.skew import lookup, matched, stack, unmatched
+from vitrina.plans.events.bookings import REGISTER_EVENTS
 from vitrina.plans.events.calendar import END, SLOT, START, taken_slots, with_slot, with_taken_by
 from vitrina.plans.intake import Job, Outcome, run_job
 from vitrina.schema.tables import EVENTS
@@ -34,17 +35,20 @@ def reschedule_events(
     return rows.select("seq", *_EVENT, "reject_code", START, END)
 
 
-def _decide(db: Dataset, requests: DataFrame) -> Outcome:
+def _decide(db: Dataset, requests: DataFrame, booked: DataFrame | None) -> Outcome:
+    """Events ``booked`` in the same run are in the way like stored ones, but cannot be changed."""
     stored = db.stored(EVENTS)
+    booked = stored.limit(0) if booked is None else booked.select(*stored.columns)
     targets = stored.groupBy(*_EVENT).agg(F.max("seq").alias("target"))
     changes = checkpoint(with_slot(lookup(requests, targets, _EVENT)))
     undecided = changes.dropna(subset=["target", "first"]).where(f"({_TOO_SHORT}) IS NOT TRUE")
 
     events, fitting = stored, changes.limit(0)
     while undecided is not None:
-        contested = checkpoint(_clear_of_fixed_events(undecided, events))
+        calendar = events.unionByName(booked)
+        contested = checkpoint(_clear_of_fixed_events(undecided, calendar))
         wave, undecided = next_wave(contested, ["id_museo"], ["seq"])
-        fit = wave.join(_changes_that_fit(events, wave), "seq", "left_semi")
+        fit = wave.join(_changes_that_fit(calendar, wave), "seq", "left_semi")
         fitting = checkpoint(fitting.unionByName(fit))
         events = _moved(stored, fitting.where("solid"))
 
@@ -136,5 +140,10 @@ def _try_moves(group: Iterator) -> Iterator[tuple[int]]:
 
 
 RESCHEDULE_EVENTS = Job(
-    "reschedule_events", EVENTS, _decide, scope="NOT pendiente OR id_evento IS NOT NULL"
+    "reschedule_events",
+    EVENTS,
+    _decide,
+    scope="id_evento IS NOT NULL",
+    rewrites=(EVENTS.name,),
+    follows=REGISTER_EVENTS.name,
 )

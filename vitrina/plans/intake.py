@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +15,14 @@ from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import unseen
 from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.scratch import output_folder
-from vitrina.sources.snapshot import Snapshot, Tables, publish
+from vitrina.sources.snapshot import EVERY_ROW, Parts, Snapshot, Tables, publish
 
 RUN_REPORT = "run_report"
-_WHOLE_TABLE = "true"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """A job's checkpointed requests with their ``reject_code``, and the rows that it writes.
-
-    Rows for the job's own feed table replace those in its scope; all others are appended.
-    """
+    """A job's checkpointed requests with their ``reject_code``, and the rows that it writes."""
 
     verdicts: DataFrame
     tables: Tables
@@ -35,15 +32,25 @@ class Outcome:
 class Job:
     """A feed of requests and the function that decides them.
 
-    ``scope`` is the part of the feed table, stored and pending, that is this job's business.
+    ``scope`` tells the job's own requests from others in the same table. What it writes is
+    appended, except to the tables that it ``rewrites``, whose stored rows it replaces. A job that
+    ``follows`` another is also given the requests that this one accepted, or None if it did not
+    run.
     """
 
     name: str
     feed: Table
-    decide: Callable[[Dataset, DataFrame], Outcome]
-    scope: str = _WHOLE_TABLE
+    decide: Callable[..., Outcome]
+    scope: str = EVERY_ROW
+    rewrites: tuple[str, ...] = ()
+    follows: str | None = None
     parameters: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_request(self) -> str:
+        """The SQL condition for the rows of the feed that this job decides."""
+        return self.scope if self.feed.requests_only else f"pendiente AND ({self.scope})"
+
     @property
     def accepted(self) -> str:
         return f"accepted_{self.name}"
@@ -94,34 +101,40 @@ def run_jobs(
     db = Dataset(spark, source, inbox=inbox, verify=True)
     origin = {"source": db.folder, "inbox": db.inbox or ""}
 
-    def run(job: Job) -> Result:
+    def run(job: Job, earlier: DataFrame | None = None) -> list[Result]:
         folder, parameters = f"{output}/{job.name}", {**origin, **job.parameters}
-        return Result(job, publish(spark, folder, lambda: _decide(db, job), parameters=parameters))
+        written = publish(spark, folder, lambda: _decide(db, job, earlier), parameters=parameters)
+        results = [Result(job, written)]
+        for follower in (other for other in jobs if other.follows == job.name):
+            results += run(follower, written.read(job.accepted))
+        return results
 
-    results = map_concurrently(spark, run, jobs)
+    names = [job.name for job in jobs]
+    chains = map_concurrently(spark, run, [job for job in jobs if job.follows not in names])
+    results = [result for chain in chains for result in chain]
 
-    consumed = {job.feed.name for job in jobs} | {RUN_REPORT}
-    carried = [
-        (name, replace(db.parts(name), paths=()) if name in consumed else db.parts(name))
-        for name in db.names
-    ]
+    carried = [(name, _outlasting(db, name, jobs)) for name in db.names if name != RUN_REPORT]
     carried += [table for result in results for table in result.written.tables.items()]
-    parameters = {**origin, "jobs": ",".join(job.name for job in jobs)}
+    parameters = {**origin, "jobs": ",".join(names)}
     snapshot = publish(
-        spark, output, lambda: _out_of_scope(db, jobs), carried=carried, parameters=parameters
+        spark, output, lambda: _still_waiting(db, jobs), carried=carried, parameters=parameters
     )
     return snapshot, results
 
 
-def _decide(db: Dataset, job: Job) -> Tables:
+def decided_before(db: Dataset, job: Job) -> DataFrame | None:
+    """The verdicts of all runs of ``job`` that led to this dataset; None if there was no run."""
+    if job.accepted not in db.names:
+        return None
+    return db.read(job.accepted).unionByName(db.read(job.quarantine))
+
+
+def _decide(db: Dataset, job: Job, earlier: DataFrame | None) -> Tables:
     requests = db.pending(job.feed).where(job.scope)
-    if db.has_several_deliveries:
-        requests = requests.distinct()
-    if job.accepted in db.names:
-        decided_before = db.read(job.accepted).unionByName(db.read(job.quarantine))
-        requests = unseen(requests, decided_before, job.feed.row_id)
+    if (decided := decided_before(db, job)) is not None:
+        requests = unseen(requests, decided, job.feed.row_id)
 
-    outcome = job.decide(db, requests)
+    outcome = job.decide(db, requests, earlier) if job.follows else job.decide(db, requests)
     report = outcome.verdicts.groupBy(
         F.lit(job.name).alias("job"), F.coalesce("reject_code", F.lit("accepted")).alias("outcome")
     ).agg(F.count("*").alias("n_requests"))
@@ -133,13 +146,19 @@ def _decide(db: Dataset, job: Job) -> Tables:
     }
 
 
-def _out_of_scope(db: Dataset, jobs: Sequence[Job]) -> Tables:
-    """The rows of the jobs' feed tables that none of them handles. They pass through unchanged."""
-    scopes: dict[str, list[str]] = {}
-    for job in jobs:
-        scopes.setdefault(job.feed.name, []).append(job.scope)
+def _outlasting(db: Dataset, name: str, jobs: Sequence[Job]) -> Parts:
+    """The table without the requests that the ``jobs`` decide and the rows that they rewrite."""
+    gone = [job.is_request for job in jobs if job.feed.name == name]
+    for job in (job for job in jobs if name in job.rewrites):
+        others_wait = job.feed.name == name and job.scope != EVERY_ROW
+        gone.append("NOT pendiente" if others_wait else EVERY_ROW)
+    return reduce(Parts.without, gone, db.parts(name))
+
+
+def _still_waiting(db: Dataset, jobs: Sequence[Job]) -> Tables:
+    """The inbox's rows that none of the ``jobs`` decides. The snapshot keeps a copy of them."""
     return {
-        name: db.read(name).where(f"NOT {any_of(handled)}")
-        for name, handled in scopes.items()
-        if _WHOLE_TABLE not in handled
+        name: rows.where(f"NOT {any_of(job.is_request for job in jobs if job.feed.name == name)}")
+        for name in db.names
+        if (rows := db.arrivals(name)) is not None
     }

@@ -22,7 +22,7 @@ from vitrina.plans.views import FEATURED, ROOM
 from vitrina.sources.scratch import checkpoint
 
 MOVE = ["seq", "id_obra", "fecha_inicio", "fecha_fin", "destacada", *ROOM]
-_HOLDS_ROOM = f"{FEATURED} AND fecha_fin IS NULL"
+HOLDS_ROOM = f"{FEATURED} AND fecha_fin IS NULL"
 
 # Works and rooms as nodes of one graph. A collision merely joins two clusters, which is harmless.
 _WORK_NODE = "xxhash64('work', id_obra)"
@@ -36,16 +36,23 @@ def admit_moves(candidates: DataFrame, history: DataFrame) -> DataFrame:
     a task are cut into an earlier and a later half. Each half has fewer ties, so it tends to fall
     apart into small clusters, and the later one is pruned by what the earlier one settled.
     """
-    history = current = history.select(*MOVE)
-    batches, admitted = [candidates], history.limit(0)
+    history = history.select(*MOVE)
+    admitted, entangled = _admit_small_clusters(candidates.select(*MOVE), history)
+    admitted, batches = checkpoint(admitted), []
+    if entangled is not None:
+        # From here on only the works of the large clusters matter, and who holds their rooms.
+        works = stack([entangled, _holders(history, entangled.where(FEATURED))])
+        history, batches = checkpoint(
+            matched(history, works, ["id_obra"])
+        ), _halves(entangled)[::-1]
+    made = admitted.limit(0)
     while batches:
-        made, entangled = _admit_small_clusters(batches.pop().select(*MOVE), current)
-        admitted = checkpoint(admitted.unionByName(made))
+        current = checkpoint(extend_history(history, made, "id_obra", close_open=True))
+        more, entangled = _admit_small_clusters(batches.pop().select(*MOVE), current)
+        made = checkpoint(made.unionByName(more))
         if entangled is not None:
             batches += reversed(_halves(entangled))
-        if batches:
-            current = checkpoint(extend_history(history, admitted, "id_obra", close_open=True))
-    return admitted
+    return admitted.unionByName(made)
 
 
 def blocked_claims(requests: DataFrame, accepted: DataFrame, history: DataFrame) -> DataFrame:
@@ -54,12 +61,12 @@ def blocked_claims(requests: DataFrame, accepted: DataFrame, history: DataFrame)
     With the accepted moves known, works enter and leave each room at known times. A running count
     gives the number of holders, and a running exclusive-or of their ids names a single one.
     """
-    held = history.where(_HOLDS_ROOM).select(*ROOM, "id_obra").distinct()
+    held = history.where(HOLDS_ROOM).select(*ROOM, "id_obra").distinct()
     first_moves = accepted.groupBy("id_obra").agg(F.min("seq").alias("until"))
     next_move = F.lead("seq").over(Window.partitionBy("id_obra").orderBy("seq"))
     stays = [
         lookup(held, first_moves, ["id_obra"]).withColumn("seq", F.lit(BEFORE_ALL)),
-        accepted.withColumn("until", next_move).where(_HOLDS_ROOM),
+        accepted.withColumn("until", next_move).where(HOLDS_ROOM),
     ]
     # A holder without an id is nobody's own work, so it weighs as much as two.
     changes = stack(stays).selectExpr(
@@ -109,7 +116,7 @@ def _not_bound_to_fail(moves: DataFrame, history: DataFrame) -> DataFrame:
     """
     first_moves = moves.groupBy("id_obra").agg(F.min("seq").alias("may_leave"))
     held_until = (
-        lookup(history.where(_HOLDS_ROOM), first_moves, ["id_obra"])
+        lookup(history.where(HOLDS_ROOM), first_moves, ["id_obra"])
         .groupBy(*ROOM, "destacada")
         .agg(F.expr("max(may_leave) AS may_be_free"), F.expr("any(may_leave IS NULL) AS for_good"))
     )
@@ -126,7 +133,7 @@ def _not_bound_to_fail(moves: DataFrame, history: DataFrame) -> DataFrame:
 
 def _holders(history: DataFrame, claims: DataFrame) -> DataFrame:
     """The works now featured in the claimed rooms."""
-    holders = matched(history.where(_HOLDS_ROOM), claims, ROOM)
+    holders = matched(history.where(HOLDS_ROOM), claims, ROOM)
     return holders.select(*ROOM, "id_obra", "destacada").distinct()
 
 

@@ -11,11 +11,13 @@ from vitrina.functions.rules import any_of, first_failure, incomplete, off_domai
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.history import extend_history, flag_back_dated
 from vitrina.operators.running import highest, with_serial
-from vitrina.operators.skew import stack
+from vitrina.operators.skew import broadcast_if_few, lookup, stack
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.plans.placements.checks import OWN_DATE_RULES, PLACEMENT_ID
-from vitrina.plans.placements.featured import MOVE, admit_moves, blocked_claims
+from vitrina.plans.placements.featured import HOLDS_ROOM, MOVE, admit_moves, blocked_claims
+from vitrina.plans.placements.ranks import MUSEUM
 from vitrina.plans.placements.tours import reranked
+from vitrina.plans.views import ROOM
 from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.scratch import checkpoint
@@ -90,11 +92,28 @@ def apply_moves(verdicts: DataFrame, history: DataFrame) -> DataFrame:
     return reranked(merged, history, accepted)
 
 
+def split_by_reach(history: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placements that share a work or tour with a request or hold its room, and all others.
+
+    Only the former matter to the requests or can change. Unless the requests are too many to
+    broadcast, the latter are not shuffled.
+    """
+    n_requests = requests.count()
+    shared = {"same_work": ["id_obra"], "same_room": ROOM, "same_tour": [MUSEUM]}
+    for flag, key in shared.items():
+        asked = requests.selectExpr(*key, f"true AS {flag}").distinct()
+        history = lookup(history, broadcast_if_few(asked, n_requests), key)
+    is_near = any_of(["same_work", "same_tour", f"same_room AND {HOLDS_ROOM}"])
+    return checkpoint(history.where(is_near).drop(*shared)), history.where(
+        f"NOT {is_near}"
+    ).drop(*shared)
+
+
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     history = db.stored(PLACEMENTS)
-    last_id = highest(history, PLACEMENT_ID)
-    verdicts = judge_moves(requests, history, db.targets(PLACEMENTS), last_id)
-    return Outcome(verdicts, {PLACEMENTS.name: apply_moves(verdicts, history)})
+    near, far = split_by_reach(history, requests)
+    verdicts = judge_moves(requests, near, db.targets(PLACEMENTS), highest(history, PLACEMENT_ID))
+    return Outcome(verdicts, {PLACEMENTS.name: apply_moves(verdicts, near).unionByName(far)})
 
 
-REGISTER_PLACEMENTS = Job("register_placements", PLACEMENTS, _decide)
+REGISTER_PLACEMENTS = Job("register_placements", PLACEMENTS, _decide, rewrites=(PLACEMENTS.name,))

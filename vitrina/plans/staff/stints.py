@@ -42,4 +42,4 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     return Outcome(verdicts, {STINTS.name: history})
 
 
-APPEND_STINTS = Job("append_stints", STINTS, _decide)
+APPEND_STINTS = Job("append_stints", STINTS, _decide, rewrites=(STINTS.name,))

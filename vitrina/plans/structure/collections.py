@@ -52,4 +52,4 @@ def _entries(collections: DataFrame) -> DataFrame:
     return collections.selectExpr("id_museo", _ID, f"{_POSITION} AS position").dropna()
 
 
-INSERT_COLLECTIONS = Job("insert_collections", COLLECTIONS, _decide)
+INSERT_COLLECTIONS = Job("insert_collections", COLLECTIONS, _decide, rewrites=(COLLECTIONS.name,))

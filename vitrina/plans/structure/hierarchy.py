@@ -56,6 +56,7 @@ _UNITS = _Tree(
         ("parent_required", f"{_ROOT} AND nivel <> '{UNIT_LEVELS[0]}'"),
         ("parent_missing", _PARENT_MISSING),
         ("bad_level", f"parent_kind IS NOT NULL AND nivel IS NOT NULL AND NOT {_ONE_LEVEL_DOWN}"),
+        ("bad_level", f"parent_kind NOT IN {sql_list(UNIT_LEVELS)}"),
     ),
 )
 
@@ -82,8 +83,7 @@ def check_org_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     A unit hangs exactly one level below its parent, which may be in another museum. Nothing fits
     under a parent of unknown level, not even a unit that states no level.
     """
-    unknown_level = ("bad_level", f"parent_kind NOT IN {sql_list(UNIT_LEVELS)}")
-    return _check(Dataset(spark, source), _UNITS, unknown_level)
+    return _check(Dataset(spark, source), _UNITS)
 
 
 def check_space_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,10 +110,10 @@ def register_spaces(
     return verdicts.select("id_estructura", "id_museo", "reject_code")
 
 
-def _check(db: Dataset, tree: _Tree, *more_rules: Rule) -> DataFrame:
+def _check(db: Dataset, tree: _Tree) -> DataFrame:
     nodes = db.rows(STRUCTURE).where(tree.scope)
     parents = nodes.where("NOT pendiente").selectExpr(*AS_PARENT, f"{tree.kind} AS parent_kind")
-    code = first_failure(*tree.rules, *more_rules).alias("reject_code")
+    code = first_failure(*tree.rules).alias("reject_code")
     return nodes.join(parents, PARENT, "left").select("id_estructura", "pendiente", code)
 
 
@@ -154,7 +154,7 @@ def _decide(db: Dataset, requests: DataFrame, tree: _Tree) -> Outcome:
         .withColumn("parent_kind", F.expr("if(parent_failed, NULL, parent_kind)"))
         .select(*STRUCTURE.columns, first_failure(*rules).alias("reject_code"))
     )
-    return Outcome(verdicts, {STRUCTURE.name: stored.unionByName(as_stored(verdicts, STRUCTURE))})
+    return Outcome(verdicts, {STRUCTURE.name: as_stored(verdicts, STRUCTURE)})
 
 
 REGISTER_ORG_UNITS = Job("register_org_units", STRUCTURE, partial(_decide, tree=_UNITS), IS_UNIT)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.schema.spec import Table
-from vitrina.schema.tables import TABLES
+from vitrina.schema.tables import ALL_TABLES, FURTHER_TABLES, TABLES
 from vitrina.sources import files
+from vitrina.sources.journal import unseen
 from vitrina.sources.snapshot import Parts, find_snapshot
 
 Source = str | Mapping[str, DataFrame]
@@ -24,7 +26,7 @@ class Dataset:
     Jobs that only read also take DataFrames by table name, such as tables of a catalog.
     ``inbox`` is an optional second folder of ``<table>.parquet`` with newly arrived requests.
     With ``verify``, delivered files are compared with their declaration before they are read;
-    Spark alone would fill a missing column with nulls.
+    Spark alone would fill a missing column with nulls. A further table that is absent is empty.
     """
 
     def __init__(
@@ -37,37 +39,40 @@ class Dataset:
         self._published = snapshot.tables if snapshot else {}
         self._strict = verify
         self._opened: dict[str, DataFrame] = {} if self.folder else dict(source)
-
-    @property
-    def has_several_deliveries(self) -> bool:
-        """Whether requests came in at different times, so that any of them may be there twice."""
-        return bool(self._published or self.inbox)
+        self._arrived: dict[str, DataFrame | None] = {}
+        self._reading_inbox = Lock()
 
     @property
     def names(self) -> list[str]:
         """The declared tables, and any others that earlier runs have published with them."""
-        return list({**TABLES, **self._published})
+        return list({**ALL_TABLES, **self._published, **self._opened})
 
     def parts(self, name: str) -> Parts:
-        """Where the table's rows lie."""
+        """Where the table's rows lie, apart from those in the inbox."""
+        if name in self._published:
+            return self._published[name]
+        path = f"{self.folder}/{name}.parquet"
+        if name in FURTHER_TABLES and not (self.folder and files.exists(self.spark, path)):
+            return Parts(FURTHER_TABLES[name].schema, ())
         if self.folder is None:
             raise KeyError(f"This job needs the table {name}, and its source names no files for it")
-        if name in self._published:
-            parts = self._published[name]
-        else:
-            parts = Parts(TABLES[name].schema, (f"{self.folder}/{name}.parquet",))
-        if self.inbox and files.exists(self.spark, f"{self.inbox}/{name}.parquet"):
-            return Parts(parts.schema, (*parts.paths, f"{self.inbox}/{name}.parquet"))
-        return parts
+        return Parts(ALL_TABLES[name].schema, (path,))
+
+    def arrivals(self, name: str) -> DataFrame | None:
+        """The inbox's rows whose id the table lacks, each once; None if it holds no such file.
+
+        They are read at the first call, so nothing depends on what the inbox holds later.
+        """
+        with self._reading_inbox:
+            if name not in self._arrived:
+                self._arrived[name] = self._new_in_inbox(name)
+            return self._arrived[name]
 
     def read(self, name: str) -> DataFrame:
         """Every row of a table as delivered: stored, pending and repeated."""
         if name not in self._opened:
-            parts = self.parts(name)
-            if self._strict and name in TABLES:
-                for path in parts.delivered:
-                    self._verify(TABLES[name], path)
-            self._opened[name] = parts.read(self.spark)
+            rows, arrived = self._checked(name, self.parts(name)), self.arrivals(name)
+            self._opened[name] = rows if arrived is None else rows.unionByName(arrived)
         return self._opened[name]
 
     def rows(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
@@ -92,13 +97,28 @@ class Dataset:
         """The stored rows of each table that ``table`` has a foreign key to."""
         return {key.target: self.stored(TABLES[key.target]) for key in table.foreign_keys}
 
-    def _verify(self, table: Table, path: str) -> None:
-        found = dict(self.spark.read.option("mergeSchema", True).parquet(path).dtypes)
-        declared = {field.name: field.type.simpleString() for field in table.fields}
-        differences = [
-            f"{name} is {found.get(name, 'missing')}, declared {declared.get(name, 'nowhere')}"
-            for name in {**declared, **found}
-            if found.get(name) != declared.get(name)
-        ]
-        if differences:
-            raise SchemaMismatch(f"{path}: {'; '.join(differences)}")
+    def _new_in_inbox(self, name: str) -> DataFrame | None:
+        path = f"{self.inbox}/{name}.parquet"
+        if not (self.inbox and name in ALL_TABLES and files.exists(self.spark, path)):
+            return None
+        table = ALL_TABLES[name]
+        delivered = self._checked(name, Parts(table.schema, (path,))).distinct()
+        return unseen(delivered, self.parts(name).read(self.spark), *table.identity)
+
+    def _checked(self, name: str, parts: Parts) -> DataFrame:
+        if self._strict and name in ALL_TABLES and parts.delivered:
+            verify(self.spark, ALL_TABLES[name], *parts.delivered)
+        return parts.read(self.spark)
+
+
+def verify(spark: SparkSession, table: Table, *paths: str) -> None:
+    """Fail unless the Parquet files at ``paths`` have exactly the declared columns and types."""
+    found = dict(spark.read.option("mergeSchema", True).parquet(*paths).dtypes)
+    declared = {field.name: field.type.simpleString() for field in table.fields}
+    differences = [
+        f"{name} is {found.get(name, 'missing')}, declared {declared.get(name, 'nowhere')}"
+        for name in {**declared, **found}
+        if found.get(name) != declared.get(name)
+    ]
+    if differences:
+        raise SchemaMismatch(f"{paths[0]}: {'; '.join(differences)}")

@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def existing(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location, which must exist."""
     if not exists(spark, path):

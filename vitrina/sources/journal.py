@@ -2,38 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrina.operators.skew import matched
 from vitrina.sources import files
 from vitrina.sources.scratch import checkpoint
 from vitrina.sources.snapshot import Parts, Tables, find_snapshot, publish
 
 _COMMIT_PREFIX = "commit-"
 _APPLIED = "applied_requests"
+_MAX_LISTED_OWNERS = 500
 
 Batch = Callable[[DataFrame], Tables]
 
 
-def unseen(requests: DataFrame, seen: DataFrame, row_id: str) -> DataFrame:
+def unseen(requests: DataFrame, seen: DataFrame, *row_id: str) -> DataFrame:
     """The ``requests`` whose id is not among the ``seen``, checkpointed."""
-    return checkpoint(requests.join(_in_range_of(requests, seen, [row_id]), row_id, "left_anti"))
+    new = requests.join(seen.where(_in_range_of(requests, row_id)), list(row_id), "left_anti")
+    return checkpoint(new.select(*requests.columns))
 
 
-def _in_range_of(batch: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """``table`` within the batch's range of each key column.
+def _in_range_of(batch: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row lies within the batch's range of each key column.
 
     Ids and dates mostly rise with time, so this lets Parquet skip most of what is old.
     """
     ranges = batch.agg(*(F.array(F.min(name), F.max(name)) for name in key)).collect()[0]
+    within = F.lit(True)
     for name, bounds in zip(key, ranges):
         # Bounds go back as text, because a datetime literal would be read in the local time zone.
         low, high = (F.lit(str(each)).try_cast(batch.schema[name].dataType) for each in bounds)
-        table = table.where(F.col(name).between(low, high))
-    return table
+        within &= F.col(name).between(low, high)
+    return within
+
+
+def _is_one_of(column: str, values: Sequence[int]) -> str:
+    """A balanced tree of equalities, since Parquet uses only the range of an IN list."""
+    if len(values) < 2:
+        return f"{column} = {values[0]}L" if values else "false"
+    half = len(values) // 2
+    return f"({_is_one_of(column, values[:half])} OR {_is_one_of(column, values[half:])})"
 
 
 class Journal:
@@ -43,6 +55,10 @@ class Journal:
     other tables are appended to. A batch writes only its own rows, so its cost does not grow with
     the table. To keep the parts few, every 16th commit merges those of the last 16, every 256th
     those of the last 256, and so on; ``fan_in`` sets that base. An existing journal knows its keys.
+
+    A table named in ``owners`` is stored in the order of that id column, so that ``read_for`` can
+    skip the rows of other owners. ``alive`` gives a SQL condition that rows fail once deleted; such
+    rows hide earlier ones, and go when the whole table is merged.
     """
 
     def __init__(
@@ -51,12 +67,17 @@ class Journal:
         folder: str,
         keys: Mapping[str, list[str]] | None = None,
         fan_in: int = 16,
+        *,
+        owners: Mapping[str, str] | None = None,
+        alive: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self.last_commit = -1
         self._keys = keys or {}
         self._fan_in = fan_in
+        self._owners = owners or {}
+        self._alive = alive or {}
         self._tables: Mapping[str, Parts] = {}
         commits = [n for n in files.children(spark, self.folder) if n.startswith(_COMMIT_PREFIX)]
         for name in sorted(commits, reverse=True):
@@ -72,14 +93,24 @@ class Journal:
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last commit."""
-        return self._resolved(name, self._tables[name].paths)
+        return self._living(name, self._resolved(name, self._tables[name].paths))
+
+    def read_for(self, name: str, batch: DataFrame) -> DataFrame:
+        """The table's rows whose owner occurs in ``batch``. Few owners cost few pages to read."""
+        owner = self._owners[name]
+        wanted = batch.select(owner).dropna().distinct()
+        listed = [row[0] for row in wanted.limit(_MAX_LISTED_OWNERS + 1).collect()]
+        is_few = len(listed) <= _MAX_LISTED_OWNERS
+        near = F.expr(_is_one_of(owner, listed)) if is_few else _in_range_of(batch, [owner])
+        rows = self._living(name, self._resolved(name, self._tables[name].paths, near))
+        return rows if is_few else matched(rows, batch, [owner])
 
     def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows``, one per key, and the table's rows of the same keys, ready to be combined."""
         if not self.has(name):
             return rows
         rows, key = checkpoint(rows), self._keys[name]
-        stored = _in_range_of(rows, self.read(name), key)
+        stored = self.read(name).where(_in_range_of(rows, key))
         return rows.unionByName(stored.join(rows, key, "left_semi"))
 
     def commit(self, number: int, build: Callable[[], Tables]) -> None:
@@ -97,6 +128,11 @@ class Journal:
             if merged := tuple(path for path in paths if path > oldest_merged):
                 rows = self._replacing(name, rows, self._resolved(name, merged))
                 carried[name] = replace(carried[name], paths=paths[: -len(merged)])
+            if merged == paths:
+                rows = self._living(name, rows)
+            if name in self._owners:
+                owner = self._owners[name]
+                rows = rows.hint("rebalance", owner).sortWithinPartitions(owner)
             if name in self._keys:
                 rows = rows.withColumn("_commit", F.lit(number).cast("long"))
             changes[name] = rows
@@ -122,11 +158,16 @@ class Journal:
     def _commit_folder(self, number: int) -> str:
         return f"{self.folder}/{_COMMIT_PREFIX}{number:012d}"
 
-    def _resolved(self, name: str, paths: tuple[str, ...]) -> DataFrame:
+    def _living(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.where(self._alive.get(name, "true"))
+
+    def _resolved(
+        self, name: str, paths: tuple[str, ...], where: Column | str = "true"
+    ) -> DataFrame:
         """The rows in ``paths``. The oldest and largest part is only filtered, never ranked."""
 
         def part(some: tuple[str, ...]) -> DataFrame:
-            return replace(self._tables[name], paths=some).read(self.spark)
+            return replace(self._tables[name], paths=some).read(self.spark).where(where)
 
         if name not in self._keys or len(paths) == 1:
             return part(paths).drop("_commit")

@@ -12,7 +12,10 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +24,7 @@ from vitrina.sources import files
 from vitrina.sources.parallel import map_concurrently
 
 MANIFEST = "_manifest.json"
+EVERY_ROW = "true"
 _ATTEMPT = "/attempt-"
 
 Tables = Mapping[str, DataFrame]
@@ -30,20 +34,55 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Parts:
-    """The Parquet locations that hold one table, oldest first."""
+    """The Parquet locations that hold one table, oldest first.
+
+    ``retired`` gives, for some of them, SQL conditions for the rows that no longer count, such as
+    requests that have been decided. That saves rewriting a large file to take a few rows out.
+    """
 
     schema: StructType
     paths: tuple[str, ...]
+    retired: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def delivered(self) -> list[str]:
         """The locations that came from outside rather than from a job."""
         return [path for path in self.paths if _ATTEMPT not in path]
 
+    def counts(self, path: str) -> str:
+        """The SQL condition for the rows at ``path`` that belong to the table."""
+        return " AND ".join(
+            f"({each}) IS NOT TRUE" for each in self.retired.get(path, ())
+        ) or "true"
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
             return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*self.paths)
+        alike = groupby(self.paths, self.counts)
+        frames = (
+            spark.read.schema(self.schema).parquet(*paths).where(kept) for kept, paths in alike
+        )
+        return reduce(DataFrame.union, frames)
+
+    def without(self, condition: str) -> Parts:
+        """The same table less the rows that meet a SQL condition."""
+        if condition == EVERY_ROW:
+            return Parts(self.schema, ())
+        retired = {path: (*self.retired.get(path, ()), condition) for path in self.paths}
+        return replace(
+            self, retired={path: tuple(dict.fromkeys(each)) for path, each in retired.items()}
+        )
+
+    def pinned(self, spark: SparkSession) -> Parts:
+        """The same table with delivered folders named file by file, to keep later files out."""
+        paths, retired = [], {}
+        for path in self.paths:
+            found = [path]
+            if _ATTEMPT not in path and files.is_folder(spark, path):
+                found = sorted(map(unquote, Parts(self.schema, (path,)).read(spark).inputFiles()))
+            paths += found
+            retired |= dict.fromkeys(found, self.retired[path]) if path in self.retired else {}
+        return Parts(self.schema, tuple(paths), retired)
 
 
 @dataclass(frozen=True)
@@ -64,10 +103,15 @@ def find_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
         return None
     folder = files.qualified(spark, folder)
     manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
+
+    def located(path: str) -> str:
+        return path if ":/" in path else f"{folder}/{path}"
+
     tables = {
         name: Parts(
             StructType.fromJson(table["schema"]),
-            tuple(path if ":/" in path else f"{folder}/{path}" for path in table["paths"]),
+            tuple(map(located, table["paths"])),
+            {located(path): tuple(each) for path, each in table.get("retired", {}).items()},
         )
         for name, table in manifest["tables"].items()
     }
@@ -110,12 +154,16 @@ def publish(
 
     tables: dict[str, Parts] = {}
     for name, parts in [*carried, *map_concurrently(spark, write, build().items())]:
-        earlier = tables[name].paths if name in tables else ()
-        tables[name] = Parts(parts.schema, earlier + parts.paths)
+        earlier, parts = tables.get(name, Parts(parts.schema, ())), parts.pinned(spark)
+        retired = {**earlier.retired, **parts.retired}
+        tables[name] = Parts(parts.schema, earlier.paths + parts.paths, retired)
 
     listing = {
         name: {
             "paths": [path.removeprefix(f"{folder}/") for path in parts.paths],
+            "retired": {
+                path.removeprefix(f"{folder}/"): each for path, each in parts.retired.items()
+            },
             "schema": parts.schema.jsonValue(),
         }
         for name, parts in tables.items()

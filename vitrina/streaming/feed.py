@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,13 +29,20 @@ def read_feed(db: Dataset, table: Table, files_per_batch: int | None = None) ->
     if files_per_batch is not None:
         options["maxFilesPerTrigger"] = str(files_per_batch)
 
-    def read(path: str) -> DataFrame:
-        # A file stream refuses a single file unless it is given as a pattern.
-        folder, name = path.rsplit("/", 1)
-        return db.spark.readStream.load(f"{folder}/{{{name}}}", "parquet", table.schema, **options)
-
-    paths = [files.existing(db.spark, path) for path in db.parts(table.name).paths]
-    return stack(map(read, dict.fromkeys([*paths, f"{db.folder}/{table.name}.parquet"])))
+    parts, live = db.parts(table.name), f"{db.folder}/{table.name}.parquet"
+    names = defaultdict(list)
+    for path in dict.fromkeys([*parts.paths, live]):
+        located = files.existing(db.spark, path) if path in parts.paths else path
+        folder, name = located.rsplit("/", 1)
+        names[folder, parts.counts(path)].append(name)
+
+    # A file stream refuses single files unless they are given as a pattern.
+    return stack(
+        db.spark.readStream.load(
+            f"{folder}/{{{','.join(each)}}}", "parquet", table.schema, **options
+        ).where(counts)
+        for (folder, counts), each in names.items()
+    )
 
 
 def run_stream(stream: DataFrame, journal: Journal, apply: Batch, every: str | None) -> None:
