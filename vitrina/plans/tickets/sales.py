@@ -9,13 +9,13 @@ from vitrina.functions.dates import iso_weekday, micros_of_day
 from vitrina.functions.money import total
 from vitrina.functions.rules import ACCEPTED, first_failure
 from vitrina.operators.running import highest, with_serial
-from vitrina.operators.skew import lookup
-from vitrina.plans.intake import Job, Outcome, as_stored, run_job
+from vitrina.operators.skew import lookup, stack
+from vitrina.plans.intake import Job, Outcome, as_stored, decided_before, run_job
 from vitrina.plans.tickets.revenue import daily_sales
 from vitrina.plans.tickets.terms import closures, opening_hours, with_list_price
 from vitrina.schema.tables import TICKET_REQUESTS, TICKETS
 from vitrina.sources.dataset import Dataset
-from vitrina.sources.journal import Journal
+from vitrina.sources.journal import Journal, unseen
 from vitrina.sources.scratch import output_folder
 from vitrina.sources.snapshot import Tables
 
@@ -35,23 +35,32 @@ def issue_tickets(
     return verdicts.select(*SALE_COLUMNS, "id_ticket")
 
 
-def merge_daily_revenue(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def merge_daily_revenue(
+    spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep a table of revenue per museum and day current, late sales included.
 
-    The first run into ``output`` totals the stored tickets. Every run then merges in the requests
-    that sell and that no earlier run has seen, rewriting only the days that they touch.
+    The first run into ``output`` totals the stored tickets. Every run then merges in the sales that
+    no earlier run has seen, rewriting only the days that they touch: those that ``issue_tickets``
+    has made on the way to ``source``, and the waiting requests that will sell.
     """
-    db = Dataset(spark, source)
+    db = Dataset(spark, source, inbox=inbox)
     folder = output_folder(spark, output, "merge_daily_revenue")
     day = ["id_museo", "fecha"]
     journal = Journal(spark, folder, keys={_DAILY_REVENUE: day})
 
-    def start() -> Tables:
+    waiting, decided = db.pending(TICKET_REQUESTS), decided_before(db, ISSUE_TICKETS)
+    if decided is None:
+        verdicts = price_requests(waiting, db)
+        decided = verdicts.limit(0)
+    else:
+        verdicts = stack([decided, price_requests(unseen(waiting, decided, "seq"), db)])
+
+    def start(_: DataFrame) -> Tables:
         return {_DAILY_REVENUE: daily_sales(db.stored(TICKETS)).selectExpr("*", "0L AS n_new")}
 
-    def merge(requests: DataFrame) -> Tables:
-        sold = price_requests(requests.distinct(), db).where(ACCEPTED)
-        new = daily_sales(sold).withColumn("n_new", F.col("n_tickets"))
+    def merge(batch: DataFrame) -> Tables:
+        new = daily_sales(batch.where(ACCEPTED)).withColumn("n_new", F.col("n_tickets"))
         merged = journal.with_stored(_DAILY_REVENUE, new).groupBy(*day)
         return {
             _DAILY_REVENUE: merged.agg(
@@ -61,8 +70,9 @@ def merge_daily_revenue(spark: SparkSession, source: str, output: str | None = N
             )
         }
 
-    journal.commit(0, start)
-    journal.apply_unseen(db.read(TICKET_REQUESTS.name), "seq", merge)
+    # What was sold before the first run is among the stored tickets, and must not count again.
+    journal.commit(0, lambda: journal.once_each(decided, "seq", start))
+    journal.apply_unseen(verdicts, "seq", merge)
     return journal.read(_DAILY_REVENUE).select(*day, "n_tickets", "n_new", "total_ingresos")
 
 
