@@ -1,17 +1,21 @@
-"""Inclusive ranges of whole days or years, held as integer columns ``first`` and ``last``."""
+"""Inclusive ranges of whole days or years, held as integer columns ``first`` and ``last``.
+
+Spans meet through *cells*: runs of 1, 2, 4, ... days that start at a multiple of their length. A
+span is tiled by at most two cells of each length, and a day lies in one of each. So a span covers
+a day exactly if they share a cell, and then they share only one. That turns a range condition into
+an equality, at a cost that grows with the logarithm of a span's length.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.replay import replay
 from vitrina.operators.skew import lookup, stack
 
 OPEN_END = 2**31 - 2
-_BIN_DAYS = 64
 
 
 def last_day(end: str) -> Column:
@@ -39,48 +43,72 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def join_overlapping(spans: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair spans of the same key that share a day; the other's ends get the prefix ``other_``.
+def top_level(*spans: DataFrame) -> int:
+    """The base-2 logarithm of the longest cell that fits into any of the ``spans``."""
+    lengths = stack(each.selectExpr("bigint(last) - first + 1 AS length") for each in spans)
+    return max(lengths.agg(F.max("length")).first()[0] or 1, 1).bit_length() - 1
+
+
+def with_cells_around(rows: DataFrame, day: str, top: int) -> DataFrame:
+    """A row for each ``cell`` up to level ``top`` that holds the ``day``."""
+    levels = rows.where(f"{day} IS NOT NULL").selectExpr(
+        "*", f"explode(sequence(0, {top})) AS _level"
+    )
+    return levels.selectExpr(
+        "* EXCEPT (_level)", f"shiftright(bigint({day}), _level) * 64 + _level AS cell"
+    )
+
+
+def with_cells_tiling(rows: DataFrame, first: str, last: str, top: int) -> DataFrame:
+    """A row for each of the fewest cells that make up the days from ``first`` to ``last``."""
+    levels = rows.selectExpr("*", f"explode(sequence(0, {top})) AS _level").selectExpr(
+        "*",
+        f"-shiftright(-bigint({first}), _level) AS _from",
+        f"shiftright(bigint({last}) + 1, _level) AS _to",
+    )
+    # Cells in between pair up into longer ones; only an odd one at either end is left over.
+    ends = "stack(2, _from, _from % 2 <> 0, _to - 1, _to % 2 <> 0) AS (_index, _left_over)"
+    tiles = levels.where("_from < _to").selectExpr("*", ends).where("_left_over")
+    return tiles.select(*rows.columns, F.expr("_index * 64 + _level AS cell"))
+
 
-    Both sides are cut into bins of a few weeks, so only neighbours in time are compared and a busy
-    key spreads over many tasks. A pair is kept in the bin of its first common day.
+def with_shared_cell(spans: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides by ``cell``, such that two spans share one cell if they overlap, and else none.
+
+    Either the other span covers the first day of this one, or it starts on one of its later days.
     """
-    bins = F.expr(f"explode(sequence(floor(first / {_BIN_DAYS}), floor(last / {_BIN_DAYS})))")
-    others = others.withColumn("_bin", bins)
-    return lookup(
-        spans.withColumn("_bin", bins),
-        others.withColumnsRenamed({"first": "other_first", "last": "other_last"}),
-        [*keys, "_bin"],
-        "inner",
-        where=f"""first <= other_last AND other_first <= last
-                  AND _bin = floor(greatest(first, other_first) / {_BIN_DAYS})""",
-    ).drop("_bin")
+    top = top_level(spans, others)
+
+    def either(covers_first: DataFrame, starts_later: DataFrame) -> DataFrame:
+        cases = enumerate([covers_first, starts_later])
+        return stack(rows.withColumn("cell", F.col("cell") * 2 + case) for case, rows in cases)
+
+    return (
+        either(
+            with_cells_around(spans, "first", top),
+            with_cells_tiling(spans, "first + 1L", "last", top),
+        ),
+        either(
+            with_cells_tiling(others, "first", "last", top), with_cells_around(others, "first", top)
+        ),
+    )
 
 
 def covering_version(days: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An as-of join with expiry: for each key and ``day``, the ``version`` then in force.
 
-    That is the span with the latest start, then the highest ``version`` number, among those that
-    cover the day. An expired span uncovers older ones, so the latest start alone does not tell.
-    One sweep per key does, after both sides are reduced to distinct dates.
+    That is the span with the latest start, then the highest ``version``, among those that cover the
+    day. An expired span uncovers older ones, so the latest start alone does not tell. Each cell
+    keeps its best span, and each day the best of its cells.
     """
-    spans = (
-        versions.where("first <= last")
-        .groupBy(*keys, F.col("first").alias("day"), "last")
-        .agg(F.max("version").alias("version"))
+    earliest, latest = (day or 0 for day in days.agg(F.min("day"), F.max("day")).first())
+    top = (latest - earliest + 1).bit_length() - 1
+    tiles = with_cells_tiling(
+        versions.where(
+            "first <= last"
+        ), f"greatest(first, {earliest})", f"least(last, {latest})", top
     )
-    timeline = stack([spans, days.select(*keys, "day").distinct()]).dropna(subset=[*keys, "day"])
-    width = len(keys) + 1
-
-    def sweep(rows: Iterator) -> Iterator[tuple]:
-        begun = []
-        for row in rows:
-            while begun and begun[-1].last < row.day:
-                begun.pop()
-            if row.version is not None:
-                begun.append(row)
-            elif begun:
-                yield *row[:width], begun[-1].version
-
-    schema = timeline.select(*keys, "day", "version").schema
-    return replay(timeline, keys, ["day", F.asc_nulls_last("version")], sweep, schema)
+    best = tiles.groupBy(*keys, "cell").agg(F.max(F.struct("first", "version")).alias("best"))
+    asked = with_cells_around(days.select(*keys, "day").distinct(), "day", top)
+    covering = lookup(asked, best, [*keys, "cell"], "inner")
+    return covering.groupBy(*keys, "day").agg(F.max("best")["version"].alias("version"))

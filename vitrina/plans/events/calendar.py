@@ -6,54 +6,42 @@ days, but its dates can still fall within a solid event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.rules import first_failure
 from vitrina.operators.history import BEFORE_ALL
-from vitrina.operators.skew import lookup
-from vitrina.operators.spans import join_overlapping, merge_spans
+from vitrina.operators.skew import lookup, stack
+from vitrina.operators.spans import merge_spans, with_shared_cell
 from vitrina.schema.tables import EVENTS
 from vitrina.sources.dataset import Dataset, Source
 
 START, END = "fecha_inicio_evento", "fecha_fin_evento"
 SLOT = ["id_museo", "first", "last", "solid"]
-_HELD = ["id_museo", "held", "first", "last"]
+_CELL = ["id_museo", "cell"]
+_PROBE = [*SLOT, "id_evento"]
 
 
 def check_event_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Check each event request against the stored calendar alone, and count what is in its way.
 
-    A change never conflicts with the event that it changes. Both sides are reduced to distinct
-    pairs of dates before they meet, so a crowded calendar costs no more than a full one.
+    A change never conflicts with the event that it changes. Conflicts are counted without being
+    listed, so neither a crowded calendar nor an endless event costs more than its rows.
     """
     db = Dataset(spark, source)
-    dates = F.struct(F.col(START).alias("start"), F.col(END).alias("end"))
-    requests = with_slot(db.pending(EVENTS)).withColumn("asked", dates)
-    requests = requests.withColumn("probe", F.struct("asked", F.col("id_evento").alias("own_id")))
-    stored = with_slot(db.stored(EVENTS)).withColumn("held", dates)
-    conflict = """probe.asked.start BETWEEN held.start AND held.end
-        OR probe.asked.end BETWEEN held.start AND held.end
-        OR held.start BETWEEN probe.asked.start AND probe.asked.end"""
-
-    by_id = stored.groupBy(*_HELD, "id_evento").agg(
-        F.count("*").alias("n"), F.min("seq").alias("seq")
-    )
-    probes = requests.select("id_museo", "probe", "first", "last").distinct()
-    met = join_overlapping(probes, _by_dates(by_id), ["id_museo"]).withColumn(
-        "seq", F.expr("if(leader_id = probe.own_id, runner_up, leader)")
-    )
-    own = probes.selectExpr("id_museo", "probe", "probe.own_id AS id_evento")
-    exempt = lookup(own, by_id, ["id_museo", "id_evento"], "inner")
-    conflicts = (
-        met.select("id_museo", "probe", "held", "n", "seq")
-        .unionByName(exempt.selectExpr("id_museo", "probe", "held", "-n AS n", "NULL AS seq"))
-        .where(conflict)
-        .groupBy("id_museo", "probe")
-        .agg(F.expr("sum(n) AS n"), F.expr("min(seq) AS first_conflict_seq"))
+    requests = with_slot(db.pending(EVENTS)).withColumn("probe", F.struct(*_PROBE))
+    # A stored event that is not solid is in the way only by its start, and only of solid requests.
+    stored = with_slot(db.stored(EVENTS).dropna(subset=["id_museo", START])).selectExpr(
+        "seq",
+        "id_museo",
+        "id_evento",
+        f"unix_date({START}) AS first",
+        f"unix_date(if(solid, {END}, {START})) AS last",
+        "solid",
     )
+    conflicts = _conflicts(requests.select("probe", *_PROBE).distinct(), stored)
     code = first_failure(("too_short", f"{START} >= {END}"), ("overlap", "n > 0"))
-    return lookup(requests, conflicts, ["id_museo", "probe"]).select(
+    return lookup(requests, conflicts, ["probe"]).select(
         "seq",
         code.alias("reject_code"),
         F.expr("coalesce(n, 0) AS n_conflicts"),
@@ -78,29 +66,48 @@ def taken_slots(slots: DataFrame) -> DataFrame:
 
 
 def with_taken_by(requests: DataFrame, taken: DataFrame) -> DataFrame:
-    """Add ``taken_by``: the lowest ``seq`` among the ``taken`` slots that clash with a request's.
-
-    ``taken`` should be merged, so that a request meets no more slots than it has days.
-    """
+    """Add ``taken_by``: the lowest ``seq`` of the ``taken`` slots that clash with a request's."""
     slots = requests.select(*SLOT).distinct()
-    clashes = (
-        join_overlapping(slots, taken.withColumnRenamed("solid", "other_solid"), ["id_museo"])
-        .where("solid OR other_solid")
-        .groupBy(*SLOT)
-        .agg(F.min("seq").alias("taken_by"))
-    )
-    return lookup(requests, clashes, SLOT)
+    slots, taken = with_shared_cell(slots, taken.withColumnRenamed("solid", "other_solid"))
+    earliest = taken.groupBy(*_CELL, "other_solid").agg(F.min("seq").alias("seq"))
+    clashes = lookup(slots, earliest, _CELL, "inner", where="solid OR other_solid")
+    return lookup(requests, clashes.groupBy(*SLOT).agg(F.min("seq").alias("taken_by")), SLOT)
+
 
+def _conflicts(probes: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each ``probe``, the number ``n`` of events in its way and their ``first_conflict_seq``.
 
-def _by_dates(by_id: DataFrame) -> DataFrame:
-    """Per pair of dates: ``n`` events, the first one, and the first with another id than that."""
-    leading = by_id.groupBy(*_HELD).agg(
-        F.sum("n").alias("n"),
-        F.min("seq").alias("leader"),
-        F.min_by("id_evento", "seq").alias("leader_id"),
+    An event shares one cell with each probe that it overlaps. A probe that is not solid also needs
+    the event to last until a certain ``day``: whichever of its two dates the cell stands for. Taken
+    in falling order of that day, a cell's running totals are thus each probe's conflicts. The same
+    totals are kept a second time per ``own`` event id, to be taken off again.
+    """
+    probes, stored = with_shared_cell(probes, stored)
+    scopes = "explode(array_distinct(array(NULL, id_evento))) AS own"
+    asked = "CASE WHEN solid THEN NULL WHEN cell % 2 = 0 THEN first ELSE last END AS day"
+    probes = probes.selectExpr("probe", *_CELL, asked, scopes)
+    stored = stored.selectExpr("*", "if(solid, last, NULL) AS day")
+
+    counts = stored.selectExpr(*_CELL, "day", scopes).groupBy(*_CELL, "day", "own").count()
+    by_id = stored.groupBy(*_CELL, "day", "id_evento").agg(F.min("seq").alias("seq"))
+    nth = F.row_number().over(Window.partitionBy(*_CELL, "day").orderBy("seq"))
+    contenders = by_id.withColumn("nth", nth).where("nth <= 2")
+
+    by_day = Window.partitionBy(*_CELL, "own").orderBy(F.desc("day"), F.isnotnull("probe"), "seq")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    contender = F.expr("if(seq IS NULL, NULL, struct(seq, id_evento))")
+    loser = F.expr(
+        "if(id_evento <=> leader.id_evento, NULL, if(seq < leader.seq, leader.seq, seq))"
+    )
+    answers = (
+        stack([probes, counts, contenders])
+        .withColumns({"n": F.sum("count").over(earlier), "leader": F.min(contender).over(earlier)})
+        .withColumn("runner_up", F.min(F.when(F.isnotnull("leader"), loser)).over(earlier))
+        .where("probe IS NOT NULL")
     )
-    return (
-        lookup(by_id.select(*_HELD, "seq"), leading, _HELD, "inner")
-        .groupBy(*leading.columns)
-        .agg(F.expr("min(nullif(seq, leader)) AS runner_up"))
+    return answers.groupBy("probe").agg(
+        F.expr("sum(if(own IS NULL, n, -n)) AS n"),
+        F.min(F.expr("if(leader.id_evento = probe.id_evento, runner_up, leader.seq)")).alias(
+            "first_conflict_seq"
+        ),
     )

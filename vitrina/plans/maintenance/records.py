@@ -76,10 +76,9 @@ def _with_stint(requests: DataFrame, stints: DataFrame) -> DataFrame:
         *_POST,
         F.unix_date("fecha_inicio").alias("first"),
         last_day("fecha_fin").alias("last"),
-        F.col("seq").alias("version"),
+        F.expr("struct(seq, rol_empleado, fecha_inicio AS stint_start) AS version"),
     )
-    details = stints.selectExpr("seq AS version", "rol_empleado", "fecha_inicio AS stint_start")
-    in_force = covering_version(requests, versions, _POST).join(details, "version")
+    in_force = covering_version(requests, versions, _POST).select(*_POST, "day", "version.*")
     return lookup(requests, in_force, [*_POST, "day"])
 
 
@@ -93,13 +92,12 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
         ("required", "observaciones IS NULL"),
     )
     verdicts = checkpoint(
-        lookup(_with_stint(requests, db.stored(STINTS)), _plans(db), PLAN)
+        lookup(_with_stint(checkpoint(requests), db.stored(STINTS)), _plans(db), PLAN)
         .withColumn("reject_code", code)
         .withColumn(_STINT_START, F.expr(f"if({ACCEPTED}, stint_start, NULL)"))
         .select(*MAINTENANCE.columns, "reject_code")
     )
-    history = db.stored(MAINTENANCE).unionByName(as_stored(verdicts, MAINTENANCE))
-    return Outcome(verdicts, {MAINTENANCE.name: history})
+    return Outcome(verdicts, {MAINTENANCE.name: as_stored(verdicts, MAINTENANCE)})
 
 
 REGISTER_MAINTENANCE = Job("register_maintenance", MAINTENANCE, _decide)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.skew import lookup, max_group_rows
-from vitrina.operators.spans import OPEN_END, merge_spans
+from vitrina.operators.spans import (
+    OPEN_END,
+    merge_spans,
+    top_level,
+    with_cells_around,
+    with_cells_tiling,
+)
 from vitrina.plans.views import ROOM, artist_links
 from vitrina.schema.tables import PLACEMENTS, WORKS
 from vitrina.sources.dataset import Dataset, Source
@@ -16,25 +22,23 @@ from vitrina.sources.scratch import checkpoint, checkpoint_counting
 
 _PAIR = ["artista_a", "artista_b"]
 _STAY = ["artist", "joint_work", "first", "last"]
-_BIN_DAYS = 1024
 
 
 def co_exhibited_artists(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of artists whose different works have hung together in at least two rooms.
 
-    Stays are compared only with those under way around their start, and not at all in a room that
-    is crowded and their artist's busiest. No pair is lost by that: of two rooms in which it meets,
-    the quieter is neither artist's busiest. The stays set aside are probed for the pairs found.
+    In a crowded room a stay is compared only with those under way at its start, and not at all if
+    the room is its artist's busiest. No pair is lost by that: of two rooms in which it meets, the
+    quieter is neither artist's busiest. The stays set aside are probed for the pairs found.
     """
     stays = _stays(Dataset(spark, source))
     crowded = f"load > {_crowd_size(spark)}"
     rooms = stays.groupBy(*ROOM).agg(F.count("*").alias("load"), F.max("first").alias("horizon"))
     rooms, n_crowded = checkpoint_counting(rooms, crowded)
     stays = lookup(stays, rooms, ROOM, "inner")
-    meetings = _meetings_sparing(stays, crowded) if n_crowded else _meetings(stays)
+    meetings = _meetings_sparing(stays, crowded) if n_crowded else _meetings_in_quiet_rooms(stays)
     return (
-        meetings.groupBy(*_PAIR, *ROOM)
-        .agg(F.min("day").alias("day"))
+        _first_per_room(meetings)
         .groupBy(*_PAIR, "id_museo_sala")
         .agg(F.count("*").alias("n_salas"), F.min("day").alias("day"))
         .groupBy(*_PAIR)
@@ -66,21 +70,38 @@ def _stays(db: Dataset) -> DataFrame:
     return checkpoint(merged.select(*ROOM, *_STAY))
 
 
-def _meetings(stays: DataFrame) -> DataFrame:
-    """Where and when artists meet. Open stays are followed up to their room's last start.
+def _meetings_in_quiet_rooms(stays: DataFrame) -> DataFrame:
+    return _that_meet(lookup(stays, _as_other(stays), ROOM, "inner", where="other_first <= first"))
 
-    The starts of a crowded room are salted, so that its comparisons spread over many tasks.
+
+def _meetings_in_crowded_rooms(stays: DataFrame) -> DataFrame:
+    """Pair each start with the stays that cover it, following open ones to the room's last start.
+
+    A cell that makes more pairs than a task should is salted, and no other.
     """
-    salts = f"ceil(load / {_crowd_size(stays.sparkSession)})"
-    starts = stays.selectExpr(
-        "*", f"floor(first / {_BIN_DAYS}) AS bin", f"pmod(xxhash64(artist), {salts}) + 1 AS salt"
+    stays = stays.withColumn("last", F.least("last", F.greatest("first", "horizon")))
+    top, cell = top_level(stays), [*ROOM, "cell"]
+    starts = with_cells_around(stays, "first", top)
+    under_way = with_cells_tiling(stays, "first", "last", top)
+    sides = starts.selectExpr(*cell, "true AS starts").union(under_way.selectExpr(*cell, "false"))
+    n_pairs = F.count_if("starts").cast("double") * F.count_if(~F.col("starts"))
+    salts = sides.groupBy(*cell).agg(
+        F.ceil(n_pairs / max_group_rows(stays.sparkSession)).alias("salts")
+    )
+    salts = checkpoint(salts.where("salts > 0"))
+    starts = lookup(starts, salts, cell, "inner").selectExpr(
+        "*", "pmod(xxhash64(artist, first), salts) AS salt"
+    )
+    under_way = lookup(under_way, salts, cell, "inner").selectExpr(
+        "*", "explode(sequence(0L, salts - 1)) AS salt"
     )
-    bins = f"sequence(floor(first / {_BIN_DAYS}), floor(least(last, horizon) / {_BIN_DAYS}))"
-    under_way = stays.withColumn("bin", F.explode(F.expr(bins)))
-    under_way = under_way.withColumn("salt", F.explode(F.expr(f"sequence(1L, {salts})")))
-    cell = ["bin", "salt"]
-    pairs = lookup(starts, _as_other(under_way, *cell), [*ROOM, *cell], "inner")
-    return _that_meet(pairs.where("other_first <= first"))
+    return _that_meet(
+        lookup(starts, _as_other(under_way, "cell", "salt"), [*cell, "salt"], "inner")
+    )
+
+
+def _first_per_room(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR, *ROOM).agg(F.min("day").alias("day"))
 
 
 def _crowd_size(spark: SparkSession) -> int:
@@ -96,7 +117,9 @@ def _meetings_sparing(stays: DataFrame, crowded: str) -> DataFrame:
     stays = lookup(stays, artists, ["artist"])
     stays = checkpoint(stays.withColumn("busiest", busyness.eqNullSafe(F.col("busiest"))))
 
-    found = checkpoint(_meetings(stays.where("NOT busiest")))
+    quiet = _meetings_in_quiet_rooms(stays.where(f"NOT {crowded}"))
+    busy = _meetings_in_crowded_rooms(stays.where(f"{crowded} AND NOT busiest"))
+    found = checkpoint(_first_per_room(quiet.unionByName(busy)))
     partners = found.selectExpr(
         "stack(2, artista_a, artista_b, artista_b, artista_a) AS (artist, other_artist)"
     )
