@@ -2,13 +2,15 @@
 
 import random
 import time
-from collections import Counter
+from itertools import takewhile
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support.one_by_one import RANK, add_to_tour
+from vitrina.operators.skew import MAX_GROUP_ROWS
 from vitrina.plans.placements import tour_state, tours
-from vitrina.plans.placements.tour_state import MAX_GAIN, Tour, open_tour
+from vitrina.plans.placements.tour_state import OutOfReach, Tour, open_tour
 
 
 @pytest.fixture(params=[2, 128])
@@ -73,28 +75,20 @@ def test_a_museum_filled_by_one_work_is_not_walked_for_every_move():
     assert tour.top == size + 1 + 3 * 10_000
 
 
-def stops_in_play(in_order, moves):
-    """Those from each asked-for place on, up to one bystander per move, and the crowd's front."""
-    top, places = in_order[-1][0], list(range(1, len(in_order) + 1))
-    steps = Counter({max(top, 1): MAX_GAIN * len(moves)})
-    ranked_moves = [move for move in moves if move[RANK] is not None]
-    for move in ranked_moves:
-        if (at := max(move[RANK], 1) - 1) < len(places):
-            steps[places[at]] += 1
-            places.insert(at, places[at])
-
-    movers = {move["id_obra"] for move in ranked_moves}
-    youngest = {work: seq for rank, (seq, work) in in_order if rank == top and work in movers}
-    left = 0
-    for position, (rank, (seq, work)) in enumerate(in_order, 1):
-        left += steps[position]
-        if left or youngest.get(work) == seq:
-            yield rank, (seq, work)
-        left -= bool(left) and work not in movers
-
-
-def test_stops_out_of_reach_need_not_be_known(chunk_size):
-    for seed in range(2000):
+def stops_in_play(rng, in_order):
+    """A random part of the line and all of the crowd, each with the rank after its work's run."""
+    top, share = in_order[-1][0], rng.choice([0.7, 0.9, 0.97])
+    for at, (rank, (seq, work)) in enumerate(in_order):
+        run = takewhile(lambda each: each[0] < top and each[1][1] == work, in_order[at:])
+        if rank >= top - 1 or rng.random() < share:
+            yield SimpleNamespace(
+                seq=seq, id_obra=work, next_run=rank + len([*run]), **{RANK: rank}
+            )
+
+
+def test_a_tour_with_stops_left_out_is_right_or_says_that_it_cannot_be(chunk_size):
+    n_played = 0
+    for seed in range(3000):
         rng = random.Random(seed)
         rows, (opener, *later) = random_museum(rng, rng.randint(0, 120), rng.randint(2, 16))
         add_to_tour(rows, opener)
@@ -104,30 +98,29 @@ def test_stops_out_of_reach_need_not_be_known(chunk_size):
             moves.append(aim_at_own_rank(rng, move, rows[: rng.choice([8, 200])]))
             add_to_tour(rows, dict(moves[-1]))
 
-        known = list(stops_in_play(in_order, moves))
-        tour = Tour(known, in_order[-1][0], len(in_order))
-        for move in moves:
-            tour.add(stop(move), move[RANK])
+        top = in_order[-1][0]
+        known = list(tours._with_stretches(list(stops_in_play(rng, in_order)), top))
+        tour = Tour(known, top, len(in_order))
+        try:
+            for move in moves:
+                tour.add(stop(move), move[RANK])
+        except OutOfReach:
+            continue
 
         idle = [each for rank, each in in_order if (rank, each) not in known]
         taken = {rank for rank, _ in tour if rank < tour.top}
         free = (min(rank, tour.top) for rank in range(1, len(rows) + 1) if rank not in taken)
         assert sorted([*tour, *zip(free, idle)]) == sorted(ranked(rows)), f"seed {seed}"
+        n_played += bool(idle)
+    assert n_played > 300
 
 
-def test_a_large_museum_sends_a_task_only_a_few_stops_per_move(cramped, monkeypatch):
-    rng = random.Random(3)
-    seqs = rng.sample(range(3010), 3010)
-    rows = [
-        {"seq": seq, "id_obra": rng.choice([0, seq + 1, seq + 1]), RANK: rank}
-        for rank, seq in enumerate(seqs[:3000], 1)
-    ]
-    moves = [
-        aim_at_own_rank(rng, {"seq": seq, "id_obra": 0, RANK: rng.randint(1, 3000)}, rows)
-        for seq in sorted(seqs[3000:])
-    ]
+def rows_per_task(session, monkeypatch, rows, moves):
+    """Rank one museum, compare it with the one-by-one model, and list what its tasks were given."""
     stored, pending = (
-        cramped.createDataFrame(each).selectExpr("*", "1L AS id_museo_coleccion")
+        session.createDataFrame(each, f"seq long, id_obra long, {RANK} long").selectExpr(
+            "*", "1L AS id_museo_coleccion"
+        )
         for each in (rows, moves)
     )
     replay, sizes = tours.replay, []
@@ -142,4 +135,34 @@ def test_a_large_museum_sends_a_task_only_a_few_stops_per_move(cramped, monkeypa
     for move in moves:
         add_to_tour(rows, move)
     assert sorted(ranked(result)) == sorted(ranked(rows))
-    assert max(sizes) < 5 * len(moves)
+    return sizes
+
+
+@pytest.mark.parametrize("n_works", [1, 100])
+def test_a_task_stays_small_when_every_work_of_a_large_museum_moves(spark, monkeypatch, n_works):
+    rng, session = random.Random(n_works), spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, 500)
+    rows = [
+        {"seq": seq, "id_obra": seq % n_works, RANK: rank if rank <= 15_000 else None}
+        for rank, seq in enumerate(rng.sample(range(20_000), 20_000), 1)
+    ]
+    moves = [
+        aim_at_own_rank(rng, {"seq": seq, "id_obra": seq % n_works, RANK: seq % 7}, rows)
+        for seq in range(20_000, 20_101)
+    ]
+    sizes = rows_per_task(session, monkeypatch, rows, moves)
+    assert max(sizes) <= 3 * 500 and len(sizes) <= 3
+
+
+def test_a_large_museum_sends_a_task_only_a_few_stops_per_move(cramped, monkeypatch):
+    rng = random.Random(3)
+    seqs = rng.sample(range(3010), 3010)
+    rows = [
+        {"seq": seq, "id_obra": rng.choice([0, seq + 1, seq + 1]), RANK: rank}
+        for rank, seq in enumerate(seqs[:3000], 1)
+    ]
+    moves = [
+        aim_at_own_rank(rng, {"seq": seq, "id_obra": 0, RANK: rng.randint(1, 3000)}, rows)
+        for seq in sorted(seqs[3000:])
+    ]
+    assert max(rows_per_task(cramped, monkeypatch, rows, moves)) < 5 * len(moves)

@@ -15,17 +15,22 @@ from heapq import heappop, heappush
 import numpy as np
 
 # A placement's seq and work. Stops of equal rank line up by seq.
-Stop = tuple[int, int]
+Stop = tuple[int | None, int | None]
 
 # The most stops that one move can let out of the crowd.
 MAX_GAIN = 3
 
 
+class OutOfReach(LookupError):
+    """A move needs to look at a stop that was left out."""
+
+
 class Tour:
     """A tour of ``size`` stops whose highest rank is ``top``.
 
-    ``known`` lists ``(rank, stop)`` in order of rank. It may leave out stops that no move will
-    look at; their ranks are kept free.
+    ``known`` lists ``(rank, stop)`` in order of rank. A stretch of the line may be left out. It is
+    then given as one stop without a seq, at its first rank, and with a work only if all of it is
+    that work's. A move that needs to know more raises ``OutOfReach``, and spoils the tour.
     """
 
     def __init__(self, known: list[tuple[int, Stop]], top: int, size: int):
@@ -34,7 +39,7 @@ class Tour:
         self._crowd = _Crowd(stop for rank, stop in known if rank == top)
 
     def __iter__(self) -> Iterator[tuple[int, Stop]]:
-        yield from self._line
+        yield from ((rank, stop) for rank, stop in self._line if stop[0] is not None)
         yield from ((self.top, stop) for stop in self._crowd)
 
     def add(self, stop: Stop, wanted: int | None) -> None:
@@ -156,7 +161,7 @@ class _Crowd:
 
 
 class _SparseLine:
-    """Known stops by rank, in short chunks so that an insert need not touch every later stop."""
+    """Stops and stretches by rank, in short chunks so that an insert need not touch all later."""
 
     _CHUNK = 128
 
@@ -167,31 +172,32 @@ class _SparseLine:
         self._starts = np.array(starts, dtype=np.int64)
         self._offsets = [[rank - at for rank, _ in chunk] for at, chunk in zip(starts, chunks)]
         self._stops = [[stop for _, stop in chunk] for chunk in chunks]
-        # Chunks found to lie wholly within a run of one work, which can be skipped next time.
-        self._within_run = np.zeros(len(chunks), dtype=bool)
+        # Chunks found to hold nothing but one work, which that work's runs can skip next time.
+        self._is_uniform = np.zeros(len(chunks), dtype=bool)
+        self._sole_work = np.zeros(len(chunks), dtype=np.int64)
 
     def __iter__(self) -> Iterator[tuple[int, Stop]]:
         for start, offsets, stops in zip(self._starts.tolist(), self._offsets, self._stops):
             yield from ((start + offset, stop) for offset, stop in zip(offsets, stops))
 
     def work_at(self, rank: int) -> int | None:
-        chunk, at, offset = self._find(max(rank, 0))
-        return self._stops[chunk][at][1] if self._offsets[chunk][at : at + 1] == [offset] else None
+        if rank < 1:
+            return None
+        chunk, at = self._known(rank)
+        return self._stops[chunk][at][1]
 
     def run_end(self, rank: int) -> int:
-        """The last of the unbroken ranks from ``rank`` on that its work holds."""
-        work, (chunk, at, _) = self.work_at(rank), self._find(rank)
-        while True:
-            start = int(self._starts[chunk])
+        """The last of the unbroken ranks from ``rank`` on that its work is known to hold."""
+        work, (chunk, at) = self.work_at(rank), self._known(rank)
+        while chunk < len(self._stops):
             for offset, stop in zip(self._offsets[chunk][at:], self._stops[chunk][at:]):
-                if start + offset != rank or stop[1] != work:
-                    break
-                rank += 1
-            if self.work_at(rank) != work:
-                return rank - 1
-            self._within_run[chunk] |= at == 0
-            chunk += 1 + int(self._within_run[chunk + 1 :].argmin())
-            at, rank = 0, int(self._starts[chunk])
+                if stop[1] != work:
+                    return int(self._starts[chunk]) + offset - 1
+            if at == 0:
+                self._is_uniform[chunk], self._sole_work[chunk] = True, work
+            skipped = self._is_uniform[chunk + 1 :] & (self._sole_work[chunk + 1 :] == work)
+            chunk, at = chunk + 1 + int(np.append(skipped, False).argmin()), 0
+        return self.length
 
     def put(self, rank: int, stop: Stop) -> None:
         """Place ``stop`` at a rank that holds no known stop."""
@@ -199,11 +205,12 @@ class _SparseLine:
         offsets, stops = self._offsets[chunk], self._stops[chunk]
         offsets.insert(at, offset)
         stops.insert(at, stop)
-        self._within_run[max(chunk - 1, 0) : chunk + 1] = False
+        self._is_uniform[chunk] = False
         if len(stops) > 2 * self._CHUNK:
             cut = offsets[self._CHUNK]
             self._starts = np.insert(self._starts, chunk + 1, self._starts[chunk] + cut)
-            self._within_run = np.insert(self._within_run, chunk + 1, False)
+            self._is_uniform = np.insert(self._is_uniform, chunk + 1, False)
+            self._sole_work = np.insert(self._sole_work, chunk + 1, 0)
             self._offsets.insert(chunk + 1, [each - cut for each in offsets[self._CHUNK :]])
             self._stops.insert(chunk + 1, stops[self._CHUNK :])
             del offsets[self._CHUNK :], stops[self._CHUNK :]
@@ -230,13 +237,16 @@ class _SparseLine:
             self.put(place, stop)
 
     def _take(self, rank: int) -> Stop:
-        chunk, at, offset = self._find(rank)
-        if self._offsets[chunk][at : at + 1] != [offset]:
-            raise LookupError(f"A move reached rank {rank}, whose stop was left out")
-        self._within_run[max(chunk - 1, 0) : chunk + 1] = False
+        chunk, at = self._known(rank)
         del self._offsets[chunk][at]
         return self._stops[chunk].pop(at)
 
+    def _known(self, rank: int) -> tuple[int, int]:
+        chunk, at, offset = self._find(rank)
+        if self._offsets[chunk][at : at + 1] != [offset] or self._stops[chunk][at][0] is None:
+            raise OutOfReach(f"A move reached rank {rank}, whose stop was left out")
+        return chunk, at
+
     def _find(self, rank: int) -> tuple[int, int, int]:
         chunk = int(self._starts.searchsorted(rank, side="right")) - 1
         offset = rank - int(self._starts[chunk])

@@ -2,24 +2,24 @@
 
 Where a move lands depends on every earlier move in its museum, so moves are replayed in order.
 A museum that fits a task is replayed whole. A larger one stays spread over the cluster: its moves
-come in bounded waves, a task sees only the placements that its wave can touch, and a running count
-moves all the others.
+come in bounded waves, a task sees a few placements for each move, and a running count moves all
+the others. Should a move need to see more, it and the moves after it wait for the next wave.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.positions import insertion_points, make_room, settle_inserts
-from vitrina.operators.replay import next_wave, replay
+from vitrina.operators.replay import replay
 from vitrina.operators.running import running, with_position
-from vitrina.operators.skew import lookup, matched, split_by_size, stack
+from vitrina.operators.skew import lookup, matched, max_group_rows, split_by_size, stack
 from vitrina.plans.placements.ranks import MUSEUM, RANK, clamped, compacted, own_runs
-from vitrina.plans.placements.tour_state import MAX_GAIN, Tour, open_tour
+from vitrina.plans.placements.tour_state import MAX_GAIN, OutOfReach, Tour, open_tour
 from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.scratch import checkpoint, output_folder
@@ -28,6 +28,12 @@ from vitrina.sources.snapshot import Tables, publish
 _STOP = ["seq", MUSEUM, "id_obra", RANK]
 _STOP_SCHEMA = ", ".join(f"{name} long" for name in _STOP)
 _RANKED = "ranked_placements"
+_PLACE = [MUSEUM, "position"]
+_WORK = [MUSEUM, "id_obra"]
+
+# A move brings about four rows into its task, and never more than sixteen.
+_ROWS_PER_MOVE = 4
+_MIN_WAVE_MOVES = 16
 
 
 def replay_tour_ranks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -77,9 +83,11 @@ def _replay_spread_out(rows: DataFrame) -> DataFrame:
     openers = checkpoint(moves.groupBy(MUSEUM).agg(F.min("seq").alias("seq")).select("seq"))
     tours = _add_one_each(stored, moves.join(openers, "seq", "left_semi"))
     moves = moves.join(openers, "seq", "left_anti")
-    while moves is not None:
-        wave, moves = next_wave(moves, [MUSEUM], ["seq"])
-        tours = _add_wave(checkpoint(tours), wave)
+    wave_moves = max(max_group_rows(rows.sparkSession) // _ROWS_PER_MOVE, _MIN_WAVE_MOVES)
+    while not moves.isEmpty():
+        wave = with_position(moves, [MUSEUM], ["seq"], "nth").where(F.col("nth") <= wave_moves)
+        tours, played = _add_wave(checkpoint(tours), wave.select(*_STOP))
+        moves = checkpoint(moves.join(played, "seq", "left_anti"))
     return tours
 
 
@@ -95,15 +103,18 @@ def _add_one_each(stored: DataFrame, moves: DataFrame) -> DataFrame:
     return compacted(checkpoint(shifted.select(*_STOP).unionByName(moves)), ties=["seq"])
 
 
-def _add_wave(tours: DataFrame, moves: DataFrame) -> DataFrame:
-    """Apply a wave of moves to tours in regular shape. Stops out of play just make room."""
+def _add_wave(tours: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tours in regular shape after a wave of moves, and the stops and moves that were played.
+
+    Stops out of play just make room.
+    """
     shapes = tours.groupBy(MUSEUM).agg(F.max(RANK).alias("top"), F.count("*").alias("size"))
     n_moves = moves.groupBy(MUSEUM).agg(F.count("*").alias("n_moves"))
     shapes = checkpoint(shapes.join(n_moves, MUSEUM, "left"))
     moves = checkpoint(lookup(_in_turn(moves), shapes, [MUSEUM]))
     stops = checkpoint(_flag_in_play(tours, moves, shapes))
 
-    rows = [stops.where("in_play").select(*_STOP), moves]
+    rows = [stops.where("in_play").select(*_STOP, "next_run"), moves]
     schema = f"{_STOP_SCHEMA}, new_top long"
     played = checkpoint(replay(stack(rows), [MUSEUM], ["turn", RANK], _replay_part, schema))
 
@@ -112,57 +123,111 @@ def _add_wave(tours: DataFrame, moves: DataFrame) -> DataFrame:
     idle = make_room(checkpoint(idle), in_line, [MUSEUM], "seq")
     idle = lookup(idle, played.select(MUSEUM, "new_top").distinct(), [MUSEUM])
     idle = idle.withColumn(RANK, F.expr("least(position, coalesce(new_top, top))"))
-    return played.select(*_STOP).unionByName(idle.select(*_STOP))
+    return played.select(*_STOP).unionByName(idle.select(*_STOP)), played
 
 
 def _flag_in_play(tours: DataFrame, moves: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Add ``in_play`` for the stops that the ``moves`` can look at, however they turn out.
+    """Add ``in_play`` for the stops that the ``moves`` are likely to look at.
 
-    Where in the old order each move asks to go follows from the asked ranks alone. From there it
-    can get past stops of works that ask for ranks, but past only one *bystander*, a stop of any
-    other work. So each move adds a step, each bystander uses one up, and a stop is in play while
-    steps are left. The crowd's front gets steps for all moves, and a work's last stop is kept to
-    show whether it has any in the crowd.
+    ``next_run`` is the position just after the unbroken run of the stop's work in the line.
     """
-    work = [MUSEUM, "id_obra"]
+    stops = running(
+        lookup(tours, shapes, [MUSEUM]),
+        [MUSEUM],
+        [RANK, "seq"],
+        ahead=(F.sum, "1L"),
+        previous=(F.max, F.struct(RANK, "seq", "id_obra")),
+    )
+    stops = checkpoint(stops.withColumn("position", F.expr("coalesce(ahead, 0) + 1")))
+    run_start = "if(previous.id_obra <> id_obra OR position = top, position, NULL)"
+    stops = checkpoint(running(stops, [MUSEUM], [F.desc("position")], next_run=(F.min, run_start)))
+
     ranked = moves.where(f"{RANK} <= size + n_moves")
-    asked = ranked.withColumn("position", F.greatest(RANK, F.lit(1)))
+    wanted = stack([_near_aims(stops, ranked), _front_of_crowd(stops, ranked)]).distinct()
+    stops = lookup(stops, wanted.withColumn("wanted", F.lit(True)), _PLACE)
+    in_play = "coalesce(wanted OR n_moves > 0 AND position = top - 1, false) AS in_play"
+    return stops.selectExpr(*_STOP, "top", "next_run", in_play)
+
+
+def _near_aims(stops: DataFrame, moves: DataFrame) -> DataFrame:
+    """The positions in the line around where each move asks to go, and around the end of that run.
+
+    Those places in the old order follow from the asked ranks alone. A lone move looks at two stops
+    at either. Moves that aim close together can push each other on, so they get more, and where
+    their stretches overlap, these are laid end to end.
+    """
+    asked = moves.withColumn("position", F.greatest(RANK, F.lit(1)))
     aims = insertion_points(settle_inserts(asked, [MUSEUM], "seq"), [MUSEUM])
-    movers = matched(tours, ranked, work).groupBy(*work)
-    movers = movers.agg(F.max_by("seq", F.struct(RANK, "seq")).alias("last_own"))
+    aims = lookup(stops.where("position < top"), aims, _PLACE, "inner")
+    reach = F.lag("next_run").over(Window.partitionBy(MUSEUM).orderBy("position"))
+    sites = aims.withColumn("reach", reach).selectExpr(
+        MUSEUM,
+        """stack(2, 'aim', position - 1, 2 * n_inserts, 'end', next_run - n_inserts,
+            if(n_inserts > 1 OR position <= reach + 1, 6, 2) * n_inserts)
+            AS (kind, start, length)""",
+    )
+    so_far = Window.partitionBy(MUSEUM, "kind").orderBy("start", "length")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    sites = sites.withColumn("laid", F.sum("length").over(so_far))
+    sites = sites.withColumn(
+        "end", F.col("laid") + F.max(F.expr("start - laid + length")).over(so_far)
+    )
+    return sites.selectExpr(MUSEUM, "explode(sequence(end - length, end - 1)) AS position")
 
-    stops = with_position(tours, [MUSEUM], [RANK, "seq"], "position")
-    for table, key in ((aims, [MUSEUM, "position"]), (movers, work), (shapes, [MUSEUM])):
-        stops = lookup(stops, table, key)
-    steps = f"coalesce(n_inserts, 0) + if(position = greatest(top, 1), {MAX_GAIN} * n_moves, 0)"
-    stops = checkpoint(stops.selectExpr(*_STOP, "position", "top", "last_own", f"{steps} AS steps"))
 
-    # Steps cannot run below zero, so those left are the running balance above its lowest so far.
-    stops = running(stops, [MUSEUM], ["position"], balance=(F.sum, "steps - int(last_own IS NULL)"))
-    stops = checkpoint(stops.fillna(0, ["balance"]))
-    stops = running(stops, [MUSEUM], ["position"], lowest=(F.min, "balance"))
-    in_play = "coalesce(steps > 0 OR balance > lowest OR seq = last_own, false)"
-    return stops.selectExpr(*_STOP, "top", f"{in_play} AS in_play")
+def _front_of_crowd(stops: DataFrame, moves: DataFrame) -> DataFrame:
+    """The positions in the crowd that can be let out, even if one work's stops are passed over.
+
+    A moving work's last one is added, to show whether it has any left there.
+    """
+    crowd = stops.where("position >= top AND n_moves > 0").select(*_WORK, "position", "n_moves")
+    most = MAX_GAIN * F.col("n_moves")
+    front = with_position(crowd, _WORK, ["position"], "nth").where(F.col("nth") <= most)
+    front = with_position(checkpoint(front), [MUSEUM], ["position"], "nth")
+    last_own = matched(crowd, moves, _WORK).groupBy(*_WORK).agg(F.max("position").alias("position"))
+    return front.where(F.col("nth") <= 2 * most).select(*_PLACE).union(last_own.select(*_PLACE))
 
 
 def _replay_whole(rows: Iterator) -> Iterator[tuple]:
     stored, opener = _up_to_first_move(rows)
-    tour = open_tour(stored, (opener.seq, opener.id_obra), opener.orden_recomendado)
+    stops = [(row.orden_recomendado, (row.seq, row.id_obra)) for row in stored]
+    tour = open_tour(stops, (opener.seq, opener.id_obra), opener.orden_recomendado)
     for move in rows:
         tour.add((move.seq, move.id_obra), move.orden_recomendado)
     return ((seq, opener.id_museo_coleccion, work, rank) for rank, (seq, work) in tour)
 
 
 def _replay_part(rows: Iterator) -> Iterator[tuple]:
-    known, opener = _up_to_first_move(rows)
-    tour = Tour(known, opener.top, opener.size)
-    for move in chain([opener], rows):
-        tour.add((move.seq, move.id_obra), move.orden_recomendado)
+    """Play the moves up to the first that needs an unknown stop, which is never the very first."""
+    stored, opener = _up_to_first_move(rows)
+    known, moves = list(_with_stretches(stored, opener.top)), [opener, *rows]
+    while True:
+        tour, n_played = Tour(known, opener.top, opener.size), 0
+        try:
+            for move in moves:
+                tour.add((move.seq, move.id_obra), move.orden_recomendado)
+                n_played += 1
+            break
+        except OutOfReach:
+            if n_played == 0:
+                raise
+            del moves[n_played:]
     return ((seq, opener.id_museo_coleccion, work, rank, tour.top) for rank, (seq, work) in tour)
 
 
+def _with_stretches(stored: list, top: int) -> Iterator[tuple]:
+    """The stops in play by rank, and between them the stretches of the line that are left out."""
+    if stored[0].orden_recomendado > 1:
+        yield 1, (None, None)
+    ranks = [row.orden_recomendado for row in stored]
+    for row, rank, next_rank in zip_longest(stored, ranks, ranks[1:], fillvalue=top):
+        yield rank, (row.seq, row.id_obra)
+        if next_rank > rank + 1:
+            yield rank + 1, (None, row.id_obra if row.next_run >= next_rank else None)
+
+
 def _up_to_first_move(rows: Iterator) -> tuple[list, tuple]:
     stored = []
     while (row := next(rows)).turn is None:
-        stored.append((row.orden_recomendado, (row.seq, row.id_obra)))
+        stored.append(row)
     return stored, row
