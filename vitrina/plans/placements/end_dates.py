@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.history import BEFORE_ALL
@@ -43,21 +43,44 @@ def chain_placements(spark: SparkSession, source: Source) -> DataFrame:
     """All placements once each request, in ``seq`` order, has ended the work's preceding one.
 
     The preceding placement is the latest with an earlier start among those present when the request
-    arrives, so a back-dated request can itself stay open. It is found in two steps: first its date,
-    then the highest ``seq`` that this date had at that time.
+    arrives, so a back-dated request can itself stay open. For a work whose requests arrive in the
+    order of their starts, that is simply the row before; only other works need more than a window.
     """
-    db = Dataset(spark, source)
-    dated = db.rows(PLACEMENTS).selectExpr(
+    rows = Dataset(spark, source).rows(PLACEMENTS)
+    dated = rows.selectExpr(
         "id_obra",
         "unix_date(fecha_inicio) AS day",
         f"if(pendiente, seq, {BEFORE_ALL}L) AS arrival",
         "seq",
     )
     dated = dated.dropna(subset=_WORK_DAY)
-    requests = dated.where(F.col("arrival") > BEFORE_ALL)
-    present = matched(dated, requests, ["id_obra"])
+    moved = matched(dated, dated.where(F.col("arrival") > BEFORE_ALL), ["id_obra"])
+
+    # The windows run over a work's distinct dates, so the calendar bounds them.
+    days = moved.groupBy(*_WORK_DAY).agg(
+        F.min("arrival").alias("arrival"), F.max("arrival").alias("last"), F.max("seq").alias("seq")
+    )
+    work = Window.partitionBy("id_obra")
+    days = days.withColumn("next", F.lead(F.struct("day", "arrival")).over(work.orderBy("day")))
+    out_of_order = F.expr("last > arrival OR (next.arrival < arrival) IS TRUE")
+    days = checkpoint(days.withColumn("tangled", F.bool_or(out_of_order).over(work)))
+
+    in_order = days.where(~F.col("tangled") & (F.col("next.arrival") > BEFORE_ALL))
+    tangled = days.where("tangled").select(*_WORK_DAY, "arrival")
+    new_ends = in_order.selectExpr("seq", "date_from_unix_date(next.day) AS new_end").unionByName(
+        _ends_out_of_order(checkpoint(matched(dated, tangled, ["id_obra"])), tangled)
+    )
+    return rows.join(new_ends, "seq", "left").selectExpr(
+        "seq", "id_obra", "fecha_inicio", "coalesce(new_end, fecha_fin) AS fecha_fin"
+    )
+
 
-    first_seen = present.groupBy(*_WORK_DAY).agg(F.min("arrival").alias("arrival"))
+def _ends_out_of_order(present: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """The ``new_end`` of each ended ``seq``, for works with back-dated or tied requests.
+
+    What a request ends is found in two steps: its date, then that date's highest ``seq`` by then.
+    """
+    requests = present.where(F.col("arrival") > BEFORE_ALL)
     schema = "id_obra long, day int, day_before int, since long, until long"
     neighbours = replay(first_seen, ["id_obra"], ["day"], _days_before, schema)
     at_that_time = "since < arrival AND (until IS NULL OR arrival < until)"
@@ -66,17 +89,12 @@ def chain_placements(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     timeline = stack([present, checkpoint(endings)])
-    new_ends = (
+    return (
         running(timeline, _WORK_DAY, ["arrival", "seq"], ended=(F.max, "seq"))
         .where("new_end IS NOT NULL")
         .groupBy(F.col("ended").alias("seq"))
         .agg(F.max_by("new_end", "arrival").alias("new_end"))
     )
-    return (
-        db.rows(PLACEMENTS)
-        .join(new_ends, "seq", "left")
-        .selectExpr("seq", "id_obra", "fecha_inicio", "coalesce(new_end, fecha_fin) AS fecha_fin")
-    )
 
 
 def _days_before(days: Iterator) -> Iterator[tuple]:
