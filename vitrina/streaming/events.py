@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.functions.rules import ACCEPTED, any_of, first_failure
-from vitrina.operators.skew import matched
 from vitrina.plans.events.bookings import END_BEFORE_START, OVERLAP, TOO_SHORT, flag_overlaps
 from vitrina.plans.events.calendar import END, START
 from vitrina.schema.tables import EVENTS
@@ -16,6 +15,7 @@ from vitrina.sources.snapshot import Tables
 from vitrina.streaming.feed import read_feed, run_stream
 
 _BOOKING = ["id_museo", START, END]
+_CALENDAR = "calendar"
 
 
 def stream_event_bookings(
@@ -28,21 +28,22 @@ def stream_event_bookings(
     """Grant calendar slots first come first served, judging only museum and dates.
 
     The stored events are the starting calendar, and files must arrive in ``seq`` order. Each
-    verdict is appended to ``verdicts`` once and never revised.
+    verdict is appended to ``verdicts`` once and never revised. A batch reads only the calendars of
+    its own museums.
     """
     db = Dataset(spark, source)
-    journal = Journal(spark, output_folder(spark, output, "stream_event_bookings"))
+    folder = output_folder(spark, output, "stream_event_bookings")
+    journal = Journal(spark, folder, owners={_CALENDAR: "id_museo"})
     incomplete = any_of(f"{name} IS NULL" for name in _BOOKING)
     code = first_failure(END_BEFORE_START, OVERLAP, TOO_SHORT, ("required", incomplete))
 
     def book(requests: DataFrame) -> Tables:
-        booked = db.stored(EVENTS).select(*_BOOKING)
-        if journal.has("granted"):
-            booked = booked.unionByName(journal.read("granted"))
-        judged = flag_overlaps(requests, matched(booked, requests, ["id_museo"]))
+        judged = flag_overlaps(requests, journal.read_for(_CALENDAR, requests))
         verdicts = checkpoint(judged.select("seq", *_BOOKING, code.alias("reject_code")))
-        return {"verdicts": verdicts, "granted": verdicts.where(ACCEPTED).select(*_BOOKING)}
+        return {"verdicts": verdicts, _CALENDAR: verdicts.where(ACCEPTED).select(*_BOOKING)}
 
+    stored = db.stored(EVENTS).selectExpr("seq", *_BOOKING, "string(NULL) AS reject_code")
+    journal.commit(0, lambda: {"verdicts": stored.limit(0), _CALENDAR: stored.select(*_BOOKING)})
     requests = read_feed(db, EVENTS, files_per_batch).where("pendiente AND id_evento IS NULL")
     run_stream(requests.select("seq", *_BOOKING), journal, book, every)
     return journal.read("verdicts").select("seq", "id_museo", "reject_code")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import ACCEPTED, REJECTED, first_failure
 from vitrina.operators.history import extend_history, flag_back_dated
 from vitrina.operators.running import highest
-from vitrina.operators.skew import lookup, matched, stack
+from vitrina.operators.skew import stack
 from vitrina.plans.placements.checks import PLACEMENT_ID
 from vitrina.plans.placements.moves import apply_moves, judge_moves
 from vitrina.plans.placements.ranks import MUSEUM, RANK
@@ -20,7 +20,9 @@ from vitrina.sources.scratch import checkpoint, output_folder
 from vitrina.sources.snapshot import Tables
 from vitrina.streaming.feed import read_feed, run_stream
 
-_HISTORY, _QUARANTINE = "history", "quarantine"
+_HISTORY, _QUARANTINE, _LAST_ID = "history", "quarantine", "last_placement_id"
+# Tables that say in which tours to look for the placements of a work, or in a museum's rooms.
+_TOUR_INDEXES = {"tours_by_work": "id_obra", "tours_by_host": "id_museo_sala"}
 
 
 def stream_stint_history(
@@ -33,22 +35,27 @@ def stream_stint_history(
     """Keep the employment history current from job changes that arrive in ``seq`` order.
 
     A change needs an employee and a start later than any they have; it then ends their latest
-    stint. Other changes are quarantined.
+    stint. Other changes are quarantined. A batch reads only its employees' careers, and writes only
+    the stints that it adds or ends.
     """
     db = Dataset(spark, source)
     stint = ["seq", *STINTS.key[:3], "rol_empleado", "fecha_inicio", "fecha_fin"]
-    journal = _history_journal(db.stored(STINTS).select(*stint), output, "stream_stint_history")
+    folder = output_folder(spark, output, "stream_stint_history")
+    journal = Journal(spark, folder, {_HISTORY: ["seq"]}, owners={_HISTORY: "id_empleado"})
+    stored = db.stored(STINTS).select(*stint)
+    journal.commit(0, lambda: {_HISTORY: stored, _QUARANTINE: _no_rejects(stored)})
     code = first_failure(
         ("required", "id_empleado IS NULL OR fecha_inicio IS NULL"),
         ("start_not_latest", "back_dated"),
     )
 
     def merge(changes: DataFrame) -> Tables:
-        careers = checkpoint(matched(journal.read(_HISTORY), changes, ["id_empleado"]))
+        careers = checkpoint(journal.read_for(_HISTORY, changes))
         judged = flag_back_dated(changes, careers, "id_empleado", counts="true")
         verdicts = checkpoint(judged.select(*stint, code.alias("reject_code")))
+        extended = extend_history(careers, verdicts.where(ACCEPTED), "id_empleado")
         return {
-            _HISTORY: extend_history(careers, verdicts.where(ACCEPTED), "id_empleado"),
+            _HISTORY: _changed(extended, careers, "fecha_fin"),
             _QUARANTINE: verdicts.where(REJECTED),
         }
 
@@ -66,21 +73,40 @@ def stream_placements(
 ) -> DataFrame:
     """Apply moves of works that arrive in ``seq`` order, by the rules of ``register_placements``.
 
-    Each batch stores its new placements and those whose end or rank it changed. Returns the history
-    with its ids, rooms, ends and ranks, and the rejected moves with their codes.
+    A batch reads only the tours that hold its works or use its museums' rooms. It stores its new
+    placements and those whose end or rank it changed. Returns the history with its ids, rooms, ends
+    and ranks, and the rejected moves with their codes.
     """
     db = Dataset(spark, source)
-    journal = _history_journal(db.stored(PLACEMENTS), output, "stream_placements")
+    journal = Journal(
+        spark,
+        output_folder(spark, output, "stream_placements"),
+        keys={_HISTORY: ["seq"], _LAST_ID: ["column"]},
+        owners={_HISTORY: "tour", **_TOUR_INDEXES},
+    )
+
+    def tables(changed: DataFrame, added: DataFrame, rejected: DataFrame, last_id: int) -> Tables:
+        indexes = {
+            name: _with_tour(added).select(owner, "tour").distinct()
+            for name, owner in _TOUR_INDEXES.items()
+        }
+        newest = added.selectExpr(
+            f"'{PLACEMENT_ID}' AS column", f"coalesce(max({PLACEMENT_ID}), {last_id}L) AS id"
+        )
+        return {_HISTORY: _with_tour(changed), _QUARANTINE: rejected, _LAST_ID: newest, **indexes}
 
     def merge(requests: DataFrame) -> Tables:
-        last_id = highest(journal.read(_HISTORY), PLACEMENT_ID)
-        history = checkpoint(_within_reach(journal.read(_HISTORY), requests))
+        last_id = highest(journal.read(_LAST_ID), "id")
+        tours = stack(
+            [_with_tour(requests), *(journal.read_for(name, requests) for name in _TOUR_INDEXES)]
+        )
+        history = checkpoint(journal.read_for(_HISTORY, tours).drop("tour"))
         verdicts = judge_moves(requests, history, db.targets(PLACEMENTS), last_id)
-        state = F.struct("seq", "fecha_fin", RANK)
-        before = history.select(state.alias("before"))
-        changed = apply_moves(verdicts, history).join(before, state == F.col("before"), "left_anti")
-        return {_HISTORY: changed, _QUARANTINE: verdicts.where(REJECTED)}
+        changed = _changed(apply_moves(verdicts, history), history, "fecha_fin", RANK)
+        return tables(changed, verdicts.where(ACCEPTED), verdicts.where(REJECTED), last_id)
 
+    stored = db.stored(PLACEMENTS)
+    journal.commit(0, lambda: tables(stored, stored, _no_rejects(stored), last_id=0))
     run_stream(read_feed(db, PLACEMENTS, files_per_batch).where("pendiente"), journal, merge, every)
     decided = [PLACEMENT_ID, "fecha_fin", RANK]
     return stack([journal.read(_HISTORY), journal.read(_QUARANTINE).drop(*decided)]).select(
@@ -118,18 +144,16 @@ def stream_work_locations(
     return journal.read(table)
 
 
-def _within_reach(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """The placements that share a work, a room or a tour with a request. No others matter."""
-    shared = {"same_work": ["id_obra"], "same_room": ROOM, "same_tour": [MUSEUM]}
-    for flag, key in shared.items():
-        history = lookup(history, requests.selectExpr(*key, f"true AS {flag}").distinct(), key)
-    return history.where(" OR ".join(shared)).drop(*shared)
+def _with_tour(placements: DataFrame) -> DataFrame:
+    """Add ``tour``, by which the history is stored: the collection's museum, and never null."""
+    return placements.withColumn("tour", F.coalesce(MUSEUM, F.lit(0)))
+
+
+def _changed(after: DataFrame, before: DataFrame, *columns: str) -> DataFrame:
+    """The rows of ``after`` that are new, or differ in ``columns`` from what they were."""
+    state = F.struct("seq", *columns)
+    return after.join(before.select(state.alias("before")), state == F.col("before"), "left_anti")
 
 
-def _history_journal(stored: DataFrame, output: str | None, job: str) -> Journal:
-    """A journal whose ``history`` starts as ``stored``, with nothing in ``quarantine``."""
-    spark = stored.sparkSession
-    journal = Journal(spark, output_folder(spark, output, job), {_HISTORY: ["seq"]})
-    nothing = stored.limit(0).selectExpr("*", "string(NULL) AS reject_code")
-    journal.commit(0, lambda: {_HISTORY: stored, _QUARANTINE: nothing})
-    return journal
+def _no_rejects(stored: DataFrame) -> DataFrame:
+    return stored.limit(0).selectExpr("*", "string(NULL) AS reject_code")

@@ -102,10 +102,13 @@ def stream_sales_bursts(
     contain a pause, and merged with the stored bursts that it may touch.
     """
     table, key = "bursts", ["id_museo", "first_at"]
-    journal = Journal(spark, output_folder(spark, output, "stream_sales_bursts"), {table: key})
-
-    def bursts() -> DataFrame:
-        return journal.read(table).where("n_requests > 0")
+    journal = Journal(
+        spark,
+        output_folder(spark, output, "stream_sales_bursts"),
+        keys={table: key},
+        owners={table: "id_museo"},
+        alive={table: "n_requests > 0"},
+    )
 
     def merge(requests: DataFrame) -> Tables:
         requests = requests.dropna(subset=["id_museo", _TIME])
@@ -116,11 +119,12 @@ def stream_sales_bursts(
         )
         pieces = [cells.drop("window").withColumn("stored", F.lit(False))]
         if journal.has(table):
-            pieces.append(_near(bursts(), requests).withColumn("stored", F.lit(True)))
+            stored = _near(journal.read_for(table, requests), requests)
+            pieces.append(stored.withColumn("stored", F.lit(True)))
         return {table: _join_pieces(stack(pieces))}
 
     _run_requests(Dataset(spark, source), journal, merge, files_per_batch, every)
-    return bursts()
+    return journal.read(table)
 
 
 def _run_requests(
