@@ -7,8 +7,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vitrina.operators.skew import lookup
+from vitrina.sources.scratch import checkpoint
 
 
 def with_estimate(
@@ -22,14 +24,22 @@ def with_estimate(
 
     The estimate is a ridge regression on ``numbers`` plus, for each of the ``categories`` in turn,
     the mean error left in the row's category, shrunk as if that had ``shrinkage`` more rows with
-    no error. Those effects are tables, so they can grow with the data. A missing number counts as
+    no error. Those effects are tables, so they can grow with the data. A row with a list of
+    categories in one column gets the mean of their effects. A missing number counts as
     average and an unseen category as neutral, so the estimate is never null.
     """
     rows = rows.withColumn("estimate", _ridge(rows.dropna(subset=[label]), label, numbers))
     error = F.col(label) - F.col("estimate")
+    effect = (F.sum(error) / (F.count(label) + shrinkage)).alias("_effect")
     for category in categories:
-        effect = F.sum(error) / (F.count(label) + shrinkage)
-        effects = rows.groupBy(category).agg(effect.alias("_effect"))
+        if isinstance(rows.schema[category].dataType, ArrayType):
+            rows = checkpoint(rows)
+            entries = rows.withColumn("_entry", F.explode(category))
+            by_entry = entries.groupBy("_entry").agg(effect)
+            effects = lookup(entries.select(category, "_entry").distinct(), by_entry, ["_entry"])
+            effects = effects.groupBy(category).agg(F.avg("_effect").alias("_effect"))
+        else:
+            effects = rows.groupBy(category).agg(effect)
         rows = (
             lookup(rows, effects, [category])
             .withColumn("estimate", F.expr("estimate + coalesce(_effect, 0)"))

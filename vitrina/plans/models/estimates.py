@@ -19,6 +19,7 @@ from vitrina.sources.scratch import checkpoint
 
 _SIDES = r"([0-9]{1,6}(?:[.][0-9]+)?) *x *([0-9]{1,6}(?:[.][0-9]+)?)"
 _YEAR = r"(?<![0-9])(1[0-9]|20)[0-9]{2}(?![0-9])"
+_WORD = r"[\p{L}\p{N}]+"
 _MAX_LOG_ATTENDANCE = 25
 
 
@@ -27,7 +28,8 @@ def estimate_work_value(
 ) -> DataFrame:
     """Estimate the log value of works last valued from ``cutoff`` on, to check those valuations.
 
-    Size, age and valuation date act linearly; style, material and lead artist are categories.
+    Size, age and valuation date act linearly; style, the description of materials, each of its
+    words and each artist have effects of their own.
     """
     db = Dataset(spark, source)
     valuations = (
@@ -48,14 +50,15 @@ def estimate_work_value(
         f"try_cast(regexp_substr(fecha_periodo, '{_YEAR}') AS double) AS made",
         "unix_date(fecha_inicio) / 365.25D AS valued",
         "estilo_descripcion AS style",
-        "substring_index(descripcion_materiales_tecnicas, ' ', 1) AS material",
-        "get(array_compact(artistas.id_artista), 0) AS artist",
+        "descripcion_materiales_tecnicas AS materials",
+        f"array_distinct(regexp_extract_all(lower(materials), r'{_WORD}', 0)) AS material_words",
+        "sort_array(array_distinct(array_compact(artistas.id_artista))) AS artists",
     )
     estimated = with_estimate(
         checkpoint(features),
         "log_value",
         numbers=["log_area", "made", "valued"],
-        categories=["style", "material", "artist"],
+        categories=["style", "material_words", "materials", "artists"],
     )
     return estimated.where("recent").selectExpr("id_obra", "valor_obra", "estimate AS log_estimate")
 

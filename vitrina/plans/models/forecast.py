@@ -4,75 +4,113 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.plans.tickets.revenue import daily_sales
 from vitrina.plans.tickets.terms import museum_closures
 from vitrina.schema.tables import TICKETS
 from vitrina.sources.dataset import Dataset, Source
+from vitrina.sources.scratch import checkpoint
 
 _YEAR_DAYS = 364
 _RECENT_DAYS = 14
 
+# Every week of age lowers the weight of a day by this factor, so that a year halves it.
+_WEEKLY_DECAY = 0.5 ** (1 / 52)
+
 # A museum's season counts as ordinary until about this many tickets say otherwise.
 _SEASON_PRIOR_TICKETS = 20
 
+_WEIGHT = f"pow({_WEEKLY_DECAY}D, -floor(offset / 7))"
+_IS_CLOSED = "(exists(closures, c -> offset BETWEEN c.first AND c.last) IS TRUE)"
+
 
 def forecast_daily_tickets(
     spark: SparkSession, source: Source, first_day: date = date(2025, 12, 4), days: int = 28
 ) -> DataFrame:
     """Forecast each museum's tickets per day from ``first_day`` on, using only earlier tickets.
 
-    The forecast is the museum's mean for that weekday over the last year, closures left out, times
-    a seasonal factor: how far the last two weeks, and the same days a year ago, were above or below
-    those means. A day of closure gets 0. ``actual`` and the flat ``baseline`` are for comparison.
+    The forecast is the museum's mean for that weekday over its whole history, closures left out and
+    recent weeks weighing more, times a seasonal factor: how far the last two weeks, and the same
+    days of every earlier year, were above or below those means. A day of closure gets 0. ``actual``
+    and the flat ``baseline``, which is last year's daily mean, are for comparison.
     """
     db = Dataset(spark, source)
-    daily = daily_sales(db.stored(TICKETS)).select(
-        "id_museo", F.datediff("fecha", F.lit(first_day)).alias("offset"), "n_tickets"
+    origin = (first_day - date(1970, 1, 1)).days
+    daily = daily_sales(db.stored(TICKETS)).selectExpr(
+        "id_museo", f"unix_date(fecha) - {origin} AS offset", "n_tickets"
     )
-    # Each museum's series becomes one map of at most a year plus the horizon.
-    in_view = f"offset BETWEEN -{_YEAR_DAYS} AND {days:d} - 1"
-    series = daily.groupBy("id_museo").agg(
-        F.expr(f"greatest(min(offset), -{_YEAR_DAYS}) AS since"),
-        F.expr(f"map_from_entries(collect_list(if({in_view}, (offset, n_tickets), NULL))) AS sold"),
+    closures = museum_closures(db).selectExpr(
+        "id_museo",
+        f"""transform(closures, c ->
+            struct(c.first - {origin}L AS first, c.last - {origin}L AS last)) AS closures""",
     )
+    daily = checkpoint(daily)
+    weekdays = _usual_sales(daily.where("offset < 0").join(closures, "id_museo", "left"))
+
+    # Only the days that tell the season are listed; their number grows with years, not with sales.
+    same_days = f"""transform(sequence(0, floor(since / {_YEAR_DAYS})), year ->
+        sequence(year * {_YEAR_DAYS}, year * {_YEAR_DAYS} + {days:d} - 1))"""
+    listed = F.expr(f"array_union(sequence(-{_RECENT_DAYS}L, -1L), flatten({same_days}))")
     calendar = (
-        series.where("since < 0")
-        .join(museum_closures(db), "id_museo", "left")
-        .withColumn("offset", F.expr(f"explode(sequence(since, {days:d} - 1))"))
-        .withColumn("fecha", F.date_add(F.lit(first_day), "offset"))
+        weekdays.withColumn("offset", F.explode(listed))
+        .where("offset >= since")
+        .join(daily, ["id_museo", "offset"], "left")
         .selectExpr(
             "id_museo",
-            "fecha",
             "offset",
-            "coalesce(sold[offset], 0) AS actual",
-            "exists(closures, c -> unix_date(fecha) BETWEEN c.first AND c.last) IS TRUE AS closed",
+            "baseline",
+            "coalesce(n_tickets, 0) AS actual",
+            "usual[int(pmod(offset, 7))] AS usual",
+            f"{_IS_CLOSED} AS closed",
+            f"if(offset < 0 AND NOT {_IS_CLOSED}, {_WEIGHT}, 0) AS weight",
         )
     )
-
-    museum = Window.partitionBy("id_museo")
-    weekday = Window.partitionBy("id_museo", F.weekday("fecha"))
-    learned = "offset < 0 AND NOT closed"
-    in_season = f"{learned} AND (offset >= -{_RECENT_DAYS} OR offset < {days:d} - {_YEAR_DAYS})"
-
-    def over_museum(value: str, condition: str) -> Column:
-        return F.sum(F.expr(f"if({condition}, {value}, 0)")).over(museum)
-
-    season = (over_museum("actual", in_season) + _SEASON_PRIOR_TICKETS) / (
-        over_museum("usual", in_season) + _SEASON_PRIOR_TICKETS
+    sold, expected = (
+        F.sum(F.col("weight") * F.col(name)).over(
+            Window.partitionBy("id_museo")
+        ) + _SEASON_PRIOR_TICKETS
+        for name in ("actual", "usual")
     )
-    baseline = over_museum("actual", "offset < 0") / _YEAR_DAYS
     return (
-        calendar.withColumn("usual", F.avg(F.expr(f"if({learned}, actual, NULL)")).over(weekday))
-        .withColumns({"season": season, "baseline": baseline})
+        calendar.withColumn("season", sold / expected)
         .where("offset >= 0")
         .selectExpr(
             "id_museo",
-            "fecha",
+            f"date_from_unix_date(int(offset + {origin})) AS fecha",
             "if(closed, 0, coalesce(usual * season, baseline)) AS forecast",
             "baseline",
             "actual",
         )
     )
+
+
+def _usual_sales(history: DataFrame) -> DataFrame:
+    """Per museum: the ``usual`` tickets on each weekday, ``since`` when it sells, and its baseline.
+
+    Days without a ticket count too. They are not listed: their weights are a geometric series.
+    """
+    sold = (
+        F.expr(
+            f"sum(if(pmod(offset, 7) = {weekday} AND NOT {_IS_CLOSED}, n_tickets * {_WEIGHT}, 0))"
+        )
+        for weekday in range(7)
+    )
+    museums = history.groupBy("id_museo").agg(
+        F.first("closures").alias("closures"),
+        F.min("offset").alias("since"),
+        F.array(*sold).alias("sold"),
+        F.expr(f"sum(if(offset >= -{_YEAR_DAYS}, n_tickets, 0)) / {_YEAR_DAYS} AS baseline"),
+    )
+
+    def weight_before(offset: str) -> str:
+        """The weight of all days of the weekday before ``offset``, kept within the history."""
+        weeks = f"ceil((least(greatest({offset}, since), 0) - weekday) / 7)"
+        return f"pow({_WEEKLY_DECAY}D, 1 - {weeks}) / {1 - _WEEKLY_DECAY}D"
+
+    lost = f"{weight_before('c.last + 1')} - {weight_before('c.first')}"
+    closed = f"coalesce(aggregate(closures, 0D, (total, c) -> total + {lost}), 0)"
+    open_days = f"round({weight_before('0')} - {weight_before('since')} - {closed}, 9)"
+    usual = f"transform(sold, (tickets, weekday) -> try_divide(tickets, {open_days})) AS usual"
+    return museums.selectExpr("* EXCEPT (sold)", usual)
