@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.text import contains_ignoring_case, spaced
 from vitrina.plans.catalogue import names
-from vitrina.plans.views import FEATURED, ROOM, authorships, on_show, only
+from vitrina.plans.views import FEATURED, ROOM, authorships, on_show, only, room_links
 from vitrina.schema.tables import COLLECTIONS, MUSEUMS, ROOMS, WORKS
 from vitrina.sources.dataset import Dataset, Source
 
@@ -34,17 +34,22 @@ def featured_itinerary(
 
 
 def collection_itinerary(
-    spark: SparkSession, source: Source, search: str | None = "arte"
+    spark: SparkSession, source: Source, search: str | None = "arte", further_links: bool = False
 ) -> DataFrame:
     """The tour of collections and their rooms, in museums whose name contains ``search``.
 
     Case is ignored, ``%`` and ``_`` are wildcards, and no search text matches no museum. The
-    museum searched is the room's, which for a loan is not the collection's.
+    museum searched is the room's, which for a loan is not the collection's. An imported or merged
+    link table is always read whole; without one, ``further_links`` adds those of ``sala_coleccion``
+    to each room's own.
     """
     db = Dataset(spark, source)
     matches = contains_ignoring_case("nombre", search) if search else F.lit(False)
     museums = db.stored(MUSEUMS).where(matches).select("id_museo", "nombre")
-    rooms = db.stored(ROOMS).withColumnRenamed("orden_recorrido", "orden_recorrido_sala")
+    links = room_links(db, further=further_links).withColumnsRenamed(
+        {"id_museo_sala": "id_museo", "orden_recorrido": "orden_recorrido_sala"}
+    )
+    rooms = links.join(db.stored(ROOMS).select(*ROOMS.key, "nombre_sala"), list(ROOMS.key))
     collections = db.stored(COLLECTIONS).withColumnsRenamed(
         {"id_museo": "id_museo_coleccion", "orden_recorrido": "orden_recorrido_coleccion"}
     )

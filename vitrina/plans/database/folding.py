@@ -1,40 +1,34 @@
-"""The way in from a relational database: its normalised tables folded into the twelve."""
+"""The way in from a relational database: its normalised tables folded into a dataset."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.running import with_serial
-from vitrina.operators.skew import stack
-from vitrina.plans.database.relational import row_counts
+from vitrina.operators.skew import lookup, stack, unmatched
+from vitrina.plans.database.importing import Reader, dump_reader
+from vitrina.plans.database.relational import row_counts, unattached
 from vitrina.schema import tables
-from vitrina.schema.relational import RELATIONAL_TABLES
+from vitrina.schema.relational import ARTISTS, COLLECTION_ROOMS, ROSTER, WORKERS
 from vitrina.schema.spec import Table
 from vitrina.sources.scratch import output_folder
-from vitrina.sources.snapshot import Parts, Tables, find_snapshot, publish
+from vitrina.sources.snapshot import Parts, Tables, publish
 
-Reader = Callable[[str], DataFrame]
 
+def fold_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Fold a dump with sound keys into a dataset that all jobs read, and return its row counts.
 
-def import_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Fold normalised tables with sound keys into a dataset, and return its row counts.
-
-    ``source`` is an output of ``build_database``, or holds for each table ``<table>.parquet`` or
-    an output of ``load_table`` named after it. All rows become stored ones. A room can show only
-    one collection here, so its links to any others are written to ``further_collections``.
+    Pass an unchecked dump through ``import_database`` first. All rows become stored ones. The link
+    table ``col_sal`` is kept whole, and so are artists without works and workers without shifts.
+    Places are kept as the city and country of their museums.
     """
-
-    def read(name: str) -> DataFrame:
-        published = find_snapshot(spark, source) or find_snapshot(spark, f"{source}/{name}")
-        plain = Parts(RELATIONAL_TABLES[name].schema, (f"{source}/{name}.parquet",))
-        return published.read(name) if published else plain.read(spark)
-
+    read = dump_reader(spark, source)
     snapshot = publish(
         spark,
-        output_folder(spark, output, "import_database"),
+        output_folder(spark, output, "fold_database"),
         lambda: _folded(read),
         carried=[(tables.TICKET_REQUESTS.name, Parts(tables.TICKET_REQUESTS.schema, ()))],
         parameters={"source": str(source)},
@@ -47,7 +41,7 @@ def _folded(read: Reader) -> Tables:
         return with_serial(read(table.name), table.key[::-1], "seq")
 
     credits = read("artista").join(read("art_obra"), "id_artista")
-    rooms, further_collections = _rooms(read)
+    roster = lookup(in_sequence(tables.ASSIGNMENTS), read(WORKERS.name), WORKERS.key)
     folded = [
         (tables.MUSEUMS, _museums(read)),
         (tables.TICKETS, read("ticket")),
@@ -66,14 +60,22 @@ def _folded(read: Reader) -> Tables:
         (tables.EMPLOYEES, _employees(read)),
         (tables.STINTS, in_sequence(tables.STINTS)),
         (tables.STRUCTURE, _structure(read)),
-        (tables.ROOMS, rooms),
+        (tables.ROOMS, _rooms(read)),
         (tables.COLLECTIONS, read("coleccion_permanente")),
+        (tables.LANGUAGES, read("idioma")),
+        (tables.HISTORY_NOTES, read("resumen_hist")),
+        (tables.ASSIGNMENTS, roster),
     ]
     stored = {
         table.name: rows.withColumn("pendiente", F.lit(False)).select(*table.columns)
         for table, rows in folded
     }
-    return {**stored, "further_collections": further_collections}
+    return {
+        **stored,
+        COLLECTION_ROOMS.name: read(COLLECTION_ROOMS.name),
+        unattached(ARTISTS.name): unmatched(read(ARTISTS.name), read("art_obra"), ARTISTS.key),
+        unattached(WORKERS.name): unmatched(read(WORKERS.name), read(ROSTER.name), WORKERS.key),
+    }
 
 
 def _museums(read: Reader) -> DataFrame:
@@ -103,17 +105,16 @@ def _structure(read: Reader) -> DataFrame:
     return stack([units, spaces])
 
 
-def _rooms(read: Reader) -> tuple[DataFrame, DataFrame]:
-    """Rooms with their closure and their collection of lowest id, and the links left over."""
+def _rooms(read: Reader) -> DataFrame:
+    """Rooms with their closure and, as their own link, that to the collection of lowest id."""
     key = list(tables.ROOMS.key)
     closures = read("hist_cierre").withColumnsRenamed(
         {"fecha_ini": "fecha_ini_cierre", "fecha_fin": "fecha_fin_cierre"}
     )
-    nth = F.row_number().over(Window.partitionBy(*key).orderBy("id_coleccion"))
-    links = read("col_sal").withColumn("id_museo", F.col("id_museo_sala")).withColumn("nth", nth)
-    rooms = read("sala_exposicion").join(closures, key, "left")
-    further = links.where("nth > 1").drop("id_museo", "nth")
-    return rooms.join(links.where("nth = 1"), key, "left"), further
+    link = F.struct("id_coleccion", "id_museo_coleccion", "id_estructura_org", "orden_recorrido")
+    links = read("col_sal").withColumnRenamed("id_museo_sala", "id_museo")
+    own = links.groupBy(*key).agg(F.min(link).alias("link")).select(*key, "link.*")
+    return read("sala_exposicion").join(closures, key, "left").join(own, key, "left")
 
 
 def _with_list(owners: DataFrame, name: str, children: DataFrame, key: Sequence[str]) -> DataFrame:

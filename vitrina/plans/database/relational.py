@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.constraints import count_violations
 from vitrina.operators.running import with_serial
 from vitrina.operators.skew import stack
 from vitrina.plans.catalogue.artists import artist_versions, latest_versions
-from vitrina.plans.staff.degrees import degree_rows, with_degrees
-from vitrina.plans.views import artist_links, language_links
+from vitrina.plans.staff.degrees import degree_entries, degree_rows, with_degrees
+from vitrina.plans.views import artist_links, language_links, languages, room_links
 from vitrina.schema import tables
-from vitrina.schema.relational import RELATIONAL_TABLES
+from vitrina.schema.relational import RELATIONAL_TABLES, WORKERS
 from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.scratch import output_folder
@@ -20,7 +20,7 @@ from vitrina.sources.snapshot import Snapshot, Tables, publish
 
 
 def build_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the 22 relational tables that the input has rows for, and return their row counts.
+    """Write the 22 relational tables that the twelve unfold into, and return their row counts.
 
     Rows are loaded as they are stored, without validation. The tables appear together or not at
     all, and an input that does not match its declared schema fails the job.
@@ -31,13 +31,25 @@ def build_database(spark: SparkSession, source: str, output: str | None = None)
     return row_counts(snapshot)
 
 
+def dump_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write all 26 relational tables exactly as they are stored, and return their row counts.
+
+    Unlike ``build_database``, this keeps every list entry, and covers languages, historical notes,
+    the roster with its workers, and every link of a room. ``fold_database`` is its inverse.
+    """
+    db = Dataset(spark, source, verify=True)
+    folder = output_folder(spark, output, "dump_database")
+    snapshot = publish(spark, folder, lambda: relational_form(db), parameters={"source": db.folder})
+    return row_counts(snapshot)
+
+
 def audit_database(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of each normalised table a database that enforces its rules would refuse.
 
-    Unlike ``audit_dataset``, this reaches hours, prices, plans, artists and degrees, and it leaves
-    requests out.
+    Unlike ``audit_dataset``, this reaches hours, prices, plans, artists, languages and degrees,
+    with their repeated, null and unreadable entries, and it leaves requests out.
     """
-    database = normalised(Dataset(spark, source, verify=True))
+    database = relational_form(Dataset(spark, source, verify=True))
     return stack(
         count_violations(rows, RELATIONAL_TABLES[name], database) for name, rows in database.items()
     )
@@ -51,14 +63,46 @@ def row_counts(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def normalised(db: Dataset) -> Tables:
-    """The relational tables, each with exactly its declared columns."""
+def relational_form(db: Dataset) -> Tables:
+    """All 26 relational tables with their declared columns. Nothing is cleaned or left out."""
     subjects = (_museums, _structure, _staff, _catalogue)
-    return {
-        name: rows.select(*RELATIONAL_TABLES[name].columns)
-        for subject in map_concurrently(db.spark, lambda split: split(db), subjects)
-        for name, rows in subject.items()
+    database = {}
+    for subject in map_concurrently(db.spark, lambda split: split(db), subjects):
+        for name, rows in subject.items():
+            database[name] = rows.select(*RELATIONAL_TABLES[name].columns)
+            if unattached(name) in db.names:
+                database[name] = database[name].unionByName(db.read(unattached(name))).distinct()
+    return database
+
+
+def unattached(name: str) -> str:
+    """The table in which a dataset keeps those artists or workers whom none of its rows holds."""
+    return f"unattached_{name}"
+
+
+def normalised(db: Dataset) -> Tables:
+    """The tables that the twelve unfold into, without null, repeated or unreadable list entries."""
+    works, employees = db.stored(tables.WORKS), db.stored(tables.EMPLOYEES)
+    museums, placements = db.stored(tables.MUSEUMS), db.stored(tables.PLACEMENTS)
+    database = {
+        **_museums(db),
+        **_structure(db),
+        **_catalogue(db),
+        "horario": _children(museums, F.array_compact("horario"), "id_museo"),
+        "tipo_ticket_historico": _children(museums, F.array_compact("tarifas"), "id_museo"),
+        "col_sal": room_links(db, further=False),
+        "empleado_profesional": employees,
+        "emp_idi": language_links(employees),
+        "formacion_profesional": degree_rows(with_degrees(employees)),
+        "historico_empleado": db.stored(tables.STINTS),
+        "artista": latest_versions(artist_versions(works)),
+        "art_obra": artist_links(works),
+        "mantenimiento_obra": _children(
+            placements, F.array_compact("planes"), *tables.PLACEMENTS.key
+        ),
     }
+    del database[tables.HISTORY_NOTES.name]
+    return {name: rows.select(*RELATIONAL_TABLES[name].columns) for name, rows in database.items()}
 
 
 def _museums(db: Dataset) -> Tables:
@@ -80,6 +124,7 @@ def _museums(db: Dataset) -> Tables:
         "tipo_ticket_historico": _children(museums, "tarifas", "id_museo"),
         "ticket": db.stored(tables.TICKETS),
         "evento": db.stored(tables.EVENTS),
+        "resumen_hist": db.stored(tables.HISTORY_NOTES),
     }
 
 
@@ -96,20 +141,25 @@ def _structure(db: Dataset) -> Tables:
         "hist_cierre": rooms.where("fecha_ini_cierre IS NOT NULL").withColumnsRenamed(
             {"fecha_ini_cierre": "fecha_ini", "fecha_fin_cierre": "fecha_fin"}
         ),
-        "col_sal": rooms.where("id_coleccion IS NOT NULL").withColumnRenamed(
-            "id_museo", "id_museo_sala"
-        ),
+        "col_sal": room_links(db),
         "coleccion_permanente": db.stored(tables.COLLECTIONS),
     }
 
 
 def _staff(db: Dataset) -> Tables:
-    employees = db.stored(tables.EMPLOYEES)
+    employees, roster = db.stored(tables.EMPLOYEES), db.stored(tables.ASSIGNMENTS)
+    workers = roster.dropna(how="all", subset=list(tables.WORKER_DETAILS))
+    degrees = degree_entries(employees).select("id_empleado_prof", "entry_no", "entry.*")
     return {
         "empleado_profesional": employees,
-        "emp_idi": language_links(employees),
-        "formacion_profesional": degree_rows(with_degrees(employees)),
+        "idioma": languages(db),
+        "emp_idi": employees.withColumn("id_idioma", F.explode("idiomas")),
+        "formacion_profesional": with_serial(
+            degrees, ["id_empleado_prof", "entry_no"], "id_formacion"
+        ),
         "historico_empleado": db.stored(tables.STINTS),
+        WORKERS.name: workers.select(*WORKERS.columns).distinct(),
+        "asignacion_mensual": roster,
     }
 
 
@@ -117,13 +167,13 @@ def _catalogue(db: Dataset) -> Tables:
     works, placements = db.stored(tables.WORKS), db.stored(tables.PLACEMENTS)
     return {
         "obra": works,
-        "artista": latest_versions(artist_versions(works)),
-        "art_obra": artist_links(works),
+        "artista": _children(works, F.array_compact("artistas")).distinct(),
+        "art_obra": _children(works, "artistas", "id_obra"),
         "historico_obra_movimiento": placements,
         "mantenimiento_obra": _children(placements, "planes", *tables.PLACEMENTS.key),
         "historico_mantenimiento_realizado": db.stored(tables.MAINTENANCE),
     }
 
 
-def _children(owners: DataFrame, entries: str, *key: str) -> DataFrame:
-    return owners.select(*key, F.inline(F.array_compact(entries)))
+def _children(owners: DataFrame, entries: str | Column, *key: str) -> DataFrame:
+    return owners.select(*key, F.explode(entries).alias("entry")).select(*key, "entry.*")

@@ -27,17 +27,17 @@ def conform_degrees(spark: SparkSession, source: Source) -> DataFrame:
 
     Text that is not a valid JSON array gives one row with ``entry_no`` 0.
     """
-    employees = Dataset(spark, source).rows(EMPLOYEES).where("formaciones IS NOT NULL")
     code = first_failure(("bad_type", "entry IS NULL"), UNREADABLE_DATE, *DECLARED_RULES)
+    entries = degree_entries(Dataset(spark, source).rows(EMPLOYEES))
+    return entries.select(_OWNER, "entry_no", *_ENTRY.columns, code.alias("reject_code"))
+
+
+def degree_entries(employees: DataFrame) -> DataFrame:
+    """Each parsed ``entry`` with its ``entry_no`` from 1; unreadable text is a null one at 0."""
     return (
-        with_degrees(employees)
+        with_degrees(employees.where("formaciones IS NOT NULL"))
         .selectExpr(_OWNER, "posexplode(coalesce(degrees, array(NULL))) AS (position, entry)")
-        .select(
-            _OWNER,
-            F.expr("if(entry IS NULL, 0, position + 1) AS entry_no"),
-            *_ENTRY.columns,
-            code.alias("reject_code"),
-        )
+        .selectExpr(_OWNER, "if(entry IS NULL, 0, position + 1) AS entry_no", "entry")
     )
 
 
