@@ -10,9 +10,10 @@ from vitrina.plans.catalogue.itineraries import (
 from vitrina.plans.catalogue.sheets import artist_sheet, artwork_card, artwork_sheet
 from vitrina.plans.catalogue.work_files import export_work_files, load_work_files
 from vitrina.plans.catalogue.works import check_duplicate_works, find_title_variants, register_works
-from vitrina.plans.database.folding import import_database
+from vitrina.plans.database.folding import fold_database
+from vitrina.plans.database.importing import import_database
 from vitrina.plans.database.intake_run import run_intake
-from vitrina.plans.database.relational import audit_database, build_database
+from vitrina.plans.database.relational import audit_database, build_database, dump_database
 from vitrina.plans.events.bookings import register_events
 from vitrina.plans.events.calendar import check_event_overlap
 from vitrina.plans.events.rescheduling import reschedule_events
@@ -56,6 +57,8 @@ from vitrina.plans.quality.constraints import (
 from vitrina.plans.quality.raw_tables import load_table
 from vitrina.plans.staff.degrees import conform_degrees
 from vitrina.plans.staff.employees import register_employees
+from vitrina.plans.staff.guards import guard_coverage
+from vitrina.plans.staff.retention import purge_former_staff
 from vitrina.plans.staff.stints import append_stints
 from vitrina.plans.staff.workforce import (
     staff_headcount_by_year,
@@ -70,6 +73,7 @@ from vitrina.plans.structure.hierarchy import (
     register_spaces,
 )
 from vitrina.plans.structure.rollups import org_unit_rollup, room_paths
+from vitrina.plans.structure.room_links import merge_room_collections, reconcile_room_collections
 from vitrina.plans.tickets.revenue import (
     revenue_by_period,
     revenue_by_place,
@@ -130,12 +134,15 @@ __all__ = [
     "compact_ranks",
     "conform_degrees",
     "current_featured_works",
+    "dump_database",
     "estimate_work_value",
     "event_ticket_sales",
     "export_work_files",
     "featured_itinerary",
     "find_title_variants",
+    "fold_database",
     "forecast_daily_tickets",
+    "guard_coverage",
     "holdings_value_by_year",
     "import_database",
     "insert_collections",
@@ -144,12 +151,15 @@ __all__ = [
     "load_work_files",
     "maintenance_due",
     "merge_daily_revenue",
+    "merge_room_collections",
     "museum_exchange_groups",
     "museum_exchange_rank",
     "museum_scorecard",
     "org_unit_rollup",
     "predict_event_attendance",
     "price_timeline",
+    "purge_former_staff",
+    "reconcile_room_collections",
     "register_employees",
     "register_events",
     "register_maintenance",

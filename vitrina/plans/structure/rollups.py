@@ -27,7 +27,9 @@ def org_unit_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("stint").alias("n_stints"), F.count("collection").alias("n_colecciones"))
     )
     counts = ["n_units", "n_stints", "n_colecciones"]
-    nodes = _linked(units).selectExpr("*", "1L AS n_units").join(own, ["id_museo", "node"], "left")
+    nodes = linked_to_parents(units).selectExpr("*", "1L AS n_units").join(
+        own, ["id_museo", "node"], "left"
+    )
     totals = subtree_totals(nodes.fillna(0, counts), counts)
     return units.select("id_estructura", "id_museo").join(
         totals.withColumnRenamed("node", "id_estructura"), "id_estructura"
@@ -39,7 +41,7 @@ def room_paths(spark: SparkSession, source: Source) -> DataFrame:
     db = Dataset(spark, source)
     spaces = db.stored(STRUCTURE).where(IS_SPACE)
     paths = (
-        ancestry(_linked(spaces), label="nombre")
+        ancestry(linked_to_parents(spaces), label="nombre")
         .selectExpr(
             "node AS id_estructura_fisica",
             "size(chain) AS depth",
@@ -57,7 +59,7 @@ def room_paths(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _linked(nodes: DataFrame) -> DataFrame:
+def linked_to_parents(nodes: DataFrame) -> DataFrame:
     """Add ``node`` and ``parent``, which is null unless museum and id both match a node."""
     parents = nodes.selectExpr(*AS_PARENT, "id_estructura AS parent")
     return nodes.join(parents, PARENT, "left").withColumn("node", F.col("id_estructura"))
