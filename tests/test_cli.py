@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from vitrina import cli, jobs
@@ -26,3 +28,8 @@ def test_options_reach_the_job_typed(spark, folder_of, tmp_path):
 def test_the_result_is_printed_unless_saved(folder_of, capsys):
     cli.main(["revenue_by_period", folder_of("sf0.001"), "--mode", "año", "--museum-id", "1"])
     assert "2025-12-01" in capsys.readouterr().out
+
+
+def test_dates_default_to_today_and_switches_can_be_turned_off():
+    arguments = cli._parser().parse_args(["register_employees", "tables", "--no-listed-languages"])
+    assert (arguments.as_of, arguments.listed_languages) == (date.today(), False)

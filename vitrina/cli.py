@@ -60,6 +60,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
+    # The functions' own defaults give repeatable results. Someone at the command line means today,
+    # and everything that the dataset lists.
+    live_defaults = {"as_of": date.today(), "listed_languages": True, "further_links": True}
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         kind, *_ = typing.get_args(hints[name]) or [hints[name]]
@@ -68,7 +71,11 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(name, type=parse, help=_HELP.get(name))
         else:
             option, text = f"--{name.replace('_', '-')}", _HELP.get(name, "default: %(default)s")
-            command.add_argument(option, type=parse, default=parameter.default, help=text)
+            reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {
+                "type": parse
+            }
+            default = live_defaults.get(name, parameter.default)
+            command.add_argument(option, default=default, help=text, **reading)
 
 
 def _setting(text: str) -> tuple[str, str]:
