@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.messy import messy_tables, stretched
-from tests.support.tables import records, write_tables
+from tests.support.tables import MUSEUM, records, write_tables
 from vitrina import jobs
 from vitrina.operators.skew import MAX_GROUP_ROWS
 from vitrina.session import build_session
@@ -54,6 +54,19 @@ def folder_of(tmp_path_factory):
     return find
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on the given tables, and return some columns in the order of its first."""
+
+    def run_job(job, columns, parameters=None, **tables):
+        source = write_tables(tmp_path_factory.mktemp("case"), **{"museo": [MUSEUM], **tables})
+        result = job(spark, source, **(parameters or {}))
+        rows = result.orderBy(result.columns).select(*columns.split()).collect()
+        return [tuple(row) if len(row) > 1 else row[0] for row in rows]
+
+    return run_job
+
+
 @pytest.fixture(scope="module")
 def _started(request, spark, cramped, folder_of):
     """Start the jobs of all the module's cases together: planning, not data, takes their time."""

@@ -57,7 +57,14 @@ def messy_tables(seed):
             tables[name].append(row(number))
     for name in ("solicitud_ticket", "historico_mantenimiento_realizado"):
         tables[name] += make.sample(tables[name], 30)
-    return {name: make.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: make.sample(rows, len(rows)) for name, rows in tables.items()}
+    further = [
+        ("idioma", 26, make.language),
+        ("resumen_hist", 30, make.note),
+        ("asignacion_mensual", 200, make.assignment),
+        ("sala_coleccion", 240, make.room_link),
+    ]
+    return shuffled | {name: [*map(row, range(1, count + 1))] for name, count, row in further}
 
 
 def stretched(value, column=""):
@@ -371,3 +378,49 @@ class _Maker(random.Random):
             "fecha_fin": self.either(self.after(start, -1, 0, 0, 1, 2)),
             "pendiente": self.pending(0.6),
         }
+
+    def language(self, number):
+        return {"id_idioma": number, "nombre": self.mostly("lengua", "l" * 51, rate=0.15)}
+
+    def note(self, number):
+        return {
+            "id_museo": self.randint(1, 7),
+            "ano": self.mostly(date(1900 + number % 3, 1, 1)),
+            "hechos_hist": self.mostly(self.choice("ab"), "h" * 351, rate=0.1),
+        }
+
+    def assignment(self, number):
+        room, space = self.stored("sala_exposicion"), self.stored("estructura", clase="fisica")
+        post = self.choice([room, {**space, "id_estructura_fisica": space["id_estructura"]}])
+        known = self.random() < 0.95
+        return {
+            "seq": number,
+            "id_museo": self.mostly(post["id_museo"], 9),
+            "id_estructura_fisica": self.mostly(post["id_estructura_fisica"]),
+            "id_empleado_mantenimiento_vigilancia": self.mostly(number % 9),
+            "mes_ano": self.mostly(self.day(date(2024, 1, 1), 4, step=20)),
+            "turno": self.mostly(self.choice(domains.SHIFTS), "vespertino"),
+            "nombre_empleado_mv": self.mostly("Ana", "n" * 21) if known else None,
+            "apellido_empleado_mv": "Sol" if known and number % 9 else None,
+            "doc_identidad": number % 9 if known else None,
+            "tipo": self.mostly("vigilancia", "mantenimiento", "x", rate=0.3) if known else None,
+            "pendiente": self.pending(0.2),
+        }
+
+    def room_link(self, number):
+        room, pending = self.stored("sala_exposicion", among=6), self.pending(0.8)
+        other = self.stored("coleccion_permanente", among=3)
+        shown = self.choice([room, {**other, "id_museo_coleccion": other["id_museo"]}])
+        operation = self.mostly(self.choice(domains.LINK_OPERATIONS), "ALTA")
+        return {
+            "seq": number,
+            "id_museo_sala": room["id_museo"],
+            "id_estructura_fisica": room["id_estructura_fisica"],
+            "id_sala": self.mostly(room["id_sala"], 999, rate=0.1),
+            "id_museo_coleccion": shown["id_museo_coleccion"],
+            "id_estructura_org": shown["id_estructura_org"],
+            "id_coleccion": shown["id_coleccion"],
+            "orden_recorrido": self.either(self.randint(1, 9), 0.85),
+            "operacion": operation if pending else None,
+            "pendiente": pending,
+        }

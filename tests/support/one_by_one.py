@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import count, pairwise
 
+from tests.support.relational import relational_form, room_links
 from tests.support.row_rules import (
     degree,
     degree_fault,
@@ -22,7 +23,16 @@ from tests.support.row_rules import (
 )
 from vitrina.defaults import INTAKE_DATE
 from vitrina.schema.domains import UNIT_LEVELS
-from vitrina.schema.tables import COLLECTIONS, EMPLOYEES, EVENTS, PLACEMENTS, STRUCTURE, TABLES
+from vitrina.schema.relational import RELATIONAL_TABLES
+from vitrina.schema.tables import (
+    COLLECTIONS,
+    EMPLOYEES,
+    EVENTS,
+    PLACEMENTS,
+    ROOM_LINKS,
+    STRUCTURE,
+    TABLES,
+)
 
 DATES = ("fecha_inicio_evento", "fecha_fin_evento")
 ROOM = ("id_museo_sala", "id_estructura_fisica", "id_sala")
@@ -112,9 +122,10 @@ def add_to_tour(tour, move):
         wanted = 1
 
     own = [row for row in tour if row["id_obra"] == move["id_obra"]]
-    run, step = [], wanted
-    while found := [row for row in own if equal(row[RANK], step)]:
-        run, step = run + found, step + 1
+    held, step = {row[RANK] for row in own} - {None}, wanted
+    while step in held:
+        step += 1
+    run = [row for row in own if in_order(wanted, row[RANK], step)]
     if run:
         for row in run + [row for row in tour if in_order(wanted, row[RANK])]:
             row[RANK] += 1
@@ -216,7 +227,8 @@ def register_org_units(tables):
         return {
             "parent_required": parent is None and differs(unit["nivel"], "Nivel 1"),
             "parent_missing": parent is not None and above is None,
-            "bad_level": None not in (above, unit["nivel"])
+            "bad_level": above not in (None, *UNIT_LEVELS)
+            or None not in (above, unit["nivel"])
             and (above, unit["nivel"]) not in pairwise(UNIT_LEVELS),
         }
 
@@ -385,3 +397,67 @@ def museum_exchange_rank(tables):
                 received[end] += score / len(ends)
         scores = {museum: 0.15 / len(museums) + 0.85 * received[museum] for museum in museums}
     return [{"id_museo": museum, "score": score} for museum, score in scores.items()]
+
+
+def dump_database(tables):
+    for name, rows in relational_form(tables).items():
+        yield {"table_name": name, "n_rows": len(rows)}
+
+
+def audit_database(tables):
+    return audit_dataset(relational_form(tables), RELATIONAL_TABLES)
+
+
+def import_database(tables):
+    """Refuse rows all over the database until none is left that breaks a rule."""
+    left, outcomes, changed = relational_form(tables), Counter(), True
+    while changed:
+        changed = False
+        for name, table in RELATIONAL_TABLES.items():
+            orphaned = orphan_finder(left, table)
+            codes = [
+                first(
+                    too_long=too_long(table, row),
+                    required=missing(table, row),
+                    domain=off_domain(table, row),
+                    orphan=orphaned(row),
+                )
+                for row in left[name]
+            ]
+            left[name] = [row for row, code in zip(left[name], codes) if not code]
+            outcomes.update((name, code) for code in codes if code)
+            changed |= any(codes)
+    for name, table in RELATIONAL_TABLES.items():
+        outcomes[name, "loaded"] = len({tuple(map(row.get, table.key)) for row in left[name]})
+        outcomes[name, "duplicate_key"] = len(left[name]) - outcomes[name, "loaded"]
+    for (name, outcome), n_rows in (+outcomes).items():
+        yield {"table_name": name, "outcome": outcome, "n_rows": n_rows}
+
+
+def merge_room_collections(tables):
+    def key_of(row):
+        return tuple(map(row.get, ROOM_LINKS.key))
+
+    links = {key_of(row): row["orden_recorrido"] for row in room_links(tables)}
+    fates = defaultdict(list, {key: [] for key in links})
+    orphaned = orphan_finder(tables, ROOM_LINKS)
+    for request in pending(tables, ROOM_LINKS.name):
+        key, position = key_of(request), request["orden_recorrido"]
+        applies = {
+            "alta": key not in links and position is not None and not orphaned(request),
+            "cambio": key in links and position is not None,
+            "baja": key in links,
+        }.get(request["operacion"], False)
+        fates[key].append(applies)
+        if applies and request["operacion"] == "baja":
+            del links[key]
+        elif applies:
+            links[key] = position
+    for key in (key for key in fates if None not in key):
+        yield dict(
+            zip(ROOM_LINKS.key, key),
+            linked=key in links,
+            orden_recorrido=links.get(key),
+            n_applied=fates[key].count(True),
+            n_refused=fates[key].count(False),
+        )

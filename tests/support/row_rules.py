@@ -4,7 +4,7 @@ import json
 import re
 from datetime import date
 
-from vitrina.schema.tables import IS_SPACE, IS_UNIT, TABLES
+from vitrina.schema.tables import ALL_TABLES, IS_SPACE, IS_UNIT
 
 _CLASS_OF = {IS_UNIT: "organizacional", IS_SPACE: "fisica"}
 
@@ -19,7 +19,7 @@ def stored(tables, name):
 
 def pending(tables, name):
     requests = [dict(row) for row in distinct(tables[name]) if row.get("pendiente", True)]
-    return sorted(requests, key=lambda row: row[TABLES[name].row_id])
+    return sorted(requests, key=lambda row: row[ALL_TABLES[name].row_id])
 
 
 def pick(row, *columns, **extra):

@@ -8,33 +8,54 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vitrina.schema.tables import TABLES
+from vitrina.schema.tables import ALL_TABLES
+
+MUSEUM = {"id_museo": 1, "nombre": "Museo de Arte 100%"}
+
+
+def numbered(rows, pending, first=1, key="seq"):
+    return [{**row, key: number, "pendiente": pending} for number, row in enumerate(rows, first)]
 
 
 def write_table(path, name, rows):
     """Write rows of a declared table to one file. Columns left out are null."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name].schema)), path)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(ALL_TABLES[name].schema)), path)
 
 
 def write_tables(folder, **tables):
     """Write a whole dataset, in which the tables not given are empty."""
-    for name in TABLES:
+    for name in ALL_TABLES:
         write_table(Path(folder) / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
 def read_tables(folder):
-    return {name: pq.read_table(Path(folder) / f"{name}.parquet").to_pylist() for name in TABLES}
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ALL_TABLES}
 
 
 def records(frame):
     return [row.asDict(recursive=True) for row in frame.collect()]
 
 
+def rows_scanned(collected):
+    """How many rows the file scans of a DataFrame produced when it was collected."""
+
+    def under(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return under(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(under(node.children().apply(n)) for n in range(node.children().size()))
+
+    return under(collected._jdf.queryExecution().executedPlan())
+
+
 def run_sql(statement, folder):
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in ALL_TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         relation = connection.sql(statement)
         return [dict(zip(relation.columns, row)) for row in relation.fetchall()]

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -197,3 +197,43 @@ def test_estimates_are_finite_and_blind_to_the_answers(
         records(getattr(jobs, job)(spark, altered).select(*columns)),
         [{name: row[name] for name in columns} for row in result],
     )
+
+
+def test_tickets_of_any_age_count_towards_the_forecast(spark, tmp_path):
+    thursday = date(2025, 12, 4)
+    weeks_ago = {1: [104], 2: [1, 104], 3: [1, 103, 104], 4: range(1, 105)}
+    tickets = [
+        {
+            "id_museo": museum,
+            "id_ticket": weeks,
+            "fecha_hora_ticket": thursday - timedelta(7 * weeks),
+        }
+        for museum, ages in weeks_ago.items()
+        for weeks in ages
+    ]
+    rows = jobs.forecast_daily_tickets(
+        spark, write_tables(tmp_path, ticket=tickets), days=2
+    ).collect()
+    forecast = {row.id_museo: row.forecast for row in rows if row.fecha == thursday}
+    assert 0 < forecast[1] < forecast[2] < forecast[3] < forecast[4] == pytest.approx(1)
+    assert {row.forecast for row in rows if row.fecha != thursday} == {0}
+    assert {row.baseline for row in rows if row.id_museo == 1} == {0}
+
+
+def test_every_word_and_every_artist_count_towards_a_value_in_any_order(spark, tmp_path):
+    known = [("óleo sobre tabla", [1], 900), ("óleo sobre papel", [1], 100)] * 5
+    known += [("bronce", [1, 2], 900), ("bronce", [1, 3], 100)] * 5
+    asked = [("tinta sobre tabla", [1]), ("tinta sobre papel", [1])]
+    asked += [("bronce", [1, 2]), ("bronce", [1, 3]), ("bronce", [3, 1])]
+    works, placements = [], []
+    for number, (materials, artists, *value) in enumerate(asked + known):
+        row = {"seq": number, "id_obra": number, "pendiente": False}
+        entries = [{"id_artista": artist} for artist in artists]
+        works.append({**row, "descripcion_materiales_tecnicas": materials, "artistas": entries})
+        valued = date(2020 if value else 2025, 1, 1)
+        placements.append({**row, "fecha_inicio": valued, "valor_obra": Decimal(*value or [1])})
+
+    source = write_tables(tmp_path, obra=works, historico_obra_movimiento=placements)
+    rows = sorted(jobs.estimate_work_value(spark, source).collect())
+    on_wood, on_paper, with_master, with_pupil, reordered = (row.log_estimate for row in rows)
+    assert on_wood > on_paper and with_master > with_pupil == reordered

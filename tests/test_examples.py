@@ -5,28 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support.tables import write_tables
+from tests.support.tables import MUSEUM, numbered
 from vitrina import jobs
 
 HOUR = 3_600_000_000
-MUSEUM = {"id_museo": 1, "nombre": "Museo de Arte 100%"}
-
-
-@pytest.fixture
-def run(spark, tmp_path_factory):
-    """Run a job on the given tables, and return some columns in the order of its first."""
-
-    def run_job(job, columns, parameters=None, **tables):
-        source = write_tables(tmp_path_factory.mktemp("case"), **{"museo": [MUSEUM], **tables})
-        result = job(spark, source, **(parameters or {}))
-        rows = result.orderBy(result.columns).select(*columns.split()).collect()
-        return [tuple(row) if len(row) > 1 else row[0] for row in rows]
-
-    return run_job
-
-
-def numbered(rows, pending, first=1, key="seq"):
-    return [{**row, key: number, "pendiente": pending} for number, row in enumerate(rows, first)]
 
 
 def test_tickets_at_the_limits_of_hours_closures_and_prices(run):
@@ -137,7 +119,7 @@ def test_a_unit_without_a_level_under_a_parent_of_unknown_level(run):
     units = numbered([{**unit, "nivel": "Nivel 0"}], False, 1, "id_estructura")
     units += numbered([{**unit, "id_jerarquia_estructura": 1}], True, 2, "id_estructura")
     assert run(jobs.check_org_hierarchy, "reject_code", estructura=units)[1] == "bad_level"
-    assert run(jobs.register_org_units, "reject_code", estructura=units) == ["required"]
+    assert run(jobs.register_org_units, "reject_code", estructura=units) == ["bad_level"]
 
 
 def test_turnover_counts_completed_years_like_an_age(run):

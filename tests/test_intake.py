@@ -36,9 +36,22 @@ def expected_rows(name, folder):
     return run_sql(equivalent_sql()[name], folder)
 
 
+def calendar_after_both_jobs(folder):
+    """Date changes applied once the accepted bookings stand, which have no id to be changed by."""
+    tables = read_tables(folder)
+    booked = {row["seq"] for row in one_by_one.register_events(tables) if not row["reject_code"]}
+    for event in tables["evento"]:
+        event["pendiente"] &= event["seq"] not in booked
+    return list(one_by_one.reschedule_events(tables))
+
+
 def expected_verdicts(job, folder):
     requests = {row[job.feed.row_id] for row in pending(read_tables(folder), job.feed.name)}
-    return [row for row in expected_rows(job.name, folder) if row[job.feed.row_id] in requests]
+    if job.name == "reschedule_events":
+        rows = [row for row in calendar_after_both_jobs(folder) if row["id_evento"] is not None]
+    else:
+        rows = expected_rows(job.name, folder)
+    return [row for row in rows if row[job.feed.row_id] in requests]
 
 
 def files_in(folder):
@@ -101,19 +114,27 @@ def test_the_next_snapshot_holds_stored_and_accepted_rows(spark, source, output,
     accepted = sum(
         row["reject_code"] is None
         for job in JOBS.values()
-        if job.feed.name == feed
+        if job.feed.name == feed and job.name != "reschedule_events"
         for row in expected_verdicts(job, source)
     )
     rows = Dataset(spark, output, verify=True).stored(TABLES[name])
     assert rows.count() == len(stored(read_tables(source), name)) + accepted
 
 
-def test_only_requests_that_no_job_handles_stay_pending(spark, source, output):
+def test_no_request_stays_pending_and_events_are_both_booked_and_moved(spark, source, output):
     db = Dataset(spark, output)
-    changes = [row for row in pending(read_tables(source), "evento") if row["id_evento"]]
-    assert_same_rows(records(db.pending(EVENTS)), changes)
-    others = [table for table in TABLES.values() if table.has_requests and table is not EVENTS]
-    assert all(db.pending(table).isEmpty() for table in others)
+    assert all(db.pending(table).isEmpty() for table in TABLES.values() if table.has_requests)
+    changes = {row["seq"] for row in pending(read_tables(source), "evento") if row["id_evento"]}
+    columns = ("seq", "fecha_inicio_evento", "fecha_fin_evento")
+    events = [row for row in calendar_after_both_jobs(source) if row["seq"] not in changes]
+    expected = [pick(row, *columns) for row in events]
+    assert_same_rows(records(db.stored(EVENTS).select(*columns)), expected)
+
+
+@pytest.mark.parametrize("name", ["register_works", "register_employees", "register_maintenance"])
+def test_jobs_that_only_add_rows_write_only_those(spark, source, output, name):
+    written = find_snapshot(spark, f"{output}/{name}").read(JOBS[name].feed.name)
+    assert written.count() == sum(not row["reject_code"] for row in expected_rows(name, source))
 
 
 def test_the_merged_history_has_new_ids_ends_and_ranks(spark, source, output):
@@ -173,3 +194,22 @@ def test_two_batches_equal_one_even_if_requests_are_delivered_again(spark, sourc
         records(db.read("quarantine_append_stints").select("seq", "reject_code")),
         [pick(row, "seq", "reject_code") for row in expected if row["reject_code"]],
     )
+
+
+def test_a_snapshot_neither_doubles_nor_follows_its_inbox_or_source(spark, tmp_path):
+    def deliver(folder, name, seq):
+        path = tmp_path / folder / f"{PLACEMENTS.name}.parquet" / name
+        write_table(path, PLACEMENTS.name, [{"seq": seq, "pendiente": True}])
+
+    for name in TABLES.keys() - {PLACEMENTS.name}:
+        write_table(tmp_path / "the start" / f"{name}.parquet", name, [])
+    deliver("the start", "a.parquet", 1)
+    deliver("inbox", "a.parquet", 2)
+    start, first, second = (tmp_path / name for name in ("the start", "first", "second"))
+    jobs.issue_tickets(spark, start, first, inbox=tmp_path / "inbox")
+    jobs.register_works(spark, first, second, inbox=tmp_path / "inbox")
+    deliver("inbox", "a.parquet", 7)
+    deliver("the start", "b.parquet", 8)
+
+    for snapshot in (first, second):
+        assert sorted(row.seq for row in jobs.assign_keys(spark, snapshot).collect()) == [1, 2]

@@ -12,7 +12,7 @@ from vitrina.operators.positions import settle_inserts
 from vitrina.operators.replay import next_wave
 from vitrina.operators.running import running, with_serial
 from vitrina.operators.skew import lookup, split_by_size
-from vitrina.operators.spans import OPEN_END, covering_version, join_overlapping, merge_spans
+from vitrina.operators.spans import OPEN_END, covering_version, merge_spans, with_shared_cell
 from vitrina.operators.trees import ancestry, subtree_totals
 
 
@@ -109,8 +109,10 @@ def test_merged_spans_cover_the_same_days_and_never_touch(spark, spans):
 
 
 def test_overlapping_spans_are_paired_exactly_once(spark, spans):
+    spans = [*spans, (1, -(2**31), OPEN_END, 90), (1, 7, OPEN_END, 91)]
     rows = span_frame(spark, spans)
-    pairs = join_overlapping(rows, rows.withColumnRenamed("version", "other"), ["key"])
+    ours, theirs = with_shared_cell(rows, rows.withColumnRenamed("version", "other"))
+    pairs = ours.join(theirs, ["key", "cell"])
     assert sorted(pairs.select("version", "other").collect()) == [
         (a[3], b[3]) for a in spans for b in spans if a[0] == b[0] and a[1] <= b[2] and b[1] <= a[2]
     ]

@@ -41,6 +41,8 @@ def test_all_three_revenue_views_take_one_scan_and_one_shuffle(plan):
         jobs.conform_degrees,
         jobs.event_ticket_sales,
         jobs.forecast_daily_tickets,
+        jobs.guard_coverage,
+        jobs.reconcile_room_collections,
         jobs.revenue_per_open_day,
     ],
 )

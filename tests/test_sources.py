@@ -8,19 +8,22 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 
-from tests.support import one_by_one
-from tests.support.row_rules import stored
-from tests.support.tables import assert_same_rows, read_tables, records, write_tables
+from tests.support.tables import assert_same_rows, read_tables, records, rows_scanned, write_tables
 from vitrina import jobs
 from vitrina.plans.quality.raw_tables import conform_text
 from vitrina.schema.relational import RELATIONAL_TABLES
-from vitrina.schema.tables import TABLES
+from vitrina.sources import files
 from vitrina.sources.dataset import Dataset, SchemaMismatch
 from vitrina.sources.delimited import read_csv, write_csv
 from vitrina.sources.journal import Journal
-from vitrina.sources.scratch import CHECKPOINT_DIR, checkpoint_counting, shared_folder
+from vitrina.sources.scratch import (
+    CHECKPOINT_DIR,
+    checkpoint_counting,
+    scratch_tables,
+    shared_folder,
+)
 from vitrina.sources.snapshot import find_snapshot, publish
 
 
@@ -81,6 +84,34 @@ def test_a_journal_replaces_by_key_appends_otherwise_and_compacts(spark, tmp_pat
         assert len({file.rsplit("/", 1)[0] for file in reopened().read(name).inputFiles()}) == 3
 
 
+def test_a_journal_reads_few_rows_for_few_owners(spark, tmp_path):
+    journal = Journal(spark, tmp_path, {"history": ["id"]}, owners={"history": "owner"})
+    history = spark.range(1_000_000).selectExpr("id", "id % 50000 AS owner", "0 AS version")
+    journal.commit(0, lambda: {"history": history})
+    journal.commit(1, lambda: {"history": history.where("id < 9").withColumn("version", F.lit(1))})
+
+    found = journal.read_for("history", spark.createDataFrame([(7,), (49_000,)], "owner long"))
+    assert sorted(found.collect())[:3] == [(7, 7, 1), (49_000, 49_000, 0), (50_007, 7, 0)]
+    assert 40 <= rows_scanned(found) < 100_000
+    assert journal.read_for("history", history.where("id < 2000 AND id % 2 = 0")).count() == 20_000
+
+
+def test_deleted_rows_hide_older_ones_until_a_full_merge_drops_both(spark, tmp_path):
+    journal = Journal(spark, tmp_path, {"counts": ["id"]}, fan_in=4, alive={"counts": "n > 0"})
+    for number, (key, n) in enumerate([(1, 5), (2, 5), (1, 0), (3, 5)], 1):
+        batch = spark.createDataFrame([(key, n)], "id long, n long")
+        journal.commit(number, lambda rows=batch: {"counts": rows})
+        assert ((1, 5) in journal.read("counts").collect()) == (number < 3)
+    assert spark.read.parquet(*journal.read("counts").inputFiles()).count() == 2
+
+
+def test_scratch_tables_are_gone_when_their_block_ends(spark):
+    with scratch_tables(spark, "trial") as save:
+        (path,) = save(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path) and files.exists(spark, shared_folder(spark))
+
+
 def test_any_text_survives_csv_files(spark, tmp_path):
     rng = random.Random(0)
 
@@ -102,8 +133,8 @@ def test_catalogue_files_are_flagged_not_refused(spark, tmp_path):
         {"id_obra": number, "nombre_obra": title, "fecha_periodo": period, "pendiente": number > 1}
         for number, (title, period) in enumerate(zip(titles, periods))
     ]
-    files = jobs.export_work_files(spark, write_tables(tmp_path, obra=works))
-    assert sorted(jobs.load_work_files(spark, files, tmp_path / "loaded").collect()) == [
+    exported = jobs.export_work_files(spark, write_tables(tmp_path, obra=works))
+    assert sorted(jobs.load_work_files(spark, exported, tmp_path / "loaded").collect()) == [
         (0, titles[0], None, 17, False, None),
         (1, titles[1], None, None, False, "bad_type"),
         (2, titles[2], None, None, True, None),
@@ -159,37 +190,6 @@ def test_opening_hours_may_come_as_clock_times_or_microseconds(spark):
     ]
 
 
-def test_a_normalised_database_survives_being_folded_and_split_again(spark, folder_of, tmp_path):
-    jobs.build_database(spark, folder_of("sf0.001"), tmp_path / "first")
-    counts = dict(jobs.import_database(spark, tmp_path / "first", tmp_path / "folded").collect())
-    jobs.build_database(spark, tmp_path / "folded", tmp_path / "second")
-
-    tables = read_tables(folder_of("sf0.001"))
-    expected = {name: len(stored(tables, name)) for name in tables}
-    assert counts == {**expected, "solicitud_ticket": 0, "further_collections": 0}
-    first, folded, second = (find_snapshot(spark, path) for path in sorted(tmp_path.iterdir()))
-    assert all(folded.read(name).schema == table.schema for name, table in TABLES.items())
-    for name in first.tables:
-        assert_same_rows(records(second.read(name)), records(first.read(name)))
-
-
-def test_a_dump_is_imported_without_losing_a_rooms_second_collection(spark, tmp_path):
-    dump = {"sala_exposicion": ["1,1,1,Sala,"], "col_sal": ["1,1,1,1,1,8,2", "1,1,1,1,1,7,3"]}
-    for name, lines in dump.items():
-        header = ",".join(RELATIONAL_TABLES[name].columns)
-        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines]), encoding="utf-8")
-        jobs.load_table(spark, tmp_path / f"{name}.csv", name, tmp_path / "loaded" / name)
-    for name in RELATIONAL_TABLES.keys() - dump.keys():
-        empty = to_arrow_schema(RELATIONAL_TABLES[name].schema).empty_table()
-        pq.write_table(empty, tmp_path / "loaded" / f"{name}.parquet")
-
-    jobs.import_database(spark, tmp_path / "loaded", tmp_path / "folded")
-
-    db = Dataset(spark, tmp_path / "folded")
-    assert [room.id_coleccion for room in db.read("sala_exposicion").collect()] == [7]
-    assert db.read("further_collections").collect() == [(1, 1, 1, 1, 1, 8, 2)]
-
-
 class TestRelationalDatabase:
     @pytest.fixture(scope="class")
     @staticmethod
@@ -213,10 +213,3 @@ class TestRelationalDatabase:
             country = places.get(city.id_jerarquia)
             assert (city.nombre_lugar, city.tipo) == (museum["ciudad"], "ciudad")
             assert (country and country[1:]) == (museum["pais"] and (museum["pais"], "pais", None))
-
-    def test_its_audit_equals_checking_each_row(self, database, spark, folder_of):
-        tables = {name: records(rows) for name, rows in database.items()}
-        assert_same_rows(
-            records(jobs.audit_database(spark, folder_of("messy-1"))),
-            list(one_by_one.audit_dataset(tables, RELATIONAL_TABLES)),
-        )

@@ -3,10 +3,20 @@
 from datetime import date
 
 from tests.support.row_rules import pending, stored
-from tests.support.tables import assert_same_rows, read_tables, records, run_sql, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    read_tables,
+    records,
+    run_sql,
+    write_table,
+    write_tables,
+)
 from vitrina import jobs
 from vitrina.equivalent_sql import equivalent_sql
 from vitrina.plans.staff.shifts import upsert_shifts
+from vitrina.plans.tickets.revenue import daily_sales
+from vitrina.schema.tables import WORKER_ID
+from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import Journal
 
 
@@ -22,6 +32,26 @@ def test_daily_revenue_equals_a_recount_however_requests_are_batched(spark, fold
     assert_same_rows(records(merged), run_sql(equivalent_sql()["merge_daily_revenue"], source))
 
 
+def test_daily_revenue_follows_the_sales_of_chained_intake_runs(spark, folder_of, tmp_path):
+    tables = read_tables(folder_of("messy-3"))
+    requests = tables.pop("solicitud_ticket")
+    source = write_tables(tmp_path / "start", **tables)
+    columns = ("id_museo", "fecha", "n_tickets", "total_ingresos")
+    jobs.merge_daily_revenue(spark, source, tmp_path / "daily")
+
+    for run in range(3):
+        inbox, batch = tmp_path / f"inbox-{run}", requests[80 * run : 80 * run + 120]
+        write_table(inbox / "solicitud_ticket.parquet", "solicitud_ticket", batch)
+        jobs.issue_tickets(spark, source, tmp_path / f"run-{run}", inbox=inbox)
+        source = tmp_path / f"run-{run}"
+        recount = records(daily_sales(Dataset(spark, source).read("ticket")))
+        # One table was started before any of these sales, and the other after the first run's.
+        for output, again in [("daily", None), ("daily", inbox), ("later", inbox)]:
+            merged = jobs.merge_daily_revenue(spark, source, tmp_path / output, inbox=again)
+            assert_same_rows(records(merged.select(*columns)), recount)
+    assert sum(row["n_tickets"] for row in recount) > len(tables["ticket"])
+
+
 def test_artists_are_the_same_after_a_partial_and_a_repeated_upsert(spark, folder_of, tmp_path):
     source, output = folder_of("messy-3"), tmp_path / "artists"
     tables = read_tables(source)
@@ -47,11 +77,11 @@ def test_the_roster_takes_the_last_valid_shift_even_if_null(spark, tmp_path):
             (6, 2, 10, 5, july, "nocturno"),
             (7, 1, 10, 5, None, "nocturno"),
         ],
-        "seq long, id_museo long, id_estructura_fisica long, id_empleado long, mes_ano date, "
+        f"seq long, id_museo long, id_estructura_fisica long, {WORKER_ID} long, mes_ano date, "
         "turno string",
     )
     spaces = spark.createDataFrame([(1, 10)], "id_museo long, id_estructura_fisica long")
-    workers = spark.createDataFrame([(5,)], "id_empleado long")
+    workers = spark.createDataFrame([(5,)], f"{WORKER_ID} long")
 
     for batch in (assignments.where("seq < 3"), assignments, assignments):
         roster = upsert_shifts(batch, spaces, workers, tmp_path)
