@@ -14,6 +14,7 @@ from vitrina.operators.running import running, with_serial
 from vitrina.operators.skew import lookup, split_by_size
 from vitrina.operators.spans import OPEN_END, covering_version, merge_spans, with_shared_cell
 from vitrina.operators.trees import ancestry, subtree_totals
+from vitrina.sources.scratch import checkpoint
 
 
 @pytest.fixture
@@ -129,6 +130,15 @@ def test_an_expired_version_uncovers_older_ones(spark, spans):
     assert sorted(covering_version(probes, span_frame(spark, spans), ["key"]).collect()) == expected
 
 
+def test_inserts_with_positions_that_cannot_be_null_settle_in_waves(cramped):
+    asked = cramped.createDataFrame(
+        [(int(n < 16), n, None) for n in range(20)], "key int, seq int, at int"
+    )
+    inserts = checkpoint(asked.selectExpr("key", "seq", "greatest(at, 1L) AS position"))
+    settled = settle_inserts(inserts, ["key"], "seq").where("key = 1").collect()
+    assert sorted(settled) == [(1, seq, 16 - seq) for seq in range(16)]
+
+
 def test_inserts_settle_as_in_a_list(cramped, rng):
     inserts = [(1, number, rng.randint(1, number + 1)) for number in range(55)]
     tour = []

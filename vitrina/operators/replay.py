@@ -68,8 +68,9 @@ def with_wave(requests: DataFrame, keys: Sequence[str], order: Order) -> tuple[D
         return small, 1
     limit = max_group_rows(requests.sparkSession)
     large = with_position(large, keys, order, "wave")
-    large = checkpoint(large.withColumn("wave", F.expr(f"(wave - 1) DIV {limit}")))
-    return small.unionByName(large), highest(large, "wave") + 1
+    large = large.withColumn("wave", F.expr(f"(wave - 1) DIV {limit}"))
+    numbered = checkpoint(small.unionByName(large))
+    return numbered, highest(numbered, "wave") + 1
 
 
 def next_wave(

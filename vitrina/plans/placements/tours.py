@@ -156,7 +156,7 @@ def _near_aims(stops: DataFrame, moves: DataFrame) -> DataFrame:
     at either. Moves that aim close together can push each other on, so they get more, and where
     their stretches overlap, these are laid end to end.
     """
-    asked = moves.withColumn("position", F.greatest(RANK, F.lit(1)))
+    asked = checkpoint(moves.selectExpr(MUSEUM, "seq", f"greatest({RANK}, 1) AS position"))
     aims = insertion_points(settle_inserts(asked, [MUSEUM], "seq"), [MUSEUM])
     aims = lookup(stops.where("position < top"), aims, _PLACE, "inner")
     reach = F.lag("next_run").over(Window.partitionBy(MUSEUM).orderBy("position"))
