@@ -55,8 +55,8 @@ def rows_scanned(collected):
 
 def run_sql(statement, folder):
     with duckdb.connect() as connection:
-        for name in ALL_TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         relation = connection.sql(statement)
         return [dict(zip(relation.columns, row)) for row in relation.fetchall()]
 

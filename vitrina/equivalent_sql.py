@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what jobs return with their default parameters.
 
 They lie in ``sql/`` folders beside the jobs, favour obviousness over speed, and are what the tests
-compare the jobs with. Each expects the twelve tables as views under their own names.
+compare the jobs with. Each expects the tables as views under their own names.
 """
 
 from pathlib import Path
