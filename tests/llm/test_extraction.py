@@ -16,6 +16,7 @@ from vitrina.llm.extraction.density import composite_density, extract_main_text,
 from vitrina.llm.extraction.dom import parse
 
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
+COMMENT = f'<div><a href="/u">reader</a><p>{"I read this twice. " * 5}</p></div>'
 LAYOUTS = {
     "semantic": f"""<head><title>T</title><style>p{{}}</style><script>x="</p>"</script></head>
         <header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><div class="cookie-bar">ASIDE</div>
@@ -28,6 +29,8 @@ LAYOUTS = {
     "bare blocks": f"""<div><div><ul>{LINKS}</ul></div><div>Buy two and get one free</div>
         <div><div>STORY<ul>{LINKS}</ul></div><div><h3>More</h3><ul>{LINKS}</ul></div></div>
         <div>All rights reserved. <a href="/">Terms</a></div></div>""",
+    "unnamed comments": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b"><div class="c">STORY
+        </div><div class="d">{COMMENT * 4}</div></div><div class="e">We use small files.</div>""",
     "table in a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td>STORY
         <tr><td>Printed on recycled electrons</table></form>""",
 }

@@ -3,25 +3,18 @@
 import html
 import re
 
-import duckdb
 import pytest
 
-from tests.support.tables import assert_same_rows, records
+from tests.support.tables import assert_same_rows, records, run_sql
 from vitrina.llm import queries
 
-TABLES = ("documents", "pages", "embeddings", "benchmark")
-
 
 @pytest.mark.parametrize(
     "name", ["url_verdicts", "benchmark_overlap", "similar_documents", "similar_embeddings"]
 )
 def test_equals_its_sql(spark, folder_of, name):
     folder = folder_of("sf0.01")
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        relation = connection.sql(queries.equivalent_sql(name))
-        expected = [dict(zip(relation.columns, row)) for row in relation.fetchall()]
+    expected = run_sql(queries.equivalent_sql(name), folder)
     assert_same_rows(records(getattr(queries, name)(spark, folder)), expected)
 
 

@@ -9,6 +9,7 @@ lowest density on the way from there up to the body is the threshold that any ot
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.llm.extraction.dom import TEXT, Node, parse
 from vitrina.llm.tasks import map_texts
 
-# Another dense subtree is content too if its sum reaches this share of the greatest.
+# Other prose is content too if its sum reaches this share of the greatest.
 _RIVAL_SHARE = 0.5
 # A part of the content with several links, which make up this share of its text, is a menu.
 _MENU_LINK_SHARE = 0.7
@@ -42,42 +43,52 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    body = parse(html)
-    nodes = body.walk()
-    density = {node: composite_density(node, body) for node in nodes}
-    sums = {
-        node: sum(density[child] for child in node.children)
-        for node in nodes
-        if node is body or (node.children and node.tag not in _PARAGRAPHS)
-    }
-    densest = max(sums, key=sums.get)
-    path = _path_to_body(densest)
-    threshold = min(density[node] for node in path)
-    content = _whole_article(path)
-    on_path = set(_path_to_body(content) + path)
-
-    def is_content(node: Node) -> bool:
-        if node is content:
-            return True
-        if content.is_article or node in on_path:
+    return "\n\n".join(_Page(parse(html)).content_blocks())
+
+
+class _Page:
+    """A page's densities, the subtree that holds its content, and the threshold for other parts."""
+
+    def __init__(self, body: Node):
+        nodes = body.walk()
+        self._body = body
+        self._density = {node: composite_density(node, body) for node in nodes}
+        self._sums = {
+            node: sum(self._density[child] for child in node.children)
+            for node in nodes
+            if node is body or (node.children and node.tag not in _PARAGRAPHS)
+        }
+        self._densest = max(self._sums, key=self._sums.get)
+        path = _path_to_body(self._densest)
+        self._threshold = min(self._density[node] for node in path)
+        self._content = _whole_article(path)
+        self._on_path = {*path, *_path_to_body(self._content)}
+
+    def content_blocks(self) -> Iterator[str]:
+        """Walk down through the nodes that reach the threshold, and read those that are content."""
+        waiting = [(self._body, False)]
+        while waiting:
+            node, selected = waiting.pop()
+            leads_on = node in self._on_path or self._density[node] >= self._threshold > 0
+            if _is_menu(node) and not leads_on:
+                continue
+            selected = selected or node is self._content or self._continues_content(node)
+            if selected and node.tag == TEXT:
+                yield node.text
+            if selected or leads_on:
+                waiting += [(child, selected) for child in reversed(node.children)]
+
+    def _continues_content(self, node: Node) -> bool:
+        """Whether ``node`` is the title or a further part of content that no article encloses."""
+        content = self._content
+        if content.is_article or node in self._on_path:
             return False
-        if node.parent is content.parent and node.tag in _HEADINGS:
+        is_sibling = node.parent is content.parent
+        if is_sibling and node.tag in _HEADINGS:
             return True
-        alike = node.parent is content.parent and _look_alike(node, content)
-        rivals = sums.get(node, 0) >= _RIVAL_SHARE * sums[densest] and len(node.children) > 1
-        return density[node] >= threshold and (alike or rivals)
-
-    blocks, waiting = [], [(body, False)]
-    while waiting:
-        node, selected = waiting.pop()
-        if node not in on_path and _is_menu(node) and density[node] <= threshold:
-            continue
-        selected = selected or is_content(node)
-        if selected and node.tag == TEXT:
-            blocks.append(node.text)
-        if selected or node in on_path or density[node] >= threshold:
-            waiting += [(child, selected) for child in reversed(node.children)]
-    return "\n\n".join(blocks)
+        is_rival = self._sums.get(node, 0) >= _RIVAL_SHARE * self._sums[self._densest]
+        fits = (is_sibling and _look_alike(node, content)) or (is_rival and _is_prose(node))
+        return fits and self._density[node] >= self._threshold
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -102,14 +113,15 @@ def _path_to_body(node: Node) -> list[Node]:
 def _whole_article(path: list[Node]) -> Node:
     """The article that the densest subtree lies in or mostly consists of, or else that subtree.
 
-    A list or table is taken together with the text around it.
+    Prose under a page's title counts as an article, and a list or table is taken together with the
+    text around it.
     """
-    around = [node for node in path if node.is_article]
-    within = [
-        node for node in path[0].walk() if node.is_article and 2 * node.chars >= path[0].chars
-    ]
-    if around or within:
-        return around[-1] if around else within[0]
+    if around := [node for node in path if node.is_article]:
+        return around[-1]
+    for node in path[0].walk():
+        is_story = node.is_article or (node.holds_title and _is_prose(node))
+        if is_story and 2 * node.chars >= path[0].chars and not _has_twin(node):
+            return node
     return next(node for node in path if node.tag not in _LISTS_AND_TABLES)
 
 
@@ -118,5 +130,16 @@ def _look_alike(one: Node, other: Node) -> bool:
     return same and (one.tag == "section" or bool(one.style_class))
 
 
+def _has_twin(node: Node) -> bool:
+    siblings = node.parent.children if node.parent and not node.is_article else []
+    return any(each is not node and _look_alike(each, node) for each in siblings)
+
+
+def _is_prose(node: Node) -> bool:
+    """Whether most of its text is in paragraphs of its own, unlike that of a list of comments."""
+    own = [each.chars for each in node.children if each.tag == TEXT or each.tag in _PARAGRAPHS]
+    return len(own) > 1 and 2 * sum(own) > node.chars
+
+
 def _is_menu(node: Node) -> bool:
     return node.links > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars

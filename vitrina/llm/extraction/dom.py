@@ -114,7 +114,8 @@ def parse(html: str) -> Node:
 
 def _surrounds(node: Node, body: Node) -> bool:
     """Whether to believe the markup: a form or a "has-sidebar" block may wrap the whole page."""
-    wraps_page = node.holds_main or (node.holds_title and 2 * node.chars > body.chars)
+    holds_story = (node.holds_title or node.is_article) and 2 * node.chars > body.chars
+    wraps_page = node.holds_main or holds_story
     return node.is_surrounding and not (wraps_page and node.tag != "header")
 
 
