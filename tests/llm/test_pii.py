@@ -112,6 +112,10 @@ def test_held_out_spans_are_found_with_exact_boundaries_and_kinds():
         ("She moved to 41 Larch Street in 2019.", [("address", "41 Larch Street")]),
         ("Log in with password=f3a9c0d2e8b7a1 and retry.", [("secret", "f3a9c0d2e8b7a1")]),
         ("Her number is 078-05-1120, she said.", [("identity", "078-05-1120")]),
+        (
+            "Use password=f3a9c0d2e8b7a1 Then it all works as well as ever",
+            [("secret", "f3a9c0d2e8b7a1")],
+        ),
         ("Licensed under the Apache License, Version 2.0.", []),
         ("On 2024-03-18 at 10:30 we sold 1,250 tickets for $9.50 each.", []),
         ("The name of the game is a well-kept secret. Nobody knows.", []),

@@ -106,13 +106,13 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
 
 
 def _prose(draw: random.Random) -> str:
-    words = [
-        draw.choice([_word(draw), draw.choice(_SMALL_WORDS)]) for _ in range(draw.randint(0, 4))
-    ]
-    if len(words) > 1 and draw.random() < 0.4:
-        at = draw.randrange(len(words) - 1)
-        words[at : at + 2] = words[at] + ".", words[at + 1].title()
-    return "".join(word + " " for word in words)
+    text, starts_sentence = "", draw.random() < 0.25
+    for _ in range(draw.choice([0, 1, 2, 3, 4, 9])):
+        word = draw.choice([_word(draw), draw.choice(_SMALL_WORDS)])
+        text += word.title() if starts_sentence else word
+        starts_sentence = draw.random() < 0.1
+        text += ". " if starts_sentence else " "
+    return text
 
 
 def _filled(form: str, draw: random.Random) -> str:
