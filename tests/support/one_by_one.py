@@ -337,8 +337,8 @@ def check_foreign_keys(tables):
 
 
 def audit_dataset(tables, declared=TABLES):
-    for name, rows in tables.items():
-        table = declared[name]
+    for name, table in declared.items():
+        rows = tables[name]
         orphaned = orphan_finder(tables, table)
         keys = [key for row in rows if None not in (key := tuple(row[k] for k in table.key))]
         counts = {
