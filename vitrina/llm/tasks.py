@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +20,7 @@ import vitrina
 Columns = Sequence[Any]
 
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 # The code travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(vitrina)
@@ -33,13 +34,16 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def map_texts(text: Column, function: Callable[[pa.Array], Iterable[Any]], result: str) -> Column:
-    """Apply ``function`` to slices of ``text``, nulls as empty texts; ``result`` is its SQL type."""
+    """Apply ``function`` to slices of ``text``, nulls as empty texts; ``result`` is its type."""
+    _bound_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([pa.array(function(texts[run]), arrow_type) for run in slices(texts)])
+        return pa.concat_arrays(
+            [pa.array(function(texts[run]), arrow_type) for run in slices(texts)]
+        )
 
     return F.arrow_udf(apply, spark_type)(text)
 
@@ -47,7 +51,7 @@ def map_texts(text: Column, function: Callable[[pa.Array], Iterable[Any]], resul
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Columns]], result: str
 ) -> DataFrame:
-    """Apply ``function`` to each Arrow batch. It yields lists of the columns that ``result`` names."""
+    """Apply ``function`` to each Arrow batch. It yields lists of the ``result`` columns."""
     schema = to_arrow_schema(DataType.fromDDL(result))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +59,7 @@ def map_batches(
             for columns in function(batch):
                 yield pa.record_batch(list(columns), schema=schema)
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, result)
 
 
@@ -75,3 +80,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
     return values ^ (values >> 31)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep batches of texts small, unless the session says how large they may be.
+
+    A batch is held several times over, all outside the heap that Spark accounts for.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
