@@ -45,7 +45,7 @@ def map_texts(text: Column, function: Callable[[pa.Array], Iterable[Any]], resul
             [pa.array(function(texts[run]), arrow_type) for run in slices(texts)]
         )
 
-    return F.arrow_udf(apply, spark_type)(text)
+    return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(text))
 
 
 def map_batches(
