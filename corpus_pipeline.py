@@ -6,6 +6,7 @@ tables. All but the last return documents again.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -21,6 +22,7 @@ from vitrina.llm.pii.detection import default_model, redact_personal_data
 from vitrina.llm.queries import read_table, severity_model
 from vitrina.llm.tokens import Tokenizer
 from vitrina.llm.toxicity.severity import drop_toxic
+from vitrina.session import build_session
 from vitrina.sources import files
 from vitrina.sources.scratch import output_folder
 from vitrina.sources.snapshot import Tables, publish
@@ -96,3 +98,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 def _tables_of(name: str, stage: Stage, docs: DataFrame, sf_dir: str) -> Tables:
     return {name: stage(docs.sparkSession, docs, sf_dir)}
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the stages; name the same one again to resume")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source, arguments.output)
