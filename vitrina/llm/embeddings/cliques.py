@@ -1,4 +1,4 @@
-"""Large groups of near copies, whose members link without being compared pair by pair.
+"""Groups of near copies too large for a tile, whose members link without being compared.
 
 Vectors within half the linking angle of one centre all lie within that angle of each other. Centres
 only save work: a vector that belongs to none is compared as usual, so no link depends on them.
@@ -24,16 +24,17 @@ _MARGIN = 1e-9
 
 
 class Cliques:
-    """The centres of the groups that stand out among 2,000 of the vectors, by vector length."""
+    """The centres of the groups that hold ``min_share`` of a sample of 2,000 vectors."""
 
-    def __init__(self, vectors: DataFrame, threshold: float):
+    def __init__(self, vectors: DataFrame, threshold: float, min_share: float):
         self._nearest_allowed = math.cos(math.acos(threshold) / 2) + _MARGIN
         sample = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(_SAMPLE_ROWS)
         by_length = defaultdict(list)
         for vector in sample.toArrow()["vector"]:
             by_length[len(vector)].append(vector.values.to_numpy())
+        min_members = max(_MIN_SAMPLED_MEMBERS, min_share * sum(map(len, by_length.values())))
         self._centres = {
-            length: _centres(unit_rows(np.array(rows)), threshold)
+            length: _centres(unit_rows(np.array(rows)), threshold, min_members)
             for length, rows in by_length.items()
         }
 
@@ -47,13 +48,13 @@ class Cliques:
         return np.where(inside, cosines.argmax(axis=1), NO_CLIQUE)
 
 
-def _centres(units: np.ndarray, threshold: float) -> list[np.ndarray]:
+def _centres(units: np.ndarray, threshold: float, min_members: float) -> list[np.ndarray]:
     near = units @ units.T >= threshold
     free = np.ones(len(units), dtype=bool)
     centres = []
     for row in np.argsort(-near.sum(axis=1), kind="stable"):
         members = near[row] & free
-        if free[row] and members.sum() >= _MIN_SAMPLED_MEMBERS:
+        if free[row] and members.sum() >= min_members:
             centres.append(unit_rows(units[members].mean(axis=0, keepdims=True))[0])
             free &= ~members
     return centres

@@ -75,10 +75,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
             F.min("vec_id").alias("first_id"),
         )
         vectors = save(vectors.withColumn("node", F.monotonically_increasing_id()))
-        banding = Banding.for_recall(
-            vectors.count(), search.block_rows // 4, search.threshold, search.recall
-        )
-        codes = save(_encoded(vectors, banding, search))
+        n_vectors, bucket_rows = max(vectors.count(), 1), search.block_rows // 4
+        banding = Banding.for_recall(n_vectors, bucket_rows, search.threshold, search.recall)
+        cliques = Cliques(vectors, search.threshold, min_share=search.block_rows / n_vectors)
+        codes = save(_encoded(vectors, banding, cliques, search.seed))
         suspects = _screened(_tiled(codes, search.block_rows), banding, search)
         found = save(_confirmed(suspects, vectors, banding, search).unionByName(_in_cliques(codes)))
 
@@ -96,16 +96,15 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         return checkpoint(result.selectExpr("*", "vec_id <=> component_id AS kept"))
 
 
-def _encoded(vectors: DataFrame, banding: Banding, search: Search) -> DataFrame:
+def _encoded(vectors: DataFrame, banding: Banding, cliques: Cliques, seed: int) -> DataFrame:
     """Each vector's ``code``, its bucket in each of the ``bands``, and its ``clique``."""
-    cliques = Cliques(vectors, search.threshold)
     encoders: dict[int, Encoder] = {}
 
     def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
         lengths = pc.list_value_length(batch["vector"])
         for length in lengths.unique().to_pylist():
             if length not in encoders:
-                encoders[length] = Encoder(length, banding, search.seed)
+                encoders[length] = Encoder(length, banding, seed)
             alike = batch.filter(pc.equal(lengths, length))
             units = _units(alike["vector"])
             codes = encoders[length].encode(units)
