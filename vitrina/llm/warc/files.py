@@ -31,8 +31,8 @@ def write_warc_files(records: DataFrame, folder: str, *, records_per_file: int =
     lines = records.select(
         F.concat(*(F.coalesce(part, F.lit(b"")) for part in PARTS)).cast("string")
     )
-    options = {"maxRecordsPerFile": records_per_file, "zlib.compress.level": "BEST_SPEED"}
-    lines.write.options(**options).text(folder, compression="gzip", lineSep=RECORD_END)
+    writer = lines.write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="gzip", lineSep=RECORD_END)
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:

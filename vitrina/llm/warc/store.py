@@ -44,8 +44,7 @@ class Archive:
         headers.write.parquet(f"{archive.folder}/headers", compression="zstd")
 
         # Only payloads that occur twice need to meet, and each task sends one copy of them.
-        counts = archive.headers().groupBy("address").count()
-        repeated = broadcast_if_few(*checkpoint_counting(counts.where("count > 1").drop("count")))
+        repeated = archive._repeated_addresses()
         payloads = records.select("address", "payload")
         single = payloads.join(repeated, "address", "left_anti")
         merged = payloads.join(repeated, "address", "left_semi").dropDuplicates(["address"])
@@ -77,11 +76,11 @@ class Archive:
         )
         page_id = field(header, PAGE_ID_FIELD).try_cast("long")
         seniority = F.struct(page_id.isNull(), page_id, field(header, "WARC-Date"), header)
-        originals = self.headers().where(may_revisit).groupBy("address")
-        originals = originals.agg(
-            F.min(seniority)["warc_header"].alias("original"), F.count("*").alias("n")
-        )
-        marked = lookup(self.headers(), originals.where("n > 1"), ["address"])
+        repeated = self._repeated_addresses()
+        shared = lookup(self.headers(), repeated, ["address"], "left_semi")
+        originals = shared.where(may_revisit).groupBy("address")
+        originals = originals.agg(F.min(seniority)["warc_header"].alias("original"))
+        marked = lookup(shared, originals, ["address"])
         revisits = F.coalesce(F.col("original") != header, F.lit(False)) & may_revisit
 
         rewritten = marked.where(revisits).select(
@@ -89,7 +88,13 @@ class Archive:
             "http_header",
             F.lit(b"").alias("payload"),
         )
-        return self._with_payloads(marked.where(~revisits)).unionByName(rewritten)
+        single = lookup(self.headers(), repeated, ["address"], "left_anti")
+        whole = single.unionByName(marked.where(~revisits).drop("original"))
+        return self._with_payloads(whole).unionByName(rewritten)
+
+    def _repeated_addresses(self) -> DataFrame:
+        counts = self.headers().groupBy("address").count()
+        return broadcast_if_few(*checkpoint_counting(counts.where("count > 1").drop("count")))
 
     def _with_payloads(self, headers: DataFrame) -> DataFrame:
         joined = lookup(headers, self.payloads(), ["address"])
