@@ -21,8 +21,8 @@ from vitrina.llm.components import duplicate_groups
 from vitrina.llm.embeddings.cliques import NO_CLIQUE, Cliques
 from vitrina.llm.embeddings.codes import Banding, Encoder, code_type, estimate, unit_rows
 from vitrina.llm.tasks import Columns, map_batches, map_tiles
-from vitrina.operators.skew import lookup
-from vitrina.sources.scratch import checkpoint, scratch_tables
+from vitrina.operators.skew import broadcast_if_few, lookup
+from vitrina.sources.scratch import checkpoint, checkpoint_counting, scratch_tables
 
 _IS_USABLE = (
     "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x <> 0)"
@@ -135,7 +135,8 @@ def _tiled(codes: DataFrame, block_rows: int) -> DataFrame:
         F.sum("count").alias("size"),
         F.expr(f"map_from_entries(collect_list((clique, ceil(count / {block_rows})))) AS n_blocks"),
     )
-    dealt = lookup(dealt, crowded.where(F.col("size") > block_rows).drop("size"), ["bucket"])
+    crowded = checkpoint_counting(crowded.where(F.col("size") > block_rows).drop("size"))
+    dealt = lookup(dealt, broadcast_if_few(*crowded), ["bucket"])
 
     whole = "named_struct('clique', 0L, 'number', 0L)"
     own = "named_struct('clique', clique, 'number', pmod(xxhash64(node), n_blocks[clique]))"
