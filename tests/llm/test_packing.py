@@ -41,10 +41,10 @@ def test_a_tie_takes_the_lower_bound_and_no_lengths_need_none():
     assert optimal_bounds({}, 4) == []
 
 
-def test_counting_word_by_word_equals_encoding(spark, tokenizer):
-    rng = random.Random(0)
-    pieces = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "the", "é😀", "12", "?!"]
-    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(3_000)]
+def test_long_texts_are_encoded_whole(spark, tokenizer):
+    sentence = " It's  12 o'clock,\n\tcafé 😀."
+    assert tokenizer.encode(sentence * 9_000) == tokenizer.encode(sentence) * 9_000
+    texts = [sentence * 9_000, "x" * 10**6, "a" + " " * 2 * 10**6 + "b"]
     counted = frame(spark, enumerate(texts)).select("text", tokenizer.length(F.col("text")))
     assert all(length == len(tokenizer.encode(text)) + 1 for text, length in counted.collect())
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
 from pathlib import Path
 
 import tiktoken
@@ -17,10 +16,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # The pattern by which GPT-2 style vocabularies split a text before merging bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# That pattern always splits before such a space, so the parts can be counted one by one.
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_MAX_REMEMBERED_WORDS = 400_000
-_MAX_REMEMBERED_LENGTH = 32
+# The encoder overflows its stack on an enormous run of white space, so it gets a text in pieces.
+# They end before a space and a word, where the pattern splits anyway, if there is such a place.
+_PIECE = re.compile(r".{1,50000}(?= \S|\Z)|.{50000}", re.DOTALL)
 
 
 class Tokenizer:
@@ -47,7 +45,10 @@ class Tokenizer:
             self._encoding = tiktoken.Encoding(
                 "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
             )
-        return self._encoding.encode_ordinary(text)
+        tokens = []
+        for piece in _PIECE.findall(text):
+            tokens += self._encoding.encode_ordinary(piece)
+        return tokens
 
     def ids(self, text: Column) -> Column:
         """The tokens of ``text``, followed by the end-of-text token. Null is an empty text."""
@@ -58,26 +59,7 @@ class Tokenizer:
         )
 
     def length(self, text: Column) -> Column:
-        """The size of ``ids(text)``, found several times faster by remembering frequent words."""
-        lengths = _WordLengths(self.encode)
-
-        def count(text: str) -> int:
-            first, *others = _SPACE_BEFORE_WORD.split(text)
-            return len(self.encode(first)) + sum(map(lengths.__getitem__, others)) + 1
-
-        return map_texts(text, lambda texts: list(map(count, texts.to_pylist())), "bigint")
-
-
-class _WordLengths(dict):
-    """The number of tokens in a space and the word after it, in bounded memory."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self._encode = encode
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        length = len(self._encode(" " + word))
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = length
-        return length
+        """The size of ``ids(text)``, without sending the tokens back to Spark."""
+        return map_texts(
+            text, lambda texts: [len(self.encode(each)) + 1 for each in texts.to_pylist()], "bigint"
+        )
