@@ -56,6 +56,11 @@ def scratch_tables(spark: SparkSession, job: str) -> Iterator[Save]:
         yield save
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``rows``; for a plain table, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage.
 
@@ -64,7 +69,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     absurd, the rows are therefore written as a table, whose size is measured.
     """
     spark = rows.sparkSession
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _ABSURD_BYTES:
+    if estimated_bytes(rows) > _ABSURD_BYTES:
         path = output_folder(spark, None, "checkpoint")
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
