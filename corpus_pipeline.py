@@ -19,7 +19,7 @@ from vitrina.llm.jaccard.join import drop_near_duplicates
 from vitrina.llm.jaccard.sets import Similarity
 from vitrina.llm.packing import plan_batches
 from vitrina.llm.pii.detection import default_model, redact_personal_data
-from vitrina.llm.queries import read_table, severity_model
+from vitrina.llm.queries import read_table, read_texts, severity_model
 from vitrina.llm.tokens import Tokenizer
 from vitrina.llm.toxicity.severity import drop_toxic
 from vitrina.session import build_session
@@ -89,7 +89,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     output = output_folder(spark, output, "corpus")
     origin = {"source": files.existing(spark, sf_dir)}
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         build = partial(_tables_of, name, stage, docs, sf_dir)
         docs = publish(spark, f"{output}/{name}", build, parameters=origin).read(name)

@@ -29,7 +29,7 @@ from vitrina.llm.warc.records import PAGE_ID_FIELD, base32, field, response_reco
 from vitrina.llm.warc.store import Archive
 from vitrina.operators.skew import lookup
 from vitrina.sources import files
-from vitrina.sources.scratch import checkpoint, shared_folder
+from vitrina.sources.scratch import checkpoint, estimated_bytes, shared_folder
 
 N_SHARDS = 40
 # What a document takes in a shard besides its text: its id and its length.
@@ -44,11 +44,21 @@ URL_RULES = (
 UNKNOWN_FETCH_TIME = datetime(1970, 1, 1)
 N_TOXIC_GRADES = 3
 
+# A Parquet file up to this size is usually one row group, which only one task can read.
+_SMALL_FILE_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table that costs far more to work on than to move. One small file is dealt to all cores."""
+    table, n_cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    is_small = len(table.inputFiles()) == 1 and estimated_bytes(table) <= _SMALL_FILE_BYTES
+    return table.repartition(n_cores) if is_small else table
+
+
 def equivalent_sql(query: str) -> str:
     """A plain DuckDB statement of what the function of that name returns."""
     return (Path(__file__).parent / "sql" / f"{query}.sql").read_text(encoding="utf-8")
@@ -125,7 +135,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         each = "concat_ws(':', span.kind, span.start, span.end)"
         return F.expr(f"array_join(transform({spans}, span -> {each}), ',')")
 
-    found = find_personal_data(read_table(spark, folder, "documents"), default_model())
+    found = find_personal_data(read_texts(spark, folder), default_model())
     found = found.withColumn("base", F.expr("filter(spans, span -> span.by_pattern)"))
     counts = (
         F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
@@ -137,7 +147,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of which benchmark items."""
-    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_texts(spark, folder), read_table(spark, folder, "benchmark")
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
@@ -150,18 +160,18 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The batch and row of every sequence of up to 2,048 tokens that the documents are cut into."""
-    return plan_batches(read_table(spark, folder, "documents"), Tokenizer())
+    return plan_batches(read_texts(spark, folder), Tokenizer())
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are linked by sharing nine tenths of their three-word shingles."""
     similarity = Similarity(shingle_words=3, threshold=0.9)
-    return near_duplicate_components(read_table(spark, folder, "documents"), similarity)
+    return near_duplicate_components(read_texts(spark, folder), similarity)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    extracted = extract_main_text(read_texts(spark, folder, "pages"))
     return extracted.selectExpr("page_id", "url", "text", "bigint(char_length(text)) AS n_chars")
 
 
@@ -173,7 +183,7 @@ def severity_model(docs: DataFrame, folder: str) -> SeverityModel:
 
 def document_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected severity from 0 to 3, and whether it counts as toxic."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     scored = score_severity(docs, severity_model(docs, folder))
     return scored.select("doc_id", "severity", "grade", "toxic_probability", "toxic")
 
