@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +24,25 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def max_compared_rows(spark: SparkSession) -> int:
+    """How many rows of one group a single task may compare with each other."""
+    return isqrt(max_group_rows(spark))
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if their ``count`` allows it; else they are shuffled."""
     return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and the rows of the others, or None without any.
 
     Counting the groups is an action, so ``rows`` should be cheap to compute again.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession))
+    large = sizes.where(F.col("_size") > (limit or max_group_rows(rows.sparkSession)))
     if large.isEmpty():
         return rows, None
     large, n_large = checkpoint_counting(large.select(F.struct(*keys).alias("_large")))

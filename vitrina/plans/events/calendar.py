@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.rules import first_failure
 from vitrina.operators.history import BEFORE_ALL
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.skew import lookup, matched, max_compared_rows, split_by_size, stack
 from vitrina.operators.spans import merge_spans, with_shared_cell
 from vitrina.schema.tables import EVENTS
 from vitrina.sources.dataset import Dataset, Source
+from vitrina.sources.scratch import checkpoint
 
 START, END = "fecha_inicio_evento", "fecha_fin_evento"
 SLOT = ["id_museo", "first", "last", "solid"]
@@ -25,8 +26,9 @@ _PROBE = [*SLOT, "id_evento"]
 def check_event_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Check each event request against the stored calendar alone, and count what is in its way.
 
-    A change never conflicts with the event that it changes. Conflicts are counted without being
-    listed, so neither a crowded calendar nor an endless event costs more than its rows.
+    A change never conflicts with the event that it changes. A request is compared with its
+    museum's events one by one only if they are a few hundred at most. In a fuller calendar,
+    conflicts are counted without being listed. The length of an event hardly matters to either.
     """
     db = Dataset(spark, source)
     requests = with_slot(db.pending(EVENTS)).withColumn("probe", F.struct(*_PROBE))
@@ -39,7 +41,12 @@ def check_event_overlap(spark: SparkSession, source: Source) -> DataFrame:
         f"unix_date(if(solid, {END}, {START})) AS last",
         "solid",
     )
-    conflicts = _conflicts(requests.select("probe", *_PROBE).distinct(), stored)
+    probes = requests.select("probe", *_PROBE).distinct()
+    quiet, crowded = split_by_size(stored, ["id_museo"], limit=max_compared_rows(spark))
+    conflicts = _compared_conflicts(probes, quiet)
+    if crowded is not None:
+        counted = _counted_conflicts(matched(probes, crowded, ["id_museo"]), crowded)
+        conflicts = conflicts.unionByName(counted)
     code = first_failure(("too_short", f"{START} >= {END}"), ("overlap", "n > 0"))
     return lookup(requests, conflicts, ["probe"]).select(
         "seq",
@@ -74,15 +81,26 @@ def with_taken_by(requests: DataFrame, taken: DataFrame) -> DataFrame:
     return lookup(requests, clashes.groupBy(*SLOT).agg(F.min("seq").alias("taken_by")), SLOT)
 
 
-def _conflicts(probes: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each ``probe``, the number ``n`` of events in its way and their ``first_conflict_seq``.
+def _compared_conflicts(probes: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each ``probe``, the number ``n`` of events in its way and the ``first_conflict_seq``."""
+    conflict = """(id_evento = probe.id_evento) IS NOT TRUE AND if(probe.solid,
+        first <= probe.last AND probe.first <= last,
+        solid AND (probe.first BETWEEN first AND last OR probe.last BETWEEN first AND last))"""
+    pairs = lookup(probes.select("probe", "id_museo"), stored, ["id_museo"], "inner", conflict)
+    return pairs.groupBy("probe").agg(
+        F.count("*").alias("n"), F.min("seq").alias("first_conflict_seq")
+    )
+
+
+def _counted_conflicts(probes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The same as ``_compared_conflicts``, at a cost that does not depend on their number.
 
     An event shares one cell with each probe that it overlaps. A probe that is not solid also needs
     the event to last until a certain ``day``: whichever of its two dates the cell stands for. Taken
     in falling order of that day, a cell's running totals are thus each probe's conflicts. The same
     totals are kept a second time per ``own`` event id, to be taken off again.
     """
-    probes, stored = with_shared_cell(probes, stored)
+    probes, stored = with_shared_cell(checkpoint(probes), checkpoint(stored))
     scopes = "explode(array_distinct(array(NULL, id_evento))) AS own"
     asked = "CASE WHEN solid THEN NULL WHEN cell % 2 = 0 THEN first ELSE last END AS day"
     probes = probes.selectExpr("probe", *_CELL, asked, scopes)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from math import isqrt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.skew import lookup, max_group_rows
+from vitrina.operators.skew import lookup, max_compared_rows, max_group_rows
 from vitrina.operators.spans import (
     OPEN_END,
     merge_spans,
@@ -32,7 +30,7 @@ def co_exhibited_artists(spark: SparkSession, source: Source) -> DataFrame:
     quieter is neither artist's busiest. The stays set aside are probed for the pairs found.
     """
     stays = _stays(Dataset(spark, source))
-    crowded = f"load > {_crowd_size(spark)}"
+    crowded = f"load > {max_compared_rows(spark)}"
     rooms = stays.groupBy(*ROOM).agg(F.count("*").alias("load"), F.max("first").alias("horizon"))
     rooms, n_crowded = checkpoint_counting(rooms, crowded)
     stays = lookup(stays, rooms, ROOM, "inner")
@@ -104,11 +102,6 @@ def _first_per_room(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*_PAIR, *ROOM).agg(F.min("day").alias("day"))
 
 
-def _crowd_size(spark: SparkSession) -> int:
-    """The most stays of one room that a single task may compare with each other."""
-    return isqrt(max_group_rows(spark))
-
-
 def _meetings_sparing(stays: DataFrame, crowded: str) -> DataFrame:
     """All meetings of the pairs that meet outside each artist's busiest ``crowded`` room."""
     stays = checkpoint(stays.where(f"NOT {crowded}").unionByName(_flattened(stays.where(crowded))))
