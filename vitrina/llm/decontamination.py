@@ -72,9 +72,8 @@ def remove_contaminated_spans(
     )
     cleaned = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(kept, ""))
     rows = rows.withColumn("pieces", F.when(is_hit, pieces))
-    return unboxed(
-        rows.withColumn("text", F.when(is_hit, cleaned).otherwise(F.col("text"))), "text"
-    )
+    text = F.when(is_hit, cleaned).otherwise(F.col("text"))
+    return unboxed(rows.withColumn("text", text), "text")
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: int) -> DataFrame:
@@ -92,9 +91,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: i
     for part in range(n_parts):
         table = windows.where(F.pmod("hash", F.lit(n_parts)) == part)
         scanned = _scan(docs, table, sorted(lengths) or [window_words])
-        found = scanned if found is None else checkpoint(found).unionByName(
-            scanned.where("start > 0")
-        )
+        if found is not None:
+            scanned = checkpoint(found).unionByName(scanned.where("start > 0"))
+        found = scanned
 
     gathered = found.groupBy("document", "n_words").agg(
         F.expr("collect_set(if(start > 0, struct(start, length), NULL)) AS occurrences"),

@@ -55,9 +55,7 @@ def drop_near_duplicates(
     Of rows with the same id and text, one stays.
     """
     labelled = _components(docs, similarity, block_weight)
-    fates = labelled.groupBy(
-        "document", (F.col("document") == F.col("first")).alias("stays")
-    ).count()
+    fates = labelled.groupBy("document", F.expr("document = first AS stays")).count()
     doubtful = broadcast_if_few(*checkpoint_counting(fates.where("NOT stays OR count > 1")))
     rows = boxed(docs, document=identity())
     repeated = rows.join(doubtful.where("stays"), "document", "left_semi").dropDuplicates(

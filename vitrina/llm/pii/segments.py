@@ -80,6 +80,9 @@ class Lattice:
 
         starts = starts.ravel()
         glued = np.append(False, starts[1:] == starts[:-1] + length[:-1].astype(int)) & (length > 0)
+        # A token's outline is its class, such as digits; its shape adds its length; and its joint
+        # is its outline with whether it is glued to the token before. Running sums over all tokens
+        # give any segment's totals and hashes in constant time.
         self._shape, self._outline = shape, outline
         self._joint = outline * 2 + glued
         self._unwind = np.cumprod(np.full(len(shape), pow(_RADIX, -1, 2**64), dtype=np.uint64))

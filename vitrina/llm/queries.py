@@ -92,6 +92,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     pages = read_table(spark, folder, "pages")
     header = F.col("warc_header")
+    response_id = F.coalesce(field(header, "WARC-Refers-To"), field(header, "WARC-Record-ID"))
     with files.temporary_folder(spark, shared_folder(spark), "archive") as output:
         archive = Archive.write(response_records(pages, UNKNOWN_FETCH_TIME), f"{output}/store")
         write_warc_files(archive.deduplicated_records(), f"{output}/warc")
@@ -99,9 +100,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
             read_warc_files(spark, f"{output}/warc").select(
                 field(header, PAGE_ID_FIELD).cast("long").alias("page_id"),
                 field(header, "WARC-Type").alias("record_type"),
-                F.coalesce(field(header, "WARC-Refers-To"), field(header, "WARC-Record-ID")).alias(
-                    "response_id"
-                ),
+                response_id.alias("response_id"),
                 F.octet_length("payload").cast("long").alias("payload_bytes"),
                 F.sha1("payload").alias("sha1"),
             )

@@ -62,9 +62,8 @@ def judge_urls(
         if number:
             urls, fit = checkpoint(urls), F.greatest("fit", fit)
         urls = urls.withColumn("fit", fit)
-    verdict = F.when(F.col("fit").isNull(), default).when(
-        F.col("fit.blocks"), BLOCK
-    ).otherwise(ALLOW)
+    blocks = F.col("fit.blocks")
+    verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
     judged = urls.withColumns({"rule": F.col("fit.key"), "verdict": verdict})
     return unboxed(judged, "host", "path", "rule", "verdict")
 
