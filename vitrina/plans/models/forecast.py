@@ -67,10 +67,9 @@ def forecast_daily_tickets(
             f"if(offset < 0 AND NOT {_IS_CLOSED}, {_WEIGHT}, 0) AS weight",
         )
     )
+    museum = Window.partitionBy("id_museo")
     sold, expected = (
-        F.sum(F.col("weight") * F.col(name)).over(
-            Window.partitionBy("id_museo")
-        ) + _SEASON_PRIOR_TICKETS
+        F.sum(F.col("weight") * F.col(name)).over(museum) + _SEASON_PRIOR_TICKETS
         for name in ("actual", "usual")
     )
     return (

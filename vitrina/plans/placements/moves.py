@@ -104,9 +104,8 @@ def split_by_reach(history: DataFrame, requests: DataFrame) -> tuple[DataFrame,
         asked = requests.selectExpr(*key, f"true AS {flag}").distinct()
         history = lookup(history, broadcast_if_few(asked, n_requests), key)
     is_near = any_of(["same_work", "same_tour", f"same_room AND {HOLDS_ROOM}"])
-    return checkpoint(history.where(is_near).drop(*shared)), history.where(
-        f"NOT {is_near}"
-    ).drop(*shared)
+    near, far = (history.where(each).drop(*shared) for each in (is_near, f"NOT {is_near}"))
+    return checkpoint(near), far
 
 
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:

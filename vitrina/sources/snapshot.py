@@ -51,9 +51,8 @@ class Parts:
 
     def counts(self, path: str) -> str:
         """The SQL condition for the rows at ``path`` that belong to the table."""
-        return " AND ".join(
-            f"({each}) IS NOT TRUE" for each in self.retired.get(path, ())
-        ) or "true"
+        conditions = (f"({each}) IS NOT TRUE" for each in self.retired.get(path, ()))
+        return " AND ".join(conditions) or EVERY_ROW
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:

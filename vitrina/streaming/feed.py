@@ -36,13 +36,12 @@ def read_feed(db: Dataset, table: Table, files_per_batch: int | None = None) ->
         folder, name = located.rsplit("/", 1)
         names[folder, parts.counts(path)].append(name)
 
-    # A file stream refuses single files unless they are given as a pattern.
-    return stack(
-        db.spark.readStream.load(
-            f"{folder}/{{{','.join(each)}}}", "parquet", table.schema, **options
-        ).where(counts)
-        for (folder, counts), each in names.items()
-    )
+    def read(folder: str, names: list[str]) -> DataFrame:
+        # A file stream refuses single files unless they are given as a pattern.
+        pattern = f"{folder}/{{{','.join(names)}}}"
+        return db.spark.readStream.load(pattern, "parquet", table.schema, **options)
+
+    return stack(read(folder, each).where(counts) for (folder, counts), each in names.items())
 
 
 def run_stream(stream: DataFrame, journal: Journal, apply: Batch, every: str | None) -> None:
