@@ -19,15 +19,15 @@ import vitrina
 
 Columns = Sequence[Any]
 
-_SLICE_BYTES = 2 << 20
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+_SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 # The code travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(vitrina)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut ``texts`` into runs of about 2 MB, which bounds the memory needed to work on one."""
+    """Cut ``texts`` into runs of about 1 MB, which bounds the memory needed to work on one."""
     total = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(total // _SLICE_BYTES)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
@@ -40,6 +40,7 @@ def map_texts(text: Column, function: Callable[[pa.Array], Iterable[Any]], resul
     arrow_type = to_arrow_type(spark_type)
 
     def apply(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         texts = texts.fill_null("")
         return pa.concat_arrays(
             [pa.array(function(texts[run]), arrow_type) for run in slices(texts)]
@@ -56,6 +57,7 @@ def map_batches(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for columns in function(batch):
                 yield pa.record_batch(list(columns), schema=schema)
 
