@@ -17,6 +17,7 @@ from vitrina.llm.extraction.dom import parse
 
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 COMMENT = f'<div><a href="/u">reader</a><p>{"I read this twice. " * 5}</p></div>'
+LONG_COMMENT = "<div><p><b>reader</b> on Monday</p><p>ASIDE</p><p>ASIDE</p></div>"
 LAYOUTS = {
     "semantic": f"""<head><title>T</title><style>p{{}}</style><script>x="</p>"</script></head>
         <header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><div class="cookie-bar">ASIDE</div>
@@ -33,6 +34,22 @@ LAYOUTS = {
         </div><div class="d">{COMMENT * 4}</div></div><div class="e">We use small files.</div>""",
     "table in a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td>STORY
         <tr><td>Printed on recycled electrons</table></form>""",
+    "comments longer than the article": f"""<div><ul>{LINKS}</ul></div><div><div>STORY</div>
+        <div><h3>Nine opinions</h3>{LONG_COMMENT * 9}</div></div>""",
+    "comments as nested articles": """<article>STORY<section><h3>Opinions</h3>
+        <article><p>ASIDE</p></article><article><p>ASIDE</p></article></section></article>""",
+    "long unnamed notice": "<div><p>ASIDE ASIDE<p>ASIDE ASIDE ASIDE</div><article>STORY</article>",
+    "title in the header of main": "<main><header><h1>TITLE</h1></header>PROSE</main>",
+    "title apart from the text": f"""<div class="site-header"><h1>Site</h1></div><div class="post">
+        <div class="entry-header"><h1>TITLE</h1></div><div class="entry-content">PROSE</div>
+        <h3>Read on</h3><ul>{LINKS}</ul></div>""",
+    "classes that describe the page": f"""<div class="layout-with-sidebar no-ads"><nav>{LINKS}</nav>
+        <div class="post tag-social"><h2 id="search-and-rescue">TITLE</h2>PROSE</div>
+        <div class="sidebar"><p>ASIDE</p></div></div>""",
+    "whole page in a form": f"""<form><nav>{LINKS}</nav><div><h2>TITLE</h2>PROSE</div>
+        <footer>ASIDE</footer></form>""",
+    "names in other languages": """<div>STORY<div class="werbung">ASIDE</div>
+        <span class="advert">Buy now</span><div id="comentarios"><p>ASIDE</p></div></div>""",
 }
 
 
@@ -40,13 +57,10 @@ LAYOUTS = {
 def test_only_the_article_is_kept(layout):
     for seed in range(40):
         rng = random.Random(seed)
-        title, *paragraphs = (
-            " ".join(random_words(rng, length)) for length in [
-                3, 60, 1, *rng.choices([2, 40], k=seed % 6)
-            ]
-        )
-        story = f"<h1>{title}</h1>" + "".join(f"<p>{each}</p>" for each in paragraphs)
-        page = LAYOUTS[layout].replace("STORY", story)
+        lengths = [3, 60, 1, *rng.choices([2, 40], k=seed % 6)]
+        title, *paragraphs = (" ".join(random_words(rng, length)) for length in lengths)
+        page = LAYOUTS[layout].replace("STORY", "<h1>TITLE</h1>PROSE").replace("TITLE", title)
+        page = page.replace("PROSE", "".join(f"<p>{each}</p>" for each in paragraphs))
         page = page.replace("ASIDE", " ".join(random_words(rng, 50)))
         assert main_text(page) == "\n\n".join([title, *paragraphs]), seed
 
@@ -81,6 +95,24 @@ def test_blocks_and_white_space(html, blocks):
     assert main_text(html) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>title</h1><p>lead</p><div>ENTRIES</div></article>",
+        "<div><h1>title</h1><p>lead</p>ENTRIES</div>",
+        "<div><h1>title</h1><h2>lead</h2><div>ENTRIES</div></div>",
+    ],
+)
+def test_entries_that_are_the_content_are_not_taken_for_comments(layout):
+    answer = " ".join(["a long answer"] * 20)
+    page = layout.replace("ENTRIES", f"<div><b>question</b><p>{answer}</p></div>" * 5)
+    assert main_text(page).split("\n\n") == ["title", "lead", *["question", answer] * 5]
+
+
+def test_a_page_that_is_only_a_form_has_no_text():
+    assert main_text("<form><h2>Sign in</h2><p>Name <input></p><p>Code <input></p></form>") == ""
+
+
 def test_an_article_in_two_parts_is_joined_by_the_threshold():
     first, second = "many plain words " * 30, "further plain words " * 9
     page = f"""<div><ul>{LINKS}</ul></div><div class="text"><p>{first}</p><p>{first}</p></div>

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.extraction.dom import TEXT, Node, parse
+from vitrina.llm.extraction.dom import HEADINGS, TEXT, Node, parse
+from vitrina.llm.extraction.surroundings import comment_threads, declared_surroundings
 from vitrina.llm.tasks import map_texts
 
 # Other prose is content too if its sum reaches this share of the greatest.
@@ -22,8 +24,7 @@ _RIVAL_SHARE = 0.5
 # A part of the content with several links, which make up this share of its text, is a menu.
 _MENU_LINK_SHARE = 0.7
 _LISTS_AND_TABLES = frozenset("blockquote dl li ol table tbody tr ul".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | {"p", "pre"}
+_PARAGRAPHS = HEADINGS | {"p", "pre"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -43,7 +44,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    return "\n\n".join(_Page(parse(html)).content_blocks())
+    body = parse(html)
+    body.remove(declared_surroundings(body))
+    body.remove(comment_threads(body))
+    return "\n\n".join(_Page(body).content_blocks())
 
 
 class _Page:
@@ -58,17 +62,20 @@ class _Page:
             for node in nodes
             if node is body or (node.children and node.tag not in _PARAGRAPHS)
         }
-        self._densest = max(self._sums, key=self._sums.get)
+        candidates = filter(self._sums.__contains__, _titled_article(nodes) or nodes)
+        self._densest = max(candidates, key=self._sums.get)
         path = _path_to_body(self._densest)
         self._threshold = min(self._density[node] for node in path)
         self._content = _whole_article(path)
         self._on_path = {*path, *_path_to_body(self._content)}
+        self._titles = set() if self._content.is_article else set(self._titles_beside_content())
 
     def content_blocks(self) -> Iterator[str]:
         """Walk down through the nodes that reach the threshold, and read those that are content."""
         waiting = [(self._body, False)]
         while waiting:
             node, selected = waiting.pop()
+            selected = selected or node in self._titles
             leads_on = node in self._on_path or self._density[node] >= self._threshold > 0
             if _is_menu(node) and not leads_on:
                 continue
@@ -78,14 +85,25 @@ class _Page:
             if selected or leads_on:
                 waiting += [(child, selected) for child in reversed(node.children)]
 
+    def _titles_beside_content(self) -> Iterator[Node]:
+        """The headings before the content, and those of its further parts."""
+        content = self._content
+        siblings = content.parent.children if content.parent else []
+        is_untitled = not any(child.tag in HEADINGS for child in content.children[:1])
+        for node in takewhile(lambda each: each is not content, siblings):
+            wraps_title = node.holds_title and not node.links and not content.holds_title
+            if node.tag in HEADINGS or (wraps_title and is_untitled):
+                yield node
+        for node, following in pairwise(siblings):
+            if node.tag in HEADINGS and self._continues_content(following):
+                yield node
+
     def _continues_content(self, node: Node) -> bool:
-        """Whether ``node`` is the title or a further part of content that no article encloses."""
+        """Whether ``node`` is a further part of content that no article encloses."""
         content = self._content
         if content.is_article or node in self._on_path:
             return False
         is_sibling = node.parent is content.parent
-        if is_sibling and node.tag in _HEADINGS:
-            return True
         is_rival = self._sums.get(node, 0) >= _RIVAL_SHARE * self._sums[self._densest]
         fits = (is_sibling and _look_alike(node, content)) or (is_rival and _is_prose(node))
         return fits and self._density[node] >= self._threshold
@@ -110,6 +128,15 @@ def _path_to_body(node: Node) -> list[Node]:
     return path
 
 
+def _titled_article(nodes: list[Node]) -> list[Node]:
+    """The nodes of the article that has the page's title and text of its own, if just one has."""
+    titled = [node for node in nodes if node.is_article and node.holds_title]
+    if len(titled) != 1 or 2 * titled[0].link_chars >= titled[0].chars:
+        return []
+    inside = titled[0].walk()
+    return inside if sum(node.tag == TEXT for node in inside) > 1 else []
+
+
 def _whole_article(path: list[Node]) -> Node:
     """The article that the densest subtree lies in or mostly consists of, or else that subtree.
 

@@ -1,14 +1,17 @@
-"""A page as a tree of blocks, without the parts that its markup declares to be no content."""
+"""A page as a tree of blocks, each with its counts and with what its markup declares it to be."""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 TEXT = "#text"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements by the part that they play in the layout of text.
 _BLOCKS = frozenset(
@@ -34,13 +37,21 @@ _ENDED_BY = {
 
 # Elements, ARIA roles, and words in classes and ids that mark the surroundings of an article.
 _AROUND_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_AROUND_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar widget""".split()
+_ADVERT_WORDS = frozenset(
+    """ad ads advert adverts advertisement advertising anuncio anzeige publicidad publicite sponsor
+    sponsored werbung""".split()
 )
+_AROUND_WORDS = _ADVERT_WORDS | frozenset(
+    """alert alertdialog banner breadcrumb breadcrumbs comentario comentarios comment commentaire
+    commentaires commentlist comments complementary consent contentinfo cookie cookies copyright
+    dialog disqus footer gdpr header kommentar kommentare masthead menu menubar modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply search share sharing
+    sidebar sidenav signup social subscribe toolbar topnav widget""".split()
+)
+# What follows one of these in a class, as in "has-sidebar", is not what the element itself is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+# Words that make a header, such as "entry-header", that of the article and not of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A tag with its attributes, a comment or a declaration. One that is not closed runs to the end of
 # the page, as in a browser, so nothing is ever scanned twice.
@@ -51,9 +62,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _END_OF_RAW_TEXT = {
-    tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in (
-        "script", "style", "textarea", "title"
-    )
+    tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
 }
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{20,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -68,6 +78,8 @@ class Node:
     style_class: str = ""
     text: str = ""
     is_article: bool = False
+    in_article: bool = False
+    in_main: bool = False
     is_surrounding: bool = False
     holds_main: bool = False
     holds_title: bool = False
@@ -85,6 +97,13 @@ class Node:
             waiting += reversed(node.children)
         return nodes
 
+    def remove(self, unwanted: Iterable[Node]) -> None:
+        """Take the ``unwanted`` nodes out of this tree, and count anew."""
+        if unwanted := set(unwanted):
+            for node in self.walk():
+                node.children = [child for child in node.children if child not in unwanted]
+            _total(self)
+
 
 def parse(html: str) -> Node:
     """The body of ``html``. Unclosed and stray tags are tolerated, and any depth is."""
@@ -106,24 +125,15 @@ def parse(html: str) -> Node:
     builder.end_text()
     body = builder.open[0].block
     _total(body)
-    for node in body.walk():
-        node.children = [child for child in node.children if not _surrounds(child, body)]
-    _total(body)
     return body
 
 
-def _surrounds(node: Node, body: Node) -> bool:
-    """Whether to believe the markup: a form or a "has-sidebar" block may wrap the whole page."""
-    holds_story = (node.holds_title or node.is_article) and 2 * node.chars > body.chars
-    wraps_page = node.holds_main or holds_story
-    return node.is_surrounding and not (wraps_page and node.tag != "header")
-
-
 def _total(body: Node) -> None:
     for node in reversed(body.walk()):
         if node.tag == TEXT:
             continue
         node.chars = node.link_chars = node.tags = node.links = 0
+        node.holds_title = node.tag == "h1"
         for child in node.children:
             node.chars += child.chars
             node.link_chars += child.link_chars
@@ -139,13 +149,12 @@ class _OpenElement(NamedTuple):
 
     tag: str
     block: Node
-    in_article: bool
     is_unread: bool
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.open = [_OpenElement("body", Node("body"), in_article=False, is_unread=False)]
+        self.open = [_OpenElement("body", Node("body"), is_unread=False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._tags = self._links = 0
@@ -161,16 +170,16 @@ class _TreeBuilder:
             self._close_implied(tag)
         elif tag == "a":
             self._close_inline("a")
-        _, block, in_article, unread = self.open[-1]
-        unread = unread or tag in _UNREAD or (bool(given) and _is_invisible(given))
+        _, block, unread = self.open[-1]
+        unread = unread or tag in _UNREAD or (bool(given) and _is_skipped(tag, given))
         if tag in _BLOCKS:
-            block = _block(tag, given, block, in_article)
+            block = _block(tag, given, block)
             block.parent.children.append(block)
         else:
             self._tags += 1
             self._links += tag == "a"
         self._depths[tag].append(len(self.open))
-        self.open.append(_OpenElement(tag, block, in_article or block.is_article, unread))
+        self.open.append(_OpenElement(tag, block, unread))
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _UNREAD:
@@ -224,19 +233,34 @@ class _TreeBuilder:
             self._depths[self.open.pop().tag].pop()
 
 
-def _block(tag: str, attributes: dict[str, str], parent: Node, in_article: bool) -> Node:
+def _block(tag: str, attributes: dict[str, str], parent: Node) -> Node:
     role = attributes.get("role", "")
-    node = Node(tag, parent, attributes.get("class", ""), holds_title=tag == "h1")
+    node = Node(tag, parent, attributes.get("class", ""))
     node.holds_main = "main" in (tag, role)
     node.is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
-    marks = {tag} & _AROUND_TAGS
-    if attributes:
-        names = f"{node.style_class} {attributes.get('id', '')} {role}"
-        marks |= _AROUND_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    node.in_article = parent.in_article or parent.is_article
+    node.in_main = parent.in_main or node.holds_main
+    words = _naming_words(tag, attributes) if attributes else set()
+    marks = ({tag} & _AROUND_TAGS) | (words & _AROUND_WORDS)
     # An article's own header holds its title.
-    node.is_surrounding = bool(marks - {"header"} if in_article else marks)
+    if node.in_article or node.in_main or words & _ARTICLE_WORDS:
+        marks -= {"header"}
+    node.is_surrounding = bool(marks)
     return node
 
 
-def _is_invisible(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words that say what an element is. A heading's id only repeats its text."""
+    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    found = set()
+    for name in " ".join(attributes.get(key, "") for key in keys).split():
+        words = map(str.lower, _NAME_WORD.findall(name))
+        found.update(takewhile(lambda word: word not in _QUALIFIERS, words))
+    return found
+
+
+def _is_skipped(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is invisible, or an advert inside a run of text."""
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        return True
+    return tag not in _BLOCKS and bool(_naming_words(tag, attributes) & _ADVERT_WORDS)
