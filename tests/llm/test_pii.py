@@ -118,6 +118,10 @@ def test_held_out_spans_are_found_with_exact_boundaries_and_kinds():
         ),
         ("Licensed under the Apache License, Version 2.0.", []),
         ("On 2024-03-18 at 10:30 we sold 1,250 tickets for $9.50 each.", []),
+        ("Copyright (C) 2011 Amber Lantern Society, Inc.", []),
+        ('If bit "0x40" is set, try to match "Q2" instead.', []),
+        ("The call format(2147483648) gives a string.", []),
+        ("The name of the Original Author may not be used.", []),
         ("The name of the game is a well-kept secret. Nobody knows.", []),
     ],
 )

@@ -7,7 +7,7 @@ from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitrina.llm.pii.examples import made_up_examples
@@ -40,15 +40,7 @@ def train_model(annotated: DataFrame, *, max_rows: int = 20_000) -> SemiCrf:
     """
     rows = annotated.select("text", "spans").where("text IS NOT NULL")
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
-    spans = (
-        [Span(each.kind, each.start, each.end) for each in row.spans or [] if each]
-        for row in sample
-    )
-    return fit(
-        (row.text, [span for span in marked if None not in span]) for row, marked in zip(
-            sample, spans
-        )
-    )
+    return fit((row.text, _whole_spans(row.spans)) for row in sample)
 
 
 def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
@@ -80,6 +72,11 @@ def redact_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     return docs.withColumn("text", F.when(text.isNotNull(), map_texts(text, redact, "string")))
 
 
+def _whole_spans(marked: list[Row | None] | None) -> list[Span]:
+    spans = (Span(each.kind, each.start, each.end) for each in marked or [] if each)
+    return [span for span in spans if None not in span]
+
+
 def _find(texts: pa.Array, model: SemiCrf) -> list[list[Finding]]:
     findings: list[list[Finding]] = [[] for _ in range(len(texts))]
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, HAS_ANCHOR))

@@ -1,7 +1,8 @@
 """Made-up sentences with marked personal data, for training where no annotated text is at hand.
 
 Names and filler words are random letters, so a model can learn only forms and cues from them.
-Numbers that are not personal, such as dates, prices and versions, are mixed in unmarked.
+What only looks personal, such as dates, prices, copyright lines and identifiers, is mixed in
+unmarked.
 """
 
 from __future__ import annotations
@@ -82,6 +83,11 @@ _HARMLESS_FORMS = [
     "(name|Name|token|secret|password|dot|passe|dr|ms|prof|frau|herr) {word}",
     "(name|token|secret|password|dot|passe|dr|ms|herr|llamo)(.|,) ({Word}|{word})",
     "(Name|Token|Secret|Dot|Passe|Dr|Ms|Herr|Frau) {word}",
+    "(Copyright|Copyright {open}C{close}|©|in|the) (19|20)## {Word} {Word}(| {Word})",
+    '(|{word} |{word}=)"({word}#|{LETTER}#|0x##|%{word}|%e##|{word}_##|%_###_###)"',
+    "{word}{open}(%#########|%####|{word}#){close}",
+    "(|= |is |of |{word} )%#########",
+    'name ("{Word}"|of the {Word} {Word}|of {Word}|{word} {Word})',
 ]
 _CHOICE = re.compile(r"\(([^()]*)\)")
 _PLACEHOLDER = re.compile(r"[#%]|\{(\w+)\}")

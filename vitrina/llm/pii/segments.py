@@ -197,6 +197,5 @@ def _traits(token: str) -> tuple[int, ...]:
     hashes = (zlib.crc32(each.encode(errors="replace")) for each in (word, shape, outline))
     luhn = (luhn_sum(digits), luhn_sum(digits + "0")) if digits else (0, 0)
     is_anchor = bool(digits) or token == "@" or is_cue
-    return *hashes, len(token), len(digits), *luhn, outline == "9" and is_octet(
-        token
-    ), is_cue, is_anchor
+    fits_byte = outline == "9" and is_octet(token)
+    return *hashes, len(token), len(digits), *luhn, fits_byte, is_cue, is_anchor
