@@ -17,17 +17,20 @@ _LEVELS = 15
 _MAX_BAND_BITS = 32
 
 
-def code_type(n_dimensions: int, n_bands: int) -> np.dtype:
-    """The layout of one code. Rotation pads a vector to a multiple of 64 components."""
+def code_type(n_dimensions: int, banding: Banding) -> np.dtype:
+    """The layout of one code. Rotation pads a vector to a multiple of 64 components.
+
+    The bands come last, so a code without its last bands is that of a shorter ``banding``.
+    """
     width = _padded(n_dimensions)
     return np.dtype(
         [
-            ("bands", "<u4", (n_bands,)),
             ("signs", "u1", (width // 8,)),
             ("factor", "<f4"),
             ("levels", "u1", (width // 2,)),
             ("lowest", "<f4"),
             ("step", "<f4"),
+            ("bands", banding.key_type, (banding.n_bands,)),
         ]
     )
 
@@ -39,6 +42,11 @@ class Banding:
     n_bands: int
     n_bits: int
 
+    @property
+    def key_type(self) -> np.dtype:
+        """The smallest type that holds the key of a bucket."""
+        return np.min_scalar_type((1 << self.n_bits) - 1).newbyteorder("<")
+
     @classmethod
     def for_recall(
         cls, n_vectors: int, bucket_rows: int, threshold: float, recall: float
@@ -59,7 +67,7 @@ class Encoder:
         self._dither = random.random(width)
         self._planes = random.standard_normal((n_dimensions, banding.n_bands * banding.n_bits))
         self._banding = banding
-        self._type = code_type(n_dimensions, banding.n_bands)
+        self._type = code_type(n_dimensions, banding)
 
     def encode(self, units: np.ndarray) -> np.ndarray:
         codes = np.zeros(len(units), self._type)

@@ -9,7 +9,7 @@ and their cosine decides. So most vectors are never shuffled again, and no list
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +79,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         banding = Banding.for_recall(n_vectors, bucket_rows, search.threshold, search.recall)
         cliques = Cliques(vectors, search.threshold, min_share=search.block_rows / n_vectors)
         codes = save(_encoded(vectors, banding, cliques, search.seed))
-        suspects = _screened(_tiled(codes, search.block_rows), banding, search)
+        suspects = _screened(_tiled(codes, banding, search.block_rows), banding, search)
         found = save(_confirmed(suspects, vectors, banding, search).unionByName(_in_cliques(codes)))
 
         groups = duplicate_groups(found.selectExpr("node AS src", "hub AS dst"), save)
@@ -122,14 +122,17 @@ def _encoded(vectors: DataFrame, banding: Banding, cliques: Cliques, seed: int)
     return map_batches(vectors.select("node", "copies", "vector"), encode, columns)
 
 
-def _tiled(codes: DataFrame, block_rows: int) -> DataFrame:
+def _tiled(codes: DataFrame, banding: Banding, block_rows: int) -> DataFrame:
     """A row for each code and ``tile`` that it belongs to.
 
     A crowded bucket is cut into blocks, apart for each clique. Every two blocks make a tile, unless
-    both are of the same clique. ``is_low`` says which of a tile's two blocks a row is in.
+    both are of the same clique. ``is_low`` says which of a tile's two blocks a row is in. Its code
+    keeps only the earlier bands, which tell whether a pair has met before.
     """
     dealt = codes.selectExpr("node", "length", "clique", "code", "posexplode(bands) AS (band, key)")
-    dealt = dealt.selectExpr("node", "clique", "code", "struct(length, band, key) AS bucket")
+    later_bytes = f"({banding.n_bands} - band) * {banding.key_type.itemsize}"
+    code = f"substring(code, 1, octet_length(code) - {later_bytes}) AS code"
+    dealt = dealt.selectExpr("node", "clique", code, "struct(length, band, key) AS bucket")
     sizes = dealt.groupBy("bucket", "clique").count()
     crowded = sizes.groupBy("bucket").agg(
         F.sum("count").alias("size"),
@@ -199,7 +202,7 @@ def _in_cliques(codes: DataFrame) -> DataFrame:
 def _undecided(tile: pa.Table, banding: Banding, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that meet here first, and whose upper bound reaches the threshold."""
     place = tile["tile"][0].as_py()
-    layout = code_type(place["length"], banding.n_bands)
+    layout = code_type(place["length"], replace(banding, n_bands=place["band"]))
     codes = np.frombuffer(b"".join(tile["code"].to_pylist()), layout)
     is_low, cliques = tile["is_low"].to_numpy(), tile["clique"].to_numpy()
     is_diagonal = place["low"] == place["high"]
@@ -210,7 +213,7 @@ def _undecided(tile: pa.Table, banding: Banding, search: Search) -> tuple[np.nda
     possible &= (cliques[low, None] != cliques[high]) | (cliques[high] == NO_CLIQUE)
     ones, others = np.nonzero(np.triu(possible, 1) if is_diagonal else possible)
     ones, others = low[ones], high[others]
-    for earlier in codes["bands"].T[: place["band"]]:
+    for earlier in codes["bands"].T:
         is_new = earlier[ones] != earlier[others]
         ones, others = ones[is_new], others[is_new]
     return ones, others
