@@ -96,5 +96,16 @@ def test_odd_rows(spark):
     assert Counter(near_duplicate_vectors(embeddings).collect()) == Counter(expected)
 
 
+def test_floats_are_compared_in_double_precision(spark):
+    x = np.float32(np.sqrt(1 / 0.95**2 - 1))
+    # These cosines differ from the threshold by less than floats can tell.
+    offsets = [float(x + steps * np.spacing(x)) for steps in range(-3, 4)]
+    vectors = [[1.0, 0.0], *([1.0, offset] for offset in offsets)]
+    rows = frame(spark, enumerate(vectors), "vec_id long, embedding array<float>")
+    n_links, _ = brute_force(np.array(vectors))
+    assert 0 < n_links[0] < len(offsets)
+    assert [row.n_links for row in sorted(near_duplicate_vectors(rows).collect())] == list(n_links)
+
+
 def test_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, [], EMBEDDINGS)).collect() == []

@@ -100,8 +100,8 @@ def estimate(stored: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero ``vectors`` at length 1, without overflow however large or small they are."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    """Non-zero ``vectors`` at length 1 in double precision, however large or small they are."""
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 

@@ -3,7 +3,7 @@
 Equal vectors are merged first. The codes of the others are dealt into buckets, once per band, and a
 crowded bucket is cut into tiles. A pair is considered only in the first band in which it meets. If
 the upper confidence bound of its estimate reaches the threshold, the two full vectors are fetched
-and their cosine decides. So most vectors are never shuffled again, and no list of pairs is made.
+and their cosine decides. So most vectors never reach a tile, and no list of pairs is made.
 """
 
 from __future__ import annotations
@@ -63,7 +63,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     id is never the smallest of a group unless all are null. No rows give no rows, and other columns
     play no part.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.selectExpr("vec_id", "embedding AS vector")
+    # Floats are widened only inside tasks, so that half as many bytes are shuffled and saved.
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     digest = "struct(xxhash64(vector) AS low, xxhash64(1, vector) AS high)"
     rows = rows.selectExpr("*", f"if({_IS_USABLE}, {digest}, NULL) AS digest")
 
@@ -79,7 +82,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         banding = Banding.for_recall(n_vectors, bucket_rows, search.threshold, search.recall)
         cliques = Cliques(vectors, search.threshold, min_share=search.block_rows / n_vectors)
         codes = save(_encoded(vectors, banding, cliques, search.seed))
-        suspects = _screened(_tiled(codes, banding, search.block_rows), banding, search)
+        suspects = save(_screened(_tiled(codes, banding, search.block_rows), banding, search))
         found = save(_confirmed(suspects, vectors, banding, search).unionByName(_in_cliques(codes)))
 
         groups = duplicate_groups(found.selectExpr("node AS src", "hub AS dst"), save)
@@ -186,7 +189,9 @@ def _confirmed(
         hubs = nodes[_smallest_reachable(len(nodes), ends, partners)]
         return nodes[linked], n_linked[linked].astype(np.int64), hubs[linked]
 
-    full = lookup(suspects, vectors.select("node", "copies", "vector"), ["node"], "inner")
+    wanted = broadcast_if_few(*checkpoint_counting(suspects.select("node").distinct()))
+    fetched = vectors.select("node", "copies", "vector").join(wanted, "node", "left_semi")
+    full = lookup(suspects, fetched, ["node"], "inner")
     return map_tiles(full, ["tile"], confirm, "node long, n_linked long, hub long")
 
 
