@@ -93,6 +93,15 @@ def test_odd_rows_are_reported_dropped_and_cut(spark):
     assert_clashing_columns_kept(kept + cut)
 
 
+def test_a_few_spans_are_cut_without_shuffling_the_texts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs, benchmark = frame(session, [(1, "a b"), (2, "c")]), frame(session, [(1, "a")], BENCHMARK)
+    cut = remove_contaminated_spans(docs, benchmark)
+    assert sorted(cut.collect()) == [(1, "b"), (2, "c")]
+    assert "hashpartitioning" not in plan_of(cut)
+
+
 def test_empty_tables(spark):
     docs, benchmark = frame(spark, [(1, "a b")]), frame(spark, [(1, "a")], BENCHMARK)
     assert find_contamination(docs, frame(spark, [], BENCHMARK)).collect() == [(1, 2, [], [])]

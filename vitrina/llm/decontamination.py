@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.columns import ascii_lower, boxed, identity, unboxed
 from vitrina.operators.skew import broadcast_if_few
-from vitrina.sources.scratch import checkpoint, checkpoint_counting
+from vitrina.sources.scratch import checkpoint, checkpoint_counting, checkpoint_measuring
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 256 << 20
 
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-# What a row of the hash table takes besides its text, and what each word adds to that.
-_ROW_BYTES, _WORD_BYTES = 96, 16
+# What a row of a hash table takes besides its text, and what each word or position adds to that.
+_ROW_BYTES, _WORD_BYTES, _POSITION_BYTES = 96, 16, 4
 
 
 def find_contamination(
@@ -63,7 +63,11 @@ def remove_contaminated_spans(
 ) -> DataFrame:
     """All rows of ``docs``, with each hit word and the separators after it cut out of ``text``."""
     hits = _hits(docs, benchmark, window_words, MAX_BROADCAST_BYTES)
-    spoiled = checkpoint(hits.where("size(hit_words) > 0").select("document", "hit_words"))
+    spoiled, n_bytes = checkpoint_measuring(
+        hits.where("size(hit_words) > 0").select("document", "hit_words"),
+        f"coalesce(sum({_ROW_BYTES}L + {_POSITION_BYTES}L * size(hit_words)), 0)",
+    )
+    spoiled = F.broadcast(spoiled) if n_bytes <= MAX_BROADCAST_BYTES else spoiled
     rows = boxed(docs, document=identity(), text=F.col("text")).join(spoiled, "document", "left")
     is_hit = F.col("hit_words").isNotNull()
     pieces = F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
