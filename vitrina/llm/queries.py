@@ -6,13 +6,17 @@ The folder holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``l
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.llm.bpe.encoding import decoded, encode_documents
+from vitrina.llm.bpe.vocabulary import Vocabulary
 from vitrina.llm.decontamination import find_contamination
+from vitrina.llm.digests import digest_of_ids
 from vitrina.llm.embeddings.dedup import near_duplicate_vectors
 from vitrina.llm.extraction.density import extract_main_text
 from vitrina.llm.jaccard.join import near_duplicate_components
@@ -20,9 +24,11 @@ from vitrina.llm.jaccard.sets import Similarity
 from vitrina.llm.packing import plan_batches
 from vitrina.llm.pii.detection import default_model, find_personal_data
 from vitrina.llm.pii.patterns import PATTERN_KINDS
+from vitrina.llm.quantization.codebooks import encode_vectors, train_codebooks
 from vitrina.llm.sharding import assign_shards, links_by_key
 from vitrina.llm.tokens import Tokenizer
 from vitrina.llm.toxicity.severity import SeverityModel, score_severity, train_severity_model
+from vitrina.llm.trie.nodes import PrefixTrie
 from vitrina.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from vitrina.llm.warc.files import read_warc_files, write_warc_files
 from vitrina.llm.warc.records import PAGE_ID_FIELD, base32, field, response_records
@@ -190,3 +196,50 @@ def document_severity(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors linked by a cosine of at least 0.95, and the one to keep of each."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of their decoded text."""
+    vocabulary = Vocabulary()
+    return encode_documents(read_texts(spark, folder).select("doc_id", "text"), vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(decoded(F.col("tokens"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node of ``trie``, with a digest of the conversations that end there.
+
+    A byte of text counts as one token.
+    """
+    ends = digest_of_ids(trie.ends, "node", "conv_id")
+    return trie.nodes.join(ends, "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_bytes AS saved_tokens",
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four-byte code and its error, with that of its label and a codebook digest."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = train_codebooks(vectors)
+    coded = encode_vectors(vectors, codebooks)
+    # Inside a struct, null labels equal each other.
+    coded = checkpoint(coded.select("vec_id", "code", "error", F.struct("label").alias("label")))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    listed = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return lookup(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -35,7 +35,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 def map_texts(text: Column, function: Callable[[pa.Array], Iterable[Any]], result: str) -> Column:
     """Apply ``function`` to slices of ``text``, nulls as empty texts; ``result`` is its type."""
-    _bound_batches(SparkSession.active())
+    bound_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
@@ -49,6 +49,19 @@ def map_texts(text: Column, function: Callable[[pa.Array], Iterable[Any]], resul
     return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(text))
 
 
+def map_columns(function: Callable[..., Any], result: str, *columns: Column | str) -> Column:
+    """Apply ``function`` to Arrow batches of ``columns``; ``result`` is its type."""
+    bound_batches(SparkSession.active())
+    spark_type = DataType.fromDDL(result)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
+        return pa.array(function(*arrays), arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(*columns)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Columns]], result: str
 ) -> DataFrame:
@@ -61,7 +74,7 @@ def map_batches(
             for columns in function(batch):
                 yield pa.record_batch(list(columns), schema=schema)
 
-    _bound_batches(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, result)
 
 
@@ -84,7 +97,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _bound_batches(spark: SparkSession) -> None:
+def bound_batches(spark: SparkSession) -> None:
     """Keep batches of texts small, unless the session says how large they may be.
 
     A batch is held several times over, all outside the heap that Spark accounts for.
