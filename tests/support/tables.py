@@ -1,6 +1,10 @@
 """Tables as lists of dictionaries: writing them, reading them and comparing them."""
 
+import json
+from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -53,6 +57,36 @@ def rows_scanned(collected):
     return under(collected._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def work_done(spark):
+    """The rows that the block's Spark jobs ``read`` from files, ``shuffled`` and ``wrote``.
+
+    They are summed from an event log that covers just the block.
+    """
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
+    plain = jvm.SparkConf(False).set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "measured", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty(120_000)
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "measured").open(encoding="utf-8") as events:
+            tasks = [json.loads(line) for line in events if "SparkListenerTaskEnd" in line[:40]]
+    tasks = [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
+    work.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    work.wrote = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 def run_sql(statement, folder):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.one_by_one import RANK, add_to_tour
+from tests.support.tables import work_done
 from vitrina.operators.skew import MAX_GROUP_ROWS
 from vitrina.plans.placements import tour_state, tours
 from vitrina.plans.placements.tour_state import OutOfReach, Tour, open_tour
@@ -166,3 +167,24 @@ def test_a_large_museum_sends_a_task_only_a_few_stops_per_move(cramped, monkeypa
         for seq in sorted(seqs[3000:])
     ]
     assert max(rows_per_task(cramped, monkeypatch, rows, moves)) < 5 * len(moves)
+
+
+def test_a_wave_shuffles_far_fewer_rows_than_its_museum_has(spark, monkeypatch):
+    rng, session, n_stops = random.Random(4), spark.newSession(), 100_000
+    session.conf.set(MAX_GROUP_ROWS, 20_000)
+    add_wave, shuffled = tours._add_wave, []
+
+    def measured_wave(*arguments):
+        with work_done(session) as work:
+            result = add_wave(*arguments)
+        shuffled.append(work.shuffled)
+        return result
+
+    monkeypatch.setattr(tours, "_add_wave", measured_wave)
+    rows = [
+        {"seq": seq, "id_obra": seq // 3, RANK: rank if rank <= 70_000 else None}
+        for rank, seq in enumerate(rng.sample(range(n_stops), n_stops), 1)
+    ]
+    moves = [{"seq": n_stops + n, "id_obra": n, RANK: rng.randint(1, 80_000)} for n in range(6)]
+    rows_per_task(session, monkeypatch, rows, moves)
+    assert 0 < max(shuffled) < n_stops / 3

@@ -2,27 +2,39 @@
 
 Where a move lands depends on every earlier move in its museum, so moves are replayed in order.
 A museum that fits a task is replayed whole. A larger one stays spread over the cluster: its moves
-come in bounded waves, a task sees a few placements for each move, and a running count moves all
-the others. Should a move need to see more, it and the moves after it wait for the next wave.
+come in bounded waves, a task sees a few placements for each move, and all others lie in counted
+blocks that only move as a whole. Should a move need to see more, it and the moves after it wait for
+the next wave.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import zip_longest
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.positions import insertion_points, make_room, settle_inserts
+from vitrina.operators.positions import insertion_points, settle_inserts
+from vitrina.operators.reach import narrowed, without
 from vitrina.operators.replay import replay
-from vitrina.operators.running import running, with_position
-from vitrina.operators.skew import lookup, matched, max_group_rows, split_by_size, stack
+from vitrina.operators.running import running, with_position, with_serial
+from vitrina.operators.skew import (
+    broadcast_if_few,
+    lookup,
+    matched,
+    max_group_rows,
+    split_by_size,
+    stack,
+)
 from vitrina.plans.placements.ranks import MUSEUM, RANK, clamped, compacted, own_runs
+from vitrina.plans.placements.tour_blocks import Lines
 from vitrina.plans.placements.tour_state import MAX_GAIN, OutOfReach, Tour, open_tour
 from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
-from vitrina.sources.scratch import checkpoint, output_folder
+from vitrina.sources.scratch import checkpoint, checkpoint_counting, output_folder
 from vitrina.sources.snapshot import Tables, publish
 
 _STOP = ["seq", MUSEUM, "id_obra", RANK]
@@ -34,6 +46,19 @@ _WORK = [MUSEUM, "id_obra"]
 # A move brings about four rows into its task, and never more than sixteen.
 _ROWS_PER_MOVE = 4
 _MIN_WAVE_MOVES = 16
+_MAX_BLOCK_STOPS = 128
+
+
+@dataclass(frozen=True)
+class _Tours:
+    """Large tours in regular shape: their ``lines``, and the stops of the ``crowds`` behind them.
+
+    ``shapes`` has each museum's ``top`` rank and ``size``, and how many of its moves are ``done``.
+    """
+
+    lines: Lines
+    crowds: DataFrame
+    shapes: DataFrame
 
 
 def replay_tour_ranks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -78,17 +103,25 @@ def _in_turn(moves: DataFrame) -> DataFrame:
 
 
 def _replay_spread_out(rows: DataFrame) -> DataFrame:
-    stored = rows.where("turn IS NULL").select(*_STOP)
-    moves = rows.where("turn IS NOT NULL").select(*_STOP)
-    openers = checkpoint(moves.groupBy(MUSEUM).agg(F.min("seq").alias("seq")).select("seq"))
-    tours = _add_one_each(stored, moves.join(openers, "seq", "left_semi"))
-    moves = moves.join(openers, "seq", "left_anti")
-    wave_moves = max(max_group_rows(rows.sparkSession) // _ROWS_PER_MOVE, _MIN_WAVE_MOVES)
-    while not moves.isEmpty():
-        wave = with_position(moves, [MUSEUM], ["seq"], "nth").where(F.col("nth") <= wave_moves)
-        tours, played = _add_wave(checkpoint(tours), wave.select(*_STOP))
-        moves = checkpoint(moves.join(played, "seq", "left_anti"))
-    return tours
+    """Stops are numbered anew without gaps meanwhile, so that a range of numbers is a block."""
+    limit = max_group_rows(rows.sparkSession)
+    rows = with_serial(rows.withColumnRenamed("seq", "arrival"), [MUSEUM, "arrival"], "seq")
+    moves = with_position(rows.where("turn IS NOT NULL").select(*_STOP), [MUSEUM], ["seq"], "nth")
+    moves, n_waiting = checkpoint_counting(moves, "nth > 1")
+    stored, openers = rows.where("turn IS NULL"), moves.where("nth = 1")
+    stops = checkpoint(_add_one_each(stored.select(*_STOP), openers.select(*_STOP)))
+
+    if n_waiting:
+        tours = _in_blocks(stops, min(isqrt(limit), _MAX_BLOCK_STOPS))
+        wave_moves = max(limit // _ROWS_PER_MOVE, _MIN_WAVE_MOVES)
+        while n_waiting:
+            wave = lookup(moves, tours.shapes, [MUSEUM])
+            tours, n_played = _add_wave(tours, wave.where(f"nth - done BETWEEN 1 AND {wave_moves}"))
+            n_waiting -= n_played
+        crowds = lookup(tours.crowds, tours.shapes, [MUSEUM]).withColumnRenamed("top", "position")
+        stops = stack([tours.lines.stops(), crowds]).withColumnRenamed("position", RANK)
+    stops = stops.join(rows.select("seq", "arrival"), "seq")
+    return stops.withColumn("seq", F.col("arrival")).select(*_STOP)
 
 
 def _add_one_each(stored: DataFrame, moves: DataFrame) -> DataFrame:
@@ -103,53 +136,51 @@ def _add_one_each(stored: DataFrame, moves: DataFrame) -> DataFrame:
     return compacted(checkpoint(shifted.select(*_STOP).unionByName(moves)), ties=["seq"])
 
 
-def _add_wave(tours: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Tours in regular shape after a wave of moves, and the stops and moves that were played.
-
-    Stops out of play just make room.
-    """
-    shapes = tours.groupBy(MUSEUM).agg(F.max(RANK).alias("top"), F.count("*").alias("size"))
-    n_moves = moves.groupBy(MUSEUM).agg(F.count("*").alias("n_moves"))
-    shapes = checkpoint(shapes.join(n_moves, MUSEUM, "left"))
-    moves = checkpoint(lookup(_in_turn(moves), shapes, [MUSEUM]))
-    stops = checkpoint(_flag_in_play(tours, moves, shapes))
-
-    rows = [stops.where("in_play").select(*_STOP, "next_run"), moves]
-    schema = f"{_STOP_SCHEMA}, new_top long"
-    played = checkpoint(replay(stack(rows), [MUSEUM], ["turn", RANK], _replay_part, schema))
-
-    idle = with_position(stops.where("NOT in_play"), [MUSEUM], [RANK, "seq"], "position")
-    in_line = played.where(f"{RANK} < new_top").withColumnRenamed(RANK, "position")
-    idle = make_room(checkpoint(idle), in_line, [MUSEUM], "seq")
-    idle = lookup(idle, played.select(MUSEUM, "new_top").distinct(), [MUSEUM])
-    idle = idle.withColumn(RANK, F.expr("least(position, coalesce(new_top, top))"))
-    return played.select(*_STOP).unionByName(idle.select(*_STOP)), played
-
-
-def _flag_in_play(tours: DataFrame, moves: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Add ``in_play`` for the stops that the ``moves`` are likely to look at.
-
-    ``next_run`` is the position just after the unbroken run of the stop's work in the line.
-    """
-    stops = running(
-        lookup(tours, shapes, [MUSEUM]),
-        [MUSEUM],
-        [RANK, "seq"],
-        ahead=(F.sum, "1L"),
-        previous=(F.max, F.struct(RANK, "seq", "id_obra")),
+def _in_blocks(stops: DataFrame, block_stops: int) -> _Tours:
+    shapes = stops.groupBy(MUSEUM).agg(
+        F.max(RANK).alias("top"), F.count("*").alias("size"), F.lit(1).alias("done")
     )
-    stops = checkpoint(stops.withColumn("position", F.expr("coalesce(ahead, 0) + 1")))
-    run_start = "if(previous.id_obra <> id_obra OR position = top, position, NULL)"
-    stops = checkpoint(running(stops, [MUSEUM], [F.desc("position")], next_run=(F.min, run_start)))
-
-    ranked = moves.where(f"{RANK} <= size + n_moves")
-    wanted = stack([_near_aims(stops, ranked), _front_of_crowd(stops, ranked)]).distinct()
-    stops = lookup(stops, wanted.withColumn("wanted", F.lit(True)), _PLACE)
-    in_play = "coalesce(wanted OR n_moves > 0 AND position = top - 1, false) AS in_play"
-    return stops.selectExpr(*_STOP, "top", "next_run", in_play)
+    shapes = broadcast_if_few(*checkpoint_counting(shapes))
+    stops = lookup(stops, shapes, [MUSEUM]).withColumnRenamed(RANK, "position")
+    lines = Lines.of(stops.where("position < top"), block_stops)
+    return _Tours(lines, checkpoint(stops.where("position = top").select("seq", *_WORK)), shapes)
+
+
+def _add_wave(tours: _Tours, moves: DataFrame) -> tuple[_Tours, int]:
+    """The tours after a wave of ``moves``, and how many of those could be played."""
+    moves = checkpoint(_in_turn(moves))
+    busy = checkpoint(moves.groupBy(MUSEUM, "top").agg(F.count("*").alias("n_moves")))
+    ranked = lookup(moves, busy.drop("top"), [MUSEUM]).where(f"{RANK} <= size + n_moves")
+    wanted = [_near_aims(tours.lines, ranked), busy.selectExpr(MUSEUM, "top - 1 AS position")]
+    from_line = tours.lines.at(stack(wanted).distinct())
+    from_crowd = _front_of_crowds(tours, busy, ranked)
+
+    rows = [
+        from_line.withColumnRenamed("position", RANK).select(*_STOP, "next_run"),
+        lookup(from_crowd, busy, [MUSEUM]).withColumnRenamed("top", RANK).select(*_STOP),
+        moves,
+    ]
+    schema = f"{_STOP_SCHEMA}, new_top long, n_played long"
+    played = replay(stack(rows), [MUSEUM], ["turn", RANK], _replay_part, schema)
+    played = checkpoint(played.withColumnRenamed(RANK, "position"))
+
+    progress = played.select(MUSEUM, "new_top", "n_played").distinct()
+    shapes = tours.shapes.join(progress, MUSEUM, "left").selectExpr(
+        MUSEUM,
+        "coalesce(new_top, top) AS top",
+        "size + coalesce(n_played, 0) AS size",
+        "done + coalesce(n_played, 0) AS done",
+    )
+    crowded = played.where("position >= new_top").select("seq", *_WORK)
+    tours = _Tours(
+        tours.lines.exchanging(from_line, played.where("position < new_top")),
+        checkpoint(without(tours.crowds, from_crowd, "seq").unionByName(crowded)),
+        broadcast_if_few(*checkpoint_counting(shapes)),
+    )
+    return tours, progress.agg(F.sum("n_played")).first()[0]
 
 
-def _near_aims(stops: DataFrame, moves: DataFrame) -> DataFrame:
+def _near_aims(lines: Lines, moves: DataFrame) -> DataFrame:
     """The positions in the line around where each move asks to go, and around the end of that run.
 
     Those places in the old order follow from the asked ranks alone. A lone move looks at two stops
@@ -157,8 +188,7 @@ def _near_aims(stops: DataFrame, moves: DataFrame) -> DataFrame:
     their stretches overlap, these are laid end to end.
     """
     asked = checkpoint(moves.selectExpr(MUSEUM, "seq", f"greatest({RANK}, 1) AS position"))
-    aims = insertion_points(settle_inserts(asked, [MUSEUM], "seq"), [MUSEUM])
-    aims = lookup(stops.where("position < top"), aims, _PLACE, "inner")
+    aims = lines.at(insertion_points(settle_inserts(asked, [MUSEUM], "seq"), [MUSEUM]))
     reach = F.lag("next_run").over(Window.partitionBy(MUSEUM).orderBy("position"))
     sites = aims.withColumn("reach", reach).selectExpr(
         MUSEUM,
@@ -175,17 +205,37 @@ def _near_aims(stops: DataFrame, moves: DataFrame) -> DataFrame:
     return sites.selectExpr(MUSEUM, "explode(sequence(end - length, end - 1)) AS position")
 
 
-def _front_of_crowd(stops: DataFrame, moves: DataFrame) -> DataFrame:
-    """The positions in the crowd that can be let out, even if one work's stops are passed over.
+def _front_of_crowds(tours: _Tours, busy: DataFrame, moves: DataFrame) -> DataFrame:
+    """The stops of the crowds that can be let out, even if one work's stops are passed over.
+
+    Among twice as many as can leave, only a work with over half of them can make others too few. A
+    moving work's last stop is added, to show whether it has any left there.
+    """
+    quotas = busy.selectExpr(MUSEUM, f"{2 * MAX_GAIN} * n_moves AS quota")
+    found = [_oldest(tours, quotas.selectExpr("*", "bigint(NULL) AS spared"))]
+    shares = found[0].groupBy(MUSEUM, F.col("id_obra").alias("spared")).count().join(quotas, MUSEUM)
+    found.append(_oldest(tours, shares.where("2 * count > quota").drop("count")))
+    own = matched(narrowed(tours.crowds, moves, "id_obra", MUSEUM), moves, _WORK)
+    found.append(own.groupBy(*_WORK).agg(F.max("seq").alias("seq")))
+    return checkpoint(stack(found).distinct())
+
+
+def _oldest(tours: _Tours, quotas: DataFrame) -> DataFrame:
+    """Each listed museum's ``quota`` of the oldest stops in its crowd, but none of work ``spared``.
 
-    A moving work's last one is added, to show whether it has any left there.
+    Stops are counted by block first, so only the blocks at the front are shuffled.
     """
-    crowd = stops.where("position >= top AND n_moves > 0").select(*_WORK, "position", "n_moves")
-    most = MAX_GAIN * F.col("n_moves")
-    front = with_position(crowd, _WORK, ["position"], "nth").where(F.col("nth") <= most)
-    front = with_position(checkpoint(front), [MUSEUM], ["position"], "nth")
-    last_own = matched(crowd, moves, _WORK).groupBy(*_WORK).agg(F.max("position").alias("position"))
-    return front.where(F.col("nth") <= 2 * most).select(*_PLACE).union(last_own.select(*_PLACE))
+    quotas, n_museums = checkpoint_counting(quotas)
+    if n_museums == 0:
+        return tours.crowds.limit(0)
+    stops = lookup(tours.crowds, broadcast_if_few(quotas, n_museums), [MUSEUM], "inner")
+    stops = stops.where("id_obra IS DISTINCT FROM spared")
+    stops = stops.withColumn("block", F.expr(f"seq DIV {tours.lines.block_stops}"))
+    counts = checkpoint(stops.groupBy(MUSEUM, "quota", "block").count())
+    counts = running(counts, [MUSEUM], ["block"], ahead=(F.sum, "count"))
+    front = narrowed(stops, checkpoint(counts.where("coalesce(ahead, 0) < quota")), "block")
+    front = with_position(checkpoint(front), [MUSEUM], ["seq"], "nth")
+    return checkpoint(front.where("nth <= quota").select(*tours.crowds.columns))
 
 
 def _replay_whole(rows: Iterator) -> Iterator[tuple]:
@@ -212,7 +262,8 @@ def _replay_part(rows: Iterator) -> Iterator[tuple]:
             if n_played == 0:
                 raise
             del moves[n_played:]
-    return ((seq, opener.id_museo_coleccion, work, rank, tour.top) for rank, (seq, work) in tour)
+    museum = opener.id_museo_coleccion
+    return ((seq, museum, work, rank, tour.top, n_played) for rank, (seq, work) in tour)
 
 
 def _with_stretches(stored: list, top: int) -> Iterator[tuple]:
