@@ -23,8 +23,9 @@ from tests.support.row_rules import (
 )
 from vitrina.defaults import INTAKE_DATE
 from vitrina.schema.domains import UNIT_LEVELS
-from vitrina.schema.relational import RELATIONAL_TABLES
+from vitrina.schema.relational import RELATIONAL_TABLES, WORKERS
 from vitrina.schema.tables import (
+    ASSIGNMENTS,
     COLLECTIONS,
     EMPLOYEES,
     EVENTS,
@@ -32,6 +33,8 @@ from vitrina.schema.tables import (
     ROOM_LINKS,
     STRUCTURE,
     TABLES,
+    WORKER_DETAILS,
+    WORKER_ID,
 )
 
 DATES = ("fecha_inicio_evento", "fecha_fin_evento")
@@ -273,6 +276,7 @@ def insert_collections(tables):
 
 def register_employees(tables):
     documents = {row["doc_identidad"] for row in stored(tables, EMPLOYEES.name)} - {None}
+    known = {row["id_idioma"] for row in tables["idioma"]}
     for request in pending(tables, EMPLOYEES.name):
         languages = request["idiomas"] or []
         degrees = [] if request["formaciones"] is None else json_array(request["formaciones"])
@@ -286,7 +290,7 @@ def register_employees(tables):
                 first(
                     required=language is None,
                     duplicate_key=language in languages[:position],
-                    orphan=language not in range(1, 25),
+                    orphan=language not in known,
                 )
                 for position, language in enumerate(languages)
             ),
@@ -461,3 +465,25 @@ def merge_room_collections(tables):
             n_applied=fates[key].count(True),
             n_refused=fates[key].count(False),
         )
+
+
+def register_assignments(tables):
+    roster = sorted(stored(tables, ASSIGNMENTS.name), key=lambda row: row["seq"])
+    shifts = {tuple(map(row.get, ASSIGNMENTS.key)): row["turno"] for row in roster}
+    known = {row[WORKER_ID] for row in roster if {*map(row.get, WORKER_DETAILS)} != {None}}
+    orphaned = orphan_finder(tables, ASSIGNMENTS)
+    for request in pending(tables, ASSIGNMENTS.name):
+        code = first(
+            too_long=too_long(ASSIGNMENTS, request),
+            required=missing(ASSIGNMENTS, request),
+            domain=off_domain(ASSIGNMENTS, request),
+            orphan=orphaned(request),
+            unknown_worker=request[WORKER_ID] not in known
+            and any(rule(WORKERS, request) for rule in (too_long, missing, off_domain)),
+        )
+        key, action, previous = tuple(map(request.get, ASSIGNMENTS.key)), None, None
+        if code is None:
+            action, previous = "updated" if key in shifts else "inserted", shifts.get(key)
+            shifts[key] = request["turno"]
+            known.add(request[WORKER_ID])
+        yield pick(request, "seq", reject_code=code, action=action, previous_turno=previous)

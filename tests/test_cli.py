@@ -31,5 +31,7 @@ def test_the_result_is_printed_unless_saved(folder_of, capsys):
 
 
 def test_dates_default_to_today_and_switches_can_be_turned_off():
-    arguments = cli._parser().parse_args(["register_employees", "tables", "--no-listed-languages"])
-    assert (arguments.as_of, arguments.listed_languages) == (date.today(), False)
+    parse = cli._parser().parse_args
+    assert parse(["register_employees", "tables"]).as_of == date.today()
+    assert parse(["collection_itinerary", "tables"]).further_links
+    assert not parse(["collection_itinerary", "tables", "--no-further-links"]).further_links

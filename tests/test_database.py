@@ -1,4 +1,4 @@
-"""Dumping, importing, folding and purging the relational database."""
+"""Dumping, importing, restoring and purging the relational database."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.support.tables import assert_same_rows, numbered, records, write_tables
+from tests.support.tables import assert_same_rows, numbered, records, write_table, write_tables
 from vitrina import jobs
 from vitrina.plans.database import importing
 from vitrina.schema.relational import RELATIONAL_TABLES, WORKERS
@@ -15,11 +15,10 @@ from vitrina.schema.tables import WORKER_ID
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.snapshot import find_snapshot
 
-# Ids that every dump draws anew.
-FRESH_IDS = {
-    "formacion_profesional": ["id_formacion"],
-    "lugar": ["id_lugar", "id_jerarquia"],
-    "museo": ["id_lugar"],
+ALIASES = {
+    "id_estructura_org": "id_estructura",
+    "id_estructura_fisica": "id_estructura",
+    "tipo_estructura": "tipo",
 }
 
 
@@ -31,6 +30,13 @@ def tables_in(spark, folder):
     return {name: pq.read_table(path).to_pylist() for name, path in paths.items()}
 
 
+def made_up_person(document):
+    names = dict.fromkeys(["primer_nombre", "primer_apellido", "segundo_apellido"], f"N{document}")
+    degrees = '[{"titulo": "Arte", "ano": "1999-1-1", "especialidad": "Óleo"}]'
+    lists = {"idiomas": [3], "formaciones": degrees}
+    return {**names, **lists, "fecha_nacimiento": date(1970, 1, 1), "doc_identidad": document}
+
+
 @pytest.fixture(scope="module")
 def imported(spark, folder_of, tmp_path_factory):
     """An import, stopped once, of the sample data plus rows that no dataset row could hold."""
@@ -39,6 +45,9 @@ def imported(spark, folder_of, tmp_path_factory):
     dump = tables_in(spark, root / "sample")
     dump["artista"].append({"id_artista": -1, "descripcion_estilo_tecnicas": "sin obras"})
     dump[WORKERS.name].append(dict(zip(WORKERS.columns, [-1, "Sin", "Turnos", 1, "vigilancia"])))
+    dump["lugar"].append({"id_lugar": -1, "nombre_lugar": "Sin ciudades", "tipo": "pais"})
+    for degree in dump["formacion_profesional"]:
+        degree["id_formacion"] *= 10
     parents = {-1: -2, -2: -1, -3: -3, -4: -5, -5: None} | {-n: -n - 1 for n in range(10, 110)}
     unit = {
         "id_museo": 1, "nombre": "u", "nivel": "Nivel 1", "tipo": "seccion", "id_jerarquia_museo": 1
@@ -50,6 +59,8 @@ def imported(spark, folder_of, tmp_path_factory):
     (root / "dump").mkdir()
     for name, table in RELATIONAL_TABLES.items():
         rows = pa.Table.from_pylist(dump[name], to_arrow_schema(table.schema))
+        if name.startswith("estructura"):
+            rows = rows.rename_columns([ALIASES.get(each, each) for each in table.columns])
         pq.write_table(rows, root / "dump" / f"{name}.parquet")
 
     sorted_out = importing._sorted_out
@@ -77,18 +88,24 @@ def test_cycles_and_late_parents_load_but_a_broken_chain_falls_to_its_last_suppo
     assert refused == [(5, "duplicate_key"), *((node, "orphan") for node in range(20, 110))]
 
 
-def test_all_26_tables_survive_being_folded_and_dumped_again(spark, imported, tmp_path):
-    jobs.fold_database(spark, imported, tmp_path / "folded")
-    jobs.dump_database(spark, tmp_path / "folded", tmp_path / "dumped")
+def test_all_26_tables_survive_being_restored_and_dumped_again(spark, imported, tmp_path):
+    jobs.restore_database(spark, imported, tmp_path / "restored")
+    assert not jobs.audit_database(spark, tmp_path / "restored").where("violations > 0").collect()
+    hire = {**made_up_person(10**9), "id_empleado_prof": 10**9, "pendiente": True}
+    write_table(tmp_path / "inbox" / "empleado_profesional.parquet", "empleado_profesional", [hire])
+    jobs.register_employees(spark, tmp_path / "restored", tmp_path / "next", tmp_path / "inbox")
+    jobs.dump_database(spark, tmp_path / "next", tmp_path / "dumped")
 
     before, after = tables_in(spark, imported), tables_in(spark, tmp_path / "dumped")
     for name in RELATIONAL_TABLES:
-        blank = dict.fromkeys(FRESH_IDS.get(name, []))
         assert before[name], name
-        assert_same_rows(*([row | blank for row in each[name]] for each in (after, before)))
+        earlier = [row for row in after[name] if row.get("id_empleado_prof") != 10**9]
+        assert_same_rows(earlier, before[name])
     assert -1 in {row["id_artista"] for row in after["artista"]}
     assert -1 in {row[WORKER_ID] for row in after[WORKERS.name]}
-    assert jobs.audit_database(spark, tmp_path / "folded").where("violations > 0").collect() == []
+    assert -1 in {row["id_lugar"] for row in after["lugar"]}
+    last, new = (max(r["id_formacion"] for r in t["formacion_profesional"]) for t in (before, after))
+    assert new == last + 1
 
 
 def test_a_room_with_two_imported_collections_is_on_both_tours(spark, tmp_path):
@@ -103,7 +120,7 @@ def test_a_room_with_two_imported_collections_is_on_both_tours(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines]), encoding="utf-8")
         jobs.load_table(spark, tmp_path / f"{name}.csv", name, tmp_path / "loaded" / name)
 
-    jobs.fold_database(spark, tmp_path / "loaded", tmp_path / "folded")
+    jobs.restore_database(spark, tmp_path / "loaded", tmp_path / "folded")
 
     tour = jobs.collection_itinerary(spark, tmp_path / "folded")
     assert tour.select("nombre_coleccion", "orden_recorrido_sala").collect() == [
@@ -120,6 +137,7 @@ def test_the_audit_counts_null_repeated_unknown_and_unreadable_entries(run):
         "table_name rule violations",
         empleado_profesional=numbered([employee], False),
         obra=numbered([work], False),
+        idioma=[{"id_idioma": 3}],
     )
     children = ("art_obra", "emp_idi", "formacion_profesional")
     assert [row for row in found if row[0] in children and row[2]] == [
@@ -162,3 +180,24 @@ def test_a_purge_takes_whole_people_and_breaks_no_reference(spark, tmp_path):
             row.get("id_empleado_prof") or row["id_empleado"] for row in records(db.read(name))
         )
         assert sorted(owners) == ([2, 3, 4] if name == "historico_empleado" else [2, 3, 4, 5]), name
+
+
+def test_a_purge_leaves_only_request_ids_in_the_logs(spark, tmp_path):
+    post = {"id_museo": 1, "id_estructura_org": 1, "rol_empleado": "curador"}
+    stint = {**post, "id_empleado": 1, "fecha_inicio": date(2000, 1, 1), "fecha_fin": date(2001, 1, 1)}
+    people = numbered(map(made_up_person, [777, 888, 777]), True, key="id_empleado_prof")
+    source = write_tables(
+        tmp_path / "source",
+        empleado_profesional=people,
+        historico_empleado=numbered([stint], True),
+        estructura=numbered([{"clase": "organizacional", "id_museo": 1}], False, key="id_estructura"),
+        idioma=[{"id_idioma": 3}],
+    )
+    jobs.register_employees(spark, source, tmp_path / "hired")
+    jobs.append_stints(spark, tmp_path / "hired", tmp_path / "employed")
+    jobs.purge_former_staff(spark, tmp_path / "employed", tmp_path / "purged")
+
+    db = Dataset(spark, tmp_path / "purged")
+    everything = str([records(db.read(name)) for name in db.names])
+    assert "888" in everything and "777" not in everything and "curador" not in everything
+    assert jobs.register_employees(spark, tmp_path / "purged", inbox=source).collect() == []

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import one_by_one
+from tests.support.relational import relational_form
 from tests.support.row_rules import pending, pick, stored
 from tests.support.tables import (
     assert_same_rows,
@@ -149,7 +150,8 @@ def test_children_are_written_for_accepted_requests_only(spark, source, output):
     employees = expected_rows("register_employees", source)
     owners = [row["id_empleado_prof"] for row in employees for _ in range(row["n_formaciones"])]
     degrees = db.read("formacion_profesional").select("id_formacion", "id_empleado_prof")
-    assert sorted(degrees.collect()) == list(enumerate(owners, 1))
+    n_delivered = len(relational_form(read_tables(source))["formacion_profesional"])
+    assert sorted(degrees.collect()) == list(enumerate(owners, n_delivered + 1))
     assert db.read("emp_idi").count() == sum(row["n_idiomas"] for row in employees)
 
     works = {r["id_obra"] for r in expected_rows("register_works", source) if not r["reject_code"]}

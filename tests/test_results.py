@@ -23,6 +23,7 @@ SIZE_AWARE = {
     "issue_tickets",
     "merge_room_collections",
     "museum_exchange_groups",
+    "register_assignments",
     "register_events",
     "replay_tour_ranks",
     "reschedule_events",
@@ -35,6 +36,7 @@ SORTED_BY = {
     "artist_sheet": ["id_artista", "nombre_obra"],
     "artwork_sheet": ["id_obra", "fecha_inicio_movimiento"],
     "collection_itinerary": ["orden_recorrido_coleccion", "orden_recorrido_sala"],
+    "collection_itinerary_all_links": ["orden_recorrido_coleccion", "orden_recorrido_sala"],
     "featured_itinerary": ["orden_recomendado"],
     "revenue_by_period": ["id_museo", "periodo"],
     "room_tour": ["id_museo", "id_sala", "orden"],

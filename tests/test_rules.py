@@ -226,7 +226,7 @@ def test_recorded_maintenance_is_judged_by_the_stint_that_it_names(run):
     assert found == [code for *_, code in cases]
 
 
-@pytest.mark.parametrize(("listed", "codes"), [(False, [None, "orphan"]), (True, ["orphan", None])])
+@pytest.mark.parametrize(("listed", "codes"), [(24, [None, "orphan"]), (25, ["orphan", None])])
 def test_employee_rules(run, listed, codes):
     def person(document, awarded=5, languages=(1,)):
         degrees = f'[{{"titulo": "t", "ano": "{may(awarded)}", "especialidad": "e"}}]'
@@ -239,9 +239,9 @@ def test_employee_rules(run, listed, codes):
     found = run(
         jobs.register_employees,
         "reject_code",
-        {"as_of": may(5), "listed_languages": listed},
+        {"as_of": may(5)},
         empleado_profesional=numbered(people, True, key="id_empleado_prof"),
-        idioma=[{"id_idioma": 1}, {"id_idioma": 25}],
+        idioma=[{"id_idioma": 1}, {"id_idioma": listed}],
     )
     assert found == ["future_degree", None, "duplicate_document", "duplicate_key", *codes]
 

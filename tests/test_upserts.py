@@ -1,10 +1,12 @@
 """Tables that are kept current by merging batches into them."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 from tests.support.row_rules import pending, stored
 from tests.support.tables import (
     assert_same_rows,
+    numbered,
     read_tables,
     records,
     run_sql,
@@ -15,7 +17,7 @@ from vitrina import jobs
 from vitrina.equivalent_sql import equivalent_sql
 from vitrina.plans.staff.shifts import upsert_shifts
 from vitrina.plans.tickets.revenue import daily_sales
-from vitrina.schema.tables import WORKER_ID
+from vitrina.schema.tables import WORKER_DETAILS, WORKER_ID
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import Journal
 
@@ -90,3 +92,67 @@ def test_the_roster_takes_the_last_valid_shift_even_if_null(spark, tmp_path):
     assert sorted(entries) == [(july, None, 1), (august, "vesperino", 0)]
     refused = Journal(spark, tmp_path).read("quarantine").select("seq", "reject_code").collect()
     assert dict(refused) == {4: "domain", 5: "orphan", 6: "orphan", 7: "required"}
+
+
+def test_daily_revenue_corrects_waiting_requests_whose_terms_change(spark, tmp_path):
+    def dataset(name, prices):
+        hours = [{"dia": day, "hora_apertura": 0, "hora_cierre": 10**11} for day in range(1, 8)]
+        listed = [
+            {"fecha_inicio": datetime(2020, 1, 1), "tipo_ticket": kind, "precio": Decimal(price)}
+            for kind, price in prices.items()
+        ]
+        asked = [
+            {"seq": n, "id_museo": 1, "tipo_ticket": kind, "fecha_hora_ticket": datetime(2026, 1, n)}
+            for n, kind in enumerate(["adulto", "niño", "tercera edad"], 1)
+        ]
+        museum = {"id_museo": 1, "horario": hours, "tarifas": listed}
+        return write_tables(tmp_path / name, museo=[museum], solicitud_ticket=asked)
+
+    def merged(source):
+        days = jobs.merge_daily_revenue(spark, source, tmp_path / "daily").collect()
+        return {row.fecha.day: (row.n_tickets, row.total_ingresos) for row in days}
+
+    assert merged(dataset("asked", {"adulto": 10, "niño": 4})) == {1: (1, 10), 2: (1, 4)}
+    jobs.issue_tickets(spark, dataset("repriced", {"adulto": 12, "tercera edad": 6}), tmp_path / "sold")
+    for _ in range(2):
+        assert merged(tmp_path / "sold") == {1: (1, 12), 3: (1, 6)}
+
+
+def test_pending_shifts_correct_the_roster_and_reach_guard_coverage(spark, tmp_path):
+    july = date(2025, 7, 1)
+
+    def shift(worker, turno, name=None):
+        # The workers are made up for the test.
+        details = dict(zip(WORKER_DETAILS, [name, "Sol", worker, "vigilancia"])) if name else {}
+        post = {"id_museo": 1, "id_estructura_fisica": 1, "mes_ano": july}
+        return {**post, WORKER_ID: worker, "turno": turno, **details}
+
+    roster = [shift(1, "matutino", "Ana"), shift(1, None, "Ana"), shift(2, None)]
+    asked = [shift(1, "nocturno", "Otra"), shift(2, "vesperino"), shift(2, "vesperino", "Bo")]
+    asked += [shift(3, "matutino", "Cy"), shift(3, None), shift(3, "tarde")]
+    room = {"id_museo": 1, "id_museo_sala": 1, "id_estructura_fisica": 1, "id_sala": 1}
+    source = write_tables(
+        tmp_path / "source",
+        asignacion_mensual=numbered(roster, False) + numbered(asked, True, 11),
+        estructura=numbered([{"clase": "fisica", "id_museo": 1}], False, key="id_estructura"),
+        sala_exposicion=[room],
+        historico_obra_movimiento=numbered([{**room, "fecha_inicio": july}], False),
+    )
+    assert sorted(jobs.register_assignments(spark, source, tmp_path / "next").collect()) == [
+        (11, None, "updated", None),
+        (12, "unknown_worker", None, None),
+        (13, None, "updated", None),
+        (14, None, "inserted", None),
+        (15, None, "updated", "matutino"),
+        (16, "domain", None, None),
+    ]
+    written = Dataset(spark, tmp_path / "next").read("asignacion_mensual")
+    assert sorted(written.select("seq", "turno", "nombre_empleado_mv").collect()) == [
+        (1, "nocturno", "Ana"),
+        (2, "nocturno", "Ana"),
+        (3, "vesperino", "Bo"),
+        (14, None, "Cy"),
+    ]
+    coverage = jobs.guard_coverage(spark, tmp_path / "next").select("turno", "n_unguarded")
+    assert dict(coverage.collect()) == {"matutino": 1, "vesperino": 0, "nocturno": 0}
+    assert jobs.register_assignments(spark, tmp_path / "next", inbox=source).collect() == []

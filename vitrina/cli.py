@@ -17,6 +17,11 @@ from vitrina.session import build_session
 _HELP = {
     "source": "folder of input tables",
     "output": "folder for the job's tables; name the same one again to resume",
+    "old": "folder of the earlier snapshot or dump",
+    "new": "folder of the later snapshot or dump",
+    "changes": "output of diff_snapshots",
+    "earlier": "output of this job for an earlier snapshot of the same dataset",
+    "tables": "comma-separated tables and request logs; default: all",
     "inbox": "folder of newly arrived requests, one <table>.parquet per feed",
     "files_per_batch": "most files in one micro-batch",
     "every": "keep running and look for new files this often, such as '1 minute'",
@@ -62,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     # The functions' own defaults give repeatable results. Someone at the command line means today,
     # and everything that the dataset lists.
-    live_defaults = {"as_of": date.today(), "listed_languages": True, "further_links": True}
+    live_defaults = {"as_of": date.today(), "further_links": True}
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         kind, *_ = typing.get_args(hints[name]) or [hints[name]]

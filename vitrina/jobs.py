@@ -3,6 +3,7 @@
 from vitrina.plans.catalogue.artists import check_artist_lifespan, upsert_artists
 from vitrina.plans.catalogue.itineraries import (
     collection_itinerary,
+    collection_itinerary_all_links,
     current_featured_works,
     featured_itinerary,
     room_tour,
@@ -10,10 +11,12 @@ from vitrina.plans.catalogue.itineraries import (
 from vitrina.plans.catalogue.sheets import artist_sheet, artwork_card, artwork_sheet
 from vitrina.plans.catalogue.work_files import export_work_files, load_work_files
 from vitrina.plans.catalogue.works import check_duplicate_works, find_title_variants, register_works
-from vitrina.plans.database.folding import fold_database
+from vitrina.plans.database.changes import apply_changes, diff_snapshots
+from vitrina.plans.database.compaction import compact_snapshot
 from vitrina.plans.database.importing import import_database
 from vitrina.plans.database.intake_run import run_intake
 from vitrina.plans.database.relational import audit_database, build_database, dump_database
+from vitrina.plans.database.restoring import restore_database
 from vitrina.plans.events.bookings import register_events
 from vitrina.plans.events.calendar import check_event_overlap
 from vitrina.plans.events.rescheduling import reschedule_events
@@ -54,7 +57,9 @@ from vitrina.plans.quality.constraints import (
     check_primary_keys,
     check_required,
 )
+from vitrina.plans.quality.incremental import audit_snapshot
 from vitrina.plans.quality.raw_tables import load_table
+from vitrina.plans.staff.assignments import register_assignments
 from vitrina.plans.staff.degrees import conform_degrees
 from vitrina.plans.staff.employees import register_employees
 from vitrina.plans.staff.guards import guard_coverage
@@ -100,6 +105,7 @@ from vitrina.streaming.tickets import (
 __all__ = [
     "annual_visits",
     "append_stints",
+    "apply_changes",
     "approx_arrival_times",
     "approx_distinct_artists",
     "approx_value_quantiles",
@@ -110,6 +116,7 @@ __all__ = [
     "audit_database",
     "audit_dataset",
     "audit_placement_history",
+    "audit_snapshot",
     "audit_ticket_prices",
     "build_database",
     "chain_placements",
@@ -131,16 +138,18 @@ __all__ = [
     "closure_periods",
     "co_exhibited_artists",
     "collection_itinerary",
+    "collection_itinerary_all_links",
     "compact_ranks",
+    "compact_snapshot",
     "conform_degrees",
     "current_featured_works",
+    "diff_snapshots",
     "dump_database",
     "estimate_work_value",
     "event_ticket_sales",
     "export_work_files",
     "featured_itinerary",
     "find_title_variants",
-    "fold_database",
     "forecast_daily_tickets",
     "guard_coverage",
     "holdings_value_by_year",
@@ -160,6 +169,7 @@ __all__ = [
     "price_timeline",
     "purge_former_staff",
     "reconcile_room_collections",
+    "register_assignments",
     "register_employees",
     "register_events",
     "register_maintenance",
@@ -169,6 +179,7 @@ __all__ = [
     "register_works",
     "replay_tour_ranks",
     "reschedule_events",
+    "restore_database",
     "revenue_by_period",
     "revenue_by_place",
     "revenue_per_open_day",

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from vitrina.functions.dates import parse_clock
 from vitrina.functions.rules import any_of, incomplete, off_domain, too_long
+from vitrina.operators.reach import narrowed
 from vitrina.operators.skew import lookup, stack
 from vitrina.schema.spec import Field, Table
 
@@ -52,10 +53,10 @@ def flag_duplicates(
 
     Adds ``stored_holder`` and ``earlier_holder``, the lowest ``row_id`` among the stored rows and
     among the earlier ``valid`` requests with that key, and ``duplicate`` if there is either. A key
-    with a null part equals no other.
+    with a null part equals no other. Only stored keys that a request may have are shuffled.
     """
     claims = [
-        stored.selectExpr(*key, f"{row_id} AS stored_holder"),
+        narrowed(stored, requests, *key).selectExpr(*key, f"{row_id} AS stored_holder"),
         requests.selectExpr(*key, f"if({valid}, {row_id}, NULL) AS earlier_holder"),
     ]
     holders = (

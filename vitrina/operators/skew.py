@@ -90,6 +90,14 @@ def pad_childless(children: DataFrame, parents: DataFrame, key: str) -> DataFram
     return children.unionByName(childless, allowMissingColumns=True)
 
 
+def repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says. No array grows with more than its root."""
+    step = f"ceil(sqrt({count}))"
+    lots = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence(1, {count}, {step})) _first")
+    copies = f"explode(sequence(_first, least(_first + {step} - 1, {count}))) AS _copy"
+    return lots.selectExpr("*", copies).drop("_first", "_copy")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The union of ``frames`` by column name, with nulls where one of them lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

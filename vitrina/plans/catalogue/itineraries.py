@@ -74,6 +74,17 @@ def collection_itinerary(
     )
 
 
+def collection_itinerary_all_links(
+    spark: SparkSession, source: Source, search: str | None = "arte"
+) -> DataFrame:
+    """The tour of collections and every room linked to them, so a room may be on several tours.
+
+    ``search`` works as in ``collection_itinerary``. A link repeated with another position gives
+    another row.
+    """
+    return collection_itinerary(spark, source, search, further_links=True)
+
+
 def room_tour(
     spark: SparkSession, source: Source, museum_id: int | None = None, room_id: int | None = None
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Sheets and cards that describe artists and works, from stored rows."""
+"""Sheets and cards that describe artists and works, from stored rows.
+
+Asked for one artist, title or work, they find its works first and look everything else up by key.
+On a compacted or restored snapshot that reads a few row groups of each table.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import plain_integer, spaced
+from vitrina.operators.reach import narrowed
 from vitrina.operators.skew import pad_childless
 from vitrina.plans.catalogue import names
 from vitrina.plans.views import COLLECTION, ROOM, authorships, on_show, only
+from vitrina.schema.layouts import ARTIST_INDEX
 from vitrina.schema.tables import EMPLOYEES, PLACEMENTS, STINTS, WORKS
 from vitrina.sources.dataset import Dataset, Source
+from vitrina.sources.scratch import checkpoint
 
 _COLLECTION_IN_MUSEUM = ["id_museo_coleccion", "id_coleccion"]
 
@@ -21,11 +28,16 @@ def artist_sheet(spark: SparkSession, source: Source, artist_id: int | None = No
     A work that is not on show stays, with nulls there.
     """
     db = Dataset(spark, source)
-    works = only(authorships(db.stored(WORKS)), id_artista=artist_id)
-    whereabouts = (
-        _placements_of(works, on_show(db), few=artist_id is not None)
-        .join(names.museums(db), "id_museo_sala", "left")
-        .join(names.collections(db), _COLLECTION_IN_MUSEUM, "left")
+    works = db.stored(WORKS)
+    if artist_id is not None and db.has(ARTIST_INDEX):
+        works = narrowed(works, only(db.read(ARTIST_INDEX), id_artista=artist_id), "id_obra")
+    works = only(authorships(works), id_artista=artist_id)
+    whereabouts = _placements_of(
+        works,
+        on_show(db),
+        (names.museums(db), ["id_museo_sala"]),
+        (names.collections(db), _COLLECTION_IN_MUSEUM),
+        few=artist_id is not None,
     )
     return (
         works.join(whereabouts, "id_obra")
@@ -57,12 +69,14 @@ def artwork_sheet(spark: SparkSession, source: Source, title: str | None = None)
     db = Dataset(spark, source)
     works = only(db.stored(WORKS), nombre_obra=title)
     stint = ["id_empleado", "id_museo_empleado", "fecha_inicio_empleado"]
-    provenance = (
-        _placements_of(works, db.stored(PLACEMENTS), few=title is not None)
-        .join(names.museums(db), "id_museo_sala", "left")
-        .join(names.rooms(db), ["id_museo_sala", "id_sala"], "left")
-        .join(names.collections(db), _COLLECTION_IN_MUSEUM, "left")
-        .join(_keepers(db), stint, "left")
+    provenance = _placements_of(
+        works,
+        db.stored(PLACEMENTS),
+        (names.museums(db), ["id_museo_sala"]),
+        (names.rooms(db), ["id_museo_sala", "id_sala"]),
+        (names.collections(db), _COLLECTION_IN_MUSEUM),
+        (_keepers(db), stint),
+        few=title is not None,
     )
     return (
         authorships(works, keep_anonymous=True)
@@ -95,12 +109,14 @@ def artwork_card(spark: SparkSession, source: Source, work_id: int | None = None
     """A card per work and artist: year, technique, current value and where the work hangs."""
     db = Dataset(spark, source)
     works = only(db.stored(WORKS), id_obra=work_id)
-    whereabouts = (
-        _placements_of(works, on_show(db), few=work_id is not None)
-        .join(names.museums(db), "id_museo_sala", "left")
-        .join(names.spaces(db), ["id_museo_sala", "id_estructura_fisica"], "left")
-        .join(names.rooms(db), ROOM, "left")
-        .join(names.collections(db), COLLECTION, "left")
+    whereabouts = _placements_of(
+        works,
+        on_show(db),
+        (names.museums(db), ["id_museo_sala"]),
+        (names.spaces(db), ["id_museo_sala", "id_estructura_fisica"]),
+        (names.rooms(db), ROOM),
+        (names.collections(db), COLLECTION),
+        few=work_id is not None,
     )
     cards = authorships(works).join(whereabouts, "id_obra")
     return cards.select(
@@ -118,14 +134,21 @@ def artwork_card(spark: SparkSession, source: Source, work_id: int | None = None
     )
 
 
-def _placements_of(works: DataFrame, placements: DataFrame, few: bool) -> DataFrame:
+def _placements_of(
+    works: DataFrame, placements: DataFrame, *named: tuple[DataFrame, list[str]], few: bool
+) -> DataFrame:
     """Placements to join to ``works``, with a blank one for each work that has none.
 
-    Names are looked up on these narrow rows, so the works' long texts are shuffled only once.
+    Each of the ``named`` tables is joined to these narrow rows on its key, so the works' long texts
+    are shuffled only once.
     """
     if few:
-        placements = placements.join(works, "id_obra", "left_semi")
-    return pad_childless(placements, works, "id_obra")
+        placements = narrowed(placements, works, "id_obra").join(works, "id_obra", "left_semi")
+        placements = checkpoint(placements)
+    rows = pad_childless(placements, works, "id_obra")
+    for table, key in named:
+        rows = rows.join(narrowed(table, placements, key[0]) if few else table, key, "left")
+    return rows
 
 
 def _keepers(db: Dataset) -> DataFrame:

@@ -10,6 +10,7 @@ from vitrina.functions.text import folded
 from vitrina.operators.constraints import flag_duplicates
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.plans.views import artist_links
+from vitrina.schema.layouts import ARTIST_INDEX
 from vitrina.schema.tables import WORKS
 from vitrina.sources.dataset import Dataset, Source
 from vitrina.sources.scratch import checkpoint
@@ -76,7 +77,10 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
         .selectExpr(*WORKS.columns, "reject_code", _DUPLICATE_OF)
     )
     accepted = as_stored(verdicts, WORKS)
-    return Outcome(verdicts, {WORKS.name: accepted, "art_obra": artist_links(accepted)})
+    tables = {WORKS.name: accepted, "art_obra": artist_links(accepted)}
+    if db.has(ARTIST_INDEX):
+        tables[ARTIST_INDEX] = tables["art_obra"]
+    return Outcome(verdicts, tables)
 
 
 REGISTER_WORKS = Job("register_works", WORKS, _decide)

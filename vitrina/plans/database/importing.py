@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,19 @@ from vitrina.schema.spec import ForeignKey, Table
 from vitrina.sources import files
 from vitrina.sources.dataset import Dataset, verify
 from vitrina.sources.parallel import map_concurrently
+from vitrina.sources.parts import Parts
 from vitrina.sources.scratch import checkpoint, checkpoint_counting, output_folder
-from vitrina.sources.snapshot import Parts, Snapshot, Tables, find_snapshot, publish
+from vitrina.sources.snapshot import Snapshot, Tables, find_snapshot, publish
 
 Reader = Callable[[str], DataFrame]
 
 # Only a dump has a table of places; a dataset keeps them inside its museums.
 _SIGN_OF_DUMP = "lugar"
+# A dump may name these columns of the two trees as the table ``estructura`` does.
+_ALIASES = {
+    "estructura_organizacional": {"id_estructura_org": "id_estructura"},
+    "estructura_fisica": {"id_estructura_fisica": "id_estructura", "tipo_estructura": "tipo"},
+}
 
 
 def import_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -43,10 +50,7 @@ def import_database(spark: SparkSession, source: str, output: str | None = None)
     """
     origin = {"source": files.existing(spark, source)}
     folder = output_folder(spark, output, "import_database")
-    if _parts_in_dump(spark, source, _SIGN_OF_DUMP):
-        read = dump_reader(spark, source)
-    else:
-        read = relational_form(Dataset(spark, source, verify=True)).get
+    read = relational_reader(spark, source)
     done: dict[str, Snapshot] = {}
 
     def load(name: str) -> Snapshot:
@@ -75,24 +79,40 @@ def import_database(spark: SparkSession, source: str, output: str | None = None)
     return stack(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
+def relational_reader(spark: SparkSession, source: str) -> Reader:
+    """A function that reads the 26 tables of a dump, or unfolds them from a dataset."""
+    if _parts_in_dump(spark, source, _SIGN_OF_DUMP):
+        return dump_reader(spark, source)
+    return relational_form(Dataset(spark, source, verify=True)).__getitem__
+
+
 def dump_reader(spark: SparkSession, folder: str) -> Reader:
     """A function that reads a dump's tables by name, under their declared schemas.
 
     A dump is the output of ``dump_database``, ``build_database`` or ``import_database``, or a
     folder with each table as ``<table>.parquet`` or as an output of ``load_table`` named after it.
-    A table that it lacks is empty.
+    A table that it lacks is empty. Both trees' ids may be called ``id_estructura``, and a space's
+    kind ``tipo``.
     """
 
     def read(name: str) -> DataFrame:
         table = RELATIONAL_TABLES[name]
         parts = _parts_in_dump(spark, folder, name) or Parts(table.schema, ())
+        spelt = _as_spelt_in(spark, parts, table) if name in _ALIASES else table
         if parts.delivered:
-            verify(spark, table, *parts.delivered)
-        return parts.read(spark).select(*table.columns)
+            verify(spark, spelt, *parts.delivered)
+        return replace(parts, schema=spelt.schema).read(spark).toDF(*table.columns)
 
     return read
 
 
+def _as_spelt_in(spark: SparkSession, parts: Parts, table: Table) -> Table:
+    found = spark.read.parquet(*parts.paths).columns if parts.paths else []
+    names = {name: alias for name, alias in _ALIASES[table.name].items() if alias in found}
+    fields = (replace(field, name=names.get(field.name, field.name)) for field in table.fields)
+    return replace(table, fields=tuple(fields))
+
+
 def _parts_in_dump(spark: SparkSession, folder: str, name: str) -> Parts | None:
     if published := find_snapshot(spark, folder) or find_snapshot(spark, f"{folder}/{name}"):
         return published.tables.get(name)

@@ -9,7 +9,7 @@ from vitrina.operators.constraints import count_violations
 from vitrina.operators.running import with_serial
 from vitrina.operators.skew import stack
 from vitrina.plans.catalogue.artists import artist_versions, latest_versions
-from vitrina.plans.staff.degrees import degree_entries, degree_rows, with_degrees
+from vitrina.plans.staff.degrees import degree_rows, stored_degrees, with_degrees
 from vitrina.plans.views import artist_links, language_links, languages, room_links
 from vitrina.schema import tables
 from vitrina.schema.relational import RELATIONAL_TABLES, WORKERS
@@ -18,6 +18,9 @@ from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.scratch import output_folder
 from vitrina.sources.snapshot import Snapshot, Tables, publish
 
+# A restored dataset keeps its places with their ids, and which of them each museum is in.
+PLACES, MUSEUM_PLACES = "restored_lugar", "restored_museo_lugar"
+
 
 def build_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the 22 relational tables that the twelve unfold into, and return their row counts.
@@ -35,7 +38,7 @@ def dump_database(spark: SparkSession, source: str, output: str | None = None) -
     """Write all 26 relational tables exactly as they are stored, and return their row counts.
 
     Unlike ``build_database``, this keeps every list entry, and covers languages, historical notes,
-    the roster with its workers, and every link of a room. ``fold_database`` is its inverse.
+    the roster with its workers, and every link of a room. ``restore_database`` is its inverse.
     """
     db = Dataset(spark, source, verify=True)
     folder = output_folder(spark, output, "dump_database")
@@ -105,21 +108,31 @@ def normalised(db: Dataset) -> Tables:
     return {name: rows.select(*RELATIONAL_TABLES[name].columns) for name, rows in database.items()}
 
 
-def _museums(db: Dataset) -> Tables:
-    museums = db.stored(tables.MUSEUMS).withColumn("place", F.struct("pais", "ciudad"))
+def _places(db: Dataset) -> tuple[DataFrame, DataFrame]:
+    """The cities and countries, and the museums with their ``id_lugar``."""
+    museums = db.stored(tables.MUSEUMS)
+    if db.has(PLACES):
+        return db.read(PLACES), museums.join(db.read(MUSEUM_PLACES), "id_museo", "left")
+    museums = museums.withColumn("place", F.struct("pais", "ciudad"))
     country = "struct(pais, string(NULL) AS ciudad)"
     places = museums.selectExpr(f"explode(array(place, {country})) AS place").distinct()
     places = places.where("coalesce(place.pais, place.ciudad) IS NOT NULL")
     places = with_serial(places, ["place"], "id_lugar").select("id_lugar", "place", "place.*")
     countries = places.where("ciudad IS NULL").selectExpr("pais", "id_lugar AS id_jerarquia")
+    numbered = places.join(countries, "pais", "left").selectExpr(
+        "id_lugar",
+        "coalesce(ciudad, pais) AS nombre_lugar",
+        "if(ciudad IS NULL, 'pais', 'ciudad') AS tipo",
+        "nullif(id_jerarquia, id_lugar) AS id_jerarquia",
+    )
+    return numbered, museums.join(places, "place")
+
+
+def _museums(db: Dataset) -> Tables:
+    museums, (places, placed_museums) = db.stored(tables.MUSEUMS), _places(db)
     return {
-        "lugar": places.join(countries, "pais", "left").selectExpr(
-            "id_lugar",
-            "coalesce(ciudad, pais) AS nombre_lugar",
-            "if(ciudad IS NULL, 'pais', 'ciudad') AS tipo",
-            "nullif(id_jerarquia, id_lugar) AS id_jerarquia",
-        ),
-        "museo": museums.join(places, "place"),
+        "lugar": places,
+        "museo": placed_museums,
         "horario": _children(museums, "horario", "id_museo"),
         "tipo_ticket_historico": _children(museums, "tarifas", "id_museo"),
         "ticket": db.stored(tables.TICKETS),
@@ -149,14 +162,11 @@ def _structure(db: Dataset) -> Tables:
 def _staff(db: Dataset) -> Tables:
     employees, roster = db.stored(tables.EMPLOYEES), db.stored(tables.ASSIGNMENTS)
     workers = roster.dropna(how="all", subset=list(tables.WORKER_DETAILS))
-    degrees = degree_entries(employees).select("id_empleado_prof", "entry_no", "entry.*")
     return {
         "empleado_profesional": employees,
         "idioma": languages(db),
         "emp_idi": employees.withColumn("id_idioma", F.explode("idiomas")),
-        "formacion_profesional": with_serial(
-            degrees, ["id_empleado_prof", "entry_no"], "id_formacion"
-        ),
+        "formacion_profesional": stored_degrees(db),
         "historico_empleado": db.stored(tables.STINTS),
         WORKERS.name: workers.select(*WORKERS.columns).distinct(),
         "asignacion_mensual": roster,

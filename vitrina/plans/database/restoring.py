@@ -10,35 +10,43 @@ from pyspark.sql import functions as F
 from vitrina.operators.running import with_serial
 from vitrina.operators.skew import lookup, stack, unmatched
 from vitrina.plans.database.importing import Reader, dump_reader
-from vitrina.plans.database.relational import row_counts, unattached
+from vitrina.plans.database.relational import MUSEUM_PLACES, PLACES, row_counts, unattached
 from vitrina.schema import tables
-from vitrina.schema.relational import ARTISTS, COLLECTION_ROOMS, ROSTER, WORKERS
+from vitrina.schema.layouts import ARTIST_INDEX, LAYOUTS
+from vitrina.schema.relational import ARTISTS, COLLECTION_ROOMS, DEGREES, ROSTER, WORKERS
 from vitrina.schema.spec import Table
+from vitrina.sources import files
+from vitrina.sources.parts import Parts
 from vitrina.sources.scratch import output_folder
-from vitrina.sources.snapshot import Parts, Tables, publish
+from vitrina.sources.snapshot import Tables, publish
 
+# Restored rows get arrival numbers far below zero, which no later request can repeat.
+_FIRST_SEQ = -(2**62)
 
-def fold_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Fold a dump with sound keys into a dataset that all jobs read, and return its row counts.
 
-    Pass an unchecked dump through ``import_database`` first. All rows become stored ones. The link
-    table ``col_sal`` is kept whole, and so are artists without works and workers without shifts.
-    Places are kept as the city and country of their museums.
+def restore_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Turn a consistent dump into a snapshot that all jobs read, and return its row counts.
+
+    Pass an unchecked dump through ``import_database`` first. All rows become stored ones. What a
+    dataset's rows cannot hold is kept in tables beside them, which later runs carry along: places
+    and degrees with their ids, all room links, artists without works and workers without shifts.
+    ``dump_database`` therefore gives every row back with all its values.
     """
     read = dump_reader(spark, source)
     snapshot = publish(
         spark,
-        output_folder(spark, output, "fold_database"),
+        output_folder(spark, output, "restore_database"),
         lambda: _folded(read),
         carried=[(tables.TICKET_REQUESTS.name, Parts(tables.TICKET_REQUESTS.schema, ()))],
-        parameters={"source": str(source)},
+        parameters={"source": files.existing(spark, source)},
+        layouts=LAYOUTS,
     )
     return row_counts(snapshot)
 
 
 def _folded(read: Reader) -> Tables:
     def in_sequence(table: Table) -> DataFrame:
-        return with_serial(read(table.name), table.key[::-1], "seq")
+        return with_serial(read(table.name), table.key[::-1], "seq", after=_FIRST_SEQ)
 
     credits = read("artista").join(read("art_obra"), "id_artista")
     roster = lookup(in_sequence(tables.ASSIGNMENTS), read(WORKERS.name), WORKERS.key)
@@ -72,6 +80,10 @@ def _folded(read: Reader) -> Tables:
     }
     return {
         **stored,
+        PLACES: read("lugar"),
+        MUSEUM_PLACES: read("museo").select("id_museo", "id_lugar"),
+        DEGREES.name: read(DEGREES.name),
+        ARTIST_INDEX: read("art_obra"),
         COLLECTION_ROOMS.name: read(COLLECTION_ROOMS.name),
         unattached(ARTISTS.name): unmatched(read(ARTISTS.name), read("art_obra"), ARTISTS.key),
         unattached(WORKERS.name): unmatched(read(WORKERS.name), read(ROSTER.name), WORKERS.key),

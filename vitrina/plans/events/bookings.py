@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import ACCEPTED, first_failure, incomplete, too_long
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.history import BEFORE_ALL
+from vitrina.operators.reach import narrowed
 from vitrina.operators.replay import next_wave, replay
-from vitrina.operators.running import highest, with_serial
+from vitrina.operators.running import with_serial
 from vitrina.operators.skew import matched
 from vitrina.plans.events.calendar import END, SLOT, START, taken_slots, with_slot, with_taken_by
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
@@ -84,9 +85,9 @@ def _grant(slots: Iterator) -> Iterator[tuple]:
 
 
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
-    stored = db.stored(EVENTS)
+    stored = narrowed(db.stored(EVENTS), requests, "id_museo")
     requests = requests.withColumn("lugar_exposicion", F.lit(None).cast("string"))
-    requests = flag_orphans(requests, EVENTS, db.targets(EVENTS))
+    requests = flag_orphans(requests, EVENTS, db.targets(EVENTS, requests))
     valid = f"NOT ({too_long(EVENTS)} OR {incomplete(EVENTS)} OR orphan)"
     code = first_failure(
         END_BEFORE_START,
@@ -100,7 +101,7 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
         flag_overlaps(requests, stored, valid).select(*EVENTS.columns, code.alias("reject_code")),
         ["seq"],
         "id_evento",
-        after=highest(stored, "id_evento"),
+        after=db.last_id(EVENTS.name),
         where=ACCEPTED,
     )
     return Outcome(verdicts, {EVENTS.name: as_stored(verdicts, EVENTS)})

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.rules import first_failure
+from vitrina.operators.reach import narrowed
 from vitrina.operators.replay import next_wave, replay
 from vitrina.operators.skew import lookup, matched, stack, unmatched
 from vitrina.plans.events.bookings import REGISTER_EVENTS
@@ -31,13 +32,13 @@ def reschedule_events(
     their final dates, and each change with its verdict.
     """
     result = run_job(spark, RESCHEDULE_EVENTS, source, output, inbox)
-    rows = stack([result.written.read(EVENTS.name), result.verdicts()])
+    rows = stack([result.stored(), result.verdicts()])
     return rows.select("seq", *_EVENT, "reject_code", START, END)
 
 
 def _decide(db: Dataset, requests: DataFrame, booked: DataFrame | None) -> Outcome:
     """Events ``booked`` in the same run are in the way like stored ones, but cannot be changed."""
-    stored = db.stored(EVENTS)
+    stored = narrowed(db.stored(EVENTS), requests, "id_museo")
     booked = stored.limit(0) if booked is None else booked.select(*stored.columns)
     targets = stored.groupBy(*_EVENT).agg(F.max("seq").alias("target"))
     changes = checkpoint(with_slot(lookup(requests, targets, _EVENT)))
@@ -144,6 +145,6 @@ RESCHEDULE_EVENTS = Job(
     EVENTS,
     _decide,
     scope="id_evento IS NOT NULL",
-    rewrites=(EVENTS.name,),
+    updates=(START, END),
     follows=REGISTER_EVENTS.name,
 )

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.rules import ACCEPTED, REJECTED, any_of
+from vitrina.schema.layouts import LAYOUTS
 from vitrina.schema.spec import Table
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import unseen
 from vitrina.sources.parallel import map_concurrently
+from vitrina.sources.parts import EVERY_ROW, Parts
+from vitrina.sources.revisions import IS_STORED, revise
 from vitrina.sources.scratch import output_folder
-from vitrina.sources.snapshot import EVERY_ROW, Parts, Snapshot, Tables, publish
+from vitrina.sources.snapshot import Revision, Snapshot, Tables, publish
 
 RUN_REPORT = "run_report"
 
@@ -33,9 +35,9 @@ class Job:
     """A feed of requests and the function that decides them.
 
     ``scope`` tells the job's own requests from others in the same table. What it writes is
-    appended, except to the tables that it ``rewrites``, whose stored rows it replaces. A job that
-    ``follows`` another is also given the requests that this one accepted, or None if it did not
-    run.
+    appended, except to the tables that it ``rewrites`` whole. If it ``updates`` some columns of its
+    feed, its rows of that table replace the stored ones with their ids. A job that ``follows``
+    another is also given the requests that this one accepted, or None if it did not run.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Job:
     decide: Callable[..., Outcome]
     scope: str = EVERY_ROW
     rewrites: tuple[str, ...] = ()
+    updates: tuple[str, ...] = ()
     follows: str | None = None
     parameters: Mapping[str, str] = field(default_factory=dict)
 
@@ -62,20 +65,25 @@ class Job:
 
 @dataclass(frozen=True)
 class Result:
-    """What one job wrote in one run, as read back."""
+    """What one job has ``written`` in one run, and the ``snapshot`` that the run published."""
 
     job: Job
     written: Snapshot
+    snapshot: Snapshot
 
     def verdicts(self) -> DataFrame:
         """Every request with its ``reject_code``."""
         accepted = self.written.read(self.job.accepted)
         return accepted.unionByName(self.written.read(self.job.quarantine))
 
+    def stored(self) -> DataFrame:
+        """The stored rows of the feed's table after the run."""
+        return self.snapshot.read(self.job.feed.name).where(IS_STORED)
+
     def merged(self, *changed: str) -> DataFrame:
         """The new feed table, and the rejected requests with the ``changed`` columns blank."""
         rejected = self.written.read(self.job.quarantine).drop(*changed)
-        return self.written.read(self.job.feed.name).unionByName(rejected, allowMissingColumns=True)
+        return self.stored().unionByName(rejected, allowMissingColumns=True)
 
 
 def as_stored(verdicts: DataFrame, table: Table) -> DataFrame:
@@ -101,25 +109,35 @@ def run_jobs(
     db = Dataset(spark, source, inbox=inbox, verify=True)
     origin = {"source": db.folder, "inbox": db.inbox or ""}
 
-    def run(job: Job, earlier: DataFrame | None = None) -> list[Result]:
-        folder, parameters = f"{output}/{job.name}", {**origin, **job.parameters}
-        written = publish(spark, folder, lambda: _decide(db, job, earlier), parameters=parameters)
-        results = [Result(job, written)]
+    def run(job: Job, earlier: DataFrame | None = None) -> list[tuple[Job, Snapshot]]:
+        written = publish(
+            spark,
+            f"{output}/{job.name}",
+            lambda: _decide(db, job, earlier),
+            parameters={**origin, **job.parameters},
+            layouts=LAYOUTS,
+        )
+        chain = [(job, written)]
         for follower in (other for other in jobs if other.follows == job.name):
-            results += run(follower, written.read(job.accepted))
-        return results
+            chain += run(follower, written.read(job.accepted))
+        return chain
 
     names = [job.name for job in jobs]
     chains = map_concurrently(spark, run, [job for job in jobs if job.follows not in names])
-    results = [result for chain in chains for result in chain]
+    runs = [each for chain in chains for each in chain]
 
-    carried = [(name, _outlasting(db, name, jobs)) for name in db.names if name != RUN_REPORT]
-    carried += [table for result in results for table in result.written.tables.items()]
-    parameters = {**origin, "jobs": ",".join(names)}
+    carried = [(name, _outlasting(db, name, runs)) for name in db.names if name != RUN_REPORT]
+    for _, written in runs:
+        carried += [(name, replace(parts, replaces=())) for name, parts in written.tables.items()]
     snapshot = publish(
-        spark, output, lambda: _still_waiting(db, jobs), carried=carried, parameters=parameters
+        spark,
+        output,
+        lambda: _still_waiting(db, runs),
+        carried=carried,
+        parameters={**origin, "jobs": ",".join(names)},
+        layouts=LAYOUTS,
     )
-    return snapshot, results
+    return snapshot, [Result(job, written, snapshot) for job, written in runs]
 
 
 def decided_before(db: Dataset, job: Job) -> DataFrame | None:
@@ -129,7 +147,7 @@ def decided_before(db: Dataset, job: Job) -> DataFrame | None:
     return db.read(job.accepted).unionByName(db.read(job.quarantine))
 
 
-def _decide(db: Dataset, job: Job, earlier: DataFrame | None) -> Tables:
+def _decide(db: Dataset, job: Job, earlier: DataFrame | None) -> dict[str, DataFrame | Revision]:
     requests = db.pending(job.feed).where(job.scope)
     if (decided := decided_before(db, job)) is not None:
         requests = unseen(requests, decided, job.feed.row_id)
@@ -138,27 +156,41 @@ def _decide(db: Dataset, job: Job, earlier: DataFrame | None) -> Tables:
     report = outcome.verdicts.groupBy(
         F.lit(job.name).alias("job"), F.coalesce("reject_code", F.lit("accepted")).alias("outcome")
     ).agg(F.count("*").alias("n_requests"))
-    return {
+    tables = {
         **outcome.tables,
         job.accepted: outcome.verdicts.where(ACCEPTED),
         job.quarantine: outcome.verdicts.where(REJECTED),
         RUN_REPORT: report,
     }
-
-
-def _outlasting(db: Dataset, name: str, jobs: Sequence[Job]) -> Parts:
-    """The table without the requests that the ``jobs`` decide and the rows that they rewrite."""
-    gone = [job.is_request for job in jobs if job.feed.name == name]
-    for job in (job for job in jobs if name in job.rewrites):
-        others_wait = job.feed.name == name and job.scope != EVERY_ROW
-        gone.append("NOT pendiente" if others_wait else EVERY_ROW)
-    return reduce(Parts.without, gone, db.parts(name))
-
-
-def _still_waiting(db: Dataset, jobs: Sequence[Job]) -> Tables:
-    """The inbox's rows that none of the ``jobs`` decides. The snapshot keeps a copy of them."""
-    return {
-        name: rows.where(f"NOT {any_of(job.is_request for job in jobs if job.feed.name == name)}")
-        for name in db.names
-        if (rows := db.arrivals(name)) is not None
-    }
+    if job.updates:
+        name = job.feed.name
+        tables[name] = revise(db.parts(name), job.feed, tables[name], job.updates)
+    return tables
+
+
+def _outlasting(db: Dataset, name: str, runs: Sequence[tuple[Job, Snapshot]]) -> Parts:
+    """The table without the requests that the jobs decided and the rows that they wrote anew."""
+    has_grown = any(name in written.tables for _, written in runs)
+    parts = db.measured_parts(name) if has_grown else db.parts(name)
+    for job, written in runs:
+        if name in job.rewrites:
+            parts = parts.without(EVERY_ROW)
+        if name == job.feed.name:
+            parts = parts.without(job.is_request)
+        if name == job.feed.name and job.updates:
+            replaced = written.tables[name].replaces
+            # Those files stay listed only for the sake of another job's requests.
+            gone = EVERY_ROW if job.scope == EVERY_ROW else IS_STORED
+            parts = parts.naming(db.spark, replaced).without(gone, replaced)
+    return parts
+
+
+def _still_waiting(db: Dataset, runs: Sequence[tuple[Job, Snapshot]]) -> Tables:
+    """The inbox's rows that none of the jobs decided or wrote. The snapshot keeps a copy of them."""
+    waiting = {name: rows for name in db.names if (rows := db.arrivals(name)) is not None}
+    for job, written in (run for run in runs if run[0].feed.name in waiting):
+        name = job.feed.name
+        waiting[name] = waiting[name].where(f"NOT {any_of([job.is_request])}")
+        if job.updates:
+            waiting[name] = waiting[name].join(written.read(name), job.feed.row_id, "left_anti")
+    return {name: rows for name, rows in waiting.items() if not rows.isEmpty()}

@@ -84,9 +84,8 @@ def museum_scorecard(spark: SparkSession, source: Source, year: int = REPORT_YEA
 
 
 def _visits(db: Dataset, year: int | None) -> DataFrame:
-    tickets = db.stored(TICKETS).selectExpr(
-        "id_museo", "fecha_hora_ticket AS fecha", "1L AS visits", "precio"
-    )
+    tickets = db.stored(TICKETS) if year is None else db.stored_in_year(TICKETS, year)
+    tickets = tickets.selectExpr("id_museo", "fecha_hora_ticket AS fecha", "1L AS visits", "precio")
     events = db.stored(EVENTS).selectExpr(
         "id_museo", "fecha_inicio_evento AS fecha", "cantidad_asistentes AS visits"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.rules import any_of, first_failure
 from vitrina.operators.history import latest_starts
-from vitrina.operators.running import highest, running, with_previous, with_serial
+from vitrina.operators.running import running, with_previous, with_serial
 from vitrina.operators.skew import lookup, stack
 from vitrina.plans.views import FEATURED, ROOM, on_show
 from vitrina.schema.tables import PLACEMENTS
@@ -67,7 +67,7 @@ def assign_keys(spark: SparkSession, source: Source) -> DataFrame:
     requests = db.pending(PLACEMENTS).selectExpr(
         "seq", PLACEMENT_ID, f"{PLACEMENT_ID} IS NULL AS assigned"
     )
-    last_id = highest(db.stored(PLACEMENTS), PLACEMENT_ID)
+    last_id = db.last_id(PLACEMENTS.name)
     numbered = with_serial(requests.where("assigned"), ["seq"], PLACEMENT_ID, after=last_id)
     return numbered.unionByName(requests.where("NOT assigned"))
 

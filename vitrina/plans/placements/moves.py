@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import any_of, first_failure, incomplete, off_domain, too_long
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.history import extend_history, flag_back_dated
-from vitrina.operators.running import highest, with_serial
-from vitrina.operators.skew import broadcast_if_few, lookup, stack
+from vitrina.operators.reach import narrowed, split_by_reach
+from vitrina.operators.running import with_serial
+from vitrina.operators.skew import stack
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.plans.placements.checks import OWN_DATE_RULES, PLACEMENT_ID
 from vitrina.plans.placements.featured import HOLDS_ROOM, MOVE, admit_moves, blocked_claims
-from vitrina.plans.placements.ranks import MUSEUM
+from vitrina.plans.placements.ranks import MUSEUM, RANK
 from vitrina.plans.placements.tours import reranked
-from vitrina.plans.views import ROOM
 from vitrina.schema.tables import PLACEMENTS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.scratch import checkpoint
@@ -92,27 +92,22 @@ def apply_moves(verdicts: DataFrame, history: DataFrame) -> DataFrame:
     return reranked(merged, history, accepted)
 
 
-def split_by_reach(history: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The placements that share a work or tour with a request or hold its room, and all others.
+def _within_reach(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """The placements that share a tour or work with a request or hold its room, and few others.
 
-    Only the former matter to the requests or can change. Unless the requests are too many to
-    broadcast, the latter are not shuffled.
+    No other placement matters to the requests or can change.
     """
-    n_requests = requests.count()
-    shared = {"same_work": ["id_obra"], "same_room": ROOM, "same_tour": [MUSEUM]}
-    for flag, key in shared.items():
-        asked = requests.selectExpr(*key, f"true AS {flag}").distinct()
-        history = lookup(history, broadcast_if_few(asked, n_requests), key)
-    is_near = any_of(["same_work", "same_tour", f"same_room AND {HOLDS_ROOM}"])
-    near, far = (history.where(each).drop(*shared) for each in (is_near, f"NOT {is_near}"))
-    return checkpoint(near), far
+    same_tour, others = split_by_reach(history, requests, MUSEUM)
+    same_work, others = split_by_reach(others, requests, "id_obra")
+    same_room = narrowed(others.where(HOLDS_ROOM), requests, "id_sala")
+    return checkpoint(stack([same_tour, same_work, same_room]))
 
 
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
-    history = db.stored(PLACEMENTS)
-    near, far = split_by_reach(history, requests)
-    verdicts = judge_moves(requests, near, db.targets(PLACEMENTS), highest(history, PLACEMENT_ID))
-    return Outcome(verdicts, {PLACEMENTS.name: apply_moves(verdicts, near).unionByName(far)})
+    near = _within_reach(db.stored(PLACEMENTS), requests)
+    targets = db.targets(PLACEMENTS, requests)
+    verdicts = judge_moves(requests, near, targets, db.last_id(PLACEMENTS.name))
+    return Outcome(verdicts, {PLACEMENTS.name: apply_moves(verdicts, near)})
 
 
-REGISTER_PLACEMENTS = Job("register_placements", PLACEMENTS, _decide, rewrites=(PLACEMENTS.name,))
+REGISTER_PLACEMENTS = Job("register_placements", PLACEMENTS, _decide, updates=("fecha_fin", RANK))

@@ -74,6 +74,30 @@ def degree_rows(employees: DataFrame, last_id: int = 0) -> DataFrame:
     return numbered.select(*DEGREES.columns)
 
 
+def stored_degrees(db: Dataset) -> DataFrame:
+    """A row for each entry of the stored employees, with an id that no later run changes.
+
+    Ids that a job has drawn or restored are in ``formacion_profesional``. The degrees that came
+    inside delivered employees count from 1, in employee and list order.
+    """
+    if not db.has(DEGREES.name):
+        return _counted_from_one(db.stored(EMPLOYEES))
+    numbered = db.read(DEGREES.name)
+    others = db.stored(EMPLOYEES).join(numbered, _OWNER, "left_anti")
+    return numbered.unionByName(_counted_from_one(others))
+
+
+def last_degree_id(db: Dataset) -> int:
+    """The highest id among the ``stored_degrees``, or 0."""
+    drawn = db.last_id(DEGREES.name) if db.has(DEGREES.name) else 0
+    return drawn or degree_entries(db.stored(EMPLOYEES)).count()
+
+
+def _counted_from_one(employees: DataFrame) -> DataFrame:
+    entries = degree_entries(employees).select(_OWNER, "entry_no", *_ENTRY.columns)
+    return with_serial(entries, [_OWNER, "entry_no"], "id_formacion").select(*DEGREES.columns)
+
+
 def _in_array(text: Column, closing: str) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(closing))
     return F.from_json(wrapped, "array<array<string>>", _STRICT_JSON)

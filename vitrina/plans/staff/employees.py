@@ -17,12 +17,16 @@ from vitrina.functions.rules import (
     too_long,
 )
 from vitrina.operators.constraints import flag_duplicates
-from vitrina.operators.running import highest
 from vitrina.operators.skew import matched
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
-from vitrina.plans.staff.degrees import DECLARED_RULES, UNREADABLE_DATE, degree_rows, with_degrees
+from vitrina.plans.staff.degrees import (
+    DECLARED_RULES,
+    UNREADABLE_DATE,
+    degree_rows,
+    last_degree_id,
+    with_degrees,
+)
 from vitrina.plans.views import language_links, languages
-from vitrina.schema.domains import LANGUAGE_CODES
 from vitrina.schema.relational import DEGREES
 from vitrina.schema.tables import EMPLOYEES
 from vitrina.sources.dataset import Dataset
@@ -37,17 +41,15 @@ def register_employees(
     output: str | None = None,
     inbox: str | None = None,
     as_of: date = INTAKE_DATE,
-    listed_languages: bool = False,
 ) -> DataFrame:
     """Split pending employees into an employee, language links and degrees, all or nothing.
 
     One bad language or degree, such as a degree awarded after ``as_of``, rejects the whole request,
-    and the first valid request for an identity document wins. The known languages are the codes 1
-    to 24, or with ``listed_languages`` those of the table ``idioma``. Returns each request's
-    verdict with the number of languages and degrees stored.
+    and the first valid request for an identity document wins. The known languages are those of the
+    table ``idioma``, or the codes 1 to 24 in a dataset without it. Returns each request's verdict
+    with the number of languages and degrees stored.
     """
-    job = employee_intake(as_of, listed_languages)
-    verdicts = run_job(spark, job, source, output, inbox).verdicts()
+    verdicts = run_job(spark, employee_intake(as_of), source, output, inbox).verdicts()
     return verdicts.selectExpr(
         _ID,
         "reject_code",
@@ -56,16 +58,13 @@ def register_employees(
     )
 
 
-def employee_intake(as_of: date, listed_languages: bool = False) -> Job:
-    decide = partial(_decide, as_of=as_of, listed_languages=listed_languages)
-    parameters = {"as_of": as_of.isoformat(), "listed_languages": str(listed_languages)}
-    return Job("register_employees", EMPLOYEES, decide, parameters=parameters)
+def employee_intake(as_of: date) -> Job:
+    decide = partial(_decide, as_of=as_of)
+    return Job("register_employees", EMPLOYEES, decide, parameters={"as_of": as_of.isoformat()})
 
 
-def _with_known_languages(requests: DataFrame, db: Dataset, listed: bool) -> DataFrame:
-    """Add ``known``, a list that holds at least those of a request's languages that exist."""
-    if not listed:
-        return requests.withColumn("known", F.lit(list(LANGUAGE_CODES)))
+def _with_known_languages(requests: DataFrame, db: Dataset) -> DataFrame:
+    """Add ``known``, the list of those of a request's languages that exist."""
     links = matched(language_links(requests), languages(db), ["id_idioma"])
     return requests.join(
         links.groupBy(_ID).agg(F.collect_set("id_idioma").alias("known")), _ID, "left"
@@ -92,18 +91,17 @@ def _own_fault(as_of: date) -> Column:
     )
 
 
-def _decide(db: Dataset, requests: DataFrame, as_of: date, listed_languages: bool) -> Outcome:
+def _decide(db: Dataset, requests: DataFrame, as_of: date) -> Outcome:
     stored = db.stored(EMPLOYEES)
-    requests = _with_known_languages(requests, db, listed_languages)
-    parsed = with_degrees(requests).withColumn("fault", _own_fault(as_of))
+    requests = _with_known_languages(requests, db)
+    parsed = checkpoint(with_degrees(requests).withColumn("fault", _own_fault(as_of)))
     flagged = flag_duplicates(parsed, stored, ["doc_identidad"], _ID, valid="fault IS NULL")
     code = "if(duplicate, 'duplicate_document', fault) AS reject_code"
     verdicts = checkpoint(flagged.selectExpr(*EMPLOYEES.columns, "degrees", code))
 
-    last_id = highest(db.read(DEGREES.name), "id_formacion") if DEGREES.name in db.names else 0
     tables = {
         EMPLOYEES.name: as_stored(verdicts, EMPLOYEES),
         "emp_idi": language_links(verdicts.where(ACCEPTED)),
-        DEGREES.name: degree_rows(verdicts.where(ACCEPTED), last_id),
+        DEGREES.name: degree_rows(verdicts.where(ACCEPTED), last_degree_id(db)),
     }
     return Outcome(verdicts, tables)

@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.defaults import INTAKE_DATE
 from vitrina.functions.rules import first_failure
-from vitrina.operators.running import highest
-from vitrina.operators.skew import matched, stack, unmatched
-from vitrina.plans.staff.degrees import degree_rows, with_degrees
+from vitrina.operators.skew import lookup, matched, stack, unmatched
+from vitrina.plans.staff.degrees import stored_degrees
+from vitrina.plans.staff.employees import employee_intake
+from vitrina.plans.staff.stints import APPEND_STINTS
 from vitrina.plans.views import language_links
+from vitrina.schema.layouts import LAYOUTS
 from vitrina.schema.relational import DEGREES
 from vitrina.schema.spec import Table
 from vitrina.schema.tables import EMPLOYEES, MAINTENANCE, PLACEMENTS, STINTS
@@ -21,6 +24,15 @@ from vitrina.sources.snapshot import Tables, publish
 
 _ID = "id_empleado_prof"
 _REPORT = "purge_report"
+# The logs that hold people's details, with the column that names the person and the request's id.
+_LOGS = {
+    log: (person, job.feed.row_id)
+    for person, job in {
+        "doc_identidad": employee_intake(INTAKE_DATE),
+        "id_empleado": APPEND_STINTS,
+    }.items()
+    for log in (job.accepted, job.quarantine)
+}
 
 
 def purge_former_staff(
@@ -30,16 +42,18 @@ def purge_former_staff(
 
     They go with their stints, languages and degrees, unless a placement or maintenance record still
     refers to one of those stints. Returns every stored employee's outcome, with their stints and
-    the references to them. ``source`` and the logs of decided requests are left as they are.
+    the references to them. The logs keep only the id and verdict of a deleted person's requests, so
+    that these are not decided again. ``source`` is left as it is.
     """
     db = Dataset(spark, source, verify=True)
-    rewritten = {EMPLOYEES.name, STINTS.name, DEGREES.name, "emp_idi", _REPORT}
+    rewritten = {EMPLOYEES.name, STINTS.name, DEGREES.name, "emp_idi", _REPORT, *_LOGS}
     snapshot = publish(
         spark,
         output_folder(spark, output, "purge_former_staff"),
         lambda: _purged(db, checkpoint(_outcomes(db, cutoff))),
         carried=[(name, db.parts(name)) for name in db.names if name not in rewritten],
         parameters={"source": db.folder, "cutoff": cutoff.isoformat()},
+        layouts=LAYOUTS,
     )
     return snapshot.read(_REPORT)
 
@@ -79,21 +93,19 @@ def _purged(db: Dataset, report: DataFrame) -> Tables:
     employees = unmatched(db.read(EMPLOYEES.name), deleted, [_ID])
     their_stints = deleted.selectExpr(f"{_ID} AS id_empleado", "false AS pendiente")
     staying = employees.where("NOT pendiente")
+    people = matched(db.stored(EMPLOYEES), deleted, [_ID]).withColumnRenamed(_ID, "id_empleado")
     return {
         _REPORT: report,
         EMPLOYEES.name: employees,
         STINTS.name: unmatched(db.read(STINTS.name), their_stints, ["id_empleado", "pendiente"]),
         "emp_idi": language_links(staying),
-        DEGREES.name: _degrees_of(db, staying),
+        DEGREES.name: unmatched(stored_degrees(db), deleted, [_ID]),
+        **{log: _blanked(db.read(log), people, *_LOGS[log]) for log in _LOGS if log in db.names},
     }
 
 
-def _degrees_of(db: Dataset, employees: DataFrame) -> DataFrame:
-    """The degrees of ``employees``. Those that an earlier run has numbered keep their ids."""
-    if DEGREES.name not in db.names:
-        return degree_rows(with_degrees(employees))
-    numbered = db.read(DEGREES.name)
-    others = with_degrees(unmatched(employees, numbered, [_ID]))
-    return matched(numbered, employees, [_ID]).unionByName(
-        degree_rows(others, highest(numbered, "id_formacion"))
-    )
+def _blanked(log: DataFrame, people: DataFrame, person: str, row_id: str) -> DataFrame:
+    marked = lookup(log, people.selectExpr(person, "true AS is_deleted").distinct(), [person])
+    details = (name for name in log.columns if name not in (row_id, "reject_code"))
+    kept = {name: F.when(F.col("is_deleted").isNull(), F.col(name)) for name in details}
+    return marked.withColumns(kept).drop("is_deleted")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrina.functions.rules import first_failure, incomplete, off_domain, too_long
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.history import extend_history, flag_back_dated
+from vitrina.operators.reach import narrowed
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.schema.tables import STINTS
 from vitrina.sources.dataset import Dataset
@@ -26,8 +27,8 @@ def append_stints(
 
 
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
-    stored = db.stored(STINTS)
-    requests = flag_orphans(requests, STINTS, db.targets(STINTS))
+    stored = narrowed(db.stored(STINTS), requests, "id_empleado")
+    requests = flag_orphans(requests, STINTS, db.targets(STINTS, requests))
     valid = f"NOT ({too_long(STINTS)} OR {incomplete(STINTS)} OR {off_domain(STINTS)} OR orphan)"
     code = first_failure(
         ("too_long", too_long(STINTS)),
@@ -42,4 +43,4 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     return Outcome(verdicts, {STINTS.name: history})
 
 
-APPEND_STINTS = Job("append_stints", STINTS, _decide, rewrites=(STINTS.name,))
+APPEND_STINTS = Job("append_stints", STINTS, _decide, updates=("fecha_fin",))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import first_failure, incomplete, too_long
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.positions import make_room, settle_inserts
+from vitrina.operators.reach import narrowed
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.schema.tables import COLLECTIONS
 from vitrina.sources.dataset import Dataset
@@ -34,9 +35,10 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
         ("required", incomplete(COLLECTIONS)),
         ("orphan", "orphan"),
     )
-    checked = flag_orphans(requests, COLLECTIONS, db.targets(COLLECTIONS))
+    checked = flag_orphans(requests, COLLECTIONS, db.targets(COLLECTIONS, requests))
     verdicts = checkpoint(checked.select(*COLLECTIONS.columns, code.alias("reject_code")))
-    stored, accepted = db.stored(COLLECTIONS), as_stored(verdicts, COLLECTIONS)
+    accepted = as_stored(verdicts, COLLECTIONS)
+    stored = narrowed(db.stored(COLLECTIONS), accepted, "id_museo")
 
     inserted = settle_inserts(_entries(accepted), ["id_museo"], _ID)
     positions = make_room(_entries(stored), inserted, ["id_museo"], _ID).unionByName(inserted)
@@ -52,4 +54,4 @@ def _entries(collections: DataFrame) -> DataFrame:
     return collections.selectExpr("id_museo", _ID, f"{_POSITION} AS position").dropna()
 
 
-INSERT_COLLECTIONS = Job("insert_collections", COLLECTIONS, _decide, rewrites=(COLLECTIONS.name,))
+INSERT_COLLECTIONS = Job("insert_collections", COLLECTIONS, _decide, updates=(_POSITION,))

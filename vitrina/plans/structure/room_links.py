@@ -88,7 +88,8 @@ def _judge(db: Dataset, requests: DataFrame, links: DataFrame) -> DataFrame:
         ("domain", off_domain(ROOM_LINKS)),
         ("required", f"{_POSITION} IS NULL AND operacion <> 'baja'"),
     )
-    checked = flag_orphans(requests, ROOM_LINKS, db.targets(ROOM_LINKS)).withColumn("fault", fault)
+    checked = flag_orphans(requests, ROOM_LINKS, db.targets(ROOM_LINKS, requests))
+    checked = checked.withColumn("fault", fault)
     checked = checkpoint(lookup(checked, links.selectExpr(*_LINK, "true AS stored"), _LINK))
     settles = "fault IS NULL AND (operacion = 'baja' OR operacion = 'alta' AND NOT orphan)"
     state = f"if({settles}, struct(seq, operacion = 'alta' AS exists), NULL)"

@@ -43,7 +43,7 @@ def revenue_by_period(
 
     Modes 'dia' and 'mes' give days, 'año' gives months, and any other a single null period.
     """
-    tickets = only(Dataset(spark, source).stored(TICKETS), id_museo=museum_id)
+    tickets = only(Dataset(spark, source).stored_in_year(TICKETS, year), id_museo=museum_id)
     return (
         tickets.where(in_period(_SOLD_ON, year, month, day))
         .groupBy("id_museo", _period(mode).alias("periodo"))
@@ -77,7 +77,7 @@ def revenue_summary(
         for view, scope in scopes.items()
         if mode in (None, view)
     ]
-    tickets = only(Dataset(spark, source).stored(TICKETS), id_museo=museum_id)
+    tickets = only(Dataset(spark, source).stored_in_year(TICKETS, year), id_museo=museum_id)
     return (
         tickets.where(in_period(_SOLD_ON, *scopes[mode or "año"]))
         .select("id_museo", "precio", F.inline(F.array(*views)))

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from vitrina.functions.dates import iso_weekday, micros_of_day
 from vitrina.functions.money import total
 from vitrina.functions.rules import ACCEPTED, first_failure
-from vitrina.operators.running import highest, with_serial
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.running import with_serial
+from vitrina.operators.skew import lookup, matched, stack
 from vitrina.plans.intake import Job, Outcome, as_stored, decided_before, run_job
 from vitrina.plans.tickets.revenue import daily_sales
 from vitrina.plans.tickets.terms import closures, opening_hours, with_list_price
 from vitrina.schema.tables import TICKET_REQUESTS, TICKETS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import Journal, unseen
-from vitrina.sources.scratch import output_folder
+from vitrina.sources.scratch import checkpoint, output_folder
 from vitrina.sources.snapshot import Tables
 
 SALE_COLUMNS = ["seq", "id_museo", "tipo_ticket", "fecha", "reject_code", "precio"]
 _DAILY_REVENUE = "daily_revenue"
+_EXPECTED_SALES = "expected_sales"
 
 
 def issue_tickets(
@@ -42,37 +43,40 @@ def merge_daily_revenue(
 
     The first run into ``output`` totals the stored tickets. Every run then merges in the sales that
     no earlier run has seen, rewriting only the days that they touch: those that ``issue_tickets``
-    has made on the way to ``source``, and the waiting requests that will sell.
+    has made on the way to ``source``, and the waiting requests that will sell. If such a request
+    later gets another price or verdict, the difference is merged in.
     """
     db = Dataset(spark, source, inbox=inbox)
     folder = output_folder(spark, output, "merge_daily_revenue")
     day = ["id_museo", "fecha"]
-    journal = Journal(spark, folder, keys={_DAILY_REVENUE: day})
-
-    waiting, decided = db.pending(TICKET_REQUESTS), decided_before(db, ISSUE_TICKETS)
-    if decided is None:
-        verdicts = price_requests(waiting, db)
-        decided = verdicts.limit(0)
-    else:
-        verdicts = stack([decided, price_requests(unseen(waiting, decided, "seq"), db)])
+    journal = Journal(
+        spark,
+        folder,
+        keys={_DAILY_REVENUE: day, _EXPECTED_SALES: ["seq"]},
+        alive={_DAILY_REVENUE: "n_tickets > 0", _EXPECTED_SALES: "waiting"},
+    )
+    sales = _made_and_expected_sales(db)
 
     def start(_: DataFrame) -> Tables:
         return {_DAILY_REVENUE: daily_sales(db.stored(TICKETS)).selectExpr("*", "0L AS n_new")}
 
-    def merge(batch: DataFrame) -> Tables:
-        new = daily_sales(batch.where(ACCEPTED)).withColumn("n_new", F.col("n_tickets"))
-        merged = journal.with_stored(_DAILY_REVENUE, new).groupBy(*day)
-        return {
-            _DAILY_REVENUE: merged.agg(
-                F.sum("n_tickets").alias("n_tickets"),
-                total("total_ingresos").alias("total_ingresos"),
-                F.sum("n_new").alias("n_new"),
-            )
-        }
+    def merge(new: DataFrame) -> Tables:
+        undone = new.limit(0)
+        if journal.has(_EXPECTED_SALES):
+            counted = journal.read(_EXPECTED_SALES).select(*sales.columns)
+            revised = checkpoint(matched(sales, counted, ["seq"]).subtract(counted))
+            new, undone = new.unionByName(revised), matched(counted, revised, ["seq"])
+        signed = stack([new.selectExpr("*", "1 AS sign"), undone.selectExpr("*", "-1 AS sign")])
+        gains = signed.where("precio IS NOT NULL").selectExpr(
+            *day, "sign AS n_tickets", "sign * precio AS total_ingresos", "sign AS n_new"
+        )
+        gains = _by_day(gains).where("n_tickets <> 0 OR total_ingresos <> 0")
+        merged = _by_day(journal.with_stored(_DAILY_REVENUE, gains))
+        return {_DAILY_REVENUE: merged, _EXPECTED_SALES: new}
 
     # What was sold before the first run is among the stored tickets, and must not count again.
-    journal.commit(0, lambda: journal.once_each(decided, "seq", start))
-    journal.apply_unseen(verdicts, "seq", merge)
+    journal.commit(0, lambda: journal.once_each(sales.where("NOT waiting"), "seq", start))
+    journal.apply_unseen(sales, "seq", merge)
     return journal.read(_DAILY_REVENUE).select(*day, "n_tickets", "n_new", "total_ingresos")
 
 
@@ -104,12 +108,32 @@ def price_requests(requests: DataFrame, db: Dataset) -> DataFrame:
     return judged.selectExpr(*requests.columns, "fecha", "reject_code", price)
 
 
+def _made_and_expected_sales(db: Dataset) -> DataFrame:
+    """Every request, decided or ``waiting``, with the ``precio`` at which it sells, if it does."""
+    waiting, decided = db.pending(TICKET_REQUESTS), decided_before(db, ISSUE_TICKETS)
+    sale = ["seq", "id_museo", "fecha", "precio"]
+    if decided is None:
+        return price_requests(waiting, db).selectExpr(*sale, "true AS waiting")
+    expected = price_requests(unseen(waiting, decided, "seq"), db)
+    return stack(
+        [decided.selectExpr(*sale, "false AS waiting"), expected.selectExpr(*sale, "true AS waiting")]
+    )
+
+
+def _by_day(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("id_museo", "fecha").agg(
+        F.sum("n_tickets").alias("n_tickets"),
+        total("total_ingresos").alias("total_ingresos"),
+        F.sum("n_new").alias("n_new"),
+    )
+
+
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
     verdicts = with_serial(
         price_requests(requests, db),
         ["seq"],
         "id_ticket",
-        after=highest(db.stored(TICKETS), "id_ticket"),
+        after=db.last_id(TICKETS.name),
         where=ACCEPTED,
     )
     sold = as_stored(verdicts.withColumn("fecha_hora_ticket", F.col("fecha")), TICKETS)

@@ -43,10 +43,9 @@ def language_links(employees: DataFrame) -> DataFrame:
 
 
 def languages(db: Dataset) -> DataFrame:
-    """The table of languages, or the standard codes if the dataset lists none."""
-    listed = db.stored(LANGUAGES)
-    if not listed.isEmpty():
-        return listed
+    """The table of languages, or the standard codes if the dataset came without one."""
+    if db.has(LANGUAGES.name):
+        return db.stored(LANGUAGES)
     codes = db.spark.range(LANGUAGE_CODES.start, LANGUAGE_CODES.stop, numPartitions=1)
     return codes.selectExpr("id AS id_idioma", "concat('idioma ', id) AS nombre")
 

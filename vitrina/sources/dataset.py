@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrina.schema.spec import Table
+from vitrina.functions.dates import in_period
+from vitrina.operators.reach import narrowed
+from vitrina.schema.layouts import LAYOUTS
+from vitrina.schema.spec import ForeignKey, Table
 from vitrina.schema.tables import ALL_TABLES, FURTHER_TABLES, TABLES
 from vitrina.sources import files
 from vitrina.sources.journal import unseen
-from vitrina.sources.snapshot import Parts, find_snapshot
+from vitrina.sources.parts import NO_ID, Parts
+from vitrina.sources.snapshot import find_snapshot
 
 Source = str | Mapping[str, DataFrame]
 
@@ -38,14 +44,16 @@ class Dataset:
         snapshot = self.folder and find_snapshot(spark, self.folder)
         self._published = snapshot.tables if snapshot else {}
         self._strict = verify
-        self._opened: dict[str, DataFrame] = {} if self.folder else dict(source)
+        self._given = {} if self.folder else source
+        self._opened: dict[str, DataFrame] = dict(self._given)
         self._arrived: dict[str, DataFrame | None] = {}
+        self._measured: dict[str, Parts] = {}
         self._reading_inbox = Lock()
 
     @property
     def names(self) -> list[str]:
         """The declared tables, and any others that earlier runs have published with them."""
-        return list({**ALL_TABLES, **self._published, **self._opened})
+        return list({**ALL_TABLES, **self._published, **self._given})
 
     def parts(self, name: str) -> Parts:
         """Where the table's rows lie, apart from those in the inbox."""
@@ -58,6 +66,29 @@ class Dataset:
             raise KeyError(f"This job needs the table {name}, and its source names no files for it")
         return Parts(ALL_TABLES[name].schema, (path,))
 
+    def has(self, name: str) -> bool:
+        """Whether the table was delivered or written at all, with or without rows."""
+        if self.folder is None:
+            return name in self._given
+        return name in self.names and bool(self.parts(name).paths)
+
+    def measured_parts(self, name: str) -> Parts:
+        """The table's parts with their highest serial id, found by a scan if no run has noted it."""
+        parts, layout = self.parts(name), LAYOUTS.get(name)
+        if layout and layout.serial and parts.highest is None and name not in self._measured:
+            self._measured[name] = replace(parts, highest=_highest(parts.read(self.spark), name))
+        return self._measured.get(name, parts)
+
+    def last_id(self, name: str) -> int:
+        """The highest serial id among a table's stored rows, or 0; new ids go on from there."""
+        if self.folder is None:
+            highest = _highest(self.read(name), name)
+        else:
+            highest = self.measured_parts(name).highest
+        if (arrived := self.arrivals(name)) is not None:
+            highest = max(highest, _highest(arrived, name))
+        return 0 if highest == NO_ID else highest
+
     def arrivals(self, name: str) -> DataFrame | None:
         """The inbox's rows whose id the table lacks, each once; None if it holds no such file.
 
@@ -89,13 +120,33 @@ class Dataset:
         """The rows that the database already holds."""
         return self.rows(table, *columns, where=f"NOT {table.is_pending}")
 
+    def stored_in_year(self, table: Table, year: int) -> DataFrame:
+        """The rows of one year of a table that is kept by year. Other years' folders stay closed."""
+        if self.folder is None or self.arrivals(table.name) is not None:
+            rows = self.stored(table)
+        else:
+            rows = self._checked(table.name, self.parts(table.name).in_year(year))
+        return rows.where(in_period(LAYOUTS[table.name].by_year_of, year))
+
     def pending(self, table: Table, *columns: str) -> DataFrame:
         """The requests that await validation."""
         return self.rows(table, *columns, where=table.is_pending)
 
-    def targets(self, table: Table) -> dict[str, DataFrame]:
-        """The stored rows of each table that ``table`` has a foreign key to."""
-        return {key.target: self.stored(TABLES[key.target]) for key in table.foreign_keys}
+    def targets(self, table: Table, batch: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The stored rows of each table that ``table`` has a foreign key to.
+
+        Given a ``batch`` of its rows, most of those that the batch does not name are left out.
+        """
+
+        def target(key: ForeignKey) -> DataFrame:
+            rows = self.stored(TABLES[key.target])
+            if batch is None:
+                return rows
+            ours = {theirs: name for name, theirs in key.columns.items()}
+            column = next(name for name in LAYOUTS[key.target].lookups if name in ours)
+            return narrowed(rows, batch.select(F.col(ours[column]).alias(column)), column)
+
+        return {key.target: target(key) for key in table.foreign_keys}
 
     def _new_in_inbox(self, name: str) -> DataFrame | None:
         path = f"{self.inbox}/{name}.parquet"
@@ -122,3 +173,8 @@ def verify(spark: SparkSession, table: Table, *paths: str) -> None:
     ]
     if differences:
         raise SchemaMismatch(f"{paths[0]}: {'; '.join(differences)}")
+
+
+def _highest(rows: DataFrame, name: str) -> int:
+    stored = rows.where("NOT pendiente") if "pendiente" in rows.columns else rows
+    return stored.agg(F.coalesce(F.max(LAYOUTS[name].serial), F.lit(NO_ID))).collect()[0][0]

@@ -8,25 +8,26 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrina.operators.reach import MAX_LISTED_KEYS, is_one_of
 from vitrina.operators.skew import matched
 from vitrina.sources import files
+from vitrina.sources.parts import Parts
 from vitrina.sources.scratch import checkpoint
-from vitrina.sources.snapshot import Parts, Tables, find_snapshot, publish
+from vitrina.sources.snapshot import Tables, find_snapshot, publish
 
 _COMMIT_PREFIX = "commit-"
 _APPLIED = "applied_requests"
-_MAX_LISTED_OWNERS = 500
 
 Batch = Callable[[DataFrame], Tables]
 
 
 def unseen(requests: DataFrame, seen: DataFrame, *row_id: str) -> DataFrame:
     """The ``requests`` whose id is not among the ``seen``, checkpointed."""
-    new = requests.join(seen.where(_in_range_of(requests, row_id)), list(row_id), "left_anti")
+    new = requests.join(seen.where(in_range_of(requests, row_id)), list(row_id), "left_anti")
     return checkpoint(new.select(*requests.columns))
 
 
-def _in_range_of(batch: DataFrame, key: Sequence[str]) -> Column:
+def in_range_of(batch: DataFrame, key: Sequence[str]) -> Column:
     """Whether a row lies within the batch's range of each key column.
 
     Ids and dates mostly rise with time, so this lets Parquet skip most of what is old.
@@ -40,14 +41,6 @@ def _in_range_of(batch: DataFrame, key: Sequence[str]) -> Column:
     return within
 
 
-def _is_one_of(column: str, values: Sequence[int]) -> str:
-    """A balanced tree of equalities, since Parquet uses only the range of an IN list."""
-    if len(values) < 2:
-        return f"{column} = {values[0]}L" if values else "false"
-    half = len(values) // 2
-    return f"({_is_one_of(column, values[:half])} OR {_is_one_of(column, values[half:])})"
-
-
 class Journal:
     """A folder of numbered snapshots, each of which adds one batch to the one before it.
 
@@ -99,9 +92,9 @@ class Journal:
         """The table's rows whose owner occurs in ``batch``. Few owners cost few pages to read."""
         owner = self._owners[name]
         wanted = batch.select(owner).dropna().distinct()
-        listed = [row[0] for row in wanted.limit(_MAX_LISTED_OWNERS + 1).collect()]
-        is_few = len(listed) <= _MAX_LISTED_OWNERS
-        near = F.expr(_is_one_of(owner, listed)) if is_few else _in_range_of(batch, [owner])
+        listed = [row[0] for row in wanted.limit(MAX_LISTED_KEYS + 1).collect()]
+        is_few = len(listed) <= MAX_LISTED_KEYS
+        near = F.expr(is_one_of(owner, listed)) if is_few else in_range_of(batch, [owner])
         rows = self._living(name, self._resolved(name, self._tables[name].paths, near))
         return rows if is_few else matched(rows, batch, [owner])
 
@@ -110,7 +103,7 @@ class Journal:
         if not self.has(name):
             return rows
         rows, key = checkpoint(rows), self._keys[name]
-        stored = self.read(name).where(_in_range_of(rows, key))
+        stored = self.read(name).where(in_range_of(rows, key))
         return rows.unionByName(stored.join(rows, key, "left_semi"))
 
     def commit(self, number: int, build: Callable[[], Tables]) -> None:

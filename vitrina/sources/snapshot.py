@@ -12,20 +12,17 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field, replace
-from functools import reduce
-from itertools import groupby
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vitrina.schema.layouts import Layout
 from vitrina.sources import files
 from vitrina.sources.parallel import map_concurrently
+from vitrina.sources.parts import ATTEMPT, Parts, write_parts
 
 MANIFEST = "_manifest.json"
-EVERY_ROW = "true"
-_ATTEMPT = "/attempt-"
 
 Tables = Mapping[str, DataFrame]
 
@@ -33,55 +30,11 @@ _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Parts:
-    """The Parquet locations that hold one table, oldest first.
+class Revision:
+    """Rows to write, and the files of an earlier snapshot whose stored rows they replace."""
 
-    ``retired`` gives, for some of them, SQL conditions for the rows that no longer count, such as
-    requests that have been decided. That saves rewriting a large file to take a few rows out.
-    """
-
-    schema: StructType
-    paths: tuple[str, ...]
-    retired: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
-
-    @property
-    def delivered(self) -> list[str]:
-        """The locations that came from outside rather than from a job."""
-        return [path for path in self.paths if _ATTEMPT not in path]
-
-    def counts(self, path: str) -> str:
-        """The SQL condition for the rows at ``path`` that belong to the table."""
-        conditions = (f"({each}) IS NOT TRUE" for each in self.retired.get(path, ()))
-        return " AND ".join(conditions) or EVERY_ROW
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not self.paths:
-            return spark.createDataFrame([], self.schema).limit(0)
-        alike = groupby(self.paths, self.counts)
-        frames = (
-            spark.read.schema(self.schema).parquet(*paths).where(kept) for kept, paths in alike
-        )
-        return reduce(DataFrame.union, frames)
-
-    def without(self, condition: str) -> Parts:
-        """The same table less the rows that meet a SQL condition."""
-        if condition == EVERY_ROW:
-            return Parts(self.schema, ())
-        retired = {path: (*self.retired.get(path, ()), condition) for path in self.paths}
-        return replace(
-            self, retired={path: tuple(dict.fromkeys(each)) for path, each in retired.items()}
-        )
-
-    def pinned(self, spark: SparkSession) -> Parts:
-        """The same table with delivered folders named file by file, to keep later files out."""
-        paths, retired = [], {}
-        for path in self.paths:
-            found = [path]
-            if _ATTEMPT not in path and files.is_folder(spark, path):
-                found = sorted(map(unquote, Parts(self.schema, (path,)).read(spark).inputFiles()))
-            paths += found
-            retired |= dict.fromkeys(found, self.retired[path]) if path in self.retired else {}
-        return Parts(self.schema, tuple(paths), retired)
+    rows: DataFrame
+    replaces: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -111,6 +64,8 @@ def find_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
             StructType.fromJson(table["schema"]),
             tuple(map(located, table["paths"])),
             {located(path): tuple(each) for path, each in table.get("retired", {}).items()},
+            table.get("highest"),
+            tuple(table.get("replaces", ())),
         )
         for name, table in manifest["tables"].items()
     }
@@ -120,17 +75,18 @@ def find_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
 def publish(
     spark: SparkSession,
     folder: str,
-    build: Callable[[], Tables],
+    build: Callable[[], Mapping[str, DataFrame | Revision]],
     *,
     carried: Iterable[tuple[str, Parts]] = (),
     parameters: Mapping[str, str] | None = None,
+    layouts: Mapping[str, Layout] | None = None,
 ) -> Snapshot:
     """Write the tables that ``build`` returns and publish them together.
 
     ``carried`` names existing parts that belong to the snapshot too; written rows are appended to
     those of the same table. If ``folder`` is already published, that snapshot is returned and
     ``build`` is not called, so repeating a job is safe. It is an error if it was made with other
-    ``parameters``.
+    ``parameters``. Tables without one of the ``layouts`` are written as they come.
     """
     parameters = dict(parameters or {})
     published = find_snapshot(spark, folder)
@@ -143,19 +99,17 @@ def publish(
         return published
 
     folder = files.qualified(spark, folder)
-    attempt = f"{folder}{_ATTEMPT}{uuid.uuid4().hex}"
+    attempt = f"{folder}{ATTEMPT}{uuid.uuid4().hex}"
 
-    def write(table: tuple[str, DataFrame]) -> tuple[str, Parts]:
-        name, rows = table
-        path = f"{attempt}/{name}.parquet"
-        rows.write.parquet(path)
-        return name, Parts(rows.schema, (path,))
+    def write(table: tuple[str, DataFrame | Revision]) -> tuple[str, Parts]:
+        name, content = table
+        revision = content if isinstance(content, Revision) else Revision(content)
+        parts = write_parts(revision.rows, f"{attempt}/{name}.parquet", (layouts or {}).get(name))
+        return name, replace(parts, replaces=revision.replaces)
 
     tables: dict[str, Parts] = {}
     for name, parts in [*carried, *map_concurrently(spark, write, build().items())]:
-        earlier, parts = tables.get(name, Parts(parts.schema, ())), parts.pinned(spark)
-        retired = {**earlier.retired, **parts.retired}
-        tables[name] = Parts(parts.schema, earlier.paths + parts.paths, retired)
+        tables[name] = tables.get(name, Parts(parts.schema, ())).followed_by(parts.pinned(spark))
 
     listing = {
         name: {
@@ -163,6 +117,8 @@ def publish(
             "retired": {
                 path.removeprefix(f"{folder}/"): each for path, each in parts.retired.items()
             },
+            "highest": parts.highest,
+            "replaces": parts.replaces,
             "schema": parts.schema.jsonValue(),
         }
         for name, parts in tables.items()
