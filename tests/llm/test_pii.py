@@ -3,15 +3,19 @@
 Every name, address, number and credential here is made up for the tests.
 """
 
+import hashlib
 import math
 import random
 import re
 import time
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.pii_sentences import SENTENCES
 from tests.llm.support import assert_clashing_columns_kept, frame, plan_of, with_clashing_columns
+from vitrina.llm import queries
 from vitrina.llm.pii.detection import (
     default_model,
     find_personal_data,
@@ -20,8 +24,10 @@ from vitrina.llm.pii.detection import (
 )
 from vitrina.llm.pii.examples import made_up_examples
 from vitrina.llm.pii.patterns import pattern_spans
-from vitrina.llm.pii.segments import N_FEATURE_SLOTS, Lattice, passages
-from vitrina.llm.pii.semi_crf import SemiCrf, expectations
+from vitrina.llm.pii.segments import SLOT_BITS, Features
+from vitrina.llm.pii.semi_crf import IMPOSSIBLE, SemiCrf
+from vitrina.llm.pii.tokens import MAX_TOKENS, Tokens
+from vitrina.llm.pii.training import expectations
 
 
 def digits(text):
@@ -43,6 +49,46 @@ PLAIN_PATTERNS = {
 }
 
 
+def plain_spans(text):
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in PLAIN_PATTERNS.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
+def every_score(model, text):
+    """The score of every segment by last token, length and label, and a function that names one."""
+    tokens = Tokens([text])
+    features, inner = Features(tokens, model.vocabulary), tokens.inner
+    last, back = np.indices((len(inner), MAX_TOKENS)).reshape(2, -1)
+    scores = np.full((len(inner) + 1, MAX_TOKENS, len(model.kinds) + 1), IMPOSSIBLE, np.float32)
+    scores[:, 0, 0] = 0
+    scores[:-1, :, 1:] = model.token_scores(features, inner).ending_at(np.arange(len(inner)))
+    whole = features.of_spans(inner.start + last - back, inner.start + last)
+    scores[last, back, 1:] += model.span_scores(whole)
+    starts, ends = (each[inner.start :] - tokens.text_starts[0] for each in (tokens.starts, tokens.ends))
+    return scores, lambda first, last, label: (model.kinds[label - 1], starts[first], ends[last])
+
+
+def plain_viterbi(model, text):
+    scores, span = every_score(model, text)
+    entering, choices = [model.transitions[0].astype(float)], []
+    for step in scores:
+        ending = np.array(entering[: -MAX_TOKENS - 1 : -1]) + step[: len(entering)]
+        onward = ending.max(axis=0)[:, None] + model.transitions
+        choices.append((ending.argmax(axis=0), onward.argmax(axis=0)))
+        entering.append(onward.max(axis=0))
+    found, last, label = [], len(scores) - 1, 0
+    while last >= 0:
+        first = last - choices[last][0][label]
+        found += [span(first, last, label)] if label else []
+        last, label = first - 1, choices[first - 1][1][label]
+    return found[::-1]
+
+
 def test_patterns_equal_plain_regular_expressions():
     rng, kinds = random.Random(0), set()
     pieces = [
@@ -50,13 +96,8 @@ def test_patterns_equal_plain_regular_expressions():
     ]
     for _ in range(20_000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
-        expected = [
-            (kind, *match.span())
-            for kind, (pattern, is_valid) in PLAIN_PATTERNS.items()
-            for match in re.finditer(pattern, text)
-            if is_valid(match[0])
-        ]
-        assert pattern_spans(text) == sorted(expected, key=lambda span: span[1]), text
+        expected = plain_spans(text)
+        assert pattern_spans(text) == expected, text
         kinds |= {kind for kind, *_ in expected}
     assert kinds == set(PLAIN_PATTERNS)
 
@@ -69,31 +110,61 @@ def test_long_runs_take_linear_time():
 
 def test_dynamic_programming_equals_enumerating_all_labellings():
     rng = np.random.default_rng(0)
-    weights = rng.normal(0, 0.3, (N_FEATURE_SLOTS, 2)).astype(np.float32)
-    model = SemiCrf(("one", "other"), weights, rng.normal(size=(3, 3)).astype(np.float32))
-    lattice = Lattice(list(passages("a 12 Mr b-3")))
-    scores = model.scores(lattice, range(lattice.n_steps))
+    weights = rng.normal(0, 0.3, (2, 1 << SLOT_BITS, 2)).astype(np.float32)
+    text, transitions = "a 12 Mr b-3", rng.normal(size=(3, 3)).astype(np.float32)
+    transitions[0, 0] = 0
+    model = SemiCrf(("one", "other"), np.unique(Tokens([text]).hashes), *weights, transitions)
+    (scores, span), n_steps = every_score(model, text), 7
 
     def labellings(first, previous):
-        if first == lattice.n_steps:
+        if first == n_steps:
             yield 0.0, []
-        for last in range(first, lattice.n_steps):
-            for label in np.flatnonzero(scores[0, last, last - first] > -1e3):
-                score = model.transitions[previous, label] + scores[0, last, last - first, label]
+        for last in range(first, n_steps):
+            for label in np.flatnonzero(scores[last, last - first] > -1e3):
+                score = model.transitions[previous, label] + scores[last, last - first, label]
                 for rest, segments in labellings(last + 1, label):
                     yield score + rest, [(first, last, label), *segments]
 
     everything = list(labellings(0, 0))
-    assert next(model.decode(lattice)) == [segment for segment in max(everything)[1] if segment[2]]
+    assert model.find([text]) == [[span(*each) for each in max(everything)[1] if each[2]]] != [[]]
 
-    expected = np.zeros(scores.shape[1:])
+    expected = np.zeros(scores.shape)
     for score, segments in everything:
         for first, last, label in segments:
             expected[last, last - first, label] += math.exp(score)
     total = sum(math.exp(score) for score, _ in everything)
-    assert expectations(scores, model.transitions)[0][0] == pytest.approx(
-        expected / total, abs=1e-4
-    )
+    found = expectations(scores[None], model.transitions)[0][0]
+    assert found == pytest.approx(expected / total, abs=1e-4)
+
+
+def test_passing_over_hopeless_segments_changes_nothing():
+    text = " ".join(text for text, _ in made_up_examples(600, seed=5))
+    assert len(Tokens([text]).inner) > 10_000
+    assert default_model().find(["other", text])[1] == plain_viterbi(default_model(), text)
+
+
+def test_the_query_equals_plain_patterns_and_scoring_every_segment(spark, folder_of):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
+    folder, expected = folder_of("sf0.001"), []
+    for doc in pq.read_table(f"{folder}/documents.parquet").to_pylist():
+        base = plain_spans(doc["text"])
+        covered = {at for _, start, end in base for at in range(start, end)}
+        added = [s for s in plain_viterbi(default_model(), doc["text"]) if set(range(*s[1:])) - covered]
+        counts = (sum(span[0] == kind for span in base) for kind in PLAIN_PATTERNS)
+        digest = hashlib.sha256(listed(base).encode()).hexdigest()
+        spans = listed(sorted(base + added, key=lambda span: span[1]))
+        expected.append((doc["doc_id"], *counts, digest, spans))
+    assert sorted(queries.personal_data(spark, folder).collect()) == sorted(expected)
+
+
+def test_precision_and_recall_on_hand_written_sentences():
+    texts = [re.sub("[«»]", "", each) for each in SENTENCES]
+    true = {(n, span) for n, each in enumerate(SENTENCES) for span in re.findall("«(.*?)»", each)}
+    found = default_model().find(texts)
+    found = {(n, texts[n][start:end]) for n, spans in enumerate(found) for _, start, end in spans}
+    assert len(found & true) >= 0.75 * len(found) and len(found & true) >= 0.7 * len(true)
 
 
 def test_held_out_spans_are_found_with_exact_boundaries_and_kinds():
@@ -116,6 +187,13 @@ def test_held_out_spans_are_found_with_exact_boundaries_and_kinds():
             "Use password=f3a9c0d2e8b7a1 Then it all works as well as ever",
             [("secret", "f3a9c0d2e8b7a1")],
         ),
+        ("Please contact John Smith", [("person", "John Smith")]),
+        ("He lives at 221B Baker Street.", [("address", "221B Baker Street")]),
+        ("my password is hunter2", [("secret", "hunter2")]),
+        ("Ring me on 020 7946 0958", [("phone", "020 7946 0958")]),
+        ("MS Word is an editor", []),
+        ("Windows build 10.0.19041.1 is out", []),
+        ("Title\n" + "-" * 40 + "\n" + "at " * 40, []),
         ("Licensed under the Apache License, Version 2.0.", []),
         ("On 2024-03-18 at 10:30 we sold 1,250 tickets for $9.50 each.", []),
         ("Copyright (C) 2011 Amber Lantern Society, Inc.", []),
@@ -157,5 +235,5 @@ def test_a_model_learns_a_new_kind_from_annotated_rows(spark):
     rows += [(None, []), ("see 1", [None, ("badge", None, 2)])]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     model = train_model(frame(spark, rows, schema), max_rows=250)
-    assert model.find(["page 12, badge K-777."]) == [[("badge", 15, 20)]]
+    assert SemiCrf.from_bytes(model.to_bytes()).find(["page 12, badge K-777."]) == [[("badge", 15, 20)]]
     assert train_model(frame(spark, [], schema)).find(["badge K-777"]) == [[]]

@@ -4,39 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vitrina.llm.pii.examples import made_up_examples
 from vitrina.llm.pii.patterns import Span, pattern_spans
-from vitrina.llm.pii.segments import HAS_ANCHOR
-from vitrina.llm.pii.semi_crf import SemiCrf, fit
+from vitrina.llm.pii.semi_crf import SemiCrf
+from vitrina.llm.pii.training import fit
 from vitrina.llm.tasks import map_texts
 
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
+DEFAULT_MODEL_FILE = Path(__file__).with_name("default_model.npz")
 
-_N_MADE_UP_EXAMPLES = 3_000
+# Every pattern needs one of these characters.
+_PATTERN_SIGNS = "[0-9@]"
 
 Finding = tuple[str, int, int, bool]
 
 
 @cache
 def default_model() -> SemiCrf:
-    """A model of common written forms, trained on made-up sentences when first asked for.
+    """A model of common written forms, as ``python -m vitrina.llm.pii`` fits and stores it.
 
     Its kinds are email, ip, card, phone, person, address, identity, account and secret.
     """
-    return fit(made_up_examples(_N_MADE_UP_EXAMPLES))
+    return SemiCrf.from_bytes(DEFAULT_MODEL_FILE.read_bytes())
 
 
 def train_model(annotated: DataFrame, *, max_rows: int = 20_000) -> SemiCrf:
     """Train on sentences: a ``text`` each, and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     At most ``max_rows`` of them are used, chosen by hash. Rows without text and spans with a null
-    are ignored, and null ``spans`` mean that there are none.
+    are ignored, and null ``spans`` mean that there are none. ``to_bytes`` stores the result.
     """
     rows = annotated.select("text", "spans").where("text IS NOT NULL")
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
@@ -49,9 +51,9 @@ def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Those found
     ``by_pattern`` always stay, and the model adds every span that does not lie within them.
 
-    Texts are searched to their end, and a null or empty one has no spans. Of spans with the same
-    start, patterns come first, in the order email, ip, card, phone. Repeated rows get the same
-    spans, no rows give no rows, and ``spans`` replaces a column of that name.
+    Every token of a text is scored, however long it is, and a null or empty one has no spans. Of
+    spans with the same start, patterns come first, in the order email, ip, card, phone. Repeated
+    rows get the same spans, no rows give no rows, and ``spans`` replaces a column of that name.
     """
     return docs.withColumn(
         "spans", map_texts(F.col("text"), lambda texts: _find(texts, model), SPANS)
@@ -78,18 +80,15 @@ def _whole_spans(marked: list[Row | None] | None) -> list[Span]:
 
 
 def _find(texts: pa.Array, model: SemiCrf) -> list[list[Finding]]:
-    findings: list[list[Finding]] = [[] for _ in range(len(texts))]
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, HAS_ANCHOR))
-    anchored = texts.take(rows).to_pylist()
-    for row, text, proposed in zip(rows.to_pylist(), anchored, model.find(anchored)):
-        covered = bytearray(len(text))
-        for span in pattern_spans(text):
+    whole, findings = texts.to_pylist(), []
+    has_signs = pc.match_substring_regex(texts, _PATTERN_SIGNS).to_pylist()
+    for text, may_match, proposed in zip(whole, has_signs, model.find(whole)):
+        matches, covered = pattern_spans(text) if may_match else [], bytearray(len(text))
+        for span in matches:
             covered[span.start : span.end] = b"\1" * (span.end - span.start)
-            findings[row].append((*span, True))
-        findings[row] += [
-            (*span, False) for span in proposed if 0 in covered[span.start : span.end]
-        ]
-        findings[row].sort(key=lambda finding: finding[1])
+        found = [(*span, True) for span in matches]
+        found += [(*span, False) for span in proposed if 0 in covered[span.start : span.end]]
+        findings.append(sorted(found, key=lambda finding: finding[1]))
     return findings
 
 

@@ -1,8 +1,8 @@
 """Made-up sentences with marked personal data, for training where no annotated text is at hand.
 
-Names and filler words are random letters, so a model can learn only forms and cues from them.
-What only looks personal, such as dates, prices, copyright lines and identifiers, is mixed in
-unmarked.
+Names and filler words are common ones or random letters, so a model learns forms, cues and frequent
+names. What only looks personal, such as dates, prices, versions, product names, licence lines and
+identifiers, is mixed in unmarked.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 import string
 from collections.abc import Iterator
 
+from vitrina.llm.pii import lexicon
 from vitrina.llm.pii.patterns import Span, luhn_sum
 
 # In a form, # is a digit, % a digit other than 0, (a|b) a choice, and {name} one of ``_FILLERS``.
@@ -31,23 +32,28 @@ _FORMS = {
     ],
     "card": ["(|||card |card number: |Visa |tarjeta |carte |Karte )«{card}»"],
     "phone": [
-        "(||call |phone: |Tel. )«(+1 |){open}%##{close} ###-####»",
-        "(||call |phone: |Tel. |fax )«(%##-###-####|%##.###.####|+1-%##-###-####)»",
-        "(||call |Tel. |teléfono )«+%# (%## ### ###|%# #### ####|% ## ## ## ##|%## #######)»",
-        "(|téléphone |Tel. )«0% ## ## ## ##»",
-        "(call|phone|phone:|Tel.|Telefon|teléfono|mobile) «(0%## #######|%## ### ####|%#########)»",
+        "(||{call} )«(+1 |){open}###{close} ###-####»",
+        "(|{call} |{call} )«0(%# #### ####|%## ### ####|%### ######|%# ########|%##/#######)»",
+        "(||{call} )«(%##-###-####|%##.###.####|+1-%##-###-####)»",
+        "(||{call} )«+%# (%## ### ###|%# #### ####|% ## ## ## ##|%## #######)»",
+        "(|{call} )«0% ## ## ## ##»",
+        "{call} «(0%## #######|%## ### ####|%#########|%## ### ###|%##-####)»",
     ],
     "person": [
-        "(Mr|Mrs|Ms|Dr|Prof)(.|) «{Word}(| {Word})»",
-        "(Herr|Frau|Madame|Monsieur|Señor|Señora|señor|señora) «{Word}(| {Word})»",
-        "(My name is|my name is|Name:|je m'appelle|me llamo|ich heiße) «{Word}(| {Word}| {Word})»",
+        "(Mr|Mrs|Ms|Dr|Prof)(.|) «(|{given} ){surname}»",
+        "(Herr|Frau|Madame|Monsieur|Señor|Señora|señor|señora|Professor) «(|{given} ){surname}»",
+        "(My name is|her name is|Name:|je m'appelle|me llamo|ich heiße) «{given}(| {surname})»",
+        "(|||contact |by |with |ask |Dear |From: |and |von |avec |con )«{Given} {surname}»",
+        "(|contact |Author: |by |met )«{Given} ({LETTER}. |{Given} |||){surname}»(| said| wrote|'s)",
+        "(Dear|Hi|Hello|Regards,|Thanks,|Sincerely,) «{Given}»",
+        "(contact|Contact|signed|Signed by|written by|Dear|Patient:) «{Word} {Surname}»",
     ],
     "address": [
-        "(|at |lives at )«(%|%#|%##|%###) {Word}(| {Word}) "
-        "(Street|Avenue|Road|Lane|Drive|Boulevard)»",
-        "(|au )«(%|%#|%##) (rue|avenue|boulevard) {Word}(| {Word})»",
-        "(|en )«(Calle|Avenida|Plaza) {Word}(|,) (%|%#|%##)»",
-        "(|in der )«{Word} (Straße|Weg|Platz) (%|%#|%##)»",
+        "(|at |at |to |lives at |Address: )«{house} {place}(|| {place}) {street}»",
+        "(at|to|Address:) «{house} {place}(|| {place}) (Drive|Way|Court|Place|Square|Close)»",
+        "(|au )«(%|%#|%##)(|,) (rue|avenue|boulevard) (||de la |du |des ){place}(| {Word})»",
+        "(|en )«(Calle|Avenida|Plaza|calle) (||de |del ){place}(|,) (%|%#|%##)»",
+        "(|in der )«{Word} (Straße|Weg|Platz|Allee) (%|%#|%##)»",
     ],
     "identity": [
         "(||SSN |SSN: |social security number )«###-##-####»",
@@ -61,7 +67,9 @@ _FORMS = {
         '(token|TOKEN|Token|secret|api_key|password)( = |=|: )"«{key}»"',
         "(password|PASSWORD|Password|token|secret|Passwort|contraseña|mot de passe)"
         "(=|: | = )«{key}»",
-        "(password is|Bearer) «{key}»",
+        "(password is|Bearer|API key is|API key:|secret key is|access token) «{key}»",
+        "(my |the |My |)(password|passphrase|Passwort|pwd)( is| was|:| ist) «{weak_key}»",
+        "«(ghp_|sk_live_|xoxb_){key}»",
         "«{access_key}»",
     ],
 }
@@ -87,37 +95,66 @@ _HARMLESS_FORMS = [
     '(|{word} |{word}=)"({word}#|{LETTER}#|0x##|%{word}|%e##|{word}_##|%_###_###)"',
     "{word}{open}(%#########|%####|{word}#){close}",
     "(|= |is |of |{word} )%#########",
+    "(|the |in |at |by |from |with |contact ){Name} {Name}(|| {Name}| {Name} {Name})",
+    "(the |in |on |)({Word} {Name}|{Name} {Word}|{Name} of {Word}|{Word} {Word}|{Word})",
+    "(MS|DR|MR|{WORD}) ({Name}|{Word})",
+    "(%|%#|%##) {Name} (Drive|Way|Place|{Name}) {plain}",
+    "(the|on|a) {Word} (Street|Road|Avenue) ({plain}|{Name})",
+    "(build|version|{Name}|kernel) (%|%#).(#|##).(%####|%###).(%|%#|%##)",
+    "(under|under the) ({WORD}|{Name}) ({WORD}-{WORD} %.#|{Name} {Name} License, version %)",
+    "{WORD}(|!!|:) {WORD}(|!!) {WORD}(|!!)(| %###############!!)",
+    "{word}(***|$$$|&&&|;|:| -| {bar}) ({word}|{Word})(***|$$$|&&&|;|?| {bar})",
+    "(password|secret|token|key|name) (is|was) ({plain}|{small} {plain}|{word})",
+    "({word}|token|name)( = |=|: )({word}_{word}|{word}.{word}|%#|None|{word}#)",
+    "(http|https)://(www.|){word}.{tld}(|/{word}|/{word}/%###)",
+    "(|-)(%|%#|%##).(####|######)(|, %#.####)",
+    "(call|ring|phone|number|on|at) (%|%#|%##|%###|{word}{open}{close})",
+    "{stutter}",
+    "(The|A|In|Der|Für|Le|El|{Word}) ({Word}|{Name})(| {Word})",
+    "(|[|{open})(#|%#), (#|%#)(|, #|, %#, #)",
+    "(0x{hex4}{hex4}|0b########|{WORD}#|%#_##_##)",
+    "(|{word} |%# ){stutter}(| {stutter})",
+    "{marks}(|%|{word}|{Word}|{WORD}#| ){marks}",
+    "({word}|%|%#)( |){mark}( |)({word}|%|%#|{open})( |)(|{mark}%#|{mark} %#)",
     'name ("{Word}"|of the {Word} {Word}|of {Word}|{word} {Word})',
 ]
+_BEFORE_PHONES = [
+    "(call|Call|ring|reach|text|phone)(| me| us| her| him) (on|at)",
+    "(call|phone|Phone|Tel|Tel.|fax|mobile|cell|Telefon|teléfono|téléphone)(|:)",
+    "(phone|my|mobile) number is",
+]
+_ONE_PLAIN_IN = 6
 _CHOICE = re.compile(r"\(([^()]*)\)")
 _PLACEHOLDER = re.compile(r"[#%]|\{(\w+)\}")
-_SMALL_WORDS = "the of and to in is it a at on for with was der die und de la le et que en".split()
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """``count`` sentences, each with the spans of its personal data."""
     draw = random.Random(seed)
     forms = [(kind, form) for kind, forms in _FORMS.items() for form in forms]
-    forms += [("card", _FORMS["card"][0])] * 2 + [("", form) for form in _HARMLESS_FORMS]
-    for _ in range(count):
-        text, spans = _prose(draw), []
+    forms += [("card", _FORMS["card"][0])] * 3 + [("", form) for form in _HARMLESS_FORMS]
+    for number in range(count):
+        if number % _ONE_PLAIN_IN == 0:
+            yield "".join(_prose(draw, starts_sentence=nth == 0) for nth in range(7)), []
+            continue
+        text, spans = _prose(draw, starts_sentence=draw.random() < 0.7), []
         for kind, form in draw.choices(forms, k=draw.choice((1, 2, 2))):
             before, *marked = re.split("[«»]", _filled(form, draw))
             text += before
             if marked:
                 spans.append(Span(kind, len(text), len(text) + len(marked[0])))
-            text += "".join(marked) + draw.choice(["", "", "", "", ".", ",", "!!", "***"]) + " "
-            text += _prose(draw)
+            text += "".join(marked) + draw.choice(["", "", "", ".", ".", ",", "!!", "***"]) + " "
+            text += _prose(draw, starts_sentence=text.endswith(". ") or draw.random() < 0.1)
         yield text, spans
 
 
-def _prose(draw: random.Random) -> str:
-    text, starts_sentence = "", draw.random() < 0.25
+def _prose(draw: random.Random, starts_sentence: bool) -> str:
+    text, words = "", draw.choice(["({word}|{word}|{word}|{small}|de)", "({word}|{small}|{plain})"])
     for _ in range(draw.choice([0, 1, 2, 3, 4, 9])):
-        word = draw.choice([_word(draw), draw.choice(_SMALL_WORDS)])
+        word = _filled(words, draw)
         text += word.title() if starts_sentence else word
-        starts_sentence = draw.random() < 0.1
-        text += ". " if starts_sentence else " "
+        starts_sentence = draw.random() < 0.15
+        text += ". " if starts_sentence else draw.choice([" "] * 9 + [", "])
     return text
 
 
@@ -138,6 +175,11 @@ def _word(draw: random.Random) -> str:
     return _drawn(draw, string.ascii_lowercase, draw.randint(3, 9))
 
 
+def _stutter(draw: random.Random) -> str:
+    piece = _filled("({small} |{small} |at |de |du |dot |{LETTER} |{Word} |%# |{mark}|{mark})", draw)
+    return (piece * draw.randint(2, 20)).strip()
+
+
 def _card(draw: random.Random, error: int) -> str:
     groups = draw.choice([(4, 4, 4, 4)] * 4 + [(4, 6, 5), (4, 6, 4)])
     digits = _drawn(draw, string.digits, sum(groups) - 1)
@@ -156,6 +198,22 @@ def _key(draw: random.Random) -> str:
 _FILLERS = {
     "word": _word,
     "Word": lambda draw: _word(draw).title(),
+    "small": lambda draw: draw.choice(lexicon.SMALL_WORDS),
+    "plain": lambda draw: draw.choice(lexicon.PLAIN_WORDS),
+    "Name": lambda draw: draw.choice(lexicon.OTHER_NAMES),
+    "Given": lambda draw: draw.choice(lexicon.GIVEN_NAMES),
+    "Surname": lambda draw: draw.choice(lexicon.SURNAMES),
+    "given": lambda draw: _filled("({Given}|{Word})", draw),
+    "surname": lambda draw: _filled("({Surname}|{Word}|{Word})", draw),
+    "place": lambda draw: _filled("({Surname}|{Word}|{Word}|{Word}|{Name})", draw),
+    "house": lambda draw: _filled("(%|%#|%##|%###|%#{LETTER}|%##{LETTER})", draw),
+    "street": lambda draw: _filled("(Street|Street|Avenue|Road|Lane|Boulevard|St|Ave|Rd)", draw),
+    "call": lambda draw: _filled(draw.choice(_BEFORE_PHONES), draw),
+    "weak_key": lambda draw: _filled("({word}|{Word})(%|%#|%##|%###|%{word}|%{word}#)", draw),
+    "mark": lambda draw: draw.choice(string.punctuation + "--..::++"),
+    "marks": lambda draw: _filled("{mark}(|{mark}|{mark}{mark}| {mark})", draw),
+    "stutter": _stutter,
+    "bar": lambda draw: "|",
     "WORD": lambda draw: _word(draw).upper(),
     "LETTER": lambda draw: draw.choice(string.ascii_uppercase),
     "box": lambda draw: _filled("{word}(||.{word}|.##|##|_{word})", draw),

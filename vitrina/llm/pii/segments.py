@@ -1,201 +1,100 @@
-"""The segments of a text that could be personal data, and the features of each as a whole.
+"""The features of segments: any stretch of up to ``MAX_TOKENS`` tokens on one line.
 
-An entity has at most ``MAX_TOKENS`` tokens, stays on one line, and holds an anchor (a digit, an @
-or a cue word) or closely follows a cue. Far from anchors there is nothing to decide, so a text of
-any length falls apart into short passages that are decoded independently.
+Some features belong to a segment's first token, to its last, or to each one in it, and so are shared
+by many segments. The others describe a segment as a whole.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 
-from vitrina.llm.pii.patterns import digits_of, is_octet, luhn_sum
-from vitrina.llm.tasks import scramble
+from vitrina.llm.pii.tokens import Tokens
+from vitrina.llm.tasks import positions_in, run_hashes
 
-MAX_TOKENS = 16
-N_FEATURE_SLOTS = 1 << 18
+SLOT_BITS = 18
 
-# Titles, and words that introduce a name or a secret or spell out an address, in four languages.
-CUES = frozenset(
-    """mr mrs ms dr prof herr frau madame monsieur señor señora name appelle llamo heiße password
-    passwort passe contraseña token secret dot""".split()
-)
-# Whether a text has any anchor, in the syntax that Arrow's and Python's patterns share.
-HAS_ANCHOR = rf"(?i)[0-9@]|\b(?:{'|'.join(sorted(CUES))})\b"
-
-_CUE_REACH = 4
-# Blank tokens around a passage, enough for the longest segment and the context before it.
-_MARGIN = MAX_TOKENS + _CUE_REACH
-_TOKEN = re.compile(r"\w+|[^\w\s]")
-_ANCHOR = re.compile(HAS_ANCHOR)
 _RADIX = 0x9E3779B97F4A7C15
 
 
-class Passage(NamedTuple):
-    """Consecutive tokens of one line, with the code point at which each starts in its text."""
-
-    tokens: list[str]
-    starts: list[int]
-
-
-def passages(text: str) -> Iterator[Passage]:
-    """The stretches of ``text`` within reach of an anchor, with their context."""
-    position = 0
-    while anchor := _ANCHOR.search(text, position):
-        line_start = text.rfind("\n", 0, anchor.start()) + 1
-        position = text.find("\n", anchor.end()) % (len(text) + 1)
-        matches = list(_TOKEN.finditer(text, line_start, position))
-        starts = [match.start() for match in matches]
-        found = [each.start() for each in _ANCHOR.finditer(text, line_start, position)]
-        anchors = np.searchsorted(starts, found, side="right") - 1
-        for near in np.split(anchors, np.flatnonzero(np.diff(anchors) > 2 * _MARGIN) + 1):
-            reach = slice(max(0, near[0] - _MARGIN), near[-1] + _MARGIN + 1)
-            yield Passage([match[0] for match in matches[reach]], starts[reach])
-
+class Features:
+    """Feature slots for some ``tokens``. All words outside the ``vocabulary`` are one word."""
 
-class Lattice:
-    """The candidate segments of several passages, each padded to ``n_steps`` tokens."""
+    def __init__(self, tokens: Tokens, vocabulary: np.ndarray):
+        self.tokens = tokens
+        known, places = positions_in(vocabulary, tokens.hashes)
+        self._words = np.zeros(len(tokens.hashes), np.int64)
+        self._words[known] = places + 1
 
-    def __init__(self, batch: Sequence[Passage]):
-        self.n_passages = len(batch)
-        self.n_steps = max(len(passage.tokens) for passage in batch) + 1
-        self._stride = _MARGIN + self.n_steps + 1
-
-        known = {"": 0}
-        entries = np.zeros((len(batch), self._stride), dtype=np.intp)
-        starts = np.full(entries.shape, -1)
-        for row, passage in enumerate(batch):
-            place = slice(_MARGIN, _MARGIN + len(passage.tokens))
-            entries[row, place] = [known.setdefault(token, len(known)) for token in passage.tokens]
-            starts[row, place] = passage.starts
-        traits = np.array(list(map(_traits, known)), dtype=np.uint64)[entries.ravel()].T
-        self._word, shape, outline, *addends = traits
-        length, digits, luhn_last, luhn_inner, octet, cue, anchor = addends
-
-        starts = starts.ravel()
-        glued = np.append(False, starts[1:] == starts[:-1] + length[:-1].astype(int)) & (length > 0)
-        # A token's outline is its class, such as digits; its shape adds its length; and its joint
-        # is its outline with whether it is glued to the token before. Running sums over all tokens
-        # give any segment's totals and hashes in constant time.
-        self._shape, self._outline = shape, outline
-        self._joint = outline * 2 + glued
-        self._unwind = np.cumprod(np.full(len(shape), pow(_RADIX, -1, 2**64), dtype=np.uint64))
-        powers = np.cumprod(np.full(len(shape), _RADIX, dtype=np.uint64))
-        self._shapes = _running((shape * 2 + glued) * powers)
-        self._outlines = _running(self._joint * powers)
-        self._digits, self._chars = _running(digits), _running(length)
-        self._octets, self._anchors = _running(octet), _running(anchor)
-        self._cues = _running(cue * self._word * powers)
-        # Luhn sums for segments that end after an even and after an odd number of digits.
-        ends_even = self._digits[1:] % 2 == 0
-        self._luhn = np.stack(
-            [_running(np.where(ends_even == even, luhn_last, luhn_inner)) for even in (True, False)]
+    def of_tokens(self, reach: range) -> list[np.ndarray]:
+        """Slots by template and token, for tokens as a segment's first, as any, and as its last."""
+        word, outline, shape, joint = (
+            {offset: each[reach.start + offset : reach.stop + offset] for offset in range(-3, 3)}
+            for each in (self._words, self.tokens.outlines, self.tokens.shapes, self.tokens.joints)
         )
-        self._cue_before = np.zeros_like(cue)
-        self._lead_in = np.zeros_like(cue)
-        for distance in range(_CUE_REACH, 0, -1):
-            follows = np.flatnonzero(cue) + distance
-            follows = follows[follows < len(cue)]
-            self._cue_before[follows] = self._word[follows - distance]
-            self._lead_in[follows] = self._sequence(
-                self._outlines, follows - distance + 1, follows
-            ) + 1
-
-    def segments(self, steps: range) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-        """Candidates ending at ``steps``, as (passage, step, length - 1), and their features."""
-        last = np.arange(self.n_passages)[:, None] * self._stride + _MARGIN + np.array(steps)
-        end = last[:, :, None] + 1
-        start = end - np.arange(1, MAX_TOKENS + 1)
-        anchored = (self._anchors[end] > self._anchors[start]) | (self._cue_before[start] > 0)
-        where = np.nonzero(anchored & (self._word[start] > 0) & (self._word[end - 1] > 0))
-        return where, self._features(start[where], start[where] + where[2] + 1)
-
-    def _features(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        def total(running: np.ndarray) -> np.ndarray:
-            return running[end] - running[start]
-
-        n_tokens, n_digits = (end - start).astype(np.uint64), total(self._digits)
-        shape = self._shape[start] + self._sequence(self._shapes, start + 1, end) * _RADIX
-        outline = self._outline[start] + self._sequence(self._outlines, start + 1, end) * _RADIX
-        parity = (self._digits[end] % 2).astype(np.intp)
-        passes_luhn = (self._luhn[parity, end] - self._luhn[parity, start]) % 10 == 0
-        cue, lead_in = self._cue_before[start], self._lead_in[start]
-        cues = self._sequence(self._cues, start, end)
-        glued_on = self._joint[start] % 2
+        as_first = [
+            (word[0], outline[0]),
+            (shape[0], shape[1]),
+            (joint[-1], joint[0], joint[1]),
+            (word[1],),
+            (word[-1],),
+            (word[-2],),
+            (word[-3],),
+            (word[-1], outline[-1], outline[0]),
+            (word[-2], outline[-2], joint[-1], outline[0]),
+            (word[-2], word[-1]),
+        ]
+        as_any = [(word[0],), (shape[0], joint[0])]
+        as_last = [
+            (word[0], outline[0]),
+            (shape[-1], shape[0]),
+            (outline[0], joint[1], joint[2]),
+            (word[-1],),
+            (word[1],),
+        ]
+        return [_slots(role, each) for role, each in enumerate([as_first, as_any, as_last])]
+
+    def of_spans(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Slots by template and segment, for segments as a whole."""
+        tokens, word = self.tokens, self._words
+        n_tokens, (n_digits, passes_luhn) = last - first + 1, tokens.digits(first, last)
+        outline, shape, wording = (
+            run_hashes(each, first, last + 1) for each in (tokens.outlines, tokens.shapes, word)
+        )
+        n_characters = tokens.ends[last] - tokens.starts[first]
         templates = [
-            (n_tokens * 0,),
+            (0 * n_tokens,),
             (n_tokens,),
-            (shape,),
             (outline,),
+            (shape,),
+            (shape, n_characters),
+            (outline, wording),
             (outline, n_digits),
             (outline, n_digits, passes_luhn),
+            (n_digits,),
             (n_digits, passes_luhn),
-            (outline, total(self._octets)),
-            (outline, total(self._chars) // 4),
-            (n_tokens, cues),
-            (outline, cues),
-            (cue, lead_in),
-            (cue, outline),
-            (cue, self._word[start - 1]),
-            (self._word[start],),
-            (self._word[end - 1],),
-            (self._word[start], outline),
-            (self._word[end - 1], outline),
-            (self._word[start + 1], outline),
-            (self._shape[start],),
-            (self._shape[end - 1],),
-            (self._word[start - 1],),
-            (self._word[start - 2],),
-            (self._word[start - 1], outline),
-            (self._word[start - 2], outline),
-            (self._word[end],),
-            (self._outline[start - 1], glued_on),
-            (self._outline[start - 2] * glued_on, self._joint[start - 1] * glued_on),
-            (self._joint[end],),
-            (self._joint[end], self._joint[end + 1]),
+            (n_digits > 13, passes_luhn),
+            (outline, n_characters // 4),
+            (outline, word[first]),
+            (outline, word[last]),
+            (outline, word[first - 1]),
+            (outline, word[first - 2]),
+            (outline, word[last + 1]),
+            (outline, tokens.outlines[first - 1], tokens.joints[first]),
+            (outline, tokens.joints[last + 1], tokens.joints[last + 2]),
+            (n_digits, word[first - 1]),
+            (word[first - 1], word[last + 1]),
         ]
-        features = np.empty((len(templates), len(start)), dtype=np.int32)
-        for number, values in enumerate(templates):
-            mixed = np.full(len(start), number + 1, dtype=np.uint64)
-            for value in values:
-                mixed = mixed * _RADIX + value
-            features[number] = scramble(mixed) % N_FEATURE_SLOTS
-        return features
-
-    def _sequence(self, running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A hash of the tokens from ``start`` to ``end`` that ignores where they stand."""
-        return (running[end] - running[start]) * self._unwind[start]
-
-
-def _running(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-
-
-def _traits(token: str) -> tuple[int, ...]:
-    """Hashes of a token's word, shape and outline, and what it adds to the sums over a segment."""
-    digits = digits_of(token)
-    word = token.lower()
-    if token.isalpha():
-        shape = outline = "a" if token.islower() else "A" if token.isupper() else "Aa"
-    elif token and token == digits:
-        word = shape = f"{'0' if token[0] == '0' else '9'}*{min(len(token), 20)}"
-        outline = "9"
-    elif len(token) > 1:
-        n_runs = sum(1 for _ in groupby(token[:64], str.isdigit))
-        outline = "a9" if digits else "a_"
-        shape = f"{outline}*{min(len(token) // 4, 10)}/{min(n_runs, 5)}"
-        word = word[:4] + "*"
-    else:
-        shape = outline = token
-    is_cue = token.lower() in CUES
-    hashes = (zlib.crc32(each.encode(errors="replace")) for each in (word, shape, outline))
-    luhn = (luhn_sum(digits), luhn_sum(digits + "0")) if digits else (0, 0)
-    is_anchor = bool(digits) or token == "@" or is_cue
-    fits_byte = outline == "9" and is_octet(token)
-    return *hashes, len(token), len(digits), *luhn, fits_byte, is_cue, is_anchor
+        return _slots(3, templates)
+
+
+def _slots(group: int, templates: Sequence[Sequence[np.ndarray]]) -> np.ndarray:
+    slots = np.empty((len(templates), len(templates[0][0])), np.uint64)
+    for number, (mixed, values) in enumerate(zip(slots, templates), 1):
+        mixed[:] = (group << 48) + (number << 40)
+        for value in values:
+            mixed += value.astype(np.uint64)
+            mixed *= _RADIX
+            mixed ^= mixed >> 32
+    return (slots * _RADIX >> (64 - SLOT_BITS)).view(np.int64)

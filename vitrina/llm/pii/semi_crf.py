@@ -1,191 +1,168 @@
-"""A semi-Markov conditional random field over the candidate segments of passages.
+"""A semi-Markov conditional random field over all segments of a text.
 
-A labelling cuts a passage into entities and single other tokens. Its score is the sum of its
-segments' feature weights and of the transitions between their labels. Dynamic programming over
-segment ends finds the best labelling, or the expectations that training needs (Sarawagi and Cohen,
-"Semi-Markov conditional random fields for information extraction", 2004).
+A labelling cuts a text into entities and single other tokens. Its score is the sum of its entities'
+scores and of the transitions between its labels. Dynamic programming over segment ends finds the
+best one (Sarawagi and Cohen, "Semi-Markov conditional random fields for information extraction",
+2004).
+
+Every token is scored. Whole-span features add at most ``MAX_SPAN_SCORE`` to a segment, so one that
+stays below zero even with that much is worse than no entity in every labelling, and is passed over.
+The result is exactly that of scoring every segment.
 """
 
 from __future__ import annotations
 
+import io
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from vitrina.llm.pii.patterns import Span
-from vitrina.llm.pii.segments import MAX_TOKENS, N_FEATURE_SLOTS, Lattice, Passage, passages
+from vitrina.llm.pii.segments import Features
+from vitrina.llm.pii.tokens import BREAK, MAX_TOKENS, Tokens
+
+# Label 0 marks a token outside every entity, and label n an entity of the nth kind.
+OUTSIDE = 0
+IMPOSSIBLE = -1e4
+MAX_SPAN_SCORE = 5.0
 
-# Label 0 marks a token outside every entity.
-_OUTSIDE = 0
-_IMPOSSIBLE = -1e4
-_NEGLIGIBLE_PROBABILITY = 1e-3
 # How many tokens are scored at once, which bounds memory.
-_BATCH_TOKENS = 4096
-_TRAINING_BATCH_TOKENS = 1024
+_WINDOW_TOKENS = 8192
+_ROUNDING = 1e-2
+
+
+class Segment(NamedTuple):
+    last: int
+    first: int
+    label: int
+    score: float
+
+
+class TokenScores(NamedTuple):
+    """What each token adds, by kind, as a segment's first token, as any, and as its last.
+
+    The rows begin ``MAX_TOKENS - 1`` tokens before the first at which a segment may end.
+    """
+
+    as_first: np.ndarray
+    as_any: np.ndarray
+    as_last: np.ndarray
+
+    def ending_at(self, ends: np.ndarray) -> np.ndarray:
+        """The sum for each segment, by its end, by its length less one, and by kind."""
+        rows = ends[:, None] + np.arange(MAX_TOKENS - 1, -1, -1)
+        return self.as_first[rows] + self.as_any[rows].cumsum(axis=1) + self.as_last[rows[:, :1]]
+
+    def best(self) -> np.ndarray:
+        """The greatest such sum by end and kind, found by doubling the longest length."""
+        best, inside, length = self.as_first + self.as_any, self.as_any, 1
+        while length < MAX_TOKENS:
+            best = np.maximum(best[length:], best[:-length] + inside[length:])
+            inside, length = inside[length:] + inside[:-length], 2 * length
+        return best + self.as_last[MAX_TOKENS - 1 :]
 
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """``weights`` by feature and kind, and ``transitions`` from label to label."""
+    """Weights by feature slot and kind, and ``transitions`` from label to label.
+
+    ``vocabulary`` holds the ascending hashes of the words that the model tells apart.
+    """
 
     kinds: tuple[str, ...]
-    weights: np.ndarray
+    vocabulary: np.ndarray
+    token_weights: np.ndarray
+    span_weights: np.ndarray
     transitions: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> SemiCrf:
+        arrays = dict(np.load(io.BytesIO(stored)))
+        return cls(tuple(arrays.pop("kinds").tolist()), **arrays)
+
+    def to_bytes(self) -> bytes:
+        stored = io.BytesIO()
+        np.savez_compressed(stored, **vars(self))
+        return stored.getvalue()
+
+    def __reduce__(self) -> tuple:
+        return SemiCrf.from_bytes, (self.to_bytes(),)
+
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities in the best labelling of each text, in order."""
+        tokens = Tokens(texts)
         found: list[list[Span]] = [[] for _ in texts]
-        numbered = [(passage, row) for row, text in enumerate(texts) for passage in passages(text)]
-        for batch in _batches(numbered, _BATCH_TOKENS):
-            decoded = self.decode(Lattice([passage for passage, _ in batch]))
-            for ((tokens, starts), row), entities in zip(batch, decoded):
-                found[row] += [
-                    Span(self.kinds[label - 1], starts[first], starts[last] + len(tokens[last]))
-                    for first, last, label in entities
-                ]
-        return [sorted(spans, key=lambda span: span.start) for spans in found]
-
-    def scores(self, lattice: Lattice, steps: range, segments: tuple | None = None) -> np.ndarray:
-        """The score of each segment that ends at ``steps``, by passage, step, length and label."""
-        where, features = segments or lattice.segments(steps)
-        shape = (lattice.n_passages, len(steps), MAX_TOKENS, len(self.kinds) + 1)
-        scores = np.full(shape, _IMPOSSIBLE, dtype=np.float32)
-        scores[:, :, 0, _OUTSIDE] = 0
-        scores[(*where, slice(1, None))] = sum(
-            self.weights.take(slots, axis=0) for slots in features
-        )
+        for last, first, label, _ in self._best_of(self._promising(Features(tokens, self.vocabulary))):
+            row = tokens.text_starts.searchsorted(tokens.starts[first], side="right") - 1
+            bounds = np.array([tokens.starts[first], tokens.ends[last]]) - tokens.text_starts[row]
+            found[row].append(Span(self.kinds[label - 1], *bounds.tolist()))
+        return found
+
+    def token_scores(self, features: Features, ends: range) -> TokenScores:
+        reach = range(ends.start - MAX_TOKENS + 1, ends.stop)
+        scores = TokenScores(*(_total(self.token_weights, each) for each in features.of_tokens(reach)))
+        # No token speaks for a segment just by being in it, or enough repeats would be an entity.
+        np.minimum(scores.as_any, 0, out=scores.as_any)
+        scores.as_any[features.tokens.outlines[reach.start : reach.stop] == BREAK] = IMPOSSIBLE
         return scores
 
-    def decode(self, lattice: Lattice) -> Iterator[list[tuple[int, int, int]]]:
-        """Per passage, the first token, last token and label of the best-scoring entities."""
-        shape = (lattice.n_steps, lattice.n_passages, len(self.kinds) + 1)
-        lengths, previous = np.zeros(shape, dtype=np.int8), np.zeros(shape, dtype=np.int8)
-        # entering[:, n, y]: the best score n tokens back, with the transition into label y.
-        entering = np.full((shape[1], MAX_TOKENS, shape[2]), -np.inf)
-        entering[:, 0] = self.transitions[_OUTSIDE]
-        for first in range(0, lattice.n_steps, _BATCH_TOKENS):
-            steps = range(first, min(first + _BATCH_TOKENS, lattice.n_steps))
-            for step, scores in zip(steps, self.scores(lattice, steps).swapaxes(0, 1)):
-                ending = entering + scores
-                lengths[step] = ending.argmax(axis=1) + 1
-                onward = ending.max(axis=1)[:, :, None] + self.transitions
-                previous[step] = onward.argmax(axis=1)
-                entering = np.concatenate([onward.max(axis=1)[:, None], entering[:, :-1]], axis=1)
-
-        for row in range(lattice.n_passages):
-            entities, last, label = [], lattice.n_steps - 1, _OUTSIDE
-            while last >= 0:
-                first = last + 1 - int(lengths[last, row, label])
-                if label != _OUTSIDE:
-                    entities.append((first, last, label))
-                last, label = first - 1, int(previous[first - 1, row, label])
-            yield entities[::-1]
-
-
-def fit(
-    examples: Iterable[tuple[str, Sequence[Span]]], epochs: int = 4, learning_rate: float = 0.3
-) -> SemiCrf:
-    """Maximise the conditional likelihood of the spans of some texts, by AdaGrad.
-
-    Spans that are no candidate segments, or that overlap an earlier one, count as plain text.
-    """
-    examples = list(examples)
-    kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-    weights = np.zeros((N_FEATURE_SLOTS, len(kinds)), dtype=np.float32)
-    model = SemiCrf(kinds, weights, np.zeros((len(kinds) + 1,) * 2, dtype=np.float32))
-    labelled = [(passage, spans) for text, spans in examples for passage in passages(text)]
-    lessons = [_Lesson(batch, kinds) for batch in _batches(labelled, _TRAINING_BATCH_TOKENS)]
-
-    seen_weights, seen_transitions = np.ones_like(weights), np.ones_like(model.transitions)
-    random = np.random.default_rng(0)
-    for _ in range(epochs):
-        for number in random.permutation(len(lessons)):
-            slots, by_slot, by_transition = lessons[number].gradient(model)
-            seen_weights[slots] += by_slot**2
-            weights[slots] -= learning_rate * by_slot / np.sqrt(seen_weights[slots])
-            seen_transitions += by_transition**2
-            model.transitions[:] -= learning_rate * by_transition / np.sqrt(seen_transitions)
-    return model
-
-
-class _Lesson:
-    """A batch of passages with their true labelling."""
-
-    def __init__(self, batch: Sequence[tuple[Passage, Sequence[Span]]], kinds: tuple[str, ...]):
-        self._lattice = Lattice([passage for passage, _ in batch])
-        self._steps = range(self._lattice.n_steps)
-        self._segments = where, _ = self._lattice.segments(self._steps)
-
-        number = np.full((len(batch), len(self._steps), MAX_TOKENS), -1)
-        number[where] = np.arange(len(where[0]))
-        self._true_segments = np.zeros((len(where[0]), len(kinds)), dtype=np.float32)
-        self._true_transitions = np.zeros((len(kinds) + 1,) * 2, dtype=np.float32)
-        for row, ((tokens, starts), spans) in enumerate(batch):
-            firsts = {start: at for at, start in enumerate(starts)}
-            lasts = {start + len(tokens[at]): at for at, start in enumerate(starts)}
-            labels, free = [_OUTSIDE], 0
-            for kind, start, end in sorted(spans, key=lambda span: span.start):
-                first, last = firsts.get(start, -1), lasts.get(end, -1)
-                fits = free <= first <= last < first + MAX_TOKENS
-                if fits and (segment := number[row, last, last - first]) >= 0:
-                    self._true_segments[segment, kinds.index(kind)] = 1
-                    labels += [_OUTSIDE] * (first > free) + [kinds.index(kind) + 1]
-                    free = last + 1
-            np.add.at(self._true_transitions, (labels, [*labels[1:], _OUTSIDE]), 1)
-
-    def gradient(self, model: SemiCrf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected less observed counts: the feature slots, their counts, and the transitions'."""
-        where, features = self._segments
-        scores = model.scores(self._lattice, self._steps, self._segments)
-        segments, transitions = expectations(scores, model.transitions)
-        surplus = segments[where][:, 1:] - self._true_segments
-        misjudged, kinds = np.nonzero(np.abs(surplus) > _NEGLIGIBLE_PROBABILITY)
-        slots, numbers = np.unique(features[:, misjudged], return_inverse=True)
-        by_slot = np.zeros((len(slots), surplus.shape[1]), dtype=np.float32)
-        np.add.at(by_slot, (numbers, kinds), surplus[misjudged, kinds])
-        by_transition = transitions - self._true_transitions
-        # Staying outside scores nothing, so the text between passages cannot matter.
-        by_transition[_OUTSIDE, _OUTSIDE] = 0
-        return slots, by_slot, by_transition
-
-
-def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each scored segment, and the expected number of each transition."""
-    n_passages, n_steps, longest, n_labels = scores.shape
-    entering = np.full((n_passages, n_steps + longest, n_labels), _IMPOSSIBLE, dtype=np.float32)
-    entering[:, longest - 1] = transitions[_OUTSIDE]
-    by_length = np.empty_like(scores)
-    by_previous = np.empty((n_steps, n_passages, n_labels, n_labels), dtype=np.float32)
-    for step in range(n_steps):
-        before = entering[:, step : step + longest][:, ::-1]
-        ended, by_length[:, step] = _softmax(before + scores[:, step])
-        entering[:, step + longest], by_previous[step] = _softmax(ended[:, :, None] + transitions)
-
-    entered = np.zeros_like(entering)
-    entered[:, -1, _OUTSIDE] = 1
-    for step in reversed(range(n_steps)):
-        by_previous[step] *= entered[:, step + longest, None]
-        by_length[:, step] *= by_previous[step].sum(axis=2)[:, None]
-        entered[:, step : step + longest] += by_length[:, step, ::-1]
-    return by_length, by_previous.sum(axis=(0, 1))
-
-
-def _softmax(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logarithm of the summed exponentials along the second axis, and each one's share."""
-    highest = scores.max(axis=1, keepdims=True)
-    shares = np.exp(np.maximum(scores - highest, -30))
-    total = shares.sum(axis=1, keepdims=True)
-    return (highest + np.log(total))[:, 0], shares / total
-
-
-def _batches(items: list[tuple], max_tokens: int) -> Iterator[list[tuple]]:
-    """Group pairs that start with a passage by its length, so that little padding is needed."""
-    batch: list[tuple] = []
-    for item in sorted(items, key=lambda item: len(item[0].tokens)):
-        if batch and (len(batch) + 1) * len(item[0].tokens) > max_tokens:
-            yield batch
-            batch = []
-        batch.append(item)
-    if batch:
-        yield batch
+    def span_scores(self, slots: np.ndarray) -> np.ndarray:
+        return np.minimum(_total(self.span_weights, slots), MAX_SPAN_SCORE)
+
+    def transition_gains(self) -> np.ndarray:
+        """By kind, the most that the transitions around an entity can gain over having none."""
+        entering = self.transitions - self.transitions[:, [OUTSIDE]]
+        leaving = self.transitions - self.transitions[OUTSIDE]
+        return (entering.max(axis=0) + leaving.max(axis=1))[1:]
+
+    def _promising(self, features: Features) -> Iterator[Segment]:
+        """Every segment that can be part of the best labelling, in the order of their ends."""
+        needed, inner = -self.transition_gains(), features.tokens.inner
+        bar = needed - MAX_SPAN_SCORE - _ROUNDING
+        for start in inner[::_WINDOW_TOKENS] if self.kinds else ():
+            shares = self.token_scores(features, range(start, min(start + _WINDOW_TOKENS, inner.stop)))
+            ends = np.unique(np.flatnonzero(shares.best() > bar) // len(bar))
+            scores = shares.ending_at(ends)
+            rows, backs = np.nonzero((scores > bar).any(axis=2))
+            last = start + ends[rows]
+            scores = scores[rows, backs] + self.span_scores(features.of_spans(last - backs, last))
+            kept, kinds = np.nonzero(scores > needed)
+            columns = last[kept], (last - backs)[kept], kinds + 1, scores[kept, kinds]
+            yield from map(Segment, *(column.tolist() for column in columns))
+
+    def _best_of(self, segments: Iterable[Segment]) -> list[Segment]:
+        """The entities of the best labelling. A path is its score, last entity and earlier path."""
+        transitions = self.transitions.tolist()
+        # The best path that ends on a token with each label, and the best that is outside after it.
+        ending: dict[int, dict[int, tuple]] = {}
+        closed_at, closed = [-2], [(0.0, None, None)]
+        for segment in segments:
+            before = {
+                OUTSIDE: closed[bisect_left(closed_at, segment.first - 1) - 1],
+                **ending.get(segment.first - 1, {}),
+            }
+            offers = ((path[0] + transitions[n][segment.label], n) for n, path in before.items())
+            score, previous = max(offers)
+            path = score + segment.score, segment, before[previous]
+            rivals = ending.setdefault(segment.last, {})
+            if path[0] > rivals.get(segment.label, (-np.inf,))[0]:
+                rivals[segment.label] = path
+            if (left := path[0] + transitions[segment.label][OUTSIDE]) > closed[-1][0]:
+                closed_at.append(segment.last)
+                closed.append((left, *path[1:]))
+
+        entities, (_, entity, path) = [], closed[-1]
+        while entity is not None:
+            entities.append(entity)
+            _, entity, path = path
+        return entities[::-1]
+
+
+def _total(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    total = weights.take(slots[0], axis=0)
+    for each in slots[1:]:
+        total += weights.take(each, axis=0)
+    return total

@@ -20,6 +20,7 @@ import vitrina
 Columns = Sequence[Any]
 
 _SLICE_BYTES = 1 << 20
+_SIEVE_BITS = 18
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 # The code travels with its tasks, so executors need no copy of this package.
@@ -59,7 +60,8 @@ def map_columns(function: Callable[..., Any], result: str, *columns: Column | st
         pa.default_memory_pool().release_unused()
         return pa.array(function(*arrays), arrow_type)
 
-    return F.arrow_udf(apply, spark_type)(*columns)
+    # Otherwise Spark may call the function again for each use of its result.
+    return F.arrow_udf(apply, spark_type).asNondeterministic()(*columns)
 
 
 def map_batches(
@@ -97,6 +99,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all the ``values`` of each run, wherever it stands. No run may be empty."""
+    lengths = ends - starts
+    firsts = np.cumsum(lengths) - lengths
+    places = np.arange(lengths.sum()) - np.repeat(firsts, lengths)
+    factors = scramble(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64)) | 1
+    terms = factors[places] * values[places + np.repeat(starts, lengths)].astype(np.uint64)
+    return scramble(np.add.reduceat(terms, firsts) + lengths.astype(np.uint64))
+
+
+def positions_in(ascending: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of many ``hashes`` are among a few ``ascending`` ones, and where among them they are."""
+    is_listed = np.zeros(1 << _SIEVE_BITS, dtype=bool)
+    is_listed[ascending >> (64 - _SIEVE_BITS)] = True
+    likely = np.flatnonzero(is_listed[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)])
+    places = np.searchsorted(ascending, hashes[likely])
+    is_found = ascending.take(places, mode="clip") == hashes[likely]
+    return likely[is_found], places[is_found]
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Keep batches of texts small, unless the session says how large they may be.
 
