@@ -3,7 +3,9 @@
 The insults here are nonsense words, made up for the tests.
 """
 
+import math
 import random
+from collections import Counter
 from statistics import mean
 
 import numpy as np
@@ -18,7 +20,7 @@ from tests.llm.support import (
     random_words,
     with_clashing_columns,
 )
-from vitrina.llm.queries import N_TOXIC_GRADES, read_table
+from vitrina.llm.queries import N_TOXIC_GRADES, document_severity, read_table, severity_model
 from vitrina.llm.toxicity.ordinal import SparseRows, fit
 from vitrina.llm.toxicity.severity import drop_toxic, score_severity, train_severity_model
 from vitrina.llm.toxicity.terms import Terms
@@ -57,12 +59,69 @@ def test_the_regression_recovers_the_weights_and_thresholds_that_made_the_grades
     assert model.thresholds == pytest.approx(thresholds, abs=0.07)
 
 
+def terms_by_word(*texts):
+    found = Terms(pa.array(texts))
+    terms = [[] for _ in found.rows]
+    for words, hashes in found:
+        for word, term in zip(words, hashes.tolist()):
+            terms[word].append(term)
+    return terms
+
+
 def test_terms_ignore_case_and_punctuation_and_stay_within_their_text():
-    found = Terms(pa.array(["¡Él, «ÉL» él!", "", "él", "unabridged unabridging"]))
-    rows, terms, counts = found.counts()
-    assert found.n_words.tolist() == [3, 0, 1, 2]
-    assert rows.tolist() == [0, 2] + [3] * 7 and terms[0] == terms[1]
-    assert counts[0] == 3 and sorted(counts[2:]) == [1, 1, 2, 2, 2, 2, 2]
+    texts = ["¡Él, «ÉL» él!", "", "él", "unabridged unabridging"]
+    assert Terms(pa.array(texts)).n_words.tolist() == [3, 0, 1, 2]
+    first, second, third, alone, abridged, abridging = terms_by_word(*texts)
+    assert first == second and third == alone == first[:1] and len(first) == 2
+    assert (len(abridged), len(abridging), len({*abridged} & {*abridging})) == (7, 6, 5)
+
+
+@pytest.mark.parametrize(
+    ("run", "harmless", "rude"),
+    [
+        ("今天天气很好你是一个{}我们一起去公园散步", "好人", "白痴"),
+        ("whatalovelydayyou{}letuswalkinthepark", "angel", "blorf"),
+    ],
+)
+def test_the_middle_of_a_run_without_spaces_has_the_terms_of_its_words(run, harmless, rude):
+    plain, nasty, alone = (
+        {term for word in terms_by_word(text) for term in word}
+        for text in (run.format(harmless), run.format(rude), rude)
+    )
+    assert alone & nasty and not alone & plain
+
+
+def test_context_counts_through_pairs_of_words_and_harmless_terms(spark):
+    rng = random.Random(1)
+    vocabulary = random_words(rng, 200)
+    phrases = {"you snarg": 1, "snarg you": 0, "a blorf": 1, "a blorf is quoted": 0, "a you": 0}
+    cases = list(enumerate(list(phrases.items()) * 150))
+    docs = frame(spark, [(n, " ".join([*rng.choices(vocabulary, k=30), s])) for n, (s, _) in cases])
+    labels = frame(spark, [(n, grade) for n, (_, grade) in cases[:600]], LABELS)
+    model = train_severity_model(docs, labels, max_cells=1_500)
+    rows = score_severity(docs.where("doc_id >= 600"), model).collect()
+    assert all(row.toxic == cases[row.doc_id][1][1] for row in rows)
+
+
+def test_the_query_equals_scoring_each_passage_on_its_own(spark, folder_of):
+    folder = folder_of("sf0.01")
+    docs = read_table(spark, folder, "documents")
+    model = severity_model(docs, folder)
+    weights = dict(zip(model.terms.tolist(), model.regression.weights))
+
+    def score(words, length):
+        counts = Counter(term for word in words for term in word if term in weights)
+        return sum(weights[term] * math.sqrt(n * 250 / (length + 250)) for term, n in counts.items())
+
+    found = {row.doc_id: row for row in document_severity(spark, folder).collect()}
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        words = terms_by_word(text)
+        starts = range(0, len(words) - 125, 125) if len(words) > 250 else []
+        worst = max([score(words, len(words)), *(score(words[at : at + 250], 250) for at in starts)])
+        above = [1 / (1 + math.exp(each - worst)) for each in model.regression.thresholds]
+        grade = sum(each > 0.5 for each in above)
+        assert found[doc_id] == pytest.approx((doc_id, sum(above), grade, above[0], grade > 0))
+    assert any(row.toxic for row in found.values())
 
 
 def test_held_out_grades_are_predicted_from_unseen_inflections(graded):
@@ -87,7 +146,7 @@ def test_yes_or_no_labels_of_the_sample_corpus_hold_on_unseen_documents(spark, f
 
 def test_odd_rows(spark, graded):
     _, model = graded
-    late = "calm " * 200_000 + "vrexlish " * 9_000
+    late = "calm " * 200_000 + "vrexlish " * 3
     rows = [
         (1, None), (2, ""), (None, "Vrexlish, vrexled!"), (None, "Vrexlish, vrexled!"), (3, late)
     ]

@@ -35,9 +35,9 @@ class OrdinalRegression:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def exceedance(self, features: SparseRows) -> np.ndarray:
-        """For each row and threshold k, the probability of a grade above k."""
-        return _sigmoid(features.times(self.weights)[:, None] - self.thresholds)
+    def exceedance(self, scores: np.ndarray) -> np.ndarray:
+        """For each score, ``x . weights``, and threshold k, the probability of a grade above k."""
+        return _sigmoid(scores[:, None] - self.thresholds)
 
 
 def fit(

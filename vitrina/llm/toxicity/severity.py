@@ -1,7 +1,8 @@
 """Training a severity model on labelled documents, and scoring a corpus with it.
 
-Spark counts all terms of the training documents by grade and keeps those that are most telling.
-Only these few columns of the training rows are collected for the fit. Scoring needs no shuffle.
+Spark counts all terms of the training documents by grade and keeps every one that tells toxic from
+harmless ones, either way. Only these columns of the training rows are collected for the fit, in
+which an L1 penalty selects among them. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.columns import boxed, unboxed
 from vitrina.llm.jaccard.sets import Similarity
-from vitrina.llm.tasks import Columns, map_batches, map_texts, slices
+from vitrina.llm.tasks import Columns, map_batches, map_texts, positions_in, slices
 from vitrina.llm.toxicity.ordinal import OrdinalRegression, SparseRows, fit
-from vitrina.llm.toxicity.terms import TERM_BITS, Terms
+from vitrina.llm.toxicity.terms import Terms
+from vitrina.operators.running import running
 from vitrina.operators.skew import broadcast_if_few
-from vitrina.sources.scratch import scratch_tables
+from vitrina.sources.scratch import Save, scratch_tables
 
 # A term is considered if its G statistic is this high, which chance gives one term in a thousand.
 _MIN_EVIDENCE = 10.8
 _L1_PENALTY = 0.5
-_DENSITY_WORDS = 250
+# Passages have up to this many words, and each starts in the middle of the one before.
+_PASSAGE_WORDS = 250
 _SKETCH_SHINGLES = 2
 
 
@@ -38,10 +41,17 @@ class SeverityModel:
     regression: OrdinalRegression
 
     def exceedance(self, text: Column) -> Column:
-        """For each grade but the highest, the probability that ``text`` is worse than that."""
+        """For each grade but the highest, the probability that ``text`` is worse than that.
+
+        A text is as bad as the worst of itself as a whole and each of its passages.
+        """
 
         def predict(texts: pa.Array) -> list[list[float]]:
-            return self.regression.exceedance(_features(texts, self.terms)).tolist()
+            hits, weights = _Hits(texts, self.terms), self.regression.weights
+            passages, firsts = hits.by_passage()
+            worst = np.maximum.reduceat(passages.times(weights), firsts)
+            scores = np.maximum(worst, hits.by_text().times(weights))
+            return self.regression.exceedance(scores).tolist()
 
         return map_texts(text, predict, "array<double>")
 
@@ -52,13 +62,14 @@ def train_severity_model(
     *,
     toxic_grades: int | None = None,
     max_rows: int = 50_000,
-    max_terms: int = 5_000,
+    max_cells: int = 10_000_000,
 ) -> SeverityModel:
     """Learn from ``labels``: a ``doc_id`` and a ``grade``, which is 0 for harmless texts.
 
-    At most ``max_rows`` labelled documents are used, chosen by hash, and at most ``max_terms``
-    terms. Where labels say only yes or no, ``toxic_grades`` splits the toxic documents into that
-    many equally large grades, by how densely they hold the terms typical of toxic ones.
+    At most ``max_rows`` labelled documents are used, chosen by hash. Of those, the fit takes as many
+    as have ``max_cells`` features together, at 12 bytes each. Where labels say only yes or no,
+    ``toxic_grades`` splits the toxic documents into that many equally large grades, by how densely
+    they hold the terms typical of toxic ones.
 
     Labels that are null or negative or name no document are ignored. A document with several
     labels has the highest, and copies of a text count once. If no term tells toxic examples
@@ -72,14 +83,16 @@ def train_severity_model(
         sample = save(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
         labelled = docs.select("doc_id", "text").join(broadcast_if_few(sample, max_rows), "doc_id")
         examples = save(_without_copies(labelled))
-        terms = _telling_terms(save(_term_counts(examples)), max_terms)
-        if len(terms) == 0:
-            return SeverityModel(terms, OrdinalRegression(np.empty(0), np.array([np.inf])))
-        features, grades = _collected(examples, terms)
+        terms = _telling_terms(save(_term_counts(examples)))
+        features, grades = _collected(examples, terms, max_cells, save)
 
+    if len(terms) == 0 or not grades.any():
+        return SeverityModel(terms[:0], OrdinalRegression(np.empty(0), np.array([np.inf])))
     if toxic_grades is not None:
         grades = _graded_by_density(features, grades > 0, toxic_grades)
-    return SeverityModel(terms, fit(features, grades, _L1_PENALTY))
+    fitted = fit(features, grades, _L1_PENALTY)
+    used = np.flatnonzero(fitted.weights)
+    return SeverityModel(terms[used], OrdinalRegression(fitted.weights[used], fitted.thresholds))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, *, cutoff: float = 0.5) -> DataFrame:
@@ -88,8 +101,9 @@ def score_severity(docs: DataFrame, model: SeverityModel, *, cutoff: float = 0.5
     ``severity`` is the expected grade and ``grade`` the median one. A document is ``toxic`` if the
     probability of a grade above 0 exceeds ``cutoff``; one exactly on it is not.
 
-    Texts are read to their end, and a null text is scored as an empty one. Repeated rows score
-    alike, no rows give no rows, and the four columns replace any of those names.
+    Texts are read to their end, and no amount of harmless text hides a toxic passage of 250 words.
+    A null text is scored as an empty one. Repeated rows score alike, no rows give no rows, and the
+    four columns replace any of those names.
     """
     scored = boxed(docs, above=model.exceedance(F.col("text"))).withColumns(
         {
@@ -121,14 +135,38 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return sketched.groupBy("sketch", "grade").agg(F.expr("coalesce(max(text), '') AS text"))
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """The square root of each term's density in each text, damped for short texts."""
-    wanted = np.zeros(1 << TERM_BITS, dtype=bool)
-    wanted[terms] = True
-    found = Terms(texts)
-    rows, hashes, counts = found.counts(wanted)
-    values = np.sqrt(counts * _DENSITY_WORDS / (found.n_words[rows] + _DENSITY_WORDS))
-    return SparseRows(rows, np.searchsorted(terms, hashes), values, (len(texts), len(terms)))
+class _Hits:
+    """The occurrences of some ``terms``. A feature is the root of a density, damped in short texts."""
+
+    def __init__(self, texts: pa.Array, terms: np.ndarray):
+        found, words, columns = Terms(texts), [], []
+        for numbers, hashes in found:
+            chosen, places = positions_in(terms, hashes)
+            words.append(numbers[chosen])
+            columns.append(places)
+        words, self._columns = np.concatenate(words), np.concatenate(columns)
+        self._n_words, self._n_terms, self._rows = found.n_words, len(terms), found.rows[words]
+        self._places = words - (np.cumsum(found.n_words) - found.n_words)[self._rows]
+
+    def by_text(self) -> SparseRows:
+        return self._densities(self._rows, self._columns, self._n_words)
+
+    def by_passage(self) -> tuple[SparseRows, np.ndarray]:
+        """A row for each passage, and the number of each text's first."""
+        stride = _PASSAGE_WORDS // 2
+        n_passages = np.maximum((self._n_words - 1) // stride, 1)
+        firsts = np.cumsum(n_passages) - n_passages
+        nth = self._places // stride - [[0], [1]]
+        side, hit = np.nonzero((nth >= 0) & (nth < n_passages[self._rows]))
+        n_words = np.repeat(np.minimum(self._n_words, _PASSAGE_WORDS), n_passages)
+        passages = firsts[self._rows[hit]] + nth[side, hit]
+        return self._densities(passages, self._columns[hit], n_words), firsts
+
+    def _densities(self, rows: np.ndarray, columns: np.ndarray, n_words: np.ndarray) -> SparseRows:
+        cells, counts = np.unique(rows * self._n_terms + columns, return_counts=True)
+        rows, columns = np.divmod(cells, self._n_terms)
+        values = np.sqrt(counts * _PASSAGE_WORDS / (n_words[rows] + _PASSAGE_WORDS))
+        return SparseRows(rows, columns, values, (len(n_words), self._n_terms))
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
@@ -136,17 +174,23 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         for run in slices(batch["text"]):
-            rows, terms, _ = Terms(batch["text"][run]).counts()
-            is_toxic = batch["grade"][run].to_numpy() > 0
-            cells, counts = np.unique(terms * 2 + is_toxic[rows], return_counts=True)
-            yield cells // 2, counts, counts * (cells % 2)
+            yield _counted(batch["text"][run], batch["grade"][run].to_numpy() > 0)
 
     counts = map_batches(examples.select("text", "grade"), count, "term long, n long, n_toxic long")
     return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
 
 
-def _telling_terms(counts: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that toxic documents have most surely more than their share of."""
+def _counted(texts: pa.Array, is_toxic: np.ndarray) -> Columns:
+    found = Terms(texts)
+    words, hashes = map(np.concatenate, zip(*found))
+    terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+    cells = np.sort(numbers * len(texts) + found.rows[words])
+    numbers, rows = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+    return terms, np.bincount(numbers), np.bincount(numbers[is_toxic[rows]], minlength=len(terms))
+
+
+def _telling_terms(counts: DataFrame) -> np.ndarray:
+    """The terms that toxic documents surely have more or less than their share of."""
     share = counts.agg(F.try_divide(F.sum("n_toxic"), F.sum("n"))).first()[0] or 0.0
 
     def surprise(observed: Column, expected: Column) -> Column:
@@ -154,17 +198,18 @@ def _telling_terms(counts: DataFrame, max_terms: int) -> np.ndarray:
 
     n, n_toxic = F.col("n"), F.col("n_toxic")
     evidence = 2 * (surprise(n_toxic, n * share) + surprise(n - n_toxic, n * (1 - share)))
-    telling = counts.where((n_toxic > n * share) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()
-    return np.array(sorted(row.term for row in best), dtype=np.int64)
+    telling = counts.where(evidence >= _MIN_EVIDENCE).select("term").toArrow()
+    return np.sort(telling["term"].to_numpy().view(np.uint64))
 
 
-def _collected(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _collected(
+    examples: DataFrame, terms: np.ndarray, max_cells: int, save: Save
+) -> tuple[SparseRows, np.ndarray]:
     """The features and grades of the examples, in an order that partitioning does not change."""
 
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
         for run in slices(batch["text"]):
-            found = _features(batch["text"][run], terms)
+            found = _Hits(batch["text"][run], terms).by_text()
             offsets = np.searchsorted(found.rows, np.arange(found.shape[0] + 1)).astype(np.int32)
             cells = (
                 pa.ListArray.from_arrays(offsets, each) for each in (found.columns, found.values)
@@ -172,8 +217,12 @@ def _collected(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.n
             yield batch["sketch"][run], batch["grade"][run], *cells
 
     schema = "sketch long, grade int, columns array<int>, values array<double>"
-    table = map_batches(examples, describe, schema).toArrow()
-    table = table.sort_by([("sketch", "ascending"), ("grade", "ascending")]).combine_chunks()
+    described = save(map_batches(examples, describe, schema).withColumn("sample", F.lit(0)))
+    if (described.agg(F.sum(F.size("columns"))).first()[0] or 0) > max_cells:
+        described = running(described, ["sample"], ["sketch", "grade"], used=(F.sum, "size(columns)"))
+        described = described.where(f"coalesce(used, 0) + size(columns) <= {max_cells}")
+    table = described.toArrow().sort_by([("sketch", "ascending"), ("grade", "ascending")])
+    table = table.combine_chunks()
     rows = pc.list_parent_indices(table["columns"]).to_numpy()
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
     return SparseRows(rows, columns, values, (len(table), len(terms))), table["grade"].to_numpy()

@@ -1,4 +1,4 @@
-"""The hashed terms of many texts at once: their words, and the stems that those start with."""
+"""The hashed terms of many texts at once: their words, pairs of words, and pieces of words."""
 
 from __future__ import annotations
 
@@ -8,54 +8,49 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TERM_BITS = 24
+from vitrina.llm.tasks import run_hashes, scramble
 
 # A word's first so many bytes of UTF-8 are terms too, so that its inflections count together.
 _STEM_BYTES = (4, 5, 6, 7, 8)
+# A longer run may be several words without spaces, so a stem starts at each of its bytes.
+_LONGEST_WORD_BYTES = 20
+# Pairs are far more varied than words. They share this many hashes, which bounds their counts.
+_PAIR_HASHES = 1 << 20
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
+# In scripts that are written without spaces, each character counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
-_LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], dtype=np.uint64)
-_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class Terms:
-    """The words of some texts, in lower case. ``n_words`` has their number in each text."""
+    """The words of some texts in lower case, numbered through. ``n_words`` counts them by text."""
 
     def __init__(self, texts: pa.Array):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
-        joined = b" ".join([b"", *plain.cast(pa.binary()).to_pylist(), b" " * 8])
-        in_word = np.frombuffer(joined.translate(_IN_WORD), dtype=bool)
+        plain = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
+        self._joined = b" ".join([b"", *plain.cast(pa.binary()).to_pylist(), b" " * 8])
+        in_word = np.frombuffer(self._joined.translate(_IN_WORD), dtype=bool)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        starts, ends = edges[::2], edges[1::2]
+        self._starts, self._ends = edges[::2], edges[1::2]
         text_ends = np.cumsum(pc.binary_length(plain).to_numpy() + 1)
-        self.n_words = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-
-        # Eight bytes from any position are read as one number.
-        octets = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
-        self._rows = np.repeat(np.arange(len(texts)), self.n_words)
-        self._lengths = ends - starts
-        self._heads = octets[starts] & _LOW_BYTES[np.minimum(self._lengths, 8)]
-        self._tails = np.where(self._lengths > 8, octets[np.maximum(ends - 8, 0)], 0)
+        self.n_words = np.diff(np.searchsorted(self._starts, text_ends), prepend=0)
+        self.rows = np.repeat(np.arange(len(texts)), self.n_words)
 
     def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The row and hash of every occurrence of a term: the words, then each kind of stem."""
-        rest = (self._tails * _MULTIPLIER >> 7) + self._lengths.astype(np.uint64)
-        yield self._rows, _hashed(self._heads ^ (rest * _MULTIPLIER))
-        rows, heads, lengths = self._rows, self._heads, self._lengths
+        """The word's number and the hash of every occurrence of a term, one kind of term at a time."""
+        words, lengths = np.arange(len(self._starts)), self._ends - self._starts
+        hashes = run_hashes(np.frombuffer(self._joined, np.uint8), self._starts, self._ends)
+        yield words, hashes
+        pairs = np.flatnonzero(self.rows[1:] == self.rows[:-1])
+        yield pairs, scramble((3 * hashes[pairs] + hashes[pairs + 1]) % _PAIR_HASHES)
+
+        n_stems = np.where(lengths > _LONGEST_WORD_BYTES, lengths, 1)
+        words = np.repeat(words, n_stems)
+        skipped = np.arange(len(words)) - (np.cumsum(n_stems) - n_stems)[words]
+        # Eight bytes from any position are read as one number.
+        octets = np.ndarray((len(self._joined) - 7,), "<u8", self._joined, strides=(1,))
+        heads, lengths = octets[self._starts[words] + skipped], lengths[words] - skipped
         for n_bytes in _STEM_BYTES:
             long_enough = np.flatnonzero(lengths >= n_bytes)
-            rows, heads, lengths = rows[long_enough], heads[long_enough], lengths[long_enough]
-            yield rows, _hashed(heads & _LOW_BYTES[n_bytes])
-
-    def counts(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term and number of occurrences, for all terms or those flagged in ``wanted``."""
-        found = []
-        for rows, terms in self:
-            chosen = slice(None) if wanted is None else np.flatnonzero(wanted[terms])
-            found.append(rows[chosen] << TERM_BITS | terms[chosen])
-        cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        return cells >> TERM_BITS, cells % (1 << TERM_BITS), counts
-
-
-def _hashed(values: np.ndarray) -> np.ndarray:
-    return ((values ^ (values >> 29)) * _MULTIPLIER >> (64 - TERM_BITS)).view(np.int64)
+            words, heads, lengths = words[long_enough], heads[long_enough], lengths[long_enough]
+            yield words, scramble(heads & (1 << 8 * n_bytes) - 1)
