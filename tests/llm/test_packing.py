@@ -1,17 +1,26 @@
 """Bucket bounds are optimal, and batches hold every token exactly once."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, random_words, with_clashing_columns
+from vitrina.llm import queries
 from vitrina.llm.packing import fill_batches, optimal_bounds, plan_batches
 from vitrina.llm.tokens import Tokenizer
 
 
+@pytest.fixture(scope="module")
+def plain_tokens():
+    whole = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return lambda text: whole.encode(text, add_special_tokens=False).ids
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer()
@@ -41,12 +50,25 @@ def test_a_tie_takes_the_lower_bound_and_no_lengths_need_none():
     assert optimal_bounds({}, 4) == []
 
 
-def test_long_texts_are_encoded_whole(spark, tokenizer):
-    sentence = " It's  12 o'clock,\n\tcafé 😀."
-    assert tokenizer.encode(sentence * 9_000) == tokenizer.encode(sentence) * 9_000
-    texts = [sentence * 9_000, "x" * 10**6, "a" + " " * 2 * 10**6 + "b"]
-    counted = frame(spark, enumerate(texts)).select("text", tokenizer.length(F.col("text")))
-    assert all(length == len(tokenizer.encode(text)) + 1 for text, length in counted.collect())
+def test_long_texts_get_the_tokens_that_another_library_gives_them(spark, tokenizer, plain_tokens):
+    blank = " \n\u3000" * 20_000
+    texts = [" It's  12 o'clock,\n\tcafé 😀." * 9_000, "information\n" * 20_000, "天气" * 30_000]
+    texts += ["x" * 200_000, "a" + " " * 2 * 10**6 + "b", f"{blank}a{blank} b\x1c{blank}"]
+    expected = list(map(plain_tokens, texts))
+    assert list(map(tokenizer.encode, texts)) == expected
+    counted = frame(spark, enumerate(texts)).select("doc_id", tokenizer.length(F.col("text")))
+    assert all(length == len(expected[n]) + 1 for n, length in counted.collect())
+
+
+def test_the_query_places_every_token_once(spark, folder_of, plain_tokens):
+    folder = folder_of("sf0.001")
+    expected = [
+        (doc.doc_id, min(2048, len(plain_tokens(doc.text)) + 1 - start))
+        for doc in queries.read_table(spark, folder, "documents").collect()
+        for start in range(0, len(plain_tokens(doc.text)) + 1, 2048)
+    ]
+    plan = queries.training_batches(spark, folder)
+    assert sorted(plan.select("doc_id", "n_tokens").collect()) == sorted(expected)
 
 
 def test_batches_give_back_every_document(spark, tokenizer):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from itertools import cycle
 from pathlib import Path
 
 import tiktoken
@@ -16,9 +17,12 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # The pattern by which GPT-2 style vocabularies split a text before merging bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The encoder overflows its stack on an enormous run of white space, so it gets a text in pieces.
-# They end before a space and a word, where the pattern splits anyway, if there is such a place.
-_PIECE = re.compile(r".{1,50000}(?= \S|\Z)|.{50000}", re.DOTALL)
+# That pattern overflows its stack on an enormous run of white space. This one finds the piece that
+# it would make of such a run: all of it at the end of a text, and else all but its last character.
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG_RUN = 50_000
+_LONG_BLANK = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?={_SPACE}|\Z)")
+_ONE_PIECE = "(?s).+"
 
 
 class Tokenizer:
@@ -32,22 +36,16 @@ class Tokenizer:
             raise ValueError("Give the path of a vocabulary, or set TOKENIZER_DIR")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._ranks = file.read_bytes()
-        self._encoding: tiktoken.Encoding | None = None
+        self._encodings: dict[str, tiktoken.Encoding] = {}
         self.end_of_text = len(self._ranks.splitlines())
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_encoding": None}
+        return {**vars(self), "_encodings": {}}
 
     def encode(self, text: str) -> list[int]:
-        if self._encoding is None:
-            lines = map(bytes.split, self._ranks.splitlines())
-            ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            self._encoding = tiktoken.Encoding(
-                "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            )
-        tokens = []
-        for piece in _PIECE.findall(text):
-            tokens += self._encoding.encode_ordinary(piece)
+        tokens, stretches = [], _LONG_BLANK.split(text) if len(text) >= _LONG_RUN else [text]
+        for stretch, pattern in zip(stretches, cycle([_SPLIT_PATTERN, _ONE_PIECE])):
+            tokens += self._encoding(pattern).encode_ordinary(stretch)
         return tokens
 
     def ids(self, text: Column) -> Column:
@@ -63,3 +61,12 @@ class Tokenizer:
         return map_texts(
             text, lambda texts: [len(self.encode(each)) + 1 for each in texts.to_pylist()], "bigint"
         )
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        if pattern not in self._encodings:
+            lines = map(bytes.split, self._ranks.splitlines())
+            ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+            self._encodings[pattern] = tiktoken.Encoding(
+                "corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+            )
+        return self._encodings[pattern]
