@@ -12,6 +12,8 @@ from tests.llm.support import (
     plan_of,
     with_clashing_columns,
 )
+from tests.support.tables import work_done
+from vitrina.llm import decontamination
 from vitrina.llm.decontamination import (
     drop_contaminated,
     find_contamination,
@@ -25,8 +27,16 @@ def words(text):
     return re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
 
 
+@pytest.fixture
+def checkpointed(monkeypatch):
+    """The steps whose plans the operator's checkpoints hide."""
+    steps, checkpoint = [], decontamination.checkpoint
+    monkeypatch.setattr(decontamination, "checkpoint", lambda r: steps.append(r) or checkpoint(r))
+    return steps
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 3_000])
-def test_equals_comparing_every_window(spark, max_broadcast_bytes):
+def test_equals_comparing_every_window(spark, max_broadcast_bytes, checkpointed):
     rng = random.Random(0)
 
     def text(length):
@@ -54,8 +64,21 @@ def test_equals_comparing_every_window(spark, max_broadcast_bytes):
         max_broadcast_bytes=max_broadcast_bytes,
     )
     assert sorted(found.collect()) == [expected(doc_id, words(text)) for doc_id, text in docs]
-    assert "BroadcastHashJoin" in plan_of(found)
-    assert_no_python(found)
+    assert "BroadcastHashJoin" in plan_of(checkpointed[-1])
+    for step in [*checkpointed, found]:
+        assert_no_python(step)
+
+
+def test_a_window_that_many_items_share_is_one_row_per_hit(spark):
+    instruction = " ".join(f"word{n}" for n in range(20))
+    benchmark = frame(spark, [(n, f"{instruction} item{n}") for n in range(1000)], BENCHMARK)
+    docs = frame(spark, [(n, f"doc{n} {instruction}") for n in range(1000)])
+    windows = decontamination._distinct(decontamination._item_windows(benchmark, 10))
+    (scan,) = decontamination._scans(docs, windows, 10**9, "inner")
+    assert scan.count() == 11 * 1000
+    with work_done(spark) as work:
+        found = find_contamination(docs, benchmark).selectExpr("size(item_ids)").collect()
+    assert found == [(1000,)] * 1000 and work.shuffled < 100_000
 
 
 def test_odd_rows_are_reported_dropped_and_cut(spark):
@@ -83,6 +106,7 @@ def test_odd_rows_are_reported_dropped_and_cut(spark):
         (4, 4, [], []),
         (5, 200_010, list(range(200_000, 200_010)), [7]),
         (None, 3, [1, 2], []),
+        (None, 3, [1, 2], []),
     ]
     clean = [None, "", passage[:-4], "same id, clean text"]
     kept = drop_contaminated(docs, benchmark).collect()

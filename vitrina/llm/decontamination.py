@@ -1,8 +1,9 @@
 """Find benchmark items in training documents, and remove those passages or documents.
 
-Texts are normalised to their words, with A-Z in lower case. Every window of consecutive item words
-goes into a hash table that is broadcast. Documents are scanned where they lie, window by window,
-and a hash hit counts only after its words have been compared. Nothing but hits is shuffled.
+Texts are normalised to their words, with A-Z in lower case. The distinct windows of consecutive item
+words form a hash set that is broadcast. Documents are scanned where they lie, window by window, and
+a hash hit counts only after its words have been compared. Nothing but hits is shuffled, and a hit is
+one row however many items share its window.
 
 All functions here treat odd rows alike. A null or empty text has no words, and every text is read
 to its end. A document is its ``doc_id``, null or not, together with its text. An item with a null
@@ -12,11 +13,13 @@ no rows, and other columns play no part.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.columns import ascii_lower, boxed, identity, unboxed
-from vitrina.operators.skew import broadcast_if_few
+from vitrina.operators.skew import broadcast_if_few, lookup, repeated, stack
 from vitrina.sources.scratch import checkpoint, checkpoint_counting, checkpoint_measuring
 
 WINDOW_WORDS = 10
@@ -35,7 +38,7 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Each document's ``doc_id``, ``n_words``, ``hit_words`` and ``item_ids``; repeated rows once.
+    """For each row, repeated or not: ``doc_id``, ``n_words``, ``hit_words`` and ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item with fewer than ``window_words`` words, but
     not none, is one window. ``hit_words`` are the positions, from 0, of the words inside any
@@ -44,25 +47,40 @@ def find_contamination(
     The hash table is measured first. Beyond ``max_broadcast_bytes`` it is split, and the documents
     are scanned once for each part.
     """
-    hits = _hits(docs, benchmark, window_words, max_broadcast_bytes)
-    return hits.select("document.doc_id", "n_words", "hit_words", "item_ids")
+    item_windows = checkpoint(_item_windows(benchmark, window_words))
+    windows = _distinct(item_windows)
+    hits = checkpoint(_hits(docs, windows, max_broadcast_bytes))
+
+    # Items are looked up once for each combination of sources that some document has.
+    members = lookup(item_windows, windows, ["window"]).select("source", "item_id").distinct()
+    combinations = hits.select("sources").distinct().withColumn("source", F.explode("sources"))
+    items = lookup(combinations, members, ["source"], "inner").groupBy("sources")
+    items = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return repeated(lookup(hits, items, ["sources"]), "n_rows").selectExpr(
+        "document.doc_id", "n_words", "hit_words", "coalesce(item_ids, array()) AS item_ids"
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows of ``docs`` that hold no window of the benchmark, unchanged."""
-    hits = _hits(docs, benchmark, window_words, MAX_BROADCAST_BYTES)
-    spoiled, count = checkpoint_counting(hits.where("size(hit_words) > 0").select("document"))
+    windows = _distinct(_item_windows(benchmark, window_words))
+    spoiled, counts = zip(
+        *(
+            checkpoint_counting(scan.select("document").distinct())
+            for scan in _scans(docs, windows, MAX_BROADCAST_BYTES, "left_semi")
+        )
+    )
     rows = boxed(docs, document=identity())
-    return unboxed(rows.join(broadcast_if_few(spoiled, count), "document", "left_anti"))
+    return unboxed(rows.join(broadcast_if_few(stack(spoiled), sum(counts)), "document", "left_anti"))
 
 
 def remove_contaminated_spans(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """All rows of ``docs``, with each hit word and the separators after it cut out of ``text``."""
-    hits = _hits(docs, benchmark, window_words, MAX_BROADCAST_BYTES)
+    hits = _hits(docs, _distinct(_item_windows(benchmark, window_words)), MAX_BROADCAST_BYTES)
     spoiled, n_bytes = checkpoint_measuring(
         hits.where("size(hit_words) > 0").select("document", "hit_words"),
         f"coalesce(sum({_ROW_BYTES}L + {_POSITION_BYTES}L * size(hit_words)), 0)",
@@ -80,60 +98,61 @@ def remove_contaminated_spans(
     return unboxed(rows.withColumn("text", text), "text")
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: int) -> DataFrame:
-    if window_words < 1:
-        raise ValueError("window_words must be positive")
-    windows = checkpoint(_windows(benchmark, window_words))
-    text_bytes = "octet_length(concat_ws('', window, string(item_id)))"
-    lengths, n_bytes = windows.selectExpr(
-        "collect_set(size(window))",
-        f"coalesce(sum({_ROW_BYTES} + {_WORD_BYTES} * size(window) + {text_bytes}), 0)",
-    ).first()
-
-    n_parts = n_bytes // max_bytes + 1
+def _hits(docs: DataFrame, windows: DataFrame, max_bytes: int) -> DataFrame:
+    """Each distinct ``document`` with its ``n_rows``, its ``hit_words`` and their ``sources``."""
     found = None
-    for part in range(n_parts):
-        table = windows.where(F.pmod("hash", F.lit(n_parts)) == part)
-        scanned = _scan(docs, table, sorted(lengths) or [window_words])
-        if found is not None:
-            scanned = checkpoint(found).unionByName(scanned.where("start > 0"))
-        found = scanned
+    for scan in _scans(docs, windows, max_bytes, "left"):
+        scan = scan.where("source IS NOT NULL OR start = 0 AND nth_length = 0").selectExpr(
+            "document", "bigint(size(words)) AS n_words", "start", "length", "source"
+        )
+        found = scan if found is None else checkpoint(found).unionByName(scan.where("start > 0"))
 
     gathered = found.groupBy("document", "n_words").agg(
+        F.expr("count_if(start = 0) AS n_rows"),
         F.expr("collect_set(if(start > 0, struct(start, length), NULL)) AS occurrences"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("source")).alias("sources"),
     )
     covered = "transform(occurrences, hit -> sequence(hit.start - 1, hit.start + hit.length - 2))"
-    return gathered.withColumn(
-        "hit_words", F.sort_array(F.array_distinct(F.flatten(F.expr(covered))))
-    )
+    hit_words = F.sort_array(F.array_distinct(F.flatten(F.expr(covered))))
+    return gathered.withColumn("hit_words", hit_words).drop("occurrences")
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    if window_words < 1:
+        raise ValueError("window_words must be positive")
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
     starts = f"explode(sequence(1, greatest(1, size(words) - {window_words} + 1))) AS start"
     windows = items.selectExpr("*", starts)
-    windows = windows.selectExpr("item_id", f"slice(words, start, {window_words}) AS window")
-    return windows.distinct().withColumn("hash", F.xxhash64("window"))
+    return windows.selectExpr("item_id", f"slice(words, start, {window_words}) AS window").distinct()
+
+
+def _distinct(item_windows: DataFrame) -> DataFrame:
+    """Each ``window`` with its ``hash``, and as its ``source`` a digest of the items that have it."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
+    windows = item_windows.groupBy("window").agg(F.struct(*halves).alias("source"))
+    return checkpoint(windows.withColumn("hash", F.xxhash64("window")))
+
 
+def _scans(docs: DataFrame, windows: DataFrame, max_bytes: int, how: str) -> Iterator[DataFrame]:
+    """For each part of the set, every window of every document joined to it.
 
-def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row for each occurrence of a window, and one with ``start`` 0 for each document."""
+    Windows ``start`` from 1. A row with 0 matches nothing, and stands for the document itself.
+    """
+    text_bytes = "octet_length(concat_ws('', window))"
+    lengths, n_bytes = windows.selectExpr(
+        "collect_set(size(window))",
+        f"coalesce(sum({_ROW_BYTES} + {_WORD_BYTES} * size(window) + {text_bytes}), 0)",
+    ).first()
     scan = docs.select(identity().alias("document"), _words().alias("words"))
-    scan = scan.withColumn("length", F.explode(F.lit(lengths)))
-    scan = scan.selectExpr(
-        "*", "explode(sequence(0, greatest(0, size(words) - length + 1))) AS start"
-    )
+    scan = scan.select("*", F.posexplode(F.lit(sorted(lengths) or [1])).alias("nth_length", "length"))
+    scan = scan.selectExpr("*", "explode(sequence(0, greatest(0, size(words) - length + 1))) start")
     here = F.expr("slice(words, greatest(start, 1), length)")
-    probed = scan.join(F.broadcast(windows), F.xxhash64(here) == F.col("hash"), "left")
-    verified = probed.where((F.col("start") == 0) | (F.col("window") == here))
-    return verified.selectExpr(
-        "document",
-        "bigint(size(words)) AS n_words",
-        "start",
-        "length",
-        "if(start > 0, item_id, NULL) AS item_id",
-    )
+    # Inside a condition, the words are compared after a hash hit instead of becoming a join key.
+    verified = F.when(F.col("start") > 0, F.col("window") == here)
+    n_parts = n_bytes // max_bytes + 1
+    for part in range(n_parts):
+        table = F.broadcast(windows.where(F.pmod("hash", F.lit(n_parts)) == part))
+        yield scan.join(table, (F.xxhash64(here) == F.col("hash")) & verified, how)
 
 
 def _words() -> Column:
