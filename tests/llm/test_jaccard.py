@@ -104,18 +104,36 @@ def test_no_filter_parts_sets_that_just_reach_the_threshold(threshold):
         assert overlap(one, other) == n_shared
 
 
-def test_a_huge_group_of_near_copies_costs_a_few_rows_each(spark, monkeypatch):
-    rng = random.Random(1)
-    template = " ".join(random_words(rng, 60))
-    rows = [(n, f"{template} {n}") for n in range(3_000)]
-    rows += [(n, " ".join([template[:200], *random_words(rng, 30)])) for n in range(3_000, 6_000)]
-    map_tiles, tile_rows = tiles.map_tiles, []
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows in each tile that is compared."""
+    map_tiles, sizes = tiles.map_tiles, []
 
     def counting(given, tile, *arguments):
-        tile_rows.extend(row["count"] for row in given.groupBy(*tile).count().collect())
+        sizes.extend(row["count"] for row in given.groupBy(*tile).count().collect())
         return map_tiles(given, tile, *arguments)
 
     monkeypatch.setattr(tiles, "map_tiles", counting)
+    return sizes
+
+
+def test_a_chain_of_overlapping_documents_costs_in_proportion(spark, tile_rows):
+    rng, costs = random.Random(2), []
+    paragraphs = [" ".join(random_words(rng, 20)) for _ in range(4_004)]
+    for count in (1_000, 4_000):
+        rows = [(n, " ".join(paragraphs[n : n + 5])) for n in range(count)]
+        rows += [(count + n, rows[n][1] + " and a few more words") for n in range(0, count, 50)]
+        found = near_duplicate_components(frame(spark, rows), block_weight=30_000).collect()
+        assert len(found) == len(rows) and all(r.component_id == r.doc_id % count for r in found)
+        costs.append(sum(tile_rows) - sum(costs))
+    assert costs[1] < 4.6 * costs[0] and costs[1] < 7 * 4_000
+
+
+def test_a_huge_group_of_near_copies_costs_a_few_rows_each(spark, tile_rows):
+    rng = random.Random(1)
+    template = " ".join(random_words(rng, 60))
+    rows = [(n, f"{template} {n}") for n in range(3_000)]
+    rows += [(n, " ".join([template[:200], *random_words(rng, 30)])) for n in range(3_000, 6_000)]
     found = near_duplicate_components(frame(spark, rows), block_weight=28_000).collect()
     assert all(row.component_id == (row.doc_id >= 3_000) * row.doc_id for row in found)
     assert max(tile_rows) <= 104 and sum(tile_rows) <= 4 * 3_000

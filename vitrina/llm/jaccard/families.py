@@ -2,6 +2,8 @@
 
 Tiles compare the sets of a size band with each other, which would cost the square of the corpus.
 Most documents, though, share no part of their set with any other, and need no comparison at all.
+Shared parts chain, so a family can sprawl far beyond any two documents that are alike. Such a family
+is covered by *circles* instead, which overlap but reach only one step from their leader.
 """
 
 from __future__ import annotations
@@ -11,13 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.columns import identity
 from vitrina.llm.components import duplicate_groups
 from vitrina.llm.jaccard.sets import FREQUENT_SLOTS, Similarity, part_signatures
 from vitrina.llm.tasks import Columns, map_batches
+from vitrina.operators.skew import lookup, stack
 from vitrina.sources.scratch import Save
 
 # Frequent shingles only steer which parts of a set are used; no link depends on this list.
@@ -28,8 +31,8 @@ def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: ``document``, ``n_shingles``, a 128-bit ``digest`` of its set, and its parts.
 
     ``node``, half of the digest, stands for the set while families are formed. Within a batch only
-    the first document to have a part lists it in ``signatures``, and the others list that document
-    among their ``relatives``. So a part that a third of the corpus has is shuffled once per batch.
+    the first document to have a part lists it in ``signatures``, and the others list it as
+    ``borrowed``, and that document among their ``relatives``.
     """
     texts = docs.select(identity().alias("document"), F.col("text").cast("binary").alias("text"))
     frequent_slots = _frequent_slots(texts.select("text"), similarity)
@@ -49,17 +52,37 @@ def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     document = texts.schema["document"].dataType.simpleString()
     columns = f"""document {document}, n_shingles long, digest binary, node long,
-        signatures array<long>, relatives array<long>"""
+        signatures array<long>, borrowed array<long>, relatives array<long>"""
     return map_batches(texts, summarise, columns)
 
 
 def families(sketches: DataFrame, save: Save) -> DataFrame:
     """The ``family`` of every ``node`` that shares a part with another."""
     claims = sketches.select("node", F.explode("signatures").alias("signature"))
-    across = claims.select("node", F.min("node").over(Window.partitionBy("signature")))
-    within = sketches.select("node", F.explode("relatives"))
-    related = across.union(within).toDF("src", "dst").where("src <> dst")
-    return duplicate_groups(related, save).withColumnRenamed("component", "family")
+    shared = claims.groupBy("signature").agg(
+        F.min("node").alias("src"), F.max("node").alias("dst"), F.count("*").alias("n")
+    )
+    shared = save(shared.where("src < dst"))
+    crowded = shared.where("n > 2").select("signature", "src")
+    related = [
+        shared.select("src", "dst"),
+        lookup(claims, crowded, ["signature"], "inner").selectExpr("src", "node AS dst"),
+        sketches.selectExpr("explode(relatives) AS src", "node AS dst"),
+    ]
+    groups = duplicate_groups(stack(related).where("src <> dst"), save)
+    return groups.withColumnRenamed("component", "family")
+
+
+def circles(sketches: DataFrame, sets: DataFrame, save: Save) -> DataFrame:
+    """Each ``circle`` of each ``set_id`` among ``sets``. Two sets that share a part share a circle.
+
+    Of the sets that have a part, one leads it, and a circle is all the sets whose parts it leads.
+    """
+    parts = sketches.withColumnRenamed("row_id", "set_id").join(sets, "set_id", "left_semi")
+    parts = save(parts.selectExpr("set_id", "node", "explode(signatures || borrowed) AS signature"))
+    leaders = parts.groupBy("signature").agg(F.min("node").alias("circle"), F.count("*").alias("n"))
+    led = lookup(parts, leaders.where("n > 1"), ["signature"], "inner")
+    return led.select("set_id", "circle").distinct()
 
 
 def _frequent_slots(texts: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -77,8 +100,8 @@ def _frequent_slots(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     return slots.toArrow().column(0).to_numpy().astype(np.int32)
 
 
-def _claimed(signatures: list[np.ndarray], nodes: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Per row, the signatures that it is the first to have, and the nodes that had its others."""
+def _claimed(signatures: list[np.ndarray], nodes: np.ndarray) -> list[pa.Array]:
+    """Per row, the signatures that it is the first to have, its others, and who had those first."""
     n_rows = len(nodes)
     rows = np.repeat(np.arange(n_rows), list(map(len, signatures)))
     values = np.concatenate(signatures).view(np.int64)
@@ -91,4 +114,5 @@ def _claimed(signatures: list[np.ndarray], nodes: np.ndarray) -> tuple[pa.Array,
         offsets = np.searchsorted(row_numbers, np.arange(n_rows + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, entries)
 
-    return by_row(rows[is_own], values[is_own]), by_row(later, nodes[earlier])
+    lists = [by_row(rows[chosen], values[chosen]) for chosen in (is_own, ~is_own)]
+    return [*lists, by_row(later, nodes[earlier])]

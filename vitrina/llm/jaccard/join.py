@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from vitrina.llm.columns import boxed, identity, unboxed
 from vitrina.llm.components import duplicate_groups
 from vitrina.llm.jaccard import tiles
-from vitrina.llm.jaccard.families import families, sketch
+from vitrina.llm.jaccard.families import circles, families, sketch
 from vitrina.llm.jaccard.sets import Similarity
-from vitrina.operators.skew import broadcast_if_few, lookup
+from vitrina.operators.skew import broadcast_if_few, lookup, matched, stack, unmatched
 from vitrina.sources.scratch import Save, checkpoint, checkpoint_counting, scratch_tables
 
 # The shingles in one block of a tile: about 4 MB of hashes, or a thousand short documents.
 BLOCK_WEIGHT = 500_000
 
+# A family of no more blocks than this has few tiles as it is.
+_FEW_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class SimilarPairs:
@@ -70,9 +73,10 @@ def similar_pairs(
     """Every link between two classes, once. A class goes by its smallest ``doc_id``."""
     with scratch_tables(docs.sparkSession, "jaccard") as save:
         sketches, classes, members = _prepare(docs, similarity, save)
-        blocks = tiles.with_blocks(members, block_weight, save)
+        seats = _regrouped(members.drop("text"), sketches, block_weight, save)
+        blocks = tiles.with_blocks(seats, block_weight, save)
         every_tile = tiles.all_tiles(blocks, similarity)
-        links = tiles.compare(members, blocks, every_tile, similarity, spanning=False)
+        links = tiles.compare(members, blocks, every_tile, similarity, spanning=False).distinct()
         for end in ("src", "dst"):
             names = classes.selectExpr(f"set_id AS {end}", f"first.doc_id AS {end}_id")
             links = lookup(links, names, [end], "inner")
@@ -91,7 +95,7 @@ def _components(docs: DataFrame, similarity: Similarity, block_weight: int) -> D
     """Each row's ``document``, ``n_shingles`` and the ``first`` document of its component."""
     with scratch_tables(docs.sparkSession, "jaccard") as save:
         sketches, classes, members = _prepare(docs, similarity, save)
-        groups = _connect(members, similarity, block_weight, save)
+        groups = _connect(members, sketches, similarity, block_weight, save)
         grouped = lookup(classes, groups, ["set_id"])
         grouped = save(grouped.withColumn("group", F.coalesce("group", "set_id")))
         firsts = grouped.groupBy("group").agg(_first("first"))
@@ -114,7 +118,7 @@ def _prepare(
 
 
 def _connect(
-    members: DataFrame, similarity: Similarity, block_weight: int, save: Save
+    members: DataFrame, sketches: DataFrame, similarity: Similarity, block_weight: int, save: Save
 ) -> DataFrame:
     """The ``group`` of every ``set_id`` that links with another.
 
@@ -131,12 +135,10 @@ def _connect(
         return groups
 
     rest = lookup(blocks.drop("group", "block"), unsettled, ["family"], "left_semi")
-    rest = save(lookup(rest, groups, ["set_id"]))
-    weights = rest.groupBy("group").agg(
-        F.sum(F.col("n_shingles") + tiles.SET_WEIGHT).alias("weight")
-    )
+    rest = _regrouped(save(lookup(rest, groups, ["set_id"])), sketches, block_weight, save)
+    weights = rest.groupBy("family", "group").agg(_weight())
     # Groups that do not fill a block are compared as if unknown, which keeps the tiles few.
-    rest = lookup(rest, weights.where(F.col("weight") >= block_weight), ["group"])
+    rest = lookup(rest, weights.where(F.col("weight") >= block_weight), ["family", "group"])
     rest = rest.withColumn("group", F.when(F.col("weight").isNotNull(), F.col("group")))
     blocks = tiles.with_blocks(rest, block_weight, save)
     remaining = tiles.all_tiles(blocks, similarity)
@@ -144,6 +146,39 @@ def _connect(
     return duplicate_groups(links.unionByName(more), save).toDF("set_id", "group")
 
 
+def _regrouped(sets: DataFrame, sketches: DataFrame, block_weight: int, save: Save) -> DataFrame:
+    """``sets`` with each family replaced by its circles, where those fill fewer tiles.
+
+    A family or circle whose sets are all known to be connected is left out.
+    """
+
+    def with_costs(rows: DataFrame, *key: str) -> DataFrame:
+        label = F.coalesce("group", "set_id")
+        weighed = rows.groupBy(*key).agg(_weight(), (F.min(label) < F.max(label)).alias("is_open"))
+        cost = f"weight * (1 + weight / {block_weight}) AS cost"
+        return save(weighed.where("is_open").selectExpr(*key, "weight", cost))
+
+    whole = with_costs(sets, "family")
+    large = whole.where(F.col("weight") > _FEW_BLOCKS * block_weight)
+    if large.isEmpty():
+        return matched(sets, whole, ["family"])
+    circled = circles(sketches, matched(sets, large, ["family"]), save)
+    circled = save(sets.join(circled, "set_id"))
+    parts = with_costs(circled, "family", "circle")
+    costs = parts.groupBy("family").agg(F.sum("cost").alias("cost_in_circles"))
+    split = large.join(costs, "family", "left").where("coalesce(cost_in_circles, 0) < cost")
+    circled = matched(circled, matched(parts, split, ["family"]), ["circle"])
+    regrouped = [
+        matched(sets, unmatched(whole, split, ["family"]), ["family"]),
+        circled.drop("family").withColumnRenamed("circle", "family"),
+    ]
+    return save(stack(regrouped))
+
+
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + tiles.SET_WEIGHT).alias("weight")
+
+
 def _first(document: str) -> Column:
     """The aggregate ``first``: the document with the smallest id, null ids last."""
     ranked = F.struct(F.col(f"{document}.doc_id").isNull(), F.col(document).alias("document"))
