@@ -33,7 +33,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model of the labelled ones.
 
-    A null text is scored as an empty one. Without both kinds of label, nothing is dropped.
+    A long text goes if any passage of it does, and a null text is scored as an empty one. Even odds
+    keep a document, repeated rows fare alike, and without both kinds of label nothing is dropped.
     """
     return drop_toxic(docs, severity_model(docs, sf_dir))
 
@@ -41,7 +42,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by sharing 80% of their five-word shingles.
 
-    Documents without words belong to no group and stay. Of repeated rows, one stays.
+    Texts of any length count whole, and a pair exactly at 80% links. Documents without words belong
+    to no group and stay. Of repeated rows, one stays.
     """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
@@ -49,24 +51,32 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Documents without words stay, and so does everything if the benchmark is empty.
+    Texts of any length are scanned to their end, and repeated rows fare alike. Documents without
+    words stay, and so does everything if the benchmark is empty.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count ``n_chars`` anew where a text has changed.
+    """Replace personal data by its kind, and count any ``n_chars`` anew where a text has changed.
 
-    Every row stays, and a null text stays null.
+    Every row stays, repeated or not, and a null text stays null. Every token of a text is scored,
+    however long it is. Overlapping spans become one, named after the first.
     """
     rows = boxed(docs, text=F.col("text"))
     masked = redact_personal_data(rows, default_model())
+    if "n_chars" not in docs.columns:
+        return unboxed(masked, "text")
     n_chars = F.expr("if(text <=> row.text, row.n_chars, char_length(text))")
     return unboxed(masked.withColumn("n_chars", n_chars), "text", "n_chars")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token a place in a padded batch; a null or empty text is one end-of-text token."""
+    """Give every token a place in a padded batch; a null or empty text is one end-of-text token.
+
+    A long text fills as many sequences as it takes, and each repeated row gets places of its own.
+    Sequences of equal length are batched in the order of their ids.
+    """
     return plan_batches(docs, Tokenizer())
 
 
