@@ -1,8 +1,11 @@
 """Articles are told from their surroundings, with or without helpful markup. Pages are made up."""
 
+import math
 import random
+import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import (
@@ -12,6 +15,7 @@ from tests.llm.support import (
     random_words,
     with_clashing_columns,
 )
+from vitrina.llm.extraction import density
 from vitrina.llm.extraction.density import composite_density, extract_main_text, main_text
 from vitrina.llm.extraction.dom import parse
 
@@ -48,6 +52,9 @@ LAYOUTS = {
         <div class="sidebar"><p>ASIDE</p></div></div>""",
     "whole page in a form": f"""<form><nav>{LINKS}</nav><div><h2>TITLE</h2>PROSE</div>
         <footer>ASIDE</footer></form>""",
+    "unnamed notice inside": "<article>STORY<div>We use cookies. <a>Accept</a></div></article>",
+    "names that only hint": """<div>STORY<div class="acme-promo-x">Buy two now</div></div>
+        <div class="acme-sidebar"><p>ASIDE</p><p>ASIDE</p></div>""",
     "names in other languages": """<div>STORY<div class="werbung">ASIDE</div>
         <span class="advert">Buy now</span><div id="comentarios"><p>ASIDE</p></div></div>""",
 }
@@ -87,6 +94,7 @@ def test_only_the_article_is_kept(layout):
             ["only a link"],
         ),
         ("<p>shown<span style='display: none'>not</span><noscript>nor</noscript>", ["shown"]),
+        (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"]),
         ("plain < text", ["plain < text"]),
         (f"<nav>{LINKS}</nav><script>never closed", []),
     ],
@@ -109,6 +117,55 @@ def test_entries_that_are_the_content_are_not_taken_for_comments(layout):
     assert main_text(page).split("\n\n") == ["title", "lead", *["question", answer] * 5]
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("name", ["related-work", "binary-search", "social-history"])
+def test_prose_stays_whatever_its_name_and_its_links(tag, name):
+    lead, cited = "plain words " * 40 + "end.", "See <a>the first report</a> and <a>the second one</a>."
+    page = f"""<article><h1>Title</h1><p>{lead}</p><p>{cited}</p>
+        <{tag} id="{name}"><h2>Heading</h2><p>A short section.</p></{tag}></article>"""
+    blocks = ["Title", lead, re.sub("<.*?>", "", cited), "Heading", "A short section."]
+    assert main_text(page).split("\n\n") == blocks
+
+
+def test_density_finds_the_articles_of_the_sample_without_their_tags(folder_of, monkeypatch):
+    pages = pq.read_table(f"{folder_of('sf0.1')}/pages.parquet")["html"].to_pylist()
+    expected = list(map(main_text, pages))
+    bare = [re.sub("<(/?)(article|nav|footer)>", r"<\1div>", page) for page in pages]
+    assert list(map(main_text, bare)) == expected
+    monkeypatch.setattr(density, "composite_density", lambda node, body: 1.0)
+    assert sum(main_text(page) != text for page, text in zip(bare, expected)) > len(pages) / 50
+
+
+def test_the_densest_subtree_is_that_of_a_recursive_version():
+    def grown(rng, depth):
+        """A tree of lists, whose leaves are texts with so many plain and linked characters."""
+        if depth == 0 or rng.random() < 0.2:
+            return [(rng.randint(1, 300), rng.choice([0, rng.randint(1, 90)]))]
+        return [grown(rng, depth - 1) for _ in range(rng.randint(1, 4))]
+
+    def html(tree):
+        if isinstance(tree, tuple):
+            return "x" * tree[0] + (f"<a>{'y' * tree[1]}</a>" if tree[1] else "")
+        return f"<div>{''.join(map(html, tree))}</div>"
+
+    def plain_density(tree, page):
+        inner = html(tree).removeprefix("<div>")
+        plain, linked, links = (inner.count(each) for each in ("x", "y", "<a>"))
+        chars, tags = plain + linked, max(inner.count("<div>") + links, 1)
+        share = max(page.count("y"), 1) / (page.count("x") + page.count("y"))
+        base = 1 + math.log(chars / plain * linked + share * chars + math.e)
+        return chars / tags * math.log(chars / max(linked, 1) * tags / max(links, 1), base)
+
+    def subtrees(tree):
+        return [tree, *(s for each in tree if isinstance(each, list) for s in subtrees(each))]
+
+    for seed in range(200):
+        page = html(tree := grown(random.Random(seed), 4))
+        best = max(subtrees(tree), key=lambda each: sum(plain_density(c, page) for c in each))
+        found = density._Page(parse(page)).densest
+        assert "".join(node.text for node in found.walk()) == re.sub("<.*?>", "", html(best))
+
+
 def test_a_page_that_is_only_a_form_has_no_text():
     assert main_text("<form><h2>Sign in</h2><p>Name <input></p><p>Code <input></p></form>") == ""
 

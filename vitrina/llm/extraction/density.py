@@ -4,6 +4,9 @@ A node's composite density is its characters per tag, raised where it has few li
 where it has many. The content is the subtree whose children's densities have the greatest sum. The
 lowest density on the way from there up to the body is the threshold that any other part must reach
 (Sun, Song and Liao, "DOM based content extraction via text density", 2011).
+
+What markup declares outright to be no content is taken out first. Mere hints only weigh: the page's
+title for an article, and a name such as "related-work" against a block.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.extraction.dom import HEADINGS, TEXT, Node, parse
-from vitrina.llm.extraction.surroundings import comment_threads, declared_surroundings
+from vitrina.llm.extraction.surroundings import comment_threads, declared_surroundings, notices
 from vitrina.llm.tasks import map_texts
 
 # Other prose is content too if its sum reaches this share of the greatest.
 _RIVAL_SHARE = 0.5
 # A part of the content with several links, which make up this share of its text, is a menu.
 _MENU_LINK_SHARE = 0.7
+# How much more the sum of a titled article counts, and a density under a suspect name.
+_TITLE_WEIGHT, _SUSPECT_WEIGHT = 8, 0.1
 _LISTS_AND_TABLES = frozenset("blockquote dl li ol table tbody tr ul".split())
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 
@@ -45,7 +50,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     body = parse(html)
-    body.remove(declared_surroundings(body))
+    body.remove([*declared_surroundings(body), *notices(body)])
     body.remove(comment_threads(body))
     return "\n\n".join(_Page(body).content_blocks())
 
@@ -56,15 +61,17 @@ class _Page:
     def __init__(self, body: Node):
         nodes = body.walk()
         self._body = body
-        self._density = {node: composite_density(node, body) for node in nodes}
+        weights = {None: 1.0}
+        for node in nodes:
+            weights[node] = _SUSPECT_WEIGHT if _is_doubtful(node) else weights[node.parent]
+        self._density = {node: weights[node] * composite_density(node, body) for node in nodes}
         self._sums = {
             node: sum(self._density[child] for child in node.children)
             for node in nodes
             if node is body or (node.children and node.tag not in _PARAGRAPHS)
         }
-        candidates = filter(self._sums.__contains__, _titled_article(nodes) or nodes)
-        self._densest = max(candidates, key=self._sums.get)
-        path = _path_to_body(self._densest)
+        self.densest = max(self._sums, key=lambda node: self._sums[node] * _title_weight(node))
+        path = _path_to_body(self.densest)
         self._threshold = min(self._density[node] for node in path)
         self._content = _whole_article(path)
         self._on_path = {*path, *_path_to_body(self._content)}
@@ -77,7 +84,7 @@ class _Page:
             node, selected = waiting.pop()
             selected = selected or node in self._titles
             leads_on = node in self._on_path or self._density[node] >= self._threshold > 0
-            if _is_menu(node) and not leads_on:
+            if (_is_menu(node) or _is_doubtful(node)) and not leads_on:
                 continue
             selected = selected or node is self._content or self._continues_content(node)
             if selected and node.tag == TEXT:
@@ -104,7 +111,7 @@ class _Page:
         if content.is_article or node in self._on_path:
             return False
         is_sibling = node.parent is content.parent
-        is_rival = self._sums.get(node, 0) >= _RIVAL_SHARE * self._sums[self._densest]
+        is_rival = self._sums.get(node, 0) >= _RIVAL_SHARE * self._sums[self.densest]
         fits = (is_sibling and _look_alike(node, content)) or (is_rival and _is_prose(node))
         return fits and self._density[node] >= self._threshold
 
@@ -128,13 +135,19 @@ def _path_to_body(node: Node) -> list[Node]:
     return path
 
 
-def _titled_article(nodes: list[Node]) -> list[Node]:
-    """The nodes of the article that has the page's title and text of its own, if just one has."""
-    titled = [node for node in nodes if node.is_article and node.holds_title]
-    if len(titled) != 1 or 2 * titled[0].link_chars >= titled[0].chars:
-        return []
-    inside = titled[0].walk()
-    return inside if sum(node.tag == TEXT for node in inside) > 1 else []
+def _title_weight(node: Node) -> float:
+    """An article that has the page's title and text of its own counts more."""
+    is_story = node.is_article and node.holds_title and 2 * node.link_chars < node.chars
+    has_text = any(child.chars and child.tag != "h1" for child in node.children)
+    return _TITLE_WEIGHT if is_story and has_text else 1
+
+
+def _is_doubtful(node: Node) -> bool:
+    """Whether a suspect name weighs against ``node``. A section is often named after its heading."""
+    if not node.is_suspect or node.holds_main or node.holds_title:
+        return False
+    is_section = node.tag == "section" or any(child.tag in HEADINGS for child in node.children[:1])
+    return not (is_section and _has_own_paragraphs(node) and 2 * node.link_chars < node.chars)
 
 
 def _whole_article(path: list[Node]) -> Node:
@@ -163,10 +176,18 @@ def _has_twin(node: Node) -> bool:
 
 
 def _is_prose(node: Node) -> bool:
+    return len(_own_paragraphs(node)) > 1 and _has_own_paragraphs(node)
+
+
+def _has_own_paragraphs(node: Node) -> bool:
     """Whether most of its text is in paragraphs of its own, unlike that of a list of comments."""
-    own = [each.chars for each in node.children if each.tag == TEXT or each.tag in _PARAGRAPHS]
-    return len(own) > 1 and 2 * sum(own) > node.chars
+    return 2 * sum(each.chars for each in _own_paragraphs(node)) > node.chars
+
+
+def _own_paragraphs(node: Node) -> list[Node]:
+    return [each for each in node.children if each.tag == TEXT or each.tag in _PARAGRAPHS]
 
 
 def _is_menu(node: Node) -> bool:
-    return node.links > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
+    is_linked = node.links > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
+    return is_linked and not node.holds_sentence

@@ -48,6 +48,12 @@ _AROUND_WORDS = _ADVERT_WORDS | frozenset(
     navigation newsletter notice pagination popup promo related replies reply search share sharing
     sidebar sidenav signup social subscribe toolbar topnav widget""".split()
 )
+# Words that only say where or how something is shown, as in "ad-slot" or "related-posts".
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons col column container content entry form
+    global inline inner item items js left links list main outer page panel post posts primary reader
+    right secondary section site slot stories text thread top unit user wrap wrapper""".split()
+)
 # What follows one of these in a class, as in "has-sidebar", is not what the element itself is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 # Words that make a header, such as "entry-header", that of the article and not of the site.
@@ -65,7 +71,9 @@ _END_OF_RAW_TEXT = {
     tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE)
     for tag in ("script", "style", "textarea", "title")
 }
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{20,};?")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+_SENTENCE_ENDS = tuple(".!?。")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -81,8 +89,10 @@ class Node:
     in_article: bool = False
     in_main: bool = False
     is_surrounding: bool = False
+    is_suspect: bool = False
     holds_main: bool = False
     holds_title: bool = False
+    holds_sentence: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -133,7 +143,7 @@ def _total(body: Node) -> None:
         if node.tag == TEXT:
             continue
         node.chars = node.link_chars = node.tags = node.links = 0
-        node.holds_title = node.tag == "h1"
+        node.holds_title, node.holds_sentence = node.tag == "h1", False
         for child in node.children:
             node.chars += child.chars
             node.link_chars += child.link_chars
@@ -141,6 +151,7 @@ def _total(body: Node) -> None:
             node.links += child.links
             node.holds_main |= child.holds_main
             node.holds_title |= child.holds_title
+            node.holds_sentence |= child.holds_sentence
         node.holds_main |= node.is_article and node.holds_title
 
 
@@ -158,7 +169,7 @@ class _TreeBuilder:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._tags = self._links = 0
-        self._after_break = False
+        self._after_break = self._ends_sentence = False
 
     def start(self, tag: str, given: dict[str, str]) -> None:
         if tag in _IMPLICIT:
@@ -189,10 +200,12 @@ class _TreeBuilder:
 
     def add_text(self, data: str) -> None:
         if data and not self.open[-1].is_unread:
-            data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
+            data = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", data) if "&#" in data else data)
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._depths["a"] else 0
-            self._after_break = self._after_break and data.isspace()
+            if words := data.rstrip():
+                self._after_break = False
+                self._ends_sentence = words.endswith(_SENTENCE_ENDS) and not self._depths["a"]
 
     def end_text(self) -> None:
         """Turn the text read since the last block boundary into a node."""
@@ -200,6 +213,7 @@ class _TreeBuilder:
             block = self.open[-1].block
             run = Node(TEXT, block, text=text, chars=len(text), tags=self._tags, links=self._links)
             run.link_chars = min(self._link_chars, len(text))
+            run.holds_sentence = self._ends_sentence
             block.children.append(run)
         self._pieces.clear()
         self._link_chars = self._tags = self._links = 0
@@ -240,27 +254,28 @@ def _block(tag: str, attributes: dict[str, str], parent: Node) -> Node:
     node.is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     node.in_article = parent.in_article or parent.is_article
     node.in_main = parent.in_main or node.holds_main
-    words = _naming_words(tag, attributes) if attributes else set()
-    marks = ({tag} & _AROUND_TAGS) | (words & _AROUND_WORDS)
+    names = _names(tag, attributes) if attributes else []
     # An article's own header holds its title.
-    if node.in_article or node.in_main or words & _ARTICLE_WORDS:
-        marks -= {"header"}
-    node.is_surrounding = bool(marks)
+    is_inside = node.in_article or node.in_main or any(name & _ARTICLE_WORDS for name in names)
+    excused = {"header"} if is_inside else set()
+    telling = [name for name in names if (name - excused) & _AROUND_WORDS]
+    is_plainly_named = any(name - _AROUND_WORDS <= _LAYOUT_WORDS for name in telling)
+    node.is_surrounding = is_plainly_named or (tag in _AROUND_TAGS and tag not in excused)
+    node.is_suspect = bool(telling)
     return node
 
 
-def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The words that say what an element is. A heading's id only repeats its text."""
+def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each name that says what an element is. A heading's id only repeats its text."""
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    found = set()
-    for name in " ".join(attributes.get(key, "") for key in keys).split():
-        words = map(str.lower, _NAME_WORD.findall(name))
-        found.update(takewhile(lambda word: word not in _QUALIFIERS, words))
-    return found
+    return [
+        set(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))))
+        for name in " ".join(attributes.get(key, "") for key in keys).split()
+    ]
 
 
 def _is_skipped(tag: str, attributes: dict[str, str]) -> bool:
     """Whether an element is invisible, or an advert inside a run of text."""
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    return tag not in _BLOCKS and bool(_naming_words(tag, attributes) & _ADVERT_WORDS)
+    return tag not in _BLOCKS and any(name & _ADVERT_WORDS for name in _names(tag, attributes))

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
-from vitrina.llm.extraction.dom import HEADINGS, Node
+from vitrina.llm.extraction.dom import HEADINGS, TEXT, Node
 
 # The share of a block's text that makes it, in effect, nothing else.
 _NEARLY_ALL = 0.8
 _MAX_BYLINE_CHARS = 60
 _POST_TAGS = frozenset("article blockquote div li section".split())
+_MAX_NOTICE_CHARS = 400
+# How notices about cookies begin in four languages, and how a site's copyright line does.
+_COOKIE_NOTICE = re.compile(
+    r"(we|this (web)?site|our (web)?site|wir|diese webs[ei]+te|nous|ce site|este sitio( web)?)? ?"
+    r"(uses?|verwende[nt]|utilisons|utilise|utilizamos|usamos|utiliza) (des )?cookies\b",
+    re.IGNORECASE,
+)
+_SITE_CREDIT = re.compile("(copyright )?©", re.IGNORECASE)
 
 
 def declared_surroundings(body: Node) -> Iterator[Node]:
@@ -20,6 +29,15 @@ def declared_surroundings(body: Node) -> Iterator[Node]:
             yield node
 
 
+def notices(body: Node) -> Iterator[Node]:
+    """Short texts that announce cookies, and copyright lines that are no paragraph of an article."""
+    for node in body.walk():
+        if node.tag == TEXT and node.chars <= _MAX_NOTICE_CHARS:
+            is_loose = node.parent.tag == "div" and not node.parent.in_article
+            if _COOKIE_NOTICE.match(node.text) or (is_loose and _SITE_CREDIT.match(node.text)):
+                yield node
+
+
 def comment_threads(body: Node) -> Iterator[Node]:
     """Reader comments that no name gives away. They come after a heading and its paragraphs.
 
