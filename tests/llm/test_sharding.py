@@ -1,7 +1,9 @@
 """Shards stay even, and linked documents end up together."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -11,6 +13,7 @@ from tests.llm.support import (
     frame,
     with_clashing_columns,
 )
+from vitrina.llm import queries
 from vitrina.llm.sharding import (
     assign_shards,
     grant_quotas,
@@ -65,6 +68,42 @@ def test_communities_are_found_by_swaps_when_no_seat_is_free(spark):
     assert cut(5) < 0.25 * cut(0)
 
 
+def test_groups_stay_together_when_every_row_is_linked(spark):
+    docs = frame(spark, [(doc_id, str(doc_id % 600)) for doc_id in range(6_000)])
+    rows = assign_shards(docs, links_by_key(docs, "text"), 37).collect()
+    assert_even_and_gapless(rows, 37)
+    assert len({(row.text, row.shard) for row in rows}) < 600 + 37
+
+
+def test_a_tiny_graph_is_cut_as_little_as_any_even_split_can(spark):
+    pairs = [*combinations(range(0, 10, 2), 2), *combinations(range(1, 10, 2), 2), (0, 1), (4, 7)]
+    docs = frame(spark, [(doc_id, "") for doc_id in range(10)])
+    rows = assign_shards(docs, links_from_pairs(frame(spark, pairs, "src long, dst long")), 2)
+
+    def cut(half):
+        return sum((one in half) != (other in half) for one, other in pairs)
+
+    found = {row.doc_id for row in rows.collect() if row.shard}
+    assert len(found) == 5 and cut(found) == min(map(cut, combinations(range(10), 5)))
+
+
+def test_the_query_reports_each_texts_size_and_checksum_and_keeps_copies_together(spark, folder_of):
+    folder = folder_of("sf0.01")
+    texts = {row.doc_id: row.text for row in queries.read_table(spark, folder, "documents").collect()}
+    rows = queries.document_shards(spark, folder).collect()
+    assert_even_and_gapless(rows, 40)
+    assert sorted((*row[:4], row.grown_shard) for row in rows) == [
+        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "rows", None)
+        for doc_id, text in sorted(texts.items())
+    ]
+    assert len({(texts[row.doc_id], row.shard) for row in rows}) <= len(set(texts.values())) + 1
+
+
+def test_wishes_around_a_cycle_of_full_shards_are_granted():
+    wanted = {(0, 1): 5, (1, 3): 9, (1, 2): 2, (2, 0): 3}
+    assert grant_quotas(wanted, [0] * 4) == {(0, 1): 2, (1, 3): 0, (1, 2): 2, (2, 0): 2}
+
+
 def test_quotas_never_overfill_a_shard():
     for seed in range(300):
         rng = random.Random(seed)

@@ -1,7 +1,7 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Linked documents are first dealt out in turn. In each pass they then ask to move to the shard that
-holds most of their neighbours, and quotas between every two shards say how many may go without
+Linked documents are first dealt out link by link. In each pass they then ask to move to the shard
+that has most of their neighbours, and quotas between every two shards say how many may go without
 overfilling any (Ugander and Backstrom, "Balanced label propagation for partitioning massive
 graphs", 2013). Documents without links take the seats that are left.
 
@@ -12,8 +12,9 @@ a link that holds a third of the corpus costs no more than as many documents in
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from vitrina.sources.scratch import checkpoint_counting, checkpoint_measuring
 # A pass collects one count for every two shards, which this bounds.
 MAX_SHARDS = 1024
 _ROWS_PER_TASK = 500_000
+_PATIENCE = 2
 
 Lane = tuple[int, int]
 
@@ -51,8 +53,9 @@ def assign_shards(
     """``docs`` with a ``shard``, and a ``slot`` in it, both counted from 0 without gaps.
 
     The row counts of any two shards differ by one at most. ``links`` has ``doc_id`` and ``link``;
-    documents that share a link are neighbours. Passes end when one fails to lower the number of
-    neighbours in different shards. ``docs`` is read several times, so keep it narrow.
+    documents that share a link are neighbours. Passes end when two in a row fail to lower the
+    number of neighbours in different shards. ``docs`` is read several times, so keep it narrow; a
+    row counts as one however long its text.
 
     Every row gets a seat of its own, repeated rows too. A row whose ``doc_id`` is null or occurs
     again counts as unlinked, and links to unknown ids are ignored. Hashes of ids and links break
@@ -77,11 +80,12 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def grant_quotas(wanted: Mapping[Lane, int], room: Sequence[int]) -> dict[Lane, int]:
     """How many of the documents that want to go from one shard to another may do so.
 
-    Opposite wishes are swapped. Free seats, also those that departures free, then go to the lanes
-    in the order of ``wanted``.
+    Opposite wishes are swapped, and so are those that lead around a cycle of shards. Free seats, also
+    those that departures free, then go to the lanes in the order of ``wanted``.
     """
     room = list(room)
     granted = {lane: min(count, wanted.get(lane[::-1], 0)) for lane, count in wanted.items()}
+    _grant_cycles(wanted, granted)
     for _ in room:
         moved = 0
         for (source, target), count in wanted.items():
@@ -95,6 +99,28 @@ def grant_quotas(wanted: Mapping[Lane, int], room: Sequence[int]) -> dict[Lane,
     return granted
 
 
+def _grant_cycles(wanted: Mapping[Lane, int], granted: dict[Lane, int]) -> None:
+    """Follow open wishes from shard to shard, and grant what it can whenever a path closes."""
+    onward = defaultdict(list)
+    for source, target in reversed(list(wanted)):
+        onward[source].append(target)
+    for path in ([start] for start in list(onward)):
+        while path:
+            targets = onward[path[-1]]
+            lane = (path[-1], targets[-1]) if targets else None
+            if lane is None:
+                path.pop()
+            elif granted[lane] == wanted[lane] or not onward[lane[1]]:
+                targets.pop()
+            elif lane[1] not in path:
+                path.append(lane[1])
+            else:
+                cycle = list(pairwise([*path[path.index(lane[1]) :], lane[1]]))
+                count = min(wanted[each] - granted[each] for each in cycle)
+                granted.update({each: granted[each] + count for each in cycle})
+                del path[path.index(lane[1]) + 1 :]
+
+
 def _dealt_in_turn(n_rows: int, n_shards: int) -> list[int]:
     return [n_rows // n_shards + (shard < n_rows % n_shards) for shard in range(n_shards)]
 
@@ -115,20 +141,20 @@ def _propagate(
     """The ``shard`` of each linked ``doc_id`` in the best placement, and each shard's load."""
     n_shards = len(capacity)
     members, n_members = _saved(members)
-    dealt = with_serial(members.select("doc_id").distinct(), _by_hash(), "turn", after=-1)
-    placed, n_placed = _saved(dealt.selectExpr("doc_id", f"int(turn % {n_shards}) AS shard"))
+    linked, n_placed = _saved(members.groupBy("doc_id").agg(F.min("link").alias("link")))
     load = _dealt_in_turn(n_placed, n_shards)
+    dealt = _compact(with_serial(linked, ["link", *_by_hash()], "turn"), n_placed)
+    placed = dealt.select("doc_id", count_below("turn", list(accumulate(load))).alias("shard"))
 
-    best, best_cut = (placed, load), float("inf")
+    best, best_cut, best_pass = (placed, load), float("inf"), 0
     for number in range(max_passes + 1):
         room = [seats - taken for seats, taken in zip(capacity, load)]
         seated = lookup(members, broadcast_if_few(placed, n_placed), ["doc_id"], "inner")
         tallies, cut = checkpoint_measuring(_tallies(seated, room, number), "coalesce(sum(cut), 0)")
         _log.info("%.0f pairs of neighbours are apart after %d passes", cut, number)
-        if cut >= best_cut:
-            break
-        best, best_cut = (placed, load), cut
-        if cut == 0 or number == max_passes:
+        if cut < best_cut:
+            best, best_cut, best_pass = (placed, load), cut, number
+        if cut == 0 or number in (max_passes, best_pass + _PATIENCE):
             break
         tallies = broadcast_if_few(_compact(tallies, n_members), n_members)
         wishes, n_wishes = _saved(_wishes(seated, tallies, capacity[0], number))

@@ -44,8 +44,8 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, and no rule. A rule's null path
     is empty; a rule without a host or a known verdict, or whose path does not start with a slash,
-    is ignored. Repeated rows are judged alike, no pages give no rows, and the four columns replace
-    any of those names.
+    is ignored. URLs of any length are matched whole. Repeated rows are judged alike, no pages give
+    no rows, and the four columns replace any of those names.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
