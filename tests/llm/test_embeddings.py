@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm.support import frame, smallest_reachable, with_clashing_columns
 from vitrina.llm.embeddings import dedup
-from vitrina.llm.embeddings.codes import Banding, Encoder, estimate, unit_rows
+from vitrina.llm.embeddings.cells import Cells
+from vitrina.llm.embeddings.codes import Encoder, estimate, unit_rows
 from vitrina.llm.embeddings.dedup import Search, near_duplicate_vectors
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -25,11 +26,12 @@ def brute_force(vectors):
     return linked.sum(axis=1), smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
 
 
-def test_estimates_are_unbiased_and_keep_within_their_bounds():
+@pytest.mark.parametrize("pull", [0, 0.7])
+def test_estimates_are_unbiased_and_keep_within_their_bounds(pull):
     rng = np.random.default_rng(0)
     one = unit_rows(np.arange(40.0)[None] ** 4)
     pair = np.vstack([one, at_cosine(rng, one, np.array([0.6]))])
-    codes = [Encoder(40, Banding(1, 0), seed).encode(pair) for seed in range(800)]
+    codes = [Encoder(pull * one[0], seed).encode(pair) for seed in range(800)]
     products, errors = np.array([estimate(each[:1], each[1:]) for each in codes]).reshape(-1, 2).T
     assert products.mean() == pytest.approx(0.6, abs=0.01)
     assert np.mean(abs(products - 0.6) <= 2 * errors) > 0.95 and errors.mean() < 0.12
@@ -59,6 +61,33 @@ def test_recall_near_the_threshold_and_no_link_below_it(spark, block_rows):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def in_a_cone(rng, count):
+    """Unit vectors of which any two have a cosine of about 0.75."""
+    return unit_rows(np.sqrt(0.75 / 64) + np.sqrt(0.25 / 64) * rng.normal(size=(count, 64)))
+
+
+def test_vectors_that_share_a_direction_fill_even_cells_in_slowly_more_bands():
+    rng, costs = np.random.default_rng(3), []
+    vectors = in_a_cone(rng, 20_000)
+    for count in (20_000, 320_000):
+        cells = Cells.for_recall(vectors[:2000], vectors.mean(axis=0), count / 512, 0.95, 0.999, 0)
+        sizes = [np.bincount(cells.of(vectors, band)) for band in range(len(cells.bands))]
+        blocks = (np.ceil(each * count / len(vectors) / 512) for each in sizes)
+        costs.append(sum(each @ n_tiles for each, n_tiles in zip(sizes, blocks)) / len(vectors))
+    assert costs[0] < 35 and costs[1] < 3 * costs[0]
+
+
+def test_recall_among_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(4)
+    base = in_a_cone(rng, 3_000)
+    vectors = np.vstack([base, at_cosine(rng, base[:1000], rng.uniform(0.945, 0.955, 1000))])
+    rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    found = sorted(near_duplicate_vectors(rows, Search(block_rows=128)).collect())
+    n_links, _ = brute_force(vectors)
+    assert all(row.n_links <= n_links[row.vec_id] for row in found)
+    assert sum(row.n_links for row in found) >= 0.98 * n_links.sum()
+
+
 def test_a_huge_group_is_counted_and_few_vectors_are_fetched_again(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(4_500, 64))

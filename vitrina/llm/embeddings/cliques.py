@@ -7,43 +7,30 @@ only save work: a vector that belongs to none is compared as usual, so no link d
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitrina.llm.embeddings.codes import unit_rows
 
 NO_CLIQUE = -1
 
-_SAMPLE_ROWS = 2_000
 _MIN_SAMPLED_MEMBERS = 5
 # Keeps rounding errors on the safe side of the half angle.
 _MARGIN = 1e-9
 
 
 class Cliques:
-    """The centres of the groups that hold ``min_share`` of a sample of 2,000 vectors."""
+    """The centres of the groups that have at least ``min_members`` in a ``sample`` of unit vectors."""
 
-    def __init__(self, vectors: DataFrame, threshold: float, min_share: float):
+    def __init__(self, sample: np.ndarray, threshold: float, min_members: float):
         self._nearest_allowed = math.cos(math.acos(threshold) / 2) + _MARGIN
-        sample = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(_SAMPLE_ROWS)
-        by_length = defaultdict(list)
-        for vector in sample.toArrow()["vector"]:
-            by_length[len(vector)].append(vector.values.to_numpy())
-        min_members = max(_MIN_SAMPLED_MEMBERS, min_share * sum(map(len, by_length.values())))
-        self._centres = {
-            length: _centres(unit_rows(np.array(rows)), threshold, min_members)
-            for length, rows in by_length.items()
-        }
+        self._centres = _centres(sample, threshold, max(_MIN_SAMPLED_MEMBERS, min_members))
 
     def of(self, units: np.ndarray) -> np.ndarray:
         """The clique of each unit vector, or ``NO_CLIQUE``."""
-        centres = self._centres.get(units.shape[1])
-        if not centres:
+        if not self._centres:
             return np.full(len(units), NO_CLIQUE)
-        cosines = units @ np.array(centres).T
+        cosines = units @ np.array(self._centres).T
         inside = cosines.max(axis=1) >= self._nearest_allowed
         return np.where(inside, cosines.argmax(axis=1), NO_CLIQUE)
 

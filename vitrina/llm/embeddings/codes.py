@@ -1,87 +1,54 @@
 """Short codes of unit vectors, from which inner products can be estimated without bias.
 
-A vector is rotated at random and stored as its signs, with one correction factor: the inner product
-of the vector and its own code. Its product with another vector is estimated as that of the code,
-divided by the factor, and the factor also says how far the estimate can be off. The other vector
-enters at four bits a component (Gao and Long, "RaBitQ", 2024).
+A vector's offset from the centre of the data is rotated at random and stored as its signs, with a
+correction factor: the cosine between the offset and its own code. Its product with another offset is
+estimated as that of the code, divided by the factor, and the factor also says how far the estimate
+can be off. The other offset enters at four bits a component (Gao and Long, "RaBitQ", 2024).
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 
 _LEVELS = 15
-_MAX_BAND_BITS = 32
+_TINY = 1e-9
+# What single precision can add to the error of an estimate.
+_ROUNDING = 1e-6
 
 
-def code_type(n_dimensions: int, banding: Banding) -> np.dtype:
+def code_type(n_dimensions: int) -> np.dtype:
     """The layout of one code. Rotation pads a vector to a multiple of 64 components.
 
-    The bands come last, so a code without its last bands is that of a shorter ``banding``.
+    ``length`` is that of the offset, and ``central`` the vector's share of a product with the centre.
     """
     width = _padded(n_dimensions)
-    return np.dtype(
-        [
-            ("signs", "u1", (width // 8,)),
-            ("factor", "<f4"),
-            ("levels", "u1", (width // 2,)),
-            ("lowest", "<f4"),
-            ("step", "<f4"),
-            ("bands", banding.key_type, (banding.n_bands,)),
-        ]
-    )
-
-
-@dataclass(frozen=True)
-class Banding:
-    """Vectors are compared if they lie on the same sides of all ``n_bits`` planes of some band."""
-
-    n_bands: int
-    n_bits: int
-
-    @property
-    def key_type(self) -> np.dtype:
-        """The smallest type that holds the key of a bucket."""
-        return np.min_scalar_type((1 << self.n_bits) - 1).newbyteorder("<")
-
-    @classmethod
-    def for_recall(
-        cls, n_vectors: int, bucket_rows: int, threshold: float, recall: float
-    ) -> Banding:
-        """Buckets of about ``bucket_rows``, where a threshold pair meets with ``recall``."""
-        n_bits = min(_MAX_BAND_BITS, (n_vectors // bucket_rows).bit_length())
-        meets = (1 - math.acos(threshold) / math.pi) ** n_bits
-        return cls(1 if meets >= recall else math.ceil(math.log(1 - recall, 1 - meets)), n_bits)
+    numbers = ((name, "<f4") for name in ("factor", "lowest", "step", "length", "central"))
+    return np.dtype([("signs", "u1", (width // 8,)), ("levels", "u1", (width // 2,)), *numbers])
 
 
 class Encoder:
-    """The random rotation and planes for vectors of one length, which ``seed`` determines."""
+    """The random rotation around ``centre``, which ``seed`` determines."""
 
-    def __init__(self, n_dimensions: int, banding: Banding, seed: int):
-        random = np.random.default_rng([seed, n_dimensions])
-        width = _padded(n_dimensions)
-        self._rotation = np.linalg.qr(random.standard_normal((width, n_dimensions)))[0].T
+    def __init__(self, centre: np.ndarray, seed: int):
+        random, width = np.random.default_rng([seed, len(centre)]), _padded(len(centre))
+        self._centre = centre
+        self._rotation = np.linalg.qr(random.standard_normal((width, len(centre))))[0].T
         self._dither = random.random(width)
-        self._planes = random.standard_normal((n_dimensions, banding.n_bands * banding.n_bits))
-        self._banding = banding
-        self._type = code_type(n_dimensions, banding)
 
     def encode(self, units: np.ndarray) -> np.ndarray:
-        codes = np.zeros(len(units), self._type)
-        n_bands, n_bits = self._banding.n_bands, self._banding.n_bits
-        sides = (units @ self._planes > 0).reshape(len(units), n_bands, n_bits)
-        codes["bands"] = sides @ (1 << np.arange(n_bits))
-
-        rotated = units @ self._rotation
+        codes = np.zeros(len(units), code_type(len(self._centre)))
+        codes["central"] = (units - self._centre / 2) @ self._centre
+        codes["length"] = length = np.linalg.norm(units - self._centre, axis=1)
+        offsets = np.where(length[:, None] > _TINY, units - self._centre, units)
+        rotated = unit_rows(offsets) @ self._rotation
         codes["signs"] = np.packbits(rotated > 0, axis=1)
         codes["factor"] = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
 
         # Rounding up or down at random keeps the four-bit form unbiased.
         codes["lowest"] = lowest = rotated.min(axis=1)
-        codes["step"] = step = np.maximum(rotated.max(axis=1) - lowest, 1e-9) / _LEVELS
+        codes["step"] = step = np.maximum(rotated.max(axis=1) - lowest, _TINY) / _LEVELS
         levels = ((rotated - lowest[:, None]) / step[:, None] + self._dither).astype(np.uint8)
         codes["levels"] = levels[:, ::2] << 4 | levels[:, 1::2]
         return codes
@@ -93,10 +60,11 @@ def estimate(stored: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.nda
     width = signs.shape[1]
     levels = np.stack([probes["levels"] >> 4, probes["levels"] & _LEVELS], axis=2)
     rounded = levels.reshape(-1, width) * probes["step"][:, None] + probes["lowest"][:, None]
-    factor = stored["factor"][:, None]
-    products = (signs / (factor * math.sqrt(width))) @ rounded.T
+    factor, scale = stored["factor"][:, None], (stored["length"] / stored["factor"])[:, None]
+    products = (signs * (scale / math.sqrt(width))) @ (rounded.T * probes["length"])
     variance = np.maximum(1 - factor**2, 0) / (width - 1) + probes["step"] ** 2 / 4
-    return products, np.sqrt(variance) / factor
+    errors = np.sqrt(variance) * scale * probes["length"] + _ROUNDING
+    return products + stored["central"][:, None] + probes["central"], errors
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -1,15 +1,16 @@
 """Linking embeddings whose cosine reaches a threshold.
 
 Equal vectors are merged first. The codes of the others are dealt into buckets, once per band, and a
-crowded bucket is cut into tiles. A pair is considered only in the first band in which it meets. If
-the upper confidence bound of its estimate reaches the threshold, the two full vectors are fetched
-and their cosine decides. So most vectors never reach a tile, and no list of pairs is made.
+crowded bucket is cut into tiles. If the upper confidence bound of a pair's estimate reaches the
+threshold, the two full vectors are fetched and their cosine decides. A link counts only in the first
+band in which it meets. So most vectors never reach a tile, and no list of pairs is made.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.components import duplicate_groups
+from vitrina.llm.embeddings.cells import Cells
 from vitrina.llm.embeddings.cliques import NO_CLIQUE, Cliques
-from vitrina.llm.embeddings.codes import Banding, Encoder, code_type, estimate, unit_rows
+from vitrina.llm.embeddings.codes import Encoder, code_type, estimate, unit_rows
 from vitrina.llm.tasks import Columns, map_batches, map_tiles
 from vitrina.operators.skew import broadcast_if_few, lookup
 from vitrina.sources.scratch import checkpoint, checkpoint_counting, scratch_tables
@@ -27,6 +29,8 @@ from vitrina.sources.scratch import checkpoint, checkpoint_counting, scratch_tab
 _IS_USABLE = (
     "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x <> 0)"
 )
+_CENTRE_DOUBT = 10
+_PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -36,12 +40,14 @@ class Search:
     A pair exactly on the cosine ``threshold`` meets in a bucket with probability ``recall``, and
     closer pairs more surely. It is recomputed unless its estimate lies more than ``confidence``
     standard errors below the threshold. A tile holds two blocks of about ``block_rows`` vectors.
+    The centre, the number of bands and large groups are found from ``sample_rows`` vectors.
     """
 
     threshold: float = 0.95
     recall: float = 0.999
     confidence: float = 3.0
     block_rows: int = 1024
+    sample_rows: int = 2_000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -51,6 +57,33 @@ class Search:
             )
 
 
+class _Index:
+    """How the vectors of each length are encoded and dealt. Every task arrives at the same."""
+
+    def __init__(self, vectors: DataFrame, search: Search):
+        sample = vectors.orderBy("digest").limit(search.sample_rows).select("vector").toArrow()
+        self._search, self._weight = search, vectors.count() / max(len(sample), 1)
+        by_length = defaultdict(list)
+        for vector in sample["vector"]:
+            by_length[len(vector)].append(vector.values.to_numpy())
+        self._fitted = {n: self._fit(unit_rows(np.array(rows))) for n, rows in by_length.items()}
+
+    def __getitem__(self, length: int) -> tuple[Encoder, Cells, Cliques]:
+        if length not in self._fitted:
+            self._fitted[length] = self._fit(np.eye(1, length))
+        return self._fitted[length]
+
+    def _fit(self, sample: np.ndarray) -> tuple[Encoder, Cells, Cliques]:
+        search = self._search
+        per_block = search.block_rows / self._weight
+        # Few vectors say little about the centre, which then stays near the origin.
+        centre = sample.sum(axis=0) / (len(sample) + _CENTRE_DOUBT)
+        cells = Cells.for_recall(
+            sample, centre, len(sample) / per_block, search.threshold, search.recall, search.seed
+        )
+        return Encoder(centre, search.seed), cells, Cliques(sample, search.threshold, per_block)
+
+
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -59,9 +92,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     the row with that id is ``kept``.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
-    nothing, and neither do vectors of different lengths. Repeated rows link with each other. A null
-    id is never the smallest of a group unless all are null. No rows give no rows, and other columns
-    play no part.
+    nothing, and neither do vectors of different lengths. A long vector counts whole; its rotation
+    takes the square of its length in memory. Repeated rows link with each other. A null id is never
+    the smallest of a group unless all are null. No rows give no rows, and other columns play no part.
     """
     rows = embeddings.selectExpr("vec_id", "embedding AS vector")
     # Floats are widened only inside tasks, so that half as many bytes are shuffled and saved.
@@ -78,12 +111,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
             F.min("vec_id").alias("first_id"),
         )
         vectors = save(vectors.withColumn("node", F.monotonically_increasing_id()))
-        n_vectors, bucket_rows = max(vectors.count(), 1), search.block_rows // 4
-        banding = Banding.for_recall(n_vectors, bucket_rows, search.threshold, search.recall)
-        cliques = Cliques(vectors, search.threshold, min_share=search.block_rows / n_vectors)
-        codes = save(_encoded(vectors, banding, cliques, search.seed))
-        suspects = save(_screened(_tiled(codes, banding, search.block_rows), banding, search))
-        found = save(_confirmed(suspects, vectors, banding, search).unionByName(_in_cliques(codes)))
+        index = _Index(vectors, search)
+        codes = save(_encoded(vectors, index))
+        suspects = save(_screened(_tiled(codes, search.block_rows), search))
+        found = save(_confirmed(suspects, vectors, index, search).unionByName(_in_cliques(codes)))
 
         groups = duplicate_groups(found.selectExpr("node AS src", "hub AS dst"), save)
         degrees = found.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
@@ -99,43 +130,35 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         return checkpoint(result.selectExpr("*", "vec_id <=> component_id AS kept"))
 
 
-def _encoded(vectors: DataFrame, banding: Banding, cliques: Cliques, seed: int) -> DataFrame:
-    """Each vector's ``code``, its bucket in each of the ``bands``, and its ``clique``."""
-    encoders: dict[int, Encoder] = {}
+def _encoded(vectors: DataFrame, index: _Index) -> DataFrame:
+    """Each vector's ``code``, its cell in each of the ``bands``, and its ``clique``."""
 
     def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
         lengths = pc.list_value_length(batch["vector"])
         for length in lengths.unique().to_pylist():
-            if length not in encoders:
-                encoders[length] = Encoder(length, banding, seed)
-            alike = batch.filter(pc.equal(lengths, length))
+            (encoder, cells, cliques), alike = index[length], batch.filter(pc.equal(lengths, length))
             units = _units(alike["vector"])
-            codes = encoders[length].encode(units)
-            packed = [code.tobytes() for code in codes]
             yield [
                 alike["node"],
                 alike["copies"],
                 [length] * len(units),
                 cliques.of(units),
-                codes["bands"].tolist(),
-                packed,
+                np.column_stack([cells.of(units, band) for band in range(len(cells.bands))]).tolist(),
+                [code.tobytes() for code in encoder.encode(units)],
             ]
 
     columns = "node long, copies long, length int, clique long, bands array<long>, code binary"
     return map_batches(vectors.select("node", "copies", "vector"), encode, columns)
 
 
-def _tiled(codes: DataFrame, banding: Banding, block_rows: int) -> DataFrame:
+def _tiled(codes: DataFrame, block_rows: int) -> DataFrame:
     """A row for each code and ``tile`` that it belongs to.
 
     A crowded bucket is cut into blocks, apart for each clique. Every two blocks make a tile, unless
-    both are of the same clique. ``is_low`` says which of a tile's two blocks a row is in. Its code
-    keeps only the earlier bands, which tell whether a pair has met before.
+    both are of the same clique. ``is_low`` says which of a tile's two blocks a row is in.
     """
     dealt = codes.selectExpr("node", "length", "clique", "code", "posexplode(bands) AS (band, key)")
-    later_bytes = f"({banding.n_bands} - band) * {banding.key_type.itemsize}"
-    code = f"substring(code, 1, octet_length(code) - {later_bytes}) AS code"
-    dealt = dealt.selectExpr("node", "clique", code, "struct(length, band, key) AS bucket")
+    dealt = dealt.selectExpr("node", "clique", "code", "struct(length, band, key) AS bucket")
     sizes = dealt.groupBy("bucket", "clique").count()
     crowded = sizes.groupBy("bucket").agg(
         F.sum("count").alias("size"),
@@ -162,28 +185,33 @@ def _tiled(codes: DataFrame, banding: Banding, block_rows: int) -> DataFrame:
     return paired.selectExpr(tile, "own <= other AS is_low", "node", "clique", "code")
 
 
-def _screened(tiled: DataFrame, banding: Banding, search: Search) -> DataFrame:
+def _screened(tiled: DataFrame, search: Search) -> DataFrame:
     """The rows of each tile that have a partner in it which their codes cannot rule out."""
 
     def suspects(tile: pa.Table) -> Columns:
         tile = tile.sort_by("node")
-        return tile.take(np.unique(_undecided(tile, banding, search))).columns
+        layout = code_type(tile["tile"][0]["length"].as_py())
+        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), layout)
+        return tile.drop_columns("code").take(np.unique(_undecided(tile, codes, search))).columns
 
-    return map_tiles(tiled, ["tile"], suspects, tiled.schema.simpleString())
+    return map_tiles(tiled, ["tile"], suspects, tiled.drop("code").schema.simpleString())
 
 
-def _confirmed(
-    suspects: DataFrame, vectors: DataFrame, banding: Banding, search: Search
-) -> DataFrame:
+def _confirmed(suspects: DataFrame, vectors: DataFrame, index: _Index, search: Search) -> DataFrame:
     """Per ``node`` and tile: how many rows it links to, and a ``hub`` it reaches."""
 
     def confirm(tile: pa.Table) -> Columns:
         tile = tile.sort_by("node")
-        ones, others = _undecided(tile, banding, search)
-        units = _units(tile["vector"].combine_chunks())
-        links = (units @ units.T)[ones, others] >= search.threshold
-        ends = np.concatenate([ones[links], others[links]])
-        partners = np.concatenate([others[links], ones[links]])
+        place, units = tile["tile"][0].as_py(), _units(tile["vector"].combine_chunks())
+        encoder, cells, _ = index[place["length"]]
+        pairs = np.stack(_undecided(tile, encoder.encode(units), search))
+        for band in range(place["band"]):
+            if pairs.size:
+                pairs = pairs[:, np.not_equal(*cells.of(units, band)[pairs])]
+        lots = np.array_split(pairs, pairs.shape[1] // _PAIRS_AT_ONCE + 1, axis=1)
+        cosines = np.concatenate([np.einsum("ij,ij->i", *units[lot]) for lot in lots])
+        links = pairs[:, cosines >= search.threshold]
+        ends, partners = links.ravel(), links[::-1].ravel()
         n_linked = np.bincount(ends, tile["copies"].to_numpy()[partners], len(units))
         linked, nodes = n_linked > 0, tile["node"].to_numpy()
         hubs = nodes[_smallest_reachable(len(nodes), ends, partners)]
@@ -204,11 +232,9 @@ def _in_cliques(codes: DataFrame) -> DataFrame:
     return members.selectExpr("node", "size - copies AS n_linked", "hub")
 
 
-def _undecided(tile: pa.Table, banding: Banding, search: Search) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that meet here first, and whose upper bound reaches the threshold."""
+def _undecided(tile: pa.Table, codes: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows whose upper bound reaches the threshold."""
     place = tile["tile"][0].as_py()
-    layout = code_type(place["length"], replace(banding, n_bands=place["band"]))
-    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), layout)
     is_low, cliques = tile["is_low"].to_numpy(), tile["clique"].to_numpy()
     is_diagonal = place["low"] == place["high"]
     low, high = np.flatnonzero(is_low), np.flatnonzero(is_low == is_diagonal)
@@ -217,11 +243,7 @@ def _undecided(tile: pa.Table, banding: Banding, search: Search) -> tuple[np.nda
     possible = products + search.confidence * errors >= search.threshold
     possible &= (cliques[low, None] != cliques[high]) | (cliques[high] == NO_CLIQUE)
     ones, others = np.nonzero(np.triu(possible, 1) if is_diagonal else possible)
-    ones, others = low[ones], high[others]
-    for earlier in codes["bands"].T:
-        is_new = earlier[ones] != earlier[others]
-        ones, others = ones[is_new], others[is_new]
-    return ones, others
+    return low[ones], high[others]
 
 
 def _smallest_reachable(n_rows: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
