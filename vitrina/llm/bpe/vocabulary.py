@@ -6,6 +6,7 @@ import os
 import re
 import struct
 from functools import cached_property
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,9 @@ ID_BYTES = 4
 # that starts a word.
 _ANY_SPACE = re.compile(rb"(?=\s)")
 _SPACE_BEFORE_WORD = re.compile(rb"(?= [0-9A-Za-z])")
-_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 500_000, 48
+# The tokens of words are remembered up to this size, counting so much overhead for each.
+_MEMORY_BYTES, _ENTRY_BYTES = 96 << 20, 128
+_WORDS_PER_CALL = 4096
 
 
 class Vocabulary:
@@ -34,7 +37,7 @@ class Vocabulary:
             raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         self._definition = file.read_bytes()
-        self._drops_spaces = not self._words[b" \t\n\v\f\r"]
+        self._drops_spaces = not self._words.tokens_of([b" \t\n\v\f\r"])
 
     def __getstate__(self) -> dict:
         return {"_definition": self._definition, "_drops_spaces": self._drops_spaces}
@@ -42,7 +45,7 @@ class Vocabulary:
     def encode(self, text: bytes) -> bytes:
         """The packed tokens of UTF-8 ``text``, with no special tokens added."""
         words = text.split() if self._drops_spaces else _SPACE_BEFORE_WORD.split(text)
-        return b"".join(map(self._words.__getitem__, words))
+        return self._words.tokens_of(words)
 
     def word_edge(self, text: bytes, start: int, end: int) -> int:
         """The first place from ``start`` on that no token can span, or ``end`` if there is none."""
@@ -60,6 +63,8 @@ class Vocabulary:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -82,17 +87,28 @@ def unpack(tokens: pa.Array) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), "<u4"))
 
 
-class _WordTokens(dict):
-    """The packed tokens of any word. A bounded number of short words are remembered."""
+class _WordTokens:
+    """Encodes each word once, for as long as a bounded memory lasts."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        tokens = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            self[word] = tokens
-        return tokens
+        self._known: dict[bytes, bytes] = {}
+        self._n_bytes = 0
+
+    def tokens_of(self, words: list[bytes]) -> bytes:
+        pieces = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            if self._n_bytes > _MEMORY_BYTES:
+                self._known, self._n_bytes = {}, 0
+            if new := list(set(filterfalse(self._known.__contains__, some))):
+                self._learn(new)
+            pieces.append(b"".join(map(self._known.__getitem__, some)))
+        return b"".join(pieces)
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = list(map(bytes.decode, words))
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        tokens = [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
+        self._known.update(zip(words, tokens))
+        self._n_bytes += sum(map(len, words + tokens)) + _ENTRY_BYTES * len(words)
