@@ -28,7 +28,9 @@ EARLIER_AND_LATER = {
     "fecha_inicio": f"date_add(DATE '{FIRST_DAY}', int(id DIV {N_ROWS // 2}))",
     "fecha_fin": f"if(id < {N_ROWS // 2}, DATE '2020-01-02', NULL)",
 }
-PLACES = [name for name in PLACEMENTS.columns if name.startswith(("id_mus", "id_est", "id_sa", "id_col"))]
+PLACES = [
+    name for name in PLACEMENTS.columns if name.startswith(("id_mus", "id_est", "id_sa", "id_col"))
+]
 SMALL_TABLES = {
     "museo": {
         "id_museo": "id",
@@ -79,7 +81,9 @@ def delivered(session, tmp_path_factory):
     for name, table in ALL_TABLES.items():
         n_rows = N_ROWS if name in LARGE_TABLES else N_MUSEUMS * (name in SMALL_TABLES)
         values = {"pendiente": "false", **(SMALL_TABLES | LARGE_TABLES).get(name, {})}
-        columns = (F.expr(values.get(f.name, "NULL")).cast(f.type).alias(f.name) for f in table.fields)
+        columns = (
+            F.expr(values.get(f.name, "NULL")).cast(f.type).alias(f.name) for f in table.fields
+        )
         rows = session.range(n_rows, numPartitions=1).select(*columns)
         rows.write.parquet(f"{folder}/{name}.parquet")
     return folder
@@ -120,7 +124,9 @@ def test_new_stints_rewrite_only_their_employees_files(session, large, tmp_path)
     post = {"id_museo": 1, "id_estructura_org": 1, "rol_empleado": "curador"}
     stints = [{**post, "id_empleado": each, "fecha_inicio": NEW_DAY} for each in employees * 2]
     with work_done(session) as work:
-        jobs.append_stints(session, large, tmp_path, inbox_with(tmp_path / "in", STINTS.name, stints))
+        jobs.append_stints(
+            session, large, tmp_path, inbox_with(tmp_path / "in", STINTS.name, stints)
+        )
     assert max(work.read, work.shuffled) < SMALL_PART and work.wrote < 2.1 * ROWS_PER_FILE
 
     history = Dataset(session, tmp_path).read(STINTS.name)
@@ -147,13 +153,17 @@ def test_a_move_rewrites_only_the_files_of_two_museums(session, large, tmp_path)
 
 
 @pytest.mark.parametrize("n_requests", [10, 2000])
-def test_the_shuffle_for_duplicate_titles_grows_with_the_batch(session, large, tmp_path, n_requests):
+def test_the_shuffle_for_duplicate_titles_grows_with_the_batch(
+    session, large, tmp_path, n_requests
+):
     taken = Dataset(session, large).read("obra").where("id_obra = 4321").first().nombre_obra
     texts = dict.fromkeys(ALL_TABLES["obra"].columns[2:7], "pintura")
     titles = [taken, *(f"it's new\\{n}" for n in range(1, n_requests))]
     works = [{**texts, "nombre_obra": each, "artistas": [{"id_artista": -1}]} for each in titles]
     with work_done(session) as work:
-        found = jobs.register_works(session, large, tmp_path, inbox_with(tmp_path / "in", "obra", works))
+        found = jobs.register_works(
+            session, large, tmp_path, inbox_with(tmp_path / "in", "obra", works)
+        )
     assert work.shuffled < 10 * n_requests
     assert found.where("reject_code IS NOT NULL").collect() == [(N_ROWS, "duplicate_title", 4321)]
     assert jobs.artist_sheet(session, tmp_path, artist_id=-1).count() == n_requests - 1

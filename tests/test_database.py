@@ -104,7 +104,9 @@ def test_all_26_tables_survive_being_restored_and_dumped_again(spark, imported,
     assert -1 in {row["id_artista"] for row in after["artista"]}
     assert -1 in {row[WORKER_ID] for row in after[WORKERS.name]}
     assert -1 in {row["id_lugar"] for row in after["lugar"]}
-    last, new = (max(r["id_formacion"] for r in t["formacion_profesional"]) for t in (before, after))
+    last, new = (
+        max(r["id_formacion"] for r in t["formacion_profesional"]) for t in (before, after)
+    )
     assert new == last + 1
 
 
@@ -184,13 +186,17 @@ def test_a_purge_takes_whole_people_and_breaks_no_reference(spark, tmp_path):
 
 def test_a_purge_leaves_only_request_ids_in_the_logs(spark, tmp_path):
     post = {"id_museo": 1, "id_estructura_org": 1, "rol_empleado": "curador"}
-    stint = {**post, "id_empleado": 1, "fecha_inicio": date(2000, 1, 1), "fecha_fin": date(2001, 1, 1)}
+    stint = {
+        **post, "id_empleado": 1, "fecha_inicio": date(2000, 1, 1), "fecha_fin": date(2001, 1, 1)
+    }
     people = numbered(map(made_up_person, [777, 888, 777]), True, key="id_empleado_prof")
     source = write_tables(
         tmp_path / "source",
         empleado_profesional=people,
         historico_empleado=numbered([stint], True),
-        estructura=numbered([{"clase": "organizacional", "id_museo": 1}], False, key="id_estructura"),
+        estructura=numbered(
+            [{"clase": "organizacional", "id_museo": 1}], False, key="id_estructura"
+        ),
         idioma=[{"id_idioma": 3}],
     )
     jobs.register_employees(spark, source, tmp_path / "hired")

@@ -31,7 +31,9 @@ def grown(spark, folder_of, tmp_path_factory):
     for name, rows in {**tables, "solicitud_ticket": requests[:100]}.items():
         write_table(root / "start" / f"{name}.parquet", name, rows)
     for part in range(100):
-        write_table(root / "start" / "ticket.parquet" / f"{part}.parquet", "ticket", tickets[part::100])
+        write_table(
+            root / "start" / "ticket.parquet" / f"{part}.parquet", "ticket", tickets[part::100]
+        )
     write_table(root / "inbox" / "solicitud_ticket.parquet", "solicitud_ticket", requests)
     jobs.issue_tickets(spark, root / "start", root / "first")
     jobs.issue_tickets(spark, root / "first", root / "second", root / "inbox")
@@ -43,18 +45,25 @@ def test_compaction_keeps_rows_and_verdicts_in_few_files_despite_a_stop(spark, g
     source, output, compacted = grown / "second", grown / "compact", compaction._compacted
     settings = {"tables": ",".join(names), "file_rows": 25}
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(compaction, "_compacted", lambda *a: 1 / 0 if a[1] == "obra" else compacted(*a))
+        patch.setattr(
+            compaction, "_compacted", lambda *a: 1 / 0 if a[1] == "obra" else compacted(*a)
+        )
         jobs.compact_snapshot(spark, source, output, **settings)
     assert find_snapshot(spark, output) is None
 
-    report = {row.table_name: row for row in jobs.compact_snapshot(spark, source, output, **settings).collect()}
+    report = {
+        row.table_name: row
+        for row in jobs.compact_snapshot(spark, source, output, **settings).collect()
+    }
     for name in names:
         assert_same_rows(rows_in(spark, output, name), rows_in(spark, source, name))
     years = Counter(row["fecha_hora_ticket"].year for row in rows_in(spark, source, "ticket"))
     assert report["ticket"].n_parts_before > 100 and report["ticket"].n_parts == len(years)
     assert report["accepted_issue_tickets"].n_parts == 1
     for folder in Dataset(spark, output).parts("ticket").paths:
-        files = [pq.read_table(each) for each in Path(folder.removeprefix("file:")).glob("*.parquet")]
+        files = [
+            pq.read_table(each) for each in Path(folder.removeprefix("file:")).glob("*.parquet")
+        ]
         assert {day.as_py().year for each in files for day in each[4]} == {year_of(folder)}
         assert max(map(len, files)) <= 25 and len(files) <= 2 * ceil(years[year_of(folder)] / 25)
 
@@ -92,7 +101,9 @@ def test_the_changes_between_any_two_datasets_turn_one_into_the_other(spark, fol
     jobs.apply_changes(spark, old, tmp_path / "changes", tmp_path / "applied")
     jobs.dump_database(spark, new, tmp_path / "wanted")
 
-    applied, wanted = (find_snapshot(spark, tmp_path / each).tables for each in ("applied", "wanted"))
+    applied, wanted = (
+        find_snapshot(spark, tmp_path / each).tables for each in ("applied", "wanted")
+    )
     for name in wanted:
         paths = (each[name].paths[0].removeprefix("file:") for each in (applied, wanted))
         assert_same_rows(*(pq.read_table(path).to_pylist() for path in paths))

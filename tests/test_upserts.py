@@ -102,7 +102,12 @@ def test_daily_revenue_corrects_waiting_requests_whose_terms_change(spark, tmp_p
             for kind, price in prices.items()
         ]
         asked = [
-            {"seq": n, "id_museo": 1, "tipo_ticket": kind, "fecha_hora_ticket": datetime(2026, 1, n)}
+            {
+                "seq": n,
+                "id_museo": 1,
+                "tipo_ticket": kind,
+                "fecha_hora_ticket": datetime(2026, 1, n),
+            }
             for n, kind in enumerate(["adulto", "niño", "tercera edad"], 1)
         ]
         museum = {"id_museo": 1, "horario": hours, "tarifas": listed}
@@ -113,7 +118,9 @@ def test_daily_revenue_corrects_waiting_requests_whose_terms_change(spark, tmp_p
         return {row.fecha.day: (row.n_tickets, row.total_ingresos) for row in days}
 
     assert merged(dataset("asked", {"adulto": 10, "niño": 4})) == {1: (1, 10), 2: (1, 4)}
-    jobs.issue_tickets(spark, dataset("repriced", {"adulto": 12, "tercera edad": 6}), tmp_path / "sold")
+    jobs.issue_tickets(
+        spark, dataset("repriced", {"adulto": 12, "tercera edad": 6}), tmp_path / "sold"
+    )
     for _ in range(2):
         assert merged(tmp_path / "sold") == {1: (1, 12), 3: (1, 6)}
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 500
 
-# At most this many 64-bit words are broadcast. They pass 1% of other keys in a batch of ten million.
+# At most this many 64-bit words are broadcast. With ten million keys, they pass 1% of others.
 _FILTER_WORDS = 1 << 21
 _BIT_SHIFTS = (40, 46, 52, 58)
 
@@ -24,8 +24,9 @@ def split_by_reach(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``stored`` rows whose key may occur in ``batch``, and those whose key surely does not.
 
-    The key is a long or text ``column``, by which files should be searched, and any ``more``. A null
-    equals a null. A few rows of ``batch`` are fetched now, so it should be cheap to compute again.
+    The key is a long or text ``column``, by which files should be searched, and any ``more``. A
+    null equals a null. A few rows of ``batch`` are fetched now, so it should be cheap to compute
+    again.
     """
     keys = batch.select(*(F.col(n).cast(stored.schema[n].dataType) for n in (column, *more)))
     listed = [row[0] for row in keys.select(column).limit(MAX_LISTED_KEYS + 1).collect()]

@@ -93,8 +93,9 @@ def pad_childless(children: DataFrame, parents: DataFrame, key: str) -> DataFram
 def repeated(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its column ``count`` says. No array grows with more than its root."""
     step = f"ceil(sqrt({count}))"
-    lots = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence(1, {count}, {step})) _first")
+    firsts = f"explode(sequence(1, {count}, {step})) AS _first"
     copies = f"explode(sequence(_first, least(_first + {step} - 1, {count}))) AS _copy"
+    lots = rows.where(f"{count} > 0").selectExpr("*", firsts)
     return lots.selectExpr("*", copies).drop("_first", "_copy")
 
 

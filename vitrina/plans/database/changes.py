@@ -6,6 +6,8 @@ shuffled whole. A key's rows are counted and never gathered, however many there
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,15 @@ def diff_snapshots(spark: SparkSession, old: str, new: str, output: str | None =
     origin = {"old": files.existing(spark, old), "new": files.existing(spark, new)}
 
     def build() -> Tables:
-        before, after = map_concurrently(spark, lambda each: relational_reader(spark, each), [old, new])
+        before, after = map_concurrently(spark, partial(relational_reader, spark), [old, new])
 
         def compare(table: Table) -> tuple[DataFrame | None, DataFrame]:
             return compare_table(before(table.name), after(table.name), table)
 
         changes, summaries = zip(*map_concurrently(spark, compare, RELATIONAL_TABLES.values()))
         found = zip(map(changes_of, RELATIONAL_TABLES), changes)
-        return {SUMMARY: stack(summaries), **{name: rows for name, rows in found if rows is not None}}
+        differing = {name: rows for name, rows in found if rows is not None}
+        return {SUMMARY: stack(summaries), **differing}
 
     folder = output_folder(spark, output, "diff_snapshots")
     return publish(spark, folder, build, parameters=origin).read(SUMMARY)
@@ -81,7 +84,7 @@ def changes_of(name: str) -> str:
 def compare_table(
     old: DataFrame, new: DataFrame, table: Table
 ) -> tuple[DataFrame | None, DataFrame]:
-    """The rows under the changed keys of one table, or None without any, and a count of its keys."""
+    """The rows under one table's changed keys, or None without any, and a count of its keys."""
     sides = [
         old.selectExpr(*table.columns, "1 AS n_old", "0 AS n_new"),
         new.selectExpr(*table.columns, "0 AS n_old", "1 AS n_new"),

@@ -116,7 +116,7 @@ def _compacted(
 def _settled(
     spark: SparkSession, parts: Parts, layout: Layout, file_rows: int
 ) -> tuple[set[str], int]:
-    """The folders that already hold a whole table or year as they should, and the other rows' count.
+    """The folders that are compact already, and the number of rows in all other parts.
 
     One row per file and year is collected, which is no more than a manifest may list.
     """

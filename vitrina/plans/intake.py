@@ -186,7 +186,7 @@ def _outlasting(db: Dataset, name: str, runs: Sequence[tuple[Job, Snapshot]]) ->
 
 
 def _still_waiting(db: Dataset, runs: Sequence[tuple[Job, Snapshot]]) -> Tables:
-    """The inbox's rows that none of the jobs decided or wrote. The snapshot keeps a copy of them."""
+    """The inbox's rows that none of the jobs decided or wrote. The snapshot keeps a copy."""
     waiting = {name: rows for name in db.names if (rows := db.arrivals(name)) is not None}
     for job, written in (run for run in runs if run[0].feed.name in waiting):
         name = job.feed.name

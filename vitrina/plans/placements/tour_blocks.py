@@ -33,7 +33,7 @@ _ENTRY = {
 
 @dataclass(frozen=True)
 class Lines:
-    """``blocks`` of fewer than twice ``block_stops`` stops, and the ``directory`` of their starts."""
+    """``blocks`` of fewer than twice ``block_stops`` stops, and a ``directory`` of starts."""
 
     blocks: DataFrame
     directory: DataFrame
@@ -50,9 +50,10 @@ class Lines:
 
         ``next_run`` is the position just after the unbroken run of that stop's work.
         """
-        cells = f"sequence(start DIV {self.block_stops}, (start + n_stops - 1) DIV {self.block_stops})"
+        width = self.block_stops
+        cells = f"sequence(start DIV {width}, (start + n_stops - 1) DIV {width})"
         located = lookup(
-            places.withColumn("cell", F.expr(f"position DIV {self.block_stops}")),
+            places.withColumn("cell", F.expr(f"position DIV {width}")),
             self.directory.withColumn("cell", F.explode(F.expr(cells))),
             [MUSEUM, "cell"],
             "inner",
@@ -103,7 +104,8 @@ def _cut_into_blocks(stops: DataFrame, block_stops: int) -> DataFrame:
     stops = with_position(stops, [MUSEUM], ["position"], "nth")
     stops = checkpoint(stops.selectExpr(*PLACED_STOP, "position - nth AS stretch"))
     stretches = stops.groupBy(MUSEUM, "stretch").agg(
-        F.min("position").alias("first"), F.expr(f"greatest(count(*) DIV {block_stops}, 1) n_blocks")
+        F.min("position").alias("first"),
+        F.expr(f"greatest(count(*) DIV {block_stops}, 1) AS n_blocks"),
     )
     piece = F.expr(f"least((position - first) DIV {block_stops}, n_blocks - 1)")
     stops = lookup(stops, stretches, [MUSEUM, "stretch"])

@@ -40,7 +40,6 @@ from vitrina.sources.snapshot import Tables, publish
 _STOP = ["seq", MUSEUM, "id_obra", RANK]
 _STOP_SCHEMA = ", ".join(f"{name} long" for name in _STOP)
 _RANKED = "ranked_placements"
-_PLACE = [MUSEUM, "position"]
 _WORK = [MUSEUM, "id_obra"]
 
 # A move brings about four rows into its task, and never more than sixteen.

@@ -19,7 +19,6 @@ from vitrina.operators.reach import narrowed
 from vitrina.operators.skew import matched, stack, unmatched
 from vitrina.schema.spec import ForeignKey, Table
 from vitrina.schema.tables import TABLES
-from vitrina.sources import files
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import in_range_of
 from vitrina.sources.parallel import map_concurrently
@@ -45,12 +44,7 @@ def audit_snapshot(
     if earlier is not None and (before is None or "audit_of" not in before.parameters):
         raise FileNotFoundError(f"No audit is published in {earlier}")
     parts = {name: db.parts(name).pinned(spark) for name in TABLES}
-    if before is None:
-        changes = {name: db.read(name).withColumn("n_rows", F.lit(1)) for name in TABLES}
-    else:
-        found = map_concurrently(spark, lambda n: _net_change(spark, before.tables[n], parts[n]), parts)
-        changes = {name: rows for name, rows in zip(parts, found) if rows is not None}
-
+    changes = _changes(db, parts, before)
     audited = map_concurrently(spark, lambda t: _findings(db, t, changes, before), TABLES.values())
     findings = {name: rows for each in audited for name, rows in each.items()}
     standing = {**before.tables, **parts} if before else parts
@@ -59,7 +53,7 @@ def audit_snapshot(
         output_folder(spark, output, "audit_snapshot"),
         lambda: findings,
         carried=[(name, each) for name, each in standing.items() if name not in findings],
-        parameters={"audit_of": db.folder, "since": files.qualified(spark, earlier) if before else ""},
+        parameters={"audit_of": db.folder},
     )
     return _report(audit)
 
@@ -82,12 +76,18 @@ def rows_between(spark: SparkSession, old: Parts, new: Parts) -> DataFrame | Non
     return stack(frames) if frames else None
 
 
-def _net_change(spark: SparkSession, old: Parts, new: Parts) -> DataFrame | None:
-    """``rows_between`` without the rows that only moved to another file."""
-    if (rows := rows_between(spark, old, new)) is None:
-        return None
-    net, n_changed = checkpoint_counting(_netted(rows, new.schema.names))
-    return net if n_changed else None
+def _changes(db: Dataset, parts: Mapping[str, Parts], before: Snapshot | None) -> Tables:
+    """By table, the rows that came or went, if any. Those that only changed files cancel out."""
+    if before is None:
+        return {name: db.read(name).withColumn("n_rows", F.lit(1)) for name in parts}
+
+    def net_change(name: str) -> tuple[DataFrame | None, int]:
+        if (rows := rows_between(db.spark, before.tables[name], parts[name])) is None:
+            return None, 0
+        return checkpoint_counting(_netted(rows, parts[name].schema.names))
+
+    found = zip(parts, map_concurrently(db.spark, net_change, parts))
+    return {name: rows for name, (rows, n_changed) in found if n_changed}
 
 
 def _netted(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -111,7 +111,9 @@ def _findings(
     return findings
 
 
-def _duplicates(db: Dataset, table: Table, changed: DataFrame, before: Snapshot | None) -> DataFrame:
+def _duplicates(
+    db: Dataset, table: Table, changed: DataFrame, before: Snapshot | None
+) -> DataFrame:
     """For each key that gained or lost rows, by how many its surplus rows have risen."""
     key = list(table.key)
     gained = _netted(changed.dropna(subset=key), key)
@@ -142,8 +144,8 @@ def _orphans(
         for key in (key for key in table.foreign_keys if key.target in changes):
             gone, n_gone = checkpoint_counting(_lost_keys(changes[key.target], key))
             if n_gone:
-                pointing = narrowed(db.read(table.name), gone, *key.columns)
-                pointing = matched(pointing.selectExpr(*pointers, "1 AS n_rows"), gone, gone.columns)
+                rows = db.read(table.name).selectExpr(*pointers, "1 AS n_rows")
+                pointing = matched(narrowed(rows, gone, *key.columns), gone, gone.columns)
                 suspects = stack([unmatched(suspects, gone, gone.columns), pointing])
         suspects = checkpoint(_netted(suspects, pointers))
         targets = db.targets(table, suspects)

@@ -114,10 +114,9 @@ def _made_and_expected_sales(db: Dataset) -> DataFrame:
     sale = ["seq", "id_museo", "fecha", "precio"]
     if decided is None:
         return price_requests(waiting, db).selectExpr(*sale, "true AS waiting")
+    made = decided.selectExpr(*sale, "false AS waiting")
     expected = price_requests(unseen(waiting, decided, "seq"), db)
-    return stack(
-        [decided.selectExpr(*sale, "false AS waiting"), expected.selectExpr(*sale, "true AS waiting")]
-    )
+    return made.unionByName(expected.selectExpr(*sale, "true AS waiting"))
 
 
 def _by_day(figures: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ ARTIST_INDEX = "artist_index"
 class Layout:
     """Files hold ranges of ``order``, in one folder per year of the date ``by_year_of``, if any.
 
-    The ``searched`` columns get Bloom filters, for lookups that do not follow the order. The highest
-    value of ``serial`` is noted while rows are written, so that numbering can go on without a scan.
-    ``file_rows`` and ``n_ranges`` override the session's file limit and Spark's number of ranges.
+    The ``searched`` columns get Bloom filters, for lookups that do not follow the order. The
+    highest value of ``serial`` is noted while rows are written, so that numbering can go on without
+    a scan. ``file_rows`` and ``n_ranges`` override the session's file limit and Spark's number of
+    ranges.
     """
 
     order: tuple[str, ...]

@@ -73,7 +73,7 @@ class Dataset:
         return name in self.names and bool(self.parts(name).paths)
 
     def measured_parts(self, name: str) -> Parts:
-        """The table's parts with their highest serial id, found by a scan if no run has noted it."""
+        """The table's parts with their highest serial id, found by a scan unless it is noted."""
         parts, layout = self.parts(name), LAYOUTS.get(name)
         if layout and layout.serial and parts.highest is None and name not in self._measured:
             self._measured[name] = replace(parts, highest=_highest(parts.read(self.spark), name))
@@ -121,7 +121,7 @@ class Dataset:
         return self.rows(table, *columns, where=f"NOT {table.is_pending}")
 
     def stored_in_year(self, table: Table, year: int) -> DataFrame:
-        """The rows of one year of a table that is kept by year. Other years' folders stay closed."""
+        """One year's rows of a table that is kept by year. Other years' folders stay closed."""
         if self.folder is None or self.arrivals(table.name) is not None:
             rows = self.stored(table)
         else:

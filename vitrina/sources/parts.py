@@ -55,7 +55,7 @@ class Parts:
         return " AND ".join(conditions) or EVERY_ROW
 
     def read(self, spark: SparkSession, *more: str) -> DataFrame:
-        """The rows, with ``more`` SQL expressions, which may use Spark's ``_metadata`` of a file."""
+        """The rows, with ``more`` SQL expressions, which may use a file's ``_metadata``."""
         alike = defaultdict(list)
         for path in self.paths:
             alike[self.counts(path)].append(path)
@@ -81,7 +81,7 @@ class Parts:
         return replace(later, paths=self.paths + later.paths, retired=retired, highest=highest)
 
     def without(self, condition: str, within: Collection[str] | None = None) -> Parts:
-        """The table less the rows that meet a SQL condition, everywhere or ``within`` some paths."""
+        """The table less the rows that meet a SQL condition, in all or ``within`` some paths."""
         affected = set(self.paths if within is None else within).intersection(self.paths)
         if condition == EVERY_ROW:
             return replace(self.only(lambda path: path not in affected), highest=self.highest)
@@ -101,7 +101,8 @@ class Parts:
 
     def naming(self, spark: SparkSession, some_files: Collection[str]) -> Parts:
         """The same table with each of ``some_files`` as a location of its own."""
-        return self.by_file(spark, {path.rpartition("/")[0] for path in some_files})
+        folders = {path.rpartition("/")[0] for path in some_files}
+        return self.by_file(spark, folders.union(self.delivered))
 
     def pinned(self, spark: SparkSession) -> Parts:
         """The same table with delivered folders named file by file, to keep later files out."""

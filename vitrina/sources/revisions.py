@@ -38,6 +38,8 @@ def revise(parts: Parts, table: Table, rows: DataFrame, changing: Sequence[str])
         rows = rows.join(unmatched(traced, changed, ["file"]), row_id, "left_anti")
 
     touched = set(map(as_path, touched))
-    neighbours = parts.naming(spark, touched).only(touched.__contains__).read(spark)
-    neighbours = neighbours.where(IS_STORED).join(rows, row_id, "left_anti")
+    replaced = parts.naming(spark, touched).only(touched.__contains__)
+    if unlisted := touched.difference(replaced.paths):
+        raise FileNotFoundError(f"{min(unlisted)} holds rows of {table.name} but is no part of it")
+    neighbours = replaced.read(spark).where(IS_STORED).join(rows, row_id, "left_anti")
     return Revision(rows.unionByName(neighbours).select(*table.columns), tuple(sorted(touched)))
