@@ -50,7 +50,9 @@ def test_joins_are_repaired_wherever_a_text_is_cut(file):
         text = "".join(rng.choices(AWKWARD, k=rng.randint(1, 60)))
         cuts = sorted({0, len(text), *rng.choices(range(len(text)), k=rng.randint(1, 8))})
         chunks = [
-            Chunk(len(text[:a].encode()), len(text[:b].encode()), packed(ids_of(tokenizer, text[a:b])))
+            Chunk(
+                len(text[:a].encode()), len(text[:b].encode()), packed(ids_of(tokenizer, text[a:b]))
+            )
             for a, b in pairwise(cuts)
         ]
         expected = packed(ids_of(tokenizer, text))
@@ -119,5 +121,7 @@ def test_the_query_reports_the_digests_of_ids_and_decoded_text(spark, folder_of)
     for doc in pq.read_table(f"{folder}/documents.parquet").to_pylist():
         ids = ids_of(tokenizer, doc["text"])
         contents = packed(ids), tokenizer.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        expected.append(
+            (doc["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents))
+        )
     assert sorted(queries.document_tokens(spark, folder).collect()) == sorted(expected)

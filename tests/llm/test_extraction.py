@@ -120,7 +120,8 @@ def test_entries_that_are_the_content_are_not_taken_for_comments(layout):
 @pytest.mark.parametrize("tag", ["section", "div"])
 @pytest.mark.parametrize("name", ["related-work", "binary-search", "social-history"])
 def test_prose_stays_whatever_its_name_and_its_links(tag, name):
-    lead, cited = "plain words " * 40 + "end.", "See <a>the first report</a> and <a>the second one</a>."
+    lead = "plain words " * 40 + "end."
+    cited = "See <a>the first report</a> and <a>the second one</a>."
     page = f"""<article><h1>Title</h1><p>{lead}</p><p>{cited}</p>
         <{tag} id="{name}"><h2>Heading</h2><p>A short section.</p></{tag}></article>"""
     blocks = ["Title", lead, re.sub("<.*?>", "", cited), "Heading", "A short section."]

@@ -69,7 +69,9 @@ def every_score(model, text):
     scores[:-1, :, 1:] = model.token_scores(features, inner).ending_at(np.arange(len(inner)))
     whole = features.of_spans(inner.start + last - back, inner.start + last)
     scores[last, back, 1:] += model.span_scores(whole)
-    starts, ends = (each[inner.start :] - tokens.text_starts[0] for each in (tokens.starts, tokens.ends))
+    starts, ends = (
+        each[inner.start :] - tokens.text_starts[0] for each in (tokens.starts, tokens.ends)
+    )
     return scores, lambda first, last, label: (model.kinds[label - 1], starts[first], ends[last])
 
 
@@ -151,7 +153,9 @@ def test_the_query_equals_plain_patterns_and_scoring_every_segment(spark, folder
     for doc in pq.read_table(f"{folder}/documents.parquet").to_pylist():
         base = plain_spans(doc["text"])
         covered = {at for _, start, end in base for at in range(start, end)}
-        added = [s for s in plain_viterbi(default_model(), doc["text"]) if set(range(*s[1:])) - covered]
+        added = [
+            s for s in plain_viterbi(default_model(), doc["text"]) if set(range(*s[1:])) - covered
+        ]
         counts = (sum(span[0] == kind for span in base) for kind in PLAIN_PATTERNS)
         digest = hashlib.sha256(listed(base).encode()).hexdigest()
         spans = listed(sorted(base + added, key=lambda span: span[1]))
@@ -235,5 +239,6 @@ def test_a_model_learns_a_new_kind_from_annotated_rows(spark):
     rows += [(None, []), ("see 1", [None, ("badge", None, 2)])]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     model = train_model(frame(spark, rows, schema), max_rows=250)
-    assert SemiCrf.from_bytes(model.to_bytes()).find(["page 12, badge K-777."]) == [[("badge", 15, 20)]]
+    stored = SemiCrf.from_bytes(model.to_bytes())
+    assert stored.find(["page 12, badge K-777."]) == [[("badge", 15, 20)]]
     assert train_model(frame(spark, [], schema)).find(["badge K-777"]) == [[]]

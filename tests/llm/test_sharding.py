@@ -89,7 +89,9 @@ def test_a_tiny_graph_is_cut_as_little_as_any_even_split_can(spark):
 
 def test_the_query_reports_each_texts_size_and_checksum_and_keeps_copies_together(spark, folder_of):
     folder = folder_of("sf0.01")
-    texts = {row.doc_id: row.text for row in queries.read_table(spark, folder, "documents").collect()}
+    texts = {
+        row.doc_id: row.text for row in queries.read_table(spark, folder, "documents").collect()
+    }
     rows = queries.document_shards(spark, folder).collect()
     assert_even_and_gapless(rows, 40)
     assert sorted((*row[:4], row.grown_shard) for row in rows) == [

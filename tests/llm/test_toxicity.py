@@ -111,13 +111,17 @@ def test_the_query_equals_scoring_each_passage_on_its_own(spark, folder_of):
 
     def score(words, length):
         counts = Counter(term for word in words for term in word if term in weights)
-        return sum(weights[term] * math.sqrt(n * 250 / (length + 250)) for term, n in counts.items())
+        return sum(
+            weights[term] * math.sqrt(n * 250 / (length + 250)) for term, n in counts.items()
+        )
 
     found = {row.doc_id: row for row in document_severity(spark, folder).collect()}
     for doc_id, text in docs.select("doc_id", "text").collect():
         words = terms_by_word(text)
         starts = range(0, len(words) - 125, 125) if len(words) > 250 else []
-        worst = max([score(words, len(words)), *(score(words[at : at + 250], 250) for at in starts)])
+        worst = max(
+            [score(words, len(words)), *(score(words[at : at + 250], 250) for at in starts)]
+        )
         above = [1 / (1 + math.exp(each - worst)) for each in model.regression.thresholds]
         grade = sum(each > 0.5 for each in above)
         assert found[doc_id] == pytest.approx((doc_id, sum(above), grade, above[0], grade > 0))

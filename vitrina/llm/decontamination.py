@@ -1,9 +1,9 @@
 """Find benchmark items in training documents, and remove those passages or documents.
 
-Texts are normalised to their words, with A-Z in lower case. The distinct windows of consecutive item
-words form a hash set that is broadcast. Documents are scanned where they lie, window by window, and
-a hash hit counts only after its words have been compared. Nothing but hits is shuffled, and a hit is
-one row however many items share its window.
+Texts are normalised to their words, with A-Z in lower case. The distinct windows of consecutive
+item words form a hash set that is broadcast. Documents are scanned where they lie, window by
+window, and a hash hit counts only after its words have been compared. Nothing but hits is shuffled,
+and a hit is one row however many items share its window.
 
 All functions here treat odd rows alike. A null or empty text has no words, and every text is read
 to its end. A document is its ``doc_id``, null or not, together with its text. An item with a null
@@ -66,14 +66,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that hold no window of the benchmark, unchanged."""
     windows = _distinct(_item_windows(benchmark, window_words))
-    spoiled, counts = zip(
-        *(
-            checkpoint_counting(scan.select("document").distinct())
-            for scan in _scans(docs, windows, MAX_BROADCAST_BYTES, "left_semi")
-        )
-    )
+    scans = _scans(docs, windows, MAX_BROADCAST_BYTES, "left_semi")
+    spoiled, counts = zip(*(checkpoint_counting(s.select("document").distinct()) for s in scans))
     rows = boxed(docs, document=identity())
-    return unboxed(rows.join(broadcast_if_few(stack(spoiled), sum(counts)), "document", "left_anti"))
+    spoiled = broadcast_if_few(stack(spoiled), sum(counts))
+    return unboxed(rows.join(spoiled, "document", "left_anti"))
 
 
 def remove_contaminated_spans(
@@ -122,12 +119,12 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         raise ValueError("window_words must be positive")
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
     starts = f"explode(sequence(1, greatest(1, size(words) - {window_words} + 1))) AS start"
-    windows = items.selectExpr("*", starts)
-    return windows.selectExpr("item_id", f"slice(words, start, {window_words}) AS window").distinct()
+    window = f"slice(words, start, {window_words}) AS window"
+    return items.selectExpr("*", starts).selectExpr("item_id", window).distinct()
 
 
 def _distinct(item_windows: DataFrame) -> DataFrame:
-    """Each ``window`` with its ``hash``, and as its ``source`` a digest of the items that have it."""
+    """Each ``window`` with its ``hash``, and as ``source`` a digest of the items with it."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
     windows = item_windows.groupBy("window").agg(F.struct(*halves).alias("source"))
     return checkpoint(windows.withColumn("hash", F.xxhash64("window")))
@@ -144,7 +141,8 @@ def _scans(docs: DataFrame, windows: DataFrame, max_bytes: int, how: str) -> Ite
         f"coalesce(sum({_ROW_BYTES} + {_WORD_BYTES} * size(window) + {text_bytes}), 0)",
     ).first()
     scan = docs.select(identity().alias("document"), _words().alias("words"))
-    scan = scan.select("*", F.posexplode(F.lit(sorted(lengths) or [1])).alias("nth_length", "length"))
+    lengths = F.lit(sorted(lengths) or [1])
+    scan = scan.select("*", F.posexplode(lengths).alias("nth_length", "length"))
     scan = scan.selectExpr("*", "explode(sequence(0, greatest(0, size(words) - length + 1))) start")
     here = F.expr("slice(words, greatest(start, 1), length)")
     # Inside a condition, the words are compared after a hash hit instead of becoming a join key.

@@ -20,7 +20,7 @@ _MARGIN = 1e-9
 
 
 class Cliques:
-    """The centres of the groups that have at least ``min_members`` in a ``sample`` of unit vectors."""
+    """The centres of the groups with ``min_members`` in a ``sample`` of unit vectors."""
 
     def __init__(self, sample: np.ndarray, threshold: float, min_members: float):
         self._nearest_allowed = math.cos(math.acos(threshold) / 2) + _MARGIN

@@ -1,9 +1,10 @@
 """Short codes of unit vectors, from which inner products can be estimated without bias.
 
 A vector's offset from the centre of the data is rotated at random and stored as its signs, with a
-correction factor: the cosine between the offset and its own code. Its product with another offset is
-estimated as that of the code, divided by the factor, and the factor also says how far the estimate
-can be off. The other offset enters at four bits a component (Gao and Long, "RaBitQ", 2024).
+correction factor: the cosine between the offset and its own code. Its product with another offset
+is estimated as that of the code, divided by the factor, and the factor also says how far the
+estimate can be off. The other offset enters at four bits a component (Gao and Long, "RaBitQ",
+2024).
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ _ROUNDING = 1e-6
 def code_type(n_dimensions: int) -> np.dtype:
     """The layout of one code. Rotation pads a vector to a multiple of 64 components.
 
-    ``length`` is that of the offset, and ``central`` the vector's share of a product with the centre.
+    ``length`` is that of the offset, and ``central`` the vector's share of a product with the
+    centre.
     """
     width = _padded(n_dimensions)
     numbers = ((name, "<f4") for name in ("factor", "lowest", "step", "length", "central"))

@@ -2,8 +2,8 @@
 
 Equal vectors are merged first. The codes of the others are dealt into buckets, once per band, and a
 crowded bucket is cut into tiles. If the upper confidence bound of a pair's estimate reaches the
-threshold, the two full vectors are fetched and their cosine decides. A link counts only in the first
-band in which it meets. So most vectors never reach a tile, and no list of pairs is made.
+threshold, the two full vectors are fetched and their cosine decides. A link counts only in the
+first band in which it meets. So most vectors never reach a tile, and no list of pairs is made.
 """
 
 from __future__ import annotations
@@ -94,7 +94,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. A long vector counts whole; its rotation
     takes the square of its length in memory. Repeated rows link with each other. A null id is never
-    the smallest of a group unless all are null. No rows give no rows, and other columns play no part.
+    the smallest of a group unless all are null. No rows give no rows, and other columns play no
+    part.
     """
     rows = embeddings.selectExpr("vec_id", "embedding AS vector")
     # Floats are widened only inside tasks, so that half as many bytes are shuffled and saved.
@@ -136,14 +137,16 @@ def _encoded(vectors: DataFrame, index: _Index) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
         lengths = pc.list_value_length(batch["vector"])
         for length in lengths.unique().to_pylist():
-            (encoder, cells, cliques), alike = index[length], batch.filter(pc.equal(lengths, length))
+            encoder, cells, cliques = index[length]
+            alike = batch.filter(pc.equal(lengths, length))
             units = _units(alike["vector"])
+            bands = [cells.of(units, band) for band in range(len(cells.bands))]
             yield [
                 alike["node"],
                 alike["copies"],
                 [length] * len(units),
                 cliques.of(units),
-                np.column_stack([cells.of(units, band) for band in range(len(cells.bands))]).tolist(),
+                np.column_stack(bands).tolist(),
                 [code.tobytes() for code in encoder.encode(units)],
             ]
 

@@ -143,7 +143,7 @@ def _title_weight(node: Node) -> float:
 
 
 def _is_doubtful(node: Node) -> bool:
-    """Whether a suspect name weighs against ``node``. A section is often named after its heading."""
+    """Whether a suspect name weighs against ``node``. Sections are named after headings."""
     if not node.is_suspect or node.holds_main or node.holds_title:
         return False
     is_section = node.tag == "section" or any(child.tag in HEADINGS for child in node.children[:1])

@@ -50,9 +50,10 @@ _AROUND_WORDS = _ADVERT_WORDS | frozenset(
 )
 # Words that only say where or how something is shown, as in "ad-slot" or "related-posts".
 _LAYOUT_WORDS = frozenset(
-    """area article articles bar block body bottom box buttons col column container content entry form
-    global inline inner item items js left links list main outer page panel post posts primary reader
-    right secondary section site slot stories text thread top unit user wrap wrapper""".split()
+    """area article articles bar block body bottom box buttons col column container content entry
+    form global inline inner item items js left links list main outer page panel post posts primary
+    reader right secondary section site slot stories text thread top unit user wrap
+    wrapper""".split()
 )
 # What follows one of these in a class, as in "has-sidebar", is not what the element itself is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -268,10 +269,9 @@ def _block(tag: str, attributes: dict[str, str], parent: Node) -> Node:
 def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
     """The words of each name that says what an element is. A heading's id only repeats its text."""
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    return [
-        set(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))))
-        for name in " ".join(attributes.get(key, "") for key in keys).split()
-    ]
+    names = " ".join(attributes.get(key, "") for key in keys).split()
+    worded = (map(str.lower, _NAME_WORD.findall(name)) for name in names)
+    return [set(takewhile(lambda word: word not in _QUALIFIERS, words)) for words in worded]
 
 
 def _is_skipped(tag: str, attributes: dict[str, str]) -> bool:

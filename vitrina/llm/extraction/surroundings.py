@@ -30,7 +30,7 @@ def declared_surroundings(body: Node) -> Iterator[Node]:
 
 
 def notices(body: Node) -> Iterator[Node]:
-    """Short texts that announce cookies, and copyright lines that are no paragraph of an article."""
+    """Short texts that announce cookies, and copyright lines that lie outside the prose."""
     for node in body.walk():
         if node.tag == TEXT and node.chars <= _MAX_NOTICE_CHARS:
             is_loose = node.parent.tag == "div" and not node.parent.in_article

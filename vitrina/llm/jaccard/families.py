@@ -2,8 +2,8 @@
 
 Tiles compare the sets of a size band with each other, which would cost the square of the corpus.
 Most documents, though, share no part of their set with any other, and need no comparison at all.
-Shared parts chain, so a family can sprawl far beyond any two documents that are alike. Such a family
-is covered by *circles* instead, which overlap but reach only one step from their leader.
+Shared parts chain, so a family can sprawl far beyond any two documents that are alike. Such a
+family is covered by *circles* instead, which overlap but reach only one step from their leader.
 """
 
 from __future__ import annotations

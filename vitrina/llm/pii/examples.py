@@ -44,7 +44,8 @@ _FORMS = {
         "(Herr|Frau|Madame|Monsieur|Señor|Señora|señor|señora|Professor) «(|{given} ){surname}»",
         "(My name is|her name is|Name:|je m'appelle|me llamo|ich heiße) «{given}(| {surname})»",
         "(|||contact |by |with |ask |Dear |From: |and |von |avec |con )«{Given} {surname}»",
-        "(|contact |Author: |by |met )«{Given} ({LETTER}. |{Given} |||){surname}»(| said| wrote|'s)",
+        "(|contact |Author: |by |met )«{Given} ({LETTER}. |{Given} |||){surname}»"
+        "(| said| wrote|'s)",
         "(Dear|Hi|Hello|Regards,|Thanks,|Sincerely,) «{Given}»",
         "(contact|Contact|signed|Signed by|written by|Dear|Patient:) «{Word} {Surname}»",
     ],
@@ -176,7 +177,9 @@ def _word(draw: random.Random) -> str:
 
 
 def _stutter(draw: random.Random) -> str:
-    piece = _filled("({small} |{small} |at |de |du |dot |{LETTER} |{Word} |%# |{mark}|{mark})", draw)
+    piece = _filled(
+        "({small} |{small} |at |de |du |dot |{LETTER} |{Word} |%# |{mark}|{mark})", draw
+    )
     return (piece * draw.randint(2, 20)).strip()
 
 

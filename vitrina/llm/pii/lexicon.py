@@ -33,7 +33,8 @@ OTHER_NAMES = """
     Manager March Microsoft Monday Museum National Network New News North Office Open Paris Park
     Party Policy Press Privacy Project Public Python Research Reserved Rights River Royal School
     Science Section Server Service Society Software Source South Spain States Studio Sunday System
-    Table Team Terms Times Union United University Version Visual War Web West Windows Word World York
+    Table Team Terms Times Union United University Version Visual War Web West Windows Word World
+    York
 """.split()
 
 # Function words of English, German, Spanish and French.
@@ -54,7 +55,7 @@ PLAIN_WORDS = """
     home house install item key know last letter line list lives look made make meet message method
     met model month morning name named need next night note number object office old open order page
     part password people phone place point price program read report result return ring road room
-    run said says secret see send sent set show side sign small start street string system table take
-    tell test text thanks time today token told try type use used user value visit way week work
-    write written wrote year yesterday
+    run said says secret see send sent set show side sign small start street string system table
+    take tell test text thanks time today token told try type use used user value visit way week
+    work write written wrote year yesterday
 """.split()

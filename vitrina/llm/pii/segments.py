@@ -1,7 +1,7 @@
 """The features of segments: any stretch of up to ``MAX_TOKENS`` tokens on one line.
 
-Some features belong to a segment's first token, to its last, or to each one in it, and so are shared
-by many segments. The others describe a segment as a whole.
+Some features belong to a segment's first token, to its last, or to each one in it, and so are
+shared by many segments. The others describe a segment as a whole.
 """
 
 from __future__ import annotations

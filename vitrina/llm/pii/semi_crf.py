@@ -95,7 +95,8 @@ class SemiCrf:
         """The entities in the best labelling of each text, in order."""
         tokens = Tokens(texts)
         found: list[list[Span]] = [[] for _ in texts]
-        for last, first, label, _ in self._best_of(self._promising(Features(tokens, self.vocabulary))):
+        segments = self._promising(Features(tokens, self.vocabulary))
+        for last, first, label, _ in self._best_of(segments):
             row = tokens.text_starts.searchsorted(tokens.starts[first], side="right") - 1
             bounds = np.array([tokens.starts[first], tokens.ends[last]]) - tokens.text_starts[row]
             found[row].append(Span(self.kinds[label - 1], *bounds.tolist()))
@@ -103,7 +104,8 @@ class SemiCrf:
 
     def token_scores(self, features: Features, ends: range) -> TokenScores:
         reach = range(ends.start - MAX_TOKENS + 1, ends.stop)
-        scores = TokenScores(*(_total(self.token_weights, each) for each in features.of_tokens(reach)))
+        roles = features.of_tokens(reach)
+        scores = TokenScores(*(_total(self.token_weights, slots) for slots in roles))
         # No token speaks for a segment just by being in it, or enough repeats would be an entity.
         np.minimum(scores.as_any, 0, out=scores.as_any)
         scores.as_any[features.tokens.outlines[reach.start : reach.stop] == BREAK] = IMPOSSIBLE
@@ -123,7 +125,8 @@ class SemiCrf:
         needed, inner = -self.transition_gains(), features.tokens.inner
         bar = needed - MAX_SPAN_SCORE - _ROUNDING
         for start in inner[::_WINDOW_TOKENS] if self.kinds else ():
-            shares = self.token_scores(features, range(start, min(start + _WINDOW_TOKENS, inner.stop)))
+            window = range(start, min(start + _WINDOW_TOKENS, inner.stop))
+            shares = self.token_scores(features, window)
             ends = np.unique(np.flatnonzero(shares.best() > bar) // len(bar))
             scores = shares.ending_at(ends)
             rows, backs = np.nonzero((scores > bar).any(axis=2))

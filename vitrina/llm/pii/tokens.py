@@ -32,7 +32,7 @@ class Tokens:
         points = np.frombuffer(joined, np.int32)
         self.text_starts = len(_GAP) + np.cumsum([0, *(len(text) + len(_GAP) for text in texts)])
         classes, lowered = (table[points] for table in _character_tables(int(points.max())))
-        continues = np.concatenate([[False], np.minimum(classes[1:], classes[:-1]) >= _LOWER, [False]])
+        continues = np.pad(np.minimum(classes[1:], classes[:-1]) >= _LOWER, 1)
         self.starts = np.flatnonzero((classes > 0) & ~continues[:-1])
         self.ends = np.flatnonzero((classes > 0) & ~continues[1:]) + 1
         self.hashes = run_hashes(lowered, self.starts, self.ends)
@@ -104,7 +104,7 @@ def _character_tables(highest: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_outline(first: int, rest: int) -> int:
-    """The outline of a token, from the class of its ``first`` character and those of the ``rest``."""
+    """A token's outline, from the class of its ``first`` character and those of the ``rest``."""
     if first == _NEWLINE:
         return BREAK
     if (first | rest) & _DIGIT:

@@ -28,13 +28,14 @@ _WEIGHT_STEP = 1 / 16
 
 
 def fit(examples: Iterable[Example], epochs: int = 4, learning_rate: float = 0.5) -> SemiCrf:
-    """Train by AdaGrad. Spans that are no segments, or overlap an earlier one, count as plain text."""
+    """Train by AdaGrad. A span that is no segment, or overlaps an earlier one, is ignored."""
     examples = sorted(examples, key=lambda example: len(example[0]))
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
     words, counts = np.unique(Tokens([text for text, _ in examples]).hashes, return_counts=True)
     token_weights, span_weights = np.zeros((2, 1 << SLOT_BITS, len(kinds)), np.float32)
     transitions = np.zeros((len(kinds) + 1,) * 2, np.float32)
-    model = SemiCrf(kinds, words[counts >= _MIN_WORD_COUNT], token_weights, span_weights, transitions)
+    vocabulary = words[counts >= _MIN_WORD_COUNT]
+    model = SemiCrf(kinds, vocabulary, token_weights, span_weights, transitions)
     lessons = [_Lesson(batch, model) for batch in _batches(examples)] if kinds else []
     random = np.random.default_rng(0)
 
@@ -105,7 +106,7 @@ class _Lesson:
         return [(slots, surplus)], np.zeros_like(model.transitions)
 
     def _surplus(self, scores: np.ndarray, model: SemiCrf) -> tuple[np.ndarray, np.ndarray]:
-        """Expected less observed counts of the segments that have these scores, and of transitions."""
+        """Expected less observed counts of the scored segments, and of transitions."""
         shape = (*self._is_token.shape, MAX_TOKENS, len(model.transitions))
         padded = np.full(shape, IMPOSSIBLE, np.float32)
         padded[:, :, 0, OUTSIDE] = 0

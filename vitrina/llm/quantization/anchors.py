@@ -162,7 +162,8 @@ def _anchored(places: np.ndarray, n_anchors: int) -> list[np.ndarray]:
     owners, reaches = np.zeros(len(places), np.intp), _distances(places, places[0])
     while len(anchors) < n_anchors and reaches.max() > 0:
         farthest = reaches.argmax()
-        exposed = np.flatnonzero(2 * reaches > _distances(places[anchors], places[farthest])[owners])
+        gaps = _distances(places[anchors], places[farthest])
+        exposed = np.flatnonzero(2 * reaches > gaps[owners])
         offers = _distances(places[exposed], places[farthest])
         is_closer = offers < reaches[exposed]
         owners[exposed[is_closer]], reaches[exposed[is_closer]] = len(anchors), offers[is_closer]

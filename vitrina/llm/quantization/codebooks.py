@@ -40,7 +40,12 @@ class Codebooks:
 
 
 def train_codebooks(
-    vectors: DataFrame, *, n_parts: int = 4, n_entries: int = 256, rounds: int = 4, scale: int = 1024
+    vectors: DataFrame,
+    *,
+    n_parts: int = 4,
+    n_entries: int = 256,
+    rounds: int = 4,
+    scale: int = 1024,
 ) -> Codebooks:
     """Run ``rounds`` of k-means on each of ``n_parts`` equal parts of every ``embedding``.
 

@@ -80,8 +80,8 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def grant_quotas(wanted: Mapping[Lane, int], room: Sequence[int]) -> dict[Lane, int]:
     """How many of the documents that want to go from one shard to another may do so.
 
-    Opposite wishes are swapped, and so are those that lead around a cycle of shards. Free seats, also
-    those that departures free, then go to the lanes in the order of ``wanted``.
+    Opposite wishes are swapped, and so are those that lead around a cycle of shards. Free seats,
+    also those that departures free, then go to the lanes in the order of ``wanted``.
     """
     room = list(room)
     granted = {lane: min(count, wanted.get(lane[::-1], 0)) for lane, count in wanted.items()}

@@ -110,7 +110,7 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def positions_in(ascending: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of many ``hashes`` are among a few ``ascending`` ones, and where among them they are."""
+    """Which of many ``hashes`` are among a few ``ascending`` ones, and where among them."""
     is_listed = np.zeros(1 << _SIEVE_BITS, dtype=bool)
     is_listed[ascending >> (64 - _SIEVE_BITS)] = True
     likely = np.flatnonzero(is_listed[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)])

@@ -66,8 +66,8 @@ def train_severity_model(
 ) -> SeverityModel:
     """Learn from ``labels``: a ``doc_id`` and a ``grade``, which is 0 for harmless texts.
 
-    At most ``max_rows`` labelled documents are used, chosen by hash. Of those, the fit takes as many
-    as have ``max_cells`` features together, at 12 bytes each. Where labels say only yes or no,
+    At most ``max_rows`` labelled documents are used, chosen by hash. Of those, the fit takes as
+    many as have ``max_cells`` features together, at 12 bytes each. Where labels say only yes or no,
     ``toxic_grades`` splits the toxic documents into that many equally large grades, by how densely
     they hold the terms typical of toxic ones.
 
@@ -136,7 +136,7 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
 
 
 class _Hits:
-    """The occurrences of some ``terms``. A feature is the root of a density, damped in short texts."""
+    """Where some ``terms`` occur. A feature is the root of a density, damped in short texts."""
 
     def __init__(self, texts: pa.Array, terms: np.ndarray):
         found, words, columns = Terms(texts), [], []
@@ -219,7 +219,9 @@ def _collected(
     schema = "sketch long, grade int, columns array<int>, values array<double>"
     described = save(map_batches(examples, describe, schema).withColumn("sample", F.lit(0)))
     if (described.agg(F.sum(F.size("columns"))).first()[0] or 0) > max_cells:
-        described = running(described, ["sample"], ["sketch", "grade"], used=(F.sum, "size(columns)"))
+        described = running(
+            described, ["sample"], ["sketch", "grade"], used=(F.sum, "size(columns)")
+        )
         described = described.where(f"coalesce(used, 0) + size(columns) <= {max_cells}")
     table = described.toArrow().sort_by([("sketch", "ascending"), ("grade", "ascending")])
     table = table.combine_chunks()

@@ -37,7 +37,7 @@ class Terms:
         self.rows = np.repeat(np.arange(len(texts)), self.n_words)
 
     def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The word's number and the hash of every occurrence of a term, one kind of term at a time."""
+        """The word's number and the hash of every occurrence of a term, kind by kind."""
         words, lengths = np.arange(len(self._starts)), self._ends - self._starts
         hashes = run_hashes(np.frombuffer(self._joined, np.uint8), self._starts, self._ends)
         yield words, hashes

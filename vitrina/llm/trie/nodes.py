@@ -76,7 +76,8 @@ def prefix_trie(
     shard = F.pmod(F.xxhash64("conv_id"), F.lit(n_visits // shard_rows + 1))
     tallies = map_tiles(weighed.withColumn("shard", shard), ["band", "shard"], _tally, _SHARD_NODES)
     nodes = tallies.groupBy("node").agg(
-        *(F.min(name).alias(name) for name in _LABELS), *(F.sum(name).alias(name) for name in _TOTALS)
+        *(F.min(name).alias(name) for name in _LABELS),
+        *(F.sum(name).alias(name) for name in _TOTALS),
     )
     return PrefixTrie(nodes, visits.where("NOT goes_on").select("node", "conv_id"))
 
