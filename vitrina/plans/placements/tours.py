@@ -42,7 +42,7 @@ _STOP_SCHEMA = ", ".join(f"{name} long" for name in _STOP)
 _RANKED = "ranked_placements"
 _WORK = [MUSEUM, "id_obra"]
 
-# A move brings about four rows into its task, and never more than sixteen.
+# A move brings about four rows into its task, and never much more than twenty.
 _ROWS_PER_MOVE = 4
 _MIN_WAVE_MOVES = 16
 _MAX_BLOCK_STOPS = 128
