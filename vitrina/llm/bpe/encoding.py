@@ -20,31 +20,34 @@ from vitrina.llm.bpe.chunks import Chunk, cut_points, stitch
 from vitrina.llm.bpe.vocabulary import ID_BYTES, Vocabulary, unpack
 from vitrina.llm.columns import boxed, unboxed
 from vitrina.llm.tasks import Columns, map_batches, map_columns, slices
-from vitrina.operators.skew import broadcast_if_few, lookup
+from vitrina.operators.reach import narrowed
+from vitrina.operators.skew import broadcast_if_few, lookup, stack
 from vitrina.sources.scratch import checkpoint, checkpoint_counting
 
 CHUNK_BYTES = 1024
 
 _DIGEST_BYTES = 16
-_TEXT_DIGEST = f"substring(unhex(sha2(content, 256)), 1, {_DIGEST_BYTES})"
+_CONTENT = "binary(make_valid_utf8(coalesce(row.text, '')))"
+_TEXT_DIGEST = f"substring(unhex(sha2({_CONTENT}, 256)), 1, {_DIGEST_BYTES})"
 # The short hash picks texts out of the corpus cheaply, and the digest then tells them apart.
 _TEXT = ["text_hash", "text_digest"]
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, *, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, vocabulary: Vocabulary, *, chunk_bytes: int = CHUNK_BYTES, decode: bool = False
 ) -> DataFrame:
     """``docs`` with the ``tokens`` of their ``text`` and their number, ``n_tokens``.
 
     Tokens are packed as little-endian unsigned 32-bit ids, and are exactly those that the
     tokenizers library gives for the whole text, however long. ``chunk_bytes``, the average size of
-    a chunk, changes only how much work is shared.
+    a chunk, changes only how much work is shared. ``decode`` adds the text that the tokens give
+    back, as ``decoded``.
 
     A null or empty text has no tokens. Repeated rows stay and get the same tokens, no rows give no
-    rows, and the two columns replace any of those names.
+    rows, and the new columns replace any of those names.
     """
-    content = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).cast("binary")
-    rows = boxed(docs, content=content).withColumn("text_hash", F.xxhash64("content"))
+    rows = boxed(docs, text_hash=F.xxhash64("text"))
+    vocabulary = vocabulary.kept_between_tasks(docs.sparkSession)
     repeats = checkpoint(_repeated_chunks(rows, chunk_bytes))
     hashes = broadcast_if_few(*checkpoint_counting(repeats.select("text_hash").distinct()))
 
@@ -53,17 +56,20 @@ def encode_documents(
     sharing = lookup(sharing, _encoded_once(repeats, sharing, vocabulary), _TEXT)
     alone = rows.join(hashes, "text_hash", "left_anti")
 
-    def stitched(contents: pa.Array, chunks: pa.Array) -> list[bytes]:
-        return [
+    def encode(contents: pa.Array, chunks: pa.Array) -> pa.Array:
+        stitched = (
             stitch(text, (Chunk(**chunk) for chunk in known or ()), vocabulary)
             for text, known in zip(contents.to_pylist(), chunks.to_pylist())
-        ]
+        )
+        tokens = pa.array(stitched, pa.binary())
+        texts = vocabulary.decode(tokens) if decode else pa.nulls(len(tokens), pa.string())
+        return pa.StructArray.from_arrays([tokens, texts], ["tokens", "decoded"])
 
-    encoded = alone.select("row", _tokens(F.col("content"), vocabulary)).union(
-        sharing.select("row", map_columns(stitched, "binary", "content", "chunks"))
-    )
-    n_tokens = F.expr(f"octet_length(tokens) DIV {ID_BYTES}")
-    return unboxed(encoded.withColumn("n_tokens", n_tokens), "tokens", "n_tokens")
+    schema = "struct<tokens: binary, decoded: string>"
+    result = map_columns(encode, schema, F.expr(_CONTENT), "chunks").alias("result")
+    encoded = stack([alone, sharing]).select("row", result).select("row", "result.*")
+    encoded = encoded.withColumn("n_tokens", F.expr(f"octet_length(tokens) DIV {ID_BYTES}"))
+    return unboxed(encoded, "tokens", "n_tokens", *(["decoded"] if decode else []))
 
 
 def decoded(tokens: Column, vocabulary: Vocabulary) -> Column:
@@ -97,7 +103,7 @@ def _repeated_chunks(rows: DataFrame, chunk_bytes: int) -> DataFrame:
             keys = (batch[name][run].take(owners) for name in _TEXT)
             yield *keys, cuts[:-1] - text_starts[owners], cuts[1:] - text_starts[owners], digests
 
-    texts = rows.selectExpr("content", "text_hash", f"{_TEXT_DIGEST} AS text_digest")
+    texts = rows.selectExpr(f"{_CONTENT} AS content", "text_hash", f"{_TEXT_DIGEST} AS text_digest")
     schema = "text_hash long, text_digest binary, start int, end int, chunk binary"
     places = checkpoint(map_batches(texts, cut, schema))
     place = F.struct("text_digest", "start")
@@ -110,7 +116,9 @@ def _encoded_once(repeats: DataFrame, texts: DataFrame, vocabulary: Vocabulary)
     """For each distinct text, its repeated ``chunks`` in order, with their tokens."""
     wanted = repeats.where("is_source").groupBy(*_TEXT)
     wanted = wanted.agg(F.collect_list(F.struct("start", "end", "chunk")).alias("places"))
-    sources = texts.select(*_TEXT, "content").dropDuplicates(_TEXT).join(wanted, _TEXT)
+    texts = narrowed(texts, repeats.where("is_source"), "text_hash")
+    sources = texts.selectExpr(*_TEXT, f"{_CONTENT} AS content").dropDuplicates(_TEXT)
+    sources = sources.join(wanted, _TEXT)
     piece = F.expr("substring(content, start + 1, end - start)")
     pieces = sources.select("content", F.inline("places")).select("chunk", piece.alias("piece"))
 
@@ -120,10 +128,3 @@ def _encoded_once(repeats: DataFrame, texts: DataFrame, vocabulary: Vocabulary)
     tokens = map_batches(pieces, encode, "chunk binary, tokens binary")
     by_text = lookup(repeats, tokens, ["chunk"], "inner").groupBy(*_TEXT)
     return by_text.agg(F.sort_array(F.collect_list(F.struct(*Chunk._fields))).alias("chunks"))
-
-
-def _tokens(content: Column, vocabulary: Vocabulary) -> Column:
-    def encode(contents: pa.Array) -> list[bytes]:
-        return list(map(vocabulary.encode, contents.to_pylist()))
-
-    return map_columns(encode, "binary", content).alias("tokens")

@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 import re
 import struct
-from functools import cached_property
-from itertools import filterfalse
+from copy import copy
+from itertools import filterfalse, pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -37,10 +40,18 @@ class Vocabulary:
             raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         self._definition = file.read_bytes()
+        self._memory = SimpleNamespace(value={})
         self._drops_spaces = not self._words.tokens_of([b" \t\n\v\f\r"])
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_drops_spaces": self._drops_spaces}
+        memory = self._memory if isinstance(self._memory, Broadcast) else SimpleNamespace(value={})
+        return {**vars(self), "_memory": memory}
+
+    def kept_between_tasks(self, spark: SparkSession) -> Vocabulary:
+        """A copy that each Python worker loads once, and whose memory of words outlasts a task."""
+        kept = copy(self)
+        kept._memory = spark.sparkContext.broadcast({})
+        return kept
 
     def encode(self, text: bytes) -> bytes:
         """The packed tokens of UTF-8 ``text``, with no special tokens added."""
@@ -53,31 +64,19 @@ class Vocabulary:
         return edge.start() if edge else end
 
     def decode(self, tokens: pa.Array) -> pa.Array:
-        """The text of each row of packed ``tokens``. Special tokens stay; unknown ids are skipped."""
-        ids = unpack(tokens)
-        if self._tokenizer.decoder is None and np.all(ids.values.to_numpy() < len(self._spellings)):
-            spelt = pa.LargeListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
+        """The text of each row of packed ``tokens``, with special ones and without unknown ids."""
+        ids, tokenizer, spellings = unpack(tokens), self._words.tokenizer, self._words.spellings
+        if tokenizer.decoder is None and np.all(ids.values.to_numpy() < len(spellings)):
+            spelt = pa.LargeListArray.from_arrays(ids.offsets, spellings.take(ids.values))
             return pc.binary_join(spelt, " ")
-        texts = (self._tokenizer.decode(each.as_py(), skip_special_tokens=False) for each in ids)
+        texts = (tokenizer.decode(each.as_py(), skip_special_tokens=False) for each in ids)
         return pa.array(texts, pa.string())
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
+    @property
     def _words(self) -> _WordTokens:
-        return _WordTokens(self._tokenizer)
-
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        ids = range(self._tokenizer.get_vocab_size())
-        return pa.array(map(self._tokenizer.id_to_token, ids), pa.string())
+        if not self._memory.value:
+            self._memory.value["words"] = _WordTokens(self._definition)
+        return self._memory.value["words"]
 
 
 def unpack(tokens: pa.Array) -> pa.LargeListArray:
@@ -90,8 +89,16 @@ def unpack(tokens: pa.Array) -> pa.LargeListArray:
 class _WordTokens:
     """Encodes each word once, for as long as a bounded memory lasts."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, definition: bytes):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        ids = range(self.tokenizer.get_vocab_size())
+        self.spellings = pa.array(map(self.tokenizer.id_to_token, ids), pa.string())
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self._ends_word = np.array(pc.ends_with(self.spellings, suffix)) if suffix else None
         self._known: dict[bytes, bytes] = {}
         self._n_bytes = 0
 
@@ -108,7 +115,20 @@ class _WordTokens:
 
     def _learn(self, words: list[bytes]) -> None:
         texts = list(map(bytes.decode, words))
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        tokens = [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
-        self._known.update(zip(words, tokens))
-        self._n_bytes += sum(map(len, words + tokens)) + _ENTRY_BYTES * len(words)
+        found = self._in_one_go(list(filter(str.isalpha, texts)))
+        others = list(filterfalse(found.__contains__, texts))
+        encodings = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found.update(zip(others, (struct.pack(f"<{len(each)}I", *each.ids) for each in encodings)))
+        self._known.update(zip(words, map(found.__getitem__, texts)))
+        self._n_bytes += sum(map(len, [*words, *found.values()])) + _ENTRY_BYTES * len(words)
+
+    def _in_one_go(self, words: list[str]) -> dict[str, bytes]:
+        """Encode ``words`` as one text, if each then has exactly one word-end token."""
+        if self._ends_word is None:
+            return {}
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        ends, tokens = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_BYTES, ids.tobytes()
+        if len(ends) != len(words):
+            return {}
+        return dict(zip(words, (tokens[a:b] for a, b in pairwise([0, *ends.tolist()]))))

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.bpe.encoding import decoded, encode_documents
+from vitrina.llm.bpe.encoding import encode_documents
 from vitrina.llm.bpe.vocabulary import Vocabulary
 from vitrina.llm.decontamination import find_contamination
 from vitrina.llm.digests import digest_of_ids
@@ -200,12 +200,12 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    vocabulary = Vocabulary()
-    return encode_documents(read_texts(spark, folder).select("doc_id", "text"), vocabulary).select(
+    docs = read_texts(spark, folder).select("doc_id", "text")
+    return encode_documents(docs, Vocabulary(), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("tokens"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
