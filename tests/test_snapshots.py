@@ -9,10 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import one_by_one
+from tests.support.row_rules import pending, stored
 from tests.support.tables import assert_same_rows, read_tables, records, write_table, write_tables
 from vitrina import jobs
 from vitrina.plans.database import compaction
 from vitrina.plans.database.changes import compare_table
+from vitrina.plans.events.rescheduling import RESCHEDULE_EVENTS
+from vitrina.plans.intake import run_jobs
+from vitrina.plans.staff.assignments import REGISTER_ASSIGNMENTS
+from vitrina.plans.staff.stints import APPEND_STINTS
+from vitrina.plans.structure.collections import INSERT_COLLECTIONS
 from vitrina.schema.tables import HISTORY_NOTES, TABLES
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.parts import year_of
@@ -72,6 +78,22 @@ def test_compaction_keeps_rows_and_verdicts_in_few_files_despite_a_stop(spark, g
     assert find_snapshot(spark, grown / "again").tables == find_snapshot(spark, output).tables
 
 
+def test_updates_give_the_same_tables_in_many_files_as_in_one(spark, folder_of, tmp_path):
+    """Only a few requests arrive, so most files stay, and bookings wait among rewritten events."""
+    updating = [APPEND_STINTS, INSERT_COLLECTIONS, REGISTER_ASSIGNMENTS, RESCHEDULE_EVENTS]
+    tables, names = read_tables(folder_of("messy-3")), [job.feed.name for job in updating]
+    few = {name: stored(tables, name) + pending(tables, name)[::4] for name in names}
+    whole, cut = write_tables(tmp_path / "whole", **tables | few), tmp_path / "cut 100% + más"
+    jobs.compact_snapshot(spark, whole, cut, ",".join(names), file_rows=6)
+
+    expected, _ = run_jobs(spark, updating, whole, f"{whole}/next", inbox=None)
+    found, results = run_jobs(spark, updating, cut, f"{cut}/next", inbox=None)
+    for name, result in zip(names, results):
+        assert_same_rows(records(found.read(name)), records(expected.read(name)))
+        n_files = len(Dataset(spark, cut).read(name).inputFiles())
+        assert 0 < len(result.written.tables[name].replaces) < n_files, name
+
+
 def test_keys_are_compared_as_multisets_with_nulls_equal(spark):
     def notes(*rows):
         dated = [(museum, date(2000, 1, 1), text) for museum, text in rows]

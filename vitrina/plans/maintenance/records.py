@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.rules import ACCEPTED, first_failure, sql_list, too_long
+from vitrina.operators.reach import narrowed
 from vitrina.operators.skew import lookup, matched
 from vitrina.operators.spans import covering_version, last_day
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
@@ -47,7 +48,7 @@ def check_maintenance_role(spark: SparkSession, source: Source) -> DataFrame:
     )
     stint = [*_POST, _STINT_START]
     records = lookup(db.stored(MAINTENANCE, *stint, *PLAN), roles, stint)
-    return lookup(records, _plans(db), PLAN).select(
+    return lookup(records, _plans(db.stored(PLACEMENTS)), PLAN).select(
         "id_historico_mant_re",
         "rol_empleado",
         "tipo_resposable",
@@ -55,14 +56,13 @@ def check_maintenance_role(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _plans(db: Dataset) -> DataFrame:
+def _plans(placements: DataFrame) -> DataFrame:
     """One row per plan: the first entry with its number, in the last placement with its key."""
     last_first = Window.partitionBy(*PLAN[:2]).orderBy(F.desc("seq"))
     first_entries = """filter(planes, (plan, i) ->
         array_position(planes.id_mantenimiento_obra, plan.id_mantenimiento_obra) = i + 1)"""
     return (
-        db.stored(PLACEMENTS)
-        .withColumn("nth", F.row_number().over(last_first))
+        placements.withColumn("nth", F.row_number().over(last_first))
         .where("nth = 1")
         .selectExpr(*PLAN[:2], f"inline({first_entries})")
         .selectExpr(*PLAN, "tipo_resposable", "true AS planned")
@@ -91,8 +91,11 @@ def _decide(db: Dataset, requests: DataFrame) -> Outcome:
         *_ROLE_RULES,
         ("required", "observaciones IS NULL"),
     )
+    requests = checkpoint(requests)
+    stints = narrowed(db.stored(STINTS), requests, *_POST)
+    plans = _plans(narrowed(db.stored(PLACEMENTS), requests, *PLACEMENTS.key))
     verdicts = checkpoint(
-        lookup(_with_stint(checkpoint(requests), db.stored(STINTS)), _plans(db), PLAN)
+        lookup(_with_stint(requests, stints), plans, PLAN)
         .withColumn("reject_code", code)
         .withColumn(_STINT_START, F.expr(f"if({ACCEPTED}, stint_start, NULL)"))
         .select(*MAINTENANCE.columns, "reject_code")

@@ -19,6 +19,7 @@ from vitrina.functions.rules import (
     too_long,
 )
 from vitrina.operators.constraints import flag_orphans
+from vitrina.operators.reach import narrowed
 from vitrina.operators.skew import lookup
 from vitrina.plans.intake import Job, Outcome, as_stored, run_job
 from vitrina.schema.domains import SPACE_TYPES, UNIT_LEVELS
@@ -123,7 +124,7 @@ def _decide(db: Dataset, requests: DataFrame, tree: _Tree) -> Outcome:
     A request that passes on those terms is one level below its parent, so a rejection has at most
     as many steps to travel as the tree has levels.
     """
-    stored = db.stored(STRUCTURE).where(tree.scope)
+    stored = narrowed(db.stored(STRUCTURE).where(tree.scope), requests, "id_museo")
     requests = requests.withColumn("id_jerarquia_museo", F.col("id_museo"))
     rules = (
         ("too_long", too_long(STRUCTURE)),
