@@ -73,7 +73,8 @@ def prefix_trie(
     if deepest >= band_depths:
         weighed = weighed.unionByName(_stubs(weighed))
 
-    shard = F.pmod(F.xxhash64("conv_id"), F.lit(n_visits // shard_rows + 1))
+    n_shards = max(n_visits // shard_rows + 1, turns.sparkSession.sparkContext.defaultParallelism)
+    shard = F.pmod(F.xxhash64("conv_id"), F.lit(n_shards))
     tallies = map_tiles(weighed.withColumn("shard", shard), ["band", "shard"], _tally, _SHARD_NODES)
     nodes = tallies.groupBy("node").agg(
         *(F.min(name).alias(name) for name in _LABELS),
