@@ -1,8 +1,9 @@
 """Narrowing a stored table to what a batch can reach, before anything is shuffled.
 
 The keys of a small batch become a filter that Parquet answers from its statistics, page indexes and
-Bloom filters. Those of a larger one become a Bloom filter of bounded size, which is broadcast. That
-lets a few other rows through, so an exact join must follow.
+Bloom filters. Those of a larger one become a few ranges, which Parquet answers likewise, and a
+Bloom filter of bounded size, which is broadcast. That lets a few other rows through, so an exact
+join must follow.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 MAX_LISTED_KEYS = 500
 
 # At most this many 64-bit words are broadcast. With ten million keys, they pass 1% of others.
 _FILTER_WORDS = 1 << 21
 _BIT_SHIFTS = (40, 46, 52, 58)
+# Ids are gathered in the smallest cells of 1, 16, 256, ... ids of which they fill about so many.
+_CELL_BITS, _FILLED_CELLS = range(0, 64, 4), 200
 
 
 def split_by_reach(
@@ -34,12 +38,25 @@ def split_by_reach(
         is_near = F.expr(is_one_of(column, list(dict.fromkeys(listed))))
         return stored.where(is_near), stored.where(~is_near)
 
-    hashed = f"xxhash64({', '.join([column, *more])})"
+    may_skip_files = stored.schema[column].dataType == LongType() and len(stored.inputFiles()) > 1
+    in_reach = in_ranges_of(keys, column) if may_skip_files else "true"
+    return split_by_bloom_filter(stored, keys, in_reach)
+
+
+def split_by_bloom_filter(
+    rows: DataFrame, keys: DataFrame, condition: str = "true"
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that meet a SQL ``condition`` and may be among ``keys``, and all the others.
+
+    ``keys`` has some of their columns, with the same types. None of the ``rows`` is shuffled, and
+    the broadcast is bounded however many keys there are.
+    """
+    hashed = f"xxhash64({', '.join(keys.columns)})"
     word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
     mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in _BIT_SHIFTS)
     words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    is_near = (word == F.col("_word")) & F.expr(f"_bits & ({mask}) = ({mask})")
-    near, far = (stored.join(F.broadcast(words), is_near, how) for how in ("semi", "anti"))
+    is_near = (word == F.col("_word")) & F.expr(f"_bits & ({mask}) = ({mask}) AND ({condition})")
+    near, far = (rows.join(F.broadcast(words), is_near, how) for how in ("semi", "anti"))
     return near, far
 
 
@@ -54,12 +71,37 @@ def without(stored: DataFrame, batch: DataFrame, row_id: str) -> DataFrame:
     return far.unionByName(near.join(batch.select(row_id), row_id, "left_anti"))
 
 
+def in_ranges_of(batch: DataFrame, column: str) -> str:
+    """A SQL condition of a few ranges that hold every id in a long ``column`` of ``batch``.
+
+    The ranges leave out the wide gaps between clusters of ids, and a stray id far from all others
+    does not widen them. Evenly spread ids give a single range. ``batch`` is read twice now.
+    """
+    cells = [f"shiftright({column}, {bits})" for bits in _CELL_BITS]
+    n_filled = batch.selectExpr(*(f"approx_count_distinct({each}, 0.2)" for each in cells)).first()
+    cell = next(each for each, n in zip(cells, n_filled) if n <= _FILLED_CELLS)
+    filled = batch.groupBy(F.expr(cell).alias("cell")).agg(F.min(column), F.max(column))
+    filled = filled.orderBy("cell").limit(MAX_LISTED_KEYS + 1).collect()
+    if len(filled) > MAX_LISTED_KEYS:
+        return "true"
+    bounds = {number: (low, high) for number, low, high in filled if number is not None}
+    lows = (low for number, (low, _) in bounds.items() if number - 1 not in bounds)
+    highs = (high for number, (_, high) in bounds.items() if number + 1 not in bounds)
+    ranges = [f"{column} >= {low}L AND {column} <= {high}L" for low, high in zip(lows, highs)]
+    return _either(ranges + [f"{column} IS NULL"] * (len(filled) - len(bounds)))
+
+
 def is_one_of(column: str, values: Sequence[int | str | None]) -> str:
-    """A balanced tree of equalities, since Parquet uses only the range of an IN list."""
-    if len(values) < 2:
-        return f"{column} <=> {_literal(values[0])}" if values else "false"
-    half = len(values) // 2
-    return f"({is_one_of(column, values[:half])} OR {is_one_of(column, values[half:])})"
+    """Equalities joined by OR, since Parquet uses only the range of an IN list."""
+    return _either([f"{column} <=> {_literal(value)}" for value in values])
+
+
+def _either(conditions: Sequence[str]) -> str:
+    """A balanced tree, which stays shallow enough for Spark to parse."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({_either(conditions[:half])} OR {_either(conditions[half:])})"
 
 
 def _literal(value: int | str | None) -> str:
