@@ -61,7 +61,7 @@ def rows_scanned(collected):
 def work_done(spark):
     """The rows that the block's Spark jobs ``read`` from files, ``shuffled`` and ``wrote``.
 
-    They are summed from an event log that covers just the block.
+    They are summed from an event log that covers just the block, and so are ``shuffled_bytes``.
     """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
     plain = jvm.SparkConf(False).set("spark.eventLog.compress", "false")
@@ -83,7 +83,9 @@ def work_done(spark):
             tasks = [json.loads(line) for line in events if "SparkListenerTaskEnd" in line[:40]]
     tasks = [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
     work.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
-    work.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    shuffles = [task["Shuffle Write Metrics"] for task in tasks]
+    work.shuffled = sum(shuffle["Shuffle Records Written"] for shuffle in shuffles)
+    work.shuffled_bytes = sum(shuffle["Shuffle Bytes Written"] for shuffle in shuffles)
     work.wrote = sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
 

@@ -13,8 +13,8 @@ from tests.support.tables import (
     write_table,
 )
 from vitrina import jobs
-from vitrina.operators.reach import split_by_reach, without
-from vitrina.schema.tables import ALL_TABLES, PLACEMENTS, STINTS
+from vitrina.operators.reach import in_ranges_of, split_by_reach, without
+from vitrina.schema.tables import ALL_TABLES, EMPLOYEES, PLACEMENTS, ROOM_LINKS, STINTS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.parts import FILE_ROWS
 
@@ -63,6 +63,9 @@ LARGE_TABLES = {
         **{"orden_recomendado": f"id DIV {N_MUSEUMS} + 1", **dict.fromkeys(PLACES, HOME)},
         **EARLIER_AND_LATER,
     },
+    ROOM_LINKS.name: {
+        **dict.fromkeys(ROOM_LINKS.key, HOME), "seq": "id", "id_sala": "id", "orden_recorrido": "1"
+    },
 }
 
 
@@ -152,6 +155,57 @@ def test_a_move_rewrites_only_the_files_of_two_museums(session, large, tmp_path)
     assert after.count() == N_ROWS + 1
 
 
+def test_a_large_batch_skips_the_files_between_its_clusters(session, large, tmp_path):
+    employees = [*range(400), *range(49_000, 49_400)]
+    post = {"id_museo": 1, "id_estructura_org": 1, "rol_empleado": "curador"}
+    stints = [
+        {**post, "id_empleado": each, "fecha_inicio": NEW_DAY} for each in [*employees, None, 2**62]
+    ]
+    inbox = inbox_with(tmp_path / "in", STINTS.name, stints)
+    with work_done(session) as work:
+        merged = jobs.append_stints(session, large, tmp_path, inbox)
+    assert work.read < N_ROWS / 2
+    ended = merged.where(F.col("fecha_fin") == NEW_DAY).collect()
+    assert sorted(row.id_empleado for row in ended) == employees
+
+
+def test_later_link_changes_rewrite_only_their_rooms_files(session, large, tmp_path):
+    def request(operation, room, position=None, **others):
+        link = {**dict.fromkeys(ROOM_LINKS.key, room % N_MUSEUMS), "id_sala": room, **others}
+        return {**link, "operacion": operation, "orden_recorrido": position}
+
+    borrowed = dict.fromkeys(["id_museo_coleccion", "id_estructura_org", "id_coleccion"], 9)
+    requests = [request("alta", 7, 2, **borrowed), request("cambio", 8, 5), request("baja", 70_000)]
+    inbox = inbox_with(tmp_path / "in", ROOM_LINKS.name, [*requests, request("alta", 40_000, 3)])
+    jobs.merge_room_collections(session, large, tmp_path / "first")
+    with work_done(session) as work:
+        jobs.merge_room_collections(session, tmp_path / "first", tmp_path / "next", inbox)
+    assert max(work.read, work.shuffled) < SMALL_PART and work.wrote < 2.1 * ROWS_PER_FILE
+
+    before, after = (Dataset(session, tmp_path / run).read("col_sal") for run in ("first", "next"))
+    shown = ["id_sala", "id_coleccion", "orden_recorrido"]
+    assert sorted(after.exceptAll(before).select(*shown).collect()) == [(7, 9, 2), (8, 8, 5)]
+    assert sorted(before.exceptAll(after).select(*shown).collect()) == [(8, 8, 1), (70_000, 0, 1)]
+
+
+def test_a_purge_rewrites_only_the_files_of_those_who_go(session, large, tmp_path):
+    leavers = [60_000, 60_001, 90_000]
+    post = {"id_museo": 1, "id_estructura_org": 1, "rol_empleado": "curador"}
+    years = {"fecha_inicio": date(2000, 1, 1), "fecha_fin": date(2001, 1, 1)}
+    stints = [{**post, **years, "id_empleado": each} for each in leavers]
+    inbox = inbox_with(tmp_path / "in", STINTS.name, stints)
+    jobs.append_stints(session, large, tmp_path / "employed", inbox)
+    with work_done(session) as work:
+        report = jobs.purge_former_staff(session, tmp_path / "employed", tmp_path / "purged")
+    assert work.wrote - report.count() < 2.1 * ROWS_PER_FILE
+
+    before, after = Dataset(session, large), Dataset(session, tmp_path / "purged")
+    gone = before.read(EMPLOYEES.name).exceptAll(after.read(EMPLOYEES.name)).collect()
+    assert sorted(row.id_empleado_prof for row in gone) == leavers
+    assert after.read(EMPLOYEES.name).count() == N_ROWS - len(leavers)
+    assert after.read(STINTS.name).agg(F.count("*"), F.max("seq")).first() == (N_ROWS, N_ROWS - 1)
+
+
 @pytest.mark.parametrize("n_requests", [10, 2000])
 def test_the_shuffle_for_duplicate_titles_grows_with_the_batch(
     session, large, tmp_path, n_requests
@@ -204,3 +258,19 @@ def test_narrowing_loses_no_row_and_lets_few_others_through(spark, n_keys):
     assert wanted <= near and len(near) <= n_keys + 50
     assert len(near) + len(far) == len(near | far) == 50_001
     assert without(stored.dropna(), batch, "key").count() == 50_000 - len(wanted - {None})
+
+
+@pytest.mark.parametrize(
+    ("ids", "n_ranges"),
+    [
+        ([], 0),
+        ([None], 0),
+        (range(0, 50_000, 7), 1),
+        ([*range(-700, 700), *range(30_000, 31_000), -(2**63), 2**63 - 1, None], 4),
+    ],
+)
+def test_ranges_hold_every_id_and_leave_out_wide_gaps(spark, ids, n_ranges):
+    batch = spark.createDataFrame([(each,) for each in ids], "id long")
+    condition = in_ranges_of(batch, "id")
+    assert batch.where(condition).count() == len(ids) and condition.count(">=") == n_ranges
+    assert spark.range(50_000, 60_000).where(condition).isEmpty()

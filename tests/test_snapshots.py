@@ -19,9 +19,10 @@ from vitrina.plans.intake import run_jobs
 from vitrina.plans.staff.assignments import REGISTER_ASSIGNMENTS
 from vitrina.plans.staff.stints import APPEND_STINTS
 from vitrina.plans.structure.collections import INSERT_COLLECTIONS
-from vitrina.schema.tables import HISTORY_NOTES, TABLES
+from vitrina.schema.relational import COLLECTION_ROOMS
+from vitrina.schema.tables import EMPLOYEES, HISTORY_NOTES, ROOM_LINKS, STINTS, TABLES
 from vitrina.sources.dataset import Dataset
-from vitrina.sources.parts import year_of
+from vitrina.sources.parts import FILE_ROWS, year_of
 from vitrina.sources.snapshot import find_snapshot, publish
 
 
@@ -94,6 +95,82 @@ def test_updates_give_the_same_tables_in_many_files_as_in_one(spark, folder_of,
         assert 0 < len(result.written.tables[name].replaces) < n_files, name
 
 
+@pytest.fixture(scope="module")
+def small_files(spark):
+    """A session that writes files of four rows."""
+    session = spark.newSession()
+    session.conf.set(FILE_ROWS, 4)
+    return session
+
+
+def test_links_merged_file_by_file_equal_those_merged_at_once(small_files, folder_of, tmp_path):
+    tables, name = read_tables(folder_of("messy-3")), ROOM_LINKS.name
+    requests = pending(tables, name)
+    early = stored(tables, name) + requests[: len(requests) // 2]
+    source = write_tables(tmp_path / "source", **tables | {name: early})
+    write_table(tmp_path / "inbox" / f"{name}.parquet", name, requests)
+    jobs.merge_room_collections(small_files, source, tmp_path / "first")
+
+    # A link without most of its key gets in between the runs, in a file of its own.
+    db = Dataset(small_files, tmp_path / "first")
+    stray = small_files.createDataFrame([{"id_sala": -7}], COLLECTION_ROOMS.schema).coalesce(1)
+    carried = [(each, db.parts(each)) for each in db.names]
+    publish(small_files, tmp_path / "spoilt", lambda: {"col_sal": stray}, carried=carried)
+
+    output, inbox = tmp_path / "second", tmp_path / "inbox"
+    found = jobs.merge_room_collections(small_files, tmp_path / "spoilt", output, inbox)
+    expected = list(one_by_one.merge_room_collections(tables))
+    assert_same_rows(records(found), expected)
+    assert len(rows_in(small_files, output, "col_sal")) == sum(row["linked"] for row in expected)
+    incomplete = rows_in(small_files, output, "quarantine_col_sal")
+    assert [row["id_sala"] for row in incomplete].count(-7) == 1
+
+
+def test_repeated_purges_keep_degree_ids_and_list_no_file_about_the_deleted(small_files, tmp_path):
+    def person(number, who, is_pending):
+        # The people are made up. Each text of theirs spells out who they are.
+        degree = f'{{"titulo": "who-{who}-", "ano": "1999-1-1", "especialidad": "Óleo"}}'
+        names = ["primer_nombre", "primer_apellido", "segundo_apellido"]
+        return {
+            **dict.fromkeys(names, f"who-{who}-"),
+            **{"id_empleado_prof": number, "doc_identidad": who, "pendiente": is_pending},
+            **{"fecha_nacimiento": date(1970, 1, 1), "idiomas": [3], "formaciones": f"[{degree}]"},
+        }
+
+    left_in = {2: 2005, 7: 2015, 21: 2015}
+    stints = [
+        {"seq": who, "id_empleado": who, "fecha_fin": date(year, 1, 1), "pendiente": False}
+        for who, year in left_in.items()
+    ]
+    delivered = {
+        "early": [person(n, n, False) for n in range(1, 11)],
+        "late": [person(n, n, False) for n in range(11, 21)],
+        "hires": [person(21, 21, True), person(22, 22, True)],
+        "refused": [person(23, 7, True)],
+    }
+    source = tmp_path / "source"
+    for name in TABLES.keys() - {EMPLOYEES.name}:
+        write_table(source / f"{name}.parquet", name, stints if name == STINTS.name else [])
+    for file, rows in delivered.items():
+        write_table(source / f"{EMPLOYEES.name}.parquet" / f"{file}.parquet", EMPLOYEES.name, rows)
+    jobs.register_employees(small_files, source, tmp_path / "hired")
+    jobs.purge_former_staff(small_files, tmp_path / "hired", tmp_path / "once", date(2010, 1, 1))
+    jobs.purge_former_staff(small_files, tmp_path / "once", tmp_path / "twice")
+
+    db = Dataset(small_files, tmp_path / "twice")
+    staying = [n for n in range(1, 23) if n not in left_in]
+    for name in (EMPLOYEES.name, "emp_idi"):
+        assert sorted(row.id_empleado_prof for row in db.read(name).collect()) == staying
+    degrees = db.read("formacion_profesional").select("id_empleado_prof", "id_formacion")
+    assert sorted(degrees.collect()) == [(n, n) for n in staying]
+    assert len(db.parts("formacion_profesional").replaces) == 2
+    assert [Path(path).stem for path in db.parts(EMPLOYEES.name).delivered] == ["late"]
+
+    listed = (path.removeprefix("file:") for name in db.names for path in db.parts(name).paths)
+    content = str([pq.read_table(path).to_pylist() for path in listed])
+    assert [n for n in range(1, 24) if f"who-{n}-" in content] == staying
+
+
 def test_keys_are_compared_as_multisets_with_nulls_equal(spark):
     def notes(*rows):
         dated = [(museum, date(2000, 1, 1), text) for museum, text in rows]

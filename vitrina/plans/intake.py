@@ -27,7 +27,7 @@ class Outcome:
     """A job's checkpointed requests with their ``reject_code``, and the rows that it writes."""
 
     verdicts: DataFrame
-    tables: Tables
+    tables: Mapping[str, DataFrame | Revision]
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Job:
     """A feed of requests and the function that decides them.
 
     ``scope`` tells the job's own requests from others in the same table. What it writes is
-    appended, except to the tables that it ``rewrites`` whole. If it ``updates`` some columns of its
+    appended, or for a revision put in the place of some files. If it ``updates`` columns of its
     feed, its rows of that table replace the stored ones with their ids. A job that ``follows``
     another is also given the requests that this one accepted, or None if it did not run.
     """
@@ -44,7 +44,6 @@ class Job:
     feed: Table
     decide: Callable[..., Outcome]
     scope: str = EVERY_ROW
-    rewrites: tuple[str, ...] = ()
     updates: tuple[str, ...] = ()
     follows: str | None = None
     parameters: Mapping[str, str] = field(default_factory=dict)
@@ -173,14 +172,11 @@ def _outlasting(db: Dataset, name: str, runs: Sequence[tuple[Job, Snapshot]]) ->
     has_grown = any(name in written.tables for _, written in runs)
     parts = db.measured_parts(name) if has_grown else db.parts(name)
     for job, written in runs:
-        if name in job.rewrites:
-            parts = parts.without(EVERY_ROW)
         if name == job.feed.name:
             parts = parts.without(job.is_request)
-        if name == job.feed.name and job.updates:
-            replaced = written.tables[name].replaces
+        if name in written.tables and (replaced := written.tables[name].replaces):
             # Those files stay listed only for the sake of another job's requests.
-            gone = EVERY_ROW if job.scope == EVERY_ROW else IS_STORED
+            gone = IS_STORED if name == job.feed.name and job.scope != EVERY_ROW else EVERY_ROW
             parts = parts.naming(db.spark, replaced).without(gone, replaced)
     return parts
 

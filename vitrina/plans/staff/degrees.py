@@ -81,10 +81,10 @@ def stored_degrees(db: Dataset) -> DataFrame:
     inside delivered employees count from 1, in employee and list order.
     """
     if not db.has(DEGREES.name):
-        return _counted_from_one(db.stored(EMPLOYEES))
+        return delivered_degrees(db.stored(EMPLOYEES))
     numbered = db.read(DEGREES.name)
     others = db.stored(EMPLOYEES).join(numbered, _OWNER, "left_anti")
-    return numbered.unionByName(_counted_from_one(others))
+    return numbered.unionByName(delivered_degrees(others))
 
 
 def last_degree_id(db: Dataset) -> int:
@@ -93,7 +93,8 @@ def last_degree_id(db: Dataset) -> int:
     return drawn or degree_entries(db.stored(EMPLOYEES)).count()
 
 
-def _counted_from_one(employees: DataFrame) -> DataFrame:
+def delivered_degrees(employees: DataFrame) -> DataFrame:
+    """A row for each entry of ``employees``, with ids from 1 in employee and list order."""
     entries = degree_entries(employees).select(_OWNER, "entry_no", *_ENTRY.columns)
     return with_serial(entries, [_OWNER, "entry_no"], "id_formacion").select(*DEGREES.columns)
 

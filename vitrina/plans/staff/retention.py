@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.defaults import INTAKE_DATE
 from vitrina.functions.rules import first_failure
+from vitrina.operators.reach import narrowed
 from vitrina.operators.skew import lookup, matched, stack, unmatched
-from vitrina.plans.staff.degrees import stored_degrees
+from vitrina.plans.staff.degrees import delivered_degrees
 from vitrina.plans.staff.employees import employee_intake
 from vitrina.plans.staff.stints import APPEND_STINTS
 from vitrina.plans.views import language_links
@@ -19,11 +21,16 @@ from vitrina.schema.relational import DEGREES
 from vitrina.schema.spec import Table
 from vitrina.schema.tables import EMPLOYEES, MAINTENANCE, PLACEMENTS, STINTS
 from vitrina.sources.dataset import Dataset
+from vitrina.sources.parallel import map_concurrently
+from vitrina.sources.parts import Parts
+from vitrina.sources.revisions import files_holding
 from vitrina.sources.scratch import checkpoint, output_folder
-from vitrina.sources.snapshot import Tables, publish
+from vitrina.sources.snapshot import Revision, publish
 
 _ID = "id_empleado_prof"
 _REPORT = "purge_report"
+# The tables of an employee's children, with the function that takes them out of employees' rows.
+_CHILDREN = {"emp_idi": language_links, DEGREES.name: delivered_degrees}
 # The logs that hold people's details, with the column that names the person and the request's id.
 _LOGS = {
     log: (person, job.feed.row_id)
@@ -43,15 +50,18 @@ def purge_former_staff(
     They go with their stints, languages and degrees, unless a placement or maintenance record still
     refers to one of those stints. Returns every stored employee's outcome, with their stints and
     the references to them. The logs keep only the id and verdict of a deleted person's requests, so
-    that these are not decided again. ``source`` is left as it is.
+    that these are not decided again.
+
+    Only the files that hold something about a deleted person are written anew, those with decided
+    requests included, so no file of the new snapshot has their details. ``source`` is left as it
+    is, and the manifest names the replaced files for whoever is to remove them.
     """
     db = Dataset(spark, source, verify=True)
-    rewritten = {EMPLOYEES.name, STINTS.name, DEGREES.name, "emp_idi", _REPORT, *_LOGS}
     snapshot = publish(
         spark,
         output_folder(spark, output, "purge_former_staff"),
         lambda: _purged(db, checkpoint(_outcomes(db, cutoff))),
-        carried=[(name, db.parts(name)) for name in db.names if name not in rewritten],
+        carried=[(name, db.parts(name)) for name in db.names if name != _REPORT],
         parameters={"source": db.folder, "cutoff": cutoff.isoformat()},
         layouts=LAYOUTS,
     )
@@ -88,24 +98,53 @@ def _references(db: Dataset, table: Table, name: str) -> DataFrame:
     return matched(counts, db.stored(STINTS), STINTS.key).select("id_empleado", name)
 
 
-def _purged(db: Dataset, report: DataFrame) -> Tables:
-    deleted = report.where("outcome = 'deleted'")
-    employees = unmatched(db.read(EMPLOYEES.name), deleted, [_ID])
-    their_stints = deleted.selectExpr(f"{_ID} AS id_empleado", "false AS pendiente")
-    staying = employees.where("NOT pendiente")
-    people = matched(db.stored(EMPLOYEES), deleted, [_ID]).withColumnRenamed(_ID, "id_empleado")
-    return {
-        _REPORT: report,
-        EMPLOYEES.name: employees,
-        STINTS.name: unmatched(db.read(STINTS.name), their_stints, ["id_empleado", "pendiente"]),
-        "emp_idi": language_links(staying),
-        DEGREES.name: unmatched(stored_degrees(db), deleted, [_ID]),
-        **{log: _blanked(db.read(log), people, *_LOGS[log]) for log in _LOGS if log in db.names},
+def _purged(db: Dataset, report: DataFrame) -> dict[str, DataFrame | Revision]:
+    deleted = report.where("outcome = 'deleted'").select(_ID)
+    people = matched(narrowed(db.stored(EMPLOYEES), deleted, _ID), deleted, [_ID])
+    people = checkpoint(people.selectExpr(_ID, f"{_ID} AS id_empleado", "doc_identidad"))
+    erasers = {
+        EMPLOYEES.name: _employees_without,
+        STINTS.name: _stints_without,
+        **{name: partial(_children_without, name) for name in _CHILDREN},
+        **{name: partial(_log_without, name) for name in filter(db.has, _LOGS)},
     }
+    revisions = map_concurrently(db.spark, lambda erase: erase(db, people), erasers.values())
+    return {_REPORT: report, **dict(zip(erasers, revisions))}
+
+
+def _files_about(db: Dataset, name: str, people: DataFrame, *columns: str) -> Parts:
+    """The files of a table that name one of the ``people`` in any of the ``columns``."""
+    return files_holding(db.spark, db.parts(name), *map(people.select, columns))
+
+
+def _employees_without(db: Dataset, people: DataFrame) -> Revision:
+    # A refused request has a person's document under another id, and its file keeps it.
+    touched = _files_about(db, EMPLOYEES.name, people, _ID, "doc_identidad")
+    return Revision(unmatched(touched.read(db.spark), people, [_ID]), touched.paths)
+
+
+def _stints_without(db: Dataset, people: DataFrame) -> Revision:
+    touched = _files_about(db, STINTS.name, people, "id_empleado")
+    theirs = people.selectExpr("id_empleado", "false AS pendiente")
+    return Revision(unmatched(touched.read(db.spark), theirs, theirs.columns), touched.paths)
+
+
+def _children_without(name: str, db: Dataset, people: DataFrame) -> Revision:
+    """Children that so far lay only inside their employee are written too, to settle their ids."""
+    employees, unfold = db.stored(EMPLOYEES), _CHILDREN[name]
+    if not db.has(name):
+        return Revision(unmatched(unfold(employees), people, [_ID]))
+    touched = _files_about(db, name, people, _ID)
+    unwritten = unfold(unmatched(employees, db.read(name), [_ID]))
+    rows = touched.read(db.spark).unionByName(unwritten)
+    return Revision(unmatched(rows, people, [_ID]), touched.paths)
 
 
-def _blanked(log: DataFrame, people: DataFrame, person: str, row_id: str) -> DataFrame:
+def _log_without(name: str, db: Dataset, people: DataFrame) -> Revision:
+    person, row_id = _LOGS[name]
+    touched = _files_about(db, name, people, person)
+    log = touched.read(db.spark)
     marked = lookup(log, people.selectExpr(person, "true AS is_deleted").distinct(), [person])
-    details = (name for name in log.columns if name not in (row_id, "reject_code"))
-    kept = {name: F.when(F.col("is_deleted").isNull(), F.col(name)) for name in details}
-    return marked.withColumns(kept).drop("is_deleted")
+    details = (column for column in log.columns if column not in (row_id, "reject_code"))
+    kept = {column: F.when(F.col("is_deleted").isNull(), F.col(column)) for column in details}
+    return Revision(marked.withColumns(kept).drop("is_deleted"), touched.paths)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.rules import ACCEPTED, REJECTED, any_of, first_failure, off_domain
+from vitrina.functions.rules import ACCEPTED, any_of, first_failure, off_domain
 from vitrina.operators.constraints import flag_orphans
 from vitrina.operators.history import BEFORE_ALL
+from vitrina.operators.reach import narrowed
 from vitrina.operators.running import running
 from vitrina.operators.skew import lookup, stack
 from vitrina.plans.intake import Job, Outcome, run_jobs
@@ -15,9 +16,12 @@ from vitrina.plans.views import ROOM, on_show, room_links
 from vitrina.schema.relational import COLLECTION_ROOMS
 from vitrina.schema.tables import COLLECTIONS, ROOM_LINKS, ROOMS
 from vitrina.sources.dataset import Dataset, Source
+from vitrina.sources.revisions import files_holding
 from vitrina.sources.scratch import checkpoint, output_folder
+from vitrina.sources.snapshot import Revision
 
 _LINK = list(ROOM_LINKS.key)
+_ROOM_FIRST = list(dict.fromkeys(["id_sala", *_LINK]))
 _POSITION = "orden_recorrido"
 _LACKS_KEY = any_of(f"{name} IS NULL" for name in _LINK)
 
@@ -27,8 +31,9 @@ def merge_room_collections(
 ) -> DataFrame:
     """Add (``alta``), reposition (``cambio``) and remove (``baja``) links, in ``seq`` order.
 
-    The snapshot's ``col_sal`` then holds every link. Returns each link that exists or was ever
-    asked about: whether it is ``linked`` now, its position, and how its requests fared.
+    The snapshot's ``col_sal`` then holds every link, and later runs rewrite only those of its files
+    in which a link changes. Returns each link that exists or was ever asked about: whether it is
+    ``linked`` now, its position, and how its requests fared.
     """
     job = MERGE_ROOM_COLLECTIONS
     snapshot, _ = run_jobs(spark, [job], source, output_folder(spark, output, job.name), inbox)
@@ -104,19 +109,29 @@ def _judge(db: Dataset, requests: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _decide(db: Dataset, requests: DataFrame) -> Outcome:
-    stored = room_links(db).withColumn("reject_code", first_failure(("required", _LACKS_KEY)))
+    stored, name = room_links(db), COLLECTION_ROOMS.name
+    complete = stored.dropna(subset=_LINK)
+    if db.has(name):
+        complete = narrowed(complete, requests, *_ROOM_FIRST)
     newest = F.max_by(_POSITION, F.coalesce("seq", F.lit(BEFORE_ALL))).alias(_POSITION)
-    start = checkpoint(stored.where(ACCEPTED).groupBy(*_LINK).agg(newest))
+    start = checkpoint(complete.groupBy(*_LINK).agg(newest))
     verdicts = checkpoint(_judge(db, requests, start))
-    steps = stack([start, verdicts.where(ACCEPTED)]).groupBy(*_LINK)
+
+    applied, replaced = verdicts.where(ACCEPTED), ()
+    if db.has(name):
+        changed = applied.select(*_ROOM_FIRST)
+        touched = files_holding(db.spark, db.parts(name), changed, or_where=_LACKS_KEY)
+        start, replaced = touched.read(db.spark).dropna(subset=_LINK), touched.paths
+    links = Revision(_after(start, applied), replaced)
+    incomplete = stored.where(_LACKS_KEY).withColumn("reject_code", F.lit("required"))
+    return Outcome(verdicts, {name: links, f"quarantine_{name}": incomplete})
+
+
+def _after(links: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``links`` as the ``applied`` requests leave them, and those that the requests add."""
+    steps = stack([links, applied]).groupBy(*_LINK)
     ends = steps.agg(F.max(F.struct("seq", "operacion", _POSITION)).alias("last"))
-    links = ends.where("last.operacion IS DISTINCT FROM 'baja'").select(*_LINK, f"last.{_POSITION}")
-    incomplete_links = f"quarantine_{COLLECTION_ROOMS.name}"
-    return Outcome(
-        verdicts, {COLLECTION_ROOMS.name: links, incomplete_links: stored.where(REJECTED)}
-    )
+    return ends.where("last.operacion IS DISTINCT FROM 'baja'").select(*_LINK, f"last.{_POSITION}")
 
 
-MERGE_ROOM_COLLECTIONS = Job(
-    "merge_room_collections", ROOM_LINKS, _decide, rewrites=(COLLECTION_ROOMS.name,)
-)
+MERGE_ROOM_COLLECTIONS = Job("merge_room_collections", ROOM_LINKS, _decide)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from vitrina.schema import tables
-from vitrina.schema.relational import DEGREES
+from vitrina.schema.relational import COLLECTION_ROOMS, DEGREES
 
 # All pairs of ``id_artista`` and ``id_obra``. Parquet cannot search the list inside a work's row.
 ARTIST_INDEX = "artist_index"
@@ -53,6 +53,8 @@ LAYOUTS = {
     tables.ROOMS.name: Layout(tables.ROOMS.key),
     tables.COLLECTIONS.name: Layout(("id_museo", "id_coleccion")),
     tables.ASSIGNMENTS.name: Layout((tables.WORKER_ID, "seq")),
+    COLLECTION_ROOMS.name: Layout(("id_sala", "id_museo_sala", "id_coleccion")),
+    "emp_idi": Layout(("id_empleado_prof", "id_idioma")),
     DEGREES.name: Layout(DEGREES.key, serial="id_formacion"),
     ARTIST_INDEX: Layout(("id_artista", "id_obra")),
 }

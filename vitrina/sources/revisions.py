@@ -1,14 +1,14 @@
-"""Updating stored rows by writing anew only the files in which one of them changes."""
+"""Updating and deleting rows by writing anew only the files in which one of them changes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.reach import narrowed
-from vitrina.operators.skew import unmatched
+from vitrina.operators.skew import matched, stack, unmatched
 from vitrina.schema.layouts import LAYOUTS
 from vitrina.schema.spec import Table
 from vitrina.sources.parts import Parts, as_path
@@ -17,6 +17,8 @@ from vitrina.sources.snapshot import Revision
 
 IS_STORED = "NOT pendiente"
 
+_FILE = "_metadata.file_path AS file"
+
 
 def revise(parts: Parts, table: Table, rows: DataFrame, changing: Sequence[str]) -> Revision:
     """What to write so that ``table`` holds ``rows``: new ones, and versions of stored ones.
@@ -25,7 +27,7 @@ def revise(parts: Parts, table: Table, rows: DataFrame, changing: Sequence[str])
     that does not differ costs nothing, so a job may hand in every row that it looked at.
     """
     spark, row_id, rows = rows.sparkSession, table.row_id, checkpoint(rows)
-    stored = parts.read(spark, "_metadata.file_path AS file").where(IS_STORED)
+    stored = parts.read(spark, _FILE).where(IS_STORED)
     touched = stored.inputFiles()
     if len(touched) > 1:
         owner = LAYOUTS[table.name].order[0]
@@ -37,9 +39,32 @@ def revise(parts: Parts, table: Table, rows: DataFrame, changing: Sequence[str])
         touched = [row.file for row in changed.collect()]
         rows = rows.join(unmatched(traced, changed, ["file"]), row_id, "left_anti")
 
-    touched = set(map(as_path, touched))
-    replaced = parts.naming(spark, touched).only(touched.__contains__)
-    if unlisted := touched.difference(replaced.paths):
-        raise FileNotFoundError(f"{min(unlisted)} holds rows of {table.name} but is no part of it")
+    replaced = _only_files(spark, parts, touched)
     neighbours = replaced.read(spark).where(IS_STORED).join(rows, row_id, "left_anti")
-    return Revision(rows.unionByName(neighbours).select(*table.columns), tuple(sorted(touched)))
+    return Revision(rows.unionByName(neighbours).select(*table.columns), replaced.paths)
+
+
+def files_holding(
+    spark: SparkSession, parts: Parts, *keys: DataFrame, or_where: str = "false"
+) -> Parts:
+    """The files with a row that one of ``keys`` names or that meets a SQL condition.
+
+    Each of ``keys`` has some of the table's columns, first the one by which files are searched, and
+    should be cheap to compute again. Nulls name nothing. Retired rows count too, since their files
+    still hold their values. A table of one file is not searched.
+    """
+    rows = Parts(parts.schema, parts.paths).read(spark, _FILE)
+    touched = rows.inputFiles()
+    if len(touched) > 1:
+        named = (matched(narrowed(rows, key, *key.columns), key, key.columns) for key in keys)
+        found = stack([rows.where(or_where), *named]).select("file").distinct()
+        touched = [row.file for row in found.collect()]
+    return _only_files(spark, parts, touched)
+
+
+def _only_files(spark: SparkSession, parts: Parts, uris: Iterable[str]) -> Parts:
+    wanted = set(map(as_path, uris))
+    found = parts.naming(spark, wanted).only(wanted.__contains__)
+    if unlisted := wanted.difference(found.paths):
+        raise FileNotFoundError(f"{min(unlisted)} holds rows of a table but is no part of it")
+    return found

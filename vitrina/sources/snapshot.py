@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from vitrina.schema.layouts import Layout
 from vitrina.sources import files
 from vitrina.sources.parallel import map_concurrently
-from vitrina.sources.parts import ATTEMPT, Parts, write_parts
+from vitrina.sources.parts import ATTEMPT, EVERY_ROW, Parts, write_parts
 
 MANIFEST = "_manifest.json"
 
@@ -84,9 +84,10 @@ def publish(
     """Write the tables that ``build`` returns and publish them together.
 
     ``carried`` names existing parts that belong to the snapshot too; written rows are appended to
-    those of the same table. If ``folder`` is already published, that snapshot is returned and
-    ``build`` is not called, so repeating a job is safe. It is an error if it was made with other
-    ``parameters``. Tables without one of the ``layouts`` are written as they come.
+    those of the same table, less the files that a revision replaces. If ``folder`` is already
+    published, that snapshot is returned and ``build`` is not called, so repeating a job is safe. It
+    is an error if it was made with other ``parameters``. Tables without one of the ``layouts`` are
+    written as they come.
     """
     parameters = dict(parameters or {})
     published = find_snapshot(spark, folder)
@@ -109,7 +110,10 @@ def publish(
 
     tables: dict[str, Parts] = {}
     for name, parts in [*carried, *map_concurrently(spark, write, build().items())]:
-        tables[name] = tables.get(name, Parts(parts.schema, ())).followed_by(parts.pinned(spark))
+        earlier = tables.get(name, Parts(parts.schema, ()))
+        if parts.replaces:
+            earlier = earlier.naming(spark, parts.replaces).without(EVERY_ROW, parts.replaces)
+        tables[name] = earlier.followed_by(parts.pinned(spark))
 
     listing = {
         name: {
