@@ -17,10 +17,12 @@ from tests.llm.support import (
     random_words,
     with_clashing_columns,
 )
+from tests.support.tables import work_done
 from vitrina.llm import queries
 from vitrina.llm.bpe.chunks import Chunk, cut_points, stitch
 from vitrina.llm.bpe.encoding import decoded, encode_documents, token_ids
 from vitrina.llm.bpe.vocabulary import DEFAULT_FILE, Vocabulary
+from vitrina.operators import reach, skew
 
 FILES = [DEFAULT_FILE, "byte_bpe_50k.json"]
 AWKWARD = [
@@ -111,6 +113,27 @@ def test_a_shared_passage_is_encoded_once(spark):
     assert len(passage) < encoded_bytes.value < 50 * len(passage) / 6
 
 
+def test_unshared_texts_are_not_shuffled_even_beyond_the_broadcast_limit(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
+    session, rng = spark.newSession(), random.Random(5)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    texts = [" ".join(random_words(rng, 1000)) for _ in range(100)]
+    docs = frame(session, enumerate([*texts, texts[0], texts[1] + " and more"]))
+    with work_done(session) as work:
+        assert len(encode_documents(docs, Vocabulary()).collect()) == 102
+    assert work.shuffled_bytes < sum(map(len, texts)) / 3
+
+
+def test_a_full_filter_changes_no_token(spark, monkeypatch):
+    monkeypatch.setattr(reach, "_FILTER_WORDS", 1)
+    rng, tokenizer = random.Random(6), Tokenizer.from_file(path_of(DEFAULT_FILE))
+    texts = [None, "", *(" ".join(random_words(rng, 30)) for _ in range(400))]
+    texts += texts[2:200]
+    found = encode_documents(frame(spark, enumerate(texts)), Vocabulary())
+    expected = [(n, packed(ids_of(tokenizer, text))) for n, text in enumerate(texts)]
+    assert sorted(found.select("doc_id", "tokens").collect()) == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert encode_documents(frame(spark, []), Vocabulary()).collect() == []
 

@@ -2,7 +2,8 @@
 
 One scan cuts every text into chunks and sends only their digests to a count. A chunk that occurs
 more than once is encoded from one of its texts, and its tokens are joined to all the others.
-Documents that share nothing are encoded where they lie.
+A Bloom filter of bounded size picks out the documents that take part in that join, and the others
+are encoded where they lie. Once tens of millions of texts share chunks, it picks more than it must.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from vitrina.llm.bpe.chunks import Chunk, cut_points, stitch
 from vitrina.llm.bpe.vocabulary import ID_BYTES, Vocabulary, unpack
 from vitrina.llm.columns import boxed, unboxed
 from vitrina.llm.tasks import Columns, map_batches, map_columns, slices
-from vitrina.operators.reach import narrowed
-from vitrina.operators.skew import broadcast_if_few, lookup, stack
-from vitrina.sources.scratch import checkpoint, checkpoint_counting
+from vitrina.operators.reach import split_by_bloom_filter
+from vitrina.operators.skew import lookup, stack
+from vitrina.sources.scratch import checkpoint
 
 CHUNK_BYTES = 1024
 
@@ -49,12 +50,10 @@ def encode_documents(
     rows = boxed(docs, text_hash=F.xxhash64("text"))
     vocabulary = vocabulary.kept_between_tasks(docs.sparkSession)
     repeats = checkpoint(_repeated_chunks(rows, chunk_bytes))
-    hashes = broadcast_if_few(*checkpoint_counting(repeats.select("text_hash").distinct()))
 
-    sharing = rows.join(hashes, "text_hash", "left_semi")
+    sharing, alone = split_by_bloom_filter(rows, repeats.select("text_hash"))
     sharing = sharing.withColumn("text_digest", F.expr(_TEXT_DIGEST))
-    sharing = lookup(sharing, _encoded_once(repeats, sharing, vocabulary), _TEXT)
-    alone = rows.join(hashes, "text_hash", "left_anti")
+    sharing = lookup(sharing, _encoded_once(repeats, rows, vocabulary), _TEXT)
 
     def encode(contents: pa.Array, chunks: pa.Array) -> pa.Array:
         stitched = (
@@ -82,6 +81,10 @@ def token_ids(tokens: Column) -> Column:
     return map_columns(unpack, "array<int>", tokens)
 
 
+def _contents(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(f"{_CONTENT} AS content", "text_hash", f"{_TEXT_DIGEST} AS text_digest")
+
+
 def _repeated_chunks(rows: DataFrame, chunk_bytes: int) -> DataFrame:
     """Where each ``chunk`` that occurs more than once stands in each distinct text.
 
@@ -103,22 +106,20 @@ def _repeated_chunks(rows: DataFrame, chunk_bytes: int) -> DataFrame:
             keys = (batch[name][run].take(owners) for name in _TEXT)
             yield *keys, cuts[:-1] - text_starts[owners], cuts[1:] - text_starts[owners], digests
 
-    texts = rows.selectExpr(f"{_CONTENT} AS content", "text_hash", f"{_TEXT_DIGEST} AS text_digest")
     schema = "text_hash long, text_digest binary, start int, end int, chunk binary"
-    places = checkpoint(map_batches(texts, cut, schema))
+    places = checkpoint(map_batches(_contents(rows), cut, schema))
     place = F.struct("text_digest", "start")
     counted = places.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("source"))
     repeats = lookup(places, counted.where("n > 1"), ["chunk"], "inner")
     return repeats.select(*places.columns, (place == F.col("source")).alias("is_source")).distinct()
 
 
-def _encoded_once(repeats: DataFrame, texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encoded_once(repeats: DataFrame, rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each distinct text, its repeated ``chunks`` in order, with their tokens."""
     wanted = repeats.where("is_source").groupBy(*_TEXT)
     wanted = wanted.agg(F.collect_list(F.struct("start", "end", "chunk")).alias("places"))
-    texts = narrowed(texts, repeats.where("is_source"), "text_hash")
-    sources = texts.selectExpr(*_TEXT, f"{_CONTENT} AS content").dropDuplicates(_TEXT)
-    sources = sources.join(wanted, _TEXT)
+    likely, _ = split_by_bloom_filter(rows, repeats.where("is_source").select("text_hash"))
+    sources = _contents(likely).dropDuplicates(_TEXT).join(wanted, _TEXT)
     piece = F.expr("substring(content, start + 1, end - start)")
     pieces = sources.select("content", F.inline("places")).select("chunk", piece.alias("piece"))
 
