@@ -95,6 +95,9 @@ def test_a_journal_reads_few_rows_for_few_owners(spark, tmp_path):
     assert 40 <= rows_scanned(found) < 100_000
     assert journal.read_for("history", history.where("id < 2000 AND id % 2 = 0")).count() == 20_000
 
+    at_both_ends = journal.read_for("history", history.where("owner < 400 OR owner >= 49600"))
+    assert len(at_both_ends.collect()) == 16_000 and rows_scanned(at_both_ends) < 400_000
+
 
 def test_deleted_rows_hide_older_ones_until_a_full_merge_drops_both(spark, tmp_path):
     journal = Journal(spark, tmp_path, {"counts": ["id"]}, fan_in=4, alive={"counts": "n > 0"})

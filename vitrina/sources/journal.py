@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.reach import MAX_LISTED_KEYS, is_one_of
+from vitrina.operators.reach import MAX_LISTED_KEYS, in_ranges_of, is_one_of
 from vitrina.operators.skew import matched
 from vitrina.sources import files
 from vitrina.sources.parts import Parts
@@ -89,12 +89,12 @@ class Journal:
         return self._living(name, self._resolved(name, self._tables[name].paths))
 
     def read_for(self, name: str, batch: DataFrame) -> DataFrame:
-        """The table's rows whose owner occurs in ``batch``. Few owners cost few pages to read."""
+        """The table's rows whose owner occurs in ``batch``. Pages far from any stay unread."""
         owner = self._owners[name]
-        wanted = batch.select(owner).dropna().distinct()
-        listed = [row[0] for row in wanted.limit(MAX_LISTED_KEYS + 1).collect()]
+        wanted = batch.select(owner).dropna()
+        listed = [row[0] for row in wanted.distinct().limit(MAX_LISTED_KEYS + 1).collect()]
         is_few = len(listed) <= MAX_LISTED_KEYS
-        near = F.expr(is_one_of(owner, listed)) if is_few else in_range_of(batch, [owner])
+        near = is_one_of(owner, listed) if is_few else in_ranges_of(wanted, owner)
         rows = self._living(name, self._resolved(name, self._tables[name].paths, near))
         return rows if is_few else matched(rows, batch, [owner])
 
@@ -154,9 +154,7 @@ class Journal:
     def _living(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.where(self._alive.get(name, "true"))
 
-    def _resolved(
-        self, name: str, paths: tuple[str, ...], where: Column | str = "true"
-    ) -> DataFrame:
+    def _resolved(self, name: str, paths: tuple[str, ...], where: str = "true") -> DataFrame:
         """The rows in ``paths``. The oldest and largest part is only filtered, never ranked."""
 
         def part(some: tuple[str, ...]) -> DataFrame:
