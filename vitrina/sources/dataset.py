@@ -17,10 +17,14 @@ from vitrina.schema.tables import ALL_TABLES, FURTHER_TABLES, TABLES
 from vitrina.sources import files
 from vitrina.sources.journal import unseen
 from vitrina.sources.parts import NO_ID, Parts
+from vitrina.sources.scratch import estimated_bytes
 from vitrina.sources.snapshot import find_snapshot
 
 Source = str | Mapping[str, DataFrame]
 
+# Joining one file of up to this size whole costs less than a pass over a batch to narrow it.
+_SMALL_FILE_BYTES = 8 << 20
+
 
 class SchemaMismatch(ValueError):
     """A table's files do not have its declared columns and types."""
@@ -135,12 +139,12 @@ class Dataset:
     def targets(self, table: Table, batch: DataFrame | None = None) -> dict[str, DataFrame]:
         """The stored rows of each table that ``table`` has a foreign key to.
 
-        Given a ``batch`` of its rows, most of those that the batch does not name are left out.
+        Given a ``batch`` of its rows, large tables lose most rows that the batch does not name.
         """
 
         def target(key: ForeignKey) -> DataFrame:
             rows = self.stored(TABLES[key.target])
-            if batch is None:
+            if batch is None or _is_one_small_file(rows):
                 return rows
             ours = {theirs: name for name, theirs in key.columns.items()}
             column = next(name for name in LAYOUTS[key.target].lookups if name in ours)
@@ -175,6 +179,10 @@ def verify(spark: SparkSession, table: Table, *paths: str) -> None:
         raise SchemaMismatch(f"{paths[0]}: {'; '.join(differences)}")
 
 
+def _is_one_small_file(rows: DataFrame) -> bool:
+    return len(rows.inputFiles()) == 1 and estimated_bytes(rows) <= _SMALL_FILE_BYTES
+
+
 def _highest(rows: DataFrame, name: str) -> int:
     stored = rows.where("NOT pendiente") if "pendiente" in rows.columns else rows
     return stored.agg(F.coalesce(F.max(LAYOUTS[name].serial), F.lit(NO_ID))).collect()[0][0]
