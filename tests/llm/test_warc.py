@@ -104,6 +104,18 @@ def test_foreign_files_with_any_bytes_survive_the_archive(spark, tmp_path):
     assert Counter(filter(None, written)) == {records[0]: 2, records[1]: 1}
 
 
+def test_only_a_lone_record_makes_a_file_larger_than_its_limit(spark, tmp_path):
+    sizes = [10, 9000, 9000, 9000, 50_000, 10, 10, 19_000, 50_000, 0]
+    pages = frame(spark, [(n, None, "x" * size) for n, size in enumerate(sizes)], PAGES)
+    records = response_records(pages.coalesce(1).sortWithinPartitions("page_id"), FETCHED)
+    write_warc_files(records, str(tmp_path / "out"), file_bytes=20_000)
+
+    files = [gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob("out/part-*"))]
+    assert [each.count(b"WARC/1.1") for each in files] == [3, 1, 1, 2, 1, 1, 1]
+    assert [n for n, each in enumerate(files) if len(each) > 20_000] == [2, 5]
+    assert contents(read_warc_files(spark, str(tmp_path / "out"))) == contents(records)
+
+
 def test_a_file_that_is_cut_short_fails(spark, tmp_path):
     # Deliberately corrupted: the block is shorter than its header says.
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.tasks import map_batches
+from vitrina.llm.tasks import bound_batches, map_batches
 from vitrina.llm.warc.records import PARTS, RECORD_END
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -22,16 +22,27 @@ _HOLDS_HTTP = re.compile(rb"\r\nContent-Type:[ \t]*application/http", re.IGNOREC
 _BATCH_BYTES = 4 << 20
 
 
-def write_warc_files(records: DataFrame, folder: str, *, records_per_file: int = 2_000) -> None:
+def write_warc_files(
+    records: DataFrame, folder: str, *, records_per_file: int = 2_000, file_bytes: int = 32 << 20
+) -> None:
     """Write ``records`` as gzipped WARC files, which appear only once all are complete.
 
+    A file holds at most ``records_per_file`` and, unpacked, ``file_bytes``, which bounds the memory
+    of a task that writes or reads it. A record larger than that gets a file of its own.
+
     Spark's text writer copies bytes unchanged, so with the record separator as its line end it
     writes exactly this format. The files keep Spark's names, ``part-*.txt.gz``.
     """
-    lines = records.select(
-        F.concat(*(F.coalesce(part, F.lit(b"")) for part in PARTS)).cast("string")
-    )
-    writer = lines.write.option("maxRecordsPerFile", records_per_file)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (record for batch in batches for record in batch["record"].to_pylist())
+        for content in _file_contents(each, records_per_file, file_bytes):
+            yield pa.record_batch([pa.array([content], pa.binary())], ["content"])
+
+    bound_batches(records.sparkSession)
+    whole = F.concat(*(F.coalesce(part, F.lit(b"")) for part in PARTS)).alias("record")
+    files = records.select(whole).mapInArrow(fill, "content binary")
+    writer = files.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="gzip", lineSep=RECORD_END)
 
 
@@ -57,6 +68,20 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(files, parse, ", ".join(f"{part} binary" for part in PARTS))
 
 
+def _file_contents(records: Iterator[bytes], max_records: int, max_bytes: int) -> Iterator[bytes]:
+    """Runs of ``records`` that fit a file, each lacking only its last separator."""
+    held, n_bytes = [], 0
+    for record in records:
+        size = len(record) + len(_BLANK_LINE)
+        if held and (len(held) == max_records or n_bytes + size > max_bytes):
+            yield _BLANK_LINE.join(held)
+            held, n_bytes = [], 0
+        held.append(record)
+        n_bytes += size
+    if held:
+        yield _BLANK_LINE.join(held)
+
+
 def _opened(content: bytes) -> BinaryIO:
     stream = io.BytesIO(content)
     return gzip.open(stream) if content.startswith(_GZIP_MAGIC) else stream
