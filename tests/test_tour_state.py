@@ -10,7 +10,7 @@ import pytest
 from tests.support.one_by_one import RANK, add_to_tour
 from tests.support.tables import work_done
 from vitrina.operators.skew import MAX_GROUP_ROWS
-from vitrina.plans.placements import tour_state, tours
+from vitrina.plans.placements import tour_blocks, tour_state, tours
 from vitrina.plans.placements.tour_state import OutOfReach, Tour, open_tour
 
 
@@ -188,3 +188,22 @@ def test_a_wave_shuffles_far_fewer_rows_than_its_museum_has(spark, monkeypatch):
     moves = [{"seq": n_stops + n, "id_obra": n, RANK: rng.randint(1, 80_000)} for n in range(6)]
     rows_per_task(session, monkeypatch, rows, moves)
     assert 0 < max(shuffled) < n_stops / 3
+
+
+def test_waves_write_only_the_blocks_that_they_change(cramped, monkeypatch):
+    rng, exchanging, states = random.Random(5), tour_blocks.Lines.exchanging, []
+
+    def recorded(lines, *arguments):
+        states.extend([lines, exchanging(lines, *arguments)])
+        return states[-1]
+
+    monkeypatch.setattr(tour_blocks.Lines, "exchanging", recorded)
+    monkeypatch.setattr(tour_blocks, "_MAX_LAYERS", 2)
+    monkeypatch.setattr(tours, "_MIN_WAVE_MOVES", 3)
+    rows = [{"seq": seq, "id_obra": seq // 2, RANK: seq + 1} for seq in range(900)]
+    moves = [{"seq": 900 + n, "id_obra": 20 + n, RANK: rng.randint(40, 50)} for n in range(9)]
+    rows_per_task(cramped, monkeypatch, rows, moves)
+
+    original, merged = states[-1].layers
+    assert states[-1].n_waves >= 3 and original is states[0].layers[0]
+    assert merged.count() < original.count() / 10

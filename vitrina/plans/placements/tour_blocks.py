@@ -2,7 +2,8 @@
 
 A stop has no rank of its own, only a place in its block, and a small directory says where each
 block starts. So a wave of moves opens the blocks in which it inserts or removes a stop, and all
-later stops move back without being touched.
+later stops move back without being touched. The blocks that it cuts anew are written beside the
+others, and those that it opened merely drop out of the directory.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.positions import make_room
-from vitrina.operators.reach import narrowed, without
+from vitrina.operators.reach import narrowed
 from vitrina.operators.running import running, with_position, with_previous
 from vitrina.operators.skew import lookup, stack
 from vitrina.plans.placements.ranks import MUSEUM
@@ -21,9 +22,12 @@ from vitrina.sources.scratch import checkpoint
 
 PLACED_STOP = [MUSEUM, "position", "seq", "id_obra"]
 
-# A block goes by the seq of its first stop. ``first_run`` is null if all of it is one work's.
+_MAX_LAYERS = 4
+
+# A block goes by the wave that cut it and the seq of its first stop, which is below 2^40.
+# ``first_run`` is null if all of it is one work's.
 _ENTRY = {
-    "block": "stops[0].seq",
+    "block": "shiftleft(bigint(wave), 40) + stops[0].seq",
     "n_stops": "size(stops)",
     "first_work": "stops[0].id_obra",
     "first_run": "stops[0].run_left",
@@ -33,17 +37,22 @@ _ENTRY = {
 
 @dataclass(frozen=True)
 class Lines:
-    """``blocks`` of fewer than twice ``block_stops`` stops, and a ``directory`` of starts."""
+    """Blocks of fewer than twice ``block_stops`` stops, and a ``directory`` of those in use.
+
+    The first of the ``layers`` holds the original blocks and is never written again. Each wave adds
+    a layer, and now and then these later ones are merged.
+    """
 
-    blocks: DataFrame
+    layers: tuple[DataFrame, ...]
     directory: DataFrame
     block_stops: int
+    n_waves: int = 0
 
     @classmethod
     def of(cls, stops: DataFrame, block_stops: int) -> Lines:
         """From stops whose positions run from 1 without gaps in each museum."""
-        cut = _cut_into_blocks(stops, block_stops)
-        return cls(cut.select("block", "stops"), _linked(cut.drop("stops")), block_stops)
+        cut = _cut_into_blocks(stops, block_stops, wave=0)
+        return cls((cut.select("block", "stops"),), _linked(cut.drop("stops")), block_stops)
 
     def at(self, places: DataFrame) -> DataFrame:
         """Those ``places`` that lie in their museum's line, with the stop there and its ``block``.
@@ -79,27 +88,28 @@ class Lines:
         pieces = checkpoint(make_room(pieces, placed, [MUSEUM], "start"))
 
         stops = stack(each.select(*PLACED_STOP) for each in (pieces.where("block IS NULL"), placed))
-        new = _cut_into_blocks(stops, self.block_stops)
+        wave = self.n_waves + 1
+        new = _cut_into_blocks(stops, self.block_stops, wave)
         moved = pieces.where("block IS NOT NULL").selectExpr(MUSEUM, "position AS start", *_ENTRY)
-        return Lines(
-            checkpoint(without(self.blocks, taken, "block").union(new.select("block", "stops"))),
-            _linked(moved.unionByName(new.drop("stops"))),
-            self.block_stops,
-        )
+        directory = _linked(moved.unionByName(new.drop("stops")))
+        original, *later = *self.layers, new.select("block", "stops")
+        if len(later) >= _MAX_LAYERS:
+            later = [checkpoint(stack(later).join(directory, "block", "left_semi"))]
+        return Lines((original, *later), directory, self.block_stops, wave)
 
     def stops(self) -> DataFrame:
-        placed = self.blocks.join(self.directory, "block")
+        placed = stack(self.layers).join(self.directory, "block")
         placed = placed.select(MUSEUM, "start", F.posexplode("stops").alias("offset", "stop"))
         return placed.selectExpr(MUSEUM, "start + offset AS position", "stop.seq", "stop.id_obra")
 
     def _opened(self, wanted: DataFrame) -> DataFrame:
         """The stops of the ``wanted`` blocks, and of few others."""
         stops = F.posexplode("stops").alias("offset", "stop")
-        blocks = narrowed(self.blocks, wanted, "block")
+        blocks = narrowed(stack(self.layers), wanted, "block")
         return blocks.select("block", stops).select("block", "offset", "stop.*")
 
 
-def _cut_into_blocks(stops: DataFrame, block_stops: int) -> DataFrame:
+def _cut_into_blocks(stops: DataFrame, block_stops: int, wave: int) -> DataFrame:
     """Cut each stretch of consecutive positions into blocks. A remainder joins the last of them."""
     stops = with_position(stops, [MUSEUM], ["position"], "nth")
     stops = checkpoint(stops.selectExpr(*PLACED_STOP, "position - nth AS stretch"))
@@ -118,8 +128,9 @@ def _cut_into_blocks(stops: DataFrame, block_stops: int) -> DataFrame:
     stops = stops.withColumn("run_left", F.min("run_start").over(later) - F.col("position"))
     in_order = """transform(sort_array(collect_list(struct(position, seq, id_obra, run_left))),
         stop -> struct(stop.seq, stop.id_obra, stop.run_left)) AS stops"""
-    blocks = stops.groupBy(MUSEUM, "start").agg(F.expr(in_order))
-    return checkpoint(blocks.withColumns({name: F.expr(each) for name, each in _ENTRY.items()}))
+    blocks = stops.groupBy(MUSEUM, "start").agg(F.expr(in_order), F.lit(wave).alias("wave"))
+    blocks = blocks.withColumns({name: F.expr(each) for name, each in _ENTRY.items()})
+    return checkpoint(blocks.drop("wave"))
 
 
 def _linked(directory: DataFrame) -> DataFrame:
