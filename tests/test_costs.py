@@ -17,6 +17,7 @@ from vitrina.operators.reach import in_ranges_of, split_by_reach, without
 from vitrina.schema.tables import ALL_TABLES, EMPLOYEES, PLACEMENTS, ROOM_LINKS, STINTS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.parts import FILE_ROWS
+from vitrina.sources.snapshot import publish
 
 N_ROWS, N_MUSEUMS, ROWS_PER_FILE = 100_000, 200, 2_500
 SMALL_PART = N_ROWS / 5
@@ -98,6 +99,20 @@ def large(session, delivered):
     return delivered / "compact"
 
 
+@pytest.fixture(scope="module")
+def audit(spark, large, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("audit")
+    jobs.audit_snapshot(spark, large, folder)
+    return folder
+
+
+def with_row(spark, source, folder, name, row):
+    """Publish ``source`` with one more row, which no rule has checked."""
+    db, added = Dataset(spark, source), spark.createDataFrame([row], ALL_TABLES[name].schema)
+    publish(spark, folder, lambda: {name: added}, carried=zip(db.names, map(db.parts, db.names)))
+    return folder
+
+
 def inbox_with(folder, name, rows):
     requests = numbered(rows, True, N_ROWS, ALL_TABLES[name].row_id)
     write_table(folder / f"{name}.parquet", name, requests)
@@ -238,17 +253,43 @@ def test_one_sheet_reads_a_few_row_groups(session, delivered, large, job, key):
     assert_same_rows(sheet, records(job(session, delivered, **key)))
 
 
-def test_an_audit_after_a_small_run_reads_a_small_part(spark, large, tmp_path):
+def test_an_audit_after_a_small_run_reads_a_small_part(spark, large, audit, tmp_path):
     stint = {"id_museo": 1, "id_estructura_org": 1, "rol_empleado": "curador", "id_empleado": 7}
     inbox = inbox_with(tmp_path / "in", STINTS.name, [{**stint, "fecha_inicio": NEW_DAY}])
-    jobs.audit_snapshot(spark, large, tmp_path / "audit")
     jobs.append_stints(spark, large, tmp_path / "next", inbox)
     with work_done(spark) as work:
-        report = records(jobs.audit_snapshot(spark, tmp_path / "next", earlier=tmp_path / "audit"))
+        report = records(jobs.audit_snapshot(spark, tmp_path / "next", earlier=audit))
     assert work.read < SMALL_PART
     assert_same_rows(report, records(jobs.audit_dataset(spark, tmp_path / "next")))
 
 
+def test_a_new_orphan_is_listed_without_reading_the_sound_rows(spark, large, audit, tmp_path):
+    stint = {"seq": -5, "id_empleado": -1, "pendiente": False}
+    later = with_row(spark, large, tmp_path, STINTS.name, stint)
+    with work_done(spark) as work:
+        orphans = jobs.list_orphans(spark, later, earlier=audit).collect()
+    rooms_without_spaces = [("sala_exposicion", n, "estructura") for n in range(N_MUSEUMS)]
+    assert sorted(orphans) == [(STINTS.name, -5, EMPLOYEES.name), *rooms_without_spaces]
+    assert work.read < SMALL_PART
+
+
+def test_a_chain_of_comparisons_reads_only_the_files_that_differ(spark, large, tmp_path):
+    ticket, first = {"id_museo": 1, "id_ticket": N_ROWS}, tmp_path / "first"
+    sold = with_row(spark, large, tmp_path / "sold", "ticket", ticket)
+    resold = with_row(spark, sold, tmp_path / "resold", "ticket", ticket)
+    jobs.diff_snapshots(spark, large, sold, first)
+    with work_done(spark) as work:
+        summary = jobs.diff_snapshots(spark, sold, resold, earlier=first).collect()
+    assert work.shuffled < SMALL_PART and work.read < SMALL_PART, work
+
+    n_keys = {(row.table_name, row.change): row.n_keys for row in summary}
+    assert n_keys.pop(("ticket", "updated")) == 1
+    assert {change for _, change in n_keys} == {"unchanged"}
+    assert n_keys["ticket", "unchanged"] == n_keys["art_obra", "unchanged"] == N_ROWS
+    with pytest.raises(ValueError, match="does not hold the changes that led to"):
+        jobs.diff_snapshots(spark, large, resold, earlier=first)
+
+
 @pytest.mark.parametrize("n_keys", [0, 3, 5000])
 def test_narrowing_loses_no_row_and_lets_few_others_through(spark, n_keys):
     stored = spark.range(-1, 50_000).selectExpr("nullif(id, -1) AS key")

@@ -1,6 +1,6 @@
 """Compacting, comparing and auditing the snapshots that follow one another."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from math import ceil
 from pathlib import Path
@@ -9,22 +9,33 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import one_by_one
+from tests.support.relational import relational_form
 from tests.support.row_rules import pending, stored
 from tests.support.tables import assert_same_rows, read_tables, records, write_table, write_tables
 from vitrina import jobs
 from vitrina.plans.database import compaction
 from vitrina.plans.database.changes import compare_table
+from vitrina.plans.database.relational import ORIGINS
 from vitrina.plans.events.rescheduling import RESCHEDULE_EVENTS
 from vitrina.plans.intake import run_jobs
 from vitrina.plans.staff.assignments import REGISTER_ASSIGNMENTS
 from vitrina.plans.staff.stints import APPEND_STINTS
 from vitrina.plans.structure.collections import INSERT_COLLECTIONS
-from vitrina.schema.relational import COLLECTION_ROOMS
-from vitrina.schema.tables import EMPLOYEES, HISTORY_NOTES, ROOM_LINKS, STINTS, TABLES
+from vitrina.schema.relational import COLLECTION_ROOMS, RELATIONAL_TABLES
+from vitrina.schema.tables import ALL_TABLES, EMPLOYEES, HISTORY_NOTES, ROOM_LINKS, STINTS, TABLES
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.parts import FILE_ROWS, year_of
 from vitrina.sources.snapshot import find_snapshot, publish
 
+CHANGES = ("inserted", "deleted", "updated", "unchanged")
+
+
+def rows_by_key(rows, table):
+    held = defaultdict(Counter)
+    for row in rows:
+        held[tuple(map(row.get, table.key))][tuple(map(row.get, table.columns))] += 1
+    return held
+
 
 def rows_in(spark, folder, name):
     return records(Dataset(spark, folder).read(name))
@@ -208,6 +219,33 @@ def test_the_changes_between_any_two_datasets_turn_one_into_the_other(spark, fol
         assert_same_rows(*(pq.read_table(path).to_pylist() for path in paths))
 
 
+def test_snapshots_that_share_files_are_compared_as_if_read_whole(spark, folder_of, tmp_path):
+    """A third of every table's ids are retired, and half of those return with unrelated rows."""
+    old, new = folder_of("messy-1"), tmp_path / "new"
+    carried = [
+        (name, Dataset(spark, folder).parts(name).without(f"pmod(hash({table.columns[0]}), {rule}"))
+        for folder, rule in [(old, "3) = 0"), (folder_of("messy-3"), "6) > 0")]
+        for name, table in ALL_TABLES.items()
+    ]
+    publish(spark, new, dict, carried=carried)
+    summary = jobs.diff_snapshots(spark, old, new).groupBy("table_name", "change").sum("n_keys")
+    found = {(name, change): n_keys for name, change, n_keys in summary.collect()}
+
+    later = {name: rows_in(spark, new, name) for name in ALL_TABLES}
+    states = [relational_form(tables) for tables in (read_tables(old), later)]
+    for (_, column), names in ORIGINS.items():
+        for table in map(RELATIONAL_TABLES.get, names):
+            assert column in table.key
+            was, now = (rows_by_key(state[table.name], table) for state in states)
+            n_same = sum(now.get(key) == rows for key, rows in was.items())
+            assert [found.get((table.name, change), 0) for change in CHANGES] == [
+                len(now.keys() - was.keys()),
+                len(was.keys() - now.keys()),
+                len(was.keys() & now.keys()) - n_same,
+                n_same,
+            ], table.name
+
+
 def test_an_updated_audit_equals_a_full_one_after_rows_came_and_went(spark, folder_of, tmp_path):
     source = folder_of("messy-1")
     first = records(jobs.audit_snapshot(spark, source, tmp_path / "audit"))
@@ -220,6 +258,11 @@ def test_an_updated_audit_equals_a_full_one_after_rows_came_and_went(spark, fold
         for name, table in TABLES.items()
     ]
     publish(spark, tmp_path / "next", dict, carried=carried)
-    updated = jobs.audit_snapshot(spark, tmp_path / "next", earlier=tmp_path / "audit")
+    updated = jobs.audit_snapshot(
+        spark, tmp_path / "next", tmp_path / "updated", earlier=tmp_path / "audit"
+    )
     tables = {name: rows_in(spark, tmp_path / "next", name) for name in TABLES}
     assert_same_rows(records(updated), list(one_by_one.audit_dataset(tables)))
+    orphans = records(jobs.list_orphans(spark, tmp_path / "next", tmp_path / "updated"))
+    assert orphans
+    assert_same_rows(orphans, records(jobs.check_foreign_keys(spark, tmp_path / "next")))

@@ -57,7 +57,7 @@ from vitrina.plans.quality.constraints import (
     check_primary_keys,
     check_required,
 )
-from vitrina.plans.quality.incremental import audit_snapshot
+from vitrina.plans.quality.incremental import audit_snapshot, list_orphans
 from vitrina.plans.quality.raw_tables import load_table
 from vitrina.plans.staff.assignments import register_assignments
 from vitrina.plans.staff.degrees import conform_degrees
@@ -156,6 +156,7 @@ __all__ = [
     "import_database",
     "insert_collections",
     "issue_tickets",
+    "list_orphans",
     "load_table",
     "load_work_files",
     "maintenance_due",

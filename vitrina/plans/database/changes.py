@@ -1,7 +1,8 @@
 """The inserts, updates and deletes between two states of the database, and replaying them.
 
 Rows are first reduced to their key and two hashes, so only the rows of changed keys are ever
-shuffled whole. A key's rows are counted and never gathered, however many there are.
+shuffled whole. A key's rows are counted and never gathered, however many there are. Where two
+snapshots share files, only the keys that occur in their other files are compared at all.
 """
 
 from __future__ import annotations
@@ -11,23 +12,29 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.operators.reach import narrowed
 from vitrina.operators.skew import broadcast_if_few, lookup, repeated, stack, unmatched
-from vitrina.plans.database.importing import relational_reader
-from vitrina.plans.database.relational import row_counts
+from vitrina.plans.database.importing import is_dump, relational_reader
+from vitrina.plans.database.relational import ORIGINS, row_counts
 from vitrina.schema.relational import RELATIONAL_TABLES
 from vitrina.schema.spec import Table
 from vitrina.sources import files
+from vitrina.sources.dataset import Dataset
 from vitrina.sources.parallel import map_concurrently
+from vitrina.sources.parts import rows_between
 from vitrina.sources.scratch import checkpoint, output_folder
 from vitrina.sources.snapshot import Tables, find_snapshot, publish
 
 SUMMARY = "change_summary"
 
+_KINDS = ("inserted", "deleted", "updated", "unchanged")
 _CHANGE = """CASE WHEN n_old = 0 THEN 'inserted' WHEN n_new = 0 THEN 'deleted'
     WHEN n_old = n_new AND drift_0 = 0 AND drift_1 = 0 THEN 'unchanged' ELSE 'updated' END"""
 
 
-def diff_snapshots(spark: SparkSession, old: str, new: str, output: str | None = None) -> DataFrame:
+def diff_snapshots(
+    spark: SparkSession, old: str, new: str, output: str | None = None, earlier: str | None = None
+) -> DataFrame:
     """Compare the 26 relational tables of two datasets or dumps by primary key; nulls are equal.
 
     For each table with a difference, ``changes_<table>`` holds every distinct row under a changed
@@ -35,14 +42,22 @@ def diff_snapshots(spark: SparkSession, old: str, new: str, output: str | None =
     inserted, deleted or updated, and for the last, ``changed_columns`` names the columns whose
     values under the key differ. All tables appear together or not at all. Returns the number of
     keys per table, change and changed columns, unchanged keys included.
+
+    Files that both snapshots list are read only to count their keys. Even that is saved by naming
+    as ``earlier`` the output of the comparison that led to ``old``.
     """
     origin = {"old": files.existing(spark, old), "new": files.existing(spark, new)}
 
     def build() -> Tables:
+        n_keys = {} if earlier is None else _key_counts(spark, earlier, origin["old"])
         before, after = map_concurrently(spark, partial(relational_reader, spark), [old, new])
+        touched = _touched(spark, old, new)
 
         def compare(table: Table) -> tuple[DataFrame | None, DataFrame]:
-            return compare_table(before(table.name), after(table.name), table)
+            was, now, reach = before(table.name), after(table.name), touched.get(table.name)
+            if was.sameSemantics(now):
+                reach = was.select(table.key[0]).limit(0)
+            return compare_table(was, now, table, reach, n_keys.get(table.name))
 
         changes, summaries = zip(*map_concurrently(spark, compare, RELATIONAL_TABLES.values()))
         found = zip(map(changes_of, RELATIONAL_TABLES), changes)
@@ -82,15 +97,31 @@ def changes_of(name: str) -> str:
 
 
 def compare_table(
-    old: DataFrame, new: DataFrame, table: Table
+    old: DataFrame,
+    new: DataFrame,
+    table: Table,
+    touched: DataFrame | None = None,
+    n_old_keys: int | None = None,
 ) -> tuple[DataFrame | None, DataFrame]:
-    """The rows under one table's changed keys, or None without any, and a count of its keys."""
+    """The rows under one table's changed keys, or None without any, and a count of its keys.
+
+    ``touched`` may list, in one column of the key, all values under which the two can differ. The
+    other keys are then only counted, and not even that if ``n_old_keys`` is known.
+    """
     sides = [
         old.selectExpr(*table.columns, "1 AS n_old", "0 AS n_new"),
         new.selectExpr(*table.columns, "0 AS n_old", "1 AS n_new"),
     ]
     both = stack(sides).withColumn("key", F.struct(*table.key))
-    changed, n_changed, n_unchanged = _changed_keys(both, table)
+    if touched is not None:
+        both = narrowed(both, touched, *touched.columns)
+    changed, n_keys = _changed_keys(both, table)
+    n_unchanged = n_keys.pop("unchanged")
+    n_changed = sum(n_keys.values())
+    if touched is not None:
+        if n_old_keys is None:
+            n_old_keys = old.select(*table.key).distinct().count()
+        n_unchanged = n_old_keys - n_keys["updated"] - n_keys["deleted"]
     counts = old.sparkSession.range(min(n_unchanged, 1), numPartitions=1).selectExpr(
         "'unchanged' AS change", "'' AS changed_columns", f"{n_unchanged}L AS n_keys"
     )
@@ -108,8 +139,32 @@ def compare_table(
     return rows, counts.select(F.lit(table.name).alias("table_name"), "*")
 
 
-def _changed_keys(both: DataFrame, table: Table) -> tuple[DataFrame, int, int]:
-    """Each changed ``key`` with its ``change``, their number, and that of the other keys."""
+def _touched(spark: SparkSession, old: str, new: str) -> Tables:
+    """For the tables whose origin has files in both datasets, the ids on rows that came or went."""
+    if is_dump(spark, old) or is_dump(spark, new):
+        return {}
+    datasets, touched = [Dataset(spark, each) for each in (old, new)], {}
+    for (origin, column), names in ORIGINS.items():
+        was, now = (each.parts(origin).pinned(spark) for each in datasets)
+        stored = was.read(spark)
+        if not set(stored.inputFiles()).isdisjoint(now.read(spark).inputFiles()):
+            moved = rows_between(spark, was, now)
+            ids = (stored.limit(0) if moved is None else moved).select(column)
+            touched |= dict.fromkeys(names, ids)
+    return touched
+
+
+def _key_counts(spark: SparkSession, earlier: str, state: str) -> dict[str, int]:
+    """The number of keys in each table of ``state``, from the comparison that led to it."""
+    feed = find_snapshot(spark, earlier)
+    if feed is None or feed.parameters.get("new") != state:
+        raise ValueError(f"{earlier} does not hold the changes that led to {state}")
+    left = feed.read(SUMMARY).where("change <> 'deleted'").groupBy("table_name").sum("n_keys")
+    return dict.fromkeys(RELATIONAL_TABLES, 0) | dict(left.collect())
+
+
+def _changed_keys(both: DataFrame, table: Table) -> tuple[DataFrame, dict[str, int]]:
+    """Each changed ``key`` with its ``change``, and the number of keys with each kind of change."""
     # The hash skips nulls, so it is told where they are.
     content = ", ".join(f"{name}, isnull({name})" for name in table.columns)
     drifts = (
@@ -119,9 +174,9 @@ def _changed_keys(both: DataFrame, table: Table) -> tuple[DataFrame, int, int]:
     totals = map(F.expr, ["sum(n_old) AS n_old", "sum(n_new) AS n_new", *drifts])
     keys = both.groupBy(*table.key).agg(*totals)
     keys = keys.select(F.struct(*table.key).alias("key"), F.expr(_CHANGE).alias("change"))
-    seen, differs = Observation(), F.col("change") != "unchanged"
-    counted = keys.observe(seen, F.count_if(differs).alias("yes"), F.count_if(~differs).alias("no"))
-    return checkpoint(counted.where(differs)), seen.get["yes"], seen.get["no"]
+    seen, change = Observation(), F.col("change")
+    counted = keys.observe(seen, *(F.count_if(change == kind).alias(kind) for kind in _KINDS))
+    return checkpoint(counted.where(change != "unchanged")), dict(seen.get)
 
 
 def _changed_columns(rows: DataFrame, table: Table) -> DataFrame:

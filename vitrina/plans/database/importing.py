@@ -79,9 +79,14 @@ def import_database(spark: SparkSession, source: str, output: str | None = None)
     return stack(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
+def is_dump(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` holds the relational tables rather than a dataset."""
+    return _parts_in_dump(spark, source, _SIGN_OF_DUMP) is not None
+
+
 def relational_reader(spark: SparkSession, source: str) -> Reader:
     """A function that reads the 26 tables of a dump, or unfolds them from a dataset."""
-    if _parts_in_dump(spark, source, _SIGN_OF_DUMP):
+    if is_dump(spark, source):
         return dump_reader(spark, source)
     return relational_form(Dataset(spark, source, verify=True)).__getitem__
 

@@ -21,6 +21,24 @@ from vitrina.sources.snapshot import Snapshot, Tables, publish
 # A restored dataset keeps its places with their ids, and which of them each museum is in.
 PLACES, MUSEUM_PLACES = "restored_lugar", "restored_museo_lugar"
 
+# The relational tables that unfold row by row from one table of a dataset, by that table and a
+# column of it that is part of their keys.
+ORIGINS = {
+    (tables.MUSEUMS.name, "id_museo"): ("horario", "tipo_ticket_historico"),
+    (tables.TICKETS.name, "id_ticket"): ("ticket",),
+    (tables.EVENTS.name, "id_evento"): ("evento",),
+    (tables.HISTORY_NOTES.name, "id_museo"): ("resumen_hist",),
+    (tables.STRUCTURE.name, "id_museo"): ("estructura_organizacional", "estructura_fisica"),
+    (tables.ROOMS.name, "id_sala"): ("sala_exposicion", "hist_cierre"),
+    (tables.COLLECTIONS.name, "id_coleccion"): ("coleccion_permanente",),
+    (tables.EMPLOYEES.name, "id_empleado_prof"): ("empleado_profesional", "emp_idi"),
+    (tables.STINTS.name, "id_empleado"): ("historico_empleado",),
+    (tables.ASSIGNMENTS.name, tables.WORKER_ID): ("asignacion_mensual",),
+    (tables.WORKS.name, "id_obra"): ("obra", "art_obra"),
+    (tables.PLACEMENTS.name, "id_obra"): ("historico_obra_movimiento", "mantenimiento_obra"),
+    (tables.MAINTENANCE.name, "id_historico_mant_re"): ("historico_mantenimiento_realizado",),
+}
+
 
 def build_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the 22 relational tables that the twelve unfold into, and return their row counts.

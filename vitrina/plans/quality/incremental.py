@@ -7,7 +7,6 @@ changed row may share a key or a deleted row may have been referred to.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from vitrina.schema.tables import TABLES
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import in_range_of
 from vitrina.sources.parallel import map_concurrently
-from vitrina.sources.parts import Parts
+from vitrina.sources.parts import Parts, rows_between
 from vitrina.sources.scratch import checkpoint, checkpoint_counting, output_folder
 from vitrina.sources.snapshot import Snapshot, Tables, find_snapshot, publish
 
@@ -39,7 +38,39 @@ def audit_snapshot(
     unchanged. Without it, everything is read. A table is not opened at all unless it, or a table
     that it refers to or that refers to it, has changed.
     """
-    db = Dataset(spark, source, verify=True)
+    return _report(_audit(Dataset(spark, source, verify=True), output, earlier))
+
+
+def list_orphans(
+    spark: SparkSession, source: str, output: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """The report of ``check_foreign_keys``, at the cost of what has changed and what is broken.
+
+    ``output`` and ``earlier`` are those of ``audit_snapshot``, and an audit that either job has
+    published serves both. A table is searched only for the references that found nothing.
+    """
+    audit = _audit(Dataset(spark, source, verify=True), output, earlier)
+
+    def pointing(reference: tuple[Table, ForeignKey]) -> DataFrame:
+        table, key = reference
+        broken = audit.read(f"orphans_{table.name}").where(f"no_{key.target}")
+        near = narrowed(audit.read(table.name), broken, *key.columns)
+        found = matched(near, broken, list(key.columns)).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{table.row_id} AS row_id",
+            f"'{key.target}' AS target_table",
+        )
+        return found.distinct() if table.redelivered else found
+
+    references = [(table, key) for table in TABLES.values() for key in table.foreign_keys]
+    return stack(map_concurrently(spark, pointing, references))
+
+
+def _audit(db: Dataset, output: str | None, earlier: str | None) -> Snapshot:
+    spark, parameters = db.spark, {"audit_of": db.folder}
+    folder = output_folder(spark, output, "audit_snapshot")
+    if find_snapshot(spark, folder):
+        return publish(spark, folder, dict, parameters=parameters)
     before = None if earlier is None else find_snapshot(spark, earlier)
     if earlier is not None and (before is None or "audit_of" not in before.parameters):
         raise FileNotFoundError(f"No audit is published in {earlier}")
@@ -48,32 +79,8 @@ def audit_snapshot(
     audited = map_concurrently(spark, lambda t: _findings(db, t, changes, before), TABLES.values())
     findings = {name: rows for each in audited for name, rows in each.items()}
     standing = {**before.tables, **parts} if before else parts
-    audit = publish(
-        spark,
-        output_folder(spark, output, "audit_snapshot"),
-        lambda: findings,
-        carried=[(name, each) for name, each in standing.items() if name not in findings],
-        parameters={"audit_of": db.folder},
-    )
-    return _report(audit)
-
-
-def rows_between(spark: SparkSession, old: Parts, new: Parts) -> DataFrame | None:
-    """The rows that came or went, with 1 or -1 as ``n_rows``; None if both list the same parts."""
-    unshared = set(old.paths).symmetric_difference(new.paths)
-    states = [each.by_file(spark, unshared) for each in (old, new)]
-    conditions = [{path: each.counts(path) for path in each.paths} for each in states]
-    alike = defaultdict(list)
-    for path in conditions[0] | conditions[1]:
-        alike[tuple(each.get(path, "false") for each in conditions)].append(path)
-    frames = [
-        Parts(new.schema, tuple(paths))
-        .read(spark, f"if({counts}, 1, -1) AS n_rows")
-        .where(f"({counted}) AND NOT ({counts}) OR ({counts}) AND NOT ({counted})")
-        for (counted, counts), paths in alike.items()
-        if counted != counts
-    ]
-    return stack(frames) if frames else None
+    carried = [(name, each) for name, each in standing.items() if name not in findings]
+    return publish(spark, folder, lambda: findings, carried=carried, parameters=parameters)
 
 
 def _changes(db: Dataset, parts: Mapping[str, Parts], before: Snapshot | None) -> Tables:
@@ -132,8 +139,8 @@ def _orphans(
 ) -> DataFrame:
     """The combinations of references of which one finds nothing, each with its ``n_rows``.
 
-    A combination can be among them only if it was so before, is on a changed row, or refers to a
-    row that has gone. Only for the last must the table be searched.
+    ``no_<target>`` says which. A combination can be among them only if it was so before, is on a
+    changed row, or refers to a row that has gone. Only for the last must the table be searched.
     """
     pointers = list(dict.fromkeys(name for key in table.foreign_keys for name in key.columns))
     suspects = [changes[table.name].select(*pointers, "n_rows")] if table.name in changes else []
@@ -149,7 +156,7 @@ def _orphans(
                 suspects = stack([unmatched(suspects, gone, gone.columns), pointing])
         suspects = checkpoint(_netted(suspects, pointers))
         targets = db.targets(table, suspects)
-    return flag_orphans(suspects, table, targets).where("orphan").select(*pointers, "n_rows")
+    return flag_orphans(suspects, table, targets).where("orphan").drop("orphan")
 
 
 def _lost_keys(changed: DataFrame, key: ForeignKey) -> DataFrame:
