@@ -45,10 +45,11 @@ def plain_codes(rows):
     ]
 
 
+@pytest.mark.parametrize("centre", [0, 10**7, 2**40])
 @pytest.mark.parametrize("spread", [3, 1000, 2**47])
-def test_a_tree_finds_the_first_nearest_entry_despite_ties_and_huge_values(spread):
+def test_a_tree_finds_the_first_nearest_entry_despite_ties_and_huge_values(spread, centre):
     rng = np.random.default_rng(spread)
-    points, entries = (rng.integers(-spread, spread, (n, 3)) for n in (700, 40))
+    points, entries = (centre + rng.integers(-spread, spread, (n, 3)) for n in (700, 40))
     entries[7] = entries[3]
     tree = BallTree.from_bytes(BallTree.over(points, leaf_points=4).to_bytes())
     nearest = squared_distances(points.astype(object), entries.astype(object)).argmin(axis=1)

@@ -28,21 +28,20 @@ class Entries:
     def __init__(self, values: np.ndarray):
         self.values = values
         self.places = values.astype(np.float64)
+        self.squares = _squares(self.places)
         self.gaps = np.stack([_distances(self.places, place) for place in self.places])
         # Of equal entries, only the first can ever be chosen.
         self.distinct = np.sort(np.unique(values, axis=0, return_index=True)[1])
 
     def within_reach(self, candidates: np.ndarray, pivot: np.ndarray, radius: float) -> np.ndarray:
         """Drop the ``candidates`` that are farther than another from every point of a ball."""
-        squares = np.square(self.places[candidates] - pivot).sum(axis=1)
-        best = squares.argmin()
-        bound = squares[best] + 2 * radius * self.gaps[candidates[best], candidates]
-        return candidates[squares <= bound * (1 + _SLACK)]
-
-    def nearest(self, candidates: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """For each point, exactly the first of the nearest among the ascending ``candidates``."""
-        points, values = exact(points, self.values[candidates])
-        return candidates[((values * values).sum(axis=1) - 2 * points @ values.T).argmin(axis=1)]
+        squares = self.squares.take(candidates)
+        # Squared distances from the pivot, less the term that they all share.
+        scores = squares - self.places.take(candidates, axis=0) @ (2 * pivot)
+        best = scores.argmin()
+        reach = 2 * radius * (1 + _SLACK) * self.gaps[candidates[best]].take(candidates)
+        rounding = _SLACK * (squares + (squares[best] + pivot @ pivot))
+        return candidates[scores - scores[best] <= reach + rounding]
 
 
 @dataclass(frozen=True)
@@ -74,8 +73,8 @@ class BallTree:
 
         def grow(rows: np.ndarray) -> int:
             n_anchors = min(isqrt(len(rows)) + 1, (len(rows) - 1) // leaf_points + 1)
-            groups = _anchored(places[rows], n_anchors)
-            if len(groups) == 1:
+            groups = _anchored(places[rows], n_anchors) if n_anchors > 1 else []
+            if len(groups) < 2:
                 return add(rows)
             balls = [grow(rows[group]) for group in groups]
             for kept, gone in _merges([places[rows[group]] for group in groups]):
@@ -84,12 +83,14 @@ class BallTree:
             return len(members) - 1
 
         order = members[grow(np.arange(len(points)))]
+        points, places = points[order], places[order]
         starts = np.argsort(order)[[rows[0] for rows in members]]
         counts = np.array([len(rows) for rows in members])
-        sums = np.stack([points[rows].sum(axis=0) for rows in members])
-        pivots = sums / counts[:, None]
-        radii = [_distances(places[rows], pivot).max() for rows, pivot in zip(members, pivots)]
-        return cls(points[order], order, np.array(children), starts, counts, sums, np.array(radii))
+        ends, so_far = starts + counts, np.insert(points.cumsum(axis=0), 0, 0, axis=0)
+        sums = so_far[ends] - so_far[starts]
+        balls = zip(starts, ends, sums / counts[:, None])
+        radii = [_distances(places[start:end], pivot).max() for start, end, pivot in balls]
+        return cls(points, order, np.array(children), starts, counts, sums, np.array(radii))
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> BallTree:
@@ -106,41 +107,45 @@ class BallTree:
 
         A ball has a single such entry or is a leaf.
         """
-        waiting = [(len(self.counts) - 1, entries.distinct)]
+        pivots, children = self.sums / self.counts[:, None], self.children.tolist()
+        waiting = [(len(children) - 1, entries.distinct)]
         while waiting:
             ball, candidates = waiting.pop()
-            pivot = self.sums[ball] / self.counts[ball]
-            candidates = entries.within_reach(candidates, pivot, self.radii[ball])
-            if len(candidates) == 1 or self.children[ball, 0] == _NO_CHILD:
+            candidates = entries.within_reach(candidates, pivots[ball], self.radii[ball])
+            if len(candidates) == 1 or _NO_CHILD in children[ball]:
                 yield ball, candidates
             else:
-                waiting += [(child, candidates) for child in self.children[ball]]
+                waiting += [(child, candidates) for child in children[ball]]
 
     def assign(self, entries: Entries) -> np.ndarray:
         """The nearest entry of each point, in the order in which the points were given."""
         nearest = np.empty(len(self.points), np.int64)
-        for ball, candidates in self.owners(entries):
-            rows = self._rows(ball)
-            if len(candidates) == 1:
-                nearest[self.order[rows]] = candidates[0]
-            else:
-                nearest[self.order[rows]] = entries.nearest(candidates, self.points[rows])
+        for ball, found in self._nearest(entries):
+            nearest[self.order[self._rows(ball)]] = found
         return nearest
 
     def totals(self, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
         """The number and the sum of the points nearest to each entry."""
         counts, sums = np.zeros(len(entries.values), np.int64), np.zeros_like(entries.values)
-        for ball, candidates in self.owners(entries):
-            if len(candidates) == 1:
-                counts[candidates] += self.counts[ball]
-                sums[candidates] += self.sums[ball]
+        for ball, found in self._nearest(entries):
+            if len(found) == 1:
+                counts[found] += self.counts[ball]
+                sums[found] += self.sums[ball]
             else:
-                points = self.points[self._rows(ball)]
-                nearest = entries.nearest(candidates, points)
-                np.add.at(counts, nearest, 1)
-                np.add.at(sums, nearest, points)
+                np.add.at(counts, found, 1)
+                np.add.at(sums, found, self.points[self._rows(ball)])
         return counts, sums
 
+    def _nearest(self, entries: Entries) -> Iterator[tuple[int, np.ndarray]]:
+        """Each ball's sole owner, or for each of its points exactly the first nearest entry."""
+        points, values = exact(self.points, entries.values)
+        squares, doubled = (values * values).sum(axis=1), 2 * values
+        for ball, candidates in self.owners(entries):
+            if len(candidates) > 1:
+                products = points[self._rows(ball)] @ doubled.take(candidates, axis=0).T
+                candidates = candidates[(squares.take(candidates) - products).argmin(axis=1)]
+            yield ball, candidates
+
     def _rows(self, ball: int) -> slice:
         return slice(self.starts[ball], self.starts[ball] + self.counts[ball])
 
@@ -164,7 +169,7 @@ def _anchored(places: np.ndarray, n_anchors: int) -> list[np.ndarray]:
         farthest = reaches.argmax()
         gaps = _distances(places[anchors], places[farthest])
         exposed = np.flatnonzero(2 * reaches > gaps[owners])
-        offers = _distances(places[exposed], places[farthest])
+        offers = _distances(places.take(exposed, axis=0), places[farthest])
         is_closer = offers < reaches[exposed]
         owners[exposed[is_closer]], reaches[exposed[is_closer]] = len(anchors), offers[is_closer]
         anchors.append(farthest)
@@ -173,6 +178,9 @@ def _anchored(places: np.ndarray, n_anchors: int) -> list[np.ndarray]:
 
 def _merges(groups: list[np.ndarray]) -> Iterator[tuple[int, int]]:
     """Pairs of groups, each time the two that fit the smallest ball; the first then holds both."""
+    if len(groups) == 2:
+        yield 0, 1
+        return
     pivots = np.stack([group.mean(axis=0) for group in groups])
     radii = np.array([_distances(group, pivot).max() for group, pivot in zip(groups, pivots)])
     counts = np.array([len(group) for group in groups])
@@ -189,8 +197,11 @@ def _merges(groups: list[np.ndarray]) -> Iterator[tuple[int, int]]:
 
 
 def _distances(places: np.ndarray, origin: np.ndarray) -> np.ndarray:
-    offsets = places - origin
-    return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
+    return np.sqrt(_squares(places - origin))
+
+
+def _squares(places: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", places, places)
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
