@@ -10,11 +10,15 @@ from math import isqrt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.sources.scratch import checkpoint_counting
+from vitrina.sources.scratch import checkpoint_counting, scanned_bytes
 
 MAX_GROUP_ROWS = "spark.vitrina.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
 _MAX_BROADCAST_ROWS = 1_000_000
+TASK_BYTES = "spark.vitrina.taskBytes"
+# Parquet packs up to a million narrow rows into this; a hash table of them takes some 100 MB.
+_DEFAULT_TASK_BYTES = 4 << 20
+_MAX_TASKS = 20_000
 
 _log = logging.getLogger(__name__)
 
@@ -34,6 +38,24 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
 
 
+def spread(rows: DataFrame, keys: Sequence[str], source: DataFrame) -> DataFrame:
+    """Deal ``rows`` by ``keys`` to as many tasks as the size of their ``source`` table calls for.
+
+    Spark sizes tasks by compressed bytes, and starts an aggregation before its shuffle. Where most
+    rows have a key of their own, that fills a huge hash table and saves nothing. Grouping by
+    ``keys`` after this step needs no further shuffle, and a task's share does not grow with the
+    table. All rows of one key meet in one task. The ``rows`` of a source that is small, or whose
+    size is not known, are left to Spark.
+    """
+    spark = rows.sparkSession
+    share = int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
+    n_tasks = -(-scanned_bytes(source) // share)
+    if n_tasks < 2:
+        return rows
+    n_tasks = max(min(n_tasks, _MAX_TASKS), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *keys)
+
+
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

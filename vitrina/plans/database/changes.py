@@ -2,18 +2,19 @@
 
 Rows are first reduced to their key and two hashes, so only the rows of changed keys are ever
 shuffled whole. A key's rows are counted and never gathered, however many there are. Where two
-snapshots share files, only the keys that occur in their other files are compared at all.
+snapshots share files, only the keys that occur in their other files are compared at all. Where
+they share none, hashes are first summed by bucket of keys, and only buckets that differ go on.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.reach import narrowed
-from vitrina.operators.skew import broadcast_if_few, lookup, repeated, stack, unmatched
+from vitrina.operators.skew import broadcast_if_few, lookup, repeated, spread, stack, unmatched
 from vitrina.plans.database.importing import is_dump, relational_reader
 from vitrina.plans.database.relational import ORIGINS, row_counts
 from vitrina.schema.relational import RELATIONAL_TABLES
@@ -22,14 +23,16 @@ from vitrina.sources import files
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.parts import rows_between
-from vitrina.sources.scratch import checkpoint, output_folder
+from vitrina.sources.scratch import checkpoint, checkpoint_counting, output_folder
 from vitrina.sources.snapshot import Tables, find_snapshot, publish
 
 SUMMARY = "change_summary"
 
-_KINDS = ("inserted", "deleted", "updated", "unchanged")
-_CHANGE = """CASE WHEN n_old = 0 THEN 'inserted' WHEN n_new = 0 THEN 'deleted'
-    WHEN n_old = n_new AND drift_0 = 0 AND drift_1 = 0 THEN 'unchanged' ELSE 'updated' END"""
+_KINDS = ("inserted", "deleted", "updated")
+_ALIKE = " AND ".join(["n_old = n_new", *(f"drift_{index} = 0" for index in range(4))])
+_CHANGE = f"""CASE WHEN n_old = 0 THEN 'inserted' WHEN n_new = 0 THEN 'deleted'
+    WHEN {_ALIKE} THEN 'unchanged' ELSE 'updated' END"""
+_N_BUCKETS = 1 << 12
 
 
 def diff_snapshots(
@@ -113,15 +116,17 @@ def compare_table(
         new.selectExpr(*table.columns, "0 AS n_old", "1 AS n_new"),
     ]
     both = stack(sides).withColumn("key", F.struct(*table.key))
-    if touched is not None:
+    if touched is None:
+        both = _in_uneven_buckets(both, table)
+    else:
         both = narrowed(both, touched, *touched.columns)
-    changed, n_keys = _changed_keys(both, table)
-    n_unchanged = n_keys.pop("unchanged")
+    changed, n_keys = None, dict.fromkeys(_KINDS, 0)
+    if both is not None:
+        changed, n_keys = _changed_keys(both, table)
     n_changed = sum(n_keys.values())
-    if touched is not None:
-        if n_old_keys is None:
-            n_old_keys = old.select(*table.key).distinct().count()
-        n_unchanged = n_old_keys - n_keys["updated"] - n_keys["deleted"]
+    if n_old_keys is None:
+        n_old_keys = spread(old.select(*table.key), table.key, old).distinct().count()
+    n_unchanged = n_old_keys - n_keys["updated"] - n_keys["deleted"]
     counts = old.sparkSession.range(min(n_unchanged, 1), numPartitions=1).selectExpr(
         "'unchanged' AS change", "'' AS changed_columns", f"{n_unchanged}L AS n_keys"
     )
@@ -163,16 +168,31 @@ def _key_counts(spark: SparkSession, earlier: str, state: str) -> dict[str, int]
     return dict.fromkeys(RELATIONAL_TABLES, 0) | dict(left.collect())
 
 
-def _changed_keys(both: DataFrame, table: Table) -> tuple[DataFrame, dict[str, int]]:
-    """Each changed ``key`` with its ``change``, and the number of keys with each kind of change."""
+def _tallies(table: Table) -> list[Column]:
+    """Aggregates for the rows on each side, and for how far the sums of their hashes are apart."""
     # The hash skips nulls, so it is told where they are.
     content = ", ".join(f"{name}, isnull({name})" for name in table.columns)
-    drifts = (
-        f"sum((n_new - n_old) * xxhash64({seed}, {content})::decimal(19)) AS drift_{seed}"
+    # Halves of a hash add up in a long, which is several times faster than a wide decimal.
+    halves = (
+        f"shiftright(shiftleft(xxhash64({seed}, {content}), {bits}), 32)"
         for seed in range(2)
+        for bits in (0, 32)
     )
-    totals = map(F.expr, ["sum(n_old) AS n_old", "sum(n_new) AS n_new", *drifts])
-    keys = both.groupBy(*table.key).agg(*totals)
+    drifts = (f"sum((n_new - n_old) * {half}) AS drift_{n}" for n, half in enumerate(halves))
+    return [F.expr(each) for each in ("sum(n_old) AS n_old", "sum(n_new) AS n_new", *drifts)]
+
+
+def _in_uneven_buckets(both: DataFrame, table: Table) -> DataFrame | None:
+    """The rows of those buckets of keys in which the two sides differ, or None without any."""
+    bucket = F.pmod(F.xxhash64(*table.key), F.lit(_N_BUCKETS))
+    buckets = both.groupBy(bucket.alias("_bucket")).agg(*_tallies(table))
+    uneven, n_uneven = checkpoint_counting(buckets.where(f"NOT ({_ALIKE})").select("_bucket"))
+    return both.join(F.broadcast(uneven), bucket == F.col("_bucket"), "semi") if n_uneven else None
+
+
+def _changed_keys(both: DataFrame, table: Table) -> tuple[DataFrame, dict[str, int]]:
+    """Each changed ``key`` with its ``change``, and the number of keys with each kind of change."""
+    keys = both.groupBy(*table.key).agg(*_tallies(table))
     keys = keys.select(F.struct(*table.key).alias("key"), F.expr(_CHANGE).alias("change"))
     seen, change = Observation(), F.col("change")
     counted = keys.observe(seen, *(F.count_if(change == kind).alias(kind) for kind in _KINDS))

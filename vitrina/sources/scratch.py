@@ -18,6 +18,7 @@ Save = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _ABSURD_BYTES = 10**100
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +62,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from. Joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    sizes = (each.stats().sizeInBytes() for each in scans if each.nodeName() == "LogicalRelation")
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage.
 
