@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 
 from vitrina.functions.dates import parse_clock
 from vitrina.functions.rules import any_of, incomplete, off_domain, too_long
-from vitrina.operators.reach import narrowed
+from vitrina.operators.reach import flag_by_bloom_filters, narrowed
 from vitrina.operators.skew import lookup, stack
-from vitrina.schema.spec import Field, Table
+from vitrina.schema.spec import Field, ForeignKey, Table
+from vitrina.sources.parallel import map_concurrently
+from vitrina.sources.scratch import checkpoint_counting
 
 # What raw text must look like before it is cast. A bare cast would alter a price of 7.505,
 # read "2025" as a date and drop a time zone.
@@ -46,6 +48,36 @@ def flag_orphans(rows: DataFrame, table: Table, targets: Mapping[str, DataFrame]
     return rows.withColumn("orphan", F.expr(any_of(flags)))
 
 
+def split_off_orphans(
+    rows: DataFrame, table: Table, targets: Mapping[str, DataFrame], also: str = "false"
+) -> tuple[DataFrame, DataFrame]:
+    """The sound ``rows``, and the others with the flags of ``flag_orphans``.
+
+    The others are the orphans, the rows that meet the SQL condition ``also``, and a few sound ones.
+    References that find nothing are looked for now, in their own columns alone, so ``rows`` should
+    be cheap to read again. No row of the first result is ever shuffled.
+    """
+
+    def dangling(key: ForeignKey) -> tuple[DataFrame, int]:
+        names = (f"{theirs} AS {ours}" for ours, theirs in key.columns.items())
+        known = targets[key.target].where(key.where).selectExpr(*names, "true AS _known")
+        named = rows.selectExpr(*key.columns, "false AS _known").dropna()
+        values = named.unionByName(known).groupBy(*key.columns).agg(F.max("_known").alias("_known"))
+        as_named = (F.col(name).cast(rows.schema[name].dataType) for name in key.columns)
+        return checkpoint_counting(values.where("NOT _known").select(*as_named))
+
+    found = map_concurrently(rows.sparkSession, dangling, table.foreign_keys)
+    marked = flag_by_bloom_filters(rows, (values for values, n in found if n), "_listed")
+    in_doubt = F.expr(any_of(["_listed", also]))
+    sound, others = (marked.where(each).drop("_listed") for each in (~in_doubt, in_doubt))
+    flags = [f"no_{key.target}" for key in table.foreign_keys]
+    for flag, (values, n) in zip(flags, found):
+        if n:
+            others = lookup(others, values.withColumn(flag, F.lit(True)), values.columns)
+        others = others.withColumn(flag, F.isnotnull(flag) if n else F.lit(False))
+    return sound, others.withColumn("orphan", F.expr(any_of(flags)))
+
+
 def flag_duplicates(
     requests: DataFrame, stored: DataFrame, key: Sequence[str], row_id: str, valid: str = "true"
 ) -> DataFrame:

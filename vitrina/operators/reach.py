@@ -8,7 +8,7 @@ join must follow.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,15 +51,24 @@ def split_by_bloom_filter(
     ``keys`` has some of their columns, with the same types. None of the ``rows`` is shuffled, and
     the broadcast is bounded however many keys there are.
     """
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in _BIT_SHIFTS)
-    words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    is_near = (word == F.col("_word")) & F.expr(f"_bits & ({mask}) = ({mask}) AND ({condition})")
-    near, far = (rows.join(F.broadcast(words), is_near, how) for how in ("semi", "anti"))
+    words, passes = _bloom_filter(keys)
+    is_near = passes & F.expr(condition)
+    near, far = (rows.join(words, is_near, how) for how in ("semi", "anti"))
     return near, far
 
 
+def flag_by_bloom_filters(rows: DataFrame, lists: Iterable[DataFrame], name: str) -> DataFrame:
+    """Add the flag ``name``: a row may be in one of several ``lists``, each of other columns.
+
+    As with ``split_by_bloom_filter``, no row is shuffled, and none that is listed is missed.
+    """
+    rows = rows.withColumn(name, F.lit(False))
+    for words, passes in map(_bloom_filter, lists):
+        rows = rows.join(words, passes, "left")
+        rows = rows.withColumn(name, F.col(name) | F.isnotnull("_word")).drop(*words.columns)
+    return rows
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, column: str, *more: str) -> DataFrame:
     """All ``stored`` rows whose key occurs in ``batch``, and few others."""
     return split_by_reach(stored, batch, column, *more)[0]
@@ -96,6 +105,15 @@ def is_one_of(column: str, values: Sequence[int | str | None]) -> str:
     return _either([f"{column} <=> {_literal(value)}" for value in values])
 
 
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The words of a filter of ``keys``, and the join condition under which a row passes it."""
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in _BIT_SHIFTS)
+    words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    return F.broadcast(words), (word == F.col("_word")) & F.expr(f"_bits & ({mask}) = ({mask})")
+
+
 def _either(conditions: Sequence[str]) -> str:
     """A balanced tree, which stays shallow enough for Spark to parse."""
     if len(conditions) < 2:

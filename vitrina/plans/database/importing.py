@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 from vitrina.functions.rules import (
     ACCEPTED,
     REJECTED,
+    any_of,
     first_failure,
     incomplete,
     off_domain,
     too_long,
 )
-from vitrina.operators.constraints import flag_orphans
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.constraints import flag_orphans, split_off_orphans
+from vitrina.operators.reach import flag_by_bloom_filters
+from vitrina.operators.skew import lookup, spread, stack
 from vitrina.plans.database.relational import relational_form
-from vitrina.schema.relational import RELATIONAL_TABLES
+from vitrina.schema.relational import ARTISTS, RELATIONAL_TABLES, WORKERS
 from vitrina.schema.spec import ForeignKey, Table
+from vitrina.schema.tables import MAINTENANCE
 from vitrina.sources import files
 from vitrina.sources.dataset import Dataset, verify
 from vitrina.sources.parallel import map_concurrently
 from vitrina.sources.parts import Parts
-from vitrina.sources.scratch import checkpoint, checkpoint_counting, output_folder
+from vitrina.sources.scratch import checkpoint, checkpoint_counting, output_folder, scratch_tables
 from vitrina.sources.snapshot import Snapshot, Tables, find_snapshot, publish
 
 Reader = Callable[[str], DataFrame]
@@ -38,6 +41,8 @@ _ALIASES = {
     "estructura_organizacional": {"id_estructura_org": "id_estructura"},
     "estructura_fisica": {"id_estructura_fisica": "id_estructura", "tipo_estructura": "tipo"},
 }
+# Unfolding these from a dataset takes a shuffle, which is not repeated for each pass over them.
+_DEDUPLICATED = (ARTISTS.name, WORKERS.name, MAINTENANCE.name)
 
 
 def import_database(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -51,17 +56,19 @@ def import_database(spark: SparkSession, source: str, output: str | None = None)
     origin = {"source": files.existing(spark, source)}
     folder = output_folder(spark, output, "import_database")
     read = relational_reader(spark, source)
+    costly = () if is_dump(spark, source) else _DEDUPLICATED
     done: dict[str, Snapshot] = {}
 
     def load(name: str) -> Snapshot:
         loaded = {target: done[target].read(target) for target in _targets(name)}
         table = RELATIONAL_TABLES[name]
-        return publish(
-            spark,
-            f"{folder}/{name}",
-            lambda: _sorted_out(read(name), table, loaded),
-            parameters=origin,
-        )
+        with scratch_tables(spark, "import_database") as save:
+
+            def build() -> Tables:
+                rows = save(read(name)) if name in costly else read(name)
+                return _sorted_out(rows, table, loaded)
+
+            return publish(spark, f"{folder}/{name}", build, parameters=origin)
 
     order = TopologicalSorter({name: _targets(name) for name in RELATIONAL_TABLES})
     order.prepare()
@@ -131,6 +138,34 @@ def _targets(name: str) -> set[str]:
 
 def _sorted_out(rows: DataFrame, table: Table, loaded: Tables) -> Tables:
     """The rows that load and those that do not, given the ``loaded`` rows of the other tables."""
+    if any(key.target == table.name for key in table.foreign_keys):
+        # In a tree, any row may fall with an ancestor.
+        sound, doubtful = rows.limit(0), flag_orphans(rows, table, loaded)
+    else:
+        sound, doubtful = _screened(rows, table, loaded)
+    judged = _judged(doubtful, table)
+    return {
+        table.name: sound.unionByName(judged.where(ACCEPTED).drop("reject_code")),
+        f"quarantine_{table.name}": judged.where(REJECTED),
+    }
+
+
+def _screened(rows: DataFrame, table: Table, loaded: Tables) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely load, and all others with their ``orphan`` flag.
+
+    Repeated keys and references that find nothing are looked for in their own columns alone, so a
+    sound row goes from its file to the new one without a shuffle.
+    """
+    holders = spread(rows.select(*table.key).dropna(), table.key, rows).groupBy(*table.key).count()
+    shared, n_shared = checkpoint_counting(holders.where("count > 1").drop("count"))
+    rows = flag_by_bloom_filters(rows, [shared] if n_shared else [], "contested")
+    in_doubt = any_of(["contested", too_long(table), incomplete(table), off_domain(table)])
+    sound, doubtful = split_off_orphans(rows, table, loaded, also=in_doubt)
+    return sound.select(*table.columns), doubtful
+
+
+def _judged(rows: DataFrame, table: Table) -> DataFrame:
+    """Add ``reject_code`` to ``rows`` with an ``orphan`` flag, among them all rivals for a key."""
     code = first_failure(
         ("too_long", too_long(table)),
         ("required", incomplete(table)),
@@ -139,9 +174,7 @@ def _sorted_out(rows: DataFrame, table: Table, loaded: Tables) -> Tables:
     )
     # Which of several rows with one key loads depends on their values, so a rerun picks the same.
     claim = F.struct(F.xxhash64(*table.columns), F.monotonically_increasing_id()).alias("claim")
-    judged = checkpoint(
-        flag_orphans(rows, table, loaded).select(*table.columns, code.alias("reject_code"), claim)
-    )
+    judged = checkpoint(rows.select(*table.columns, code.alias("reject_code"), claim))
     for parent in (key for key in table.foreign_keys if key.target == table.name):
         standing = _standing_keys(judged.where(ACCEPTED), parent)
         judged = _refusing(flag_orphans(judged, table, {table.name: standing}), "orphan", "orphan")
@@ -152,11 +185,7 @@ def _sorted_out(rows: DataFrame, table: Table, loaded: Tables) -> Tables:
     judged = _refusing(
         lookup(judged, rivals.where("n > 1"), table.key), "duplicate_key", "claim <> winner"
     )
-    judged = checkpoint(judged.select(*table.columns, "reject_code"))
-    return {
-        table.name: judged.where(ACCEPTED).drop("reject_code"),
-        f"quarantine_{table.name}": judged.where(REJECTED),
-    }
+    return checkpoint(judged.select(*table.columns, "reject_code"))
 
 
 def _refusing(rows: DataFrame, code: str, condition: str) -> DataFrame:
