@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.skew import lookup, matched, split_by_size, stack
 
 OPEN_END = 2**31 - 2
+# Comparing a day with so many spans costs less than shuffling a row for each cell around it.
+_FEW_SPANS = 32
 
 
 def last_day(end: str) -> Column:
@@ -98,9 +100,20 @@ def covering_version(days: DataFrame, versions: DataFrame, keys: Sequence[str])
     """An as-of join with expiry: for each key and ``day``, the ``version`` then in force.
 
     That is the span with the latest start, then the highest ``version``, among those that cover the
-    day. An expired span uncovers older ones, so the latest start alone does not tell. Each cell
-    keeps its best span, and each day the best of its cells.
+    day. An expired span uncovers older ones, so the latest start alone does not tell. A key with
+    few spans has them compared with each of its days, and any other goes through cells.
     """
+    few, many = split_by_size(versions, keys, limit=_FEW_SPANS)
+    asked = days.select(*keys, "day").distinct()
+    covering = lookup(asked, few, keys, "inner", where="day BETWEEN first AND last")
+    covering = covering.select(*keys, "day", F.struct("first", "version").alias("best"))
+    if many is not None:
+        covering = covering.unionByName(_best_by_cell(matched(asked, many, keys), many, keys))
+    return covering.groupBy(*keys, "day").agg(F.max("best")["version"].alias("version"))
+
+
+def _best_by_cell(days: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key and ``day``, the ``best`` span of every cell around it."""
     earliest, latest = (day or 0 for day in days.agg(F.min("day"), F.max("day")).first())
     top = (latest - earliest + 1).bit_length() - 1
     tiles = with_cells_tiling(
@@ -109,6 +122,5 @@ def covering_version(days: DataFrame, versions: DataFrame, keys: Sequence[str])
         ), f"greatest(first, {earliest})", f"least(last, {latest})", top
     )
     best = tiles.groupBy(*keys, "cell").agg(F.max(F.struct("first", "version")).alias("best"))
-    asked = with_cells_around(days.select(*keys, "day").distinct(), "day", top)
-    covering = lookup(asked, best, [*keys, "cell"], "inner")
-    return covering.groupBy(*keys, "day").agg(F.max("best")["version"].alias("version"))
+    asked = with_cells_around(days, "day", top)
+    return lookup(asked, best, [*keys, "cell"], "inner").select(*keys, "day", "best")

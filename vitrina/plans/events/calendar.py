@@ -73,11 +73,21 @@ def taken_slots(slots: DataFrame) -> DataFrame:
 
 
 def with_taken_by(requests: DataFrame, taken: DataFrame) -> DataFrame:
-    """Add ``taken_by``: the lowest ``seq`` of the ``taken`` slots that clash with a request's."""
+    """Add ``taken_by``: the lowest ``seq`` of the ``taken`` slots that clash with a request's.
+
+    A museum's slots are compared one by one if it has few, and else they meet through cells.
+    """
     slots = requests.select(*SLOT).distinct()
-    slots, taken = with_shared_cell(slots, taken.withColumnRenamed("solid", "other_solid"))
-    earliest = taken.groupBy(*_CELL, "other_solid").agg(F.min("seq").alias("seq"))
-    clashes = lookup(slots, earliest, _CELL, "inner", where="solid OR other_solid")
+    taken = taken.withColumnRenamed("solid", "other_solid")
+    quiet, crowded = split_by_size(taken, ["id_museo"], limit=max_compared_rows(taken.sparkSession))
+    quiet = quiet.withColumnsRenamed({"first": "other_first", "last": "other_last"})
+    clash = "(solid OR other_solid) AND first <= other_last AND other_first <= last"
+    clashes = lookup(slots, quiet, ["id_museo"], "inner", where=clash).select(*SLOT, "seq")
+    if crowded is not None:
+        slots, crowded = with_shared_cell(matched(slots, crowded, ["id_museo"]), crowded)
+        earliest = crowded.groupBy(*_CELL, "other_solid").agg(F.min("seq").alias("seq"))
+        met = lookup(slots, earliest, _CELL, "inner", where="solid OR other_solid")
+        clashes = clashes.unionByName(met.select(*SLOT, "seq"))
     return lookup(requests, clashes.groupBy(*SLOT).agg(F.min("seq").alias("taken_by")), SLOT)
 
 

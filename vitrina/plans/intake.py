@@ -36,8 +36,9 @@ class Job:
 
     ``scope`` tells the job's own requests from others in the same table. What it writes is
     appended, or for a revision put in the place of some files. If it ``updates`` columns of its
-    feed, its rows of that table replace the stored ones with their ids. A job that ``follows``
-    another is also given the requests that this one accepted, or None if it did not run.
+    feed, its rows of that table replace the stored ones with their ids, by way of ``revising``. A
+    job that ``follows`` another is also given the requests that this one accepted, or None if it
+    did not run.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Job:
     updates: tuple[str, ...] = ()
     follows: str | None = None
     parameters: Mapping[str, str] = field(default_factory=dict)
+    revising: Callable[..., Revision] = revise
 
     @property
     def is_request(self) -> str:
@@ -163,7 +165,7 @@ def _decide(db: Dataset, job: Job, earlier: DataFrame | None) -> dict[str, DataF
     }
     if job.updates:
         name = job.feed.name
-        tables[name] = revise(db.parts(name), job.feed, tables[name], job.updates)
+        tables[name] = job.revising(db.parts(name), job.feed, tables[name], job.updates)
     return tables
 
 

@@ -12,7 +12,7 @@ from vitrina.operators.running import with_serial
 from vitrina.operators.skew import lookup, matched, stack
 from vitrina.plans.intake import Job, Outcome, as_stored, decided_before, run_job
 from vitrina.plans.tickets.revenue import daily_sales
-from vitrina.plans.tickets.terms import closures, opening_hours, with_list_price
+from vitrina.plans.tickets.terms import closures, opening_hours, with_list_price, with_terms
 from vitrina.schema.tables import TICKET_REQUESTS, TICKETS
 from vitrina.sources.dataset import Dataset
 from vitrina.sources.journal import Journal, unseen
@@ -95,7 +95,7 @@ def price_requests(requests: DataFrame, db: Dataset) -> DataFrame:
     )
     in_stretch = "since <= time AND (until IS NULL OR time < until)"
     in_closure = "unix_date(fecha) BETWEEN first AND last"
-    timed = lookup(timed, opening_hours(db), ["id_museo", "dia"], where=in_stretch)
+    timed = with_terms(timed, opening_hours(db), "dia", in_stretch)
     timed = lookup(timed, closures(db), ["id_museo"], where=in_closure)
     code = first_failure(
         ("no_schedule", "since IS NULL"),

@@ -89,11 +89,22 @@ def opening_hours(db: Dataset) -> DataFrame:
     )
 
 
+def with_terms(rows: DataFrame, terms: DataFrame, kind: str, where: str) -> DataFrame:
+    """Join the ``terms`` of each row's museum that have its ``kind`` and meet a SQL condition.
+
+    A museum has few terms, so ``kind`` is compared as a range, which keeps it out of the join's
+    key. One shuffle and sort by museum then serves hours, closures and prices alike.
+    """
+    terms = terms.withColumnRenamed(kind, "_kind")
+    applies = f"{kind} >= _kind AND {kind} <= _kind AND ({where})"
+    return lookup(rows, terms, ["id_museo"], where=applies).drop("_kind")
+
+
 def with_list_price(rows: DataFrame, db: Dataset, day: str) -> DataFrame:
     """Add ``precio_tarifa``, the price in force on ``day`` for the row's museum and type."""
     runs = _price_runs(db).withColumnRenamed("precio", "precio_tarifa")
     in_force = f"desde <= {day} AND (hasta IS NULL OR {day} <= hasta)"
-    return lookup(rows, runs, _PRICE_LIST, where=in_force).drop("desde", "hasta")
+    return with_terms(rows, runs, "tipo_ticket", in_force).drop("desde", "hasta")
 
 
 def _price_runs(db: Dataset) -> DataFrame:

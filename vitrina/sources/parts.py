@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from vitrina.schema.layouts import Layout
 from vitrina.sources import files
 
+Merge = Callable[[DataFrame], DataFrame]
+
 FILE_ROWS = "spark.vitrina.fileRows"
 DEFAULT_FILE_ROWS = 1_000_000
 EVERY_ROW = "true"
@@ -138,18 +140,25 @@ def as_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
-def write_parts(rows: DataFrame, path: str, layout: Layout | None) -> Parts:
-    """Write ``rows`` to the new folder ``path``. Each year's folder becomes a part of its own."""
-    spark, written = rows.sparkSession, Parts(rows.schema, (path,))
+def write_parts(
+    rows: DataFrame, path: str, layout: Layout | None, merge: Merge | None = None
+) -> Parts:
+    """Write ``rows`` to the new folder ``path``. Each year's folder becomes a part of its own.
+
+    ``merge`` may combine rows that are equal in the layout's order. It is applied once they lie in
+    their ranges, so it needs no shuffle of its own.
+    """
+    merge = merge or (lambda unmerged: unmerged)
+    spark, written = rows.sparkSession, Parts(merge(rows).schema, (path,))
     if layout is None:
-        rows.write.parquet(path)
+        merge(rows).write.parquet(path)
         return written
 
     folders = [_YEAR] if layout.by_year_of else []
     if folders:
         rows = rows.withColumn(_YEAR, F.year(layout.by_year_of))
     n_ranges = [layout.n_ranges] if layout.n_ranges else []
-    rows = rows.repartitionByRange(*n_ranges, *folders, *layout.order)
+    rows = merge(rows.repartitionByRange(*n_ranges, *folders, *layout.order))
     seen = Observation()
     if layout.serial:
         is_stored = ~F.col("pendiente") if "pendiente" in rows.columns else F.lit(True)

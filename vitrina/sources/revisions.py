@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.reach import narrowed
@@ -26,6 +26,37 @@ def revise(parts: Parts, table: Table, rows: DataFrame, changing: Sequence[str])
     A version has its stored row's id and can differ from it only in the ``changing`` columns. One
     that does not differ costs nothing, so a job may hand in every row that it looked at.
     """
+    rows, replaced = _with_touched_files(parts, table, rows, changing)
+    stored = replaced.read(rows.sparkSession).where(IS_STORED)
+    neighbours = stored.join(rows, table.row_id, "left_anti")
+    return Revision(rows.unionByName(neighbours).select(*table.columns), replaced.paths)
+
+
+def patch(parts: Parts, table: Table, rows: DataFrame, changing: Sequence[str]) -> Revision:
+    """Like ``revise``, for wide rows: a version may leave null what it does not change.
+
+    It needs only its id, the columns of the table's order and the ``changing`` ones. It meets its
+    stored row in the shuffle that lays out the new files, so that row is shuffled only once.
+    """
+    rows, replaced = _with_touched_files(parts, table, rows, changing)
+    stored = replaced.read(rows.sparkSession, "true AS _stored").where(IS_STORED)
+    same_row = Window.partitionBy(*dict.fromkeys([*LAYOUTS[table.name].order, table.row_id]))
+    version = F.when(F.isnull("_stored"), F.struct(*changing))
+    met = {"_version": F.first(version, ignorenulls=True), "_is_known": F.max("_stored")}
+    values = {name: f"if(_version IS NULL, {name}, _version.{name})" for name in changing}
+
+    def merge(both: DataFrame) -> DataFrame:
+        both = both.withColumns({name: each.over(same_row) for name, each in met.items()})
+        kept = both.where("_stored OR _is_known IS NULL")
+        return kept.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in table.columns))
+
+    return Revision(stack([stored, rows.select(*table.columns)]), replaced.paths, merge)
+
+
+def _with_touched_files(
+    parts: Parts, table: Table, rows: DataFrame, changing: Sequence[str]
+) -> tuple[DataFrame, Parts]:
+    """The ``rows`` that are new or belong in a file in which a row changes, and those files."""
     spark, row_id, rows = rows.sparkSession, table.row_id, checkpoint(rows)
     stored = parts.read(spark, _FILE).where(IS_STORED)
     touched = stored.inputFiles()
@@ -35,13 +66,12 @@ def revise(parts: Parts, table: Table, rows: DataFrame, changing: Sequence[str])
         versions = rows.select(row_id, F.struct(*changing).alias("version"))
         differs = (F.struct(*changing) != F.col("version")).alias("differs")
         traced = checkpoint(near.join(versions, row_id).select(row_id, "file", differs))
-        changed = traced.where("differs").select("file").distinct()
-        touched = [row.file for row in changed.collect()]
-        rows = rows.join(unmatched(traced, changed, ["file"]), row_id, "left_anti")
-
-    replaced = _only_files(spark, parts, touched)
-    neighbours = replaced.read(spark).where(IS_STORED).join(rows, row_id, "left_anti")
-    return Revision(rows.unionByName(neighbours).select(*table.columns), replaced.paths)
+        by_file = traced.groupBy("file").agg(F.max("differs").alias("differs")).collect()
+        touched = [row.file for row in by_file if row.differs]
+        if len(touched) < len(by_file):
+            staying = unmatched(traced, traced.where("differs"), ["file"])
+            rows = rows.join(staying, row_id, "left_anti")
+    return rows, _only_files(spark, parts, touched)
 
 
 def files_holding(

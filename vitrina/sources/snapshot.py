@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from vitrina.schema.layouts import Layout
 from vitrina.sources import files
 from vitrina.sources.parallel import map_concurrently
-from vitrina.sources.parts import ATTEMPT, EVERY_ROW, Parts, write_parts
+from vitrina.sources.parts import ATTEMPT, EVERY_ROW, Merge, Parts, write_parts
 
 MANIFEST = "_manifest.json"
 
@@ -31,10 +31,14 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Revision:
-    """Rows to write, and the files of an earlier snapshot whose stored rows they replace."""
+    """Rows to write, and the files of an earlier snapshot whose stored rows they replace.
+
+    ``merge`` is that of ``write_parts``.
+    """
 
     rows: DataFrame
     replaces: tuple[str, ...] = ()
+    merge: Merge | None = None
 
 
 @dataclass(frozen=True)
@@ -105,7 +109,8 @@ def publish(
     def write(table: tuple[str, DataFrame | Revision]) -> tuple[str, Parts]:
         name, content = table
         revision = content if isinstance(content, Revision) else Revision(content)
-        parts = write_parts(revision.rows, f"{attempt}/{name}.parquet", (layouts or {}).get(name))
+        path, layout = f"{attempt}/{name}.parquet", (layouts or {}).get(name)
+        parts = write_parts(revision.rows, path, layout, revision.merge)
         return name, replace(parts, replaces=revision.replaces)
 
     tables: dict[str, Parts] = {}
