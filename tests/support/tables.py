@@ -62,6 +62,7 @@ def work_done(spark):
     """The rows that the block's Spark jobs ``read`` from files, ``shuffled`` and ``wrote``.
 
     They are summed from an event log that covers just the block, and so are ``shuffled_bytes``.
+    ``most_fetched`` is the most rows that one task took from a shuffle.
     """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
     plain = jvm.SparkConf(False).set("spark.eventLog.compress", "false")
@@ -86,6 +87,8 @@ def work_done(spark):
     shuffles = [task["Shuffle Write Metrics"] for task in tasks]
     work.shuffled = sum(shuffle["Shuffle Records Written"] for shuffle in shuffles)
     work.shuffled_bytes = sum(shuffle["Shuffle Bytes Written"] for shuffle in shuffles)
+    fetched = (task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    work.most_fetched = max(fetched, default=0)
     work.wrote = sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
 

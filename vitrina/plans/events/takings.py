@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.money import TOTAL_TYPE, total
-from vitrina.operators.skew import lookup, stack
+from vitrina.operators.skew import lookup, spread, stack
 from vitrina.plans.events.calendar import END, START
 from vitrina.plans.tickets.revenue import daily_sales
 from vitrina.schema.tables import EVENTS, TICKETS
@@ -20,7 +20,7 @@ def event_ticket_sales(spark: SparkSession, source: Source, days_back: int = 28)
     however long it lasts and however many others overlap it.
     """
     db = Dataset(spark, source)
-    events = db.stored(EVENTS)
+    events, tickets = db.stored(EVENTS), db.stored(TICKETS)
     bounds = f"""stack(4,
         {END}, 1, 0,
         {START} - 1, -1, 0,
@@ -30,8 +30,10 @@ def event_ticket_sales(spark: SparkSession, source: Source, days_back: int = 28)
 
     so_far = Window.partitionBy("id_museo").orderBy("fecha")
     probed_days = probes.selectExpr("id_museo", "fecha", "true AS probed").distinct()
+    sold = tickets.select("id_museo", "fecha_hora_ticket", "precio")
+    days = daily_sales(spread(sold, ["id_museo", "fecha_hora_ticket"], tickets))
     to_date = (
-        stack([daily_sales(db.stored(TICKETS)), probed_days])
+        spread(stack([days, probed_days]), ["id_museo"], tickets)
         .withColumns({name: F.sum(name).over(so_far) for name in ("n_tickets", "total_ingresos")})
         .where("probed")
     )
