@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.money import total
-from vitrina.operators.skew import lookup
+from vitrina.operators.skew import lookup, spread, stack
 from vitrina.operators.trees import ancestry
 from vitrina.plans.structure.rollups import linked_to_parents
 from vitrina.plans.views import every_value
@@ -28,26 +28,41 @@ def guard_coverage(spark: SparkSession, source: Source) -> DataFrame:
     roster = db.stored(ASSIGNMENTS).withColumn("mes", F.trunc("mes_ano", "month"))
     months = every_value(checkpoint(roster.select("mes").distinct()), "mes")
     in_force = "filter(months, mes -> fecha_inicio <= mes AND (fecha_fin <= mes) IS NOT TRUE)"
+    placements, rooms = db.stored(PLACEMENTS), db.stored(ROOMS).select(*ROOMS.key)
+    stays = (
+        placements.withColumns({"months": months, "id_museo": F.col("id_museo_sala")})
+        .groupBy(*ROOMS.key, F.expr(in_force).alias("months"))
+        .agg(total("valor_obra").alias("valor"))
+        .join(rooms, list(ROOMS.key), "left_semi")
+    )
+    # Months stay folded into lists until their room has reached its task.
+    facts = stack([stays, lookup(rooms, _guarded_shifts(db, roster), _SPACE, "inner")])
+    guarded = (F.expr(f"any(turno <=> '{shift}') AS {shift}") for shift in SHIFTS)
     occupied = (
-        db.stored(PLACEMENTS)
-        .withColumns({"months": months, "id_museo": F.col("id_museo_sala")})
-        .withColumn("mes", F.explode(F.expr(in_force)))
+        spread(facts, ROOMS.key, placements)
+        .withColumn("mes", F.explode_outer("months"))
         .groupBy(*ROOMS.key, "mes")
-        .agg(total("valor_obra").alias("valor"))
-        .join(db.stored(ROOMS), list(ROOMS.key), "left_semi")
+        .agg(F.sum("valor").alias("valor"), *guarded)
+        .where("mes IS NOT NULL AND valor IS NOT NULL")
+    )
+    shifts = (
+        F.struct(
+            F.lit(shift).alias("turno"),
+            F.expr(f"count_if(NOT {shift}) AS n_unguarded"),
+            total(f"if({shift}, NULL, valor)").alias("valor_unguarded"),
+        )
+        for shift in SHIFTS
+    )
+    museums = occupied.groupBy("id_museo", "mes").agg(
+        F.count("*").alias("n_salas"), F.array(*shifts).alias("shifts")
     )
-    shifts = lookup(occupied, _guarded_shifts(db, roster), [*_SPACE, "mes"])
-    shifts = shifts.withColumn("turno", F.explode(F.lit(list(SHIFTS))))
-    unguarded = "array_contains(guarded, turno) IS NOT TRUE"
-    return shifts.groupBy("id_museo", "mes", "turno").agg(
-        F.count("*").alias("n_salas"),
-        F.expr(f"count_if({unguarded}) AS n_unguarded"),
-        total(f"if({unguarded}, valor, NULL)").alias("valor_unguarded"),
+    return museums.select("*", F.inline("shifts")).select(
+        "id_museo", "mes", "turno", "n_salas", "n_unguarded", "valor_unguarded"
     )
 
 
 def _guarded_shifts(db: Dataset, roster: DataFrame) -> DataFrame:
-    """For each space and month, the shifts ``guarded`` in it or in any space around it."""
+    """For each space, and each post in it or around it, the ``months`` guarded in a ``turno``."""
     spaces = db.stored(STRUCTURE).where(IS_SPACE)
     chains = ancestry(linked_to_parents(spaces), label="id_museo").selectExpr(
         "labels[0] AS id_museo",
@@ -58,5 +73,6 @@ def _guarded_shifts(db: Dataset, roster: DataFrame) -> DataFrame:
     posts = posts.selectExpr(
         "id_museo AS post_museum", "id_estructura_fisica AS post_space", "mes", "turno"
     )
-    covered = lookup(chains, posts.distinct(), ["post_museum", "post_space"], "inner")
-    return covered.groupBy(*_SPACE, "mes").agg(F.collect_set("turno").alias("guarded"))
+    post = ["post_museum", "post_space"]
+    staffed = posts.groupBy(*post, "turno").agg(F.collect_set("mes").alias("months"))
+    return lookup(chains, staffed, post, "inner").drop(*post)
