@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.rules import incomplete, off_domain, too_long
-from vitrina.operators.constraints import flag_orphans
+from vitrina.operators.constraints import flag_orphans, split_off_orphans
 from vitrina.operators.reach import narrowed
-from vitrina.operators.skew import matched, stack, unmatched
+from vitrina.operators.skew import matched, spread, stack, unmatched
 from vitrina.schema.spec import ForeignKey, Table
 from vitrina.schema.tables import TABLES
 from vitrina.sources.dataset import Dataset
@@ -91,6 +91,10 @@ def _changes(db: Dataset, parts: Mapping[str, Parts], before: Snapshot | None) -
     def net_change(name: str) -> tuple[DataFrame | None, int]:
         if (rows := rows_between(db.spark, before.tables[name], parts[name])) is None:
             return None, 0
+        n_moved, gain = rows.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
+        if n_moved == abs(gain):
+            # Rows only came or only went, so none can cancel out.
+            return rows, n_moved
         return checkpoint_counting(_netted(rows, parts[name].schema.names))
 
     found = zip(parts, map_concurrently(db.spark, net_change, parts))
@@ -123,12 +127,13 @@ def _duplicates(
 ) -> DataFrame:
     """For each key that gained or lost rows, by how many its surplus rows have risen."""
     key = list(table.key)
-    gained = _netted(changed.dropna(subset=key), key)
+    rows, keyed = db.read(table.name), changed.select(*key, "n_rows").dropna(subset=key)
     if before is None:
-        return gained.selectExpr("n_rows - 1 AS duplicate_key")
-    gained = checkpoint(gained)
-    holders = narrowed(db.read(table.name).where(in_range_of(gained, key)), gained, *key)
-    tallies = stack([gained, holders.selectExpr(*key, "1 AS held")]).groupBy(*key)
+        return _netted(spread(keyed, key, rows), key).selectExpr("n_rows - 1 AS duplicate_key")
+    gained = checkpoint(_netted(spread(keyed, key, changed), key))
+    holders = narrowed(rows.where(in_range_of(gained, key)), gained, *key)
+    tallies = stack([gained, holders.selectExpr(*key, "1 AS held")])
+    tallies = spread(tallies, key, changed).groupBy(*key)
     tallies = tallies.agg(F.count("held").alias("now"), F.sum("n_rows").alias("gain"))
     rise = "greatest(now - 1, 0) - greatest(now - gain - 1, 0) AS duplicate_key"
     return tallies.where("gain IS NOT NULL").selectExpr(rise)
@@ -145,18 +150,19 @@ def _orphans(
     pointers = list(dict.fromkeys(name for key in table.foreign_keys for name in key.columns))
     suspects = [changes[table.name].select(*pointers, "n_rows")] if table.name in changes else []
     if before is None:
-        suspects, targets = _netted(stack(suspects), pointers), db.targets(table)
-    else:
-        suspects = stack([*suspects, before.read(f"orphans_{table.name}")])
-        for key in (key for key in table.foreign_keys if key.target in changes):
-            gone, n_gone = checkpoint_counting(_lost_keys(changes[key.target], key))
-            if n_gone:
-                rows = db.read(table.name).selectExpr(*pointers, "1 AS n_rows")
-                pointing = matched(narrowed(rows, gone, *key.columns), gone, gone.columns)
-                suspects = stack([unmatched(suspects, gone, gone.columns), pointing])
-        suspects = checkpoint(_netted(suspects, pointers))
-        targets = db.targets(table, suspects)
-    return flag_orphans(suspects, table, targets).where("orphan").drop("orphan")
+        _, doubtful = split_off_orphans(stack(suspects), table, db.targets(table))
+        flags = [f"no_{key.target}" for key in table.foreign_keys]
+        orphans = _netted(doubtful.where("orphan"), pointers + flags)
+        return orphans.select(*pointers, "n_rows", *flags)
+    suspects = stack([*suspects, before.read(f"orphans_{table.name}")])
+    for key in (key for key in table.foreign_keys if key.target in changes):
+        gone, n_gone = checkpoint_counting(_lost_keys(changes[key.target], key))
+        if n_gone:
+            rows = db.read(table.name).selectExpr(*pointers, "1 AS n_rows")
+            pointing = matched(narrowed(rows, gone, *key.columns), gone, gone.columns)
+            suspects = stack([unmatched(suspects, gone, gone.columns), pointing])
+    suspects = checkpoint(_netted(suspects, pointers))
+    return flag_orphans(suspects, table, db.targets(table, suspects)).where("orphan").drop("orphan")
 
 
 def _lost_keys(changed: DataFrame, key: ForeignKey) -> DataFrame:
