@@ -11,7 +11,7 @@ N_ROWS = 100_000
 
 @pytest.mark.parametrize("n_updated", [0, 3])
 def test_only_buckets_that_differ_are_compared_by_key(session, n_updated):
-    old = session.range(N_ROWS, numPartitions=1).selectExpr("id AS id_idioma", "'a' AS nombre")
+    old = session.range(N_ROWS, numPartitions=2).selectExpr("id AS id_idioma", "'a' AS nombre")
     new = old.selectExpr("id_idioma", f"if(id_idioma < {n_updated}, NULL, nombre) AS nombre")
     with work_done(session) as work:
         _, summary = compare_table(old, new, LANGUAGES)
